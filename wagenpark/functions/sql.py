@@ -1,0 +1,65 @@
+"""Glue between Python values, SQL text and DataFrame columns."""
+
+from collections.abc import Iterable
+from datetime import UTC, date, datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+type Value = str | bool | int | float | date | datetime | None
+
+
+def named(**expressions: str) -> list[Column]:
+    """Turn `name="SQL expression"` pairs into columns for `select`, `groupBy` and `agg`."""
+    return [F.expr(f"{sql} AS {quoted(name)}") for name, sql in expressions.items()]
+
+
+def derive(rows: DataFrame, /, **expressions: str) -> DataFrame:
+    """Append one column per `name="SQL expression"` pair; each may use those named before it."""
+    return rows.selectExpr("*", *(f"{sql} AS {quoted(name)}" for name, sql in expressions.items()))
+
+
+def small_table(spark: SparkSession, schema: str, rows: Iterable[Iterable[Value]] = ()) -> DataFrame:
+    """Make a DataFrame of a few literal rows, such as a run's outcome, without starting Python workers."""
+    structs = ", ".join(f"struct({', '.join(map(literal, row))})" for row in rows)
+    table = spark.sql(f"SELECT inline(CAST(array({structs}) AS array<struct<{schema}>>))")
+    return table if structs else table.limit(0)
+
+
+def quoted(name: str) -> str:
+    """Quote a column name, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def literal(value: Value) -> str:
+    """Write a Python value as a SQL literal. An instant means the same in every session time zone."""
+    match value:
+        case None:
+            return "NULL"
+        case str():
+            return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
+        case datetime():
+            return f"TIMESTAMP_LTZ '{value.astimezone(UTC).isoformat()}'"
+        case date():
+            return f"DATE '{value.isoformat()}'"
+        case float():
+            return f"{float(value)!r}D"
+        case _:
+            return str(value)
+
+
+def one_of(expression: str, values: Iterable[Value]) -> str:
+    """Test membership of a list: null for a null expression, and false if the list is empty."""
+    listed = ", ".join(map(literal, values))
+    return f"({expression} IN ({listed}))" if listed else "false"
+
+
+def instants(values: Iterable[datetime]) -> str:
+    """Write instants as a SQL array, which keeps its type when it is empty."""
+    return f"CAST(array({', '.join(map(literal, values))}) AS array<timestamp_ltz>)"
+
+
+def first_match(rules: Iterable[tuple[str, Value]], otherwise: Value = None) -> str:
+    """Give the value of the first `(condition, value)` rule that holds; a null condition does not."""
+    branches = " ".join(f"WHEN {condition} THEN {literal(value)}" for condition, value in rules)
+    return f"CASE {branches} ELSE {literal(otherwise)} END" if branches else literal(otherwise)

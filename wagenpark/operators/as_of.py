@@ -1,0 +1,19 @@
+"""Joining each row to what was known about its key at the row's own time."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wagenpark.functions.sql import derive
+
+
+def join_as_of(rows: DataFrame, timeline: DataFrame, key: str, time: str) -> DataFrame:
+    """Add the columns of the key's latest `timeline` row at or before the row's `time`; nulls without one.
+
+    `timeline` has one row per key and time. Its rows become disjoint intervals, so at most one can match.
+    """
+    intervals = derive(
+        timeline.withColumnsRenamed({key: "_key", time: "_from"}),
+        _until="lead(_from) OVER (PARTITION BY _key ORDER BY _from)",
+    )
+    within = F.expr(f"{key} = _key AND _from <= {time} AND (_until IS NULL OR {time} < _until)")
+    return rows.join(intervals, within, "left").drop("_key", "_from", "_until")
