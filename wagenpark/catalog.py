@@ -9,6 +9,7 @@ import re
 from collections.abc import Callable
 from importlib import import_module
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,15 +20,19 @@ PACKAGES = ("ingest", "models", "plans", "quality", "analyses", "learning", "str
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
+def public_functions(module: ModuleType) -> dict[str, Callable]:
+    """Give the public functions that a module itself defines, by name and in order."""
+    return {
+        name: member
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
 def named_queries() -> dict[str, Query]:
     """Give every function of a session and a data folder, by its name."""
     modules = [import_module(f"wagenpark.{package}.queries") for package in PACKAGES]
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
+    return {name: query for module in modules for name, query in public_functions(module).items()}
 
 
 def sql_files() -> dict[str, Path]:

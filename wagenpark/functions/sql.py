@@ -19,6 +19,14 @@ def derive(rows: DataFrame, /, **expressions: str) -> DataFrame:
     return rows.selectExpr("*", *(f"{sql} AS {quoted(name)}" for name, sql in expressions.items()))
 
 
+def computed_once(expression: str) -> str:
+    """Wrap a costly column so that later filters read its value, instead of each being given a copy of it.
+
+    Spark cannot push a filter through a generator, and this one yields exactly one row per input row.
+    """
+    return f"explode(array({expression}))"
+
+
 def small_table(spark: SparkSession, schema: str, rows: Iterable[Iterable[Value]] = ()) -> DataFrame:
     """Make a DataFrame of a few literal rows, such as a run's outcome, without starting Python workers."""
     structs = ", ".join(f"struct({', '.join(map(literal, row))})" for row in rows)

@@ -12,6 +12,7 @@ from wagenpark.ingest.extract import WATERMARK_FIELD, registration_watermark
 from wagenpark.models.history import VEHICLE_STATE
 from wagenpark.models.staging import raw_field, stage_vehicles, staged_columns, with_plate
 from wagenpark.operators.incremental import above
+from wagenpark.operators.joins import join_large
 from wagenpark.operators.latest import first_per_key
 from wagenpark.sources.records import HAS_PLATE, vehicles_in_scope
 from wagenpark.sources.schemas import RAW_FIELDS
@@ -62,7 +63,7 @@ def missed_changes(records: DataFrame, raw_vehicles: DataFrame) -> DataFrame:
     )
     known = stage_vehicles(raw_vehicles).selectExpr("licence_plate", f"{state} AS known")
     return (
-        skipped.join(known, "licence_plate", "left")
+        join_large(skipped, known, "licence_plate")
         .where(f"NOT known <=> {state}")
         .selectExpr("licence_plate", "record_id", "if(known IS NULL, 'new', 'changed') AS finding", "cause")
     )

@@ -10,8 +10,7 @@ from wagenpark.functions.sql import derive, first_match, named, small_table
 from wagenpark.functions.times import utc_date
 from wagenpark.models.staging import VEHICLE_COLUMNS, raw_field
 from wagenpark.operators.latest import top_per_key
-from wagenpark.sources.records import IS_PASSENGER_CAR, parse_records, readable_records
-from wagenpark.sources.strict_json import held_fields
+from wagenpark.sources.records import EACH_FIELD_AND_RECORD, IS_PASSENGER_CAR, parse_records, readable_records
 from wagenpark.storage.scratch import materialize
 
 # The size of the quick look that discovery is compared with, and the width of a report's examples.
@@ -20,9 +19,6 @@ EXAMPLE_WIDTH = 44
 
 DATE_FIELDS = tuple(field for field, convert in VEHICLE_COLUMNS.values() if convert is parse_date)
 
-# Besides the fields it holds, every record yields one null name, which stands for the record itself.
-_FIELDS_AND_RECORD = f"explode(array_append({held_fields('fields')}, string(NULL))) AS field"
-
 
 def discover_fields(records: DataFrame, sample_size: int = SAMPLE_SIZE) -> DataFrame:
     """List each dataset's fields with their fill count and first value; of vehicles only cars count.
@@ -35,7 +31,7 @@ def discover_fields(records: DataFrame, sample_size: int = SAMPLE_SIZE) -> DataF
 
     census = materialize(
         considered(None)
-        .selectExpr("dataset", "record_id", _FIELDS_AND_RECORD)
+        .selectExpr("dataset", "record_id", EACH_FIELD_AND_RECORD)
         .groupBy("dataset", "field")
         .agg(*named(records="count(*)", record_id="min(record_id)"))
     )
@@ -71,7 +67,7 @@ def schema_drift(records: DataFrame, declared: Mapping[str, Sequence[str]]) -> D
     """Compare the delivered fields with those `declared` per dataset, and count the UTC days each came on."""
     daily = materialize(
         readable_records(records, list(declared))
-        .selectExpr("dataset", "published_at", f"{utc_date('published_at')} AS day", _FIELDS_AND_RECORD)
+        .selectExpr("dataset", "published_at", f"{utc_date('published_at')} AS day", EACH_FIELD_AND_RECORD)
         .groupBy("dataset", "field")
         .agg(
             *named(
@@ -109,7 +105,7 @@ def fuel_field_coverage(records: DataFrame) -> DataFrame:
     census = materialize(
         derive(readable_records(records, ["fuel"]), fuel_type=fuel_type)
         .where("fuel_type IS NOT NULL")
-        .selectExpr("fuel_type", _FIELDS_AND_RECORD)
+        .selectExpr("fuel_type", EACH_FIELD_AND_RECORD)
         .groupBy("fuel_type", "field")
         .agg(*named(filled="count(*)"))
     )

@@ -1,22 +1,23 @@
 """Extracts: choose vehicles from the record feed, look up their fuel and body records and land them."""
 
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import UTC, datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wagenpark.functions.sql import derive, named
-from wagenpark.ingest.landing import RawZone
+from wagenpark.ingest.raw_zone import RawZone
 from wagenpark.operators.incremental import above
 from wagenpark.operators.ranking import with_rank
 from wagenpark.settings import FIRST_YEAR
 from wagenpark.sources.records import HAS_PLATE, PLATE, readable_records, vehicles_in_scope
 from wagenpark.sources.schemas import DATASETS, SATELLITES
-from wagenpark.storage.scratch import materialize
+from wagenpark.storage.scratch import cached, materialize
 
 WATERMARK_FIELD = "datum_tenaamstelling"
+_REGISTERED = f"fields['{WATERMARK_FIELD}']"
 
 # The size of a capped extract and of its pages, in vehicles.
 DEFAULT_CAP = 300_000
@@ -62,38 +63,38 @@ def run_extract(
     raw.finish_landing()
     landed = raw.read("vehicles")
     watermark = registration_watermark(landed)
-    registered = f"fields['{WATERMARK_FIELD}']"
-
-    vehicles = vehicles_in_scope(records, None, min_admission_year).where(above(registered, watermark, inclusive))
+    vehicles = vehicles_in_scope(records, None, min_admission_year).where(above(_REGISTERED, watermark, inclusive))
     if inclusive:
         seen = landed.where(above(WATERMARK_FIELD, watermark, inclusive)).selectExpr("row_id AS record_id")
         vehicles = vehicles.join(seen, "record_id", "left_anti")
     if cap is not None:
-        ranked = with_rank(vehicles.selectExpr(f"{registered} AS day").where("day != ''"), ["day"])
-        last_day = ranked.where(f"rank <= {cap}").agg(F.max("day")).first()[0]
-        vehicles = vehicles.where(f"({above(registered, last_day or '')}) IS NOT TRUE")
+        vehicles = _earliest_days(vehicles, cap)
+    return ExtractReport(watermark, _land_with_satellites(vehicles, records, raw, extracted_at))
+
 
-    vehicles = vehicles.select("record_id", "dataset", "fields").persist()
-    try:
-        plates = materialize(vehicles.where(HAS_PLATE).selectExpr(f"{PLATE} AS kenteken").distinct())
-        satellites = _satellite_records(records).join(plates, "kenteken", "left_semi").select(*vehicles.columns)
-        return ExtractReport(watermark, raw.land(vehicles.union(satellites), extracted_at))
-    finally:
-        vehicles.unpersist()
+def run_full_extract(
+    records: DataFrame, raw: RawZone, extracted_at: datetime, min_admission_year: int = FIRST_YEAR
+) -> ExtractReport:
+    """Land every car in scope, whatever the watermark, so that the history can tell which ones have left.
+
+    It is identified by its time: running it again for the same `extracted_at` lands nothing.
+    """
+    raw.finish_landing()
+    if extracted_at.astimezone(UTC) in raw.full_extracts():
+        return ExtractReport(None, dict.fromkeys(DATASETS, 0))
+    vehicles = vehicles_in_scope(records, None, min_admission_year)
+    return ExtractReport(None, _land_with_satellites(vehicles, records, raw, extracted_at, is_full=True))
 
 
 def backfill_satellites(records: DataFrame, raw: RawZone, extracted_at: datetime) -> BackfillReport:
     """Land fuel and body records for the landed plates that have none, as a stopped extract leaves them."""
     raw.finish_landing()
     gaps = materialize(_satellite_gaps(raw))
-    found = _satellite_records(records).join(gaps, ["dataset", "kenteken"], "left_semi").persist()
-    try:
+    with cached(_satellite_records(records).join(gaps, ["dataset", "kenteken"], "left_semi")) as found:
         landed = raw.land(found, extracted_at)
         unfilled = gaps.join(found.select("dataset", "kenteken").distinct(), ["dataset", "kenteken"], "left_anti")
         lacking = unfilled.agg(*named(**{name: f"count_if(dataset = '{name}')" for name in SATELLITES})).first()
-        return BackfillReport({name: landed[name] for name in SATELLITES}, lacking.asDict())
-    finally:
-        found.unpersist()
+    return BackfillReport({name: landed[name] for name in SATELLITES}, lacking.asDict())
 
 
 def bounded_extract(
@@ -118,6 +119,22 @@ def bounded_extract(
     )
 
 
+def _earliest_days(vehicles: DataFrame, cap: int) -> DataFrame:
+    """Keep the vehicles up to the day of the `cap`-th earliest, and the undated ones, which no watermark finds."""
+    ranked = with_rank(vehicles.selectExpr(f"{_REGISTERED} AS day").where("day != ''"), ["day"])
+    last_day = ranked.where(f"rank <= {cap}").agg(F.max("day")).first()[0]
+    return vehicles.where(f"({above(_REGISTERED, last_day or '')}) IS NOT TRUE")
+
+
+def _land_with_satellites(
+    vehicles: DataFrame, records: DataFrame, raw: RawZone, extracted_at: datetime, *, is_full: bool = False
+) -> dict[str, int]:
+    with cached(vehicles.select("record_id", "dataset", "fields")) as chosen:
+        plates = materialize(chosen.where(HAS_PLATE).selectExpr(f"{PLATE} AS kenteken").distinct())
+        satellites = _satellite_records(records).join(plates, "kenteken", "left_semi").select(*chosen.columns)
+        return raw.land(chosen.union(satellites), extracted_at, is_full=is_full)
+
+
 def _satellite_records(records: DataFrame) -> DataFrame:
     return derive(readable_records(records, SATELLITES), kenteken=PLATE)
 

@@ -1,22 +1,17 @@
-"""Landing parsed records as text columns, in tables that gain a column when the register gains a field."""
+"""Parsed records as text columns: a table gains a column when the register gains a field."""
 
 import re
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict
-from datetime import datetime
+from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from wagenpark.functions.sql import derive, literal, one_of
+from wagenpark.functions.sql import one_of
 from wagenpark.operators.latest import top_per_key
 from wagenpark.session import run_together
-from wagenpark.sources.records import field_columns
+from wagenpark.sources.records import EACH_FIELD_AND_RECORD, HELD_FIELDS, field_columns
 from wagenpark.sources.schemas import DATASETS, RAW_FIELDS
-from wagenpark.sources.strict_json import held_fields
-from wagenpark.sources.tables import empty_table, table_path
-from wagenpark.storage.files import Journal
-from wagenpark.storage.table import Part, Table, column_types
+from wagenpark.storage.table import Table
 
 # The commonest fields with plain names become columns. Any others are kept, whole, in one map column.
 MAX_FIELD_COLUMNS = 500
@@ -30,10 +25,9 @@ def as_text_tables(records: DataFrame, keep: Sequence[str]) -> dict[str, tuple[D
     The rows have the `keep` columns, the declared fields and every other field that a record holds.
     A dataset without records has no entry. `records` is read more than once, so it should be cached.
     """
-    # Every record also counts towards a null field name, which thus holds the size of its dataset.
     census = (
         records.where(one_of("dataset", DATASETS))
-        .selectExpr("dataset", f"explode(array_append({held_fields('fields')}, string(NULL))) AS field")
+        .selectExpr("dataset", EACH_FIELD_AND_RECORD)
         .groupBy("dataset", "field")
         .count()
     )
@@ -62,76 +56,5 @@ def write_per_dataset(records: DataFrame, keep: Sequence[str], target: str) -> N
 
 
 def _fields_except(names: Sequence[str]) -> str:
-    others = f"filter({held_fields('fields')}, name -> NOT {one_of('name', names)})"
+    others = f"filter({HELD_FIELDS}, name -> NOT {one_of('name', names)})"
     return f"map_from_entries(transform({others}, name -> struct(name, fields[name])))"
-
-
-class RawZone:
-    """The three raw tables, to which each extract is appended as a whole.
-
-    A batch's files are all written first, then one journal entry commits to it, and then its parts are
-    attached, vehicles last. A stop before that entry leaves no trace in the tables; after it,
-    `finish_landing` completes the batch. Either way each record lands once.
-    """
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.spark = spark
-        self.tables = {dataset: Table(spark, f"{path}/{dataset}") for dataset in DATASETS}
-        self._batches = Journal(spark, f"{path}/_batches")
-
-    def read(self, dataset: str) -> DataFrame:
-        """Read a raw table; one that nothing has landed in yet is empty."""
-        table = self.tables[dataset]
-        return table.read() if table.exists() else empty_table(self.spark, f"raw_{dataset}")
-
-    def read_all(self) -> dict[str, DataFrame]:
-        """Read `raw_vehicles`, `raw_fuel` and `raw_body`, by name."""
-        return {f"raw_{dataset}": self.read(dataset) for dataset in DATASETS}
-
-    def last_landed(self, dataset: str) -> DataFrame:
-        """Read the rows that the latest batch added to a raw table."""
-        part = self._last_batch().get(dataset)
-        return self.tables[dataset].read_part(part) if part else empty_table(self.spark, f"raw_{dataset}")
-
-    def adopt(self, data_dir: str, datasets: Sequence[str] = DATASETS) -> "RawZone":
-        """Count the raw tables of a data folder as earlier extracts. They are neither copied nor changed."""
-
-        def adopt_table(dataset: str) -> None:
-            path = table_path(data_dir, f"raw_{dataset}")
-            declared = empty_table(self.spark, f"raw_{dataset}").schema
-            columns = column_types(self.spark.read.parquet(path).schema) | column_types(declared)
-            self.tables[dataset].attach(Part(path, columns))
-
-        run_together(self.spark, [partial(adopt_table, dataset) for dataset in datasets])
-        return self
-
-    def land(self, records: DataFrame, extracted_at: datetime) -> dict[str, int]:
-        """Append parsed records as one stamped extract, and report the rows landed per dataset.
-
-        A record's id becomes its `row_id`. The table of a dataset without records is left untouched.
-        """
-        batch = records.selectExpr("dataset", "record_id AS row_id", "fields").persist()
-        try:
-            tables = as_text_tables(derive(batch, _extracted_at=literal(extracted_at)), ["row_id", "_extracted_at"])
-            staging = [partial(self.tables[dataset].stage, rows) for dataset, (rows, _) in tables.items()]
-            parts = dict(zip(tables, run_together(self.spark, staging), strict=True))
-        finally:
-            batch.unpersist()
-        if parts:
-            self.finish_landing()
-            self._batches.add({dataset: asdict(part) for dataset, part in parts.items()})
-            self._attach(parts)
-        return dict.fromkeys(DATASETS, 0) | {dataset: size for dataset, (_, size) in tables.items()}
-
-    def finish_landing(self) -> None:
-        """Attach whatever a stopped run had committed to but not yet attached."""
-        self._attach(self._last_batch())
-
-    def _last_batch(self) -> dict[str, Part]:
-        return {dataset: Part(**part) for dataset, part in self._batches.latest()[1].items()}
-
-    def _attach(self, parts: Mapping[str, Part]) -> None:
-        # The vehicles set the watermark, so they must not be seen before their fuel and body rows.
-        for dataset in reversed(DATASETS):
-            if dataset in parts:
-                self.tables[dataset].attach(parts[dataset])

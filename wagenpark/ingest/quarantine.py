@@ -8,7 +8,7 @@ from wagenpark.functions.sql import first_match, named, one_of
 from wagenpark.session import run_together
 from wagenpark.sources.records import HAS_PLATE, PLATE, SEQUENCE_TEXT, parse_records
 from wagenpark.sources.schemas import DATASETS, SEQUENCE_FIELDS
-from wagenpark.storage.scratch import materialize
+from wagenpark.storage.scratch import cached, materialize
 from wagenpark.storage.table import Table
 
 _DEFECTS = (
@@ -26,13 +26,10 @@ def with_rejection_reason(records: DataFrame) -> DataFrame:
     keys = parse_records(records, ["kenteken", *SEQUENCE_FIELDS.values()]).selectExpr(
         "record_id", "dataset", f"{PLATE} AS plate", f"{SEQUENCE_TEXT} AS entry", f"{first_match(_DEFECTS)} AS defect"
     )
-    keys.persist()
-    try:
+    with cached(keys):
         last = keys.where("defect IS NULL").groupBy("dataset", "plate", "entry").agg(*named(record_id="max(record_id)"))
         rejected = keys.join(last, "record_id", "left_anti")
         reasons = materialize(rejected.selectExpr("record_id", "coalesce(defect, 'superseded') AS reason"))
-    finally:
-        keys.unpersist()
     return records.join(reasons, "record_id", "left")
 
 

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wagenpark.functions.sql import derive, literal, quoted
 from wagenpark.ingest import changes, discovery, extract, merge, paging, quarantine
-from wagenpark.ingest.landing import OTHER_FIELDS, RawZone
+from wagenpark.ingest.landing import OTHER_FIELDS
+from wagenpark.ingest.raw_zone import RawZone
 from wagenpark.models.fleet import Fleet
 from wagenpark.settings import REPORTING_TIME
-from wagenpark.sources.records import PLATE, read_vehicle_records
+from wagenpark.sources.records import HELD_FIELDS, PLATE, read_vehicle_records
 from wagenpark.sources.schemas import DATASETS, SEQUENCE_FIELDS
-from wagenpark.sources.strict_json import held_fields
 from wagenpark.sources.tables import read_table, table_path
 from wagenpark.storage.scratch import scratch_folder
 from wagenpark.storage.table import Table
@@ -26,7 +26,7 @@ def read_source_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_source_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records in the saved pages, without failed attempts and pages fetched twice."""
     records = paging.unpack_pages(read_table(spark, data_dir, "source_pages"), scratch_folder(spark))
-    return derive(records, kenteken=PLATE, field_count=f"size({held_fields('fields')})").drop("fields")
+    return derive(records, kenteken=PLATE, field_count=f"size({HELD_FIELDS})").drop("fields")
 
 
 def pagination_audit(spark: SparkSession, data_dir: str) -> DataFrame:

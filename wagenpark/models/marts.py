@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from wagenpark.functions.keys import surrogate_key
 from wagenpark.functions.measures import rounded_percent, rounded_ratio, tier
-from wagenpark.functions.sql import derive, named
+from wagenpark.functions.sql import computed_once, derive, named
 from wagenpark.models.powertrain import IS_BEV
 from wagenpark.operators.median import exact_median
 from wagenpark.operators.shares import previous, with_rounded_share
@@ -42,8 +42,8 @@ _PRICE_BAND_EUR = 10_000
 
 def in_reporting_years(registrations: DataFrame, as_of: date, first_year: int = FIRST_YEAR) -> DataFrame:
     """Keep the vehicles first registered from `first_year` through the as-of year, as `registration_year`."""
-    reported = registrations.where(f"nl_registration_year BETWEEN {first_year} AND {as_of.year}")
-    return derive(reported, registration_year="nl_registration_year")
+    years = derive(registrations, registration_year=computed_once("nl_registration_year"))
+    return years.where(f"registration_year BETWEEN {first_year} AND {as_of.year}")
 
 
 def brand_dimension(vehicles: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from wagenpark.functions.sql import derive, first_match, named, one_of
 from wagenpark.models.staging import FUEL_COLUMNS, NAMES_A_FUEL, rows_per_extract, staged_value
+from wagenpark.operators.joins import join_large
 from wagenpark.sources.schemas import SEQUENCE_FIELDS
 
 # The register's fuel names, as staging spells them.
@@ -76,7 +77,7 @@ def fuel_timeline(raw_fuel: DataFrame) -> DataFrame:
 
 def with_fuels(vehicles: DataFrame, fuels: DataFrame) -> DataFrame:
     """Add each vehicle's collapsed fuels."""
-    return with_default_class(vehicles.join(fuels, "licence_plate", "left"))
+    return with_default_class(join_large(vehicles, fuels, "licence_plate"))
 
 
 def with_default_class(vehicles: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from wagenpark.functions.cleaning import (
     verbatim,
 )
 from wagenpark.functions.sql import derive
+from wagenpark.operators.joins import join_large
 from wagenpark.operators.latest import first_per_key, latest_delivery
 from wagenpark.sources.schemas import SEQUENCE_FIELDS
 
@@ -109,7 +110,7 @@ def registered_plates(raw_vehicles: DataFrame) -> DataFrame:
 def with_landed_flag(vehicles: DataFrame, raw_rows: DataFrame, flag: str) -> DataFrame:
     """Add a column `flag` that tells whether the vehicle's plate occurs among some raw rows."""
     landed = derive(registered_plates(raw_rows), **{flag: "true"})
-    return vehicles.join(landed, "licence_plate", "left").fillna({flag: False})
+    return join_large(vehicles, landed, "licence_plate").fillna({flag: False})
 
 
 def current_vehicle_rows(raw_vehicles: DataFrame) -> DataFrame:
@@ -129,8 +130,7 @@ def rows_per_extract(raw: DataFrame, *entry: str) -> DataFrame:
 
 def stage_vehicles(raw_vehicles: DataFrame) -> DataFrame:
     """Give one typed row per plate. A bad value becomes null and never drops its row."""
-    columns = staged_columns(["licence_plate", *VEHICLE_COLUMNS])
-    return current_vehicle_rows(raw_vehicles).selectExpr(*columns, "_extracted_at")
+    return typed_rows(current_vehicle_rows(raw_vehicles), "vehicles").drop("row_id")
 
 
 def stage_fuel(raw_fuel: DataFrame) -> DataFrame:

@@ -16,8 +16,8 @@ from wagenpark.models.staging import (
     staged_value,
     typed_rows,
 )
-from wagenpark.operators.as_of import join_as_of
-from wagenpark.operators.incremental import above, with_keys_of
+from wagenpark.operators.incremental import KeySet, above
+from wagenpark.operators.joins import join_as_of, join_large
 from wagenpark.operators.latest import first_per_key
 
 # A first domestic registration later than this after first admission marks a used import.
@@ -124,7 +124,7 @@ def with_years_and_flags(vehicles: DataFrame, as_of: date) -> DataFrame:
 
 def vehicle_enriched(vehicles: DataFrame, fuels: DataFrame, bodies: DataFrame, as_of: date) -> DataFrame:
     """Join each staged vehicle to its collapsed fuels and primary body; no vehicle is lost or repeated."""
-    joined = with_fuels(vehicles, fuels).join(bodies, "licence_plate", "left")
+    joined = join_large(with_fuels(vehicles, fuels), bodies, "licence_plate")
     return with_years_and_flags(joined, as_of).selectExpr(*ENRICHED_COLUMNS)
 
 
@@ -160,7 +160,7 @@ def facts_as_landed(
     """
     if after is not None:
         raw_vehicles = raw_vehicles.where(above("_extracted_at", after))
-        raw_fuel, raw_body = (with_keys_of(raw, raw_vehicles, ["kenteken"]) for raw in (raw_fuel, raw_body))
+        raw_fuel, raw_body = map(KeySet(raw_vehicles, "kenteken").rows_in, (raw_fuel, raw_body))
     last_dated = first_per_key(rows_per_extract(raw_vehicles).where(RAW_ROW_IS_DATED), ["kenteken"], NEWEST_FIRST)
     vehicles = typed_rows(last_dated, "vehicles")
     for timeline in (fuel_timeline(raw_fuel), body_timeline(raw_body)):

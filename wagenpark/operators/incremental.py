@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wagenpark.functions.sql import Value, literal
+from wagenpark.functions.sql import Value, literal, quoted
 from wagenpark.storage.scratch import materialize
 from wagenpark.storage.table import Notes, Table
 
@@ -20,9 +20,18 @@ def above(value: str, mark: Value, inclusive: bool = False) -> str:
     return "true" if mark is None else f"{value} {'>=' if inclusive else '>'} {literal(mark)}"
 
 
-def with_keys_of(rows: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Keep the rows whose key occurs in `batch`. If its keys prove few, `rows` is not shuffled."""
-    return rows.join(materialize(batch.select(*key).distinct()), list(key), "left_semi").select(*rows.columns)
+class KeySet:
+    """The distinct keys of a batch, for looking their rows up in large tables.
+
+    The keys are materialized, so that their size is known. If they are few, the large table is not shuffled.
+    """
+
+    def __init__(self, batch: DataFrame, *key: str) -> None:
+        self._keys = materialize(batch.selectExpr(*key).distinct())
+
+    def rows_in(self, table: DataFrame) -> DataFrame:
+        """Keep the rows of a table that have one of the keys."""
+        return table.join(self._keys, self._keys.columns, "left_semi").selectExpr(*map(quoted, table.columns))
 
 
 def upserted(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -43,5 +52,5 @@ def merge_into(
     For each key in the batch, `resolve` picks the rows to keep from the stored and the new ones together.
     """
     if table.exists():
-        batch = with_keys_of(table.read(), batch, key).unionByName(batch, allowMissingColumns=True)
+        batch = KeySet(batch, *key).rows_in(table.read()).unionByName(batch, allowMissingColumns=True)
     table.upsert(resolve(batch), key, notes)

@@ -1,11 +1,19 @@
-"""Joining each row to what was known about its key at the row's own time."""
+"""Joins between tables that both grow with the number of keys."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wagenpark.functions.sql import derive
 
 
+def join_large(left: DataFrame, right: DataFrame, on: str | Column, how: str = "left") -> DataFrame:
+    """Join by sort-merge, which needs no further shuffle where both sides were just reduced to their key.
+
+    Spark sizes such a side from its compressed files, and would broadcast it long after it stopped being small.
+    """
+    return left.join(right.hint("merge"), on, how)
+
+
 def join_as_of(rows: DataFrame, timeline: DataFrame, key: str, time: str) -> DataFrame:
     """Add the columns of the key's latest `timeline` row at or before the row's `time`; nulls without one.
 
@@ -16,4 +24,4 @@ def join_as_of(rows: DataFrame, timeline: DataFrame, key: str, time: str) -> Dat
         _until="lead(_from) OVER (PARTITION BY _key ORDER BY _from)",
     )
     within = F.expr(f"{key} = _key AND _from <= {time} AND (_until IS NULL OR {time} < _until)")
-    return rows.join(intervals, within, "left").drop("_key", "_from", "_until")
+    return join_large(rows, intervals, within).drop("_key", "_from", "_until")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from wagenpark.functions.sql import derive, named
-from wagenpark.storage.scratch import materialize
+from wagenpark.storage.scratch import cached, materialize
 
 
 def with_rank(rows: DataFrame, order: Sequence[str], groups: Sequence[str] = ()) -> DataFrame:
@@ -15,12 +15,9 @@ def with_rank(rows: DataFrame, order: Sequence[str], groups: Sequence[str] = ())
     a rank is the place within a range plus the sizes of the ranges before it. The sorted ranges are
     written out, so the sampled boundaries cannot shift when a lost task is run again.
     """
-    cached = rows.select("*").persist()
-    try:
-        ranges = cached.repartitionByRange(*groups, *order).sortWithinPartitions(*groups, *order)
+    with cached(rows):
+        ranges = rows.repartitionByRange(*groups, *order).sortWithinPartitions(*groups, *order)
         numbered = materialize(derive(ranges, _range="spark_partition_id()", _serial="monotonically_increasing_id()"))
-    finally:
-        cached.unpersist()
 
     # As a struct the group can be joined on even where it holds nulls.
     numbered = derive(numbered, _group=f"struct({', '.join(groups) or 0})")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from wagenpark.functions.keys import differing_fields
 from wagenpark.models.vehicles import FACT_COLUMNS, current_facts, facts_as_landed
 from wagenpark.operators.incremental import above, high_water_mark
+from wagenpark.operators.joins import join_large
 from wagenpark.storage.table import Table
 
 FACT_KEY = ["vehicle_sk"]
@@ -52,8 +53,7 @@ def staleness_audit(stored: DataFrame, fresh: DataFrame) -> DataFrame:
         return fact.selectExpr("licence_plate", f"struct({', '.join(compared)}) AS {name}")
 
     return (
-        packed(stored, "stored")
-        .join(packed(fresh, "fresh"), "licence_plate", "left")
+        join_large(packed(stored, "stored"), packed(fresh, "fresh"), "licence_plate")
         .where("NOT stored <=> fresh")
         .selectExpr(
             "licence_plate",

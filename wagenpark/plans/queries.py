@@ -74,8 +74,8 @@ def scheduled_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take over the raw tables, do one scheduled run, and give the mart, even if a test held it back."""
     warehouse = _new_warehouse(spark)
     take_over(data_dir, warehouse, REPORTING_DATE)
-    records, extract_runs = (read_table(spark, data_dir, name) for name in ("source_records", "extract_runs"))
-    return run_refresh(records, extract_runs, warehouse, REPORTING_TIME).build.model("electrification_mart")
+    refresh = run_refresh(read_table(spark, data_dir, "source_records"), warehouse, REPORTING_TIME)
+    return refresh.build.model("electrification_mart")
 
 
 def _new_warehouse(spark: SparkSession) -> Warehouse:

@@ -11,7 +11,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from wagenpark.ingest.extract import ExtractReport, run_extract
+from wagenpark.ingest.extract import ExtractReport, run_extract, run_full_extract
 from wagenpark.operators.checks import ERROR, worst_status
 from wagenpark.plans.build import Build
 from wagenpark.plans.fact import refresh_fact
@@ -45,6 +45,7 @@ def take_over(data_dir: str, warehouse: Warehouse, as_of: date) -> None:
     """
     raw = warehouse.raw.adopt(data_dir).read_all()
     extract_runs = read_table(warehouse.spark, data_dir, "extract_runs")
+    warehouse.raw.mark_full(run.extracted_at for run in extract_runs.where("is_full").collect())
     fact, history = warehouse.table("registration_fact"), warehouse.table("vehicle_state_snapshot")
     first_loads = [
         (fact, partial(refresh_fact, raw, fact, as_of, full_refresh=True)),
@@ -53,13 +54,14 @@ def take_over(data_dir: str, warehouse: Warehouse, as_of: date) -> None:
     run_together(warehouse.spark, [load for table, load in first_loads if not table.exists()])
 
 
-def run_refresh(records: DataFrame, extract_runs: DataFrame, warehouse: Warehouse, run_at: datetime) -> Refresh:
-    """Land the feed's new records at `run_at`, and bring every table of the warehouse up to date."""
-    extract = run_extract(records, warehouse.raw, run_at)
+def run_refresh(records: DataFrame, warehouse: Warehouse, run_at: datetime, *, full: bool = False) -> Refresh:
+    """Land the feed's new records at `run_at`, or with `full` all of them, and bring every table up to date."""
+    extract = (run_full_extract if full else run_extract)(records, warehouse.raw, run_at)
     log.info("extract from watermark %s landed %s", extract.watermark, extract.landed)
     raw = warehouse.raw.read_all()
 
-    applied = advance_snapshot(raw["raw_vehicles"], extract_runs, warehouse.table("vehicle_state_snapshot"))
+    history = warehouse.table("vehicle_state_snapshot")
+    applied = advance_snapshot(raw["raw_vehicles"], warehouse.raw.extract_runs(), history)
     log.info("snapshot applied %d extracts", len(applied))
 
     build = Build(raw, warehouse, run_at.astimezone(UTC).date(), incremental=True).run()

@@ -10,7 +10,7 @@ from wagenpark.functions.sql import literal
 from wagenpark.models.extracts import Extract, full_extract_times, landed_extracts
 from wagenpark.models.history import VEHICLE_STATE, state_observations, vehicle_history, with_version_id
 from wagenpark.operators.checks import enforce
-from wagenpark.operators.incremental import upserted, with_keys_of
+from wagenpark.operators.incremental import KeySet, upserted
 from wagenpark.operators.versions import rewind
 from wagenpark.quality.suite import MODEL_CHECKS
 from wagenpark.storage.scratch import materialize
@@ -56,7 +56,7 @@ def advance_snapshot(raw_vehicles: DataFrame, extract_runs: DataFrame, history:
 def _changed_versions(history: DataFrame, rows: DataFrame, full_extracts: list[datetime]) -> DataFrame:
     if not full_extracts:
         # Increments close nothing by absence, so only the versions of their own plates are shuffled.
-        history = with_keys_of(history, rows.selectExpr("kenteken AS licence_plate"), ["licence_plate"])
+        history = KeySet(rows, "kenteken AS licence_plate").rows_in(history)
     return with_version_id(VEHICLE_STATE.advance(history, state_observations(rows), full_extracts))
 
 

@@ -1,10 +1,12 @@
 """The layout of a stored warehouse: `<root>/<layer>/<table>`."""
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wagenpark.ingest.landing import RawZone
+from wagenpark.ingest.raw_zone import RawZone
+from wagenpark.models.staging import stage_body, stage_fuel, stage_vehicles
 from wagenpark.operators.checks import Check, enforce
 from wagenpark.storage.table import Table
 
@@ -41,6 +43,17 @@ class Warehouse:
         """Give a derived table, whether or not it has been written yet."""
         return Table(self.spark, f"{self.root}/{LAYERS[name]}/{name}")
 
+    def models(self, raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Give everything that has data tests: the raw vehicles, staging, and the models stored so far."""
+        stored = {name: self.table(name) for name, layer in LAYERS.items() if layer != "reports"}
+        return {
+            "raw_vehicles": raw["raw_vehicles"],
+            "stage_vehicles": stage_vehicles(raw["raw_vehicles"]),
+            "stage_fuel": stage_fuel(raw["raw_fuel"]),
+            "stage_body": stage_body(raw["raw_body"]),
+            **{name: table.read() for name, table in stored.items() if table.exists()},
+        }
+
     def publish(self, name: str, rows: DataFrame, *checks: Check) -> DataFrame:
         """Replace a table and return it as stored. If the written rows fail a check, the previous table stays."""
         if order := _SORT_ORDERS.get(name):

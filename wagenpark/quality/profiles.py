@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from wagenpark.functions.measures import percent
 from wagenpark.functions.sql import derive, named, one_of
 from wagenpark.models.powertrain import BEV, ELECTRICITY, FCEV, HYBRID, HYDROGEN, POWERTRAIN_CLASS
+from wagenpark.operators.joins import join_large
 from wagenpark.operators.shares import share_of, total_over
 
 # Each reconciliation: a fuel, and the classes whose vehicles should have exactly one row of it.
@@ -110,4 +111,5 @@ def _rows_per_plate(staged: DataFrame) -> DataFrame:
 
 
 def _against_vehicles(per_plate: DataFrame, plates: DataFrame, how: str) -> DataFrame:
-    return per_plate.join(derive(plates, has_vehicle="true"), "licence_plate", how).fillna({"has_vehicle": False})
+    vehicles = derive(plates, has_vehicle="true")
+    return join_large(per_plate, vehicles, "licence_plate", how).fillna({"has_vehicle": False})

@@ -14,6 +14,11 @@ HAS_PLATE = f"coalesce({PLATE} != '', false)"
 IS_PASSENGER_CAR = "fields['voertuigsoort'] = 'Personenauto'"
 SCOPE_FIELDS = ("voertuigsoort", "datum_eerste_toelating")
 
+# The names that have a value, where all fields were parsed. A name that comes twice counts once.
+HELD_FIELDS = "array_distinct(map_keys(map_filter(fields, (name, value) -> value IS NOT NULL)))"
+# A row per held field and one with a null name, so that one aggregation counts both fields and records.
+EACH_FIELD_AND_RECORD = f"explode(array_append({HELD_FIELDS}, string(NULL))) AS field"
+
 # A fuel or body record's sequence number as delivered; null for any other record.
 SEQUENCE_TEXT = "CASE dataset {} END".format(
     " ".join(f"WHEN '{dataset}' THEN fields['{name}']" for dataset, name in SEQUENCE_FIELDS.items())

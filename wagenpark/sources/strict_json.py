@@ -9,7 +9,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
-from wagenpark.functions.sql import derive, literal, quoted
+from wagenpark.functions.sql import computed_once, derive, literal, quoted
 
 _OPTIONS = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'damaged')"
@@ -26,16 +26,10 @@ def object_type(fields: Iterable[str] | None) -> str:
     return f"struct<{', '.join(f'{quoted(name)}: string' for name in dict.fromkeys(fields))}>"
 
 
-def held_fields(fields: str) -> str:
-    """List the names that have a value in a map of fields; a name that comes twice counts once."""
-    return f"array_distinct(map_keys(map_filter({fields}, (name, value) -> value IS NOT NULL)))"
-
-
 def with_json(rows: DataFrame, name: str, text: str, data_type: str) -> DataFrame:
     """Add column `name`: `text` parsed as `data_type`, or null unless it is one valid value of that type."""
     envelope = f"""concat('{{"items":[', {text}, ',null],"closed":true}}')"""
     schema = literal(f"items array<{data_type}>, closed boolean, damaged string")
-    # Filters cannot be pushed through a generator, so the text is parsed once however often it is used.
-    parsed = derive(rows, _json=f"explode(array(from_json({envelope}, {schema}, {_OPTIONS})))")
+    parsed = derive(rows, _json=computed_once(f"from_json({envelope}, {schema}, {_OPTIONS})"))
     whole = "_json.closed AND _json.damaged IS NULL AND size(_json.items) = 2 AND get(_json.items, 1) IS NULL"
     return derive(parsed, **{name: f"if({whole}, get(_json.items, 0), NULL)"}).drop("_json")

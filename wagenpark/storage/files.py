@@ -70,16 +70,16 @@ class Journal:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
-        self._path = path
+        self.path = path
 
     def latest(self) -> tuple[int, dict[str, Any]]:
         """Give the number and content of the last entry, or 0 and nothing if there is none."""
-        name = Location(self._spark, f"{glob_escaped(self._path)}/[0-9]*.json").last_matching_name()
+        name = Location(self._spark, f"{glob_escaped(self.path)}/[0-9]*.json").last_matching_name()
         if name is None:
             return 0, {}
-        return int(name.removesuffix(".json")), json.loads(Location(self._spark, f"{self._path}/{name}").read_text())
+        return int(name.removesuffix(".json")), json.loads(Location(self._spark, f"{self.path}/{name}").read_text())
 
     def add(self, entry: dict[str, Any], after: int | None = None) -> None:
         """Add an entry. With `after`, the number last read, it fails if another writer came between."""
         number = (self.latest()[0] if after is None else after) + 1
-        Location(self._spark, f"{self._path}/{number:010d}.json").create_text(json.dumps(entry, indent=1))
+        Location(self._spark, f"{self.path}/{number:010d}.json").create_text(json.dumps(entry, indent=1))

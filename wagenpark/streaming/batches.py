@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from wagenpark.storage.scratch import cached
 from wagenpark.storage.table import Notes, Table
 
 
@@ -41,11 +42,8 @@ def start_batches(
     """
 
     def apply_cached(rows: DataFrame, number: int) -> None:
-        rows.persist()
-        try:
+        with cached(rows):
             apply(Batch(rows, number, target))
-        finally:
-            rows.unpersist()
 
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{target}/_checkpoint")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)

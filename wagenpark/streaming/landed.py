@@ -1,7 +1,6 @@
 """Streams over landed raw rows. Each batch rewrites only the plates that it holds, in whatever order rows come."""
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -13,13 +12,15 @@ from wagenpark.models.staging import (
     NAMES_A_FUEL,
     NEWEST_FIRST,
     current_entry_rows,
+    current_vehicle_rows,
     raw_field,
     staged_columns,
     typed_rows,
     with_plate,
 )
 from wagenpark.models.vehicles import FACT_COLUMNS, RAW_ROW_IS_DATED, registrations, with_years_and_flags
-from wagenpark.operators.incremental import merge_into, with_keys_of
+from wagenpark.operators.incremental import KeySet
+from wagenpark.operators.joins import join_large
 from wagenpark.operators.latest import first_per_key
 from wagenpark.storage.scratch import materialize
 from wagenpark.streaming.batches import Batch, start_batches
@@ -32,15 +33,18 @@ def upsert_fact(
 
     The table also holds each row's `row_id`, to settle ties between rows of one extract across batches.
     """
-    newest = partial(first_per_key, key=["licence_plate"], order=NEWEST_FIRST)
 
     def upsert(batch: Batch) -> None:
         fact = batch.table("fact")
-        if batch.is_new_to(fact):
-            vehicles = typed_rows(first_per_key(batch.rows, ["kenteken"], NEWEST_FIRST), "vehicles")
-            enriched = with_years_and_flags(with_fuels(vehicles, fuels).join(bodies, "licence_plate", "left"), as_of)
-            rows = registrations(enriched, as_of).selectExpr(*FACT_COLUMNS, "row_id")
-            merge_into(fact, rows, ["licence_plate"], newest, batch.notes)
+        if not batch.is_new_to(fact):
+            return
+        plates = KeySet(batch.rows, "kenteken AS licence_plate")
+        vehicles = typed_rows(current_vehicle_rows(batch.rows), "vehicles")
+        joined = join_large(with_fuels(vehicles, plates.rows_in(fuels)), plates.rows_in(bodies), "licence_plate")
+        rows = registrations(with_years_and_flags(joined, as_of), as_of).selectExpr(*FACT_COLUMNS, "row_id")
+        if fact.exists():
+            rows = first_per_key(plates.rows_in(fact.read()).unionByName(rows), ["licence_plate"], NEWEST_FIRST)
+        fact.upsert(rows, ["licence_plate"], batch.notes)
 
     return start_batches(with_plate(raw_vehicles).where(RAW_ROW_IS_DATED), target, upsert, every)
 
@@ -58,7 +62,7 @@ def keep_history(raw_vehicles: DataFrame, target: str, every: str | None = None)
         if batch.is_new_to(history):
             rows = batch.rows
             if sightings.exists():
-                rows = with_keys_of(sightings.read(), rows, ["kenteken"]).union(rows)
+                rows = KeySet(rows, "kenteken").rows_in(sightings.read()).union(rows)
             history.upsert(VEHICLE_STATE.versions(state_observations(rows)), ["licence_plate"], batch.notes)
         if batch.is_new_to(sightings):
             sightings.append(batch.rows, batch.notes)
@@ -81,7 +85,7 @@ def count_powertrains(raw_fuel: DataFrame, target: str, every: str | None = None
             return
         before = batch.rows.limit(0)
         if entries.exists():
-            before = materialize(with_keys_of(entries.read(), batch.rows, ["kenteken"]))
+            before = materialize(KeySet(batch.rows, "kenteken").rows_in(entries.read()))
         after = current_entry_rows(before.union(batch.rows), "fuel")
         # The entries are written last, so a repeated batch still finds them as they were before it.
         if batch.is_new_to(counts):

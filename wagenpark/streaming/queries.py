@@ -1,54 +1,44 @@
 """Named queries that run a stream over all files of a data folder, in scratch space, and read its table."""
 
-from collections.abc import Callable
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from wagenpark.models.fleet import Fleet
-from wagenpark.session import run_together
-from wagenpark.sources.tables import stream_table
-from wagenpark.storage.scratch import materialize, scratch_folder
+from wagenpark.storage.scratch import scratch_folder
 from wagenpark.storage.table import Table
-from wagenpark.streaming import feed, landed
+from wagenpark.streaming.jobs import start_job
 
 
 def stream_land_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the passenger cars of the feed as raw text rows, each exactly once."""
-    return _drained(feed.land_vehicles, stream_table(spark, data_dir, "source_records"), "vehicles")
+    return _caught_up("vehicles", spark, data_dir)
 
 
 def stream_feed_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, unreadable payloads, missing plates and the newest record per dataset and hour."""
-    return _drained(feed.monitor_feed, stream_table(spark, data_dir, "source_records"), "hourly")
+    return _caught_up("hourly", spark, data_dir)
 
 
 def stream_vehicle_fuel_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vehicle records paired with the fuel records published around the same time."""
-    return _drained(feed.match_vehicles_to_fuel, stream_table(spark, data_dir, "source_records"), "pairs")
+    return _caught_up("pairs", spark, data_dir)
 
 
 def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registration fact, kept from a stream of vehicle rows and stored fuel and body data."""
-    fleet = Fleet(spark, data_dir)
-    lookups = (fleet.fuel_by_vehicle, fleet.primary_body)
-    fuels, bodies = run_together(spark, [partial(materialize, rows) for rows in lookups])
-    start = partial(landed.upsert_fact, fuels=fuels, bodies=bodies, as_of=fleet.as_of)
-    return _drained(start, stream_table(spark, data_dir, "raw_vehicles"), "fact").drop("row_id")
+    return _caught_up("fact", spark, data_dir).drop("row_id")
 
 
 def stream_state_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type 2 vehicle history, kept from a stream in which rows of older extracts may come late."""
-    return _drained(landed.keep_history, stream_table(spark, data_dir, "raw_vehicles"), "history")
+    return _caught_up("history", spark, data_dir)
 
 
 def stream_powertrain_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A running count of plates per powertrain class, moving plates whose fuels change."""
-    return _drained(landed.count_powertrains, stream_table(spark, data_dir, "raw_fuel"), "counts")
+    return _caught_up("counts", spark, data_dir)
 
 
-def _drained(start: Callable[..., StreamingQuery], stream: DataFrame, table: str) -> DataFrame:
-    target = scratch_folder(stream.sparkSession)
-    start(stream, target=target).awaitTermination()
-    return Table(stream.sparkSession, f"{target}/{table}").read()
+def _caught_up(job: str, spark: SparkSession, data_dir: str) -> DataFrame:
+    target = scratch_folder(spark)
+    start_job(job, Fleet(spark, data_dir), target).awaitTermination()
+    return Table(spark, f"{target}/{job}").read()
