@@ -7,6 +7,7 @@ import pytest
 from tests.support.awkward import awkward_tables
 from tests.support.rows import write_tables
 from wagenpark.session import session_builder
+from wagenpark.sources.schemas import SCHEMAS
 from wagenpark.storage.files import Journal
 
 
@@ -16,6 +17,8 @@ def spark():
         session_builder("wagenpark-tests")
         .master("local[*]")
         .config("spark.driver.memory", "6g")
+        # The tests run thousands of tiny jobs, for which the optimising compiler never pays off.
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .config("spark.sql.shuffle.partitions", "8")
         # Far from UTC and not a whole number of hours, so that any dependence on the time zone shows.
         .config("spark.sql.session.timeZone", "America/St_Johns")
@@ -44,6 +47,21 @@ def awkward_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
 
 
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory):
+    """A data folder whose tables have no rows."""
+    return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, ()))
+
+
+@pytest.fixture
+def many_partitions(spark):
+    """A session that neither merges small partitions nor broadcasts, so a little data is spread as a lot would be."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
 @pytest.fixture
 def stop_at_commit(monkeypatch):
     """Arrange for a job to die once, after writing its files but before a commit whose path holds some text."""

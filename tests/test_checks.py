@@ -1,6 +1,5 @@
 """Declarative data tests, freshness and the extract gate."""
 
-import json
 from datetime import timedelta
 
 import pytest
@@ -12,7 +11,7 @@ from wagenpark.models.staging import stage_fuel
 from wagenpark.operators import checks
 from wagenpark.quality.freshness import source_freshness
 from wagenpark.quality.gate import run_gate
-from wagenpark.quality.suite import MODEL_CHECKS, check_model, run_suite, share_sums
+from wagenpark.quality.suite import MODEL_CHECKS, check_model, check_models, share_sums
 from wagenpark.storage.table import Table
 
 SCHEMA = "id string, n int, share double"
@@ -31,15 +30,13 @@ FAILURES = {
 def test_checks_counted_together_agree_with_their_own_failing_rows(spark):
     rows = frame(spark, SCHEMA, ROWS)
     assert {check: check.failing_rows(rows).count() for check in FAILURES} == FAILURES
-    assert rows_of(checks.run_checks(rows, list(FAILURES))) == sorted(
-        (check.kind, check.subject, check.severity, failures, check.severity if failures else "pass", len(ROWS))
-        for check, failures in FAILURES.items()
-    )
+    assert checks.run_checks(rows, list(FAILURES)) == (len(ROWS), FAILURES)
+    statuses = [check.status(failures) for check, failures in FAILURES.items()]
+    assert statuses == ["error", "error", "pass", "error", "warn", "error", "error"]
 
 
 def test_an_empty_table_passes_every_check(spark):
-    report = checks.run_checks(frame(spark, SCHEMA, []), list(FAILURES))
-    assert rows_of(report, "status", "row_count") == [("pass", 0)] * len(FAILURES)
+    assert checks.run_checks(frame(spark, SCHEMA, []), list(FAILURES)) == (0, dict.fromkeys(FAILURES, 0))
 
 
 def test_only_errors_are_enforced(spark):
@@ -63,17 +60,16 @@ def test_a_mart_whose_shares_do_not_add_up_is_refused(spark):
         checks.verified(share_sums(mart), "passed")
 
 
-def test_the_suite_stores_its_report_and_the_rows_that_failed(spark, tmp_path):
+def test_the_suite_points_to_the_rows_that_failed_until_they_are_mended(spark, tmp_path):
     assert sum(map(len, MODEL_CHECKS.values())) == 36
-    report, failing = Table(spark, f"{tmp_path}/report"), Table(spark, f"{tmp_path}/failing")
     rows = [vehicle("A"), vehicle("A", on=2), vehicle("B"), vehicle("B"), vehicle(None, merk="ALFARA")]
-    run_suite({"raw_vehicles": frame(spark, "raw_vehicles", rows)}, report, failing)
-    assert rows_of(report.read(), "test", "failures") == [("not_null", 1), ("unique", 1)]
-    evidence = {test: json.loads(row) for test, row in rows_of(failing.read(), "test", "failing_row")}
-    assert (evidence["not_null"]["merk"], evidence["unique"]["kenteken"]) == ("ALFARA", "B")
+    repeated, unplated = check_models(spark, {"raw_vehicles": frame(spark, "raw_vehicles", rows)}, str(tmp_path))
+    assert [(result.test, result.failures) for result in (repeated, unplated)] == [("unique", 1), ("not_null", 1)]
+    assert rows_of(Table(spark, repeated.failing_rows).read()) == [(day(1), "B", 2)]
+    assert rows_of(Table(spark, unplated.failing_rows).read(), "merk") == [("ALFARA",)]
 
-    run_suite({"raw_vehicles": frame(spark, "raw_vehicles", rows[:2])}, report, failing)
-    assert failing.read().isEmpty()
+    mended = check_models(spark, {"raw_vehicles": frame(spark, "raw_vehicles", rows[:2])}, str(tmp_path))
+    assert [(result.status, result.failing_rows) for result in mended] == [("pass", None)] * 2
 
 
 def test_an_age_exactly_on_a_freshness_threshold_does_not_cross_it(spark):

@@ -1,4 +1,6 @@
-"""Every named query whose result SQL can state is held to that statement."""
+"""Every named query whose result SQL can state is held to that statement, on ordinary, odd and empty tables."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -7,13 +9,33 @@ from wagenpark.catalog import expected_sql, named_queries, sql_files
 
 QUERIES = named_queries()
 STATED = sorted(QUERIES.keys() & sql_files().keys())
+UNSTATED = sorted(QUERIES.keys() - sql_files().keys())
+FOLDERS = ("data_dir", "awkward_dir", "empty_dir")
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """Start all selected comparisons a few at a time: on small tables a query leaves most cores idle."""
+
+    def compare(name, data_dir):
+        assert_matches_sql(QUERIES[name](spark, data_dir), expected_sql(name), data_dir)
 
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    folders = {folder: request.getfixturevalue(folder) for folder in FOLDERS}
+    pool = ThreadPoolExecutor(6)
+    yield {(case["name"], case["folder"]): pool.submit(compare, case["name"], folders[case["folder"]]) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
-@pytest.mark.parametrize("folder", ["data_dir", "awkward_dir"])
+
+@pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", STATED)
-def test_query_returns_what_its_sql_states(spark, request, name, folder):
-    data_dir = request.getfixturevalue(folder)
-    assert_matches_sql(QUERIES[name](spark, data_dir), expected_sql(name), data_dir)
+def test_query_returns_what_its_sql_states(comparisons, name, folder):
+    comparisons[name, folder].result()
+
+
+@pytest.mark.parametrize("name", UNSTATED)
+def test_query_without_sql_gives_no_rows_for_empty_tables(spark, empty_dir, name):
+    assert QUERIES[name](spark, empty_dir).collect() == []
 
 
 def test_comparison_notices_a_single_wrong_value(spark, awkward_dir):

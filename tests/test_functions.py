@@ -1,30 +1,33 @@
-"""The expression builders. The damaged values here are made up for the tests."""
+"""The column functions. The damaged values here are made up for the tests."""
 
 import hashlib
 import re
 from datetime import UTC, date, datetime
 from decimal import ROUND_HALF_UP, Decimal
+from functools import partial
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.support.compare import rows_of
-from tests.support.rows import frame
+from tests.support.rows import day, frame
 from wagenpark.functions import cleaning
 from wagenpark.functions.keys import differing_fields, surrogate_key
-from wagenpark.functions.measures import percent, rounded_percent, rounded_ratio, tier
-from wagenpark.functions.sql import literal, one_of, small_table
-from wagenpark.functions.times import utc_date
+from wagenpark.functions.measures import percent, rounded_percent, rounded_ratio
+from wagenpark.functions.rules import first_match, tier
+from wagenpark.functions.times import first_after, last_before, utc_date
+from wagenpark.sources.tables import small_table
 
 
-def converted(spark, expression, texts):
-    """Map each text to the value that an expression over the column `text` gives for it."""
-    return dict(rows_of(frame(spark, "text string", [(text,) for text in texts]).selectExpr("text", expression)))
+def converted(spark, rule, texts):
+    """Map each text to the value that a rule gives for it."""
+    return dict(rows_of(frame(spark, "text string", [(text,) for text in texts]).select("text", rule(F.col("text")))))
 
 
-def value_of(spark, expression):
-    return rows_of(spark.sql(f"SELECT {expression}"))[0][0]
+def values_of(spark, *columns):
+    return rows_of(spark.range(1).select(*columns))[0]
 
 
 @pytest.mark.parametrize(
@@ -56,7 +59,18 @@ def value_of(spark, expression):
 def test_conversions_never_fail(spark, rule, expected, ansi):
     session = spark.newSession()
     session.conf.set("spark.sql.ansi.enabled", ansi)
-    assert converted(session, rule("text"), expected) == expected
+    assert converted(session, rule, expected) == expected
+
+
+def test_exactly_the_days_of_the_calendar_are_dates(spark):
+    def real_day(text):
+        try:
+            return date(int(text[:4]), int(text[4:6]), int(text[6:]))
+        except ValueError:
+            return None
+
+    texts = [f"{year}{month:02d}{n:02d}" for year in (1900, 2000, 2023) for month in range(14) for n in range(34)]
+    assert converted(spark, cleaning.parse_date, texts) == {text: real_day(text) for text in texts}
 
 
 @settings(max_examples=10, deadline=None, database=None, derandomize=True)
@@ -67,38 +81,56 @@ def test_decimals_agree_with_exact_arithmetic(spark, texts):
             return None
         return Decimal(text).quantize(Decimal("0.01"), ROUND_HALF_UP)
 
-    assert converted(spark, cleaning.parse_decimal("text", 6, 2), texts) == {text: exact(text) for text in texts}
+    rule = partial(cleaning.parse_decimal, precision=6, scale=2)
+    assert converted(spark, rule, texts) == {text: exact(text) for text in texts}
 
 
 @pytest.mark.parametrize(
-    ("expression", "expected"),
+    ("measure", "operands", "expected"),
     [
-        (rounded_percent("201", "20000"), 1.01),
-        (rounded_percent("3000000000000L", "9000000000000L"), 33.33),
-        (rounded_ratio("-5", "2", 0), -3.0),
-        (rounded_percent("1", "0"), None),
-        (percent("1", "0"), None),
-        (one_of("'a'", []), False),
-        (surrogate_key("'É1'"), hashlib.md5("É1".encode()).hexdigest()),
-        (f"""{surrogate_key("'a'", "NULL")} = {surrogate_key("NULL", "'a'")}""", False),
-        (utc_date(literal(datetime(2026, 3, 1, tzinfo=UTC))), date(2026, 3, 1)),
+        (rounded_percent, (201, 20_000), 1.01),
+        (rounded_percent, (3 * 10**12, 9 * 10**12), 33.33),
+        (partial(rounded_ratio, decimals=0), (-5, 2), -3.0),
+        (rounded_percent, (1, 0), None),
+        (percent, (1, 0), None),
     ],
 )
-def test_measures_and_keys(spark, expression, expected):
-    assert value_of(spark, expression) == expected
+def test_halves_round_away_from_zero_and_a_zero_divisor_gives_null(spark, measure, operands, expected):
+    assert values_of(spark, measure(*map(F.lit, operands))) == (expected,)
+
+
+def test_a_surrogate_key_is_an_md5_that_tells_where_a_null_is(spark):
+    text, null = F.lit("É1"), F.lit(None)
+    single, null_last, null_first = values_of(
+        spark, surrogate_key(text), surrogate_key(text, null), surrogate_key(null, text)
+    )
+    assert single == hashlib.md5("É1".encode()).hexdigest()
+    assert null_last != null_first
 
 
 def test_a_tier_starts_at_its_minimum(spark):
     expected = {"49": "low", "50": "middle", "999": "middle", "1000": "high"}
-    assert converted(spark, tier("int(text)", {"middle": 50, "high": 1000}, "low"), expected) == expected
+    assert converted(spark, lambda n: tier(n.cast("int"), {"middle": 50, "high": 1000}, "low"), expected) == expected
+
+
+def test_without_rules_the_default_applies(spark):
+    assert values_of(spark, first_match([], otherwise="default")) == ("default",)
 
 
 def test_differing_fields_are_sorted_and_null_equals_only_null(spark):
-    left, right = "named_struct('c', 1, 'b', NULL, 'a', 1)", "named_struct('c', 2, 'b', NULL, 'a', NULL)"
-    assert value_of(spark, differing_fields(left, right, "cba")) == "a,c"
+    left, right = F.expr("struct(1 AS c, NULL AS b, 1 AS a)"), F.expr("struct(2 AS c, NULL AS b, NULL AS a)")
+    assert values_of(spark, differing_fields(left, right, "cba")) == ("a,c",)
+
+
+def test_time_arithmetic_is_in_utc_and_excludes_the_instant_itself(spark):
+    instant, moments = F.lit(day(60)), [day(70), day(50), day(60), day(65), day(1)]
+    found = values_of(
+        spark, utc_date(instant), first_after(instant, moments), last_before(instant, moments), first_after(instant, [])
+    )
+    assert found == (date(2026, 3, 1), day(65), day(50), None)
 
 
-def test_literal_rows_come_back_unchanged(spark):
+def test_the_rows_of_a_small_table_come_back_unchanged(spark):
     row = ("it's a \\ ${spark.master} \\$", None, True, -7, 1e-9, date(1, 2, 3), datetime(2026, 1, 5, 2, 3, 4, 5, UTC))
     schema = "a string, b int, c boolean, d bigint, e double, f date, g timestamp"
     assert rows_of(small_table(spark, schema, [row])) == [row]

@@ -7,7 +7,8 @@ from tests.support.compare import assert_matches_sql, rows_of
 from tests.support.rows import car_record, day, frame, record, write_tables
 from wagenpark.catalog import expected_sql
 from wagenpark.ingest import landing
-from wagenpark.ingest.extract import backfill_satellites, bounded_extract, run_extract, run_full_extract
+from wagenpark.ingest.capped import bounded_extract
+from wagenpark.ingest.extract import backfill_satellites, run_extract, run_full_extract
 from wagenpark.ingest.merge import merge_entries, merge_vehicles
 from wagenpark.ingest.quarantine import screen_records
 from wagenpark.ingest.raw_zone import RawZone
@@ -73,6 +74,11 @@ def test_an_increment_adds_later_cars_and_new_columns_and_its_rerun_nothing(raw,
     assert raw.tables["vehicles"].version() == 2
 
 
+def test_a_cold_start_that_sets_no_watermark_is_still_not_landed_twice(raw, feed):
+    records = feed(car_record("UNDATED", registered=None))
+    assert [run_extract(records, raw, day(1)).landed["vehicles"] for _ in range(2)] == [1, 0]
+
+
 def test_an_inclusive_watermark_catches_its_own_day_without_landing_a_record_twice(raw, feed):
     first = car_record("A", "20260105")
     run_extract(feed(first), raw, day(5))

@@ -7,12 +7,13 @@ from decimal import Decimal
 from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support.compare import in_order, rows_of
 from tests.support.rows import day, frame
+from wagenpark.operators import joins
 from wagenpark.operators.components import connected_components
-from wagenpark.operators.incremental import upserted
-from wagenpark.operators.joins import join_as_of
+from wagenpark.operators.incremental import key_filter, upserted
 from wagenpark.operators.median import exact_median
 from wagenpark.operators.ranking import with_rank
 from wagenpark.operators.versions import Versioning, rewind, valid_at
@@ -21,14 +22,6 @@ HISTORY = "key string, state int, valid_from timestamp, valid_to timestamp"
 VERSIONING = Versioning("key", ("state",))
 
 
-@pytest.fixture
-def many_partitions(spark):
-    """A session that does not merge small partitions, so that a little data is spread as a lot would be."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    return session
-
-
 @pytest.mark.parametrize("band_width", [1, 7, 1000])
 def test_exact_median(many_partitions, band_width):
     chance = random.Random(band_width)
@@ -44,7 +37,8 @@ def test_exact_median(many_partitions, band_width):
 
 def test_ranks_run_on_across_partitions_within_a_hot_group(many_partitions):
     chance = random.Random(5)
-    rows = [(chance.choice(["hot", "hot", "hot", "a", "z", None]), n) for n in chance.sample(range(-(2**60), 2**60), 900)]
+    numbers = chance.sample(range(-(2**60), 2**60), 900)
+    rows = [(chance.choice(["hot", "hot", "hot", "a", "z", None]), n) for n in numbers]
     expected = []
     for group in {group for group, _ in rows}:
         members = sorted(n for other, n in rows if other == group)
@@ -68,7 +62,26 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark):
 def test_as_of_join_takes_the_latest_row_that_is_not_later(spark):
     rows = frame(spark, "key string, at int", [("a", 1), ("a", 2), ("a", 4), ("a", 5), ("b", 9)])
     timeline = frame(spark, "key string, at int, state string", [("a", 2, "old"), ("a", 5, "new"), ("c", 1, "other")])
-    assert [state for *_, state in rows_of(join_as_of(rows, timeline, "key", "at"))] == [None, "old", "old", "new", None]
+    joined = joins.join_as_of(rows, timeline, "key", "at")
+    assert [state for *_, state in rows_of(joined)] == [None, "old", "old", "new", None]
+
+
+def test_a_salted_join_gives_every_pair_once_and_spreads_a_hot_key(many_partitions, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 10)
+    lefts = list(enumerate(["hot"] * 80 + ["lopsided"] * 40 + ["a", "a", "b", None]))
+    rights = list(enumerate(["hot"] * 50 + ["lopsided", "a", "a", "c", None]))
+    left, right = frame(many_partitions, "l int, key string", lefts), frame(many_partitions, "r int, key string", rights)
+
+    joined = joins.join_salted(left, right, ["key"], joins.hot_keys(left, right, ["key"]))
+    assert rows_of(joined, "l", "r") == [(m, n) for m, key in lefts for n, other in rights if key and key == other]
+    per_task = joined.groupBy(F.spark_partition_id()).count()
+    assert max(size for _, size in rows_of(per_task)) < 80 * 50 / 3
+
+
+def test_a_key_filter_keeps_each_matching_row_once_with_its_columns_in_order(spark):
+    table = frame(spark, "value int, key string", [(1, "a"), (2, "a"), (3, "b"), (4, None)])
+    with key_filter(frame(spark, "key string", [("a",), ("a",), (None,)]), "key") as of_batch:
+        assert rows_of(of_batch(table)) == [(1, "a"), (2, "a")]
 
 
 def replayed(observations, loads, full_loads):

@@ -3,11 +3,12 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support.compare import assert_matches_sql, rows_of
 from tests.support.rows import body, car_record, day, frame, fuel, record, vehicle, write_tables
 from wagenpark.catalog import expected_sql
-from wagenpark.functions.sql import literal
+from wagenpark.models.fleet import Fleet
 from wagenpark.plans.build import Build
 from wagenpark.plans.fact import refresh_fact, upsert_newer
 from wagenpark.plans.refresh import run_refresh, take_over
@@ -37,7 +38,11 @@ def clean_dir(spark, tmp_path):
 
 
 def until(rows, last_day):
-    return rows.where(f"_extracted_at <= {literal(day(last_day))}")
+    return rows.where(F.col("_extracted_at") <= day(last_day))
+
+
+def stored_in_order(table):
+    return table.orderBy("_metadata.file_name", "_metadata.row_index").collect()
 
 
 def stored_models(warehouse):
@@ -62,7 +67,7 @@ def test_a_history_advanced_run_by_run_equals_one_built_at_once(spark, awkward_d
 def test_late_pages_of_an_applied_extract_are_replayed_into_the_history(spark, awkward_dir, warehouse):
     raw, runs = (read_table(spark, awkward_dir, name) for name in ("raw_vehicles", "extract_runs"))
     history = warehouse.table("vehicle_state_snapshot")
-    advance_snapshot(raw.where(f"_extracted_at != {literal(day(32))} OR kenteken < 'P3'"), runs, history)
+    advance_snapshot(raw.where((F.col("_extracted_at") != day(32)) | (F.col("kenteken") < "P3")), runs, history)
     with pytest.raises(ValueError, match="needs the raw rows"):
         advance_snapshot(until(raw, 32), runs, history)
     advance_snapshot(raw, runs, history)
@@ -105,9 +110,32 @@ def test_a_warning_blocks_nothing_and_an_error_leaves_its_dependants_untouched(s
     assert warehouse.table("brand_dimension").version() == 2
 
 
+def test_a_model_that_an_error_held_back_can_still_be_computed(spark, clean_dir, warehouse):
+    take_over(clean_dir, warehouse, AS_OF)
+    clashing = [{"kenteken": "NEW", "brandstof_omschrijving": "Diesel", "brandstof_volgnummer": n} for n in ("1", "01")]
+    new_car = car_record("NEW", "20260102", datum_eerste_tenaamstelling_in_nederland="20200101")
+    records = frame(spark, "source_records", [new_car, *(record("fuel", entry) for entry in clashing)])
+
+    refresh = run_refresh(records, warehouse, day(3))
+    assert refresh.failed and refresh.build.statuses["registration_fact"].status == "skipped"
+    assert warehouse.table("registration_fact").version() == 1
+    assert not warehouse.table("electrification_mart").exists()
+    mart = refresh.build.model("electrification_mart")
+    assert rows_of(mart, "powertrain_class", "vehicles") == [("Hybrid / PHEV", 1), ("ICE", 2)]
+
+
+def test_the_marts_are_stored_in_reading_order(spark, small_dir, warehouse):
+    fleet = Fleet(spark, small_dir)
+    sizes = [row.total_vehicles for row in stored_in_order(warehouse.publish("brand_dimension", fleet.brand_dimension))]
+    keys = [row[:2] for row in stored_in_order(warehouse.publish("electrification_mart", fleet.electrification_mart))]
+    assert len(set(sizes)) > 10 and sizes == sorted(sizes, reverse=True)
+    assert len(keys) > 10 and keys == sorted(keys)
+
+
 def test_a_refresh_stopped_in_every_stage_ends_like_an_undisturbed_one(spark, clean_dir, tmp_path, stop_at_commit):
     new_car = car_record("NEW", "20260102", datum_eerste_tenaamstelling_in_nederland="20200101")
-    satellites = [record(name, {"kenteken": "NEW", "brandstof_omschrijving": "Elektriciteit"}) for name in ("fuel", "body")]
+    entry = {"kenteken": "NEW", "brandstof_omschrijving": "Elektriciteit"}
+    satellites = [record("fuel", entry), record("body", entry)]
     records = frame(spark, "source_records", [new_car, *satellites])
     smooth, bumpy = (Warehouse(spark, f"{tmp_path}/{name}") for name in ("smooth", "bumpy"))
 

@@ -3,6 +3,7 @@
 import random
 from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 
@@ -11,7 +12,8 @@ from tests.support.rows import frame
 from wagenpark.operators.checks import DataTestError, primary_key
 from wagenpark.plans.warehouse import Warehouse
 from wagenpark.storage import table as table_module
-from wagenpark.storage.scratch import materialize, scratch_folder
+from wagenpark.storage.files import Location
+from wagenpark.storage.scratch import materialize, materialized, scratch_folder
 from wagenpark.storage.table import Table
 
 
@@ -61,10 +63,10 @@ def test_rows_that_fail_validation_are_not_published(spark, tmp_path, pairs):
     assert rows_of(warehouse.table("fuel_by_vehicle").read()) == [("a", 1)]
 
 
-@pytest.mark.parametrize("rewrite_share", [0, 1000])
-def test_upserts_replace_all_rows_of_their_keys_across_compactions(table, pairs, monkeypatch, rewrite_share):
-    monkeypatch.setattr(table_module, "MAX_PENDING_UPSERTS", 2)
-    monkeypatch.setattr(table_module, "REWRITE_SHARE", rewrite_share)
+@pytest.mark.parametrize("merge_ratio", [0, 1000])
+def test_upserts_replace_all_rows_of_their_keys_across_compactions(table, pairs, monkeypatch, merge_ratio):
+    monkeypatch.setattr(table_module, "MAX_PARTS", 3)
+    monkeypatch.setattr(table_module, "MERGE_RATIO", merge_ratio)
     chance, expected = random.Random(2), []
     for step in range(7):
         batch = [(chance.choice([*"abcdefgh", None]), step) for _ in range(4)]
@@ -74,6 +76,23 @@ def test_upserts_replace_all_rows_of_their_keys_across_compactions(table, pairs,
         assert len({Path(file).parent for file in table.read().inputFiles()}) <= 3
 
 
+def test_many_small_appends_are_merged_without_rewriting_a_large_part(spark, table, pairs, monkeypatch):
+    monkeypatch.setattr(table_module, "MAX_PARTS", 3)
+    large = table.replace(spark.range(20_000).selectExpr("md5(string(id)) AS key", "0 AS value")).inputFiles()
+    for step in range(1, 6):
+        table.append(pairs(("a", step)))
+    assert rows_of(table.read().where("value > 0")) == [("a", step) for step in range(1, 6)]
+    assert set(large) < set(table.read().inputFiles())
+    assert len({Path(file).parent for file in table.read().inputFiles()}) <= 3
+
+
+def test_rows_split_into_folders_read_back_as_one_table(table, pairs):
+    rows = pairs(("a", 1), ("b", 2), (None, 3))
+    stored = table.replace(table.stage(rows, folders={"letter": rows["key"]}))
+    assert rows_of(stored) == rows_of(rows)
+    assert {"letter=a", "letter=b"} < {Path(file).parent.name for file in stored.inputFiles()}
+
+
 def test_appends_and_upserts_can_alternate(table, pairs):
     table.append(pairs(("a", 1), ("b", 1)))
     table.append(pairs(("a", 2)))
@@ -102,6 +121,19 @@ def test_intermediate_results_go_to_the_configured_shared_folder(spark):
     assert files and all(root.removeprefix("file:") in file for file in files)
 
 
+def test_rows_materialized_for_a_block_are_gone_after_it(spark):
+    with materialized(spark.range(3)) as rows:
+        files = [Path(urlparse(file).path) for file in rows.inputFiles()]
+        assert files and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+
+
+def test_a_folder_that_exists_already_is_never_taken_for_a_temporary_one(spark, tmp_path):
+    with pytest.raises(FileExistsError), Location(spark, str(tmp_path)).folder_for_block():
+        pass
+    assert tmp_path.exists()
+
+
 def test_a_cluster_without_a_shared_folder_gets_no_machine_local_one():
     cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     cluster.sparkContext.master = "yarn"

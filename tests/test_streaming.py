@@ -1,10 +1,10 @@
 """Streams must give the batch result whatever the arrival order, the batch boundaries and the restarts."""
 
-from contextlib import contextmanager
 from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import DataStreamWriter
 
 from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_matches_sql, rows_of
@@ -12,7 +12,6 @@ from tests.support.rows import car_record, day, fuel, record, vehicle, write_tab
 from wagenpark.catalog import expected_sql
 from wagenpark.models.fleet import Fleet
 from wagenpark.storage.table import Table
-from wagenpark.streaming import batches
 from wagenpark.streaming.jobs import STREAMS, start_job
 
 # Each job's statement, and the table that its batches commit to last.
@@ -38,11 +37,18 @@ def arrive(spark, tmp_path):
     return run
 
 
-@contextmanager
-def lost_acknowledgement(rows):
+def lose_acknowledgement(patch):
     """Let a batch be written completely, and die before Spark can record that it was."""
-    yield rows
-    raise InterruptedError
+    for_each_batch = DataStreamWriter.foreachBatch
+
+    def dying_after(writer, write):
+        def write_and_die(rows, number):
+            write(rows, number)
+            raise InterruptedError
+
+        return for_each_batch(writer, write_and_die)
+
+    patch.setattr(DataStreamWriter, "foreachBatch", dying_after)
 
 
 @pytest.mark.parametrize("job", JOBS)
@@ -59,7 +65,7 @@ def test_a_stream_with_late_rows_stops_and_replays_gives_the_batch_result(
     with pytest.raises(StreamingQueryException, match="InterruptedError"):
         arrive(job, rows[200:400])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="InterruptedError"):
-        patch.setattr(batches, "cached", lost_acknowledgement)
+        lose_acknowledgement(patch)
         arrive(job)
     assert_matches_sql(arrive(job, rows[400:]).drop("row_id"), expected_sql(statement), folder)
 

@@ -3,59 +3,64 @@
 from collections.abc import Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from wagenpark.functions.measures import percent
-from wagenpark.functions.sql import derive, literal, named
-from wagenpark.models.marts import YEAR_AND_CLASS
-from wagenpark.models.powertrain import IS_BEV, fuel_timeline
-from wagenpark.models.staging import rows_per_extract, staged_value
+from wagenpark.models.marts import YEAR_AND_CLASS, is_reporting_year
+from wagenpark.models.powertrain import fuel_timeline, is_bev
+from wagenpark.models.staging import rows_per_extract, staged
 from wagenpark.operators.shares import with_rounded_share
 from wagenpark.operators.versions import valid_at
 from wagenpark.settings import FIRST_YEAR
 
-# Where a date is missing it is not known whether a vehicle is an import, so it is counted both ways.
-SCOPES = {"all": "true", "not_import": "is_import IS FALSE", "unknown_kept": "is_import IS NOT TRUE"}
+TRAILING_MONTHS = 12
 
 
 def bev_share_by_year(mart: DataFrame) -> DataFrame:
     """Cut the headline series out of the yearly powertrain shares."""
-    return mart.where(IS_BEV).selectExpr(
-        "registration_year", "vehicles AS bev_vehicles", "year_total_vehicles", "share_of_year_pct", "share_change_pp"
-    )
+    bevs = mart.where(is_bev()).withColumnRenamed("vehicles", "bev_vehicles")
+    return bevs.select("registration_year", "bev_vehicles", "year_total_vehicles", "share_of_year_pct", "share_change_pp")
 
 
 def scope_matched_shares(reported: DataFrame) -> DataFrame:
-    """Give the yearly powertrain shares with and without used imports, which national figures leave out."""
-    per_scope = ", ".join(f"'{scope}', in_{scope}" for scope in SCOPES)
+    """Give the yearly powertrain shares with and without used imports, which national figures leave out.
+
+    Where a date is missing it is not known whether a vehicle is an import, so it is counted both ways.
+    """
+    is_import = F.col("is_import")
+    scopes = {"all": F.lit(True), "not_import": ~is_import, "unknown_kept": is_import.isNull() | ~is_import}
     counts = (
         reported.groupBy(*YEAR_AND_CLASS)
-        .agg(*named(**{f"in_{scope}": f"count_if({condition})" for scope, condition in SCOPES.items()}))
-        .selectExpr(*YEAR_AND_CLASS, f"stack({len(SCOPES)}, {per_scope}) AS (scope_name, vehicles)")
-        .where("vehicles > 0")
+        .agg(*(F.count_if(fits).alias(scope) for scope, fits in scopes.items()))
+        .unpivot(list(YEAR_AND_CLASS), list(scopes), "scope_name", "vehicles")
         .select("scope_name", *YEAR_AND_CLASS, "vehicles")
     )
-    return with_rounded_share(
-        counts, "vehicles", ["scope_name", "registration_year"], "year_total_vehicles", "share_of_year_pct"
-    )
+    groups = ["scope_name", "registration_year"]
+    shares = with_rounded_share(counts, "vehicles", groups, "year_total_vehicles", "share_of_year_pct")
+    return shares.where("vehicles > 0")
 
 
 def monthly_bev_trend(registrations: DataFrame, as_of: date) -> DataFrame:
     """Give every completed month's registrations, with the trailing twelve-month share and a running total."""
-    first = literal(date(FIRST_YEAR, 1, 1))
-    last = f"add_months({literal(as_of.replace(day=1))}, -1)"
-    months = registrations.sparkSession.sql(
-        f"SELECT explode(sequence({first}, {last}, INTERVAL 1 MONTH)) AS registration_month"
-    )
-    counts = registrations.groupBy(*named(registration_month="nl_registration_month")).agg(
-        *named(vehicles="count(*)", bev_vehicles=f"count_if({IS_BEV})")
+    completed_months = 12 * (as_of.year - FIRST_YEAR) + as_of.month - 1
+    month = F.add_months(F.lit(date(FIRST_YEAR, 1, 1)), F.col("id").cast("int")).alias("registration_month")
+    months = registrations.sparkSession.range(completed_months, numPartitions=1).select(month)
+    counts = registrations.groupBy(F.col("nl_registration_month").alias("registration_month")).agg(
+        F.count("*").alias("vehicles"), F.count_if(is_bev()).alias("bev_vehicles")
     )
-    trailing = "OVER (ORDER BY registration_month ROWS 11 PRECEDING)"
-    return derive(
-        months.join(counts, "registration_month", "left").fillna(0),
-        bev_share_pct=percent("bev_vehicles", "vehicles"),
-        trailing_share_pct=percent(f"sum(bev_vehicles) {trailing}", f"sum(vehicles) {trailing}"),
-        cumulative_bev="sum(bev_vehicles) OVER (ORDER BY registration_month)",
+    so_far = Window.orderBy("registration_month")
+    trailing = so_far.rowsBetween(1 - TRAILING_MONTHS, 0)
+    vehicles, bevs = F.col("vehicles"), F.col("bev_vehicles")
+    return (
+        months.join(counts, "registration_month", "left")
+        .fillna(0)
+        .select(
+            "*",
+            percent(bevs, vehicles).alias("bev_share_pct"),
+            percent(F.sum(bevs).over(trailing), F.sum(vehicles).over(trailing)).alias("trailing_share_pct"),
+            F.sum(bevs).over(so_far).alias("cumulative_bev"),
+        )
     )
 
 
@@ -68,34 +73,35 @@ def bev_share_by_extract(
     the next one, and running sums of those small changes give the counts at any time.
     """
     # Year 0 stands for an undated row, which must hide the plate's earlier year instead of inheriting it.
-    years = rows_per_extract(raw_vehicles).selectExpr(
-        "kenteken AS licence_plate",
-        "_extracted_at",
-        f"coalesce(year({staged_value('first_nl_registration_date')}), 0) AS year",
-    )
-    fuels = fuel_timeline(raw_fuel).selectExpr("licence_plate", "_extracted_at", f"{IS_BEV} AS is_bev")
-    by_plate = "OVER (PARTITION BY licence_plate ORDER BY _extracted_at)"
+    year = F.coalesce(F.year(staged("first_nl_registration_date")), F.lit(0))
+    years = rows_per_extract(raw_vehicles).select(staged("licence_plate"), "_extracted_at", year.alias("year"))
+    fuels = fuel_timeline(raw_fuel).select("licence_plate", "_extracted_at", is_bev().alias("is_bev"))
+
+    def change(at: str, step: int) -> Column:
+        return F.struct(F.col(at).alias("changed_at"), F.lit(step).alias("step"))
+
+    by_plate = Window.partitionBy("licence_plate").orderBy("_extracted_at")
     changes = (
         years.unionByName(fuels, allowMissingColumns=True)
-        .selectExpr(
-            f"last(year, true) {by_plate} AS registration_year",
-            f"coalesce(last(is_bev, true) {by_plate}, false) AS is_bev",
-            "_extracted_at AS since",
-            f"lead(_extracted_at) {by_plate} AS until",
+        .select(
+            F.last("year", ignorenulls=True).over(by_plate).alias("registration_year"),
+            F.last("is_bev", ignorenulls=True).over(by_plate).alias("is_bev"),
+            F.col("_extracted_at").alias("since"),
+            F.lead("_extracted_at").over(by_plate).alias("until"),
         )
-        .where(f"registration_year BETWEEN {FIRST_YEAR} AND {as_of.year}")
-        .selectExpr("registration_year", "is_bev", "stack(2, since, 1, until, -1) AS (changed_at, step)")
+        .where(is_reporting_year(F.col("registration_year"), as_of))
+        .select("registration_year", "is_bev", F.inline(F.array(change("since", 1), change("until", -1))))
         .where("changed_at IS NOT NULL")
         .groupBy("registration_year", "changed_at")
-        .agg(*named(step="sum(step)", bev_step="sum(if(is_bev, step, 0))"))
+        .agg(F.sum("step").alias("step"), F.sum(F.when(F.col("is_bev"), F.col("step")).otherwise(0)).alias("bev_step"))
     )
-    by_year = "OVER (PARTITION BY registration_year ORDER BY changed_at)"
-    counts = changes.selectExpr(
+    by_year = Window.partitionBy("registration_year").orderBy("changed_at")
+    counts = changes.select(
         "registration_year",
-        f"sum(step) {by_year} AS vehicles",
-        f"sum(bev_step) {by_year} AS bev_vehicles",
-        "changed_at AS valid_from",
-        f"lead(changed_at) {by_year} AS valid_to",
+        F.sum("step").over(by_year).alias("vehicles"),
+        F.sum("bev_step").over(by_year).alias("bev_vehicles"),
+        F.col("changed_at").alias("valid_from"),
+        F.lead("changed_at").over(by_year).alias("valid_to"),
     )
     known = valid_at(counts.where("vehicles > 0"), known_at, "known_at").drop("valid_from", "valid_to")
-    return derive(known, bev_share_pct=percent("bev_vehicles", "vehicles"))
+    return known.withColumn("bev_share_pct", percent(F.col("bev_vehicles"), F.col("vehicles")))

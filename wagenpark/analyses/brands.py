@@ -1,65 +1,80 @@
 """Brands and their models. One brand can hold much of the fleet, so rows are counted before brands meet."""
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from wagenpark.functions.measures import percent
-from wagenpark.functions.sql import derive, named
-from wagenpark.models.powertrain import IS_BEV
+from wagenpark.models.marts import brand_tier, is_reporting_year, with_median_price
+from wagenpark.models.powertrain import is_bev
 from wagenpark.operators.latest import top_per_key
 from wagenpark.operators.spelling import with_spelling_cluster
 from wagenpark.storage.scratch import materialize
 
+UNBRANDED = "unbranded"
+
 # Shorter names are too easily one edit away from a different brand.
 MIN_LINKED_LENGTH = 5
 
 
-def tier_electrification(reported: DataFrame, brands: DataFrame) -> DataFrame:
-    """Join the fact to the brand dimension, for battery-electric adoption and pricing by year and brand tier."""
-    cells = reported.groupBy(
-        "registration_year", "brand", *named(bev_price=f"if({IS_BEV}, catalogue_price_eur, NULL)")
-    ).agg(*named(vehicles="count(*)", bevs=f"count_if({IS_BEV})"))
+def tier_electrification(vehicles: DataFrame, as_of: date) -> DataFrame:
+    """Give battery-electric adoption and pricing by registration year and brand tier.
+
+    The vehicles are counted once per brand, year and price. Those cells give each brand's tier and median as
+    the brand dimension defines them, and then stand in for the fact in the join with it.
+    """
+    year, price, bevs = F.col("nl_registration_year"), F.col("catalogue_price_eur"), F.col("bevs")
+    cells = materialize(
+        vehicles.groupBy("brand", year, price).agg(F.count("*").alias("vehicles"), F.count_if(is_bev()).alias("bevs"))
+    )
+    branded = cells.where("brand IS NOT NULL")
+    brands = with_median_price(branded.groupBy("brand").agg(brand_tier(F.sum("vehicles"))), branded, ["brand"])
     return (
-        cells.join(brands.select("brand", "brand_tier", "median_catalogue_price_eur"), "brand", "left")
-        .fillna({"brand_tier": "unbranded"})
-        .groupBy("registration_year", "brand_tier")
+        cells.where(is_reporting_year(year, as_of))
+        .join(brands, "brand", "left")
+        .fillna({"brand_tier": UNBRANDED})
+        .groupBy(year.alias("registration_year"), "brand_tier")
         .agg(
-            *named(
-                vehicles="sum(vehicles)",
-                brands="count(DISTINCT brand)",
-                bev_vehicles="sum(bevs)",
-                bev_share_pct=percent("sum(bevs)", "sum(vehicles)"),
-                bev_above_brand_median="sum(if(bev_price > median_catalogue_price_eur, bevs, 0))",
-            )
+            F.sum("vehicles").alias("vehicles"),
+            F.count_distinct("brand").alias("brands"),
+            F.sum(bevs).alias("bev_vehicles"),
+            percent(F.sum(bevs), F.sum("vehicles")).alias("bev_share_pct"),
+            F.sum(F.when(price > F.col("median_catalogue_price_eur"), bevs).otherwise(0)).alias("bev_above_brand_median"),
         )
     )
 
 
 def top_models_per_brand(registrations: DataFrame, count: int = 3) -> DataFrame:
     """Give each brand's most registered models, with their share of the brand and battery-electric count."""
-    # The brand's total is ranked first among its models, so it survives the same map-side cut as they do.
     counts = (
         registrations.where("brand IS NOT NULL")
         .groupingSets([["brand", "trade_name"], ["brand"]], "brand", "trade_name")
-        .agg(*named(is_total="grouping(trade_name) = 1", vehicles="count(*)", bev_vehicles=f"count_if({IS_BEV})"))
+        .agg(
+            (F.grouping("trade_name") == 1).alias("is_total"),
+            F.count("*").alias("vehicles"),
+            F.count_if(is_bev()).alias("bev_vehicles"),
+        )
         .where("is_total OR trade_name IS NOT NULL")
     )
+    # The brand's total is ranked first among its models, so it survives the same cut before the shuffle as they do.
+    order = [F.desc("is_total"), F.desc("vehicles"), "trade_name"]
+    brand_total = F.max("vehicles").over(Window.partitionBy("brand"))
     return (
-        top_per_key(counts, ["brand"], ["is_total DESC", "vehicles DESC", "trade_name"], count + 1, "place")
-        .transform(derive, share_of_brand_pct=percent("vehicles", "max(vehicles) OVER (PARTITION BY brand)"))
+        top_per_key(counts, ["brand"], order, count + 1, "place")
+        .withColumns({"model_rank": F.col("place") - 1, "share_of_brand_pct": percent(F.col("vehicles"), brand_total)})
         .where("NOT is_total")
-        .selectExpr("brand", "place - 1 AS model_rank", "trade_name", "vehicles", "bev_vehicles", "share_of_brand_pct")
+        .select("brand", "model_rank", "trade_name", "vehicles", "bev_vehicles", "share_of_brand_pct")
     )
 
 
 def spelling_clusters(vehicles: DataFrame, min_length: int = MIN_LINKED_LENGTH) -> DataFrame:
     """Group the brands that a chain of single typing errors connects, under their most common spelling."""
-    brands = materialize(vehicles.where("brand IS NOT NULL").groupBy("brand").agg(*named(vehicles="count(*)")))
+    brands = materialize(vehicles.where("brand IS NOT NULL").groupBy("brand").agg(F.count("*").alias("vehicles")))
     members = materialize(with_spelling_cluster(brands, "brand", min_length))
     clusters = members.groupBy("cluster").agg(
-        *named(
-            canonical_brand="min(struct(-vehicles, brand)).brand",
-            cluster_spellings="count(*)",
-            cluster_vehicles="sum(vehicles)",
-        )
+        F.min_by("brand", F.struct(-F.col("vehicles"), "brand")).alias("canonical_brand"),
+        F.count("*").alias("cluster_spellings"),
+        F.sum("vehicles").alias("cluster_vehicles"),
     )
     return members.join(materialize(clusters), "cluster").drop("cluster")

@@ -4,31 +4,32 @@ from collections.abc import Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wagenpark.functions.measures import percent
-from wagenpark.functions.sql import derive, first_match, named
 from wagenpark.functions.times import utc_date
 from wagenpark.models.marts import YEAR_AND_CLASS
 from wagenpark.models.powertrain import with_fuels
-from wagenpark.models.vehicles import IS_EXPORTED, IS_UNINSURED, REGISTRATION_LAG_DAYS
+from wagenpark.models.vehicles import NO, YES, registration_lag_days
 from wagenpark.operators.shares import previous, share_of
 from wagenpark.operators.versions import valid_at
 
 
 def emission_trend(reported: DataFrame) -> DataFrame:
     """Give the yearly mean CO2 per class under the combined and the weighted figure, and how filled each is."""
-    means = reported.groupBy(*YEAR_AND_CLASS).agg(
-        *named(
-            vehicles="count(*)",
-            with_combined="count(co2_combined_gkm)",
-            with_weighted="count(co2_weighted_gkm)",
-            avg_combined_gkm="avg(co2_combined_gkm)",
-            avg_weighted_gkm="avg(co2_weighted_gkm)",
-            avg_preferred_gkm="avg(coalesce(co2_weighted_gkm, co2_combined_gkm))",
+    combined, weighted = F.col("co2_combined_gkm"), F.col("co2_weighted_gkm")
+    return (
+        reported.groupBy(*YEAR_AND_CLASS)
+        .agg(
+            F.count("*").alias("vehicles"),
+            F.count(combined).alias("with_combined"),
+            F.count(weighted).alias("with_weighted"),
+            F.avg(combined).alias("avg_combined_gkm"),
+            F.avg(weighted).alias("avg_weighted_gkm"),
+            F.avg(F.coalesce(weighted, combined)).alias("avg_preferred_gkm"),
         )
+        .withColumn("previous_preferred_gkm", previous("avg_preferred_gkm", "registration_year", ["powertrain_class"]))
     )
-    last_year = previous("avg_preferred_gkm", "registration_year", ["powertrain_class"])
-    return derive(means, previous_preferred_gkm=last_year)
 
 
 def import_profile(vehicles: DataFrame) -> DataFrame:
@@ -36,28 +37,32 @@ def import_profile(vehicles: DataFrame) -> DataFrame:
 
     Spark's median keeps one count per distinct value. That is safe here: the calendar limits the delays.
     """
-    origin = first_match([("is_import", "import"), ("NOT is_import", "domestic")], otherwise="unknown")
+    is_import = F.col("is_import")
+    origin = F.when(is_import, "import").when(~is_import, "domestic").otherwise("unknown")
     return (
-        vehicles.groupBy(*named(origin=origin), "powertrain_class")
+        vehicles.groupBy(origin.alias("origin"), "powertrain_class")
         .agg(
-            *named(
-                vehicles="count(*)",
-                median_lag_days=f"median({REGISTRATION_LAG_DAYS})",
-                avg_co2_gkm="avg(co2_combined_gkm)",
-            )
+            F.count("*").alias("vehicles"),
+            F.median(registration_lag_days()).alias("median_lag_days"),
+            F.avg("co2_combined_gkm").alias("avg_co2_gkm"),
         )
-        .transform(derive, share_of_origin_pct=share_of("vehicles", ["origin"]))
+        .withColumn("share_of_origin_pct", share_of(F.col("vehicles"), ["origin"]))
         .select("origin", "powertrain_class", "vehicles", "share_of_origin_pct", "median_lag_days", "avg_co2_gkm")
     )
 
 
 def inspection_expiry_by_age(registrations: DataFrame) -> DataFrame:
     """Give the rate of expired inspections by age and class, among vehicles not known to be exported."""
+    expired = F.col("apk_expired")
     return (
         registrations.where("is_exported IS NOT TRUE")
         .groupBy("vehicle_age_years", "powertrain_class")
-        .agg(*named(vehicles="count(*)", expired="count_if(apk_expired)", undated="count_if(apk_expired IS NULL)"))
-        .transform(derive, expired_pct=percent("expired", "vehicles - undated"))
+        .agg(
+            F.count("*").alias("vehicles"),
+            F.count_if(expired).alias("expired"),
+            F.count_if(expired.isNull()).alias("undated"),
+            percent(F.count_if(expired), F.count(expired)).alias("expired_pct"),
+        )
     )
 
 
@@ -71,14 +76,12 @@ def monthly_fleet_stock(history: DataFrame, fuels: DataFrame, starts: Sequence[d
     """Count the fleet as it stood at each month's start, by present class, with its problem vehicles."""
     return (
         valid_at(with_fuels(history, fuels), starts)
-        .transform(derive, month_start=utc_date("as_of"))
+        .withColumn("month_start", utc_date(F.col("as_of")))
         .groupBy("month_start", "powertrain_class")
         .agg(
-            *named(
-                vehicles="count(*)",
-                uninsured=f"count_if({IS_UNINSURED})",
-                exported=f"count_if({IS_EXPORTED})",
-                inspection_expired="count_if(apk_expiry_date < month_start)",
-            )
+            F.count("*").alias("vehicles"),
+            F.count_if(F.col("insured_indicator") == NO).alias("uninsured"),
+            F.count_if(F.col("export_indicator") == YES).alias("exported"),
+            F.count_if(F.col("apk_expiry_date") < F.col("month_start")).alias("inspection_expired"),
         )
     )

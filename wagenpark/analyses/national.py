@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from wagenpark.functions.measures import percent, rounded_percent
-from wagenpark.functions.sql import derive, literal, named, one_of
 from wagenpark.models.extracts import Extract, full_extract_times
 from wagenpark.models.marts import YEAR_AND_CLASS
-from wagenpark.models.powertrain import IS_BEV
+from wagenpark.models.powertrain import is_bev
 from wagenpark.models.staging import with_landed_flag
 from wagenpark.operators.shares import previous, share_of
 
@@ -16,35 +16,36 @@ from wagenpark.operators.shares import previous, share_of
 def national_validation(reported: DataFrame, national_figures: DataFrame) -> DataFrame:
     """Compare the yearly share with the published one: raw, without used imports, and the gap that remains."""
 
-    def direction(share: str) -> str:
-        return f"sign({share} - {previous(share, 'registration_year')})"
+    def change(name: str) -> Column:
+        return F.col(name) - previous(name, "registration_year")
 
+    domestic = ~F.col("is_import")
     shares = reported.groupBy("registration_year").agg(
-        *named(
-            vehicles="count(*)",
-            raw_bev_pct=rounded_percent(f"count_if({IS_BEV})", "count(*)"),
-            matched_bev_pct=rounded_percent(f"count_if({IS_BEV} AND NOT is_import)", "count_if(NOT is_import)"),
-        )
+        F.count("*").alias("vehicles"),
+        rounded_percent(F.count_if(is_bev()), F.count("*")).alias("raw_bev_pct"),
+        rounded_percent(F.count_if(is_bev() & domestic), F.count_if(domestic)).alias("matched_bev_pct"),
     )
-    follows_on = f"{previous('registration_year', 'registration_year')} = registration_year - 1"
-    return derive(
-        _with_published_share(shares, national_figures),
-        import_effect_pp="round(matched_bev_pct - raw_bev_pct, 2)",
-        remaining_gap_pp="round(published_bev_pct - matched_bev_pct, 2)",
-        same_direction=f"if({follows_on}, {direction('raw_bev_pct')} = {direction('published_bev_pct')}, NULL)",
+    moved_alike = F.sign(change("raw_bev_pct")) == F.sign(change("published_bev_pct"))
+    return _with_published_share(shares, national_figures).withColumns(
+        {
+            "import_effect_pp": F.round(F.col("matched_bev_pct") - F.col("raw_bev_pct"), 2),
+            "remaining_gap_pp": F.round(F.col("published_bev_pct") - F.col("matched_bev_pct"), 2),
+            "same_direction": F.when(change("registration_year") == 1, moved_alike),
+        }
     )
 
 
 def register_exit_rates(reported: DataFrame, extracts: Sequence[Extract]) -> DataFrame:
     """Count per year and class the vehicles that have left the register, and the shares with and without them."""
+    vehicles, exited = F.col("vehicles"), F.col("exited")
     return (
         reported.groupBy(*YEAR_AND_CLASS)
-        .agg(*named(vehicles="count(*)", exited=f"count_if({_has_exited(extracts)})"))
-        .transform(
-            derive,
-            exit_pct=percent("exited", "vehicles"),
-            share_all_pct=share_of("vehicles", ["registration_year"]),
-            share_remaining_pct=share_of("vehicles - exited", ["registration_year"]),
+        .agg(F.count("*").alias("vehicles"), F.count_if(_has_exited(extracts)).alias("exited"))
+        .select(
+            "*",
+            percent(exited, vehicles).alias("exit_pct"),
+            share_of(vehicles, ["registration_year"]).alias("share_all_pct"),
+            share_of(vehicles - exited, ["registration_year"]).alias("share_remaining_pct"),
         )
     )
 
@@ -60,42 +61,39 @@ def gap_attribution(
     averaged over the two orders of putting them back, so the effects and `unexplained_pp` sum to `gap_pp`.
     Vehicles that left before they were ever extracted cannot be seen, and stay in the remainder.
     """
-    revealing = one_of("_extracted_at", full_extract_times(extracts[1:]))
-    new_cars = with_landed_flag(reported.where("NOT is_import"), raw_vehicles.where(f"NOT {revealing}"), "within_cap")
-
-    def share(population: str) -> str:
-        return percent(f"count_if({population} AND {IS_BEV})", f"count_if({population})")
-
-    shares = (
-        derive(new_cars, exited=_has_exited(extracts))
-        .groupBy("registration_year")
-        .agg(
-            *named(
-                vehicles="count(*)",
-                exited_vehicles="count_if(exited)",
-                beyond_cap_vehicles="count_if(NOT within_cap)",
-                observed_bev_pct=share("within_cap AND NOT exited"),
-                restored_bev_pct=share("true"),
-                with_exits=share("within_cap"),
-                without_cap=share("NOT exited"),
-            )
-        )
+    revealing = F.col("_extracted_at").isin(*full_extract_times(extracts[1:]))
+    new_cars = with_landed_flag(reported.where("NOT is_import"), raw_vehicles.where(~revealing), "within_cap")
+    within_cap, exited = F.col("within_cap"), _has_exited(extracts)
+
+    def share(population: Column) -> Column:
+        return percent(F.count_if(population & is_bev()), F.count_if(population))
+
+    shares = new_cars.groupBy("registration_year").agg(
+        F.count("*").alias("vehicles"),
+        F.count_if(exited).alias("exited_vehicles"),
+        F.count_if(~within_cap).alias("beyond_cap_vehicles"),
+        share(within_cap & ~exited).alias("observed_bev_pct"),
+        share(F.lit(True)).alias("restored_bev_pct"),
+        share(within_cap).alias("with_exits"),
+        share(~exited).alias("without_cap"),
     )
-    return derive(
-        _with_published_share(shares, national_figures),
-        gap_pp="published_bev_pct - observed_bev_pct",
-        exit_effect_pp="((with_exits - observed_bev_pct) + (restored_bev_pct - without_cap)) / 2",
-        cap_effect_pp="((without_cap - observed_bev_pct) + (restored_bev_pct - with_exits)) / 2",
-        unexplained_pp="published_bev_pct - restored_bev_pct",
-    ).drop("with_exits", "without_cap")
-
-
-def _has_exited(extracts: Sequence[Extract]) -> str:
+    observed, restored, published = (F.col(f"{name}_bev_pct") for name in ("observed", "restored", "published"))
+    with_exits, without_cap = F.col("with_exits"), F.col("without_cap")
+    effects = {
+        "gap_pp": published - observed,
+        "exit_effect_pp": ((with_exits - observed) + (restored - without_cap)) / 2,
+        "cap_effect_pp": ((without_cap - observed) + (restored - with_exits)) / 2,
+        "unexplained_pp": published - restored,
+    }
+    return _with_published_share(shares, national_figures).withColumns(effects).drop("with_exits", "without_cap")
+
+
+def _has_exited(extracts: Sequence[Extract]) -> Column:
     """Test for a vehicle without an open version, which is one last seen before the last full extract."""
     last_full = max(full_extract_times(extracts), default=None)
-    return f"_extracted_at < {literal(last_full)}" if last_full else "false"
+    return F.col("_extracted_at") < last_full if last_full else F.lit(False)
 
 
 def _with_published_share(years: DataFrame, national_figures: DataFrame) -> DataFrame:
-    published = national_figures.selectExpr("registration_year", "double(published_bev_pct) AS published_bev_pct")
+    published = national_figures.select("registration_year", F.col("published_bev_pct").cast("double"))
     return years.join(published, "registration_year", "left")

@@ -7,7 +7,7 @@ from wagenpark.models import marts
 from wagenpark.models.extracts import landed_extracts
 from wagenpark.models.fleet import Fleet
 from wagenpark.sources.tables import read_table
-from wagenpark.storage.scratch import materialize, scratch_folder
+from wagenpark.storage.scratch import scratch_folder
 from wagenpark.storage.table import Table
 
 STOCK_MONTHS = 6
@@ -80,8 +80,7 @@ def monthly_fleet_stock(spark: SparkSession, data_dir: str) -> DataFrame:
 def tier_electrification(spark: SparkSession, data_dir: str) -> DataFrame:
     """Battery-electric adoption and pricing by brand tier and year."""
     fleet = Fleet(spark, data_dir)
-    vehicles = materialize(fleet.classified.select(*marts.BRAND_INPUTS, "nl_registration_year"))
-    return brands.tier_electrification(marts.in_reporting_years(vehicles, fleet.as_of), marts.brand_dimension(vehicles))
+    return brands.tier_electrification(fleet.classified, fleet.as_of)
 
 
 def top_models_per_brand(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,11 +98,6 @@ def yearly_volume_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return sampling.yearly_volume_balance(Fleet(spark, data_dir).stage_vehicles)
 
 
-def cap_sampling_bias(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How a row cap in id order over- and under-represents registration years."""
-    return sampling.cap_sampling_bias(read_table(spark, data_dir, "source_records"))
-
-
 def stratified_year_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable sample of a tenth of each registration year, with weights."""
     return sampling.stratified_year_sample(Fleet(spark, data_dir).stage_vehicles)

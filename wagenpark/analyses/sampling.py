@@ -1,75 +1,62 @@
-"""Uneven coverage of registration years: spotting it, tracing it to a row cap, and two ways to correct it."""
+"""Uneven coverage of registration years: spotting it, and correcting it by a sample or by weights."""
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wagenpark.functions.sql import derive, named
-from wagenpark.models.staging import raw_field, staged_value, with_landed_flag
+from wagenpark.models.marts import is_reporting_year
+from wagenpark.models.staging import with_landed_flag
 from wagenpark.operators.raking import rake
-from wagenpark.operators.ranking import with_rank
+from wagenpark.operators.ranking import quota, with_rank
 from wagenpark.operators.shares import share_of
-from wagenpark.settings import FIRST_YEAR
-from wagenpark.sources.records import vehicles_in_scope
-from wagenpark.storage.scratch import materialize
 
 
-def yearly_volume_balance(staged: DataFrame) -> DataFrame:
+def yearly_volume_balance(vehicles: DataFrame) -> DataFrame:
     """Compare each year's count with the typical year and with the calendar years next to it."""
-    around = "OVER (ORDER BY registration_year RANGE BETWEEN 1 PRECEDING AND 1 FOLLOWING)"
-    return derive(
-        _dated(staged).groupBy("registration_year").agg(*named(vehicles="count(*)")),
-        share_pct=share_of("vehicles"),
-        ratio_to_median="vehicles / median(vehicles) OVER ()",
-        ratio_to_neighbours=f"vehicles / try_divide(sum(vehicles) {around} - vehicles, count(*) {around} - 1)",
-    )
-
-
-def cap_sampling_bias(records: DataFrame, one_in: int = 5) -> DataFrame:
-    """Show how keeping only the lowest ids, `one_in` of the vehicles in scope, distorts each year's weight."""
-    year = f"year({staged_value('first_nl_registration_date')}) AS registration_year"
-    vehicles = vehicles_in_scope(records, [raw_field("first_nl_registration_date")]).select("record_id", "fields.*")
+    count, around = F.col("vehicles"), Window.orderBy("registration_year").rangeBetween(-1, 1)
+    mean_of_neighbours = F.try_divide(F.sum(count).over(around) - count, F.count("*").over(around) - 1)
     return (
-        with_rank(vehicles.selectExpr("record_id", year), ["record_id"])
+        _dated(vehicles)
         .groupBy("registration_year")
-        .agg(*named(source_count="count(*)", capped_count=f"count_if(rank <= {_quota(one_in)})"))
-        .transform(derive, source_pct=share_of("source_count"), capped_pct=share_of("capped_count"))
-        .transform(derive, representation="capped_pct / source_pct")
+        .agg(F.count("*").alias("vehicles"))
+        .select(
+            "*",
+            share_of(count).alias("share_pct"),
+            (count / F.median(count).over(Window.partitionBy())).alias("ratio_to_median"),
+            (count / mean_of_neighbours).alias("ratio_to_neighbours"),
+        )
     )
 
 
-def stratified_year_sample(staged: DataFrame, one_in: int = 10) -> DataFrame:
+def stratified_year_sample(vehicles: DataFrame, one_in: int = 10) -> DataFrame:
     """Draw `one_in` of each year's vehicles, rounded up. The plates' hashes decide, so a rerun draws the same."""
-    plates = _dated(staged).selectExpr("licence_plate", "registration_year", "unhex(md5(licence_plate)) AS lot")
+    plates = _dated(vehicles).select("licence_plate", "registration_year", F.unhex(F.md5("licence_plate")).alias("lot"))
     return (
         with_rank(plates, ["lot", "licence_plate"], groups=["registration_year"])
-        .where(f"rank <= {_quota(one_in)}")
-        .selectExpr(
+        .where(F.col("rank") <= quota(one_in))
+        .select(
             "licence_plate",
             "registration_year",
-            "rank AS sample_rank",
-            f"group_size / {_quota(one_in)} AS sample_weight",
+            F.col("rank").alias("sample_rank"),
+            (F.col("group_size") / quota(one_in)).alias("sample_weight"),
         )
     )
 
 
-def capped_extract_reweighting(staged: DataFrame, raw_vehicles: DataFrame, as_of: date, passes: int = 10) -> DataFrame:
+def capped_extract_reweighting(vehicles: DataFrame, raw_vehicles: DataFrame, as_of: date, passes: int = 10) -> DataFrame:
     """Find weights per year and brand with which the first extract matches the whole fleet's totals."""
     first_extract = raw_vehicles.where(F.col("_extracted_at") == raw_vehicles.agg(F.min("_extracted_at")).scalar())
-    fleet = _dated(staged).where(f"brand IS NOT NULL AND registration_year BETWEEN {FIRST_YEAR} AND {as_of.year}")
+    fleet = _dated(vehicles).where(F.isnotnull("brand") & is_reporting_year(F.col("registration_year"), as_of))
     cells = (
         with_landed_flag(fleet, first_extract, "sampled")
         .groupBy("registration_year", "brand")
-        .agg(*named(fleet_vehicles="count(*)", sample_vehicles="count_if(sampled)"))
+        .agg(F.count("*").alias("fleet_vehicles"), F.count_if("sampled").alias("sample_vehicles"))
         .where("sample_vehicles > 0")
     )
-    return rake(materialize(cells), "registration_year", "brand", "sample_vehicles", "fleet_vehicles", passes)
-
-
-def _dated(staged: DataFrame) -> DataFrame:
-    return derive(staged, registration_year="year(first_nl_registration_date)").where("registration_year IS NOT NULL")
+    return rake(cells, "registration_year", "brand", "sample_vehicles", "fleet_vehicles", passes)
 
 
-def _quota(one_in: int) -> str:
-    return f"((group_size + {one_in - 1}) DIV {one_in})"
+def _dated(vehicles: DataFrame) -> DataFrame:
+    dated = vehicles.where("first_nl_registration_date IS NOT NULL")
+    return dated.withColumn("registration_year", F.year("first_nl_registration_date"))

@@ -2,9 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from wagenpark.functions.sql import derive, named
 from wagenpark.models.marts import YEAR_AND_CLASS
 from wagenpark.operators.incremental import above, high_water_mark
 from wagenpark.storage.table import Table
@@ -23,30 +23,23 @@ def approx_brand_dimension(vehicles: DataFrame) -> DataFrame:
         vehicles.where("brand IS NOT NULL")
         .groupBy("brand")
         .agg(
-            *named(
-                total_vehicles="count(*)",
-                priced_vehicles="count(catalogue_price_eur)",
-                approx_distinct_models=f"hll_sketch_estimate(hll_sketch_agg(trade_name, {HLL_BITS}))",
-                approx_median_price_eur=f"percentile_approx(catalogue_price_eur, 0.5, {QUANTILE_ACCURACY})",
-            )
+            F.count("*").alias("total_vehicles"),
+            F.count("catalogue_price_eur").alias("priced_vehicles"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("trade_name", HLL_BITS)).alias("approx_distinct_models"),
+            F.percentile_approx("catalogue_price_eur", 0.5, QUANTILE_ACCURACY).alias("approx_median_price_eur"),
         )
     )
 
 
 def approx_price_quantiles(reported: DataFrame, pct_levels: Sequence[int] = (10, 50, 90, 99)) -> DataFrame:
     """Estimate price percentiles per registration year and powertrain class."""
-    levels = ", ".join(map(str, pct_levels))
-    fractions = ", ".join(f"{level} / 100" for level in pct_levels)
+    prices = F.percentile_approx("catalogue_price_eur", [level / 100 for level in pct_levels], QUANTILE_ACCURACY)
+    per_level = F.explode(F.map_from_arrays(F.lit(list(pct_levels)), "prices"))
     return (
         reported.where("catalogue_price_eur IS NOT NULL")
         .groupBy(*YEAR_AND_CLASS)
-        .agg(
-            *named(
-                priced_vehicles="count(*)",
-                prices=f"percentile_approx(catalogue_price_eur, array({fractions}), {QUANTILE_ACCURACY})",
-            )
-        )
-        .selectExpr("*", f"inline(arrays_zip(array({levels}), prices)) AS (pct_level, approx_price_eur)")
+        .agg(F.count("*").alias("priced_vehicles"), prices.alias("prices"))
+        .select("*", per_level.alias("pct_level", "approx_price_eur"))
         .select(*YEAR_AND_CLASS, "pct_level", "priced_vehicles", "approx_price_eur")
     )
 
@@ -59,21 +52,23 @@ def update_plate_sketches(raw_vehicles: DataFrame, sketches: Table, *, full_refr
     """
     mark = None if full_refresh else high_water_mark(sketches, "_extracted_at")
     # The sketch skips empty text, and the prefix makes the empty plate count like any other.
+    plates = F.hll_sketch_agg(F.concat(F.lit("#"), "kenteken"), HLL_BITS)
     summaries = (
-        raw_vehicles.where(above("_extracted_at", mark, inclusive=True))
+        raw_vehicles.where(above(F.col("_extracted_at"), mark, inclusive=True))
         .groupBy("_extracted_at")
-        .agg(*named(row_count="count(*)", plates=f"hll_sketch_agg(concat('#', kenteken), {HLL_BITS})"))
+        .agg(F.count("*").alias("row_count"), plates.alias("plates"))
     )
     sketches.upsert(summaries, ["_extracted_at"])
 
 
 def distinct_plate_trend(sketches: DataFrame) -> DataFrame:
     """Estimate from the stored sketches the distinct plates of each extract, and of all extracts up to it."""
-    return sketches.selectExpr(
+    so_far = F.hll_union_agg("plates").over(Window.orderBy("_extracted_at"))
+    return sketches.select(
         "_extracted_at",
         "row_count",
-        "hll_sketch_estimate(plates) AS approx_plates",
-        "hll_sketch_estimate(hll_union_agg(plates) OVER (ORDER BY _extracted_at)) AS approx_plates_so_far",
+        F.hll_sketch_estimate("plates").alias("approx_plates"),
+        F.hll_sketch_estimate(so_far).alias("approx_plates_so_far"),
     )
 
 
@@ -82,19 +77,14 @@ def approx_frequent_models(vehicles: DataFrame, min_share: float = 0.002) -> Dat
 
     The cut is made at three quarters of that share, so that the sketch's error cannot hide such a pair.
     """
-    cut = 0.75 * min_share
     candidates = int(2 / min_share)
-    tracked = max(TRACKED_ITEMS, 10 * candidates)
+    limits = F.lit(candidates), F.lit(max(TRACKED_ITEMS, 10 * candidates))
+    commonest = F.call_function("approx_top_k", F.to_json(F.array("brand", "trade_name")), *limits)
+    pair = F.from_json("item", "array<string>")
     return (
         vehicles.where("brand IS NOT NULL AND trade_name IS NOT NULL")
-        .agg(
-            *named(
-                total_vehicles="count(*)",
-                top=f"approx_top_k(to_json(array(brand, trade_name)), {candidates}, {tracked})",
-            )
-        )
-        .selectExpr("total_vehicles", "inline(top) AS (item, approx_vehicles)")
-        .where(f"approx_vehicles >= {cut}D * total_vehicles")
-        .transform(derive, pair="from_json(item, 'array<string>')")
-        .selectExpr("pair[0] AS brand", "pair[1] AS trade_name", "approx_vehicles", "total_vehicles")
+        .agg(F.count("*").alias("total_vehicles"), commonest.alias("commonest"))
+        .select("total_vehicles", F.inline("commonest").alias("item", "approx_vehicles"))
+        .where(F.col("approx_vehicles") >= 0.75 * min_share * F.col("total_vehicles"))
+        .select(pair[0].alias("brand"), pair[1].alias("trade_name"), "approx_vehicles", "total_vehicles")
     )

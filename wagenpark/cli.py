@@ -9,7 +9,7 @@ from typing import Any
 
 from wagenpark import commands
 from wagenpark.catalog import named_queries, public_functions
-from wagenpark.ingest.extract import DEFAULT_PAGE_SIZE
+from wagenpark.ingest.capped import DEFAULT_PAGE_SIZE
 from wagenpark.operators.checks import DataTestError
 from wagenpark.session import session_builder
 from wagenpark.settings import FIRST_YEAR
@@ -32,15 +32,16 @@ def _arguments(now: datetime) -> dict[str, dict[str, Any]]:
         "model": {"choices": list(commands.LEARNERS)},
         "source": {"help": "data folder with the input tables; where optional, the default is the target's raw zone"},
         "target": {"help": "the warehouse, or the folder that the job writes to"},
+        "table": {"help": "folder of a stored table"},
         "at": {"type": instant, "default": now, "help": "time of the run (default: now)"},
-        "as_of": {"type": date.fromisoformat, "default": now.date(), "help": "day for ages and expiry (default: today)"},
+        "as_of": {"type": date.fromisoformat, "default": now.date(), "help": "day for ages (default: today)"},
         "min_admission_year": {"type": int, "default": FIRST_YEAR, "help": "oldest admission year to take"},
         "cap": {"type": int, "help": "number of vehicles to take"},
         "page_size": {"type": int, "default": DEFAULT_PAGE_SIZE, "help": "vehicles per page"},
         "inclusive": {"action": "store_true", "help": "also land new records of the watermark's own day"},
         "full": {"action": "store_true", "help": "extract every vehicle, so that those which left are closed"},
         "incremental": {"action": "store_true", "help": "upsert the stored fact instead of replacing it"},
-        "full_refresh": {"action": "store_true", "help": "rebuild the fact from all raw rows"},
+        "full_refresh": {"action": "store_true", "help": "start again from all raw rows"},
         "every": {"help": "keep running at this interval, such as '5 minutes' (default: stop when caught up)"},
     }
 
@@ -58,7 +59,7 @@ def build_parser() -> argparse.ArgumentParser:
             settings = dict(arguments[parameter.name])
             if parameter.default is not parameter.empty:
                 settings["default"] = parameter.default
-            elif parameter.name in ("source", "target"):
+            elif parameter.name in ("source", "target", "table"):
                 settings["required"] = True
             flag = parameter.name if "choices" in settings else f"--{parameter.name.replace('_', '-')}"
             subcommand.add_argument(flag, **settings)

@@ -6,10 +6,13 @@ A command raises `DataTestError` if the data breaks a test of error severity; wa
 from collections.abc import Iterable
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
+from wagenpark.analyses.sketches import distinct_plate_trend, update_plate_sketches
 from wagenpark.catalog import named_queries
-from wagenpark.ingest import extract as extracts
+from wagenpark.ingest import capped
+from wagenpark.ingest.extract import backfill_satellites, run_extract
 from wagenpark.ingest.merge import merge_entries, merge_vehicles
 from wagenpark.ingest.paging import unpack_pages
 from wagenpark.ingest.quarantine import screen_records
@@ -17,7 +20,7 @@ from wagenpark.learning import powertrains, prices, segments
 from wagenpark.learning.store import ModelStore
 from wagenpark.models.fleet import Fleet
 from wagenpark.models.history import VEHICLE_STATE
-from wagenpark.operators.checks import ERROR, DataTestError, require_none
+from wagenpark.operators.checks import ERROR, DataTestError, verified
 from wagenpark.plans import refresh as refreshes
 from wagenpark.plans.build import Build
 from wagenpark.plans.fact import refresh_fact
@@ -25,7 +28,8 @@ from wagenpark.plans.snapshot import advance_snapshot
 from wagenpark.plans.warehouse import Warehouse
 from wagenpark.quality.freshness import source_freshness
 from wagenpark.quality.gate import run_gate
-from wagenpark.quality.suite import run_suite
+from wagenpark.quality.suite import check_models, results_table, share_sums
+from wagenpark.sources.records import read_vehicle_records
 from wagenpark.sources.schemas import SATELLITES
 from wagenpark.sources.tables import read_raw_tables, read_table
 from wagenpark.storage.table import Table
@@ -37,25 +41,38 @@ LEARNERS = {
     "segments": segments.vehicle_segments,
 }
 
-_SHOWN_ROWS = 100
+_SHOWN_ROWS, _SHOWN_WIDTH = 100, 44
+
+
+def refresh(spark: SparkSession, source: str, target: str, at: datetime, full: bool) -> None:
+    """Do the scheduled run: extract, snapshot, build with tests, and freshness check."""
+    warehouse = Warehouse(spark, target)
+    print(refreshes.run_refresh(_feed(spark, source), warehouse, at, full=full).extract)
+    _conclude(warehouse, ["build_status", "freshness"])
+
+
+def take_over(spark: SparkSession, source: str, target: str, as_of: date) -> None:
+    """Start a warehouse from the raw tables of a data folder, without copying them."""
+    refreshes.take_over(source, Warehouse(spark, target), as_of)
 
 
 def extract(
-    spark: SparkSession, source: str, target: str, at: datetime, min_admission_year: int, inclusive: bool, cap: int | None
+    spark: SparkSession,
+    source: str,
+    target: str,
+    at: datetime,
+    min_admission_year: int,
+    inclusive: bool,
+    cap: int | None,
 ) -> None:
     """Land the cars registered after the watermark, with their fuel and body records."""
-    records, raw = read_table(spark, source, "source_records"), Warehouse(spark, target).raw
-    print(extracts.run_extract(records, raw, at, min_admission_year, inclusive=inclusive, cap=cap))
+    raw = Warehouse(spark, target).raw
+    print(run_extract(_feed(spark, source), raw, at, min_admission_year, inclusive=inclusive, cap=cap))
 
 
 def backfill(spark: SparkSession, source: str, target: str, at: datetime) -> None:
     """Land fuel and body records for the landed plates that have none."""
-    print(extracts.backfill_satellites(read_table(spark, source, "source_records"), Warehouse(spark, target).raw, at))
-
-
-def take_over(spark: SparkSession, source: str, target: str, as_of: date) -> None:
-    """Start a warehouse from the raw tables of a data folder, without copying them."""
-    refreshes.take_over(source, Warehouse(spark, target), as_of)
+    print(backfill_satellites(_feed(spark, source), Warehouse(spark, target).raw, at))
 
 
 def snapshot(spark: SparkSession, target: str, source: str | None = None) -> None:
@@ -82,15 +99,20 @@ def fact(spark: SparkSession, target: str, as_of: date, full_refresh: bool, sour
 def check(spark: SparkSession, target: str, source: str | None = None) -> None:
     """Run all data tests on a stored warehouse, and store the report and the failing rows."""
     warehouse = Warehouse(spark, target)
-    models = warehouse.models(_raw(warehouse, source))
-    run_suite(models, warehouse.table("test_report"), warehouse.table("failing_rows"))
+    results = check_models(spark, warehouse.models(_raw(warehouse, source)), warehouse.failures_dir)
+    warehouse.publish("test_report", results_table(spark, results))
     _conclude(warehouse, ["test_report"])
 
 
-def check_history(spark: SparkSession, target: str) -> None:
-    """Verify that no vehicle's stored versions overlap, and that at most one is open."""
-    history = Warehouse(spark, target).table("vehicle_state_snapshot").read()
-    require_none(VEHICLE_STATE.interval_audit(history).where("NOT sound"), "unsound history")
+def check_shares(spark: SparkSession, table: str) -> None:
+    """Verify that each year's powertrain shares in a stored mart add up to 100."""
+    _show(verified(share_sums(Table(spark, table).read()), "passed"))
+
+
+def check_history(spark: SparkSession, table: str) -> None:
+    """Verify that no vehicle's versions in a stored history overlap, and that at most one is open."""
+    audit = verified(VEHICLE_STATE.interval_audit(Table(spark, table).read()), "sound")
+    print(f"{audit.count()} vehicles have a sound history")
 
 
 def freshness(spark: SparkSession, target: str, at: datetime, source: str | None = None) -> None:
@@ -100,16 +122,16 @@ def freshness(spark: SparkSession, target: str, at: datetime, source: str | None
     _conclude(warehouse, ["freshness"])
 
 
-def refresh(spark: SparkSession, source: str, target: str, at: datetime, full: bool) -> None:
-    """Do the scheduled run: extract, snapshot, build with tests, and freshness check."""
-    warehouse = Warehouse(spark, target)
-    print(refreshes.run_refresh(read_table(spark, source, "source_records"), warehouse, at, full=full).extract)
-    _conclude(warehouse, ["build_status", "freshness"])
+def decode(spark: SparkSession, source: str, target: str) -> None:
+    """Store the feed's vehicle records as the declared text columns, and count the unreadable ones."""
+    counts = Observation()
+    Table(spark, target).replace(read_vehicle_records(_feed(spark, source), counts))
+    print(counts.get)
 
 
 def screen(spark: SparkSession, source: str, target: str) -> None:
     """Split the record feed into accepted records and a quarantine."""
-    _show(screen_records(read_table(spark, source, "source_records"), target).groupBy("dataset", "reason").count())
+    _show(screen_records(_feed(spark, source), target).groupBy("dataset", "reason").count())
 
 
 def unpack(spark: SparkSession, source: str, target: str) -> None:
@@ -118,11 +140,16 @@ def unpack(spark: SparkSession, source: str, target: str) -> None:
 
 
 def paginate(
-    spark: SparkSession, source: str, target: str, min_admission_year: int, page_size: int, cap: int = extracts.DEFAULT_CAP
+    spark: SparkSession,
+    source: str,
+    target: str,
+    min_admission_year: int,
+    page_size: int,
+    cap: int = capped.DEFAULT_CAP,
 ) -> None:
     """Store the first vehicles in scope in id order, cut into pages."""
-    records = read_table(spark, source, "source_records")
-    _show(Table(spark, target).replace(extracts.bounded_extract(records, cap, page_size, min_admission_year)))
+    pages = capped.bounded_extract(_feed(spark, source), cap, page_size, min_admission_year)
+    _show(Table(spark, target).replace(pages))
 
 
 def gate(spark: SparkSession, source: str, target: str) -> None:
@@ -139,6 +166,13 @@ def merge(spark: SparkSession, source: str, target: str) -> None:
         merge_entries(read_table(spark, source, f"raw_{dataset}"), Table(spark, f"{target}/{dataset}"), dataset)
 
 
+def sketch(spark: SparkSession, source: str, target: str, full_refresh: bool) -> None:
+    """Keep a sketch of each extract's plates, and estimate from those how many plates were ever landed."""
+    sketches = Table(spark, target)
+    update_plate_sketches(read_table(spark, source, "raw_vehicles"), sketches, full_refresh=full_refresh)
+    _show(distinct_plate_trend(sketches.read()))
+
+
 def stream(spark: SparkSession, job: str, source: str, target: str, as_of: date, every: str | None) -> None:
     """Run a streaming job over the files that arrive in a data folder."""
     start_job(job, Fleet(spark, source, as_of), target, every).awaitTermination()
@@ -156,12 +190,24 @@ def query(spark: SparkSession, name: str, source: str, target: str | None = None
     _show(Table(spark, target).replace(rows) if target else rows)
 
 
+def show(spark: SparkSession, table: str) -> None:
+    """Show the first rows of a stored table, and the folders that it no longer uses."""
+    stored = Table(spark, table)
+    _show(stored.read())
+    for folder in stored.unused_parts():
+        print(f"unused: {folder}")
+
+
+def _feed(spark: SparkSession, source: str) -> DataFrame:
+    return read_table(spark, source, "source_records")
+
+
 def _raw(warehouse: Warehouse, source: str | None) -> dict[str, DataFrame]:
     return read_raw_tables(warehouse.spark, source) if source else warehouse.raw.read_all()
 
 
 def _show(rows: DataFrame) -> None:
-    rows.show(_SHOWN_ROWS, truncate=44)
+    rows.show(_SHOWN_ROWS, truncate=_SHOWN_WIDTH)
 
 
 def _conclude(warehouse: Warehouse, reports: Iterable[str]) -> None:
@@ -170,7 +216,7 @@ def _conclude(warehouse: Warehouse, reports: Iterable[str]) -> None:
     for name in reports:
         report = warehouse.table(name).read()
         _show(report)
-        if not report.where(f"status = '{ERROR}'").isEmpty():
+        if not report.where(F.col("status") == ERROR).isEmpty():
             failed.append(name)
     if failed:
         raise DataTestError(f"errors in {' and '.join(failed)}")

@@ -1,5 +1 @@
-"""Builders of Spark SQL expressions.
-
-Each takes and returns SQL text, so the same rule serves `selectExpr`, `where` and `spark.sql`.
-All of them expand to built-in functions: none runs Python on the executors.
-"""
+"""Functions from columns to a column. All expand to Spark's built-in expressions, so none runs Python per row."""

@@ -1,65 +1,73 @@
-"""Tolerant conversion of delivered text. A value that cannot be read becomes null; none fails a job."""
+"""Tolerant conversion of delivered text. A value that cannot be read becomes null; none fails a job.
+
+Patterns decide what is worth casting. Spark's casts alone would also accept non-ASCII digits, control characters
+and year zero, and each value that they refuse costs an exception inside the executor.
+"""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 # Spaces and no-break spaces are padding. Tabs and line breaks are content.
 _PADDING = "  "
 
-# Spark's casts also take non-ASCII digits, control characters and year zero, so patterns guard them.
-_COMPACT_DATE = r"^(?!0000)[0-9]{8}\z"
-_ISO_DATE_PREFIX = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_MANTISSA = r"(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)"
-_NUMBER = rf"^\s*+[+-]?{_MANTISSA}(?:[eE][+-]?0*[0-9]{{1,4}})?\s*+\z"
-# Zero times any power of ten, or an exponent so low that expanding it would stall the task.
-_VANISHING_NUMBER = rf"^\s*+[+-]?(?:(?:0++\.?+0*+|\.0++)[eE][+-]?|{_MANTISSA}[eE]-0*+[0-9]{{4}})[0-9]++\s*+\z"
+_YEAR = "(?!0000)[0-9]{4}"
+# Any day that some year has. Only whether it is a leap year is left to the cast.
+_MONTH_AND_DAY = "(?!023|0[469]31|1131)(?:0[1-9]|1[0-2])(?:0[1-9]|[12][0-9]|3[01])"
+_COMPACT_DATE = rf"^[{_PADDING}]*+{_YEAR}{_MONTH_AND_DAY}[{_PADDING}]*+\z"
+_ISO_DATE_PREFIX = rf"^{_YEAR}-[0-9]{{2}}-[0-9]{{2}}"
 
-
-def _unpadded(text: str) -> str:
-    return f"btrim({text}, '{_PADDING}')"
+_DIGITS = r"(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)"
+_ZERO_WITH_EXPONENT = "[0.]++[eE]"
+_NUMBER = rf"^\s*+[+-]?(?!{_ZERO_WITH_EXPONENT}){_DIGITS}(?:[eE][+-]?0*[0-9]{{1,4}})?\s*+\z"
+# Zero times any power of ten, or an exponent so low that expanding it would stall the task.
+_VANISHING_NUMBER = rf"^\s*+[+-]?(?:(?={_ZERO_WITH_EXPONENT}){_DIGITS}[eE][+-]?|{_DIGITS}[eE]-)[0-9]++\s*+\z"
 
 
-def verbatim(text: str) -> str:
-    """Leave the text exactly as it was delivered."""
-    return text
+def unpadded(text: Column) -> Column:
+    """Strip the padding from both ends."""
+    return F.btrim(text, F.lit(_PADDING))
 
 
-def clean_text(text: str) -> str:
+def clean_text(text: Column) -> Column:
     """Strip the padding; text that is then empty becomes null."""
-    return f"nullif({_unpadded(text)}, '')"
+    return F.nullif(unpadded(text), F.lit(""))
 
 
-def upper_text(text: str) -> str:
+def upper_text(text: Column) -> Column:
     """Clean the text and put it in upper case."""
-    return f"upper({clean_text(text)})"
+    return F.upper(clean_text(text))
 
 
-def lower_text(text: str) -> str:
+def lower_text(text: Column) -> Column:
     """Clean the text and put it in lower case."""
-    return f"lower({clean_text(text)})"
+    return F.lower(clean_text(text))
 
 
-def sentence_text(text: str) -> str:
+def sentence_text(text: Column) -> Column:
     """Clean the text and capitalise its first character only: 'Bio Methanol' gives 'Bio methanol'."""
-    return f"concat(upper(substring({clean_text(text)}, 1, 1)), lower(substring({_unpadded(text)}, 2)))"
+    initial, rest = F.substring(clean_text(text), 1, 1), F.substr(unpadded(text), F.lit(2))
+    return F.concat(F.upper(initial), F.lower(rest))
 
 
-def parse_date(text: str) -> str:
+def parse_date(text: Column) -> Column:
     """Read a possibly padded YYYYMMDD date: exactly eight digits that form a real day from year 1."""
-    digits = _unpadded(text)
-    dashed = f"overlay(overlay({digits} PLACING '-' FROM 7 FOR 0) PLACING '-' FROM 5 FOR 0)"
-    return f"try_cast(if({digits} RLIKE r'{_COMPACT_DATE}', {dashed}, NULL) AS date)"
+    digits = unpadded(F.when(text.rlike(_COMPACT_DATE), text))
+    dash = F.lit("-")
+    return F.overlay(F.overlay(digits, dash, 7, 0), dash, 5, 0).try_cast("date")
 
 
-def parse_iso_date(text: str) -> str:
+def parse_iso_date(text: Column) -> Column:
     """Read the YYYY-MM-DD day that an ISO timestamp starts with."""
-    return f"try_cast(if({text} RLIKE r'{_ISO_DATE_PREFIX}', substring({text}, 1, 10), NULL) AS date)"
+    return F.when(text.rlike(_ISO_DATE_PREFIX), F.substring(text, 1, 10)).try_cast("date")
 
 
-def parse_decimal(text: str, precision: int, scale: int) -> str:
+def parse_decimal(text: Column, precision: int, scale: int) -> Column:
     """Read a number with optional sign, point and exponent, rounding halves away from zero."""
-    number = f"if({text} RLIKE r'{_NUMBER}', try_cast({text} AS decimal({precision}, {scale})), NULL)"
-    zero = f"if({text} RLIKE r'{_VANISHING_NUMBER}', CAST(0 AS decimal({precision}, {scale})), NULL)"
-    return f"coalesce({number}, {zero})"
+    number = F.when(text.rlike(_NUMBER), text).when(text.rlike(_VANISHING_NUMBER), "0")
+    return number.try_cast(DecimalType(precision, scale))
 
 
-def parse_integer(text: str) -> str:
+def parse_integer(text: Column) -> Column:
     """Read a number as a 32-bit integer: '12.5' gives 13, '1e3' gives 1000 and an overflow null."""
-    return f"try_cast({parse_decimal(text, 10, 0)} AS int)"
+    return parse_decimal(text, 10, 0).try_cast("int")

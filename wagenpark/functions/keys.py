@@ -2,21 +2,21 @@
 
 from collections.abc import Iterable
 
-from wagenpark.functions.sql import literal, quoted
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 _NULL_MARK = "<null>"
 
 
-def surrogate_key(*parts: str) -> str:
+def surrogate_key(*parts: Column) -> Column:
     """Give a stable hexadecimal MD5 key. For a single text column it is the MD5 of that text."""
-    texts = ", ".join(f"coalesce(CAST({part} AS string), '{_NULL_MARK}')" for part in parts)
-    return f"md5(concat_ws('-', {texts}))"
+    texts = (F.coalesce(part.cast("string"), F.lit(_NULL_MARK)) for part in parts)
+    return F.md5(F.concat_ws("-", *texts))
 
 
-def differing_fields(left: str, right: str, fields: Iterable[str]) -> str:
+def differing_fields(left: Column, right: Column, fields: Iterable[str]) -> Column:
     """List the fields in which two structs differ, sorted and comma-separated; null equals only null.
 
     The text is empty if they agree.
     """
-    marks = (f"if({left}.{quoted(f)} <=> {right}.{quoted(f)}, NULL, {literal(f)})" for f in sorted(fields))
-    return f"concat_ws(',', {', '.join(marks)})"
+    return F.concat_ws(",", *(F.when(~left[name].eqNullSafe(right[name]), name) for name in sorted(fields)))

@@ -1,30 +1,28 @@
-"""Ratios, means and tiers. A zero divisor gives null, and rounding takes halves away from zero."""
+"""Ratios and percentages. A zero divisor gives null, and rounding takes halves away from zero."""
 
-from collections.abc import Mapping
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-from wagenpark.functions.sql import first_match
 
+def sum_or_zero(amount: Column | str) -> Column:
+    """Sum a column, giving 0 instead of null where there is nothing to add up."""
+    return F.coalesce(F.sum(amount), F.lit(0))
 
-def percent(part: str, whole: str) -> str:
+
+def percent(part: Column, whole: Column) -> Column:
     """Give `part` as an unrounded percentage of `whole`."""
-    return f"try_divide(100D * ({part}), {whole})"
+    return F.try_divide(part * 100.0, whole)
 
 
-def rounded_ratio(amount: str, count: str, decimals: int) -> str:
-    """Divide an amount in whole cents by a count, and round.
+def rounded_ratio(amount: Column, count: Column, decimals: int) -> Column:
+    """Divide an amount of at most two decimals by a count, and round.
 
     The division is decimal: in binary an exact half such as 1.005 can fall just short and round down.
     """
-    quotient = f"try_divide(CAST({amount} AS decimal(24, 2)), CAST({count} AS decimal(14, 0)))"
-    return f"CAST(round({quotient}, {decimals}) AS double)"
+    quotient = F.try_divide(amount.cast("decimal(24, 2)"), count.cast("decimal(14, 0)"))
+    return F.round(quotient, decimals).cast("double")
 
 
-def rounded_percent(part: str, whole: str) -> str:
+def rounded_percent(part: Column, whole: Column) -> Column:
     """Give one count as a percentage of another, to two decimals."""
-    return rounded_ratio(f"100L * ({part})", whole, 2)
-
-
-def tier(size: str, minimums: Mapping[str, int], otherwise: str) -> str:
-    """Name the highest tier whose minimum `size` reaches."""
-    descending = sorted(minimums, key=minimums.__getitem__, reverse=True)
-    return first_match(((f"{size} >= {minimums[name]}", name) for name in descending), otherwise)
+    return rounded_ratio(part.cast("bigint") * 100, whole, 2)

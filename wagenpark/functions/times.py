@@ -1,11 +1,32 @@
 """Time arithmetic that does not depend on the session's time zone."""
 
+from collections.abc import Iterable
+from datetime import datetime
 
-def utc_date(instant: str) -> str:
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from wagenpark.functions.rules import first_match
+
+_SECONDS_PER_DAY = 86_400
+_MICROS_PER_HOUR = 3_600_000_000
+
+
+def utc_date(instant: Column) -> Column:
     """Give the UTC calendar day of an instant."""
-    return f"date_from_unix_date(int(floor(unix_seconds({instant}) / 86400)))"
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))
 
 
-def hours_between(start: str, end: str) -> str:
+def hours_between(start: Column, end: Column) -> Column:
     """Give the fractional hours from one instant to another; negative if `end` comes first."""
-    return f"((unix_micros({end}) - unix_micros({start})) / 3600e6)"
+    return (F.unix_micros(end) - F.unix_micros(start)) / _MICROS_PER_HOUR
+
+
+def first_after(instant: Column, moments: Iterable[datetime]) -> Column:
+    """Give the earliest of some moments that lies after an instant; null if none does."""
+    return first_match((instant < moment, moment) for moment in sorted(moments)).cast("timestamp_ltz")
+
+
+def last_before(instant: Column, moments: Iterable[datetime]) -> Column:
+    """Give the latest of some moments that lies before an instant; null if none does."""
+    return first_match((instant > moment, moment) for moment in sorted(moments, reverse=True)).cast("timestamp_ltz")

@@ -2,70 +2,73 @@
 
 from collections.abc import Sequence
 from datetime import datetime
-from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from wagenpark.functions.keys import differing_fields
-from wagenpark.functions.sql import derive, first_match, literal, named, one_of, quoted
+from wagenpark.functions.times import first_after, last_before
 from wagenpark.ingest.extract import WATERMARK_FIELD, registration_watermark
 from wagenpark.models.history import VEHICLE_STATE
-from wagenpark.models.staging import raw_field, stage_vehicles, staged_columns, with_plate
+from wagenpark.models.staging import raw_field, stage_vehicles, staged, with_plate
 from wagenpark.operators.incremental import above
 from wagenpark.operators.joins import join_large
 from wagenpark.operators.latest import first_per_key
-from wagenpark.sources.records import HAS_PLATE, vehicles_in_scope
+from wagenpark.sources.records import has_plate, vehicles_in_scope
 from wagenpark.sources.schemas import RAW_FIELDS
+from wagenpark.storage.scratch import materialize
+from wagenpark.storage.table import Table
 
 
 def watermark_trace(raw_vehicles: DataFrame) -> DataFrame:
     """Follow the watermark through the extracts, and count the rows that came above, on and behind it."""
-    per_day = (
-        raw_vehicles.selectExpr("row_id", "_extracted_at", f"{WATERMARK_FIELD} AS day")
-        .distinct()
-        .groupBy("_extracted_at", "day")
-        .count()
-    )
+    day, mark = F.col(WATERMARK_FIELD), F.col("watermark_before")
+    per_day = materialize(raw_vehicles.groupBy("_extracted_at", day).agg(F.count_distinct("row_id").alias("rows")))
+    by_extract = Window.orderBy("_extracted_at")
     marks = (
-        raw_vehicles.groupBy("_extracted_at")
-        .agg(*named(newest=f"max({WATERMARK_FIELD})"))
-        .transform(derive, watermark_after="max(newest) OVER (ORDER BY _extracted_at)")
-        .transform(derive, watermark_before="lag(watermark_after) OVER (ORDER BY _extracted_at)")
+        per_day.groupBy("_extracted_at")
+        .agg(F.max(day).alias("newest"))
+        .select(
+            "_extracted_at",
+            F.max("newest").over(by_extract.rowsBetween(Window.unboundedPreceding, -1)).alias("watermark_before"),
+            F.max("newest").over(by_extract).alias("watermark_after"),
+        )
     )
-    classes = {
-        "landed_rows": "true",
-        "rows_above": "coalesce(day > watermark_before, day IS NOT NULL)",
-        "rows_at": "day = watermark_before",
-        "rows_below": "day < watermark_before",
-        "rows_undated": "day IS NULL",
-    }
+
+    def rows_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("rows")).otherwise(0))
+
     return (
         per_day.join(marks, "_extracted_at")
-        .groupBy("_extracted_at", "watermark_before", "watermark_after")
-        .agg(*named(**{name: f"sum(if({condition}, count, 0))" for name, condition in classes.items()}))
+        .groupBy(*marks.columns)
+        .agg(
+            F.sum("rows").alias("landed_rows"),
+            rows_where(F.coalesce(day > mark, day.isNotNull())).alias("rows_above"),
+            rows_where(day == mark).alias("rows_at"),
+            rows_where(day < mark).alias("rows_below"),
+            rows_where(day.isNull()).alias("rows_undated"),
+        )
     )
 
 
 def missed_changes(records: DataFrame, raw_vehicles: DataFrame) -> DataFrame:
     """List the new and changed vehicles in the feed that the strict watermark skips, and why it does."""
-    watermark = registration_watermark(raw_vehicles)
+    watermark, day = registration_watermark(raw_vehicles), F.col(WATERMARK_FIELD)
     columns = ("licence_plate", *VEHICLE_STATE.tracked)
-    state = f"struct({', '.join(VEHICLE_STATE.tracked)})"
-    cause = first_match(
-        [(f"{WATERMARK_FIELD} IS NULL", "no_date"), (f"{WATERMARK_FIELD} = {literal(watermark)}", "at_watermark")],
-        otherwise="below_watermark",
-    )
-    published = vehicles_in_scope(records, map(raw_field, columns)).where(HAS_PLATE).select("record_id", "fields.*")
+    state, known = F.struct(*VEHICLE_STATE.tracked), F.col("known")
+    cause = F.when(day.isNull(), "no_date").when(day == watermark, "at_watermark").otherwise("below_watermark")
+
+    published = vehicles_in_scope(records, map(raw_field, columns)).where(has_plate()).select("record_id", "fields.*")
     skipped = (
-        first_per_key(published, ["kenteken"], ["record_id DESC"])
-        .where(f"({above(WATERMARK_FIELD, watermark)}) IS NOT TRUE")
-        .selectExpr("record_id", *staged_columns(columns), f"{cause} AS cause")
+        first_per_key(published, ["kenteken"], [F.desc("record_id")])
+        .where(~above(day, watermark).eqNullSafe(True))
+        .select("record_id", *map(staged, columns), cause.alias("cause"))
     )
-    known = stage_vehicles(raw_vehicles).selectExpr("licence_plate", f"{state} AS known")
+    landed = stage_vehicles(raw_vehicles).select("licence_plate", state.alias("known"))
     return (
-        join_large(skipped, known, "licence_plate")
-        .where(f"NOT known <=> {state}")
-        .selectExpr("licence_plate", "record_id", "if(known IS NULL, 'new', 'changed') AS finding", "cause")
+        join_large(skipped, landed, "licence_plate")
+        .where(~known.eqNullSafe(state))
+        .select("licence_plate", "record_id", F.when(known.isNull(), "new").otherwise("changed").alias("finding"), "cause")
     )
 
 
@@ -75,35 +78,33 @@ def full_extract_diff(raw_vehicles: DataFrame, full_extracts: Sequence[datetime]
     A row is sent to the comparison that it ends and to the one that it starts, so one aggregation both
     settles repeated plates and pairs the two sides.
     """
-    compared = [field for field in RAW_FIELDS["vehicles"] if field != "kenteken"]
-    pairs = list(pairwise(sorted(full_extracts)))
-
-    def neighbour(steps: Sequence[tuple[datetime, datetime]]) -> str:
-        rules = ((f"_extracted_at = {literal(start)}", end) for start, end in steps)
-        return f"CAST({first_match(rules)} AS timestamp_ltz)"
+    compared = [name for name in RAW_FIELDS["vehicles"] if name != "kenteken"]
+    extracted_at, compared_at = F.col("_extracted_at"), F.col("compared_at")
+    before, after = F.col("before"), F.col("after")
 
-    def side(name: str) -> str:
-        return f"max_by(content, if(side = '{name}', row_id, NULL))"
+    def last_row(is_on_side: Column) -> Column:
+        return F.max_by("content", F.when(is_on_side, F.col("row_id")))
 
-    change_type = first_match([("before IS NULL", "added"), ("after IS NULL", "removed")], otherwise="changed")
     return (
         with_plate(raw_vehicles)
-        .where(one_of("_extracted_at", full_extracts))
-        .selectExpr(
+        .where(extracted_at.isin(*full_extracts))
+        .withColumn("content", F.struct(*compared))
+        .withColumn("compared_at", F.explode(F.array(extracted_at, first_after(extracted_at, full_extracts))))
+        .where(compared_at.isin(*sorted(full_extracts)[1:]))
+        .groupBy("kenteken", "compared_at")
+        .agg(last_row(extracted_at < compared_at).alias("before"), last_row(extracted_at == compared_at).alias("after"))
+        .where(~before.eqNullSafe(after))
+        .select(
+            compared_at.alias("_extracted_at"),
+            last_before(compared_at, full_extracts).alias("previous_at"),
             "kenteken",
-            "row_id",
-            f"struct({', '.join(map(quoted, compared))}) AS content",
-            f"stack(2, 'after', _extracted_at, 'before', {neighbour(pairs)}) AS (side, compared_at)",
-        )
-        .where(one_of("compared_at", (later for _, later in pairs)))
-        .groupBy("kenteken", *named(_extracted_at="compared_at"))
-        .agg(*named(before=side("before"), after=side("after")))
-        .where("NOT before <=> after")
-        .selectExpr(
-            "_extracted_at",
-            f"{neighbour([(later, earlier) for earlier, later in pairs])} AS previous_at",
-            "kenteken",
-            f"{change_type} AS change_type",
-            f"if(change_type = 'changed', {differing_fields('before', 'after', compared)}, NULL) AS changed_columns",
+            F.when(before.isNull(), "added").when(after.isNull(), "removed").otherwise("changed").alias("change_type"),
+            F.when(before.isNotNull() & after.isNotNull(), differing_fields(before, after, compared)).alias("changed_columns"),
         )
     )
+
+
+def store_change_sets(raw_vehicles: DataFrame, full_extracts: Sequence[datetime], table: Table) -> DataFrame:
+    """Store the differences between consecutive full extracts, in a folder per extract, and return them."""
+    extract = F.date_format("_extracted_at", "yyyyMMdd'T'HHmmssZ")
+    return table.replace(table.stage(full_extract_diff(raw_vehicles, full_extracts), folders={"extract": extract}))

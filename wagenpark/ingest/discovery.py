@@ -2,22 +2,24 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from wagenpark.functions.cleaning import parse_date, parse_iso_date, sentence_text
 from wagenpark.functions.measures import percent
-from wagenpark.functions.sql import derive, first_match, named, small_table
 from wagenpark.functions.times import utc_date
 from wagenpark.models.staging import VEHICLE_COLUMNS, raw_field
 from wagenpark.operators.latest import top_per_key
-from wagenpark.sources.records import EACH_FIELD_AND_RECORD, IS_PASSENGER_CAR, parse_records, readable_records
+from wagenpark.sources.records import each_field_and_record, field, is_passenger_car, parse_records, readable_records
+from wagenpark.sources.tables import small_table
 from wagenpark.storage.scratch import materialize
+from wagenpark.storage.table import Table
 
 # The size of the quick look that discovery is compared with, and the width of a report's examples.
 SAMPLE_SIZE = 50
 EXAMPLE_WIDTH = 44
 
-DATE_FIELDS = tuple(field for field, convert in VEHICLE_COLUMNS.values() if convert is parse_date)
+DATE_FIELDS = tuple(name for name, convert in VEHICLE_COLUMNS.values() if convert is parse_date)
 
 
 def discover_fields(records: DataFrame, sample_size: int = SAMPLE_SIZE) -> DataFrame:
@@ -27,118 +29,120 @@ def discover_fields(records: DataFrame, sample_size: int = SAMPLE_SIZE) -> DataF
     """
 
     def considered(names: Sequence[str] | None) -> DataFrame:
-        return parse_records(records, names).where(f"if(dataset = 'vehicles', {IS_PASSENGER_CAR}, fields IS NOT NULL)")
+        counts = F.when(F.col("dataset") == "vehicles", is_passenger_car()).otherwise(F.isnotnull("fields"))
+        return parse_records(records, names).where(counts)
 
     census = materialize(
         considered(None)
-        .selectExpr("dataset", "record_id", EACH_FIELD_AND_RECORD)
+        .select("dataset", "record_id", each_field_and_record())
         .groupBy("dataset", "field")
-        .agg(*named(records="count(*)", record_id="min(record_id)"))
+        .agg(F.count("*").alias("records"), F.min("record_id").alias("record_id"))
     )
-    sizes = census.where("field IS NULL").selectExpr("dataset", "records AS dataset_records")
+    sizes = census.where("field IS NULL").select("dataset", F.col("records").alias("dataset_records"))
     sample_ends = (
         top_per_key(considered(["voertuigsoort"]), ["dataset"], ["record_id"], sample_size, "rank")
         .groupBy("dataset")
-        .agg(*named(sample_end="max(record_id)"))
+        .agg(F.max("record_id").alias("sample_end"))
     )
     # Examples are fetched afterwards from the few records concerned, so no value has to be shuffled.
     first_holders = census.where("field IS NOT NULL").join(records.select("record_id", "payload"), "record_id")
     return (
         parse_records(first_holders)
-        .transform(derive, example=f"substring(fields[field], 1, {EXAMPLE_WIDTH})")
+        .withColumn("example", F.substring(F.col("fields")[F.col("field")], 1, EXAMPLE_WIDTH))
         .join(sizes.join(sample_ends, "dataset"), "dataset")
-        .selectExpr(
+        .select(
             "dataset",
             "field",
             "records",
             "dataset_records",
             "example",
-            f"record_id <= sample_end AS in_first_{sample_size}",
+            (F.col("record_id") <= F.col("sample_end")).alias(f"in_first_{sample_size}"),
         )
     )
 
 
-def discovery_report(fields: DataFrame) -> DataFrame:
-    """Lay discovered fields out for reading: by dataset and name, with each dataset's `field_count`."""
-    return derive(fields, field_count="count(*) OVER (PARTITION BY dataset)").sortWithinPartitions("dataset", "field")
+def store_discovery_report(fields: DataFrame, report: Table) -> DataFrame:
+    """Store discovered fields for reading: a folder per dataset, with its `field_count` and its fields by name."""
+    counted = fields.withColumn("field_count", F.count("*").over(Window.partitionBy("dataset")))
+    in_order = counted.sortWithinPartitions("dataset", "field")
+    return report.replace(report.stage(in_order, folders={"report": F.col("dataset")}))
 
 
 def schema_drift(records: DataFrame, declared: Mapping[str, Sequence[str]]) -> DataFrame:
     """Compare the delivered fields with those `declared` per dataset, and count the UTC days each came on."""
-    daily = materialize(
+    census = materialize(
         readable_records(records, list(declared))
-        .selectExpr("dataset", "published_at", f"{utc_date('published_at')} AS day", EACH_FIELD_AND_RECORD)
+        .select("dataset", "published_at", utc_date(F.col("published_at")).alias("day"), each_field_and_record())
         .groupBy("dataset", "field")
         .agg(
-            *named(
-                first_published_at="min(published_at)",
-                last_published_at="max(published_at)",
-                days="count(DISTINCT day)",
-            )
+            F.min("published_at").alias("first_published_at"),
+            F.max("published_at").alias("last_published_at"),
+            F.count_distinct("day").alias("days"),
         )
     )
+    dataset_days = census.where("field IS NULL").select("dataset", F.col("days").alias("dataset_days"))
     expected = small_table(
         records.sparkSession,
         "dataset string, field string, is_declared boolean",
         ((dataset, name, True) for dataset, names in declared.items() for name in names),
     )
-    status = first_match([("days IS NULL", "missing"), ("is_declared", "declared")], otherwise="undeclared")
+    status = F.when(F.isnull("days"), "missing").when(F.col("is_declared"), "declared").otherwise("undeclared")
     return (
-        daily.where("field IS NOT NULL")
+        census.where("field IS NOT NULL")
         .join(expected, ["dataset", "field"], "full")
-        .join(daily.where("field IS NULL").selectExpr("dataset", "days AS dataset_days"), "dataset", "left")
-        .selectExpr(
+        .join(dataset_days, "dataset", "left")
+        .select(
             "dataset",
             "field",
-            f"{status} AS status",
+            status.alias("status"),
             "first_published_at",
             "last_published_at",
-            "coalesce(days, 0) AS days_present",
-            "coalesce(dataset_days, 0) - coalesce(days, 0) AS days_absent",
+            F.zeroifnull("days").alias("days_present"),
+            (F.zeroifnull("dataset_days") - F.zeroifnull("days")).alias("days_absent"),
         )
     )
 
 
 def fuel_field_coverage(records: DataFrame) -> DataFrame:
     """Show how well each field is filled for each fuel, including the fields that a fuel never has."""
-    fuel_type = sentence_text(f"fields['{raw_field('fuel_type')}']")
     census = materialize(
-        derive(readable_records(records, ["fuel"]), fuel_type=fuel_type)
+        readable_records(records, ["fuel"])
+        .withColumn("fuel_type", sentence_text(field(raw_field("fuel_type"))))
         .where("fuel_type IS NOT NULL")
-        .selectExpr("fuel_type", EACH_FIELD_AND_RECORD)
+        .select("fuel_type", each_field_and_record())
         .groupBy("fuel_type", "field")
-        .agg(*named(filled="count(*)"))
+        .agg(F.count("*").alias("filled"))
     )
-    all_fields = census.agg(*named(names="collect_set(field)")).scalar()
+    all_fields = census.agg(F.collect_set("field")).scalar()
     return (
         census.where("field IS NULL")
-        .select("fuel_type", *named(records="filled"), all_fields.alias("names"))
-        .selectExpr("fuel_type", "explode(names) AS field", "records")
+        .select("fuel_type", F.col("filled").alias("records"), all_fields.alias("names"))
+        .select("fuel_type", F.explode("names").alias("field"), "records")
         .join(census, ["fuel_type", "field"], "left")
         .fillna({"filled": 0})
-        .transform(derive, fill_pct=percent("filled", "records"))
+        .withColumn("fill_pct", percent(F.col("filled"), F.col("records")))
     )
 
 
 def date_twin_check(records: DataFrame) -> DataFrame:
     """Count how the parsed dates compare with the ISO twins (`<field>_dt`) that the register adds to them."""
-    twins = {field: f"{field}_dt" for field in DATE_FIELDS}
-    pairs = ", ".join(
-        f"'{field}', {parse_date(f'fields.{field}')}, {parse_iso_date(f'fields.{twin}')}"
-        for field, twin in twins.items()
-    )
-    outcome = first_match(
-        [
-            ("plain = twin", "agree"),
-            ("plain != twin", "differ"),
-            ("plain IS NOT NULL", "only_plain"),
-            ("twin IS NOT NULL", "only_twin"),
-        ],
-        otherwise="neither",
+    twins = {name: f"{name}_dt" for name in DATE_FIELDS}
+
+    def texts(name: str) -> Column:
+        return F.struct(F.lit(name).alias("field"), field(name).alias("plain"), field(twins[name]).alias("twin"))
+
+    plain, twin = F.col("plain"), F.col("twin")
+    outcome = (
+        F.when(plain == twin, "agree")
+        .when(plain != twin, "differ")
+        .when(plain.isNotNull(), "only_plain")
+        .when(twin.isNotNull(), "only_twin")
+        .otherwise("neither")
     )
     return (
         readable_records(records, ["vehicles"], [*twins, *twins.values()])
-        .selectExpr(f"stack({len(twins)}, {pairs}) AS (field, plain, twin)")
-        .groupBy("field", *named(outcome=outcome))
-        .agg(*named(records="count(*)"))
+        .select(F.inline(F.array(*map(texts, twins))))
+        .withColumns({"plain": parse_date(plain), "twin": parse_iso_date(twin)})
+        .groupBy("field", outcome.alias("outcome"))
+        .agg(F.count("*").alias("records"))
     )

@@ -2,26 +2,22 @@
 
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from functools import reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wagenpark.functions.sql import derive, named
-from wagenpark.ingest.raw_zone import RawZone
-from wagenpark.operators.incremental import above
+from wagenpark.ingest.raw_zone import RawZone, StagedRows
+from wagenpark.models.staging import first_sightings
+from wagenpark.operators.incremental import above, key_filter
 from wagenpark.operators.ranking import with_rank
+from wagenpark.parallel import run_together
 from wagenpark.settings import FIRST_YEAR
-from wagenpark.sources.records import HAS_PLATE, PLATE, readable_records, vehicles_in_scope
+from wagenpark.sources.records import field, readable_records, vehicles_in_scope
 from wagenpark.sources.schemas import DATASETS, SATELLITES
-from wagenpark.storage.scratch import cached, materialize
+from wagenpark.storage.scratch import materialized
 
 WATERMARK_FIELD = "datum_tenaamstelling"
-_REGISTERED = f"fields['{WATERMARK_FIELD}']"
-
-# The size of a capped extract and of its pages, in vehicles.
-DEFAULT_CAP = 300_000
-DEFAULT_PAGE_SIZE = 5_000
 
 
 @dataclass(frozen=True)
@@ -42,7 +38,7 @@ class BackfillReport:
 
 def registration_watermark(raw_vehicles: DataFrame) -> str | None:
     """Give the newest registration date landed, as delivered text; `None` means that there is none yet."""
-    return raw_vehicles.agg(F.max(WATERMARK_FIELD)).first()[0] or None
+    return raw_vehicles.agg(F.max(WATERMARK_FIELD)).collect()[0][0] or None
 
 
 def run_extract(
@@ -61,12 +57,15 @@ def run_extract(
     completes the last day it touches, so that the next run goes on without a gap.
     """
     raw.finish_landing()
-    landed = raw.read("vehicles")
-    watermark = registration_watermark(landed)
-    vehicles = vehicles_in_scope(records, None, min_admission_year).where(above(_REGISTERED, watermark, inclusive))
+    watermark = registration_watermark(raw.read("vehicles")) if raw.tables["vehicles"].exists() else None
+    if watermark is None and raw.just_landed_vehicles(extracted_at):
+        # Vehicles without a date set no watermark, so only the time of the run shows that it is a repeat.
+        return ExtractReport(None, dict.fromkeys(DATASETS, 0))
+
+    vehicles = vehicles_in_scope(records, None, min_admission_year)
+    vehicles = vehicles.where(above(field(WATERMARK_FIELD), watermark, inclusive))
     if inclusive:
-        seen = landed.where(above(WATERMARK_FIELD, watermark, inclusive)).selectExpr("row_id AS record_id")
-        vehicles = vehicles.join(seen, "record_id", "left_anti")
+        vehicles = _not_landed(vehicles, raw.read("vehicles").where(above(F.col(WATERMARK_FIELD), watermark, True)))
     if cap is not None:
         vehicles = _earliest_days(vehicles, cap)
     return ExtractReport(watermark, _land_with_satellites(vehicles, records, raw, extracted_at))
@@ -88,67 +87,46 @@ def run_full_extract(
 
 def backfill_satellites(records: DataFrame, raw: RawZone, extracted_at: datetime) -> BackfillReport:
     """Land fuel and body records for the landed plates that have none, as a stopped extract leaves them."""
+
+    def fill(dataset: str, gaps: DataFrame) -> tuple[StagedRows | None, int]:
+        lacking = gaps.where(F.isnull(dataset)).select("kenteken")
+        found = raw.stage(dataset, _satellite_records(records, dataset).join(lacking, "kenteken", "semi"), extracted_at)
+        filled = found.rows.select("kenteken").distinct().count() if found else 0
+        return found, lacking.count() - filled
+
     raw.finish_landing()
-    gaps = materialize(_satellite_gaps(raw))
-    with cached(_satellite_records(records).join(gaps, ["dataset", "kenteken"], "left_semi")) as found:
-        landed = raw.land(found, extracted_at)
-        unfilled = gaps.join(found.select("dataset", "kenteken").distinct(), ["dataset", "kenteken"], "left_anti")
-        lacking = unfilled.agg(*named(**{name: f"count_if(dataset = '{name}')" for name in SATELLITES})).first()
-    return BackfillReport({name: landed[name] for name in SATELLITES}, lacking.asDict())
+    plates = first_sightings(raw.read_all()).where("kenteken != '' AND vehicles IS NOT NULL")
+    with materialized(plates.where("fuel IS NULL OR body IS NULL")) as gaps:
+        found, lacking = zip(*run_together(raw.spark, [partial(fill, name, gaps) for name in SATELLITES]), strict=True)
+    landed = raw.land(dict(zip(SATELLITES, found, strict=True)), extracted_at)
+    return BackfillReport(landed, dict(zip(SATELLITES, lacking, strict=True)))
 
 
-def bounded_extract(
-    records: DataFrame,
-    cap: int = DEFAULT_CAP,
-    page_size: int = DEFAULT_PAGE_SIZE,
-    min_admission_year: int = FIRST_YEAR,
-) -> DataFrame:
-    """Give the first `cap` vehicles in scope in id order, each with its position from 0 and its page's offset."""
-    if cap < 0 or page_size < 1:
-        raise ValueError("the cap cannot be negative, and a page holds at least one record")
-    vehicles = vehicles_in_scope(records, ["kenteken"], min_admission_year)
-    return (
-        with_rank(vehicles.selectExpr("record_id", f"{PLATE} AS kenteken"), ["record_id"])
-        .where(f"rank <= {cap}")
-        .selectExpr(
-            "record_id",
-            "kenteken",
-            "rank - 1 AS record_position",
-            f"(rank - 1) DIV {page_size} * {page_size} AS page_offset",
-        )
-    )
+def _not_landed(vehicles: DataFrame, landed: DataFrame) -> DataFrame:
+    """Leave out records that have landed. Rows landed elsewhere are numbered differently, so the plate must agree too."""
+    same_record = (F.col("record_id") == F.col("row_id")) & field("kenteken").eqNullSafe(F.col("kenteken"))
+    return vehicles.join(landed.select("row_id", "kenteken"), same_record, "left_anti")
 
 
 def _earliest_days(vehicles: DataFrame, cap: int) -> DataFrame:
     """Keep the vehicles up to the day of the `cap`-th earliest, and the undated ones, which no watermark finds."""
-    ranked = with_rank(vehicles.selectExpr(f"{_REGISTERED} AS day").where("day != ''"), ["day"])
-    last_day = ranked.where(f"rank <= {cap}").agg(F.max("day")).first()[0]
-    return vehicles.where(f"({above(_REGISTERED, last_day or '')}) IS NOT TRUE")
+    day = F.coalesce(field(WATERMARK_FIELD), F.lit(""))
+    ranked = with_rank(vehicles.select(day.alias("day")).where("day != ''"), ["day"])
+    last_day = ranked.where(F.col("rank") <= cap).agg(F.max("day")).first()[0]
+    return vehicles.where(day <= (last_day or ""))
 
 
 def _land_with_satellites(
     vehicles: DataFrame, records: DataFrame, raw: RawZone, extracted_at: datetime, *, is_full: bool = False
 ) -> dict[str, int]:
-    with cached(vehicles.select("record_id", "dataset", "fields")) as chosen:
-        plates = materialize(chosen.where(HAS_PLATE).selectExpr(f"{PLATE} AS kenteken").distinct())
-        satellites = _satellite_records(records).join(plates, "kenteken", "left_semi").select(*chosen.columns)
-        return raw.land(chosen.union(satellites), extracted_at, is_full=is_full)
-
-
-def _satellite_records(records: DataFrame) -> DataFrame:
-    return derive(readable_records(records, SATELLITES), kenteken=PLATE)
-
-
-def _satellite_gaps(raw: RawZone) -> DataFrame:
-    """List each vehicle plate together with every satellite dataset that has no row for it."""
-    sightings = (raw.read(dataset).selectExpr("kenteken", f"'{dataset}' AS dataset") for dataset in DATASETS)
-    missing = ", ".join(f"if({dataset}, NULL, '{dataset}')" for dataset in SATELLITES)
-    return (
-        reduce(DataFrame.union, sightings)
-        .where("kenteken != ''")
-        .groupBy("kenteken")
-        .agg(*named(**{dataset: f"bool_or(dataset = '{dataset}')" for dataset in DATASETS}))
-        .where("vehicles")
-        .selectExpr(f"explode(array({missing})) AS dataset", "kenteken")
-        .where("dataset IS NOT NULL")
-    )
+    batch = dict.fromkeys(DATASETS) | {"vehicles": raw.stage("vehicles", vehicles, extracted_at)}
+    if batch["vehicles"]:
+        with key_filter(batch["vehicles"].rows.where("kenteken != ''"), "kenteken") as of_vehicles:
+            lookups = (of_vehicles(_satellite_records(records, dataset)) for dataset in SATELLITES)
+            stagings = [partial(raw.stage, *lookup, extracted_at) for lookup in zip(SATELLITES, lookups, strict=True)]
+            batch |= zip(SATELLITES, run_together(raw.spark, stagings), strict=True)
+    return raw.land(batch, extracted_at, is_full=is_full)
+
+
+def _satellite_records(records: DataFrame, dataset: str) -> DataFrame:
+    return readable_records(records, [dataset]).select("record_id", "fields", field("kenteken").alias("kenteken"))

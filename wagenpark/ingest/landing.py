@@ -2,16 +2,13 @@
 
 import re
 from collections.abc import Sequence
-from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from wagenpark.functions.sql import one_of
-from wagenpark.operators.latest import top_per_key
-from wagenpark.session import run_together
-from wagenpark.sources.records import EACH_FIELD_AND_RECORD, HELD_FIELDS, field_columns
-from wagenpark.sources.schemas import DATASETS, RAW_FIELDS
-from wagenpark.storage.table import Table
+from wagenpark.sources.records import each_field_and_record, held_fields
+from wagenpark.sources.schemas import RAW_FIELDS
 
 # The commonest fields with plain names become columns. Any others are kept, whole, in one map column.
 MAX_FIELD_COLUMNS = 500
@@ -19,42 +16,43 @@ OTHER_FIELDS = "_other_fields"
 _PLAIN_NAME = re.compile("[a-z][a-z0-9_]*")
 
 
-def as_text_tables(records: DataFrame, keep: Sequence[str]) -> dict[str, tuple[DataFrame, int]]:
-    """Split parsed records by dataset, and give each dataset's rows and their number.
+class TextTable(NamedTuple):
+    """Records laid out in columns, and their number."""
+
+    rows: DataFrame
+    row_count: int
+
+
+def as_text_table(records: DataFrame, dataset: str, keep: Sequence[str]) -> TextTable | None:
+    """Lay out one dataset's parsed records; `None` if there are none.
 
     The rows have the `keep` columns, the declared fields and every other field that a record holds.
-    A dataset without records has no entry. `records` is read more than once, so it should be cached.
+    `records` is read twice, so it should be cached or materialized.
     """
-    census = (
-        records.where(one_of("dataset", DATASETS))
-        .selectExpr("dataset", EACH_FIELD_AND_RECORD)
-        .groupBy("dataset", "field")
-        .count()
-    )
-    order = ["count DESC", "field NULLS FIRST"]
-    commonest = top_per_key(census, ["dataset"], order, MAX_FIELD_COLUMNS + 1, "rank").collect()
-
-    tables = {}
-    for dataset in DATASETS:
-        held = {row.field: row["count"] for row in commonest if row.dataset == dataset}
-        if held:
-            size = held.pop(None)
-            plain = sorted(name for name in held if _PLAIN_NAME.fullmatch(name) and name not in keep)
-            names = list(dict.fromkeys([*RAW_FIELDS[dataset], *plain]))
-            columns = [*keep, *field_columns(names)]
-            if len(plain) < len(held) or len(held) == MAX_FIELD_COLUMNS:
-                columns.append(f"{_fields_except(names)} AS {OTHER_FIELDS}")
-            tables[dataset] = records.where(f"dataset = '{dataset}'").selectExpr(*columns), size
-    return tables
-
-
-def write_per_dataset(records: DataFrame, keep: Sequence[str], target: str) -> None:
-    """Replace `<target>/<dataset>` by the dataset's parsed records as text columns, where it has any."""
-    spark = records.sparkSession
-    tables = as_text_tables(records, keep).items()
-    run_together(spark, [partial(Table(spark, f"{target}/{name}").replace, rows) for name, (rows, _) in tables])
-
-
-def _fields_except(names: Sequence[str]) -> str:
-    others = f"filter({HELD_FIELDS}, name -> NOT {one_of('name', names)})"
-    return f"map_from_entries(transform({others}, name -> struct(name, fields[name])))"
+    census = records.select(each_field_and_record()).groupBy("field").count()
+    commonest = dict(census.orderBy(F.desc("count"), F.asc_nulls_first("field")).take(MAX_FIELD_COLUMNS + 1))
+    if not commonest:
+        return None
+    row_count = commonest.pop(None)
+    plain = sorted(name for name in commonest if _PLAIN_NAME.fullmatch(name) and name not in keep)
+    names, fields = list(dict.fromkeys([*RAW_FIELDS[dataset], *plain])), F.col("fields")
+    columns = [fields[name].alias(name) for name in names]
+    if len(plain) < len(commonest) or len(commonest) == MAX_FIELD_COLUMNS:
+        columns.append(_fields_except(names).alias(OTHER_FIELDS))
+    return TextTable(records.select(*keep, *columns), row_count)
+
+
+def text_columns(raw: DataFrame) -> list[str]:
+    """Name the columns of a raw table that hold one delivered field each."""
+    return [name for name in raw.columns if name not in ("row_id", "_extracted_at", OTHER_FIELDS)]
+
+
+def stored_field_count(raw: DataFrame) -> Column:
+    """Count the fields that a raw row was landed with."""
+    in_columns = F.size(F.array_compact(F.array(*text_columns(raw))))
+    return in_columns + F.size(OTHER_FIELDS) if OTHER_FIELDS in raw.columns else in_columns
+
+
+def _fields_except(names: Sequence[str]) -> Column:
+    others = F.array_except(held_fields(), F.lit(names))
+    return F.map_from_arrays(others, F.transform(others, lambda name: F.col("fields")[name]))

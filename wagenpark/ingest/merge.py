@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from wagenpark.models.staging import current_entry_rows, current_vehicle_rows
 from wagenpark.operators.incremental import merge_into
-from wagenpark.session import run_together
+from wagenpark.parallel import run_together
 from wagenpark.storage.table import Table
 
 

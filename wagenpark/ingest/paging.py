@@ -1,17 +1,32 @@
 """Saved page responses: turning them into tables, and checking that paging lost nothing."""
 
-from pyspark.sql import DataFrame
+from functools import partial
 
-from wagenpark.functions.sql import derive, named
-from wagenpark.ingest.landing import write_per_dataset
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from wagenpark.functions.measures import sum_or_zero
+from wagenpark.ingest.landing import as_text_table
+from wagenpark.parallel import run_together
 from wagenpark.sources.pages import page_records, parse_pages
+from wagenpark.sources.schemas import DATASETS
 from wagenpark.storage.scratch import materialize
+from wagenpark.storage.table import Table
 
 
 def unpack_pages(pages: DataFrame, target: str) -> DataFrame:
-    """Write the records of the kept pages to `<target>/<dataset>` as text columns, and return them parsed."""
+    """Write the records of the kept pages to `<target>/<dataset>` as text columns, and return them parsed.
+
+    The table of a dataset without records is left as it is.
+    """
     records = materialize(page_records(pages))
-    write_per_dataset(records, ["page_id", "request_id", "record_position"], target)
+
+    def write(dataset: str) -> None:
+        of_dataset = records.where(F.col("dataset") == dataset)
+        if text := as_text_table(of_dataset, dataset, keep=["page_id", "request_id", "record_position"]):
+            Table(pages.sparkSession, f"{target}/{dataset}").replace(text.rows)
+
+    run_together(pages.sparkSession, [partial(write, dataset) for dataset in DATASETS])
     return records
 
 
@@ -22,59 +37,57 @@ def pagination_audit(pages: DataFrame) -> DataFrame:
     than sorting a request's pages in one task, this checks that each page's start is another page's end.
     """
     responses = materialize(
-        parse_pages(pages, ["kenteken"]).selectExpr(
-            "page_id", "request_id", "page_offset", "page_limit", "usable", "records.kenteken AS plates"
+        parse_pages(pages, ["kenteken"]).select(
+            "page_id", "request_id", "page_offset", "page_limit", "usable", F.col("records.kenteken").alias("plates")
         )
     )
+    usable_id = F.when(F.col("usable"), F.col("page_id"))
     offsets = responses.groupBy("request_id", "page_offset").agg(
-        *named(
-            responses="count(*)",
-            unusable="count_if(NOT usable)",
-            page_id="max(if(usable, page_id, NULL))",
-            records="max_by(size(plates), if(usable, page_id, NULL))",
-            is_short="max_by(size(plates) < page_limit, if(usable, page_id, NULL))",
-        )
+        F.count("*").alias("responses"),
+        F.count_if(~F.col("usable")).alias("unusable"),
+        F.max(usable_id).alias("page_id"),
+        F.max_by(F.size("plates"), usable_id).alias("records"),
+        F.max_by(F.size("plates") < F.col("page_limit"), usable_id).alias("is_short"),
     )
     kept = offsets.where("page_id IS NOT NULL")
 
+    is_short = F.col("is_short")
+    stands_still = ~is_short & (F.col("records") == 0)
     requests = offsets.groupBy("request_id").agg(
-        *named(
-            responses="sum(responses)",
-            unusable_responses="sum(unusable)",
-            pages_kept="count(page_id)",
-            records="coalesce(sum(records), 0)",
-            ends_once="count_if(is_short) = 1 AND count_if(NOT is_short AND records = 0) = 0",
-        )
+        F.sum("responses").alias("responses"),
+        F.sum("unusable").alias("unusable_responses"),
+        F.count("page_id").alias("pages_kept"),
+        sum_or_zero("records").alias("records"),
+        ((F.count_if(is_short) == 1) & (F.count_if(stands_still) == 0)).alias("ends_once"),
     )
     plates = (
         responses.join(kept, "page_id", "left_semi")
-        .selectExpr("request_id", "explode(plates) AS plate")
+        .select("request_id", F.explode("plates").alias("plate"))
         .groupBy("request_id")
-        .agg(*named(distinct_plates="count(DISTINCT plate)"))
+        .agg(F.count_distinct("plate").alias("distinct_plates"))
     )
     return (
         requests.join(plates, "request_id", "left")
         .join(_chained(kept), "request_id", "left")
-        .selectExpr(
-            "request_id",
-            "responses",
-            "unusable_responses",
-            "pages_kept",
-            "records",
-            "coalesce(distinct_plates, 0) AS distinct_plates",
-            "coalesce(ends_once AND chained, false) AS complete",
-        )
+        .withColumn("complete", F.col("ends_once") & F.col("chained"))
+        .fillna({"distinct_plates": 0, "complete": False})
+        .drop("ends_once", "chained")
     )
 
 
 def _chained(kept_pages: DataFrame) -> DataFrame:
     """Tell per request whether pages start exactly where full pages end, and once more at offset 0."""
-    boundaries = "stack(2, bigint(page_offset), 1, bigint(page_offset) + records, if(is_short, 0, -1))"
+
+    def boundary(position: Column, starts: Column) -> Column:
+        return F.struct(position.alias("position"), starts.alias("starts"))
+
+    offset, position = F.col("page_offset").cast("bigint"), F.col("position")
+    start = boundary(offset, F.lit(1))
+    end = boundary(offset + F.col("records"), F.when(F.col("is_short"), 0).otherwise(-1))
     return (
-        kept_pages.selectExpr("request_id", f"{boundaries} AS (position, starts)")
-        .groupBy("request_id", "position")
-        .agg(*named(surplus="sum(starts)"))
-        .transform(derive, balanced="surplus = if(position = 0, 1, 0)")
+        kept_pages.select("request_id", F.inline(F.array(start, end)))
+        .groupBy("request_id", position)
+        .agg((F.sum("starts") == (position == 0).cast("int")).alias("balanced"))
         .groupBy("request_id")
-        .agg(*named(chained="min(position) = 0 AND bool_and(balanced)"))
+        .agg(((F.min(position) == 0) & F.bool_and("balanced")).alias("chained"))
     )

@@ -3,33 +3,31 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from wagenpark.functions.sql import first_match, named, one_of
-from wagenpark.session import run_together
-from wagenpark.sources.records import HAS_PLATE, PLATE, SEQUENCE_TEXT, parse_records
+from wagenpark.parallel import run_together
+from wagenpark.sources.records import field, has_plate, parse_records, sequence_text
 from wagenpark.sources.schemas import DATASETS, SEQUENCE_FIELDS
-from wagenpark.storage.scratch import cached, materialize
+from wagenpark.storage.scratch import materialize, materialized
 from wagenpark.storage.table import Table
 
-_DEFECTS = (
-    (f"NOT {one_of('dataset', DATASETS)}", "unknown_dataset"),
-    ("fields IS NULL", "unreadable"),
-    (f"NOT {HAS_PLATE}", "missing_plate"),
-)
-
 
 def with_rejection_reason(records: DataFrame) -> DataFrame:
     """Add `reason`: a record's first defect, 'superseded' if a later sound one has its key, or else null.
 
     Only keys are shuffled. The verdicts return to the payloads by record id, which no hot plate can skew.
     """
-    keys = parse_records(records, ["kenteken", *SEQUENCE_FIELDS.values()]).selectExpr(
-        "record_id", "dataset", f"{PLATE} AS plate", f"{SEQUENCE_TEXT} AS entry", f"{first_match(_DEFECTS)} AS defect"
+    defect = (
+        F.when(~F.col("dataset").isin(*DATASETS), "unknown_dataset")
+        .when(F.isnull("fields"), "unreadable")
+        .when(~has_plate(), "missing_plate")
     )
-    with cached(keys):
-        last = keys.where("defect IS NULL").groupBy("dataset", "plate", "entry").agg(*named(record_id="max(record_id)"))
+    parsed = parse_records(records, ["kenteken", *SEQUENCE_FIELDS.values()])
+    key_columns = field("kenteken").alias("plate"), sequence_text().alias("entry")
+    with materialized(parsed.select("record_id", "dataset", *key_columns, defect.alias("defect"))) as keys:
+        last = keys.where("defect IS NULL").groupBy("dataset", "plate", "entry").agg(F.max("record_id").alias("record_id"))
         rejected = keys.join(last, "record_id", "left_anti")
-        reasons = materialize(rejected.selectExpr("record_id", "coalesce(defect, 'superseded') AS reason"))
+        reasons = materialize(rejected.select("record_id", F.coalesce("defect", F.lit("superseded")).alias("reason")))
     return records.join(reasons, "record_id", "left")
 
 
@@ -40,7 +38,7 @@ def screen_records(records: DataFrame, target: str) -> DataFrame:
     accepted = judged.where("reason IS NULL").drop("reason")
     outputs = {
         "quarantine": judged.where("reason IS NOT NULL").select("record_id", "dataset", "reason", "payload"),
-        **{f"accepted/{dataset}": accepted.where(f"dataset = '{dataset}'") for dataset in DATASETS},
+        **{f"accepted/{dataset}": accepted.where(F.col("dataset") == dataset) for dataset in DATASETS},
     }
     writes = [partial(Table(spark, f"{target}/{name}").replace, rows) for name, rows in outputs.items()]
     return run_together(spark, writes)[0]

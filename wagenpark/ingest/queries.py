@@ -1,18 +1,18 @@
 """Named queries over the source and the landed tables. Those that run a job let it write to scratch space."""
 
-from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wagenpark.functions.sql import derive, literal, quoted
-from wagenpark.ingest import changes, discovery, extract, merge, paging, quarantine
-from wagenpark.ingest.landing import OTHER_FIELDS
+from wagenpark.ingest import capped, changes, discovery, extract, merge, paging, quarantine
+from wagenpark.ingest.landing import stored_field_count, text_columns
 from wagenpark.ingest.raw_zone import RawZone
 from wagenpark.models.fleet import Fleet
+from wagenpark.parallel import run_together
 from wagenpark.settings import REPORTING_TIME
-from wagenpark.sources.records import HELD_FIELDS, PLATE, read_vehicle_records
-from wagenpark.sources.schemas import DATASETS, SEQUENCE_FIELDS
+from wagenpark.sources.records import field, held_fields, read_vehicle_records
+from wagenpark.sources.schemas import DATASETS, SATELLITES, SEQUENCE_FIELDS
 from wagenpark.sources.tables import read_table, table_path
 from wagenpark.storage.scratch import scratch_folder
 from wagenpark.storage.table import Table
@@ -26,7 +26,7 @@ def read_source_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_source_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records in the saved pages, without failed attempts and pages fetched twice."""
     records = paging.unpack_pages(read_table(spark, data_dir, "source_pages"), scratch_folder(spark))
-    return derive(records, kenteken=PLATE, field_count=f"size({HELD_FIELDS})").drop("fields")
+    return records.withColumns({"kenteken": field("kenteken"), "field_count": F.size(held_fields())}).drop("fields")
 
 
 def pagination_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,14 +48,12 @@ def extract_cold_start(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run an extract from the watermark of the landed vehicles, and list the records that it landed."""
-    raw = RawZone(spark, scratch_folder(spark)).adopt(data_dir, ["vehicles"])
-    report = extract.run_extract(read_table(spark, data_dir, "source_records"), raw, REPORTING_TIME)
-    return _landed_records(raw, f"string({literal(report.watermark)}) AS watermark")
+    return _follow_up(spark, data_dir, inclusive=False)
 
 
-def bounded_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The vehicles of a capped extract in id order, with their position and page."""
-    return extract.bounded_extract(read_table(spark, data_dir, "source_records"))
+def extract_inclusive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run an extract that also takes the cars registered on the watermark's own day, and list what it landed."""
+    return _follow_up(spark, data_dir, inclusive=True)
 
 
 def satellite_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,14 +61,27 @@ def satellite_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = RawZone(spark, scratch_folder(spark)).adopt(data_dir)
     extract.backfill_satellites(read_table(spark, data_dir, "source_records"), raw, REPORTING_TIME)
     landed = (
-        raw.last_landed(dataset).selectExpr(
-            "row_id AS record_id", f"'{dataset}' AS dataset", "kenteken", f"{field} AS sequence_text", "_extracted_at"
-        )
-        for dataset, field in SEQUENCE_FIELDS.items()
+        _listed(raw.last_landed(dataset), dataset, F.col(SEQUENCE_FIELDS[dataset]).alias("sequence_text"))
+        for dataset in SATELLITES
     )
     return reduce(DataFrame.union, landed)
 
 
+def bounded_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vehicles of a capped extract in id order, with their position and page."""
+    return capped.bounded_extract(read_table(spark, data_dir, "source_records"))
+
+
+def cap_sampling_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a row cap in id order over- and under-represents registration years."""
+    return capped.cap_sampling_bias(read_table(spark, data_dir, "source_records"))
+
+
+def stratified_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vehicles of an extract that takes a fifth of each registration year, with their weights."""
+    return capped.stratified_extract(read_table(spark, data_dir, "source_records"))
+
+
 def merge_vehicle_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all vehicle extracts into a table of each plate's current raw row."""
     target = scratch_folder(spark)
@@ -89,12 +100,13 @@ def merge_fuel_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
 def schema_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each dataset's fields with a count and an example, and whether a small sample finds them."""
     fields = discovery.discover_fields(read_table(spark, data_dir, "source_records"))
-    return Table(spark, scratch_folder(spark)).replace(discovery.discovery_report(fields)).drop("field_count")
+    return discovery.store_discovery_report(fields, Table(spark, scratch_folder(spark))).drop("field_count")
 
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered fields against the columns of the landed tables: new, gone and intermittent ones."""
-    declared = {name: _text_fields(spark.read.parquet(table_path(data_dir, f"raw_{name}"))) for name in DATASETS}
+    reads = [partial(spark.read.parquet, table_path(data_dir, f"raw_{dataset}")) for dataset in DATASETS]
+    declared = dict(zip(DATASETS, map(text_columns, run_together(spark, reads)), strict=True))
     return discovery.schema_drift(read_table(spark, data_dir, "source_records"), declared)
 
 
@@ -122,25 +134,22 @@ def watermark_missed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def full_extract_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the inserts, updates and deletions between consecutive full extracts."""
     fleet = Fleet(spark, data_dir)
-    change_sets = changes.full_extract_diff(fleet.raw_vehicles, fleet.full_extracts)
-    return Table(spark, scratch_folder(spark)).replace(change_sets.sortWithinPartitions("_extracted_at"))
+    return changes.store_change_sets(fleet.raw_vehicles, fleet.full_extracts, Table(spark, scratch_folder(spark)))
 
 
-def _text_fields(raw: DataFrame) -> Sequence[str]:
-    return [name for name in raw.columns if name not in ("row_id", "_extracted_at", OTHER_FIELDS)]
+def _follow_up(spark: SparkSession, data_dir: str, *, inclusive: bool) -> DataFrame:
+    raw = RawZone(spark, scratch_folder(spark)).adopt(data_dir, ["vehicles"])
+    report = extract.run_extract(read_table(spark, data_dir, "source_records"), raw, REPORTING_TIME, inclusive=inclusive)
+    return _landed_records(raw, F.lit(report.watermark).cast("string").alias("watermark"))
 
 
-def _landed_records(raw: RawZone, *extra: str) -> DataFrame:
+def _landed_records(raw: RawZone, *extra: Column) -> DataFrame:
     """Read the last batch back from the raw tables, counting the fields that each row was stored with."""
+    batch = {dataset: raw.last_landed(dataset) for dataset in DATASETS}
+    lists = (_listed(rows, name, stored_field_count(rows).alias("field_count"), *extra) for name, rows in batch.items())
+    return reduce(DataFrame.union, lists)
+
 
-    def describe(dataset: str) -> DataFrame:
-        rows = raw.last_landed(dataset)
-        counts = [f"int({quoted(name)} IS NOT NULL)" for name in _text_fields(rows)]
-        if OTHER_FIELDS in rows.columns:
-            counts.append(f"size({OTHER_FIELDS})")
-        field_count = f"aggregate(array({', '.join(counts)}), 0, (total, n) -> total + n) AS field_count"
-        return rows.selectExpr(
-            "row_id AS record_id", f"'{dataset}' AS dataset", "kenteken", field_count, *extra, "_extracted_at"
-        )
-
-    return reduce(DataFrame.union, map(describe, DATASETS))
+def _listed(rows: DataFrame, dataset: str, *details: Column) -> DataFrame:
+    identity = F.col("row_id").alias("record_id"), F.lit(dataset).alias("dataset"), "kenteken"
+    return rows.select(*identity, *details, "_extracted_at")

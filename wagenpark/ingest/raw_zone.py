@@ -1,26 +1,36 @@
 """The three raw tables, to which each extract is appended as a whole."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict
 from datetime import UTC, datetime
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from wagenpark.functions.sql import derive, literal, small_table
-from wagenpark.ingest.landing import as_text_tables
-from wagenpark.session import run_together
+from wagenpark.ingest.landing import as_text_table
+from wagenpark.parallel import run_together
 from wagenpark.sources.schemas import DATASETS, SCHEMAS
-from wagenpark.sources.tables import empty_table, table_path
+from wagenpark.sources.tables import empty_table, small_table, table_path
 from wagenpark.storage.files import Journal
 from wagenpark.storage.scratch import cached
 from wagenpark.storage.table import Part, Table, column_types
 
 
+class StagedRows(NamedTuple):
+    """One dataset's rows of an extract, written but not landed yet."""
+
+    part: Part
+    rows: DataFrame
+    row_count: int
+
+
 class RawZone:
     """The raw vehicle, fuel and body tables under one folder, and the record of which extracts were full.
 
-    A batch's files are all written first, then one journal entry commits to it, and then its parts are
+    A batch's files are all staged first, then one journal entry commits to it, and then its parts are
     attached, vehicles last. A stop before that entry leaves no trace in the tables; after it,
     `finish_landing` completes the batch. Either way each record lands once.
     """
@@ -42,9 +52,14 @@ class RawZone:
 
     def last_landed(self, dataset: str) -> DataFrame:
         """Read the rows that the latest batch added to a raw table."""
-        part = self._batches.latest()[1].get(dataset)
+        part = self._last_batch().get(dataset)
         return self.tables[dataset].read_part(Part(**part)) if part else empty_table(self.spark, f"raw_{dataset}")
 
+    def just_landed_vehicles(self, extracted_at: datetime) -> bool:
+        """Tell whether the latest batch holds vehicles and has the given time."""
+        batch = self._last_batch()
+        return "vehicles" in batch and datetime.fromisoformat(batch["extracted_at"]) == extracted_at.astimezone(UTC)
+
     def full_extracts(self) -> set[datetime]:
         """Give the times of the extracts that asked for every vehicle. Any other is an increment."""
         return set(map(datetime.fromisoformat, self._full_extracts.latest()[1].get("times", ())))
@@ -64,34 +79,43 @@ class RawZone:
 
         def adopt_table(dataset: str) -> None:
             path = table_path(data_dir, f"raw_{dataset}")
-            declared = empty_table(self.spark, f"raw_{dataset}").schema
-            columns = column_types(self.spark.read.parquet(path).schema) | column_types(declared)
-            self.tables[dataset].attach(Part(path, columns))
+            found, declared = self.spark.read.parquet(path).schema, StructType.fromDDL(SCHEMAS[f"raw_{dataset}"])
+            self.tables[dataset].attach(Part(path, column_types(found) | column_types(declared)))
 
         run_together(self.spark, [partial(adopt_table, dataset) for dataset in datasets])
         return self
 
-    def land(self, records: DataFrame, extracted_at: datetime, *, is_full: bool = False) -> dict[str, int]:
-        """Append parsed records as one stamped extract, and report the rows landed per dataset.
+    def stage(self, dataset: str, records: DataFrame, extracted_at: datetime) -> StagedRows | None:
+        """Write a dataset's parsed records as stamped text rows, ready to land; `None` if there are none.
 
-        A record's id becomes its `row_id`. The table of a dataset without records is left untouched.
+        A record's id becomes its `row_id`.
         """
-        with cached(records.selectExpr("dataset", "record_id AS row_id", "fields")) as batch:
-            tables = as_text_tables(derive(batch, _extracted_at=literal(extracted_at)), ["row_id", "_extracted_at"])
-            staging = [partial(self.tables[dataset].stage, rows) for dataset, (rows, _) in tables.items()]
-            parts = dict(zip(tables, map(asdict, run_together(self.spark, staging)), strict=True))
-        if parts:
+        with cached(records.select(F.col("record_id").alias("row_id"), "fields")) as parsed:
+            text = as_text_table(parsed, dataset, keep=["row_id"])
+            if text is None:
+                return None
+            part = self.tables[dataset].stage(text.rows.withColumn("_extracted_at", F.lit(extracted_at)))
+        return StagedRows(part, self.tables[dataset].read_part(part), text.row_count)
+
+    def land(
+        self, batch: Mapping[str, StagedRows | None], extracted_at: datetime, *, is_full: bool = False
+    ) -> dict[str, int]:
+        """Append staged rows as one extract, and count them per dataset. One without rows keeps its table as it is."""
+        if parts := {dataset: asdict(staged.part) for dataset, staged in batch.items() if staged}:
             self.finish_landing()
             self._batches.add(parts | {"extracted_at": extracted_at.astimezone(UTC).isoformat(), "is_full": is_full})
             self.finish_landing()
-        return dict.fromkeys(DATASETS, 0) | {dataset: size for dataset, (_, size) in tables.items()}
+        return {dataset: staged.row_count if staged else 0 for dataset, staged in batch.items()}
 
     def finish_landing(self) -> None:
         """Attach whatever the latest batch has committed to but not attached yet."""
-        batch = self._batches.latest()[1]
+        batch = self._last_batch()
         if batch.get("is_full"):
             self.mark_full([datetime.fromisoformat(batch["extracted_at"])])
         # The vehicles set the watermark, so they must not be seen before their fuel and body rows.
         for dataset in reversed(DATASETS):
             if dataset in batch:
                 self.tables[dataset].attach(Part(**batch[dataset]))
+
+    def _last_batch(self) -> dict:
+        return self._batches.latest()[1]

@@ -1,13 +1,17 @@
 """An S-shaped curve of battery-electric adoption for every brand.
 
-The likelihood depends only on a brand's counts per year. So the fleet is reduced to one short array per
-brand, and all brands are fitted at once by a SQL fold over it, without Python workers or further shuffles.
+The likelihood depends only on a brand's counts per year. So Spark reduces the fleet to two short arrays per
+brand, whatever its size, and each task then fits all of its brands at once with NumPy.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
 
-from wagenpark.functions.sql import derive, named
-from wagenpark.models.powertrain import IS_BEV, UNKNOWN
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from wagenpark.models.powertrain import UNKNOWN, is_bev
 
 MIN_VEHICLES = 50
 BASE_YEAR = 2020
@@ -16,69 +20,67 @@ TARGET_YEAR = 2030
 _MAX_STEPS = 500
 _TOLERANCE = 1e-10
 
-# The Newton step from `fit` for log-odds a + b * x: sum the gradient (g) and information matrix (h), and solve.
-_NEWTON_STEP = """
-    aggregate(
-        transform(years, y -> named_struct(
-            'x', y.x,
-            'residual', y.bevs - y.n / (1 + exp(-fit.a - fit.b * y.x)),
-            'variance', y.n / (2 + 2 * cosh(fit.a + fit.b * y.x)))),
-        named_struct('ga', 0D, 'gb', 0D, 'haa', 0D, 'hab', 0D, 'hbb', 0D),
-        (s, y) -> named_struct(
-            'ga', s.ga + y.residual,
-            'gb', s.gb + y.residual * y.x,
-            'haa', s.haa + y.variance,
-            'hab', s.hab + y.variance * y.x,
-            'hbb', s.hbb + y.variance * y.x * y.x),
-        s -> named_struct(
-            'a', try_divide(s.hbb * s.ga - s.hab * s.gb, s.haa * s.hbb - s.hab * s.hab),
-            'b', try_divide(s.haa * s.gb - s.hab * s.ga, s.haa * s.hbb - s.hab * s.hab)))
-"""
-
-# A step that would move some year's log-odds by d is shortened by ln(1 + d) / d, which makes
-# the likelihood rise from any start (Sun and Tran-Dinh, "Generalized self-concordant functions", 2019).
-_FIT = f"""
-    aggregate(
-        sequence(1, {_MAX_STEPS}),
-        named_struct('a', ln(bev_vehicles / (vehicles - bev_vehicles)), 'b', 0D, 'moved', 1D),
-        (fit, _) -> if(fit.moved < {_TOLERANCE}, fit, transform(array({_NEWTON_STEP}), step -> aggregate(
-            years, 0D, (d, y) -> greatest(d, abs(step.a + step.b * y.x)),
-            d -> named_struct(
-                'a', fit.a + if(d > 0, step.a * log1p(d) / d, 0),
-                'b', fit.b + if(d > 0, step.b * log1p(d) / d, 0),
-                'moved', d)))[0]))
-"""
 
-
-def bev_adoption_curve(reported: DataFrame, min_vehicles: int = MIN_VEHICLES) -> DataFrame:
-    """Fit a logistic curve over the registration years per brand, and project its battery-electric share.
+def bev_adoption_curve(reported: DataFrame, years: range, min_vehicles: int = MIN_VEHICLES) -> DataFrame:
+    """Fit a logistic curve over the registration `years` per brand, and project its battery-electric share.
 
     A brand needs `min_vehicles` of known class, and its battery-electric and other years must overlap:
     otherwise the best curve is an infinitely steep step.
     """
+    year, cars, bevs = F.col("registration_year"), F.col("cars"), F.col("bevs")
+    bev_year, other_year = F.when(bevs > 0, year), F.when(bevs < cars, year)
+
+    def yearly(count: str) -> Column:
+        return F.transform(F.lit(list(years)), lambda wanted: F.coalesce(F.col("counts")[wanted][count], F.lit(0)))
+
     brands = (
-        reported.where(f"brand IS NOT NULL AND powertrain_class != '{UNKNOWN}'")
-        .groupBy("brand", *named(x=f"registration_year - {BASE_YEAR}"))
-        .agg(*named(n="count(*)", bevs=f"count_if({IS_BEV})"))
-        .transform(derive, bev_year="if(bevs > 0, x, NULL)", other_year="if(bevs < n, x, NULL)")
+        reported.where(F.isnotnull("brand") & (F.col("powertrain_class") != UNKNOWN))
+        .groupBy("brand", year)
+        .agg(F.count("*").alias("cars"), F.count_if(is_bev()).alias("bevs"))
         .groupBy("brand")
         .agg(
-            *named(
-                vehicles="sum(n)",
-                bev_vehicles="sum(bevs)",
-                years="sort_array(collect_list(struct(x, n, bevs)))",
-                overlap="min(bev_year) < max(other_year) AND min(other_year) < max(bev_year)",
-            )
+            F.sum(cars).alias("vehicles"),
+            F.sum(bevs).alias("bev_vehicles"),
+            F.map_from_entries(F.collect_list(F.struct(year, F.struct(cars, bevs)))).alias("counts"),
+            ((F.min(bev_year) < F.max(other_year)) & (F.min(other_year) < F.max(bev_year))).alias("overlap"),
         )
-        .where(f"overlap AND vehicles >= {min_vehicles}")
+        .where(F.col("overlap") & (F.col("vehicles") >= min_vehicles))
     )
-    return derive(brands, curve=_FIT).selectExpr(
+    intercept, slope = F.col("curve.intercept"), F.col("curve.slope")
+    return brands.withColumn("curve", _logistic_fit(years)(yearly("cars"), yearly("bevs"))).select(
         "brand",
         "vehicles",
         "bev_vehicles",
-        "exp(curve.b) AS yearly_odds_ratio",
+        F.exp(slope).alias("yearly_odds_ratio"),
         *(
-            f"100 / (1 + exp(-curve.a - curve.b * {year - BASE_YEAR})) AS share_{year}_pct"
-            for year in (BASE_YEAR, TARGET_YEAR)
+            (100 / (1 + F.exp(-intercept - slope * (shown - BASE_YEAR)))).alias(f"share_{shown}_pct")
+            for shown in (BASE_YEAR, TARGET_YEAR)
         ),
     )
+
+
+def _logistic_fit(years: range) -> Callable[[Column, Column], Column]:
+    """Make the function that finds the log-odds line of greatest likelihood from yearly trials and successes.
+
+    It takes Newton steps. One that would move some year's log-odds by d is shortened by ln(1 + d) / d, which
+    makes the likelihood rise from any start (Sun and Tran-Dinh, "Generalized self-concordant functions", 2019).
+    """
+    design = np.array([[1.0, year - BASE_YEAR] for year in years])
+
+    @F.pandas_udf("intercept double, slope double")
+    def fit(yearly_trials: pd.Series, yearly_successes: pd.Series) -> pd.DataFrame:
+        trials, successes = np.stack(yearly_trials), np.stack(yearly_successes)
+        lines = np.zeros((len(trials), 2))
+        for _ in range(_MAX_STEPS):
+            log_odds = lines @ design.T
+            chance, against = np.exp(-np.logaddexp(0, -log_odds)), np.exp(-np.logaddexp(0, log_odds))
+            gradient = (successes * against - (trials - successes) * chance) @ design
+            information = np.einsum("by,yi,yj->bij", trials * chance * against, design, design)
+            steps = np.linalg.solve(information, gradient[..., None])[..., 0]
+            moved = np.abs(steps @ design.T).max(axis=1, where=trials > 0, initial=_TOLERANCE, keepdims=True)
+            lines += steps * np.log1p(moved) / moved
+            if moved.max() <= _TOLERANCE:
+                break
+        return pd.DataFrame(lines, columns=["intercept", "slope"])
+
+    return fit

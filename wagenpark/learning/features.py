@@ -1,24 +1,31 @@
 """Model inputs that exist for every vehicle, however incomplete or odd its row, and the holdout rule."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-from wagenpark.functions.sql import derive
-
-# Three plates in sixteen are held out. The split depends on the plate alone, so reruns keep it.
-IS_HELD_OUT = "left(md5(licence_plate), 1) IN ('0', '1', '2')"
 TRAIN, HOLDOUT = "train", "holdout"
 
+# Three plates in sixteen are held out. The split depends on the plate's MD5 alone, so reruns keep it.
+_HELD_OUT_DIGITS = ("0", "1", "2")
+
+# Sizes count relative to an ordinary car's, and as at most about twenty times larger or smaller.
+_ORDINARY = {"kerb_weight_kg": 1300, "net_max_power_kw": 90, "engine_displacement_cc": 1500, "seat_count": 5}
+_MAX_LOG_RATIO = 3.0
+
 
-def with_row_role(vehicles: DataFrame, labelled: str, otherwise: str) -> DataFrame:
-    """Add `row_role`: 'train' or 'holdout' for a vehicle that is `labelled`, else `otherwise`."""
-    return derive(vehicles, row_role=f"if({labelled}, if({IS_HELD_OUT}, '{HOLDOUT}', '{TRAIN}'), '{otherwise}')")
+def row_role(labelled: Column, otherwise: str) -> Column:
+    """Give `row_role`: 'train' or 'holdout' for a vehicle that is `labelled`, else `otherwise`."""
+    held_out = F.substring(F.md5("licence_plate"), 1, 1).isin(*_HELD_OUT_DIGITS)
+    return F.when(labelled & held_out, HOLDOUT).when(labelled, TRAIN).otherwise(otherwise).alias("row_role")
 
 
-def log_ratio(column: str, typical: float) -> str:
-    """Give the logarithm of a size over a typical one; null unless positive, and clipped against absurd values."""
-    return f"if({column} > 0, least(greatest(ln({column} / {typical}D), -3D), 3D), NULL)"
+def log_size(column: str) -> Column:
+    """Give the logarithm of a size over an ordinary car's; null unless positive, and clipped against absurd values."""
+    size = F.col(column)
+    clipped = F.least(F.greatest(F.ln(size / _ORDINARY[column]), F.lit(-_MAX_LOG_RATIO)), F.lit(_MAX_LOG_RATIO))
+    return F.when(size > 0, clipped)
 
 
-def token(name: str, value: str) -> str:
+def token(name: str, value: Column) -> Column:
     """Turn an attribute into a text token; a missing value gives a token of its own."""
-    return f"concat('{name}=', coalesce(string({value}), ''))"
+    return F.concat_ws("=", F.lit(name), value.cast("string"))

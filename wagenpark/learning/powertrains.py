@@ -5,26 +5,22 @@ outright. Naive Bayes over such tokens is fitted by one aggregation, however lar
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import HashingTF
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from wagenpark.functions.sql import derive, literal, named
-from wagenpark.learning.features import HOLDOUT, TRAIN, log_ratio, token, with_row_role
+from wagenpark.learning.features import HOLDOUT, TRAIN, log_size, row_role, token
 from wagenpark.learning.store import ModelStore
 from wagenpark.models.powertrain import UNKNOWN
+from wagenpark.parallel import run_together
 from wagenpark.storage.scratch import materialize
 
-_WEIGHT = log_ratio("kerb_weight_kg", 1300)
-_DISPLACEMENT = log_ratio("engine_displacement_cc", 1500)
-_ATTRIBUTES = {
-    "year": "year(first_admission_date)",
-    "engine": "concat(int(coalesce(engine_displacement_cc > 0, false)), int(coalesce(cylinder_count > 0, false)))",
-    "engine_for_weight": f"floor(30 * ({_DISPLACEMENT} - {_WEIGHT}))",
-}
-_NAME_WORDS = r"regexp_extract_all(upper(coalesce(trade_name, '')), r'\p{L}+', 0)"
 _TOKEN_SLOTS = 1 << 14
+# Engine size per weight is told apart in steps of about 3%.
+_RATIO_STEPS = 30
 
 
 @dataclass(frozen=True)
@@ -44,15 +40,30 @@ class PowertrainModel:
         store.save(self.classifier, classes=self.classes)
 
     def predict(self, inputs: DataFrame) -> DataFrame:
-        """Add `predicted_class` to rows that have been through `with_tokens`."""
-        predictions = self.classifier.transform(_with_features(inputs))
-        return derive(predictions, predicted_class=f"{_listed(self.classes)}[int(prediction)]")
+        """Add `predicted_class` to rows that have the column `powertrain_tokens()`."""
+        predicted = F.lit(self.classes)[F.col("prediction").cast("int")]
+        return self.classifier.transform(_with_features(inputs)).select(*inputs.columns, predicted.alias("predicted_class"))
+
+
+def powertrain_tokens() -> Column:
+    """Give the model's input for a staged vehicle: a token per attribute and per word of the trade name."""
+    has_displacement, has_cylinders = (F.zeroifnull(name) > 0 for name in ("engine_displacement_cc", "cylinder_count"))
+    attributes = F.array(
+        token("year", F.year("first_admission_date")),
+        token("engine", F.struct(has_displacement, has_cylinders)),
+        token("engine_for_weight", F.floor(_RATIO_STEPS * (log_size("engine_displacement_cc") - log_size("kerb_weight_kg")))),
+    )
+    words = F.regexp_extract_all(F.upper(F.coalesce("trade_name", F.lit(""))), F.lit(r"\p{L}+"), 0)
+    return F.concat(attributes, words).alias("tokens")
 
 
-def with_tokens(vehicles: DataFrame) -> DataFrame:
-    """Add the model's input to staged vehicles: a token per attribute and per word of the trade name."""
-    attributes = ", ".join(token(name, value) for name, value in _ATTRIBUTES.items())
-    return derive(vehicles, tokens=f"concat(array({attributes}), {_NAME_WORDS})")
+def fit_powertrains(training: DataFrame) -> PowertrainModel | None:
+    """Fit the classifier to rows with `tokens` and an `actual_class`; `None` without rows."""
+    classes = sorted(name for (name,) in training.select("actual_class").distinct().collect())
+    if not classes:
+        return None
+    labelled = training.withColumn("label", F.array_position(F.lit(classes), F.col("actual_class")) - 1)
+    return PowertrainModel(NaiveBayes(smoothing=0.01).fit(_with_features(labelled)), classes)
 
 
 def predict_unknown_powertrain(vehicles: DataFrame, store: ModelStore) -> DataFrame:
@@ -60,30 +71,22 @@ def predict_unknown_powertrain(vehicles: DataFrame, store: ModelStore) -> DataFr
 
     The store's report counts the held-out vehicles by actual and predicted class.
     """
+    actual = F.nullif("powertrain_class", F.lit(UNKNOWN))
     inputs = materialize(
-        with_tokens(with_row_role(vehicles, f"powertrain_class != '{UNKNOWN}'", otherwise="unknown")).selectExpr(
-            "licence_plate", "row_role", f"nullif(powertrain_class, '{UNKNOWN}') AS actual_class", "tokens"
+        vehicles.select(
+            "licence_plate", row_role(actual.isNotNull(), "unknown"), actual.alias("actual_class"), powertrain_tokens()
         )
     )
-    training, wanted = inputs.where(f"row_role = '{TRAIN}'"), inputs.where(f"row_role != '{TRAIN}'")
-    output = ("licence_plate", "row_role", "actual_class", "predicted_class")
-
-    classes = training.selectExpr("sort_array(collect_set(actual_class))").first()[0]
-    if not classes:
-        return derive(wanted, predicted_class="string(NULL)").select(*output)
-
-    labelled = derive(training, label=f"array_position({_listed(classes)}, actual_class) - 1")
-    model = PowertrainModel(NaiveBayes(smoothing=0.01).fit(_with_features(labelled)), classes)
-    model.save(store)
-    predictions = model.predict(wanted).select(*output)
-    holdout = predictions.where(f"row_role = '{HOLDOUT}'")
-    store.report.replace(holdout.groupBy("actual_class", "predicted_class").agg(*named(vehicles="count(*)")))
+    role = F.col("row_role")
+    model, wanted = fit_powertrains(inputs.where(role == TRAIN)), inputs.where(role != TRAIN)
+    if model is None:
+        return wanted.drop("tokens").withColumn("predicted_class", F.lit(None).cast("string"))
+
+    predictions = model.predict(wanted).drop("tokens")
+    report = predictions.where(role == HOLDOUT).groupBy("actual_class", "predicted_class").agg(F.count("*").alias("vehicles"))
+    run_together(vehicles.sparkSession, [partial(model.save, store), partial(store.report.replace, report)])
     return predictions
 
 
 def _with_features(inputs: DataFrame) -> DataFrame:
     return HashingTF(inputCol="tokens", outputCol="features", numFeatures=_TOKEN_SLOTS, binary=True).transform(inputs)
-
-
-def _listed(classes: list[str]) -> str:
-    return f"array({', '.join(map(literal, classes))})"

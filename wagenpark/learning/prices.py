@@ -5,60 +5,79 @@ Its normal equations are summed in one pass over the fleet, and their size does
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from wagenpark.functions.sql import derive, literal, named
-from wagenpark.learning.features import HOLDOUT, TRAIN, log_ratio, token, with_row_role
+from wagenpark.learning.features import HOLDOUT, TRAIN, log_size, row_role, token
 from wagenpark.learning.store import ModelStore
+from wagenpark.parallel import run_together
 from wagenpark.storage.scratch import materialize
 
-# Each measure is zero for an ordinary car, which is also what a missing one counts as, beside a flag.
-_MEASURES = {
-    "weight": log_ratio("kerb_weight_kg", 1300),
-    "power": log_ratio("net_max_power_kw", 90),
-    "displacement": log_ratio("engine_displacement_cc", 1500),
-    "seats": log_ratio("seat_count", 5),
-    "decades": "if(admission_year BETWEEN 1950 AND 2050, (admission_year - 2020) / 10, NULL)",
-}
-_NUMERIC_INPUTS = (*_MEASURES, *(f"no_{name}" for name in _MEASURES))
+_SIZES = ("kerb_weight_kg", "net_max_power_kw", "engine_displacement_cc", "seat_count")
+_MEASURES = (*(f"log_{name}" for name in _SIZES), "decades")
 _CATEGORIES = ("brand", "powertrain_class", "body_configuration")
 _CATEGORY_SLOTS = 512
+# Age counts in decades from an ordinary admission year; one further off than this is taken for a typing error.
+_ORDINARY_YEAR, _PLAUSIBLE_YEARS = 2020, (1950, 2050)
 
 
 @dataclass(frozen=True)
 class PriceModel:
-    """A regression on the log price, and the range of training prices to which its estimates are held."""
+    """A regression on the log price, and the lowest, median and highest training price.
+
+    Estimates are held to the range of the training prices, and their median is the baseline to beat.
+    """
 
     regression: LinearRegressionModel
     lowest: float
+    median: float
     highest: float
 
     @classmethod
     def load(cls, store: ModelStore) -> "PriceModel":
         """Load the latest fit."""
-        return cls(store.model(LinearRegressionModel), *store.parameters()["price_range"])
+        return cls(store.model(LinearRegressionModel), *store.parameters()["prices"])
 
     def save(self, store: ModelStore) -> None:
         """Save this fit as the latest."""
-        store.save(self.regression, price_range=[self.lowest, self.highest])
+        store.save(self.regression, prices=[self.lowest, self.median, self.highest])
 
     def estimate(self, inputs: DataFrame) -> DataFrame:
-        """Add `estimated_price_eur` to rows that have been through `with_price_inputs`."""
-        price = f"least(greatest(exp(prediction), {literal(self.lowest)}), {literal(self.highest)})"
-        return derive(self.regression.transform(_with_features(inputs)), estimated_price_eur=price)
+        """Replace the columns of `price_inputs()` by `estimated_price_eur`."""
+        price = F.least(F.greatest(F.exp("prediction"), F.lit(self.lowest)), F.lit(self.highest))
+        kept = inputs.drop(*_MEASURES, "tokens").columns
+        return self.regression.transform(_with_features(inputs)).select(*kept, price.alias("estimated_price_eur"))
+
+    def holdout_errors(self, estimates: DataFrame) -> DataFrame:
+        """Set the median error of some estimates beside that of always guessing the median training price."""
+        actual = F.col("actual_price_eur")
+        return estimates.agg(
+            F.count("*").alias("holdout_vehicles"),
+            F.percentile_approx(F.abs(F.col("estimated_price_eur") - actual), 0.5).alias("median_error_eur"),
+            F.percentile_approx(F.abs(self.median - actual), 0.5).alias("baseline_median_error_eur"),
+        )
 
 
-def with_price_inputs(vehicles: DataFrame) -> DataFrame:
-    """Add the model's inputs to enriched vehicles."""
-    return derive(
-        vehicles,
-        **{name: f"coalesce({measure}, 0D)" for name, measure in _MEASURES.items()},
-        **{f"no_{name}": f"isnull({measure})" for name, measure in _MEASURES.items()},
-        tokens=f"array({', '.join(token(name, name) for name in _CATEGORIES)})",
-    )
+def price_inputs() -> list[Column]:
+    """Give the model's inputs for an enriched vehicle. Each measure is zero for an ordinary car."""
+    year = F.col("admission_year")
+    measures = [*map(log_size, _SIZES), F.when(year.between(*_PLAUSIBLE_YEARS), (year - _ORDINARY_YEAR) / 10)]
+    tokens = F.array(*(token(name, F.col(name)) for name in _CATEGORIES))
+    return [*(measure.alias(name) for measure, name in zip(measures, _MEASURES, strict=True)), tokens.alias("tokens")]
+
+
+def fit_prices(training: DataFrame) -> PriceModel | None:
+    """Fit the regression to rows with `price_inputs()` and a positive `actual_price_eur`; `None` without rows."""
+    price = F.col("actual_price_eur").cast("double")
+    lowest, median, highest = training.agg(F.min(price), F.percentile_approx(price, 0.5), F.max(price)).collect()[0]
+    if median is None:
+        return None
+    regression = LinearRegression(solver="normal", regParam=1e-3)
+    return PriceModel(regression.fit(_with_features(training).withColumn("label", F.ln(price))), lowest, median, highest)
 
 
 def estimate_missing_prices(vehicles: DataFrame, store: ModelStore) -> DataFrame:
@@ -66,42 +85,22 @@ def estimate_missing_prices(vehicles: DataFrame, store: ModelStore) -> DataFrame
 
     The store's report sets the holdout error beside that of always guessing the median training price.
     """
-    inputs = materialize(
-        with_price_inputs(with_row_role(vehicles, "catalogue_price_eur > 0", otherwise="missing")).selectExpr(
-            "licence_plate",
-            "row_role",
-            "if(row_role = 'missing', NULL, catalogue_price_eur) AS actual_price_eur",
-            *_NUMERIC_INPUTS,
-            "tokens",
-        )
-    )
-    training = derive(inputs.where(f"row_role = '{TRAIN}'"), price="double(actual_price_eur)", label="ln(price)")
-    wanted = inputs.where(f"row_role != '{TRAIN}'")
-    output = ("licence_plate", "row_role", "actual_price_eur", "estimated_price_eur")
-
-    prices = training.selectExpr("min(price)", "percentile_approx(price, 0.5)", "max(price)")
-    lowest, median, highest = prices.first()
-    if median is None:
-        return derive(wanted, estimated_price_eur="double(NULL)").select(*output)
-
-    regression = LinearRegression(solver="normal", regParam=1e-3).fit(_with_features(training))
-    model = PriceModel(regression, lowest, highest)
-    model.save(store)
-    estimates = model.estimate(wanted).select(*output)
-    store.report.replace(_holdout_errors(estimates, median))
+    price, role = F.col("catalogue_price_eur"), F.col("row_role")
+    actual = F.when(price > 0, price).alias("actual_price_eur")
+    inputs = materialize(vehicles.select("licence_plate", row_role(price > 0, "missing"), actual, *price_inputs()))
+    model, wanted = fit_prices(inputs.where(role == TRAIN)), inputs.where(role != TRAIN)
+    if model is None:
+        return wanted.drop(*_MEASURES, "tokens").withColumn("estimated_price_eur", F.lit(None).cast("double"))
+
+    estimates = model.estimate(wanted)
+    report = model.holdout_errors(estimates.where(role == HOLDOUT))
+    run_together(vehicles.sparkSession, [partial(model.save, store), partial(store.report.replace, report)])
     return estimates
 
 
 def _with_features(inputs: DataFrame) -> DataFrame:
-    hashed = HashingTF(inputCol="tokens", outputCol="categories", numFeatures=_CATEGORY_SLOTS).transform(inputs)
-    return VectorAssembler(inputCols=[*_NUMERIC_INPUTS, "categories"], outputCol="features").transform(hashed)
-
-
-def _holdout_errors(estimates: DataFrame, baseline: float) -> DataFrame:
-    return estimates.where(f"row_role = '{HOLDOUT}'").agg(
-        *named(
-            holdout_vehicles="count(*)",
-            median_error_eur="percentile_approx(abs(estimated_price_eur - actual_price_eur), 0.5)",
-            baseline_median_error_eur=f"percentile_approx(abs({literal(baseline)} - actual_price_eur), 0.5)",
-        )
-    )
+    """Assemble the inputs. A missing measure counts as an ordinary one, beside a flag that says so."""
+    flags = {f"no_{name}": F.isnull(name) for name in _MEASURES}
+    filled = inputs.withColumns(flags).fillna(0.0, list(_MEASURES))
+    hashed = HashingTF(inputCol="tokens", outputCol="categories", numFeatures=_CATEGORY_SLOTS).transform(filled)
+    return VectorAssembler(inputCols=[*_MEASURES, *flags, "categories"], outputCol="features").transform(hashed)

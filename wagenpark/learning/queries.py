@@ -5,12 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from wagenpark.learning import adoption_curve, powertrains, prices, segments
 from wagenpark.learning.store import ModelStore
 from wagenpark.models.fleet import Fleet
+from wagenpark.models.marts import reporting_years
 from wagenpark.storage.scratch import scratch_folder
 
 
 def bev_adoption_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each brand's S-shaped battery-electric adoption curve, and the share it projects for 2030."""
-    return adoption_curve.bev_adoption_curve(Fleet(spark, data_dir).reported)
+    fleet = Fleet(spark, data_dir)
+    return adoption_curve.bev_adoption_curve(fleet.reported, reporting_years(fleet.as_of))
 
 
 def estimate_missing_prices(spark: SparkSession, data_dir: str) -> DataFrame:

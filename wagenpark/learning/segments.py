@@ -4,10 +4,9 @@ from dataclasses import asdict, dataclass, replace
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wagenpark.functions.sql import derive, literal, named
 from wagenpark.learning.store import ModelStore
 from wagenpark.storage.scratch import materialize
 
@@ -16,7 +15,6 @@ SEGMENT_COUNT = 6
 
 # K-means runs on a grid with this many cells per standard deviation, each weighted by its vehicles.
 _CELLS_PER_DEVIATION = 10
-_AXES = ("_x0", "_x1", "_x2")
 
 
 @dataclass(frozen=True)
@@ -36,25 +34,20 @@ class SegmentModel:
         """Save this fit as the latest."""
         store.save(None, **asdict(self))
 
-    def with_points(self, vehicles: DataFrame) -> DataFrame:
-        """Add a vehicle's coordinates `_x0`, `_x1` and `_x2`; a size that never varies gives zero."""
-        scaled = (
-            f"(ln({column}) - {literal(mean)}) / {literal(deviation)}" if deviation else "0D"
+    def coordinates(self) -> list[Column]:
+        """Place a vehicle in the scaled space; a size that never varies gives zero."""
+        return [
+            (F.ln(column) - mean) / deviation if deviation else F.lit(0.0)
             for column, mean, deviation in zip(SIZE_COLUMNS, self.means, self.deviations, strict=True)
-        )
-        return derive(vehicles, **dict(zip(_AXES, scaled, strict=True)))
+        ]
 
-    def assign(self, vehicles: DataFrame) -> DataFrame:
-        """Add `segment`, the number of the nearest centre."""
-        distances = ", ".join(
-            " + ".join(f"pow({axis} - {literal(at)}, 2)" for axis, at in zip(_AXES, centre, strict=True))
-            for centre in self.centres
+    def segment(self) -> Column:
+        """Give the number of the centre nearest to a vehicle."""
+        point = self.coordinates()
+        distances = F.array(
+            *(sum((axis - at) ** 2 for axis, at in zip(point, centre, strict=True)) for centre in self.centres)
         )
-        return derive(
-            self.with_points(vehicles),
-            _distances=f"array({distances})",
-            segment="int(array_position(_distances, array_min(_distances))) - 1",
-        ).drop("_distances", *_AXES)
+        return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
 def fit_segments(measured: DataFrame, count: int = SEGMENT_COUNT, seed: int = 1) -> SegmentModel | None:
@@ -62,16 +55,16 @@ def fit_segments(measured: DataFrame, count: int = SEGMENT_COUNT, seed: int = 1)
 
     The fleet is read twice, for the scaling and for the grid. The iterations only see the occupied cells.
     """
-    statistics = (f"array({', '.join(f'{kind}(ln({c}))' for c in SIZE_COLUMNS)})" for kind in ("avg", "stddev_pop"))
-    means, deviations = measured.selectExpr(*statistics).first()
+    logs = [F.ln(column) for column in SIZE_COLUMNS]
+    means, deviations = measured.agg(F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))).collect()[0]
     if means[0] is None:
         return None
     scaling = SegmentModel(means, deviations, centres=[])
+    point = scaling.coordinates()
     cells = (
-        scaling.with_points(measured)
-        .groupBy(*(F.expr(f"floor({axis} * {_CELLS_PER_DEVIATION})") for axis in _AXES))
-        .agg(*named(vehicles="count(*)", centroid=f"array({', '.join(f'avg({axis})' for axis in _AXES)})"))
-        .select("vehicles", "centroid")
+        measured.groupBy(F.array(*(F.floor(axis * _CELLS_PER_DEVIATION) for axis in point)).alias("cell"))
+        .agg(F.count("*").alias("vehicles"), F.array(*map(F.avg, point)).alias("centroid"))
+        .drop("cell")
     )
     points = materialize(cells).withColumn("features", array_to_vector("centroid"))
     centres = KMeans(k=count, weightCol="vehicles", tol=0.01, seed=seed).fit(points).clusterCenters()
@@ -80,10 +73,10 @@ def fit_segments(measured: DataFrame, count: int = SEGMENT_COUNT, seed: int = 1)
 
 def vehicle_segments(vehicles: DataFrame, store: ModelStore) -> DataFrame:
     """Fit and store the segments, and give the segment of each vehicle with a weight, a power and a price."""
-    sized = vehicles.where(" AND ".join(f"{column} > 0" for column in SIZE_COLUMNS))
+    sized = vehicles.where("kerb_weight_kg > 0 AND net_max_power_kw > 0 AND catalogue_price_eur > 0")
     measured = materialize(sized.select("licence_plate", "powertrain_class", *SIZE_COLUMNS))
     model = fit_segments(measured)
-    if model is None:
-        return derive(measured, segment="int(NULL)").drop(*SIZE_COLUMNS)
-    model.save(store)
-    return model.assign(measured).drop(*SIZE_COLUMNS)
+    if model is not None:
+        model.save(store)
+    segment = F.lit(None).cast("int") if model is None else model.segment()
+    return measured.select("licence_plate", "powertrain_class", segment.alias("segment"))

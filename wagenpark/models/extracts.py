@@ -5,6 +5,7 @@ from datetime import UTC, datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 class Extract(NamedTuple):
@@ -17,12 +18,11 @@ class Extract(NamedTuple):
 
 def landed_extracts(raw: DataFrame, extract_runs: DataFrame | None = None) -> list[Extract]:
     """List the extracts in a raw table, oldest first. Runs that landed nothing are not among them."""
-    sizes = raw.groupBy("_extracted_at").count().selectExpr("_extracted_at", "count", "false AS is_full")
+    sightings = raw.select("_extracted_at", F.lit(False).alias("is_full"))
     if extract_runs is not None:
-        sizes = sizes.union(extract_runs.where("is_full").selectExpr("extracted_at", "0L", "true"))
-    found = [Extract(at.astimezone(UTC), row_count, is_full) for at, row_count, is_full in sizes.collect()]
-    full = set(full_extract_times(found))
-    return sorted(e._replace(is_full=e.extracted_at in full) for e in found if e.row_count)
+        sightings = sightings.union(extract_runs.where("is_full").select("extracted_at", "is_full"))
+    extracts = sightings.groupBy("_extracted_at").agg(F.count_if(~F.col("is_full")), F.bool_or("is_full")).collect()
+    return sorted(Extract(at.astimezone(UTC), row_count, is_full) for at, row_count, is_full in extracts if row_count)
 
 
 def full_extract_times(extracts: Iterable[Extract]) -> list[datetime]:

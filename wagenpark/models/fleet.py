@@ -38,10 +38,15 @@ class Fleet:
         """The landed body rows of all extracts."""
         return read_table(self.spark, self.data_dir, "raw_body")
 
+    @cached_property
+    def extract_runs(self) -> DataFrame:
+        """The extracts that were started, and whether each asked for every vehicle."""
+        return read_table(self.spark, self.data_dir, "extract_runs")
+
     @cached_property
     def extracts(self) -> list[Extract]:
         """The extracts that landed vehicles."""
-        return landed_extracts(self.raw_vehicles, read_table(self.spark, self.data_dir, "extract_runs"))
+        return landed_extracts(self.raw_vehicles, self.extract_runs)
 
     @cached_property
     def full_extracts(self) -> list[datetime]:
@@ -81,7 +86,7 @@ class Fleet:
     @cached_property
     def primary_body(self) -> DataFrame:
         """Each plate's primary body entry."""
-        return vehicles.primary_body(staging.typed_rows(self.raw_body, "body"))
+        return vehicles.primary_body(vehicles.body_entries(self.raw_body))
 
     @cached_property
     def vehicle_enriched(self) -> DataFrame:

@@ -6,13 +6,14 @@ It reads the raw table rather than staging, so it can advance before any model i
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from wagenpark.functions.keys import surrogate_key
-from wagenpark.functions.sql import derive, named, small_table
 from wagenpark.models.extracts import Extract, full_extract_times
-from wagenpark.models.staging import rows_per_extract, staged_columns
-from wagenpark.operators.versions import Versioning
+from wagenpark.models.staging import rows_per_extract, staged
+from wagenpark.operators.versions import NEW, RETURNED, TRANSITIONS, Versioning
+from wagenpark.sources.tables import small_table
 
 VEHICLE_STATE = Versioning(
     key="licence_plate",
@@ -21,15 +22,22 @@ VEHICLE_STATE = Versioning(
 # The brand is carried along for convenience; a change in it opens no version.
 STATE_COLUMNS = ("licence_plate", *VEHICLE_STATE.tracked, "brand")
 
+_REMOVED = "removed"
+
+
+def typed_states(rows: DataFrame) -> DataFrame:
+    """Turn raw vehicle rows, at most one per plate and extract, into observations of their state."""
+    return rows.select(*map(staged, STATE_COLUMNS), F.col("_extracted_at").alias("seen_at"))
+
 
 def state_observations(raw_vehicles: DataFrame) -> DataFrame:
     """Give each plate's typed state in every extract that holds it."""
-    return rows_per_extract(raw_vehicles).selectExpr(*staged_columns(STATE_COLUMNS), "_extracted_at AS seen_at")
+    return typed_states(rows_per_extract(raw_vehicles))
 
 
 def with_version_id(versions: DataFrame) -> DataFrame:
     """Identify each version by its plate and start, so that reruns give the same id."""
-    return derive(versions, version_id=surrogate_key("licence_plate", "unix_micros(valid_from)"))
+    return versions.withColumn("version_id", surrogate_key(F.col("licence_plate"), F.unix_micros("valid_from")))
 
 
 def vehicle_history(raw_vehicles: DataFrame, full_extracts: Sequence[datetime]) -> DataFrame:
@@ -39,17 +47,25 @@ def vehicle_history(raw_vehicles: DataFrame, full_extracts: Sequence[datetime])
 
 def run_summary(raw_vehicles: DataFrame, extracts: Sequence[Extract]) -> DataFrame:
     """Account for what each extract did to the history, and count the versions open after it."""
-    transitions = VEHICLE_STATE.transitions(state_observations(raw_vehicles), full_extract_times(extracts))
-    events = transitions.selectExpr("stack(2, seen_at, transition, removed_at, 'removed') AS (_extracted_at, event)")
+
+    def event(at: Column, kind: Column) -> Column:
+        return F.struct(at.alias("_extracted_at"), kind.alias("event"))
+
+    transition = F.col("transition")
+    # Every row of a plate knows when it finally left, so that is counted on its first row only.
+    removal = F.when(transition == NEW, F.col("left_at")).otherwise(F.col("absent_since"))
+    events = (
+        VEHICLE_STATE.transitions(state_observations(raw_vehicles), full_extract_times(extracts))
+        .select(F.inline(F.array(event(F.col("seen_at"), transition), event(removal, F.lit(_REMOVED)))))
+        .where("_extracted_at IS NOT NULL")
+    )
     # An extract in which no row has a plate causes no event, but is still accounted for.
-    runs = small_table(events.sparkSession, "_extracted_at timestamp_ltz", ([e.extracted_at] for e in extracts))
-    kinds = ("new", "returned", "changed", "unchanged", "removed")
+    runs = small_table(events.sparkSession, "_extracted_at timestamp_ltz", ([run.extracted_at] for run in extracts))
+    counts = {kind: F.count_if(F.col("event") == kind) for kind in (*TRANSITIONS, _REMOVED)}
+    growth = counts[NEW] + counts[RETURNED] - counts[_REMOVED]
     return (
-        events.where("_extracted_at IS NOT NULL")
-        .unionByName(runs, allowMissingColumns=True)
+        events.unionByName(runs, allowMissingColumns=True)
         .groupBy("_extracted_at")
-        .agg(*named(**{f"{kind}_plates": f"count_if(event = '{kind}')" for kind in kinds}))
-        .transform(
-            derive, open_versions="sum(new_plates + returned_plates - removed_plates) OVER (ORDER BY _extracted_at)"
-        )
+        .agg(*(count.alias(f"{kind}_plates") for kind, count in counts.items()), growth.alias("open_versions"))
+        .withColumn("open_versions", F.sum("open_versions").over(Window.orderBy("_extracted_at")))
     )

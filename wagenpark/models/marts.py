@@ -7,12 +7,13 @@ the vehicles and it spreads a dominant group over all its prices. Means and medi
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from wagenpark.functions.keys import surrogate_key
-from wagenpark.functions.measures import rounded_percent, rounded_ratio, tier
-from wagenpark.functions.sql import computed_once, derive, named
-from wagenpark.models.powertrain import IS_BEV
+from wagenpark.functions.measures import rounded_percent, rounded_ratio
+from wagenpark.functions.rules import tier
+from wagenpark.models.powertrain import is_bev
 from wagenpark.operators.median import exact_median
 from wagenpark.operators.shares import previous, with_rounded_share
 from wagenpark.settings import FIRST_YEAR
@@ -23,59 +24,62 @@ TIER_MINIMUMS = {"volume": 10_000, "mainstream": 1_000, "niche": 50}
 LOWEST_TIER = "marginal"
 BRAND_TIERS = (*TIER_MINIMUMS, LOWEST_TIER)
 
-# The vehicle columns that the brand dimension reads.
-BRAND_INPUTS = (
-    "brand",
-    "trade_name",
-    "first_nl_registration_date",
-    "catalogue_price_eur",
-    "co2_combined_gkm",
-    "powertrain_class",
-    "is_import",
-)
-
 YEAR_AND_CLASS = ("registration_year", "powertrain_class")
 
+_PRICE = "catalogue_price_eur"
 # Prices are in cents, so a band holds at most a million distinct ones.
 _PRICE_BAND_EUR = 10_000
 
 
-def in_reporting_years(registrations: DataFrame, as_of: date, first_year: int = FIRST_YEAR) -> DataFrame:
-    """Keep the vehicles first registered from `first_year` through the as-of year, as `registration_year`."""
-    years = derive(registrations, registration_year=computed_once("nl_registration_year"))
-    return years.where(f"registration_year BETWEEN {first_year} AND {as_of.year}")
+def reporting_years(as_of: date) -> range:
+    """Give the years that the reports cover: from the first year of the extracts through the as-of year."""
+    return range(FIRST_YEAR, as_of.year + 1)
+
+
+def is_reporting_year(year: Column, as_of: date) -> Column:
+    """Test for a year that the reports cover."""
+    # A list mentions the year once. With two bounds Spark would parse the date behind it again for each.
+    return year.isin(*reporting_years(as_of))
+
+
+def in_reporting_years(registrations: DataFrame, as_of: date) -> DataFrame:
+    """Keep the vehicles first registered in a year that the reports cover, as `registration_year`."""
+    year = F.col("nl_registration_year")
+    return registrations.where(is_reporting_year(year, as_of)).withColumn("registration_year", year)
 
 
 def brand_dimension(vehicles: DataFrame) -> DataFrame:
     """Describe each brand: size and tier, models, prices, emissions and battery-electric and import shares."""
+    measures = {
+        "vehicles": F.count("*"),
+        "bevs": F.count_if(is_bev()),
+        "imports": F.count_if("is_import"),
+        "earliest": F.min("first_nl_registration_date"),
+        "latest": F.max("first_nl_registration_date"),
+        **_mean_parts(_PRICE, "co2_combined_gkm"),
+    }
+    # The same pass also yields a cell per model. Those carry no measures, so that nothing counts twice.
+    is_price_cell = F.grouping("trade_name") == 1
     cells = materialize(
         vehicles.where("brand IS NOT NULL")
-        .groupBy("brand", "trade_name", "catalogue_price_eur")
-        .agg(
-            *named(
-                vehicles="count(*)",
-                bevs=f"count_if({IS_BEV})",
-                imports="count_if(is_import)",
-                earliest="min(first_nl_registration_date)",
-                latest="max(first_nl_registration_date)",
-                **_mean_parts("catalogue_price_eur", "co2_combined_gkm"),
-            )
-        )
+        .groupingSets([["brand", _PRICE], ["brand", "trade_name"]], "brand", _PRICE, "trade_name")
+        .agg(*(F.when(is_price_cell, measure).alias(name) for name, measure in measures.items()))
     )
+    total = F.sum("vehicles")
     brands = cells.groupBy("brand").agg(
-        *named(
-            total_vehicles="sum(vehicles)",
-            distinct_models="count(DISTINCT trade_name)",
-            first_seen_in_nl="min(earliest)",
-            last_seen_in_nl="max(latest)",
-            avg_catalogue_price_eur=_rounded_mean("catalogue_price_eur", 0),
-            avg_co2_gkm=_rounded_mean("co2_combined_gkm", 1),
-            bev_count="sum(bevs)",
-            imports="sum(imports)",
-        )
+        total.alias("total_vehicles"),
+        F.count("trade_name").alias("distinct_models"),
+        F.min("earliest").alias("first_seen_in_nl"),
+        F.max("latest").alias("last_seen_in_nl"),
+        _rounded_mean(_PRICE, 0).alias("avg_catalogue_price_eur"),
+        _rounded_mean("co2_combined_gkm", 1).alias("avg_co2_gkm"),
+        F.sum("bevs").alias("bev_count"),
+        rounded_percent(F.sum("bevs"), total).alias("bev_share_pct"),
+        rounded_percent(F.sum("imports"), total).alias("import_share_pct"),
+        brand_tier(total),
     )
-    return _with_median_price(brands, cells, ["brand"]).selectExpr(
-        f"{surrogate_key('brand')} AS brand_sk",
+    return with_median_price(brands, cells, ["brand"]).select(
+        surrogate_key(F.col("brand")).alias("brand_sk"),
         "brand",
         "total_vehicles",
         "distinct_models",
@@ -85,28 +89,32 @@ def brand_dimension(vehicles: DataFrame) -> DataFrame:
         "median_catalogue_price_eur",
         "avg_co2_gkm",
         "bev_count",
-        f"{rounded_percent('bev_count', 'total_vehicles')} AS bev_share_pct",
-        f"{rounded_percent('imports', 'total_vehicles')} AS import_share_pct",
-        f"{tier('total_vehicles', TIER_MINIMUMS, LOWEST_TIER)} AS brand_tier",
+        "bev_share_pct",
+        "import_share_pct",
+        "brand_tier",
     )
 
 
+def brand_tier(vehicles: Column) -> Column:
+    """Name the tier of a brand with so many vehicles."""
+    return tier(vehicles, TIER_MINIMUMS, LOWEST_TIER).alias("brand_tier")
+
+
 def electrification_mart(fact: DataFrame, as_of: date) -> DataFrame:
     """Give the powertrain mix per registration year, with emissions, prices, shares and their yearly change."""
+    measures = {"vehicles": F.count("*"), **_mean_parts("co2_combined_gkm", "electric_range_km", "net_max_power_kw")}
     cells = materialize(
         in_reporting_years(fact, as_of)
-        .groupBy(*YEAR_AND_CLASS, "catalogue_price_eur")
-        .agg(*named(vehicles="count(*)", **_mean_parts("co2_combined_gkm", "electric_range_km", "net_max_power_kw")))
+        .groupBy(*YEAR_AND_CLASS, _PRICE)
+        .agg(*(measure.alias(name) for name, measure in measures.items()))
     )
     classes = cells.groupBy(*YEAR_AND_CLASS).agg(
-        *named(
-            vehicles="sum(vehicles)",
-            avg_co2_gkm=_rounded_mean("co2_combined_gkm", 1),
-            avg_electric_range_km=_rounded_mean("electric_range_km", 0),
-            avg_power_kw=_rounded_mean("net_max_power_kw", 1),
-        )
+        F.sum("vehicles").alias("vehicles"),
+        _rounded_mean("co2_combined_gkm", 1).alias("avg_co2_gkm"),
+        _rounded_mean("electric_range_km", 0).alias("avg_electric_range_km"),
+        _rounded_mean("net_max_power_kw", 1).alias("avg_power_kw"),
     )
-    return _with_median_price(_with_yearly_shares(classes), cells, YEAR_AND_CLASS).selectExpr(
+    return with_median_price(_with_yearly_shares(classes), cells, YEAR_AND_CLASS).select(
         *YEAR_AND_CLASS,
         "vehicles",
         "avg_co2_gkm",
@@ -121,26 +129,28 @@ def electrification_mart(fact: DataFrame, as_of: date) -> DataFrame:
 
 def yearly_shares(fact: DataFrame, as_of: date) -> DataFrame:
     """Give the counts and shares of the electrification mart, without the cost of its means and medians."""
-    classes = in_reporting_years(fact, as_of).groupBy(*YEAR_AND_CLASS).agg(*named(vehicles="count(*)"))
+    classes = in_reporting_years(fact, as_of).groupBy(*YEAR_AND_CLASS).agg(F.count("*").alias("vehicles"))
     return _with_yearly_shares(classes)
 
 
+def with_median_price(summary: DataFrame, cells: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Add each group's exact median price in whole euros, from stored cells that count its `vehicles` per price."""
+    medians = exact_median(cells, groups, _PRICE, "vehicles", _PRICE_BAND_EUR)
+    whole_euros = F.round("median").cast("double").alias("median_catalogue_price_eur")
+    return summary.join(medians.select(*groups, whole_euros), list(groups), "left")
+
+
 def _with_yearly_shares(classes: DataFrame) -> DataFrame:
     """Add each class's share of its year. The change is taken between rounded shares, as readers see them."""
     shares = with_rounded_share(classes, "vehicles", ["registration_year"], "year_total_vehicles", "share_of_year_pct")
     last_share = previous("share_of_year_pct", "registration_year", ["powertrain_class"])
-    return derive(shares, share_change_pp=f"round(share_of_year_pct - {last_share}, 2)")
-
-
-def _with_median_price(summary: DataFrame, cells: DataFrame, groups: Sequence[str]) -> DataFrame:
-    medians = exact_median(cells, groups, "catalogue_price_eur", "vehicles", _PRICE_BAND_EUR)
-    whole_euros = medians.selectExpr(*groups, "double(round(median)) AS median_catalogue_price_eur")
-    return summary.join(whole_euros, list(groups), "left")
+    return shares.withColumn("share_change_pp", F.round(F.col("share_of_year_pct") - last_share, 2))
 
 
-def _mean_parts(*columns: str) -> dict[str, str]:
-    return {f"{column}_{part}": f"{part}({column})" for column in columns for part in ("sum", "count")}
+def _mean_parts(*columns: str) -> dict[str, Column]:
+    sums = {f"{column}_sum": F.sum(column) for column in columns}
+    return sums | {f"{column}_count": F.count(column) for column in columns}
 
 
-def _rounded_mean(column: str, decimals: int) -> str:
-    return rounded_ratio(f"sum({column}_sum)", f"sum({column}_count)", decimals)
+def _rounded_mean(column: str, decimals: int) -> Column:
+    return rounded_ratio(F.sum(f"{column}_sum"), F.sum(f"{column}_count"), decimals)

@@ -1,9 +1,11 @@
 """Fuel rows collapsed to one per plate, so that a join cannot count a hybrid twice, and the class they imply."""
 
-from pyspark.sql import DataFrame
+from functools import cache
 
-from wagenpark.functions.sql import derive, first_match, named, one_of
-from wagenpark.models.staging import FUEL_COLUMNS, NAMES_A_FUEL, rows_per_extract, staged_value
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from wagenpark.models.staging import names_a_fuel, rows_per_extract, staged
 from wagenpark.operators.joins import join_large
 from wagenpark.sources.schemas import SEQUENCE_FIELDS
 
@@ -15,7 +17,6 @@ KNOWN_FUELS = (ELECTRICITY, HYDROGEN, *COMBUSTION_FUELS)
 
 # The powertrain classes: battery-electric, hybrid, fuel-cell, combustion and unknown.
 POWERTRAIN_CLASSES = BEV, HYBRID, FCEV, ICE, UNKNOWN = "BEV", "Hybrid / PHEV", "FCEV", "ICE", "Unknown"
-IS_BEV = f"powertrain_class = '{BEV}'"
 
 # Each of these takes its greatest value over a plate's fuels, independently of the others.
 _GREATEST = (
@@ -28,36 +29,53 @@ _GREATEST = (
     "hybrid_class",
 )
 
-# Aggregates over a plate's staged fuel rows. Each flag is null if no row names a fuel.
-_HAS_HYDROGEN = f"bool_or(fuel_type = '{HYDROGEN}')"
-_HAS_ELECTRIC = f"bool_or(fuel_type = '{ELECTRICITY}')"
-_HAS_COMBUSTION = f"bool_or({one_of('fuel_type', COMBUSTION_FUELS)})"
-
-# A fuel-cell car also has an electric entry, so hydrogen has to be looked at first.
-POWERTRAIN_CLASS = first_match(
-    [
-        (_HAS_HYDROGEN, FCEV),
-        (f"{_HAS_ELECTRIC} AND {_HAS_COMBUSTION}", HYBRID),
-        (_HAS_ELECTRIC, BEV),
-        (_HAS_COMBUSTION, ICE),
-    ],
-    otherwise=UNKNOWN,
-)
+
+def is_bev() -> Column:
+    """Test whether a classified vehicle is battery-electric."""
+    return F.col("powertrain_class") == BEV
+
+
+def runs_on(*fuels: str) -> Column:
+    """Aggregate a plate's staged fuel rows to whether any is one of `fuels`; null if none names a fuel."""
+    return F.bool_or(F.col("fuel_type").isin(*fuels))
+
+
+def powertrain_class() -> Column:
+    """Aggregate a plate's staged fuel rows to its class."""
+    electric, combustion = runs_on(ELECTRICITY), runs_on(*COMBUSTION_FUELS)
+    # A fuel-cell car also has an electric entry, so hydrogen has to be looked at first.
+    return (
+        F.when(runs_on(HYDROGEN), FCEV)
+        .when(electric & combustion, HYBRID)
+        .when(electric, BEV)
+        .when(combustion, ICE)
+        .otherwise(UNKNOWN)
+        .alias("powertrain_class")
+    )
 
 
 def fuel_by_vehicle(staged_fuel: DataFrame, *also_by: str) -> DataFrame:
-    """Collapse staged fuel rows to one per plate in a single aggregation, and classify the powertrain."""
-    fuels = "collect_set(fuel_type)"
-    return staged_fuel.groupBy("licence_plate", *also_by).agg(
-        *named(
-            fuel_combination=f"nullif(array_join(sort_array({fuels}), '+'), '')",
-            distinct_fuel_count=f"nullif(bigint(size({fuels})), 0)",
-            fuel_row_count="count(*)",
-            **{column: f"max({column})" for column in _GREATEST},
-            has_electric=_HAS_ELECTRIC,
-            has_combustion=_HAS_COMBUSTION,
-            powertrain_class=POWERTRAIN_CLASS,
-        )
+    """Collapse staged fuel rows to one per plate, and classify the powertrain.
+
+    Staging leaves the rows sorted by plate. A window gathers the set of fuels in that order, whereas the same
+    set among the aggregates would make Spark sort the rows twice more.
+    """
+    keys = ("licence_plate", *also_by)
+    fuels = F.sort_array(F.collect_set("fuel_type").over(Window.partitionBy(*keys)))
+    return staged_fuel.withColumn("_fuels", fuels).groupBy(*keys).agg(*_collapsed_columns())
+
+
+@cache
+def _collapsed_columns() -> tuple[Column, ...]:
+    fuels = F.col("_fuels")
+    return (
+        F.nullif(F.max(F.array_join(fuels, "+")), F.lit("")).alias("fuel_combination"),
+        F.nullifzero(F.max(F.size(fuels))).cast("bigint").alias("distinct_fuel_count"),
+        F.count("*").alias("fuel_row_count"),
+        *(F.max(column).alias(column) for column in _GREATEST),
+        runs_on(ELECTRICITY).alias("has_electric"),
+        runs_on(*COMBUSTION_FUELS).alias("has_combustion"),
+        powertrain_class(),
     )
 
 
@@ -67,9 +85,10 @@ def fuel_timeline(raw_fuel: DataFrame) -> DataFrame:
     An extract whose entries all lack a description still gives a row, of unknown class: it replaces what
     was known before.
     """
-    values = (f"if({NAMES_A_FUEL}, {staged_value(column)}, NULL) AS {column}" for column in FUEL_COLUMNS)
-    entries = rows_per_extract(raw_fuel, SEQUENCE_FIELDS["fuel"]).selectExpr(
-        "kenteken AS licence_plate", "_extracted_at", *values
+    described = names_a_fuel()
+    values = (F.when(described, staged(column)).alias(column) for column in _GREATEST)
+    entries = rows_per_extract(raw_fuel, SEQUENCE_FIELDS["fuel"]).select(
+        staged("licence_plate"), "_extracted_at", staged("fuel_type"), *values
     )
     # One shuffle by plate serves this aggregation as well as the windows and joins that follow it.
     return fuel_by_vehicle(entries.repartition("licence_plate"), "_extracted_at").drop("fuel_row_count")
@@ -87,16 +106,16 @@ def with_default_class(vehicles: DataFrame) -> DataFrame:
 
 def reclassifications(raw_fuel: DataFrame) -> DataFrame:
     """List each extract in which a plate's set of fuels differs from its extract before."""
-    earlier = "lag(struct(fuel_combination, powertrain_class)) OVER (PARTITION BY licence_plate ORDER BY _extracted_at)"
+    by_extract = Window.partitionBy("licence_plate").orderBy("_extracted_at")
     return (
-        derive(fuel_timeline(raw_fuel), earlier=earlier)
-        .where("earlier IS NOT NULL AND NOT earlier.fuel_combination <=> fuel_combination")
-        .selectExpr(
+        fuel_timeline(raw_fuel)
+        .select(
             "licence_plate",
-            "_extracted_at AS changed_at",
-            "earlier.fuel_combination AS old_combination",
-            "fuel_combination AS new_combination",
-            "earlier.powertrain_class AS old_class",
-            "powertrain_class AS new_class",
+            F.col("_extracted_at").alias("changed_at"),
+            F.lag("fuel_combination").over(by_extract).alias("old_combination"),
+            F.col("fuel_combination").alias("new_combination"),
+            F.lag("powertrain_class").over(by_extract).alias("old_class"),
+            F.col("powertrain_class").alias("new_class"),
         )
+        .where("old_class IS NOT NULL AND old_combination IS DISTINCT FROM new_combination")
     )

@@ -3,11 +3,12 @@
 Rows are picked before they are typed, so superseded rows are never parsed.
 """
 
-from collections.abc import Callable, Iterable
-from functools import partial
+from collections.abc import Callable, Mapping
+from functools import cache, partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from wagenpark.functions.cleaning import (
     clean_text,
@@ -17,12 +18,10 @@ from wagenpark.functions.cleaning import (
     parse_integer,
     sentence_text,
     upper_text,
-    verbatim,
 )
-from wagenpark.functions.sql import derive
 from wagenpark.operators.joins import join_large
 from wagenpark.operators.latest import first_per_key, latest_delivery
-from wagenpark.sources.schemas import SEQUENCE_FIELDS
+from wagenpark.sources.schemas import DATASETS, SEQUENCE_FIELDS
 
 parse_price = partial(parse_decimal, precision=12, scale=2)
 parse_measurement = partial(parse_decimal, precision=10, scale=2)
@@ -33,7 +32,7 @@ class Staged(NamedTuple):
     """Where a staged column comes from: a raw field and the rule that converts it."""
 
     field: str
-    convert: Callable[[str], str]
+    convert: Callable[[Column], Column]
 
 
 VEHICLE_COLUMNS = {
@@ -75,10 +74,7 @@ BODY_COLUMNS = {
 DATASET_COLUMNS = {"vehicles": VEHICLE_COLUMNS, "fuel": FUEL_COLUMNS, "body": BODY_COLUMNS}
 
 # The plate is the key that links the tables, so it stays exactly as delivered.
-_ALL_COLUMNS = {"licence_plate": Staged("kenteken", verbatim)} | VEHICLE_COLUMNS | FUEL_COLUMNS | BODY_COLUMNS
-
-NEWEST_FIRST = ("_extracted_at DESC", "row_id DESC")
-NAMES_A_FUEL = "brandstof_omschrijving IS NOT NULL"
+_ALL_COLUMNS = {"licence_plate": Staged("kenteken", lambda plate: plate)} | VEHICLE_COLUMNS | FUEL_COLUMNS | BODY_COLUMNS
 
 
 def raw_field(column: str) -> str:
@@ -86,15 +82,26 @@ def raw_field(column: str) -> str:
     return _ALL_COLUMNS[column].field
 
 
-def staged_value(column: str) -> str:
-    """Give the expression that computes a staged column from a raw row."""
+@cache
+def staged(column: str) -> Column:
+    """Compute a staged column, under its name, from a raw row."""
     field, convert = _ALL_COLUMNS[column]
-    return convert(field)
+    return convert(F.col(field)).alias(column)
+
+
+def newest_first() -> list[Column]:
+    """Order a plate's raw rows by extract and, within an extract, by landing number, latest first."""
+    return [F.desc("_extracted_at"), F.desc("row_id")]
+
 
+def names_a_fuel() -> Column:
+    """Test whether a raw fuel row has a description, even a blank one. Staging leaves the others out."""
+    return F.isnotnull(raw_field("fuel_type"))
 
-def staged_columns(columns: Iterable[str]) -> list[str]:
-    """Select staged columns from a raw row."""
-    return [f"{staged_value(column)} AS {column}" for column in columns]
+
+def is_dated() -> Column:
+    """Test whether a raw vehicle row has a readable first registration date."""
+    return F.isnotnull(staged("first_nl_registration_date"))
 
 
 def with_plate(raw: DataFrame) -> DataFrame:
@@ -104,18 +111,27 @@ def with_plate(raw: DataFrame) -> DataFrame:
 
 def registered_plates(raw_vehicles: DataFrame) -> DataFrame:
     """List every plate that was ever landed, without the cost of picking its latest row."""
-    return with_plate(raw_vehicles).selectExpr("kenteken AS licence_plate").distinct()
+    return with_plate(raw_vehicles).select(staged("licence_plate")).distinct()
+
+
+def first_sightings(raw: Mapping[str, DataFrame]) -> DataFrame:
+    """List every plate of the three raw tables, with the time of its first extract in each dataset, or null."""
+    sightings = (
+        with_plate(raw[f"raw_{dataset}"]).select("kenteken", F.col("_extracted_at").alias(dataset)) for dataset in DATASETS
+    )
+    together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), sightings)
+    return together.groupBy("kenteken").agg(*(F.min(dataset).alias(dataset) for dataset in DATASETS))
 
 
 def with_landed_flag(vehicles: DataFrame, raw_rows: DataFrame, flag: str) -> DataFrame:
     """Add a column `flag` that tells whether the vehicle's plate occurs among some raw rows."""
-    landed = derive(registered_plates(raw_rows), **{flag: "true"})
+    landed = registered_plates(raw_rows).withColumn(flag, F.lit(True))
     return join_large(vehicles, landed, "licence_plate").fillna({flag: False})
 
 
 def current_vehicle_rows(raw_vehicles: DataFrame) -> DataFrame:
     """Keep each plate's latest raw row, verbatim."""
-    return first_per_key(with_plate(raw_vehicles), ["kenteken"], NEWEST_FIRST)
+    return first_per_key(with_plate(raw_vehicles), ["kenteken"], newest_first())
 
 
 def current_entry_rows(raw: DataFrame, dataset: str) -> DataFrame:
@@ -125,7 +141,7 @@ def current_entry_rows(raw: DataFrame, dataset: str) -> DataFrame:
 
 def rows_per_extract(raw: DataFrame, *entry: str) -> DataFrame:
     """Keep the last landed row of each plate, or each `entry` of a plate, in every extract."""
-    return first_per_key(with_plate(raw), ["kenteken", "_extracted_at", *entry], ["row_id DESC"])
+    return first_per_key(with_plate(raw), ["kenteken", "_extracted_at", *entry], [F.desc("row_id")])
 
 
 def stage_vehicles(raw_vehicles: DataFrame) -> DataFrame:
@@ -135,7 +151,7 @@ def stage_vehicles(raw_vehicles: DataFrame) -> DataFrame:
 
 def stage_fuel(raw_fuel: DataFrame) -> DataFrame:
     """Give one typed row per plate and current fuel entry; entries without a description are left out."""
-    return typed_rows(current_entry_rows(raw_fuel, "fuel").where(NAMES_A_FUEL), "fuel")
+    return typed_rows(current_entry_rows(raw_fuel, "fuel").where(names_a_fuel()), "fuel")
 
 
 def stage_body(raw_body: DataFrame) -> DataFrame:
@@ -144,6 +160,5 @@ def stage_body(raw_body: DataFrame) -> DataFrame:
 
 
 def typed_rows(raw: DataFrame, dataset: str) -> DataFrame:
-    """Type every raw row of a dataset that has a plate, keeping its landing number and extract time."""
-    columns = staged_columns(["licence_plate", *DATASET_COLUMNS[dataset]])
-    return with_plate(raw).selectExpr("row_id", *columns, "_extracted_at")
+    """Type the raw rows of a dataset, keeping their landing number and extract time."""
+    return raw.select("row_id", staged("licence_plate"), *map(staged, DATASET_COLUMNS[dataset]), "_extracted_at")

@@ -1,34 +1,30 @@
 """One wide row per vehicle, and the registration fact that is cut from it."""
 
-from datetime import date, datetime
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from wagenpark.functions.keys import surrogate_key
-from wagenpark.functions.sql import derive, literal
 from wagenpark.models.powertrain import fuel_by_vehicle, fuel_timeline, with_default_class, with_fuels
 from wagenpark.models.staging import (
     BODY_COLUMNS,
-    NEWEST_FIRST,
+    is_dated,
+    newest_first,
     rows_per_extract,
     stage_fuel,
     stage_vehicles,
-    staged_value,
     typed_rows,
+    with_plate,
 )
-from wagenpark.operators.incremental import KeySet, above
 from wagenpark.operators.joins import join_as_of, join_large
 from wagenpark.operators.latest import first_per_key
 
 # A first domestic registration later than this after first admission marks a used import.
 IMPORT_LAG_DAYS = 60
-REGISTRATION_LAG_DAYS = "datediff(first_nl_registration_date, first_admission_date)"
 
-# These compare staged indicators, which are in upper case.
-IS_EXPORTED = "export_indicator = 'JA'"
-IS_UNINSURED = "insured_indicator = 'NEE'"
-
-RAW_ROW_IS_DATED = f"{staged_value('first_nl_registration_date')} IS NOT NULL"
+# The register's yes and no, as staging spells them.
+YES, NO = "JA", "NEE"
 
 ENRICHED_COLUMNS = (
     "licence_plate",
@@ -92,77 +88,81 @@ FACT_COLUMNS = (
     "_extracted_at",
 )
 
-_PRIMARY_FIRST = ("body_sequence NULLS LAST", "row_id DESC")
 
+def registration_lag_days() -> Column:
+    """Count the days from a vehicle's first admission anywhere to its first domestic registration."""
+    return F.datediff("first_nl_registration_date", "first_admission_date")
 
-def primary_body(body_entries: DataFrame) -> DataFrame:
-    """Pick each plate's entry with the lowest sequence number from its latest extract.
 
-    The entries only need to be typed, not staged, so reading from the raw table takes one shuffle.
-    """
-    primary = first_per_key(body_entries, ["licence_plate"], ["_extracted_at DESC", *_PRIMARY_FIRST])
+def body_entries(raw_body: DataFrame) -> DataFrame:
+    """Type the body rows of all extracts. Picking a primary entry from these takes a shuffle less than staging."""
+    return typed_rows(with_plate(raw_body), "body")
+
+
+def primary_body(entries: DataFrame) -> DataFrame:
+    """Pick each plate's entry with the lowest sequence number from its latest extract."""
+    primary = first_per_key(entries, ["licence_plate"], [F.desc("_extracted_at"), *_primary_first()])
     return primary.select("licence_plate", *BODY_COLUMNS)
 
 
 def body_timeline(raw_body: DataFrame) -> DataFrame:
     """Pick each plate's primary body entry in every single extract."""
-    entries = typed_rows(raw_body, "body")
-    return first_per_key(entries, ["licence_plate", "_extracted_at"], _PRIMARY_FIRST).drop("row_id")
+    return first_per_key(body_entries(raw_body), ["licence_plate", "_extracted_at"], _primary_first()).drop("row_id")
 
 
 def with_years_and_flags(vehicles: DataFrame, as_of: date) -> DataFrame:
     """Derive years and flags from staged columns. A flag is null, not false, where its input is missing."""
-    return derive(
-        vehicles,
-        nl_registration_year="year(first_nl_registration_date)",
-        admission_year="year(first_admission_date)",
-        is_import=f"{REGISTRATION_LAG_DAYS} > {IMPORT_LAG_DAYS}",
-        apk_expired=f"apk_expiry_date < {literal(as_of)}",
-        is_exported=IS_EXPORTED,
+    return vehicles.withColumns(
+        {
+            "nl_registration_year": F.year("first_nl_registration_date"),
+            "admission_year": F.year("first_admission_date"),
+            "is_import": registration_lag_days() > IMPORT_LAG_DAYS,
+            "apk_expired": F.col("apk_expiry_date") < as_of,
+            "is_exported": F.col("export_indicator") == YES,
+        }
     )
 
 
 def vehicle_enriched(vehicles: DataFrame, fuels: DataFrame, bodies: DataFrame, as_of: date) -> DataFrame:
     """Join each staged vehicle to its collapsed fuels and primary body; no vehicle is lost or repeated."""
     joined = join_large(with_fuels(vehicles, fuels), bodies, "licence_plate")
-    return with_years_and_flags(joined, as_of).selectExpr(*ENRICHED_COLUMNS)
+    return with_years_and_flags(joined, as_of).select(*ENRICHED_COLUMNS)
 
 
 def registrations(vehicles: DataFrame, as_of: date) -> DataFrame:
     """Keep the vehicles with a first registration date, and add their key, month and age in calendar years."""
-    return derive(
-        vehicles.where("first_nl_registration_date IS NOT NULL"),
-        vehicle_sk=surrogate_key("licence_plate"),
-        nl_registration_month="trunc(first_nl_registration_date, 'month')",
-        vehicle_age_years=f"{as_of.year} - nl_registration_year",
+    return vehicles.where("first_nl_registration_date IS NOT NULL").withColumns(
+        {
+            "vehicle_sk": surrogate_key(F.col("licence_plate")),
+            "nl_registration_month": F.trunc("first_nl_registration_date", "month"),
+            "vehicle_age_years": as_of.year - F.col("nl_registration_year"),
+        }
     )
 
 
 def registration_fact(enriched: DataFrame, as_of: date) -> DataFrame:
     """Give the central fact: one row per dated vehicle."""
-    return registrations(enriched, as_of).selectExpr(*FACT_COLUMNS)
+    return registrations(enriched, as_of).select(*FACT_COLUMNS)
 
 
 def current_facts(raw_vehicles: DataFrame, raw_fuel: DataFrame, raw_body: DataFrame, as_of: date) -> DataFrame:
     """Give the fact of a full refresh, straight from the raw tables."""
-    fuels = fuel_by_vehicle(stage_fuel(raw_fuel))
-    bodies = primary_body(typed_rows(raw_body, "body"))
+    fuels, bodies = fuel_by_vehicle(stage_fuel(raw_fuel)), primary_body(body_entries(raw_body))
     return registration_fact(vehicle_enriched(stage_vehicles(raw_vehicles), fuels, bodies, as_of), as_of)
 
 
-def facts_as_landed(
-    raw_vehicles: DataFrame, raw_fuel: DataFrame, raw_body: DataFrame, as_of: date, after: datetime | None = None
-) -> DataFrame:
-    """Give the fact rows that remain if each extract later than `after` is upserted as soon as it lands.
+def facts_as_landed(raw_vehicles: DataFrame, raw_fuel: DataFrame, raw_body: DataFrame, as_of: date) -> DataFrame:
+    """Give the fact rows that remain if each extract of `raw_vehicles` is upserted as soon as it lands.
 
     Every such upsert stores the extract's dated vehicles with the fuel and body known by then. So a plate
     ends up with its last dated row, joined as of that row's time, and any backlog takes a single pass.
     """
-    if after is not None:
-        raw_vehicles = raw_vehicles.where(above("_extracted_at", after))
-        raw_fuel, raw_body = map(KeySet(raw_vehicles, "kenteken").rows_in, (raw_fuel, raw_body))
-    last_dated = first_per_key(rows_per_extract(raw_vehicles).where(RAW_ROW_IS_DATED), ["kenteken"], NEWEST_FIRST)
+    last_dated = first_per_key(rows_per_extract(raw_vehicles).where(is_dated()), ["kenteken"], newest_first())
     vehicles = typed_rows(last_dated, "vehicles")
     for timeline in (fuel_timeline(raw_fuel), body_timeline(raw_body)):
         vehicles = join_as_of(vehicles, timeline, "licence_plate", "_extracted_at")
     return registration_fact(with_years_and_flags(with_default_class(vehicles), as_of), as_of)
+
+
+def _primary_first() -> list[Column]:
+    return [F.asc_nulls_last("body_sequence"), F.desc("row_id")]

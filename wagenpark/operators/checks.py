@@ -1,11 +1,13 @@
 """Declarative data tests. All tests of a table are counted in one scan of it."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from wagenpark.functions.sql import Value, derive, literal, named, one_of
+from wagenpark.functions.measures import sum_or_zero
 from wagenpark.storage.scratch import materialize
 
 PASS, WARN, ERROR = "pass", "warn", "error"
@@ -17,11 +19,14 @@ class DataTestError(Exception):
 
 @dataclass(frozen=True)
 class Check:
-    """A test that fails for each row where `fails` is true or, with `group_by`, for each such group."""
+    """A test that fails for each row where `fails()` is true or, with `group_by`, for each such group.
+
+    The condition is built when it is needed, so that tests can be declared before there is a Spark session.
+    """
 
     kind: str
     subject: str
-    fails: str
+    fails: Callable[[], Column]
     group_by: tuple[str, ...] = ()
     severity: str = ERROR
 
@@ -29,27 +34,38 @@ class Check:
         """Give the same test as one that is reported but blocks nothing."""
         return replace(self, severity=WARN)
 
+    def status(self, failures: int) -> str:
+        """Give the outcome of the test for a number of failures."""
+        return self.severity if failures else PASS
+
     def failing_rows(self, rows: DataFrame) -> DataFrame:
         """Give the rows that fail, or the failing groups with their `row_count`."""
         if not self.group_by:
-            return rows.where(self.fails)
-        groups = rows.groupBy(*self.group_by).agg(*named(row_count="count(*)", _fails=self.fails))
+            return rows.where(self.fails())
+        groups = rows.groupBy(*self.group_by).agg(F.count("*").alias("row_count"), self.fails().alias("_fails"))
         return groups.where("_fails").drop("_fails")
 
 
+class Tally(NamedTuple):
+    """The size of a tested table, and the failures of each of its tests."""
+
+    row_count: int
+    failures: dict[Check, int]
+
+
 def not_null(column: str) -> Check:
     """Fail for each row without a value."""
-    return Check("not_null", column, f"{column} IS NULL")
+    return Check("not_null", column, lambda: F.isnull(column))
 
 
 def unique(column: str, within: Sequence[str] = ()) -> Check:
     """Fail for each value that comes more than once in the table, or in one group of `within`. Nulls pass."""
-    return Check("unique", column, f"count({column}) > 1", (*within, column))
+    return Check("unique", column, lambda: F.count(column) > 1, (*within, column))
 
 
 def unique_combination(*columns: str) -> Check:
     """Fail for each combination of values that comes more than once; nulls are alike."""
-    return Check("unique_combination", "+".join(columns), "count(*) > 1", columns)
+    return Check("unique_combination", "+".join(columns), lambda: F.count("*") > 1, columns)
 
 
 def primary_key(column: str) -> tuple[Check, Check]:
@@ -57,79 +73,69 @@ def primary_key(column: str) -> tuple[Check, Check]:
     return unique(column), not_null(column)
 
 
-def accepted_values(column: str, values: Iterable[Value]) -> Check:
+def accepted_values(column: str, values: Sequence[Any]) -> Check:
     """Fail for each distinct value outside the list. Nulls pass."""
-    return Check("accepted_values", column, f"bool_or(NOT {one_of(column, values)})", (column,))
+    return Check("accepted_values", column, lambda: F.bool_or(~F.col(column).isin(*values)), (column,))
 
 
-def accepted_range(column: str, low: Value, high: Value) -> Check:
+def accepted_range(column: str, low: Any, high: Any) -> Check:
     """Fail for each row outside the inclusive bounds. Nulls pass."""
-    return Check("accepted_range", column, f"({column} < {literal(low)} OR {column} > {literal(high)})")
+    return Check("accepted_range", column, lambda: ~F.col(column).between(low, high))
 
 
-def share_total(column: str) -> str:
+def share_total(column: str) -> Column:
     """Sum percentages of two decimals exactly, so that a total on the edge of a tolerance stays inside."""
-    return f"sum(CAST({column} AS decimal(18, 2)))"
+    return sum_or_zero(F.col(column).cast("decimal(18, 2)"))
 
 
 def share_sum(column: str, per: str, tolerance: float) -> Check:
     """Fail for each group whose percentages are further than `tolerance` from adding up to 100."""
-    return Check("share_sum", column, f"abs(coalesce({share_total(column)}, 0) - 100) > {tolerance}", (per,))
+    return Check("share_sum", column, lambda: F.abs(share_total(column) - 100) > tolerance, (per,))
 
 
-def run_checks(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """Give one row per check: test, subject, severity, failures, status and the table's row_count.
+def run_checks(rows: DataFrame, checks: Sequence[Check]) -> Tally:
+    """Count the rows of a table and the failures of all its tests.
 
     Each distinct grouping is one grouping set of a single aggregation. Tests of single rows are counted
     within the first set, which costs nothing more.
     """
     groupings = list(dict.fromkeys(frozenset(check.group_by) for check in checks if check.group_by)) or [frozenset()]
     keys = sorted(frozenset.union(*groupings))
-    set_ids = {g: sum(1 << bit for bit, key in enumerate(reversed(keys)) if key not in g) for g in groupings}
-    if len(groupings) == 1:
-        grouped, set_id = rows.groupBy(*keys), "0"
-    else:
-        grouped, set_id = rows.groupingSets([sorted(g) for g in groupings], *keys), "grouping_id()"
-
-    per_group = {"row_count": "count(*)"}
-    counted_in = {"row_count": groupings[0]}
-    for n, check in enumerate(checks):
-        per_group[f"_failures_{n}"] = f"int({check.fails})" if check.group_by else f"count_if({check.fails})"
-        counted_in[f"_failures_{n}"] = frozenset(check.group_by) or groupings[0]
-    totals = {name: f"coalesce(sum(if(_set = {set_ids[g]}, {name}, 0)), 0)" for name, g in counted_in.items()}
-
-    results = ", ".join(
-        f"{literal(check.kind)}, {literal(check.subject)}, {literal(check.severity)}, _failures_{n}"
-        for n, check in enumerate(checks)
-    )
-    return (
-        grouped.agg(*named(_set=set_id, **per_group))
-        .agg(*named(**totals))
-        .selectExpr(f"stack({len(checks)}, {results}) AS (test, subject, severity, failures)", "row_count")
-        .transform(derive, status=f"if(failures = 0, '{PASS}', severity)")
-        .select("test", "subject", "severity", "failures", "status", "row_count")
-    )
+    several = len(groupings) > 1
+    grouped = rows.groupingSets([sorted(grouping) for grouping in groupings], *keys) if several else rows.groupBy(*keys)
+
+    def within(grouping: frozenset[str], count: Column) -> Column:
+        set_id = sum(1 << bit for bit, key in enumerate(reversed(keys)) if key not in grouping)
+        return F.when(F.grouping_id() == set_id, count) if several else count
+
+    def failures(check: Check) -> Column:
+        if check.group_by:
+            return within(frozenset(check.group_by), check.fails().cast("int"))
+        return within(groupings[0], F.count_if(check.fails()))
+
+    counts = [within(groupings[0], F.count("*")), *map(failures, checks)]
+    names = [f"_count_{number}" for number in range(len(counts))]
+    per_group = grouped.agg(*(count.alias(name) for count, name in zip(counts, names, strict=True)))
+    row_count, *totals = per_group.agg(*map(sum_or_zero, names)).collect()[0]
+    return Tally(row_count, dict(zip(checks, totals, strict=True)))
 
 
 def enforce(rows: DataFrame, checks: Sequence[Check]) -> None:
     """Raise `DataTestError` if a check of error severity fails."""
-    require_none(run_checks(rows, checks).where(f"status = '{ERROR}'"), "data tests failed")
+    failures = run_checks(rows, checks).failures
+    errors = [f"{check.kind}({check.subject}): {n}" for check, n in failures.items() if check.status(n) == ERROR]
+    if errors:
+        raise DataTestError(f"data tests failed: {', '.join(errors)}")
 
 
-def verified(findings: DataFrame, verdict: str) -> DataFrame:
+def verified(findings: DataFrame, verdict: str, examples: int = 10) -> DataFrame:
     """Compute an audit once and return it, or raise `DataTestError` if its `verdict` is false in any row."""
     computed = materialize(findings)
-    require_none(computed.where(f"NOT {verdict}"), f"not {verdict}")
+    if failures := computed.where(~F.col(verdict)).take(examples):
+        raise DataTestError(f"not {verdict}: {[row.asDict() for row in failures]}")
     return computed
 
 
-def require_none(failures: DataFrame, problem: str, examples: int = 10) -> None:
-    """Raise `DataTestError`, quoting some of them, if there are any failing rows."""
-    found = failures.take(examples)
-    if found:
-        raise DataTestError(f"{problem}: {[row.asDict() for row in found]}")
-
-
 def worst_status(statuses: Iterable[str]) -> str:
     """Give the gravest of some statuses; without any, that is a pass."""
     return max(statuses, key=(PASS, WARN, ERROR).index, default=PASS)

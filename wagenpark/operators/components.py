@@ -3,8 +3,8 @@
 from itertools import count
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from wagenpark.functions.sql import named
 from wagenpark.storage.scratch import materialize
 
 
@@ -17,29 +17,29 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     merges = []
     for seed in count():
-        links = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-        links = materialize(links)
+        ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
+        links = materialize(edges.where("a != b").select(*ends).distinct())
         if links.isEmpty():
             break
-        merges.append(materialize(_lowest_neighbours(links, seed)))
+        merges.append(_lowest_neighbours(links, seed))
         edges = (
             links.join(merges[-1].toDF("a", "merged_a"), "a")
             .join(merges[-1].toDF("b", "merged_b"), "b")
-            .selectExpr("merged_a AS a", "merged_b AS b")
+            .select("merged_a", "merged_b")
+            .toDF("a", "b")
         )
 
     labels = links.toDF("node", "component")
     for merge in reversed(merges):
-        labels = merge.join(labels.toDF("target", "component"), "target", "left").selectExpr(
-            "node", "coalesce(component, target) AS component"
-        )
+        merged = merge.join(labels.toDF("target", "component"), "target", "left")
+        labels = merged.select("node", F.coalesce("component", "target").alias("component"))
     return labels
 
 
 def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
-    lower_end = f"if(xxhash64({seed}, a) <= xxhash64({seed}, b), a, b)"
+    lots = (F.struct(F.xxhash64(F.lit(seed), end).alias("lot"), F.col(end).alias("node")) for end in ("a", "b"))
     return (
-        links.selectExpr("explode(array(a, b)) AS node", f"{lower_end} AS target")
+        links.select(F.explode(F.array("a", "b")).alias("node"), F.least(*lots).alias("lowest"))
         .groupBy("node")
-        .agg(*named(target=f"min(struct(xxhash64({seed}, target), target)).target"))
+        .agg(F.min("lowest")["node"].alias("target"))
     )

@@ -1,37 +1,37 @@
 """Keeping a stored table current at a cost that follows the batch, not the table."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wagenpark.functions.sql import Value, literal, quoted
-from wagenpark.storage.scratch import materialize
-from wagenpark.storage.table import Notes, Table
+from wagenpark.storage.scratch import materialized
+from wagenpark.storage.table import Table
 
 
-def high_water_mark(table: Table, column: str) -> Value:
+def high_water_mark(table: Table, column: str) -> Any:
     """Give the greatest stored value of a column; `None` if there is none, or no table yet."""
     return table.read().agg(F.max(column)).first()[0] if table.exists() else None
 
 
-def above(value: str, mark: Value, inclusive: bool = False) -> str:
+def above(value: Column, mark: Any, inclusive: bool = False) -> Column:
     """Test whether a value lies beyond a high-water mark. Without a mark everything does."""
-    return "true" if mark is None else f"{value} {'>=' if inclusive else '>'} {literal(mark)}"
+    if mark is None:
+        return F.lit(True)
+    return value >= mark if inclusive else value > mark
 
 
-class KeySet:
-    """The distinct keys of a batch, for looking their rows up in large tables.
+@contextmanager
+def key_filter(batch: DataFrame, *key: Column | str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a function that keeps the rows of a large table whose key occurs in a batch, for use inside the block.
 
-    The keys are materialized, so that their size is known. If they are few, the large table is not shuffled.
+    The distinct keys are written out, so that Spark can check their size. If they are few, it broadcasts them
+    and the large table is not shuffled; otherwise it is an ordinary semi-join.
     """
-
-    def __init__(self, batch: DataFrame, *key: str) -> None:
-        self._keys = materialize(batch.selectExpr(*key).distinct())
-
-    def rows_in(self, table: DataFrame) -> DataFrame:
-        """Keep the rows of a table that have one of the keys."""
-        return table.join(self._keys, self._keys.columns, "left_semi").selectExpr(*map(quoted, table.columns))
+    with materialized(batch.select(*key).distinct()) as keys:
+        yield lambda table: table.join(keys, keys.columns, "left_semi").select(table["*"])
 
 
 def upserted(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -40,17 +40,13 @@ def upserted(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFra
     return kept.unionByName(batch, allowMissingColumns=True)
 
 
-def merge_into(
-    table: Table,
-    batch: DataFrame,
-    key: Sequence[str],
-    resolve: Callable[[DataFrame], DataFrame],
-    notes: Notes | None = None,
-) -> None:
+def merge_into(table: Table, batch: DataFrame, key: Sequence[str], resolve: Callable[[DataFrame], DataFrame]) -> None:
     """Merge a batch that may be older than what is stored, or a repeat of it.
 
     For each key in the batch, `resolve` picks the rows to keep from the stored and the new ones together.
     """
-    if table.exists():
-        batch = KeySet(batch, *key).rows_in(table.read()).unionByName(batch, allowMissingColumns=True)
-    table.upsert(resolve(batch), key, notes)
+    if not table.exists():
+        table.upsert(resolve(batch), key)
+        return
+    with key_filter(batch, *key) as of_batch:
+        table.upsert(resolve(of_batch(table.read()).unionByName(batch, allowMissingColumns=True)), key)

@@ -1,9 +1,13 @@
-"""Joins between tables that both grow with the number of keys."""
+"""Joins between tables that both grow with the data."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wagenpark.functions.sql import derive
+# A salted join cuts each side of a hot key into pieces of about this many rows, or into so many larger ones.
+ROWS_PER_SALT = 2_000
+MAX_SALTS = 4_096
 
 
 def join_large(left: DataFrame, right: DataFrame, on: str | Column, how: str = "left") -> DataFrame:
@@ -19,9 +23,42 @@ def join_as_of(rows: DataFrame, timeline: DataFrame, key: str, time: str) -> Dat
 
     `timeline` has one row per key and time. Its rows become disjoint intervals, so at most one can match.
     """
-    intervals = derive(
-        timeline.withColumnsRenamed({key: "_key", time: "_from"}),
-        _until="lead(_from) OVER (PARTITION BY _key ORDER BY _from)",
+    intervals = timeline.withColumnsRenamed({key: "_key", time: "_from"}).withColumn(
+        "_until", F.lead("_from").over(Window.partitionBy("_key").orderBy("_from"))
     )
-    within = F.expr(f"{key} = _key AND _from <= {time} AND (_until IS NULL OR {time} < _until)")
+    at, until = F.col(time), F.col("_until")
+    within = (F.col(key) == F.col("_key")) & (F.col("_from") <= at) & (until.isNull() | (at < until))
     return join_large(rows, intervals, within).drop("_key", "_from", "_until")
+
+
+def hot_keys(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
+    """List the keys with too many rows for one task, and into how many salts each side has to be cut.
+
+    There is at most one such key per `ROWS_PER_SALT` rows. Materialize them for `join_salted`.
+    """
+
+    def salts(side: str) -> Column:
+        pieces = F.floor(F.count_if(F.col("_side") == side) / ROWS_PER_SALT) + 1
+        return F.least(pieces, F.lit(MAX_SALTS)).alias(f"{side}_salts")
+
+    sides = left.select(*key, F.lit("_left").alias("_side")).union(right.select(*key, F.lit("_right")))
+    return sides.groupBy(*key).agg(salts("_left"), salts("_right")).where("_left_salts > 1 OR _right_salts > 1")
+
+
+def join_salted(left: DataFrame, right: DataFrame, key: Sequence[str], hot: DataFrame) -> DataFrame:
+    """Inner-join many rows to many, spreading each of the `hot` keys over a grid of tasks.
+
+    A left row takes one line of its key's grid and a right row one column, so each pair meets exactly once.
+    A row's place follows from its content, so a task that is run again sends it the same way.
+    """
+
+    def salted(rows: DataFrame, own: str, other: str) -> DataFrame:
+        own_salts, other_salts = (F.coalesce(f"{side}_salts", F.lit(1)) for side in (own, other))
+        return rows.join(hot, list(key), "left").select(
+            *rows.columns,
+            F.pmod(F.xxhash64(*rows.columns), own_salts).alias(own),
+            F.explode(F.sequence(F.lit(0), other_salts - 1)).alias(other),
+        )
+
+    grid = [*key, "_left", "_right"]
+    return salted(left, "_left", "_right").join(salted(right, "_right", "_left"), grid).drop("_left", "_right")

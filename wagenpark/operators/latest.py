@@ -2,21 +2,22 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from wagenpark.functions.sql import derive
+type Order = Sequence[Column | str]
 
 
-def top_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], count: int, rank: str) -> DataFrame:
+def top_per_key(rows: DataFrame, key: Sequence[str], order: Order, count: int, rank: str) -> DataFrame:
     """Keep each key's first `count` rows in `order`, numbered from 1 in column `rank`.
 
-    Spark applies a small limit on the map side too, so a hot key sends at most `count` rows per task.
+    Spark applies a small limit before the shuffle too, so a hot key sends at most `count` rows per task.
     """
-    numbering = f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY {', '.join(order)})"
-    return derive(rows, **{rank: numbering}).where(f"{rank} <= {count}")
+    numbering = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+    return rows.withColumn(rank, numbering).where(F.col(rank) <= count)
 
 
-def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+def first_per_key(rows: DataFrame, key: Sequence[str], order: Order) -> DataFrame:
     """Keep each key's first row. `order` should tell apart any two rows that are not copies."""
     return top_per_key(rows, key, order, 1, "_rank").drop("_rank")
 
@@ -27,6 +28,9 @@ def latest_delivery(rows: DataFrame, key: str, entry: str, delivered_at: str, se
     Repeats are removed per entry first. However many rows a key has, the task that picks its delivery
     then sees only one per distinct entry.
     """
-    entries = first_per_key(rows, [key, entry], [f"{delivered_at} DESC", f"{serial} DESC"])
-    latest = derive(entries, _latest=f"max({delivered_at}) OVER (PARTITION BY {key})")
-    return latest.where(f"{delivered_at} = _latest").drop("_latest")
+    return (
+        first_per_key(rows, [key, entry], [F.desc(delivered_at), F.desc(serial)])
+        .withColumn("_latest", F.max(delivered_at).over(Window.partitionBy(key)))
+        .where(F.col(delivered_at) == F.col("_latest"))
+        .drop("_latest")
+    )

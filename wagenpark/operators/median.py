@@ -2,49 +2,41 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
-
-from wagenpark.functions.sql import derive, named
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 
 def exact_median(counts: DataFrame, groups: Sequence[str], value: str, weight: str, band_width: int) -> DataFrame:
-    """Give each group's `median` of `value`, where a row stands for `weight` occurrences of it.
+    """Give each group's `median` of `value`, from rows that say how often (`weight`) each value occurs in it.
 
-    Counts per band of `band_width` locate the one or two middle occurrences, and only the distinct values
-    of their bands are sorted. For an even count the median lies midway between the two, as a decimal if
-    the values are. Null values are ignored; a group without values, or with a null in its key, gives no row.
+    Counts per band of `band_width` locate the one or two middle occurrences, and only the values of their
+    bands are sorted. For an even count the median lies midway between the two, as a decimal if the values
+    are. Null values are ignored; a group without values, or with a null in its key, gives no row.
 
     `counts` is read twice, so it should be stored or materialized.
     """
-    keys = ", ".join(groups)
-    values = counts.where(f"{value} IS NOT NULL").selectExpr(
-        *groups, f"{value} AS _value", f"{weight} AS _weight", f"floor({value} / {band_width}) AS _band"
-    )
+    group = Window.partitionBy(*groups)
+    by_band, by_value = (group.orderBy(name).rowsBetween(Window.unboundedPreceding, 0) for name in ("_band", value))
+    size = F.col(weight)
+
+    band = F.floor(F.col(value) / band_width)
+    values = counts.where(F.isnotnull(value)).select(*groups, value, size, band.alias("_band"))
     middle_bands = (
         values.groupBy(*groups, "_band")
-        .agg(*named(_size="sum(_weight)"))
-        .transform(
-            derive,
-            _before=f"sum(_size) OVER (PARTITION BY {keys} ORDER BY _band) - _size",
-            _total=f"sum(_size) OVER (PARTITION BY {keys})",
-        )
-        .where(_covers_middle("_before", "_size"))
+        .agg(F.sum(size).alias(weight))
+        .withColumns({"_before": F.sum(size).over(by_band) - size, "_total": F.sum(size).over(group)})
+        .where(_holds_middle(F.col("_before"), size))
+        .drop(weight)
     )
     return (
         values.join(middle_bands, [*groups, "_band"])
-        .groupBy(*groups, "_value")
-        .agg(*named(_size="sum(_weight)", _before="min(_before)", _total="min(_total)"))
-        .transform(
-            derive,
-            _start=f"min(_before) OVER (PARTITION BY {keys} ORDER BY _value)"
-            f" + sum(_size) OVER (PARTITION BY {keys} ORDER BY _value) - _size",
-        )
-        .where(_covers_middle("_start", "_size"))
+        .withColumn("_start", F.min("_before").over(by_value) + F.sum(size).over(by_value) - size)
+        .where(_holds_middle(F.col("_start"), size))
         .groupBy(*groups)
-        .agg(*named(median="avg(_value)"))
+        .agg(F.avg(value).alias("median"))
     )
 
 
-def _covers_middle(before: str, size: str) -> str:
+def _holds_middle(before: Column, size: Column) -> Column:
     """Test whether a run of `size` occurrences, with `before` ahead of it, holds a middle one."""
-    return f"2 * {before} <= _total AND 2 * ({before} + {size}) >= _total"
+    return F.col("_total").between(2 * before, 2 * (before + size))

@@ -1,27 +1,36 @@
 """Raking, or iterative proportional fitting: weights that make a sample match two sets of known totals."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from wagenpark.functions.sql import derive, literal, named
-from wagenpark.operators.shares import total_over
+from wagenpark.storage.scratch import materialize
 
 
 def rake(cells: DataFrame, first: str, second: str, sample: str, population: str, passes: int) -> DataFrame:
     """Add a `sample_weight` to each cell. A pass scales the weights to the totals of `first`, then `second`.
 
     A weight is one factor per value of `first` times one per value of `second`, and the latter follow from
-    the former. So only the first factors are carried from pass to pass, and the plan never grows. `first`
-    must have few values, such as years; `second` may have any number. `cells` is read once per pass.
+    the former. So the cells are stored once as a short list per value of `second`, each pass is a single
+    aggregation of those lists, and only the first factors are carried from pass to pass.
+
+    `first` must have few values, such as years; `second` may have any number.
     """
+    lists = materialize(
+        cells.groupBy(second).agg(
+            F.sort_array(F.collect_list(F.struct(*cells.columns))).alias("_cells"),
+            F.sum(population).alias("_population"),
+        )
+    )
 
-    def weighted(first_factor: str) -> DataFrame:
-        second_factor = f"{total_over(population, [second])} / {total_over(f'{first_factor} * {sample}', [second])}"
-        return derive(cells, _second_factor=second_factor)
+    def with_second_factor(first_factors: Column) -> DataFrame:
+        weighted = F.aggregate("_cells", F.lit(0.0), lambda so_far, cell: so_far + first_factors[cell[first]] * cell[sample])
+        return lists.withColumn("_second", F.col("_population") / weighted).select("_second", F.inline("_cells"))
 
-    factor, scaled = "1D", derive(cells, _second_factor="1D")
+    first_factor, scaled = F.lit(1.0), lists.select(F.lit(1.0).alias("_second"), F.inline("_cells"))
     for _ in range(passes):
-        factors = scaled.groupBy(first).agg(*named(factor=f"sum({population}) / sum(_second_factor * {sample})"))
-        entries = ", ".join(literal(value) for row in factors.collect() for value in row)
-        factor = f"map({entries})[{first}]" if entries else "1D"
-        scaled = weighted(factor)
-    return derive(scaled, sample_weight=f"{factor} * _second_factor").drop("_second_factor")
+        factors = scaled.groupBy(first).agg(F.sum(population) / F.sum(F.col("_second") * F.col(sample))).collect()
+        if not factors:
+            break
+        first_factors = F.create_map(*(F.lit(value) for row in factors for value in row))
+        first_factor, scaled = first_factors[F.col(first)], with_second_factor(first_factors)
+    return scaled.select(*cells.columns, (first_factor * F.col("_second")).alias("sample_weight"))

@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from wagenpark.functions.sql import derive, named
-from wagenpark.storage.scratch import cached, materialize
+from wagenpark.storage.scratch import materialize, materialized
 
 
 def with_rank(rows: DataFrame, order: Sequence[str], groups: Sequence[str] = ()) -> DataFrame:
@@ -13,23 +13,31 @@ def with_rank(rows: DataFrame, order: Sequence[str], groups: Sequence[str] = ())
 
     A window would sort each group in a single task. Here the rows are sorted in evenly sized ranges, and
     a rank is the place within a range plus the sizes of the ranges before it. The sorted ranges are
-    written out, so the sampled boundaries cannot shift when a lost task is run again.
+    written out, so their boundaries cannot shift when a lost task is run again.
     """
-    with cached(rows):
-        ranges = rows.repartitionByRange(*groups, *order).sortWithinPartitions(*groups, *order)
-        numbered = materialize(derive(ranges, _range="spark_partition_id()", _serial="monotonically_increasing_id()"))
+    # Finding the boundaries takes a pass of its own, which should not compute the rows a second time.
+    with materialized(rows) as stored:
+        ranges = stored.repartitionByRange(*groups, *order).sortWithinPartitions(*groups, *order)
+        places = {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+        numbered = materialize(ranges.withColumns(places))
 
     # As a struct the group can be joined on even where it holds nulls.
-    numbered = derive(numbered, _group=f"struct({', '.join(groups) or 0})")
+    numbered = numbered.withColumn("_group", F.struct(*groups or [F.lit(0)]))
+    group, size = Window.partitionBy("_group"), F.col("_size")
     shifts = (
         numbered.groupBy("_group", "_range")
-        .agg(*named(_size="count(*)", _first="min(_serial)"))
-        .selectExpr(
+        .agg(F.count("*").alias("_size"), F.min("_serial").alias("_first"))
+        .select(
             "_group",
             "_range",
-            "sum(_size) OVER (PARTITION BY _group ORDER BY _range) - _size - _first + 1 AS _shift",
-            "sum(_size) OVER (PARTITION BY _group) AS group_size",
+            (F.sum(size).over(group.orderBy("_range")) - size - F.col("_first") + 1).alias("_shift"),
+            F.sum(size).over(group).alias("group_size"),
         )
     )
-    ranked = derive(numbered.join(materialize(shifts), ["_group", "_range"]), rank="_serial + _shift")
-    return ranked.select(*rows.columns, "rank", "group_size")
+    rank = F.col("_serial") + F.col("_shift")
+    return numbered.join(materialize(shifts), ["_group", "_range"]).select(*rows.columns, rank.alias("rank"), "group_size")
+
+
+def quota(one_in: int) -> Column:
+    """Give how many ranked rows make up `one_in` of their group, rounded up."""
+    return F.ceil(F.col("group_size") / one_in)

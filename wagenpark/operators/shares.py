@@ -1,33 +1,32 @@
-"""Shares and period-on-period changes. They use windows, so they are meant for rows already aggregated."""
+"""Shares and period-on-period changes.
+
+They use windows, so they are meant for rows that are already aggregated to years, months or classes.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from wagenpark.functions.measures import percent, rounded_percent
-from wagenpark.functions.sql import derive
 
 
-def total_over(amount: str, groups: Sequence[str] = ()) -> str:
+def total_over(amount: Column, groups: Sequence[str] = ()) -> Column:
     """Sum `amount` over a row's group, or over all rows without `groups`."""
-    return f"sum({amount}) OVER ({_partitioned(groups)})"
+    return F.sum(amount).over(Window.partitionBy(*groups))
 
 
-def share_of(amount: str, groups: Sequence[str] = ()) -> str:
+def share_of(amount: Column, groups: Sequence[str] = ()) -> Column:
     """Give `amount` as an unrounded percentage of its group's total."""
     return percent(amount, total_over(amount, groups))
 
 
 def with_rounded_share(rows: DataFrame, amount: str, groups: Sequence[str], total: str, share: str) -> DataFrame:
     """Add the group's `total` of `amount`, and the row's `share` of it in percent to two decimals."""
-    totalled = derive(rows, **{total: total_over(amount, groups)})
-    return derive(totalled, **{share: rounded_percent(amount, total)})
+    totalled = rows.withColumn(total, total_over(F.col(amount), groups))
+    return totalled.withColumn(share, rounded_percent(F.col(amount), F.col(total)))
 
 
-def previous(value: str, period: str, groups: Sequence[str] = ()) -> str:
+def previous(value: str, period: str, groups: Sequence[str] = ()) -> Column:
     """Give `value` in the group's nearest earlier period present; missing periods are skipped."""
-    return f"lag({value}) OVER ({_partitioned(groups)} ORDER BY {period})"
-
-
-def _partitioned(groups: Sequence[str]) -> str:
-    return f"PARTITION BY {', '.join(groups)}" if groups else ""
+    return F.lag(value).over(Window.partitionBy(*groups).orderBy(period))

@@ -1,8 +1,8 @@
 """Clustering words that are one typing error apart, without comparing pairs."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from wagenpark.functions.sql import derive
 from wagenpark.operators.components import connected_components
 
 
@@ -13,19 +13,21 @@ def with_spelling_cluster(words: DataFrame, word: str, min_length: int) -> DataF
     Each word yields its patterns with one wildcard, in place of a character or between two. Words share a
     pattern exactly if they are one edit apart, and a pattern has at most one word per character that fits.
     Those are linked to the first of them, which connects them as well as all their pairs would. Words and
-    patterns travel as digests, so a long word costs its length and not the square of it.
+    patterns travel as digests, so a long word adds its length to the shuffle and not the square of it.
     """
-    nodes = derive(words, node=_digest(word))
-    pattern = _digest(f"concat(place, ':', left({word}, place), substring({word}, place + 1 + replaced))")
+    text, place, replaced = F.col(word), F.col("place"), F.col("replaced")
+    pattern = F.concat_ws(":", place, F.concat(F.left(text, place), F.substr(text, place + replaced + 1)))
+    nodes = words.withColumn("node", _digest(text))
     links = (
-        nodes.where(f"length({word}) >= {min_length}")
-        .transform(derive, place=f"explode(sequence(0, length({word})))")
-        .transform(derive, replaced=f"explode(if(place < length({word}), array(0, 1), array(0)))")
-        .selectExpr("node AS a", f"min(node) OVER (PARTITION BY {pattern}) AS b")
+        nodes.where(F.length(text) >= min_length)
+        .withColumn("place", F.explode(F.sequence(F.lit(0), F.length(text))))
+        .withColumn("replaced", F.explode(F.lit([0, 1])))
+        .where(place + replaced <= F.length(text))
+        .select(F.col("node").alias("a"), F.min("node").over(Window.partitionBy(_digest(pattern))).alias("b"))
     )
     clustered = nodes.join(connected_components(links), "node", "left")
-    return derive(clustered, cluster="coalesce(component, node)").drop("node", "component")
+    return clustered.select(*words.columns, F.coalesce("component", "node").alias("cluster"))
 
 
-def _digest(text: str) -> str:
-    return f"unhex(sha2({text}, 256))"
+def _digest(text: Column) -> Column:
+    return F.unhex(F.sha2(text, 256))

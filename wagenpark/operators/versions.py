@@ -8,9 +8,12 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
 
-from wagenpark.functions.sql import derive, first_match, instants, literal, named
+from wagenpark.functions.times import first_after
+
+TRANSITIONS = NEW, RETURNED, CHANGED, UNCHANGED = "new", "returned", "changed", "unchanged"
 
 
 @dataclass(frozen=True)
@@ -25,67 +28,66 @@ class Versioning:
     tracked: tuple[str, ...]
 
     def transitions(self, observations: DataFrame, full_loads: Sequence[datetime] = ()) -> DataFrame:
-        """Say what each observation does to the history.
+        """Say what each observation does to the history, as one of the `TRANSITIONS`.
 
-        `transition` is 'new', 'returned', 'changed' or 'unchanged'. `removed_at` is the full load that
-        lacks the key before it is next seen, and `changed_at` the next observation if it differs.
+        `absent_since` is the full load that removed a key which now returns. `left_at`, the same on all
+        rows of a key, is the full load that removed it after its last observation.
         """
-        timeline = f"OVER (PARTITION BY {self.key} ORDER BY seen_at)"
-        state = f"struct({', '.join(self.tracked)})"
+        timeline, state = self._timeline("seen_at"), F.struct(*self.tracked)
+        whole_timeline = timeline.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         neighbours = {
-            "_last_seen": f"lag(seen_at) {timeline}",
-            "_next_seen": f"lead(seen_at) {timeline}",
-            "_as_before": f"lag({state}) {timeline} <=> {state}",
-            "_as_after": f"lead({state}) {timeline} <=> {state}",
-            "_next_full": _first_after("seen_at", full_loads),
+            "_previous_at": F.lag("seen_at").over(timeline),
+            "_as_before": F.lag(state).over(timeline).eqNullSafe(state),
+            "_last_at": F.max("seen_at").over(whole_timeline),
         }
-        transition = first_match(
-            [
-                ("_last_seen IS NULL", "new"),
-                (f"{_first_after('_last_seen', full_loads)} < seen_at", "returned"),
-                ("_as_before", "unchanged"),
-            ],
-            otherwise="changed",
+        next_full_load = first_after(F.col("_previous_at"), full_loads)
+        was_removed = next_full_load < F.col("seen_at")
+        transition = (
+            F.when(F.isnull("_previous_at"), NEW)
+            .when(was_removed, RETURNED)
+            .when(F.col("_as_before"), UNCHANGED)
+            .otherwise(CHANGED)
+        )
+        return observations.withColumns(neighbours).select(
+            *observations.columns,
+            transition.alias("transition"),
+            F.when(was_removed, next_full_load).alias("absent_since"),
+            first_after(F.col("_last_at"), full_loads).alias("left_at"),
         )
-        return derive(
-            derive(observations, **neighbours),
-            transition=transition,
-            removed_at="if(_next_seen <= _next_full, NULL, _next_full)",
-            changed_at="if(_as_after, NULL, _next_seen)",
-        ).drop(*neighbours)
 
     def versions(self, observations: DataFrame, full_loads: Sequence[datetime] = ()) -> DataFrame:
         """Build the history of the observations; `valid_to` is null while a version is open."""
-        ends_at = "coalesce(removed_at, changed_at)"
-        ends_later = f"lead({ends_at}) IGNORE NULLS OVER (PARTITION BY {self.key} ORDER BY seen_at)"
+        next_break = F.lead(F.coalesce("absent_since", "seen_at")).over(self._timeline("seen_at"))
         return (
             self.transitions(observations, full_loads)
-            .transform(derive, valid_from="seen_at", valid_to=f"coalesce({ends_at}, {ends_later})")
-            .where("transition != 'unchanged'")
-            .drop("seen_at", "transition", "removed_at", "changed_at")
+            .where(F.col("transition") != UNCHANGED)
+            .withColumns({"valid_from": F.col("seen_at"), "valid_to": F.coalesce(next_break, "left_at")})
+            .drop("seen_at", "transition", "absent_since", "left_at")
         )
 
     def advance(self, history: DataFrame, observations: DataFrame, full_loads: Sequence[datetime] = ()) -> DataFrame:
         """Give the versions that later loads open or close. The rest of `history` stays as it is."""
         still_open = history.where("valid_to IS NULL").withColumnRenamed("valid_from", "seen_at")
-        timeline = derive(still_open.select(*observations.columns), _stored="true").union(
-            derive(observations, _stored="false")
-        )
+        stored = still_open.select(*observations.columns, F.lit(True).alias("_stored"))
+        timeline = stored.union(observations.withColumn("_stored", F.lit(False)))
         return self.versions(timeline, full_loads).where("NOT _stored OR valid_to IS NOT NULL").drop("_stored")
 
     def change_log(self, history: DataFrame) -> DataFrame:
         """List each tracked value that differs between adjoining versions, old and new, as text."""
-        earlier = f"lag(struct(valid_to, {', '.join(self.tracked)})) OVER (PARTITION BY {self.key} ORDER BY valid_from)"
-        values = ", ".join(f"'{name}', string(_earlier.{name}), string({name})" for name in self.tracked)
+        earlier = F.col("_earlier")
+        values = (
+            F.struct(
+                F.lit(name).alias("column_name"),
+                earlier[name].cast("string").alias("old_value"),
+                F.col(name).cast("string").alias("new_value"),
+            )
+            for name in self.tracked
+        )
         return (
-            derive(history, _earlier=earlier)
+            history.withColumn("_earlier", F.lag(F.struct("valid_to", *self.tracked)).over(self._timeline("valid_from")))
             .where("_earlier.valid_to = valid_from")
-            .selectExpr(
-                self.key,
-                "valid_from AS changed_at",
-                f"stack({len(self.tracked)}, {values}) AS (column_name, old_value, new_value)",
-            )
-            .where("NOT old_value <=> new_value")
+            .select(self.key, F.col("valid_from").alias("changed_at"), F.inline(F.array(*values)))
+            .where("old_value IS DISTINCT FROM new_value")
         )
 
     def interval_audit(self, history: DataFrame) -> DataFrame:
@@ -93,39 +95,36 @@ class Versioning:
 
         A key is `sound` if none overlap, at most one is open and each closed one ends after it starts.
         """
+        valid_to, next_from = F.col("valid_to"), F.col("_next_from")
+        open_versions = F.count_if(valid_to.isNull())
+        overlaps = F.count(next_from) - F.count_if(valid_to <= next_from)
+        inverted = F.count_if(valid_to <= F.col("valid_from"))
         return (
-            derive(history, _next=f"lead(valid_from) OVER (PARTITION BY {self.key} ORDER BY valid_from)")
+            history.withColumn("_next_from", F.lead("valid_from").over(self._timeline("valid_from")))
             .groupBy(self.key)
             .agg(
-                *named(
-                    versions="count(*)",
-                    open_versions="count_if(valid_to IS NULL)",
-                    seamless_pairs="count_if(valid_to = _next)",
-                    gap_pairs="count_if(valid_to < _next)",
-                    overlap_pairs="count(_next) - count_if(valid_to <= _next)",
-                    _inverted="count_if(valid_to <= valid_from)",
-                )
+                F.count("*").alias("versions"),
+                open_versions.alias("open_versions"),
+                F.count_if(valid_to == next_from).alias("seamless_pairs"),
+                F.count_if(valid_to < next_from).alias("gap_pairs"),
+                overlaps.alias("overlap_pairs"),
+                ((overlaps == 0) & (open_versions <= 1) & (inverted == 0)).alias("sound"),
             )
-            .transform(derive, sound="overlap_pairs = 0 AND open_versions <= 1 AND _inverted = 0")
-            .drop("_inverted")
         )
 
+    def _timeline(self, time: str) -> WindowSpec:
+        return Window.partitionBy(self.key).orderBy(time)
+
 
 def valid_at(history: DataFrame, moments: Iterable[datetime], name: str = "as_of") -> DataFrame:
-    """Give the versions valid at each of the moments, with the moment in a first column `name`."""
-    covered = f"filter({instants(moments)}, t -> valid_from <= t AND (valid_to IS NULL OR t < valid_to))"
-    return history.selectExpr(f"explode({covered}) AS {name}", "*")
+    """Give the versions valid at each of a few moments, with the moment in a first column `name`."""
+    each_moment = F.explode(F.lit(list(moments)).cast("array<timestamp_ltz>"))
+    moment, valid_to = F.col(name), F.col("valid_to")
+    covered = (F.col("valid_from") <= moment) & (valid_to.isNull() | (moment < valid_to))
+    return history.select(each_moment.alias(name), "*").where(covered)
 
 
 def rewind(history: DataFrame, moment: datetime) -> DataFrame:
     """Give the history as it stood just before `moment`."""
-    return (
-        history.where(f"valid_from < {literal(moment)}")
-        .withColumnRenamed("valid_to", "_valid_to")
-        .transform(derive, valid_to=f"if(_valid_to < {literal(moment)}, _valid_to, NULL)")
-        .select(*history.columns)
-    )
-
-
-def _first_after(moment: str, loads: Sequence[datetime]) -> str:
-    return f"CAST({first_match((f'{moment} < {literal(load)}', load) for load in sorted(loads))} AS timestamp_ltz)"
+    valid_to = F.col("valid_to")
+    return history.where(F.col("valid_from") < moment).withColumn("valid_to", F.when(valid_to < moment, valid_to))

@@ -1,23 +1,26 @@
 """Building the models layer by layer, testing each one before its dependants run."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import Future
 from datetime import date
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from wagenpark.functions.sql import small_table
 from wagenpark.models import marts, powertrain, staging, vehicles
 from wagenpark.operators.checks import ERROR, PASS, worst_status
 from wagenpark.operators.incremental import upserted
+from wagenpark.parallel import job_pool, run_together
 from wagenpark.plans.fact import FACT_KEY, newer_than_stored, upsert_newer
 from wagenpark.plans.warehouse import LAYERS, Warehouse
 from wagenpark.quality.suite import CheckResult, check_model, results_table
-from wagenpark.session import run_together
+from wagenpark.sources.tables import small_table
 
 SKIPPED = "skipped"
 
+_STATUS_SCHEMA = "model string, status string, row_count bigint, tests_run int, tests_failed int"
+
 
 class Model(NamedTuple):
     """The tables or models that a model reads, and the transformation that takes them in that order."""
@@ -36,26 +39,22 @@ class ModelStatus(NamedTuple):
     tests_failed: int | None = None
 
 
-def build_steps(as_of: date) -> list[dict[str, Model]]:
-    """List the models in the order of building. Those of one step do not depend on each other."""
+def warehouse_models(as_of: date) -> dict[str, Model]:
+    """List the models, each after those that it reads."""
 
     def enrich(staged: DataFrame, fuels: DataFrame, body: DataFrame) -> DataFrame:
         return vehicles.vehicle_enriched(staged, fuels, vehicles.primary_body(body), as_of)
 
-    return [
-        {
-            "stage_vehicles": Model(("raw_vehicles",), staging.stage_vehicles),
-            "stage_fuel": Model(("raw_fuel",), staging.stage_fuel),
-            "stage_body": Model(("raw_body",), staging.stage_body),
-        },
-        {"fuel_by_vehicle": Model(("stage_fuel",), powertrain.fuel_by_vehicle)},
-        {"vehicle_enriched": Model(("stage_vehicles", "fuel_by_vehicle", "stage_body"), enrich)},
-        {
-            "brand_dimension": Model(("vehicle_enriched",), marts.brand_dimension),
-            "registration_fact": Model(("vehicle_enriched",), partial(vehicles.registration_fact, as_of=as_of)),
-        },
-        {"electrification_mart": Model(("registration_fact",), partial(marts.electrification_mart, as_of=as_of))},
-    ]
+    return {
+        "stage_vehicles": Model(("raw_vehicles",), staging.stage_vehicles),
+        "stage_fuel": Model(("raw_fuel",), staging.stage_fuel),
+        "stage_body": Model(("raw_body",), staging.stage_body),
+        "fuel_by_vehicle": Model(("stage_fuel",), powertrain.fuel_by_vehicle),
+        "vehicle_enriched": Model(("stage_vehicles", "fuel_by_vehicle", "stage_body"), enrich),
+        "brand_dimension": Model(("vehicle_enriched",), marts.brand_dimension),
+        "registration_fact": Model(("vehicle_enriched",), partial(vehicles.registration_fact, as_of=as_of)),
+        "electrification_mart": Model(("registration_fact",), partial(marts.electrification_mart, as_of=as_of)),
+    }
 
 
 class Build:
@@ -70,10 +69,9 @@ class Build:
         self, raw: Mapping[str, DataFrame], warehouse: Warehouse, as_of: date, *, incremental: bool = False
     ) -> None:
         self.statuses: dict[str, ModelStatus] = {}
-        self.results: list[CheckResult] = []
+        self._results: dict[str, list[CheckResult]] = {}
         self._warehouse = warehouse
-        self._steps = build_steps(as_of)
-        self._models = {name: model for step in self._steps for name, model in step.items()}
+        self._models = warehouse_models(as_of)
         self._built = dict(raw)
         self._upserted = {"registration_fact"} if incremental and warehouse.table("registration_fact").exists() else ()
 
@@ -83,20 +81,18 @@ class Build:
         return any(model.status == ERROR for model in self.statuses.values())
 
     def run(self) -> "Build":
-        """Build and test the models, and store their statuses and test results."""
-        spark = self._warehouse.spark
-        for step in self._steps:
-            runnable = [name for name, model in step.items() if not any(map(self._blocks, model.inputs))]
-            outcomes = run_together(spark, [partial(self._build_and_test, name) for name in runnable])
-            self.statuses |= {name: ModelStatus(name, SKIPPED) for name in step}
-            for name, results in zip(runnable, outcomes, strict=True):
-                self.statuses[name] = _summarise(name, results)
-                self.results += results
-
-        status_schema = "model string, status string, row_count bigint, tests_run int, tests_failed int"
+        """Build and test each model as soon as its inputs have passed, and store the statuses and test results."""
+        spark, running = self._warehouse.spark, {}
+        with job_pool(spark) as submit:
+            for name, model in self._models.items():
+                upstream = [running[source] for source in model.inputs if source in running]
+                running[name] = submit(self._build_after, upstream, name)
+        self.statuses = {name: outcome.result() for name, outcome in running.items()}
+
+        results = (result for name in self._models for result in self._results.get(name, ()))
         reports = {
-            "build_tests": results_table(spark, self.results),
-            "build_status": small_table(spark, status_schema, self.statuses.values()),
+            "build_tests": results_table(spark, results),
+            "build_status": small_table(spark, _STATUS_SCHEMA, self.statuses.values()),
         }
         run_together(spark, [partial(self._warehouse.publish, name, rows) for name, rows in reports.items()])
         return self
@@ -111,26 +107,23 @@ class Build:
             return upserted(table.read(), newer_than_stored(rows, table), FACT_KEY)
         return rows
 
-    def _blocks(self, name: str) -> bool:
-        return name in self.statuses and self.statuses[name].status in (ERROR, SKIPPED)
-
     def _computed(self, name: str) -> DataFrame:
         inputs, transform = self._models[name]
         return transform(*map(self.model, inputs))
 
-    def _build_and_test(self, name: str) -> list[CheckResult]:
-        rows = self._computed(name)
+    def _build_after(self, upstream: Iterable[Future[ModelStatus]], name: str) -> ModelStatus:
+        if any(source.result().status in (ERROR, SKIPPED) for source in upstream):
+            return ModelStatus(name, SKIPPED)
+        self._built[name] = self._stored(name, self._computed(name))
+        self._results[name] = results = check_model(name, self._built[name])
+        statuses = [result.status for result in results]
+        failed = len(statuses) - statuses.count(PASS)
+        return ModelStatus(name, worst_status(statuses), results[0].row_count, len(statuses), failed)
+
+    def _stored(self, name: str, rows: DataFrame) -> DataFrame:
         if name in self._upserted:
-            rows = upsert_newer(rows, self._warehouse.table(name))
-        elif name in LAYERS:
-            rows = self._warehouse.publish(name, rows)
-        else:
-            rows.createOrReplaceTempView(name)
-        self._built[name] = rows
-        return check_model(name, rows)
-
-
-def _summarise(name: str, results: list[CheckResult]) -> ModelStatus:
-    statuses = [result.status for result in results]
-    failed = len(statuses) - statuses.count(PASS)
-    return ModelStatus(name, worst_status(statuses), results[0].row_count, len(statuses), failed)
+            return upsert_newer(rows, self._warehouse.table(name))
+        if name in LAYERS:
+            return self._warehouse.publish(name, rows)
+        rows.createOrReplaceTempView(name)
+        return rows

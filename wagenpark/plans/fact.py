@@ -8,10 +8,11 @@ from collections.abc import Mapping
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wagenpark.functions.keys import differing_fields
 from wagenpark.models.vehicles import FACT_COLUMNS, current_facts, facts_as_landed
-from wagenpark.operators.incremental import above, high_water_mark
+from wagenpark.operators.incremental import above, high_water_mark, key_filter
 from wagenpark.operators.joins import join_large
 from wagenpark.storage.table import Table
 
@@ -27,13 +28,17 @@ def refresh_fact(raw: Mapping[str, DataFrame], fact: Table, as_of: date, *, full
         fact.replace(current_facts(**raw, as_of=as_of))
         return
     mark = high_water_mark(fact, "_extracted_at")
-    batch = facts_as_landed(**raw, as_of=as_of, after=mark)
-    fact.upsert(batch.where(above("_extracted_at", mark or EMPTY_MARK)), FACT_KEY)
+    vehicles = raw["raw_vehicles"].where(above(F.col("_extracted_at"), mark or EMPTY_MARK))
+    if mark is None:
+        fact.upsert(facts_as_landed(vehicles, raw["raw_fuel"], raw["raw_body"], as_of), FACT_KEY)
+        return
+    with key_filter(vehicles, "kenteken") as of_batch:
+        fact.upsert(facts_as_landed(vehicles, of_batch(raw["raw_fuel"]), of_batch(raw["raw_body"]), as_of), FACT_KEY)
 
 
 def newer_than_stored(rows: DataFrame, fact: Table) -> DataFrame:
     """Keep the rows stamped after the stored fact's latest."""
-    return rows.where(above("_extracted_at", high_water_mark(fact, "_extracted_at")))
+    return rows.where(above(F.col("_extracted_at"), high_water_mark(fact, "_extracted_at")))
 
 
 def upsert_newer(rows: DataFrame, fact: Table) -> DataFrame:
@@ -45,21 +50,19 @@ def upsert_newer(rows: DataFrame, fact: Table) -> DataFrame:
     return fact.read()
 
 
-def staleness_audit(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+def staleness_audit(stored_fact: DataFrame, fresh_fact: DataFrame) -> DataFrame:
     """List the stored fact rows that a full refresh would delete ('obsolete') or replace ('stale')."""
     compared = [name for name in FACT_COLUMNS if name not in ("vehicle_sk", "licence_plate")]
-
-    def packed(fact: DataFrame, name: str) -> DataFrame:
-        return fact.selectExpr("licence_plate", f"struct({', '.join(compared)}) AS {name}")
-
+    values, stored, fresh = F.struct(*compared), F.col("stored"), F.col("fresh")
+    sides = stored_fact.select("licence_plate", values.alias("stored")), fresh_fact.select("licence_plate", values.alias("fresh"))
     return (
-        join_large(packed(stored, "stored"), packed(fresh, "fresh"), "licence_plate")
-        .where("NOT stored <=> fresh")
-        .selectExpr(
+        join_large(*sides, "licence_plate")
+        .where(~stored.eqNullSafe(fresh))
+        .select(
             "licence_plate",
-            "if(fresh IS NULL, 'obsolete', 'stale') AS finding",
-            f"if(fresh IS NULL, NULL, {differing_fields('stored', 'fresh', compared)}) AS stale_columns",
-            "stored.powertrain_class AS stored_class",
-            "fresh.powertrain_class AS fresh_class",
+            F.when(fresh.isNull(), "obsolete").otherwise("stale").alias("finding"),
+            F.when(fresh.isNotNull(), differing_fields(stored, fresh, compared)).alias("stale_columns"),
+            stored["powertrain_class"].alias("stored_class"),
+            fresh["powertrain_class"].alias("fresh_class"),
         )
     )

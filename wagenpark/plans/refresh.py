@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame
 
 from wagenpark.ingest.extract import ExtractReport, run_extract, run_full_extract
 from wagenpark.operators.checks import ERROR, worst_status
+from wagenpark.parallel import run_together
 from wagenpark.plans.build import Build
 from wagenpark.plans.fact import refresh_fact
 from wagenpark.plans.snapshot import advance_snapshot
 from wagenpark.plans.warehouse import Warehouse
 from wagenpark.quality.freshness import source_freshness
-from wagenpark.session import run_together
 from wagenpark.sources.tables import read_table
 
 log = logging.getLogger(__name__)

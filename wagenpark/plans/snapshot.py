@@ -1,16 +1,18 @@
 """Advancing the stored vehicle history by the extracts that it has not seen yet."""
 
 from collections.abc import Iterable
+from contextlib import nullcontext
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from wagenpark.functions.sql import literal
 from wagenpark.models.extracts import Extract, full_extract_times, landed_extracts
 from wagenpark.models.history import VEHICLE_STATE, state_observations, vehicle_history, with_version_id
+from wagenpark.models.staging import staged
 from wagenpark.operators.checks import enforce
-from wagenpark.operators.incremental import KeySet, upserted
+from wagenpark.operators.incremental import key_filter, upserted
 from wagenpark.operators.versions import rewind
 from wagenpark.quality.suite import MODEL_CHECKS
 from wagenpark.storage.scratch import materialize
@@ -42,23 +44,19 @@ def advance_snapshot(raw_vehicles: DataFrame, extract_runs: DataFrame, history:
     if missing := redone - _ledger(pending).keys():
         raise ValueError(f"replaying from {start} needs the raw rows of the extracts {sorted(missing)}")
 
-    rows = raw_vehicles.where(f"_extracted_at >= {literal(start)}")
+    rows, full_extracts = raw_vehicles.where(F.col("_extracted_at") >= start), full_extract_times(pending)
     before = rewind(history.read(), start) if redone else history.read()
-    changed = _changed_versions(before, rows, full_extract_times(pending))
     notes = {"applied": applied | _ledger(pending)}
-    if redone:
-        history.replace(upserted(before, materialize(changed), _VERSION_KEY), notes, _audit)
-    else:
-        history.upsert(changed, _VERSION_KEY, notes, _audit)
+    # Increments close nothing by absence, so then only the versions of their own plates are shuffled.
+    affected = nullcontext(lambda versions: versions) if full_extracts else key_filter(rows, staged("licence_plate"))
+    with affected as select:
+        changed = with_version_id(VEHICLE_STATE.advance(select(before), state_observations(rows), full_extracts))
+        if redone:
+            history.replace(upserted(before, materialize(changed), _VERSION_KEY), notes, _audit)
+        else:
+            history.upsert(changed, _VERSION_KEY, notes, _audit)
     return pending
 
 
-def _changed_versions(history: DataFrame, rows: DataFrame, full_extracts: list[datetime]) -> DataFrame:
-    if not full_extracts:
-        # Increments close nothing by absence, so only the versions of their own plates are shuffled.
-        history = KeySet(rows, "kenteken AS licence_plate").rows_in(history)
-    return with_version_id(VEHICLE_STATE.advance(history, state_observations(rows), full_extracts))
-
-
 def _ledger(extracts: Iterable[Extract]) -> dict[str, dict[str, int | bool]]:
     return {e.extracted_at.isoformat(): {"row_count": e.row_count, "is_full": e.is_full} for e in extracts}

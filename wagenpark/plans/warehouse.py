@@ -20,7 +20,6 @@ LAYERS = {
     "build_status": "reports",
     "build_tests": "reports",
     "test_report": "reports",
-    "failing_rows": "reports",
     "freshness": "reports",
 }
 
@@ -38,6 +37,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.raw = RawZone(spark, f"{self.root}/raw")
+        self.failures_dir = f"{self.root}/failing_rows"
 
     def table(self, name: str) -> Table:
         """Give a derived table, whether or not it has been written yet."""

@@ -5,8 +5,8 @@ from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from wagenpark.functions.sql import derive, first_match, literal, named
 from wagenpark.functions.times import hours_between
 from wagenpark.operators.checks import ERROR, PASS, WARN
 
@@ -22,12 +22,9 @@ def source_freshness(
 ) -> DataFrame:
     """Give each table's newest extract time, its age in hours and a status. An empty table is an error."""
     newest = (
-        rows.agg(*named(source_table=literal(name), last_extracted_at="max(_extracted_at)"))
+        rows.agg(F.lit(name).alias("source_table"), F.max("_extracted_at").alias("last_extracted_at"))
         for name, rows in tables.items()
     )
-    limits = [(f"age_hours <= {warn_after_hours}", PASS), (f"age_hours <= {error_after_hours}", WARN)]
-    return derive(
-        reduce(DataFrame.union, newest),
-        age_hours=hours_between("last_extracted_at", literal(checked_at)),
-        status=first_match(limits, otherwise=ERROR),
-    )
+    age = hours_between(F.col("last_extracted_at"), F.lit(checked_at))
+    status = F.when(age <= warn_after_hours, PASS).when(age <= error_after_hours, WARN).otherwise(ERROR)
+    return reduce(DataFrame.union, newest).withColumns({"age_hours": age, "status": status})

@@ -5,13 +5,13 @@ from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from wagenpark.functions.sql import derive, first_match, named, one_of
+from wagenpark.functions.measures import sum_or_zero
 from wagenpark.models.powertrain import KNOWN_FUELS
-from wagenpark.models.staging import NAMES_A_FUEL, staged_value
-from wagenpark.models.vehicles import RAW_ROW_IS_DATED
+from wagenpark.models.staging import is_dated, names_a_fuel, staged
 from wagenpark.operators.checks import ERROR, PASS, WARN
-from wagenpark.session import run_together
+from wagenpark.parallel import run_together
 from wagenpark.storage.table import Table
 
 ERROR_COUNTS = ("null_plates", "repeated_plates", "repeated_fuel_keys")
@@ -20,37 +20,25 @@ WARNING_COUNTS = ("undated_vehicles", "unlisted_fuels")
 
 def extract_verdicts(raw_vehicles: DataFrame, raw_fuel: DataFrame) -> DataFrame:
     """Count each extract's rows, errors and warnings, and give it the gravest status that applies."""
+    has_plate = F.isnotnull("kenteken")
     per_plate = raw_vehicles.groupBy("_extracted_at", "kenteken").agg(
-        *named(
-            landed_rows="count(*)",
-            null_plates="count_if(kenteken IS NULL)",
-            repeated_plates="int(count(kenteken) > 1)",
-            undated_vehicles=f"count_if(kenteken IS NOT NULL AND NOT ({RAW_ROW_IS_DATED}))",
-        )
+        F.count("*").alias("landed_rows"),
+        F.count_if(~has_plate).alias("null_plates"),
+        (F.count("kenteken") > 1).cast("int").alias("repeated_plates"),
+        F.count_if(has_plate & ~is_dated()).alias("undated_vehicles"),
     )
-    per_fuel_key = (
-        derive(
-            raw_fuel,
-            judged=f"kenteken IS NOT NULL AND {NAMES_A_FUEL}",
-            fuel_sequence=staged_value("fuel_sequence"),
-            fuel_type=staged_value("fuel_type"),
-        )
-        .groupBy("_extracted_at", "kenteken", "fuel_sequence")
-        .agg(
-            *named(
-                landed_rows="count(*)",
-                repeated_fuel_keys="int(count_if(judged) > 1)",
-                unlisted_fuels=f"count_if(judged AND NOT {one_of('fuel_type', KNOWN_FUELS)})",
-            )
-        )
+    judged = has_plate & names_a_fuel()
+    per_fuel_key = raw_fuel.groupBy("_extracted_at", "kenteken", staged("fuel_sequence")).agg(
+        F.count("*").alias("landed_rows"),
+        (F.count_if(judged) > 1).cast("int").alias("repeated_fuel_keys"),
+        F.count_if(judged & ~staged("fuel_type").isin(*KNOWN_FUELS)).alias("unlisted_fuels"),
     )
-    totals = {name: f"coalesce(sum({name}), 0)" for name in ("landed_rows", *ERROR_COUNTS, *WARNING_COUNTS)}
-    tiers = [(f"{' + '.join(ERROR_COUNTS)} > 0", ERROR), (f"{' + '.join(WARNING_COUNTS)} > 0", WARN)]
+    status = F.when(F.greatest(*ERROR_COUNTS) > 0, ERROR).when(F.greatest(*WARNING_COUNTS) > 0, WARN).otherwise(PASS)
     return (
         per_plate.unionByName(per_fuel_key, allowMissingColumns=True)
         .groupBy("_extracted_at")
-        .agg(*named(**totals))
-        .transform(derive, status=first_match(tiers, otherwise=PASS))
+        .agg(*(sum_or_zero(name).alias(name) for name in ("landed_rows", *ERROR_COUNTS, *WARNING_COUNTS)))
+        .withColumn("status", status)
     )
 
 
@@ -79,7 +67,7 @@ def _hold_extracts(table: Table, raw: DataFrame, extracts: dict[str, int]) -> No
     """
 
     def rows_of(times: Iterable[str]) -> DataFrame:
-        return raw.where(one_of("_extracted_at", map(datetime.fromisoformat, times)))
+        return raw.where(F.col("_extracted_at").isin(*map(datetime.fromisoformat, sorted(times))))
 
     held = table.notes().get("extracts", {})
     if held.items() < extracts.items():

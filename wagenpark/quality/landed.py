@@ -3,18 +3,19 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from wagenpark.functions.cleaning import clean_text, parse_integer
-from wagenpark.functions.sql import derive, first_match, literal, named, one_of, quoted
+from wagenpark.functions.cleaning import parse_integer, unpadded, upper_text
+from wagenpark.functions.times import hours_between
 from wagenpark.models.powertrain import KNOWN_FUELS
 from wagenpark.models.staging import (
     DATASET_COLUMNS,
     PARSERS,
     current_vehicle_rows,
+    first_sightings,
     raw_field,
-    staged_columns,
-    staged_value,
+    staged,
     with_plate,
 )
 from wagenpark.operators.checks import Check, unique_combination
@@ -25,9 +26,9 @@ from wagenpark.quality.suite import (
     VEHICLE_IS_DATED,
     YEAR_IS_PLAUSIBLE,
 )
-from wagenpark.sources.schemas import SEQUENCE_FIELDS
+from wagenpark.sources.schemas import DATASETS, SATELLITES, SEQUENCE_FIELDS
 
-_VALUE_CLASSES = ("missing", "blank", "parsed", "lost")
+_VALUE_CLASSES = {"missing": 0, "blank": 1, "parsed": 2, "lost": 3}
 
 
 def repeated_plates(raw_vehicles: DataFrame) -> DataFrame:
@@ -35,32 +36,30 @@ def repeated_plates(raw_vehicles: DataFrame) -> DataFrame:
 
     Rows are compared by a 64-bit fingerprint of their values and null pattern, so their text is not shuffled.
     """
-    content = [quoted(name) for name in raw_vehicles.columns if name != "row_id"]
-    fingerprint = f"xxhash64({', '.join(f'{name}, isnull({name})' for name in content)})"
+    content = [F.col(name) for name in raw_vehicles.columns if name != "row_id"]
     return (
-        derive(with_plate(raw_vehicles), fingerprint=fingerprint)
+        with_plate(raw_vehicles)
+        .withColumn("fingerprint", F.xxhash64(*content, *map(F.isnull, content)))
         .groupBy("_extracted_at", "kenteken")
         .agg(
-            *named(
-                row_count="count(*)",
-                distinct_row_ids="count(DISTINCT row_id)",
-                conflicting="min(fingerprint) != max(fingerprint)",
-            )
+            F.count("*").alias("row_count"),
+            F.count_distinct("row_id").alias("distinct_row_ids"),
+            (F.min("fingerprint") != F.max("fingerprint")).alias("conflicting"),
         )
         .where("row_count > 1")
     )
 
 
-def repeated_sequences(satellites: Mapping[str, DataFrame]) -> DataFrame:
+def repeated_sequences(raw: Mapping[str, DataFrame]) -> DataFrame:
     """List the pairs of plate and typed sequence number that repeat within an extract of a raw satellite."""
     entries = (
-        with_plate(raw).selectExpr(
-            f"'raw_{dataset}' AS source_table",
+        with_plate(raw[f"raw_{dataset}"]).select(
+            F.lit(f"raw_{dataset}").alias("source_table"),
             "_extracted_at",
-            "kenteken AS licence_plate",
-            f"{parse_integer(SEQUENCE_FIELDS[dataset])} AS sequence_number",
+            staged("licence_plate"),
+            parse_integer(F.col(sequence_field)).alias("sequence_number"),
         )
-        for dataset, raw in satellites.items()
+        for dataset, sequence_field in SEQUENCE_FIELDS.items()
     )
     keys = reduce(DataFrame.union, entries)
     return unique_combination(*keys.columns).failing_rows(keys)
@@ -69,17 +68,17 @@ def repeated_sequences(satellites: Mapping[str, DataFrame]) -> DataFrame:
 def null_failures(raw_vehicles: DataFrame) -> DataFrame:
     """List the raw rows without a plate, and the current vehicles without a readable first registration date."""
 
-    def failures(model: str, check: Check, rows: DataFrame, raw_value: str) -> DataFrame:
-        return check.failing_rows(rows).selectExpr(
-            f"'{model}' AS model",
-            f"'{check.subject}' AS column_name",
-            f"'{check.severity}' AS severity",
+    def failures(model: str, check: Check, rows: DataFrame, field: str) -> DataFrame:
+        return check.failing_rows(rows).select(
+            F.lit(model).alias("model"),
+            F.lit(check.subject).alias("column_name"),
+            F.lit(check.severity).alias("severity"),
             "row_id",
-            "kenteken AS licence_plate",
-            f"{raw_value} AS raw_value",
+            staged("licence_plate"),
+            F.col(field).alias("raw_value"),
         )
 
-    current = current_vehicle_rows(raw_vehicles).selectExpr("*", *staged_columns([VEHICLE_IS_DATED.subject]))
+    current = current_vehicle_rows(raw_vehicles).select("*", staged(VEHICLE_IS_DATED.subject))
     undated = failures("stage_vehicles", VEHICLE_IS_DATED, current, raw_field(VEHICLE_IS_DATED.subject))
     return failures("raw_vehicles", RAW_ROW_HAS_PLATE, raw_vehicles, "kenteken").distinct().union(undated)
 
@@ -87,41 +86,37 @@ def null_failures(raw_vehicles: DataFrame) -> DataFrame:
 def unlisted_fuels(staged_fuel: DataFrame) -> DataFrame:
     """List the fuel types outside the known list, which the powertrain rules would silently ignore."""
     return (
-        staged_fuel.where(f"NOT {one_of('fuel_type', KNOWN_FUELS)}")
+        staged_fuel.where(~F.col("fuel_type").isin(*KNOWN_FUELS))
         .groupBy("fuel_type")
         .agg(
-            *named(
-                row_count="count(*)", plates="count(DISTINCT licence_plate)", severity=literal(FUEL_IS_KNOWN.severity)
-            )
+            F.count("*").alias("row_count"),
+            F.count_distinct("licence_plate").alias("plates"),
+            F.lit(FUEL_IS_KNOWN.severity).alias("severity"),
         )
     )
 
 
 def implausible_years(raw_vehicles: DataFrame) -> DataFrame:
     """List the landed rows whose first registration year would fail the fact's range test."""
-    years = with_plate(raw_vehicles).selectExpr(
-        "row_id",
-        "kenteken AS licence_plate",
-        "_extracted_at",
-        f"year({staged_value('first_nl_registration_date')}) AS nl_registration_year",
-    )
-    violation = f"if(nl_registration_year < {min(PLAUSIBLE_YEARS)}, 'below', 'above')"
-    return derive(YEAR_IS_PLAUSIBLE.failing_rows(years).distinct(), violation=violation)
+    year = F.year(staged("first_nl_registration_date")).alias("nl_registration_year")
+    years = with_plate(raw_vehicles).select("row_id", staged("licence_plate"), "_extracted_at", year)
+    violation = F.when(F.col("nl_registration_year") < min(PLAUSIBLE_YEARS), "below").otherwise("above")
+    return YEAR_IS_PLAUSIBLE.failing_rows(years).distinct().withColumn("violation", violation)
 
 
 def key_integrity(raw_vehicles: DataFrame, extract_runs: DataFrame) -> DataFrame:
     """Tell per extract whether paging delivered exactly one row per plate. Runs without rows are listed too."""
-    counts = {
-        "row_count": "count(*)",
-        "distinct_row_ids": "count(DISTINCT row_id)",
-        "null_plates": "count_if(kenteken IS NULL)",
-        "distinct_plates": "count(DISTINCT kenteken)",
-    }
+    counts = raw_vehicles.groupBy("_extracted_at").agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("row_id").alias("distinct_row_ids"),
+        F.count_if(F.isnull("kenteken")).alias("null_plates"),
+        F.count_distinct("kenteken").alias("distinct_plates"),
+    )
     return (
-        extract_runs.selectExpr("extracted_at AS _extracted_at", "is_full")
-        .join(raw_vehicles.groupBy("_extracted_at").agg(*named(**counts)), "_extracted_at", "full")
-        .fillna(0, list(counts))
-        .transform(derive, intact="row_count = distinct_plates")
+        extract_runs.withColumnRenamed("extracted_at", "_extracted_at")
+        .join(counts, "_extracted_at", "full")
+        .fillna(0)
+        .withColumn("intact", F.col("row_count") == F.col("distinct_plates"))
     )
 
 
@@ -130,28 +125,68 @@ def cast_losses(raw: DataFrame, dataset: str) -> DataFrame:
 
     Each value is reduced to the number of its class first, so removing repeated rows shuffles no text.
     """
-    classes = {
-        field: first_match(
-            [(f"{field} IS NULL", 0), (f"{convert(field)} IS NOT NULL", 2), (f"{clean_text(field)} IS NULL", 1)],
-            otherwise=3,
+    parsed = {source.field: name for name, source in DATASET_COLUMNS[dataset].items() if source.convert in PARSERS}
+
+    def value_class(field: str) -> Column:
+        return (
+            F.when(F.isnull(field), _VALUE_CLASSES["missing"])
+            .when(F.isnotnull(staged(parsed[field])), _VALUE_CLASSES["parsed"])
+            .when(unpadded(F.col(field)) == "", _VALUE_CLASSES["blank"])
+            .otherwise(_VALUE_CLASSES["lost"])
+            .alias(field)
         )
-        for field, convert in DATASET_COLUMNS[dataset].values()
-        if convert in PARSERS
-    }
-    counts = {
-        f"{field}_{name}": f"count_if({field} = {number})"
-        for field in classes
-        for number, name in enumerate(_VALUE_CLASSES)
-    }
-    per_field = ", ".join(
-        ", ".join([f"'{field}'", "row_count", *(f"{field}_{name}" for name in _VALUE_CLASSES)]) for field in classes
-    )
+
+    def tally(field: str) -> Column:
+        found = F.col(field)
+        counts = (F.count_if(found == number).alias(name) for name, number in _VALUE_CLASSES.items())
+        return F.struct(F.lit(field).alias("column_name"), F.count("*").alias("row_count"), *counts)
+
     return (
-        raw.select("row_id", *named(**classes))
+        raw.select("row_id", *map(value_class, parsed))
         .distinct()
-        .agg(*named(row_count="count(*)", **counts))
-        .selectExpr(
-            f"'raw_{dataset}' AS source_table",
-            f"stack({len(classes)}, {per_field}) AS (column_name, row_count, {', '.join(_VALUE_CLASSES)})",
+        .agg(F.array(*map(tally, parsed)).alias("tallies"))
+        .select(F.lit(f"raw_{dataset}").alias("source_table"), F.inline("tallies"))
+    )
+
+
+def plate_variants(raw: Mapping[str, DataFrame]) -> DataFrame:
+    """List the padded and lower-case plates, which match exactly and so can part a vehicle from its other rows.
+
+    `canonical_in_vehicles` tells whether the cleaned spelling is a vehicle of its own.
+    """
+    plate, canonical = F.col("kenteken"), F.col("canonical_plate")
+    is_canonical_vehicle = (plate == canonical) & F.isnotnull("vehicles")
+    return (
+        first_sightings(raw)
+        .withColumn("canonical_plate", upper_text(plate))
+        .where(canonical.isNotNull())
+        .select(
+            plate,
+            canonical,
+            *(F.isnotnull(dataset).alias(f"in_{dataset}") for dataset in DATASETS),
+            F.bool_or(is_canonical_vehicle).over(Window.partitionBy(canonical)).alias("canonical_in_vehicles"),
+        )
+        .where(plate != canonical)
+    )
+
+
+def satellite_delay(raw: Mapping[str, DataFrame]) -> DataFrame:
+    """Count per extract the new plates whose fuel and body rows came with them, came later or never came.
+
+    Late ones are what an incrementally kept fact misses until the vehicle is landed again.
+    """
+    arrived, followed = F.col("_extracted_at"), F.col("followed_at")
+    return (
+        first_sightings(raw)
+        .withColumnRenamed("vehicles", "_extracted_at")
+        .where(arrived.isNotNull())
+        .unpivot("_extracted_at", SATELLITES, "dataset", "followed_at")
+        .groupBy(arrived, "dataset")
+        .agg(
+            F.count("*").alias("new_plates"),
+            F.count_if(followed <= arrived).alias("on_time"),
+            F.count_if(followed > arrived).alias("late"),
+            F.count_if(followed.isNull()).alias("never"),
+            F.max(F.when(followed > arrived, hours_between(arrived, followed))).alias("max_delay_hours"),
         )
     )

@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from wagenpark.functions.measures import percent
-from wagenpark.functions.sql import derive, named, one_of
-from wagenpark.models.powertrain import BEV, ELECTRICITY, FCEV, HYBRID, HYDROGEN, POWERTRAIN_CLASS
+from wagenpark.functions.measures import percent, sum_or_zero
+from wagenpark.models.powertrain import BEV, ELECTRICITY, FCEV, HYBRID, HYDROGEN, powertrain_class
 from wagenpark.operators.joins import join_large
 from wagenpark.operators.shares import share_of, total_over
 
@@ -14,63 +14,60 @@ from wagenpark.operators.shares import share_of, total_over
 _RECONCILED = {"hydrogen": (HYDROGEN, [FCEV]), "electric": (ELECTRICITY, [BEV, HYBRID, FCEV])}
 
 
-def fanout_profile(staged: DataFrame, dataset: str) -> DataFrame:
+def fanout_profile(entries: DataFrame, dataset: str) -> DataFrame:
     """Count a satellite's plates by their number of rows.
 
     The share of plates with several rows is easily confused with the extra rows per plate; both are given.
     """
-    all_plates = total_over("plates")
+    plates, extra_rows = F.col("plates"), F.col("rows_per_plate") - 1
     return (
-        _rows_per_plate(staged)
+        _rows_per_plate(entries)
         .groupBy("rows_per_plate")
-        .agg(*named(plates="count(*)"))
-        .selectExpr(
-            f"'{dataset}' AS dataset",
+        .agg(F.count("*").alias("plates"))
+        .select(
+            F.lit(dataset).alias("dataset"),
             "*",
-            f"{share_of('plates')} AS plate_share_pct",
-            f"{percent(total_over('if(rows_per_plate > 1, plates, 0)'), all_plates)} AS multi_row_pct",
-            f"{percent(total_over('(rows_per_plate - 1) * plates'), all_plates)} AS extra_row_pct",
+            share_of(plates).alias("plate_share_pct"),
+            percent(total_over(F.when(extra_rows > 0, plates).otherwise(0)), total_over(plates)).alias("multi_row_pct"),
+            percent(total_over(extra_rows * plates), total_over(plates)).alias("extra_row_pct"),
         )
     )
 
 
-def satellite_coverage(plates: DataFrame, staged: DataFrame, dataset: str) -> DataFrame:
+def satellite_coverage(plates: DataFrame, entries: DataFrame, dataset: str) -> DataFrame:
     """Count the vehicles without a row in a satellite, and its plates and rows without a vehicle."""
-    uncovered = "count_if(rows_per_plate IS NULL)"
-    return _against_vehicles(_rows_per_plate(staged), plates, "full").agg(
-        *named(
-            dataset=f"'{dataset}'",
-            vehicles="count_if(has_vehicle)",
-            uncovered=uncovered,
-            gap_pct=percent(uncovered, "count_if(has_vehicle)"),
-            orphan_plates="count_if(NOT has_vehicle)",
-            orphan_rows="coalesce(sum(rows_per_plate) FILTER (WHERE NOT has_vehicle), 0)",
-        )
+    has_vehicle, rows = F.col("has_vehicle"), F.col("rows_per_plate")
+    vehicles, uncovered = F.count_if(has_vehicle), F.count_if(rows.isNull())
+    return _against_vehicles(_rows_per_plate(entries), plates, "full").agg(
+        F.lit(dataset).alias("dataset"),
+        vehicles.alias("vehicles"),
+        uncovered.alias("uncovered"),
+        percent(uncovered, vehicles).alias("gap_pct"),
+        F.count_if(~has_vehicle).alias("orphan_plates"),
+        sum_or_zero(F.when(~has_vehicle, rows)).alias("orphan_rows"),
     )
 
 
 def count_reconciliation(plates: DataFrame, staged_fuel: DataFrame) -> DataFrame:
     """Set the vehicles classed as using hydrogen or electricity against plain counts of those fuels' rows."""
-    per_plate = staged_fuel.groupBy("licence_plate").agg(
-        *named(
-            powertrain_class=POWERTRAIN_CLASS,
-            **{name: f"count_if(fuel_type = '{fuel}')" for name, (fuel, _) in _RECONCILED.items()},
+    row_counts = (F.count_if(F.col("fuel_type") == fuel).alias(name) for name, (fuel, _) in _RECONCILED.items())
+    per_plate = staged_fuel.groupBy("licence_plate").agg(powertrain_class(), *row_counts)
+    has_vehicle = F.col("has_vehicle")
+    checks = (
+        F.struct(
+            F.lit(name).alias("check_name"),
+            F.count_if(has_vehicle & F.col("powertrain_class").isin(*classes)).alias("vehicles"),
+            sum_or_zero(F.when(has_vehicle, F.col(name))).alias("fuel_rows"),
+            sum_or_zero(F.when(~has_vehicle, F.col(name))).alias("orphan_rows"),
         )
-    )
-    checks = ", ".join(
-        f"""struct(
-            '{name}' AS check_name,
-            count_if(has_vehicle AND {one_of("powertrain_class", classes)}) AS vehicles,
-            coalesce(sum({name}) FILTER (WHERE has_vehicle), 0) AS fuel_rows,
-            coalesce(sum({name}) FILTER (WHERE NOT has_vehicle), 0) AS orphan_rows
-        )"""
         for name, (_, classes) in _RECONCILED.items()
     )
+    difference = F.col("fuel_rows") - F.col("vehicles")
     return (
         _against_vehicles(per_plate, plates, "left")
-        .agg(*named(checks=f"array({checks})"))
-        .selectExpr("inline(checks)")
-        .transform(derive, difference="fuel_rows - vehicles", balanced="difference = 0")
+        .agg(F.array(*checks).alias("checks"))
+        .select(F.inline("checks"))
+        .withColumns({"difference": difference, "balanced": difference == 0})
     )
 
 
@@ -79,37 +76,51 @@ def naive_join_inflation(powertrains: DataFrame) -> DataFrame:
     return (
         powertrains.groupBy("powertrain_class")
         .agg(
-            *named(
-                vehicles="count(*)",
-                joined_rows="coalesce(sum(fuel_row_count), 0)",
-                dropped_vehicles="count_if(fuel_row_count IS NULL)",
-            )
+            F.count("*").alias("vehicles"),
+            sum_or_zero("fuel_row_count").alias("joined_rows"),
+            F.count_if(F.isnull("fuel_row_count")).alias("dropped_vehicles"),
         )
-        .transform(derive, true_share_pct=share_of("vehicles"), naive_share_pct=share_of("joined_rows"))
+        .withColumns({"true_share_pct": share_of(F.col("vehicles")), "naive_share_pct": share_of(F.col("joined_rows"))})
     )
 
 
 def hybrid_class_crosscheck(vehicles: DataFrame) -> DataFrame:
     """Cross-tabulate the derived powertrain class against the register's own hybrid class."""
-    counts = vehicles.groupBy("powertrain_class", "hybrid_class").agg(*named(vehicles="count(*)"))
-    return derive(counts, share_of_class_pct=share_of("vehicles", ["powertrain_class"]))
+    counts = vehicles.groupBy("powertrain_class", "hybrid_class").agg(F.count("*").alias("vehicles"))
+    return counts.withColumn("share_of_class_pct", share_of(F.col("vehicles"), ["powertrain_class"]))
 
 
 def category_distribution(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count the values of some categorical text columns in one pass; null is a category of its own."""
-    categories = ", ".join(f"'{name}', {name}" for name in columns)
     return (
-        rows.selectExpr(f"stack({len(columns)}, {categories}) AS (column_name, category)")
+        rows.unpivot([], list(columns), "column_name", "category")
         .groupBy("column_name", "category")
-        .agg(*named(row_count="count(*)"))
-        .transform(derive, share_pct=share_of("row_count", ["column_name"]))
+        .agg(F.count("*").alias("row_count"))
+        .withColumn("share_pct", share_of(F.col("row_count"), ["column_name"]))
     )
 
 
-def _rows_per_plate(staged: DataFrame) -> DataFrame:
-    return staged.groupBy("licence_plate").agg(*named(rows_per_plate="count(*)"))
+def column_profile(rows: DataFrame) -> DataFrame:
+    """Describe every column of a model in one pass: how well it is filled, and its extremes as text."""
+
+    def summary(name: str) -> Column:
+        values = F.col(name)
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.count("*").alias("row_count"),
+            F.count(values).alias("filled"),
+            F.min(values).cast("string").alias("lowest"),
+            F.max(values).cast("string").alias("highest"),
+        )
+
+    summaries = rows.agg(F.array(*map(summary, rows.columns)).alias("summaries")).select(F.inline("summaries"))
+    return summaries.withColumn("fill_pct", percent(F.col("filled"), F.col("row_count")))
+
+
+def _rows_per_plate(entries: DataFrame) -> DataFrame:
+    return entries.groupBy("licence_plate").agg(F.count("*").alias("rows_per_plate"))
 
 
 def _against_vehicles(per_plate: DataFrame, plates: DataFrame, how: str) -> DataFrame:
-    vehicles = derive(plates, has_vehicle="true")
+    vehicles = plates.withColumn("has_vehicle", F.lit(True))
     return join_large(per_plate, vehicles, "licence_plate", how).fillna({"has_vehicle": False})

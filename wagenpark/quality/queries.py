@@ -1,5 +1,6 @@
 """Named queries that test and profile a data folder. Those that run a job let it write to scratch space."""
 
+from collections.abc import Callable
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,10 +9,10 @@ from wagenpark.models import marts, vehicles
 from wagenpark.models.fleet import Fleet
 from wagenpark.models.history import VEHICLE_STATE
 from wagenpark.operators.checks import verified
+from wagenpark.parallel import job_pool
 from wagenpark.quality import freshness, gate, landed, profiles, suite
-from wagenpark.session import run_together
 from wagenpark.settings import REPORTING_TIME
-from wagenpark.sources.schemas import DATASETS, SATELLITES
+from wagenpark.sources.schemas import DATASETS
 from wagenpark.sources.tables import read_raw_tables, read_table
 from wagenpark.storage.scratch import materialize, scratch_folder
 from wagenpark.storage.table import Table
@@ -20,26 +21,29 @@ from wagenpark.storage.table import Table
 def data_test_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute all models, run every declared test on them and report the failures by severity."""
     fleet, target = Fleet(spark, data_dir), scratch_folder(spark)
-    enriched = materialize(fleet.vehicle_enriched)
-    fact = vehicles.registration_fact(enriched, fleet.as_of)
-    brands, mart = run_together(
-        spark, [partial(marts.brand_dimension, enriched), partial(marts.electrification_mart, fact, fleet.as_of)]
-    )
-    models = {
-        "raw_vehicles": fleet.raw_vehicles,
-        "stage_vehicles": fleet.stage_vehicles,
-        "stage_fuel": fleet.stage_fuel,
-        "stage_body": fleet.stage_body,
-        "fuel_by_vehicle": fleet.fuel_by_vehicle,
-        "vehicle_enriched": enriched,
-        "brand_dimension": brands,
-        "registration_fact": fact,
-        "electrification_mart": mart,
-        "vehicle_state_snapshot": fleet.vehicle_state_snapshot,
-    }
-    report = Table(spark, f"{target}/report")
-    suite.run_suite(models, report, Table(spark, f"{target}/failing_rows"))
-    return report.read().drop("row_count")
+    failures_dir = f"{target}/failing_rows"
+
+    def check(model: str, build: Callable[[], DataFrame]) -> list[suite.CheckResult]:
+        return suite.check_model(model, build(), failures_dir)
+
+    with job_pool(spark) as submit:
+        # Four models come from the enriched vehicles, so those are computed once. The others need not wait for that.
+        enriched = submit(materialize, fleet.vehicle_enriched).result
+        models = {
+            "raw_vehicles": lambda: fleet.raw_vehicles,
+            "stage_vehicles": lambda: fleet.stage_vehicles,
+            "stage_fuel": lambda: fleet.stage_fuel,
+            "stage_body": lambda: fleet.stage_body,
+            "fuel_by_vehicle": lambda: fleet.fuel_by_vehicle,
+            "vehicle_state_snapshot": lambda: fleet.vehicle_state_snapshot,
+            "vehicle_enriched": enriched,
+            "brand_dimension": lambda: marts.brand_dimension(enriched()),
+            "registration_fact": lambda: vehicles.registration_fact(enriched(), fleet.as_of),
+            "electrification_mart": lambda: marts.electrification_mart(enriched(), fleet.as_of),
+        }
+        running = [submit(check, model, build) for model, build in models.items()]
+    results = suite.results_table(spark, (result for model in running for result in model.result()))
+    return Table(spark, f"{target}/report").replace(results).drop("row_count", "failing_rows")
 
 
 def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +79,7 @@ def check_year_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_unique_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of plate and sequence number that repeat within an extract of the fuel or body table."""
-    return landed.repeated_sequences({name: read_table(spark, data_dir, f"raw_{name}") for name in SATELLITES})
+    return landed.repeated_sequences({name: read_table(spark, data_dir, name) for name in ("raw_fuel", "raw_body")})
 
 
 def check_share_sums(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,6 +105,16 @@ def key_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     return landed.key_integrity(raw_vehicles, extract_runs)
 
 
+def plate_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Padded and lower-case plates, the tables that hold them and whether their clean spelling is a vehicle too."""
+    return landed.plate_variants(read_raw_tables(spark, data_dir))
+
+
+def satellite_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per extract, the new plates whose fuel and body rows came on time, late or never."""
+    return landed.satellite_delay(read_raw_tables(spark, data_dir))
+
+
 def count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The classified vehicles against independent counts of hydrogen and electric fuel rows."""
     fleet = Fleet(spark, data_dir)
@@ -109,7 +123,7 @@ def count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hybrid_class_crosscheck(spark: SparkSession, data_dir: str) -> DataFrame:
     """The derived powertrain class against the register's own hybrid class."""
-    return profiles.hybrid_class_crosscheck(Fleet(spark, data_dir).classified)
+    return profiles.hybrid_class_crosscheck(Fleet(spark, data_dir).powertrains)
 
 
 def fanout_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,3 +149,8 @@ def category_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def naive_join_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How joining vehicles directly to fuel rows would inflate counts and distort shares."""
     return profiles.naive_join_inflation(Fleet(spark, data_dir).powertrains)
+
+
+def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fill rate and the extremes of every attribute of the enriched vehicles, for the data dictionary."""
+    return profiles.column_profile(Fleet(spark, data_dir).vehicle_enriched.drop("_extracted_at"))

@@ -1,15 +1,16 @@
 """The data tests of every model. Expected register noise warns; a broken grain or invariant is an error."""
 
-from collections.abc import Mapping
-from functools import partial, reduce
+from collections.abc import Iterable, Mapping
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wagenpark.functions.sql import literal, named, small_table
 from wagenpark.models.marts import BRAND_TIERS, YEAR_AND_CLASS
 from wagenpark.models.powertrain import KNOWN_FUELS, POWERTRAIN_CLASSES
 from wagenpark.operators.checks import (
+    Check,
     accepted_range,
     accepted_values,
     not_null,
@@ -20,7 +21,8 @@ from wagenpark.operators.checks import (
     unique,
     unique_combination,
 )
-from wagenpark.session import run_together
+from wagenpark.parallel import run_together
+from wagenpark.sources.tables import small_table
 from wagenpark.storage.table import Table
 
 PLAUSIBLE_YEARS = (1900, 2100)
@@ -63,11 +65,14 @@ MODEL_CHECKS = {
     "vehicle_state_snapshot": (not_null("licence_plate"), not_null("valid_from")),
 }
 
-_FAILING_ROWS_SCHEMA = "model string, test string, subject string, failing_row string"
+_RESULT_SCHEMA = (
+    "model string, test string, subject string, severity string, failures bigint, status string, "
+    "row_count bigint, failing_rows string"
+)
 
 
 class CheckResult(NamedTuple):
-    """The outcome of one test, and the number of rows it looked at."""
+    """The outcome of one test, the number of rows it looked at, and the table of those that failed, if stored."""
 
     model: str
     test: str
@@ -76,45 +81,42 @@ class CheckResult(NamedTuple):
     failures: int
     status: str
     row_count: int
+    failing_rows: str | None
+
+
+def check_model(model: str, rows: DataFrame, failures_dir: str | None = None) -> list[CheckResult]:
+    """Run all tests of a model in one scan of its rows.
+
+    With a `failures_dir`, each test that fails also stores its offending rows or groups as a table there.
+    """
+    row_count, failures = run_checks(rows, MODEL_CHECKS[model])
 
+    def result(check: Check) -> CheckResult:
+        path, count = None, failures[check]
+        if count and failures_dir:
+            path = f"{failures_dir}/{model}/{check.kind}_{check.subject}"
+            Table(rows.sparkSession, path).replace(check.failing_rows(rows))
+        return CheckResult(model, check.kind, check.subject, check.severity, count, check.status(count), row_count, path)
 
-def check_model(model: str, rows: DataFrame) -> list[CheckResult]:
-    """Run all tests of a model in one scan of its rows."""
-    return [CheckResult(model, **row.asDict()) for row in run_checks(rows, MODEL_CHECKS[model]).collect()]
+    return run_together(rows.sparkSession, [partial(result, check) for check in failures])
 
 
-def results_table(spark: SparkSession, results: list[CheckResult]) -> DataFrame:
+def check_models(spark: SparkSession, models: Mapping[str, DataFrame], failures_dir: str) -> list[CheckResult]:
+    """Test several models side by side, storing what fails. None is skipped because another has errors."""
+    per_model = run_together(spark, [partial(check_model, model, rows, failures_dir) for model, rows in models.items()])
+    return [result for results in per_model for result in results]
+
+
+def results_table(spark: SparkSession, results: Iterable[CheckResult]) -> DataFrame:
     """Give test results as a report that can be stored."""
-    schema = (
-        "model string, test string, subject string, severity string, failures bigint, status string, row_count bigint"
-    )
-    return small_table(spark, schema, results)
-
-
-def run_suite(models: Mapping[str, DataFrame], report: Table, failing_rows: Table) -> list[CheckResult]:
-    """Test the given models, and store the report and, as JSON, every row or group that failed a test."""
-    spark = report.spark
-    per_model = run_together(spark, [partial(check_model, model, rows) for model, rows in models.items()])
-    results = [result for model_results in per_model for result in model_results]
-    failed = {(result.model, result.test, result.subject) for result in results if result.failures}
-    evidence = (
-        check.failing_rows(rows).selectExpr(*map(literal, (model, check.kind, check.subject)), "to_json(struct(*))")
-        for model, rows in models.items()
-        for check in MODEL_CHECKS[model]
-        if (model, check.kind, check.subject) in failed
-    )
-    failing_rows.replace(reduce(DataFrame.union, evidence, small_table(spark, _FAILING_ROWS_SCHEMA)))
-    report.replace(results_table(spark, results))
-    return results
+    return small_table(spark, _RESULT_SCHEMA, results)
 
 
 def share_sums(mart: DataFrame) -> DataFrame:
     """Show for each year of a mart what its rounded shares add up to, and whether that is close enough to 100."""
     return mart.groupBy(*SHARES_ADD_UP.group_by).agg(
-        *named(
-            classes="count(*)",
-            vehicles="sum(vehicles)",
-            total_share_pct=f"double({share_total(SHARES_ADD_UP.subject)})",
-            passed=f"NOT ({SHARES_ADD_UP.fails})",
-        )
+        F.count("*").alias("classes"),
+        F.sum("vehicles").alias("vehicles"),
+        share_total(SHARES_ADD_UP.subject).cast("double").alias("total_share_pct"),
+        (~SHARES_ADD_UP.fails()).alias("passed"),
     )

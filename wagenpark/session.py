@@ -1,9 +1,5 @@
-"""The Spark session of the command line, and a way to run independent Spark jobs side by side."""
+"""The Spark session that the command line uses."""
 
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
-
-from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # These settings only affect speed and display. Every job gives the same result in any session.
@@ -14,6 +10,10 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default encoding this one has statistics, so time filters skip whole files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A build generates several hundred classes, and its models share many of them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column operation makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
@@ -21,14 +21,3 @@ SESSION_SETTINGS = {
 def session_builder(app_name: str = "wagenpark") -> SparkSession.Builder:
     """Return a builder with the recommended settings; master and sizing are left to the caller."""
     return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS)
-
-
-def run_together[T](spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
-    """Submit a few independent jobs at once, so that one's last tasks leave no executor idle.
-
-    The jobs keep the caller's job group and tags. Results come in the order of `jobs`, and the
-    first failure is raised once all of them have ended.
-    """
-    with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
-    return [job.result() for job in running]

@@ -1,23 +1,27 @@
 """Saved responses to paged requests, among them failed attempts and pages that were fetched twice."""
 
 from collections.abc import Iterable
+from http import HTTPStatus
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from wagenpark.functions.sql import derive
 from wagenpark.operators.latest import first_per_key
 from wagenpark.sources.strict_json import object_type, with_json
 
 
 def parse_pages(pages: DataFrame, names: Iterable[str] | None = None) -> DataFrame:
     """Replace the response by `records`, and add `usable`: status 200 and a whole JSON array of objects."""
-    parsed = with_json(pages, "records", "if(http_status = 200, response, NULL)", f"array<{object_type(names)}>")
-    return derive(parsed.drop("response"), usable="coalesce(forall(records, record -> record IS NOT NULL), false)")
+    answer = F.when(F.col("http_status") == HTTPStatus.OK.value, F.col("response"))
+    parsed = with_json(pages, "records", answer, ArrayType(object_type(names))).drop("response")
+    return parsed.withColumn("usable", F.coalesce(F.forall("records", F.isnotnull), F.lit(False)))
 
 
 def page_records(pages: DataFrame) -> DataFrame:
     """Give one row per record of each page's last usable response, with its place in the request."""
-    kept = first_per_key(parse_pages(pages).where("usable"), ["request_id", "page_offset"], ["page_id DESC"])
-    return kept.selectExpr("*", "posexplode(records) AS (place, fields)").selectExpr(
-        "page_id", "request_id", "dataset", "bigint(page_offset) + place AS record_position", "fields"
+    kept = first_per_key(parse_pages(pages).where("usable"), ["request_id", "page_offset"], [F.desc("page_id")])
+    position = F.col("page_offset").cast("bigint") + F.col("place")
+    return kept.select("*", F.posexplode("records").alias("place", "fields")).select(
+        "page_id", "request_id", "dataset", position.alias("record_position"), "fields"
     )

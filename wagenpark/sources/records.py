@@ -2,47 +2,62 @@
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
 
-from wagenpark.functions.sql import literal, named, one_of, quoted
+from wagenpark.functions.rules import first_match
 from wagenpark.settings import FIRST_YEAR
 from wagenpark.sources.schemas import SEQUENCE_FIELDS, VEHICLE_FIELDS
 from wagenpark.sources.strict_json import object_type, with_json
 
-PLATE = "fields['kenteken']"
-HAS_PLATE = f"coalesce({PLATE} != '', false)"
-IS_PASSENGER_CAR = "fields['voertuigsoort'] = 'Personenauto'"
+PASSENGER_CAR = "Personenauto"
 SCOPE_FIELDS = ("voertuigsoort", "datum_eerste_toelating")
 
-# The names that have a value, where all fields were parsed. A name that comes twice counts once.
-HELD_FIELDS = "array_distinct(map_keys(map_filter(fields, (name, value) -> value IS NOT NULL)))"
-# A row per held field and one with a null name, so that one aggregation counts both fields and records.
-EACH_FIELD_AND_RECORD = f"explode(array_append({HELD_FIELDS}, string(NULL))) AS field"
 
-# A fuel or body record's sequence number as delivered; null for any other record.
-SEQUENCE_TEXT = "CASE dataset {} END".format(
-    " ".join(f"WHEN '{dataset}' THEN fields['{name}']" for dataset, name in SEQUENCE_FIELDS.items())
-)
+def field(name: str) -> Column:
+    """Give a field of a parsed record as text; null if the record lacks it."""
+    return F.col("fields")[name]
 
 
-def in_scope(min_admission_year: int = FIRST_YEAR) -> str:
+def has_plate() -> Column:
+    """Test whether a parsed record has a plate that is not empty."""
+    return F.coalesce(field("kenteken") != "", F.lit(False))
+
+
+def is_passenger_car() -> Column:
+    """Test whether a parsed vehicle record is that of a passenger car."""
+    return field("voertuigsoort") == PASSENGER_CAR
+
+
+def in_scope(min_admission_year: int = FIRST_YEAR) -> Column:
     """Test for a passenger car admitted from the given year on, comparing the date as delivered text."""
-    return f"({IS_PASSENGER_CAR} AND fields['datum_eerste_toelating'] >= '{min_admission_year:04d}0101')"
+    return is_passenger_car() & (field("datum_eerste_toelating") >= f"{min_admission_year:04d}0101")
+
+
+def sequence_text() -> Column:
+    """Give a fuel or body record's sequence number as delivered; null for any other record."""
+    return first_match((F.col("dataset") == dataset, field(name)) for dataset, name in SEQUENCE_FIELDS.items())
+
+
+def held_fields() -> Column:
+    """List the names that have a value, where all fields were parsed. A name that comes twice counts once."""
+    return F.array_distinct(F.map_keys(F.map_filter("fields", lambda _, value: value.isNotNull())))
 
 
-def field_columns(names: Iterable[str]) -> list[str]:
-    """Select fields as text columns of the same name."""
-    return [f"fields[{literal(name)}] AS {quoted(name)}" for name in names]
+def each_field_and_record() -> Column:
+    """Generate a row per held `field` and one with a null name, so that one aggregation also counts records."""
+    return F.explode(F.array_append(held_fields(), F.lit(None).cast("string"))).alias("field")
 
 
 def parse_records(records: DataFrame, names: Iterable[str] | None = None) -> DataFrame:
     """Add `fields`: the named fields of the payload, or all of them. It is null if the payload is unreadable."""
-    return with_json(records, "fields", "payload", object_type(names))
+    return with_json(records, "fields", F.col("payload"), object_type(names))
 
 
 def readable_records(records: DataFrame, datasets: Sequence[str], names: Iterable[str] | None = None) -> DataFrame:
     """Parse the records of some datasets, leaving out those whose payload is not one JSON object."""
-    return parse_records(records.where(one_of("dataset", datasets)), names).where("fields IS NOT NULL").drop("payload")
+    parsed = parse_records(records.where(F.col("dataset").isin(*datasets)), names)
+    return parsed.where("fields IS NOT NULL").drop("payload")
 
 
 def vehicles_in_scope(
@@ -61,7 +76,7 @@ def read_vehicle_records(records: DataFrame, observation: Observation | str = "v
     """
     return (
         parse_records(records.where("dataset = 'vehicles'"), VEHICLE_FIELDS)
-        .observe(observation, *named(records="count(*)", unreadable="count_if(fields IS NULL)"))
+        .observe(observation, F.count("*").alias("records"), F.count_if(F.isnull("fields")).alias("unreadable"))
         .where("fields IS NOT NULL")
         .select("record_id", "fields.*")
     )

@@ -7,29 +7,29 @@ properly only around exactly one valid value.
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, DataType, MapType, StringType, StructField, StructType
 
-from wagenpark.functions.sql import computed_once, derive, literal, quoted
+_OPENING, _CLOSING = '{"_items":[', ',null],"_closed":true}'
+_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_damaged"}
 
-_OPTIONS = (
-    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'damaged')"
-)
 
-
-def object_type(fields: Iterable[str] | None) -> str:
+def object_type(fields: Iterable[str] | None) -> DataType:
     """Give the type of a JSON object read as text: the named fields, or a map of all for `None`.
 
-    Either is indexed as `value['field']`. Naming the fields lets the parser skip the others.
+    Either is indexed as `value[name]`. Naming the fields lets the parser skip the others.
     """
     if fields is None:
-        return "map<string, string>"
-    return f"struct<{', '.join(f'{quoted(name)}: string' for name in dict.fromkeys(fields))}>"
+        return MapType(StringType(), StringType())
+    return StructType([StructField(name, StringType()) for name in dict.fromkeys(fields)])
 
 
-def with_json(rows: DataFrame, name: str, text: str, data_type: str) -> DataFrame:
+def with_json(rows: DataFrame, name: str, text: Column, data_type: DataType) -> DataFrame:
     """Add column `name`: `text` parsed as `data_type`, or null unless it is one valid value of that type."""
-    envelope = f"""concat('{{"items":[', {text}, ',null],"closed":true}}')"""
-    schema = literal(f"items array<{data_type}>, closed boolean, damaged string")
-    parsed = derive(rows, _json=computed_once(f"from_json({envelope}, {schema}, {_OPTIONS})"))
-    whole = "_json.closed AND _json.damaged IS NULL AND size(_json.items) = 2 AND get(_json.items, 1) IS NULL"
-    return derive(parsed, **{name: f"if({whole}, get(_json.items, 0), NULL)"}).drop("_json")
+    schema = StructType().add("_items", ArrayType(data_type)).add("_closed", BooleanType()).add("_damaged", "string")
+    parsed = F.from_json(F.concat(F.lit(_OPENING), text, F.lit(_CLOSING)), schema, _OPTIONS)
+    items = F.col("_items")
+    whole = F.col("_closed") & F.isnull("_damaged") & (F.size(items) == 2) & F.isnull(F.get(items, 1))
+    # A generator of one row keeps Spark from copying the parse into every filter that reads its result.
+    return rows.select("*", F.inline(F.array(parsed))).withColumn(name, F.when(whole, F.get(items, 0))).drop(*schema.names)

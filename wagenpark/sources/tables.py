@@ -1,8 +1,11 @@
 """Input tables by name. A data folder holds `<name>.parquet` for each, as one file or a folder of files."""
 
+from collections.abc import Iterable, Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from wagenpark.functions.sql import small_table
 from wagenpark.sources.schemas import DATASETS, SCHEMAS
 from wagenpark.storage.files import Location
 
@@ -24,11 +27,6 @@ def read_raw_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {f"raw_{dataset}": read_table(spark, data_dir, f"raw_{dataset}") for dataset in DATASETS}
 
 
-def empty_table(spark: SparkSession, name: str) -> DataFrame:
-    """Give a table's declared columns without rows."""
-    return small_table(spark, SCHEMAS[name])
-
-
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Read the files of a table as they arrive, with its declared schema."""
     path = table_path(data_dir, name)
@@ -36,3 +34,15 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
         # A file stream watches a folder or a pattern, so a single file is given as a pattern of one.
         path = table_path(data_dir, f"{{{name}}}")
     return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+
+
+def small_table(spark: SparkSession, schema: str, rows: Iterable[Sequence] = ()) -> DataFrame:
+    """Make a DataFrame of a few rows, such as a run's outcome. Going through Arrow starts no Python workers."""
+    struct, rows = StructType.fromDDL(schema), list(rows)
+    columns = {name: [row[place] for row in rows] for place, name in enumerate(struct.names)}
+    return spark.createDataFrame(pa.table(columns), struct).coalesce(1)
+
+
+def empty_table(spark: SparkSession, name: str) -> DataFrame:
+    """Give a table's declared columns without rows."""
+    return small_table(spark, SCHEMAS[name])

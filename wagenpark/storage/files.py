@@ -2,6 +2,8 @@
 
 import json
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 from uuid import uuid4
 
@@ -57,12 +59,25 @@ class Location:
         if self._files.exists(self._path) or not self._files.rename(draft, self._path):
             raise FileExistsError(f"another writer has created {self._path.toString()}")
 
-    def create_temporary_folder(self) -> None:
-        """Create a new folder that goes when the application ends; an existing path is refused."""
+    def create_folder_until_exit(self) -> None:
+        """Create a new folder that goes when the application ends."""
+        self._create_new_folder()
+        self._files.deleteOnExit(self._path)
+
+    @contextmanager
+    def folder_for_block(self) -> Iterator[None]:
+        """Create a new folder that goes when the block ends."""
+        self._create_new_folder()
+        try:
+            yield
+        finally:
+            self._files.delete(self._path, True)
+
+    def _create_new_folder(self) -> None:
+        """Refuse an existing path, so that only folders made here are ever removed."""
         if self._files.exists(self._path):
             raise FileExistsError(self._path.toString())
         self._files.mkdirs(self._path)
-        self._files.deleteOnExit(self._path)
 
 
 class Journal:

@@ -13,21 +13,26 @@ from wagenpark.storage.files import Location, glob_escaped
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a fresh folder under `spark.checkpoint.dir` that lasts until the application ends."""
-    path = f"{_shared_root(spark).rstrip('/')}/wagenpark-{uuid4().hex}"
-    Location(spark, path).create_temporary_folder()
-    return path
+    folder = _unused_path(spark)
+    Location(spark, folder).create_folder_until_exit()
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Write the rows to shared scratch space and read them back.
 
     Use it for a result that is read more than once, or for the likely small side of a join: Spark then
-    knows its true size, broadcasts it if that is under the threshold and otherwise shuffles it.
+    checks its true size, broadcasts it only if that is under the threshold and otherwise shuffles it.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(glob_escaped(path))
+    return _written(rows, scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Materialize rows for the jobs inside the block only, so that a long-running stream leaves nothing behind."""
+    folder = _unused_path(rows.sparkSession)
+    with Location(rows.sparkSession, folder).folder_for_block():
+        yield _written(rows, folder)
 
 
 @contextmanager
@@ -40,6 +45,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    path = f"{folder}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(glob_escaped(path))
+
+
+def _unused_path(spark: SparkSession) -> str:
+    return f"{_shared_root(spark).rstrip('/')}/wagenpark-{uuid4().hex}"
+
+
 def _shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:

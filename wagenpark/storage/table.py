@@ -1,33 +1,35 @@
 """Parquet tables that stay readable while they are written, and after a writer stops halfway.
 
-Spark writes each change to a new folder under `parts/`. It counts once an entry in `_journal/` lists it,
-so nothing is ever overwritten in place. A table has one writer at a time.
+Plain Parquet cannot be overwritten safely. So Spark writes each change to a new folder under `parts/`, and it
+counts once an entry in `_journal/` lists it. A table has one writer at a time.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
+from operator import and_
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wagenpark.functions.sql import derive, quoted
 from wagenpark.storage.files import Journal, Location, glob_escaped
 
 type Notes = dict[str, Any]
 type Audit = Callable[[DataFrame], None]
 
-# Upserts are folded together beyond this many, and into the table once they reach this share of its size.
-MAX_PENDING_UPSERTS = 8
-REWRITE_SHARE = 0.2
+# Beyond this many parts the newest are merged, taking in each earlier one that is at most so many times larger.
+MAX_PARTS = 8
+MERGE_RATIO = 4
+
+_OWN_PARTS = "./parts/"
 
 
 @dataclass(frozen=True)
 class Part:
-    """Parquet files that are written, but are not in a table until they are attached."""
+    """Parquet files that are written, but do not count until a table commits to them."""
 
     path: str
     columns: dict[str, str]
@@ -59,7 +61,6 @@ class Table:
     """A stored table that can be replaced, appended to or upserted into.
 
     Each write takes `notes`, which are committed together with the rows, such as the last batch applied.
-    An `audit` is given the written rows before they count, and keeps them out by raising.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -76,7 +77,7 @@ class Table:
         return self.version() > 0
 
     def notes(self) -> Notes:
-        """Give the notes of the last write."""
+        """Give the notes as of the last write."""
         return self._load()[1].notes
 
     def read(self) -> DataFrame:
@@ -86,19 +87,43 @@ class Table:
             raise FileNotFoundError(f"no table at {self.path}")
         return self._resolve(contents)
 
-    def replace(self, rows: DataFrame, notes: Notes | None = None, audit: Audit | None = None) -> DataFrame:
+    def stage(self, rows: DataFrame, audit: Audit | None = None, folders: Mapping[str, Column] | None = None) -> Part:
+        """Write rows beside the table without making them count.
+
+        An `audit` is given the written rows, and keeps them out by raising. `folders` splits the files
+        into `name=value` folders, for readers who want only some of them.
+        """
+        part = Part(f"{_OWN_PARTS}{uuid4().hex}", column_types(rows.schema))
+        writer = rows.withColumns(dict(folders)).write.partitionBy(*folders) if folders else rows.write
+        writer.parquet(self._located(part.path))
+        if audit:
+            audit(self.read_part(part))
+        return part
+
+    def read_part(self, part: Part) -> DataFrame:
+        """Read the rows of one part, committed or not."""
+        return self._scan([part.path], part.columns)
+
+    def replace(self, rows: DataFrame | Part, notes: Notes | None = None, audit: Audit | None = None) -> DataFrame:
         """Make `rows` the whole table, and return them as stored."""
         version = self.version()
-        contents = _Contents(notes=notes or {}).including(self.stage(rows, audit))
+        contents = _Contents(notes=notes or {}).including(self._staged(rows, audit))
         self._journal.add(asdict(contents), after=version)
         return self._resolve(contents)
 
-    def append(self, rows: DataFrame, notes: Notes | None = None) -> None:
-        """Add rows, leaving the stored ones as they are."""
-        self.attach(self.stage(rows), notes)
+    def append(self, rows: DataFrame | Part, notes: Notes | None = None) -> None:
+        """Add rows, keeping the stored ones."""
+        version, stored = self._load()
+        self._commit(self._compacted(self._keyed(stored, []).including(self._staged(rows))), notes, version)
+
+    def attach(self, part: Part) -> None:
+        """Append a part, or Parquet files elsewhere, without ever merging them. Attaching it again does nothing."""
+        version, stored = self._load()
+        if part.path not in stored.parts:
+            self._commit(self._keyed(stored, []).including(part), None, version)
 
     def upsert(
-        self, rows: DataFrame, key: Sequence[str], notes: Notes | None = None, audit: Audit | None = None
+        self, rows: DataFrame | Part, key: Sequence[str], notes: Notes | None = None, audit: Audit | None = None
     ) -> None:
         """Replace all stored rows of the keys in `rows`, and add the rows of new keys.
 
@@ -106,76 +131,70 @@ class Table:
         or the stored rows lack read as null. An empty batch without new notes changes nothing.
         """
         version, stored = self._load()
-        contents = stored
-        if len(stored.parts) > 1 and stored.key != list(key):
-            contents = self._folded(stored, keep=0)
-        part = self.stage(rows, audit)
+        part = self._staged(rows, audit)
         if not version or not self.read_part(part).isEmpty():
-            contents = self._compacted(replace(contents.including(part), key=list(key)))
-        contents = replace(contents, notes=stored.notes | (notes or {}))
-        if contents != stored:
-            self._journal.add(asdict(contents), after=version)
-
-    def stage(self, rows: DataFrame, audit: Audit | None = None) -> Part:
-        """Write rows beside the table without making them count."""
-        part = Part(f"./parts/{uuid4().hex}", column_types(rows.schema))
-        rows.write.parquet(self._located(part.path))
-        if audit:
-            audit(self.read_part(part))
-        return part
-
-    def read_part(self, part: Part) -> DataFrame:
-        """Read the rows of one part, attached or not."""
-        return self._scan([part.path], part.columns)
-
-    def attach(self, part: Part, notes: Notes | None = None) -> None:
-        """Append a staged part, or existing Parquet files elsewhere. Attaching it again does nothing."""
-        version, contents = self._load()
-        if part.path in contents.parts:
-            return
-        if len(contents.parts) > 1 and contents.key:
-            contents = self._folded(contents, keep=0)
-        contents = replace(contents.including(part), key=[], notes=contents.notes | (notes or {}))
-        self._journal.add(asdict(contents), after=version)
+            self._commit(self._compacted(self._keyed(stored, key).including(part)), notes, version)
+        elif notes and stored.notes | notes != stored.notes:
+            self._commit(stored, notes, version)
 
     def unused_parts(self) -> list[str]:
         """List the folders of superseded and abandoned writes, for a retention policy to deal with."""
         used = set(self._load()[1].parts)
         names = Location(self.spark, f"{glob_escaped(self.path)}/parts/*").matching_names()
-        return [f"{self.path}/parts/{name}" for name in names if f"./parts/{name}" not in used]
+        return [f"{self.path}/parts/{name}" for name in names if f"{_OWN_PARTS}{name}" not in used]
 
     def _load(self) -> tuple[int, _Contents]:
         version, entry = self._journal.latest()
         return version, _Contents(**entry)
 
+    def _commit(self, contents: _Contents, notes: Notes | None, after: int) -> None:
+        self._journal.add(asdict(replace(contents, notes=contents.notes | (notes or {}))), after)
+
+    def _staged(self, rows: DataFrame | Part, audit: Audit | None = None) -> Part:
+        return rows if isinstance(rows, Part) else self.stage(rows, audit)
+
     def _located(self, part: str) -> str:
-        return self.path + part[1:] if part.startswith("./parts/") else part
+        return self.path + part[1:] if part.startswith(_OWN_PARTS) else part
 
     def _scan(self, parts: Sequence[str], columns: dict[str, str]) -> DataFrame:
-        schema = ", ".join(f"{quoted(name)} {kind}" for name, kind in columns.items())
-        return self.spark.read.schema(schema).parquet(*(glob_escaped(self._located(part)) for part in parts))
+        """Read the table's own parts in one scan, and each foreign one with whatever partitioning it has."""
+        schema = ", ".join(f"`{name.replace('`', '``')}` {kind}" for name, kind in columns.items())
+        own = [glob_escaped(self._located(part)) for part in parts if part.startswith(_OWN_PARTS)]
+        scans = [self.spark.read.schema(schema).parquet(part) for part in parts if not part.startswith(_OWN_PARTS)]
+        if own:
+            scans.insert(0, self.spark.read.schema(schema).parquet(*own, recursiveFileLookup=True))
+        return reduce(DataFrame.unionByName, scans)
 
     def _resolve(self, contents: _Contents) -> DataFrame:
         """Read all parts, less the rows whose key recurs in a later one."""
         if not contents.key or len(contents.parts) == 1:
             return self._scan(contents.parts, contents.columns)
-        layers = [derive(self._scan([part], contents.columns), _part=str(n)) for n, part in enumerate(contents.parts)]
-        upserted = reduce(DataFrame.union, layers[1:]).groupBy(*contents.key).agg(F.max("_part").alias("_part"))
-        same_key = " AND ".join(f"stored.{name} <=> later.{name}" for name in map(quoted, contents.key))
-        return (
-            reduce(DataFrame.union, layers)
-            .alias("stored")
-            .join(upserted.alias("later"), F.expr(f"{same_key} AND stored._part < later._part"), "left_anti")
-            .drop("_part")
-        )
+        layers = [
+            self._scan([part], contents.columns).withColumn("_layer", F.lit(number))
+            for number, part in enumerate(contents.parts)
+        ]
+        later = reduce(DataFrame.union, layers[1:]).groupBy(*contents.key).agg(F.max("_layer").alias("_layer"))
+        same_key = (F.col("stored." + name).eqNullSafe(F.col("later." + name)) for name in contents.key)
+        replaced = reduce(and_, same_key, F.col("stored._layer") < F.col("later._layer"))
+        stored = reduce(DataFrame.union, layers).alias("stored")
+        return stored.join(later.alias("later"), replaced, "left_anti").drop("_layer")
+
+    def _keyed(self, contents: _Contents, key: Sequence[str]) -> _Contents:
+        """Switch between appending and upserting, which needs the parts so far to be settled as one."""
+        if len(contents.parts) > 1 and contents.key != list(key):
+            contents = self._merged(contents, keep=0)
+        return replace(contents, key=list(key))
 
     def _compacted(self, contents: _Contents) -> _Contents:
-        if len(contents.parts) <= 1 + MAX_PENDING_UPSERTS:
+        if len(contents.parts) <= MAX_PARTS:
             return contents
-        base, *upserts = (Location(self.spark, self._located(part)).size() for part in contents.parts)
-        return self._folded(contents, keep=1 if sum(upserts) < REWRITE_SHARE * base else 0)
+        sizes = [Location(self.spark, self._located(part)).size() for part in contents.parts]
+        keep = len(sizes) - 2
+        while keep and sizes[keep - 1] <= MERGE_RATIO * sum(sizes[keep:]):
+            keep -= 1
+        return self._merged(contents, keep)
 
-    def _folded(self, contents: _Contents, keep: int) -> _Contents:
+    def _merged(self, contents: _Contents, keep: int) -> _Contents:
         """Rewrite all parts after the first `keep` as one."""
-        folded = self.stage(self._resolve(replace(contents, parts=contents.parts[keep:])))
-        return replace(contents, parts=[*contents.parts[:keep], folded.path])
+        merged = self.stage(self._resolve(replace(contents, parts=contents.parts[keep:])))
+        return replace(contents, parts=[*contents.parts[:keep], merged.path])

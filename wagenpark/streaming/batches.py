@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from wagenpark.storage.scratch import cached
 from wagenpark.storage.table import Notes, Table
 
 
@@ -33,18 +32,13 @@ class Batch:
 
 
 def start_batches(
-    stream: DataFrame, target: str, apply: Callable[[Batch], None], every: str | None, output_mode: str = "append"
+    stream: DataFrame, target: str, job: Callable[[Batch], None], every: str | None, output_mode: str = "append"
 ) -> StreamingQuery:
     """Apply a stream's batches to the tables under `target`, which also holds its checkpoint.
 
     With an interval such as '5 minutes' for `every` it runs until it is stopped. Without one it works off
     what has arrived and ends, which suits a scheduler.
     """
-
-    def apply_cached(rows: DataFrame, number: int) -> None:
-        with cached(rows):
-            apply(Batch(rows, number, target))
-
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{target}/_checkpoint")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.foreachBatch(apply_cached).start()
+    return writer.foreachBatch(lambda rows, number: job(Batch(rows, number, target))).start()

@@ -1,45 +1,54 @@
 """Streams over the register's record feed."""
 
 from datetime import timedelta
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wagenpark.functions.cleaning import sentence_text
-from wagenpark.functions.sql import named
 from wagenpark.models.staging import raw_field
-from wagenpark.session import run_together
+from wagenpark.operators.joins import hot_keys, join_salted
+from wagenpark.parallel import run_together
 from wagenpark.settings import FIRST_YEAR
-from wagenpark.sources.records import HAS_PLATE, PLATE, in_scope, parse_records, readable_records
+from wagenpark.sources.records import field, has_plate, in_scope, parse_records, readable_records
 from wagenpark.sources.schemas import VEHICLE_FIELDS
+from wagenpark.storage.scratch import cached, materialized
 from wagenpark.streaming.batches import Batch, start_batches
 
 MATCH_WINDOW = timedelta(hours=48)
 
+_MATCH_KEY = ("licence_plate", "period")
+_PAIR_COLUMNS = (
+    "vehicle_record_id",
+    "fuel_record_id",
+    "licence_plate",
+    "fuel_type",
+    "vehicle_published_at",
+    "fuel_published_at",
+)
+
 
 def land_vehicles(
     records: DataFrame, target: str, every: str | None = None, min_admission_year: int = FIRST_YEAR
 ) -> StreamingQuery:
     """Append the cars in scope to `<target>/vehicles`, and unreadable vehicle payloads to `<target>/quarantine`."""
+    unreadable = F.isnull("fields")
     wanted = (
         parse_records(records.where("dataset = 'vehicles'"), VEHICLE_FIELDS)
-        .where(f"fields IS NULL OR {in_scope(min_admission_year)}")
-        .selectExpr("record_id", "published_at", "fields", "if(fields IS NULL, payload, NULL) AS payload")
+        .where(unreadable | in_scope(min_admission_year))
+        .select("record_id", "published_at", "fields", F.when(unreadable, F.col("payload")).alias("payload"))
     )
 
     def land(batch: Batch) -> None:
-        outputs = [
-            (batch.table("vehicles"), "fields IS NOT NULL", "fields.*"),
-            (batch.table("quarantine"), "fields IS NULL", "payload"),
-        ]
-        appends = [
-            partial(table.append, batch.rows.where(kind).select("record_id", "published_at", content), batch.notes)
-            for table, kind, content in outputs
-            if batch.is_new_to(table)
-        ]
-        run_together(batch.rows.sparkSession, appends)
+        with cached(batch.rows) as rows:
+            outputs = [
+                (batch.table("vehicles"), rows.where(~unreadable).select("record_id", "published_at", "fields.*")),
+                (batch.table("quarantine"), rows.where(unreadable).drop("fields")),
+            ]
+            appends = [partial(table.append, new, batch.notes) for table, new in outputs if batch.is_new_to(table)]
+            run_together(rows.sparkSession, appends)
 
     return start_batches(wanted, target, land, every)
 
@@ -49,16 +58,15 @@ def monitor_feed(records: DataFrame, target: str, every: str | None = None) -> S
 
     The state is one small row per dataset and hour, so it is kept for good and no record is too late.
     """
+    unreadable = F.isnull("fields")
     hourly = (
         parse_records(records, ["kenteken"])
-        .groupBy("dataset", F.window("published_at", "1 hour").start.alias("hour_start"))
+        .groupBy("dataset", F.window("published_at", "1 hour")["start"].alias("hour_start"))
         .agg(
-            *named(
-                records="count(*)",
-                unreadable="count_if(fields IS NULL)",
-                missing_plate=f"count_if(fields IS NOT NULL AND NOT {HAS_PLATE})",
-                last_published_at="max(published_at)",
-            )
+            F.count("*").alias("records"),
+            F.count_if(unreadable).alias("unreadable"),
+            F.count_if(~unreadable & ~has_plate()).alias("missing_plate"),
+            F.max("published_at").alias("last_published_at"),
         )
     )
 
@@ -75,23 +83,23 @@ def match_vehicles_to_fuel(
     """Append each vehicle and fuel record of one plate, published at most `window` apart, to `<target>/pairs`.
 
     Records wait in `<target>/waiting` for partners, however late those come. Time is cut into periods one
-    window long, and a record meets only those of its own and the adjacent periods. That spreads a hot plate
-    over time, and lets a batch skip the waiting files of all other periods.
+    window long, and a record meets only those of its own and the adjacent periods. That lets a batch skip
+    the waiting files of all other periods. A plate that is hot even within a period is salted.
     """
-    micros = window // timedelta(microseconds=1)
-    fuel_field = raw_field("fuel_type")
+    micros, fuel_field = window // timedelta(microseconds=1), raw_field("fuel_type")
     arrivals = (
         readable_records(records, ["vehicles", "fuel"], ["kenteken", fuel_field])
-        .where(HAS_PLATE)
-        .selectExpr(
+        .where(has_plate())
+        .select(
             "record_id",
             "dataset",
             "published_at",
-            f"{PLATE} AS licence_plate",
-            f"{sentence_text(f'fields.{fuel_field}')} AS fuel_type",
-            f"unix_micros(published_at) DIV {micros} AS period",
+            field("kenteken").alias("licence_plate"),
+            sentence_text(field(fuel_field)).alias("fuel_type"),
+            F.call_function("div", F.unix_micros("published_at"), F.lit(micros)).alias("period"),
         )
     )
+    within_window = F.abs(F.unix_micros("vehicle_published_at") - F.unix_micros("fuel_published_at")) <= micros
 
     def match(batch: Batch) -> None:
         pairs, waiting = batch.table("pairs"), batch.table("waiting")
@@ -102,36 +110,34 @@ def match_vehicles_to_fuel(
         if batch.is_new_to(pairs):
             new = waiting.read_part(part)
             earlier = _near_in_time(waiting.read(), new) if waiting.exists() else new.limit(0)
-            pairs.append(_pairs(new, new.union(earlier), micros).union(_pairs(earlier, new, micros)), batch.notes)
-        waiting.attach(part, batch.notes)
+            both = new.union(earlier)
+            with materialized(hot_keys(_vehicle_side(both), _fuel_side(both), _MATCH_KEY)) as hot:
+                meetings = (
+                    join_salted(_vehicle_side(vehicles), _fuel_side(fuels), _MATCH_KEY, hot)
+                    for vehicles, fuels in ((new, both), (earlier, new))
+                )
+                pairs.append(reduce(DataFrame.union, meetings).where(within_window).select(*_PAIR_COLUMNS), batch.notes)
+        waiting.append(part, batch.notes)
 
     return start_batches(arrivals, target, match, every)
 
 
 def _near_in_time(waiting: DataFrame, new: DataFrame) -> DataFrame:
     first, last = new.agg(F.min("period"), F.max("period")).first()
-    return waiting.limit(0) if first is None else waiting.where(f"period BETWEEN {first - 1} AND {last + 1}")
+    return waiting.limit(0) if first is None else waiting.where(F.col("period").between(first - 1, last + 1))
 
 
-def _pairs(vehicle_side: DataFrame, fuel_side: DataFrame, micros: int) -> DataFrame:
-    vehicles = vehicle_side.where("dataset = 'vehicles'").selectExpr(
-        "record_id AS vehicle_record_id",
+def _vehicle_side(records: DataFrame) -> DataFrame:
+    period = F.col("period")
+    return records.where("dataset = 'vehicles'").select(
+        F.col("record_id").alias("vehicle_record_id"),
+        F.col("published_at").alias("vehicle_published_at"),
         "licence_plate",
-        "published_at AS vehicle_published_at",
-        "explode(array(period - 1, period, period + 1)) AS period",
+        F.explode(F.array(period - 1, period, period + 1)).alias("period"),
     )
-    fuels = fuel_side.where("dataset = 'fuel'").selectExpr(
-        "record_id AS fuel_record_id", "licence_plate", "fuel_type", "published_at AS fuel_published_at", "period"
-    )
-    return (
-        vehicles.join(fuels, ["licence_plate", "period"])
-        .where(f"abs(unix_micros(vehicle_published_at) - unix_micros(fuel_published_at)) <= {micros}")
-        .select(
-            "vehicle_record_id",
-            "fuel_record_id",
-            "licence_plate",
-            "fuel_type",
-            "vehicle_published_at",
-            "fuel_published_at",
-        )
+
+
+def _fuel_side(records: DataFrame) -> DataFrame:
+    return records.where("dataset = 'fuel'").select(
+        F.col("record_id").alias("fuel_record_id"), F.col("published_at").alias("fuel_published_at"), "fuel_type", *_MATCH_KEY
     )

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql.streaming import StreamingQuery
 
 from wagenpark.models.fleet import Fleet
-from wagenpark.session import run_together
+from wagenpark.parallel import run_together
 from wagenpark.sources.tables import stream_table
 from wagenpark.storage.scratch import materialize
 from wagenpark.streaming import feed, landed

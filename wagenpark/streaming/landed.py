@@ -1,28 +1,34 @@
 """Streams over landed raw rows. Each batch rewrites only the plates that it holds, in whatever order rows come."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wagenpark.functions.sql import named
-from wagenpark.models.history import STATE_COLUMNS, VEHICLE_STATE, state_observations
-from wagenpark.models.powertrain import POWERTRAIN_CLASS, with_fuels
+from wagenpark.models.history import STATE_COLUMNS, VEHICLE_STATE, typed_states
+from wagenpark.models.powertrain import powertrain_class, with_fuels
 from wagenpark.models.staging import (
-    NAMES_A_FUEL,
-    NEWEST_FIRST,
     current_entry_rows,
     current_vehicle_rows,
+    is_dated,
+    names_a_fuel,
+    newest_first,
     raw_field,
-    staged_columns,
+    rows_per_extract,
+    staged,
     typed_rows,
     with_plate,
 )
-from wagenpark.models.vehicles import FACT_COLUMNS, RAW_ROW_IS_DATED, registrations, with_years_and_flags
-from wagenpark.operators.incremental import KeySet
+from wagenpark.models.vehicles import FACT_COLUMNS, registrations, with_years_and_flags
+from wagenpark.operators.incremental import key_filter
 from wagenpark.operators.joins import join_large
 from wagenpark.operators.latest import first_per_key
-from wagenpark.storage.scratch import materialize
+from wagenpark.sources.schemas import VEHICLE_FIELDS
+from wagenpark.storage.scratch import materialized
+from wagenpark.storage.table import Table
 from wagenpark.streaming.batches import Batch, start_batches
 
 
@@ -33,39 +39,44 @@ def upsert_fact(
 
     The table also holds each row's `row_id`, to settle ties between rows of one extract across batches.
     """
+    dated = with_plate(raw_vehicles).where(is_dated()).select("row_id", *VEHICLE_FIELDS, "_extracted_at")
+
+    def fact_rows(rows: DataFrame, their_fuels: DataFrame, their_bodies: DataFrame) -> DataFrame:
+        vehicles = typed_rows(current_vehicle_rows(rows), "vehicles")
+        joined = join_large(with_fuels(vehicles, their_fuels), their_bodies, "licence_plate")
+        return registrations(with_years_and_flags(joined, as_of), as_of).select(*FACT_COLUMNS, "row_id")
 
     def upsert(batch: Batch) -> None:
         fact = batch.table("fact")
-        if not batch.is_new_to(fact):
-            return
-        plates = KeySet(batch.rows, "kenteken AS licence_plate")
-        vehicles = typed_rows(current_vehicle_rows(batch.rows), "vehicles")
-        joined = join_large(with_fuels(vehicles, plates.rows_in(fuels)), plates.rows_in(bodies), "licence_plate")
-        rows = registrations(with_years_and_flags(joined, as_of), as_of).selectExpr(*FACT_COLUMNS, "row_id")
-        if fact.exists():
-            rows = first_per_key(plates.rows_in(fact.read()).unionByName(rows), ["licence_plate"], NEWEST_FIRST)
-        fact.upsert(rows, ["licence_plate"], batch.notes)
+        if not fact.exists():
+            fact.upsert(fact_rows(batch.rows, fuels, bodies), ["licence_plate"], batch.notes)
+        elif batch.is_new_to(fact):
+            with key_filter(batch.rows, staged("licence_plate")) as of_batch:
+                rivals = of_batch(fact.read()).unionByName(fact_rows(batch.rows, of_batch(fuels), of_batch(bodies)))
+                fact.upsert(first_per_key(rivals, ["licence_plate"], newest_first()), ["licence_plate"], batch.notes)
 
-    return start_batches(with_plate(raw_vehicles).where(RAW_ROW_IS_DATED), target, upsert, every)
+    return start_batches(dated, target, upsert, every)
 
 
 def keep_history(raw_vehicles: DataFrame, target: str, every: str | None = None) -> StreamingQuery:
     """Keep type 2 vehicle history in `<target>/history`, repairing it when rows of older extracts come late.
 
     A late row can split a version, and where the second half starts is only known from sightings that
-    changed nothing at the time. So all sightings are kept, and a batch's plates are replayed from theirs.
+    changed nothing at the time. So `<target>/sightings` keeps each plate's row of every extract, and a
+    batch's plates are replayed from theirs.
     """
     needed = with_plate(raw_vehicles).select("row_id", *map(raw_field, STATE_COLUMNS), "_extracted_at")
 
     def replay(batch: Batch) -> None:
         history, sightings = batch.table("history"), batch.table("sightings")
+        if not batch.is_new_to(sightings):
+            return
+        with _stored_rows_of(batch, sightings) as before:
+            part = sightings.stage(rows_per_extract(before.union(batch.rows)))
         if batch.is_new_to(history):
-            rows = batch.rows
-            if sightings.exists():
-                rows = KeySet(rows, "kenteken").rows_in(sightings.read()).union(rows)
-            history.upsert(VEHICLE_STATE.versions(state_observations(rows)), ["licence_plate"], batch.notes)
-        if batch.is_new_to(sightings):
-            sightings.append(batch.rows, batch.notes)
+            versions = VEHICLE_STATE.versions(typed_states(sightings.read_part(part)))
+            history.upsert(versions, ["licence_plate"], batch.notes)
+        sightings.upsert(part, ["kenteken"], batch.notes)
 
     return start_batches(needed, target, replay, every)
 
@@ -83,28 +94,36 @@ def count_powertrains(raw_fuel: DataFrame, target: str, every: str | None = None
         counts, entries = batch.table("counts"), batch.table("entries")
         if not batch.is_new_to(entries):
             return
-        before = batch.rows.limit(0)
-        if entries.exists():
-            before = materialize(KeySet(batch.rows, "kenteken").rows_in(entries.read()))
-        after = current_entry_rows(before.union(batch.rows), "fuel")
-        # The entries are written last, so a repeated batch still finds them as they were before it.
-        if batch.is_new_to(counts):
-            terms = _class_counts(after, sign=1).union(_class_counts(before, sign=-1))
-            if counts.exists():
-                terms = terms.union(counts.read())
-            totals = terms.groupBy("powertrain_class").agg(*named(plates="sum(plates)", fuel_rows="sum(fuel_rows)"))
-            counts.replace(totals.where("plates > 0"), batch.notes)
-        entries.upsert(after, ["kenteken"], batch.notes)
+        with _stored_rows_of(batch, entries) as before:
+            part = entries.stage(current_entry_rows(before.union(batch.rows), "fuel"))
+            # The entries are committed last, so a repeated batch still finds them as they were before it.
+            if batch.is_new_to(counts):
+                terms = _class_counts(entries.read_part(part), sign=1).union(_class_counts(before, sign=-1))
+                if counts.exists():
+                    terms = terms.union(counts.read())
+                totals = (F.sum(name).alias(name) for name in ("plates", "fuel_rows"))
+                counts.replace(terms.groupBy("powertrain_class").agg(*totals).where("plates > 0"), batch.notes)
+        entries.upsert(part, ["kenteken"], batch.notes)
 
     return start_batches(needed, target, recount, every)
 
 
+@contextmanager
+def _stored_rows_of(batch: Batch, state: Table) -> Iterator[DataFrame]:
+    """Give the rows that a table of raw rows holds for the plates of a batch."""
+    if not state.exists():
+        yield batch.rows.limit(0)
+        return
+    with key_filter(batch.rows, "kenteken") as of_batch, materialized(of_batch(state.read())) as rows:
+        yield rows
+
+
 def _class_counts(entries: DataFrame, sign: int) -> DataFrame:
     """Give what each plate adds to the counts of its class or, with a negative sign, takes from them."""
     return (
-        entries.where(NAMES_A_FUEL)
-        .selectExpr(*staged_columns(["licence_plate", "fuel_type"]))
+        entries.where(names_a_fuel())
+        .select(staged("licence_plate"), staged("fuel_type"))
         .groupBy("licence_plate")
-        .agg(*named(powertrain_class=POWERTRAIN_CLASS, plates=f"{sign}L", fuel_rows=f"{sign} * count(*)"))
+        .agg(powertrain_class(), F.lit(sign).cast("bigint").alias("plates"), (sign * F.count("*")).alias("fuel_rows"))
         .drop("licence_plate")
     )
