@@ -10,21 +10,21 @@ from wagenpark.session import session_builder
 from wagenpark.sources.schemas import SCHEMAS
 from wagenpark.storage.files import Journal
 
+LOCAL_SETTINGS = {
+    "spark.master": "local[*]",
+    "spark.driver.memory": "6g",
+    # The tests run thousands of tiny jobs, for which the optimising compiler never pays off.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.sql.shuffle.partitions": "8",
+    # Far from UTC and not a whole number of hours, so that any dependence on the time zone shows.
+    "spark.sql.session.timeZone": "America/St_Johns",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    session = (
-        session_builder("wagenpark-tests")
-        .master("local[*]")
-        .config("spark.driver.memory", "6g")
-        # The tests run thousands of tiny jobs, for which the optimising compiler never pays off.
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
-        .config("spark.sql.shuffle.partitions", "8")
-        # Far from UTC and not a whole number of hours, so that any dependence on the time zone shows.
-        .config("spark.sql.session.timeZone", "America/St_Johns")
-        .config("spark.ui.showConsoleProgress", "false")
-        .getOrCreate()
-    )
+    session = session_builder("wagenpark-tests").config(map=LOCAL_SETTINGS).getOrCreate()
     session.sparkContext.setLogLevel("OFF")
     return session
 

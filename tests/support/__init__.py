@@ -1 +1,5 @@
 """Helpers shared by the tests. Every plate, brand and damaged value in them is made up."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.support.compare")

@@ -49,6 +49,18 @@ def test_the_stages_can_be_run_one_by_one(spark, run, tmp_path):
     assert warehouse.table("registration_fact").version() == 3
 
 
+def test_the_audit_of_a_stored_fact_finds_the_rows_that_have_aged(spark, run, tmp_path):
+    assert run("extract --source {source} --target {out}") == run("fact --target {out} --as-of 2026-07-01") == 0
+    assert run("audit-fact --target {out} --as-of 2027-01-01") == 0
+    findings = Warehouse(spark, f"{tmp_path}/out").table("fact_staleness").read()
+    assert rows_of(findings, "licence_plate", "stale_columns") == [(plate, "vehicle_age_years") for plate in "AB"]
+
+
+def test_the_named_queries_are_listed_with_their_purpose(capsys):
+    assert cli.main(["queries"]) == 0
+    assert "bev_share_by_year: The headline series" in capsys.readouterr().out
+
+
 def test_an_error_in_the_data_fails_the_build(run, awkward_dir):
     assert run(f"build --source {awkward_dir} --target {{out}} --as-of 2026-07-01") == 1
 

@@ -58,7 +58,8 @@ def test_estimates_hold_for_a_brand_far_larger_than_its_sketches(spark):
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_price_quantiles_are_off_by_at_most_one_point(spark, request, folder):
     data_dir, groups = request.getfixturevalue(folder), defaultdict(list)
-    for *group, price in exact_rows("reported", data_dir, "registration_year", "powertrain_class", "catalogue_price_eur"):
+    columns = ("registration_year", "powertrain_class", "catalogue_price_eur")
+    for *group, price in exact_rows("reported", data_dir, *columns):
         if price is not None:
             groups[tuple(group)].append(price)
 
@@ -159,16 +160,19 @@ def raked_cell_by_cell(cells, passes):
 @pytest.mark.parametrize("passes", [0, 1, 3])
 def test_raking_equals_scaling_every_cell_in_turn(spark, passes):
     chance = random.Random(passes)
-    cells = {(chance.randrange(4), chance.choice("abcdef")): (chance.randint(9, 99), chance.randint(1, 9)) for _ in range(15)}
+    cells = {
+        (chance.randrange(4), chance.choice("abcdef")): (chance.randint(9, 99), chance.randint(1, 9)) for _ in range(15)
+    }
     rows = frame(spark, "year int, brand string, fleet bigint, sample bigint", [(*c, *n) for c, n in cells.items()])
-    weights = {(year, brand): w for year, brand, _, _, w in rows_of(rake(rows, "year", "brand", "sample", "fleet", passes))}
+    raked = rake(rows, "year", "brand", "sample", "fleet", passes)
+    weights = {(year, brand): weight for year, brand, weight in rows_of(raked, "year", "brand", "sample_weight")}
     assert weights == pytest.approx(raked_cell_by_cell(cells, passes), rel=1e-12)
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_the_first_extract_is_reweighted_to_the_fleet(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    first_extract = "SELECT kenteken FROM raw_vehicles WHERE _extracted_at = (SELECT min(_extracted_at) FROM raw_vehicles)"
+    first_extract = "SELECT kenteken FROM raw_vehicles QUALIFY _extracted_at = min(_extracted_at) OVER ()"
     sampled = {plate for (plate,) in rows_of(run_sql(first_extract, data_dir))}
     members = defaultdict(list)
     for year, brand, plate in exact_rows("reported", data_dir, "registration_year", "brand", "licence_plate"):

@@ -21,9 +21,10 @@ def comparisons(spark, request):
         assert_matches_sql(QUERIES[name](spark, data_dir), expected_sql(name), data_dir)
 
     selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    cases = [(case["name"], case["folder"]) for case in selected]
     folders = {folder: request.getfixturevalue(folder) for folder in FOLDERS}
     pool = ThreadPoolExecutor(6)
-    yield {(case["name"], case["folder"]): pool.submit(compare, case["name"], folders[case["folder"]]) for case in selected}
+    yield {(name, folder): pool.submit(compare, name, folders[folder]) for name, folder in cases}
     pool.shutdown(cancel_futures=True)
 
 

@@ -40,7 +40,8 @@ def values_of(spark, *columns):
         (
             cleaning.parse_date,
             {" 20240229\xa0": date(2024, 2, 29), "00010101": date(1, 1, 1), "15821010": date(1582, 10, 10)}
-            | dict.fromkeys(["20250229", "00000101", "2025115", "202501150", "2025-01-15", "20250115\n", "٢٠٢٥٠١١٥"]),
+            | dict.fromkeys(["20250229", "00000101", "2025115", "202501150"])
+            | dict.fromkeys(["2025-01-15", "20250115\n", "٢٠٢٥٠١١٥"]),
         ),
         (
             cleaning.parse_iso_date,

@@ -43,18 +43,30 @@ def with_held_out_changed(vehicles, column, changed):
     return vehicles.withColumn(column, F.when(F.md5("licence_plate") < "3", changed).otherwise(F.col(column)))
 
 
+def curve_with_total(slope, cars_by_year, bevs):
+    """Find by bisection the yearly chances of the curve with this slope that expects `bevs` battery cars."""
+    low, high = -200.0, 200.0
+    for _ in range(100):
+        intercept = (low + high) / 2
+        chance = {year: 1 / (1 + math.exp(-intercept - slope * (year - 2020))) for year in (*YEARS, 2030)}
+        too_few = sum(cars * chance[year] for year, cars in cars_by_year.items()) < bevs
+        low, high = (intercept, high) if too_few else (low, intercept)
+    return chance
+
+
 def assert_greatest_likelihood(curves, counts):
     """At the maximum, the expected battery-electric vehicles and their sum of years equal the observed ones."""
     for brand, total, bevs, odds_ratio, share_2020, share_2030 in curves:
-        intercept, slope = math.log(share_2020 / (100 - share_2020)), math.log(odds_ratio)
-        chance = {year: 1 / (1 + math.exp(-intercept - slope * (year - 2020))) for year in (*YEARS, 2030)}
+        # A steep curve reaches 100% within the precision of a double, so its share does not give its intercept.
+        cars_by_year = {year: counts[brand, year, True] + counts[brand, year, False] for year in YEARS}
+        chance = curve_with_total(math.log(odds_ratio), cars_by_year, bevs)
         residuals = {year: counts[brand, year, True] * (1 - chance[year]) for year in YEARS}
         residuals = {year: residual - counts[brand, year, False] * chance[year] for year, residual in residuals.items()}
         assert total == sum(size for key, size in counts.items() if key[0] == brand)
         assert bevs == sum(counts[brand, year, True] for year in YEARS)
         assert sum(residuals.values()) == pytest.approx(0, abs=1e-6)
         assert sum((year - 2020) * residual for year, residual in residuals.items()) == pytest.approx(0, abs=1e-6)
-        assert share_2030 == pytest.approx(100 * chance[2030])
+        assert (share_2020, share_2030) == pytest.approx((100 * chance[2020], 100 * chance[2030]), rel=1e-9)
 
 
 def test_adoption_curves_of_the_register_have_the_greatest_likelihood(spark, data_dir):
@@ -68,7 +80,8 @@ def test_adoption_curves_of_the_register_have_the_greatest_likelihood(spark, dat
 def test_only_brands_with_a_finite_best_curve_are_fitted_however_steep_it_is(spark):
     counts = Counter(
         {
-            **{("STEEP", 2010, False): 5000, ("STEEP", 2010, True): 1, ("STEEP", 2011, False): 1, ("STEEP", 2011, True): 30},
+            **{("STEEP", 2010, False): 5000, ("STEEP", 2010, True): 1},
+            **{("STEEP", 2011, False): 1, ("STEEP", 2011, True): 30},
             **{("FALLING", 2015, True): 40, ("FALLING", 2016, False): 9, ("FALLING", 2026, True): 1},
             **{("STEP", 2019, False): 40, ("STEP", 2020, False): 5, ("STEP", 2020, True): 5, ("STEP", 2021, True): 40},
             **{("SMALL", 2015, True): 20, ("SMALL", 2016, False): 20, ("SMALL", 2017, True): 9},
@@ -88,7 +101,8 @@ def test_estimated_prices_halve_the_error_of_guessing_the_median(vehicles, store
     guess = statistics.median(price for plate, price in priced.items() if not is_held_out(plate))
 
     rows = rows_of(prices.estimate_missing_prices(vehicles, store))
-    roles = dict.fromkeys(known.keys() - priced.keys(), "missing") | dict.fromkeys(filter(is_held_out, priced), "holdout")
+    roles = dict.fromkeys(known.keys() - priced.keys(), "missing")
+    roles |= dict.fromkeys(filter(is_held_out, priced), "holdout")
     assert [row[:2] for row in rows] == sorted(roles.items())
     holdout = [(float(actual), estimate) for _, role, actual, estimate in rows if role == "holdout"]
     error = statistics.median(abs(actual - estimate) for actual, estimate in holdout)
@@ -157,7 +171,8 @@ def test_six_segments_explain_most_of_the_spread(spark, request, store, folder):
     assert assigned.keys() == logs.keys()
 
     model, everyone = segments.SegmentModel.load(store), np.array(list(logs.values()))
-    assert model.means == pytest.approx(everyone.mean(axis=0)) and model.deviations == pytest.approx(everyone.std(axis=0))
+    assert model.means == pytest.approx(everyone.mean(axis=0))
+    assert model.deviations == pytest.approx(everyone.std(axis=0))
     members = defaultdict(list)
     for plate, segment in assigned.items():
         members[segment].append(point := (logs[plate] - model.means) / model.deviations)
@@ -167,7 +182,8 @@ def test_six_segments_explain_most_of_the_spread(spark, request, store, folder):
 
 
 def test_fewer_distinct_vehicles_than_segments_share_them_by_equality(spark, store):
-    schema = "licence_plate string, powertrain_class string, kerb_weight_kg int, net_max_power_kw int, catalogue_price_eur int"
+    sizes = "kerb_weight_kg int, net_max_power_kw int, catalogue_price_eur int"
+    schema = f"licence_plate string, powertrain_class string, {sizes}"
     rows = [("A", "ICE", 900, 50, 1), ("B", "BEV", 900, 50, 1), ("C", "ICE", 2000, 50, 1), ("D", "ICE", 0, 50, 1)]
     assigned = segments.vehicle_segments(frame(spark, schema, rows), store)
     assert rows_of(assigned, "licence_plate", "segment") == [("A", 0), ("B", 0), ("C", 1)]

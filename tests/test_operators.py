@@ -70,7 +70,8 @@ def test_a_salted_join_gives_every_pair_once_and_spreads_a_hot_key(many_partitio
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 10)
     lefts = list(enumerate(["hot"] * 80 + ["lopsided"] * 40 + ["a", "a", "b", None]))
     rights = list(enumerate(["hot"] * 50 + ["lopsided", "a", "a", "c", None]))
-    left, right = frame(many_partitions, "l int, key string", lefts), frame(many_partitions, "r int, key string", rights)
+    left = frame(many_partitions, "l int, key string", lefts)
+    right = frame(many_partitions, "r int, key string", rights)
 
     joined = joins.join_salted(left, right, ["key"], joins.hot_keys(left, right, ["key"]))
     assert rows_of(joined, "l", "r") == [(m, n) for m, key in lefts for n, other in rights if key and key == other]

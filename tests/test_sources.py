@@ -2,12 +2,14 @@
 
 import json
 import random
+from datetime import timedelta
 
 from pyspark.sql import Observation
 
 from tests.support.compare import rows_of
-from tests.support.rows import frame, page, record
+from tests.support.rows import day, frame, page, record
 from wagenpark.ingest.paging import pagination_audit, unpack_pages
+from wagenpark.ingest.retries import fetch_plan
 from wagenpark.sources.records import parse_records, read_vehicle_records
 from wagenpark.sources.schemas import VEHICLE_FIELDS
 from wagenpark.storage.table import Table
@@ -94,3 +96,23 @@ def test_a_request_is_complete_only_if_its_pages_join_up_and_end_short(spark):
     pages = [page(n, *saved) for n, responses in enumerate(requests.values()) for saved in responses]
     complete = rows_of(pagination_audit(frame(spark, "source_pages", pages)).where("complete"), "request_id")
     assert [list(requests)[n] for (n,) in complete] == ["ends short", "ends empty", "only an empty page"]
+
+
+def test_only_failures_that_may_pass_are_retried_with_a_growing_pause(spark):
+    pages = [
+        *(page(1, 0, None, status=503), page(1, 0, [A])),
+        *(page(2, 0, [A, B]), page(2, 2, None, status=429) | {"attempt": 3}),
+        page(3, 0, "[{") | {"attempt": 6},
+        page(4, 0, None, status=500) | {"attempt": 7},
+        page(5, 0, None, status=404),
+        page(6, 2, [A, B]),
+    ]
+    plan = fetch_plan(frame(spark, "source_pages", pages), max_attempts=7)
+    assert rows_of(plan, "request_id", "page_offset", "action", "not_before") == [
+        (2, 2, "retry", day(1) + timedelta(seconds=8)),
+        (3, 0, "retry", day(1) + timedelta(seconds=60)),
+        (4, 0, "give_up", None),
+        (5, 0, "refused", None),
+        (6, 0, "fetch", None),
+        (6, 4, "fetch", None),
+    ]

@@ -107,6 +107,13 @@ def test_an_empty_upsert_changes_nothing(table, pairs):
     assert table.version() == 1
 
 
+def test_an_empty_upsert_still_adds_its_new_columns(spark, table, pairs):
+    table.replace(pairs(("a", 1)))
+    for _ in range(2):
+        table.upsert(frame(spark, "key string, extra boolean", []), ["key"])
+    assert (rows_of(table.read()), table.version()) == ([("a", 1, None)], 2)
+
+
 def test_new_columns_are_appended_and_none_is_dropped_or_retyped(spark, table, pairs):
     table.replace(pairs(("a", 1), ("b", 2)))
     table.upsert(frame(spark, "extra boolean, key string", [(True, "b")]), ["key"])

@@ -20,7 +20,9 @@ TRAILING_MONTHS = 12
 def bev_share_by_year(mart: DataFrame) -> DataFrame:
     """Cut the headline series out of the yearly powertrain shares."""
     bevs = mart.where(is_bev()).withColumnRenamed("vehicles", "bev_vehicles")
-    return bevs.select("registration_year", "bev_vehicles", "year_total_vehicles", "share_of_year_pct", "share_change_pp")
+    return bevs.select(
+        "registration_year", "bev_vehicles", "year_total_vehicles", "share_of_year_pct", "share_change_pp"
+    )
 
 
 def scope_matched_shares(reported: DataFrame) -> DataFrame:

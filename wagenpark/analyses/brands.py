@@ -30,6 +30,7 @@ def tier_electrification(vehicles: DataFrame, as_of: date) -> DataFrame:
     )
     branded = cells.where("brand IS NOT NULL")
     brands = with_median_price(branded.groupBy("brand").agg(brand_tier(F.sum("vehicles"))), branded, ["brand"])
+    above_median = price > F.col("median_catalogue_price_eur")
     return (
         cells.where(is_reporting_year(year, as_of))
         .join(brands, "brand", "left")
@@ -40,7 +41,7 @@ def tier_electrification(vehicles: DataFrame, as_of: date) -> DataFrame:
             F.count_distinct("brand").alias("brands"),
             F.sum(bevs).alias("bev_vehicles"),
             percent(F.sum(bevs), F.sum("vehicles")).alias("bev_share_pct"),
-            F.sum(F.when(price > F.col("median_catalogue_price_eur"), bevs).otherwise(0)).alias("bev_above_brand_median"),
+            F.sum(F.when(above_median, bevs).otherwise(0)).alias("bev_above_brand_median"),
         )
     )
 

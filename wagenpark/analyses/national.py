@@ -35,6 +35,36 @@ def national_validation(reported: DataFrame, national_figures: DataFrame) -> Dat
     )
 
 
+def trend_agreement(validation: DataFrame) -> DataFrame:
+    """Judge the raw and the scope-matched series of `national_validation` by their shape rather than their level.
+
+    An uneven sample can miss the published level and still follow its trend. `slope` is the points by which a
+    series moves for each published point, and a step is the change between two adjacent years.
+    """
+
+    def change(name: str) -> Column:
+        return F.col(name) - previous(name, "registration_year", ["series"])
+
+    own, published = F.col("bev_pct"), F.col("published_bev_pct")
+    series = [F.col("raw_bev_pct").alias("raw"), F.col("matched_bev_pct").alias("matched")]
+    moved_alike = F.sign(change("bev_pct")) == F.sign(change("published_bev_pct"))
+    covariance = F.covar_pop(own, published)
+    return (
+        validation.unpivot(["registration_year", "published_bev_pct"], series, "series", "bev_pct")
+        .dropna()
+        .withColumn("step_agrees", F.when(change("registration_year") == 1, moved_alike))
+        .groupBy("series")
+        .agg(
+            F.count("*").alias("years"),
+            F.avg(published - own).alias("mean_gap_pp"),
+            F.try_divide(covariance, F.stddev_pop(own) * F.stddev_pop(published)).alias("correlation"),
+            F.try_divide(covariance, F.var_pop(published)).alias("slope"),
+            F.count("step_agrees").alias("steps"),
+            F.count_if("step_agrees").alias("steps_in_same_direction"),
+        )
+    )
+
+
 def register_exit_rates(reported: DataFrame, extracts: Sequence[Extract]) -> DataFrame:
     """Count per year and class the vehicles that have left the register, and the shares with and without them."""
     vehicles, exited = F.col("vehicles"), F.col("exited")

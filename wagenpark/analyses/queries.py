@@ -43,6 +43,11 @@ def national_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return national.national_validation(Fleet(spark, data_dir).reported, figures)
 
 
+def national_trend_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely the raw and the scope-matched share follow the shape of the published trend."""
+    return national.trend_agreement(national_validation(spark, data_dir))
+
+
 def national_gap_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gap to the published share, split into register exits, capped extraction and a remainder."""
     fleet, figures = Fleet(spark, data_dir), read_table(spark, data_dir, "national_figures")

@@ -44,7 +44,9 @@ def stratified_year_sample(vehicles: DataFrame, one_in: int = 10) -> DataFrame:
     )
 
 
-def capped_extract_reweighting(vehicles: DataFrame, raw_vehicles: DataFrame, as_of: date, passes: int = 10) -> DataFrame:
+def capped_extract_reweighting(
+    vehicles: DataFrame, raw_vehicles: DataFrame, as_of: date, passes: int = 10
+) -> DataFrame:
     """Find weights per year and brand with which the first extract matches the whole fleet's totals."""
     first_extract = raw_vehicles.where(F.col("_extracted_at") == raw_vehicles.agg(F.min("_extracted_at")).scalar())
     fleet = _dated(vehicles).where(F.isnotnull("brand") & is_reporting_year(F.col("registration_year"), as_of))

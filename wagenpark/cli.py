@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 from typing import Any
 
@@ -46,6 +46,11 @@ def _arguments(now: datetime) -> dict[str, dict[str, Any]]:
     }
 
 
+def _in_session(command: Callable[..., None]) -> Callable[..., None]:
+    """Give a command the Spark session, which is started only once the command runs."""
+    return lambda **arguments: command(session_builder().getOrCreate(), **arguments)
+
+
 def build_parser() -> argparse.ArgumentParser:
     """Make a subcommand of each function in `commands`, with the arguments that it names."""
     parser = argparse.ArgumentParser(prog="wagenpark", description="A Spark warehouse for a vehicle register.")
@@ -53,9 +58,9 @@ def build_parser() -> argparse.ArgumentParser:
     arguments = _arguments(datetime.now(UTC))
     for name, command in public_functions(commands).items():
         subcommand = subcommands.add_parser(name.replace("_", "-"), help=command.__doc__, description=command.__doc__)
-        subcommand.set_defaults(command=command)
-        _, *parameters = inspect.signature(command).parameters.values()
-        for parameter in parameters:
+        parameters = dict(inspect.signature(command).parameters)
+        subcommand.set_defaults(command=_in_session(command) if parameters.pop("spark", None) else command)
+        for parameter in parameters.values():
             settings = dict(arguments[parameter.name])
             if parameter.default is not parameter.empty:
                 settings["default"] = parameter.default
@@ -72,7 +77,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     try:
-        arguments.pop("command")(session_builder().getOrCreate(), **arguments)
+        arguments.pop("command")(**arguments)
     except DataTestError as error:
         log.error("%s", error)
         return 1

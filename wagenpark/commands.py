@@ -1,4 +1,4 @@
-"""The commands of the command line. Each parameter after the session is an argument of the same name.
+"""The commands of the command line. Each parameter but the session is an argument of the same name.
 
 A command raises `DataTestError` if the data breaks a test of error severity; warnings do not fail it.
 """
@@ -20,10 +20,11 @@ from wagenpark.learning import powertrains, prices, segments
 from wagenpark.learning.store import ModelStore
 from wagenpark.models.fleet import Fleet
 from wagenpark.models.history import VEHICLE_STATE
+from wagenpark.models.vehicles import current_facts
 from wagenpark.operators.checks import ERROR, DataTestError, verified
 from wagenpark.plans import refresh as refreshes
 from wagenpark.plans.build import Build
-from wagenpark.plans.fact import refresh_fact
+from wagenpark.plans.fact import refresh_fact, staleness_audit
 from wagenpark.plans.snapshot import advance_snapshot
 from wagenpark.plans.warehouse import Warehouse
 from wagenpark.quality.freshness import source_freshness
@@ -96,6 +97,14 @@ def fact(spark: SparkSession, target: str, as_of: date, full_refresh: bool, sour
     refresh_fact(_raw(warehouse, source), warehouse.table("registration_fact"), as_of, full_refresh=full_refresh)
 
 
+def audit_fact(spark: SparkSession, target: str, as_of: date, source: str | None = None) -> None:
+    """Store the rows of the fact that a full refresh would delete or replace, and count them by what differs."""
+    warehouse = Warehouse(spark, target)
+    stored, fresh = warehouse.table("registration_fact").read(), current_facts(**_raw(warehouse, source), as_of=as_of)
+    findings = warehouse.publish("fact_staleness", staleness_audit(stored, fresh))
+    _show(findings.groupBy("finding", "stale_columns").count().orderBy(F.desc("count")))
+
+
 def check(spark: SparkSession, target: str, source: str | None = None) -> None:
     """Run all data tests on a stored warehouse, and store the report and the failing rows."""
     warehouse = Warehouse(spark, target)
@@ -190,6 +199,12 @@ def query(spark: SparkSession, name: str, source: str, target: str | None = None
     _show(Table(spark, target).replace(rows) if target else rows)
 
 
+def queries() -> None:
+    """List the named queries with their purpose."""
+    for name, function in named_queries().items():
+        print(f"{name}: {function.__doc__}")
+
+
 def show(spark: SparkSession, table: str) -> None:
     """Show the first rows of a stored table, and the folders that it no longer uses."""
     stored = Table(spark, table)

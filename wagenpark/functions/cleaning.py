@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 # Spaces and no-break spaces are padding. Tabs and line breaks are content.
-_PADDING = "  "
+_NO_BREAK_SPACE = "\N{NO-BREAK SPACE}"
+_PADDING = f" {_NO_BREAK_SPACE}"
 
 _YEAR = "(?!0000)[0-9]{4}"
 # Any day that some year has. Only whether it is a leap year is left to the cast.
@@ -17,6 +18,7 @@ _MONTH_AND_DAY = "(?!023|0[469]31|1131)(?:0[1-9]|1[0-2])(?:0[1-9]|[12][0-9]|3[01
 _COMPACT_DATE = rf"^[{_PADDING}]*+{_YEAR}{_MONTH_AND_DAY}[{_PADDING}]*+\z"
 _ISO_DATE_PREFIX = rf"^{_YEAR}-[0-9]{{2}}-[0-9]{{2}}"
 
+_PLAIN_INTEGER = r"^[0-9]{1,9}\z"
 _DIGITS = r"(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)"
 _ZERO_WITH_EXPONENT = "[0.]++[eE]"
 _NUMBER = rf"^\s*+[+-]?(?!{_ZERO_WITH_EXPONENT}){_DIGITS}(?:[eE][+-]?0*[0-9]{{1,4}})?\s*+\z"
@@ -25,8 +27,8 @@ _VANISHING_NUMBER = rf"^\s*+[+-]?(?:(?={_ZERO_WITH_EXPONENT}){_DIGITS}[eE][+-]?|
 
 
 def unpadded(text: Column) -> Column:
-    """Strip the padding from both ends."""
-    return F.btrim(text, F.lit(_PADDING))
+    """Strip the padding from both ends. Trimming spaces alone is several times cheaper, and nearly always enough."""
+    return F.when(text.contains(_NO_BREAK_SPACE), F.btrim(text, F.lit(_PADDING))).otherwise(F.trim(text))
 
 
 def clean_text(text: Column) -> Column:
@@ -52,9 +54,9 @@ def sentence_text(text: Column) -> Column:
 
 def parse_date(text: Column) -> Column:
     """Read a possibly padded YYYYMMDD date: exactly eight digits that form a real day from year 1."""
-    digits = unpadded(F.when(text.rlike(_COMPACT_DATE), text))
     dash = F.lit("-")
-    return F.overlay(F.overlay(digits, dash, 7, 0), dash, 5, 0).try_cast("date")
+    dashed = F.overlay(F.overlay(unpadded(text), dash, 7, 0), dash, 5, 0)
+    return F.when(text.rlike(_COMPACT_DATE), dashed).try_cast("date")
 
 
 def parse_iso_date(text: Column) -> Column:
@@ -70,4 +72,5 @@ def parse_decimal(text: Column, precision: int, scale: int) -> Column:
 
 def parse_integer(text: Column) -> Column:
     """Read a number as a 32-bit integer: '12.5' gives 13, '1e3' gives 1000 and an overflow null."""
-    return parse_decimal(text, 10, 0).try_cast("int")
+    rounded = parse_decimal(text, 10, 0).try_cast("int")
+    return F.when(text.rlike(_PLAIN_INTEGER), text.try_cast("int")).otherwise(rounded)

@@ -55,10 +55,11 @@ def stratified_extract(records: DataFrame, one_in: int = 5) -> DataFrame:
     own. A year's `sample_weight` values add up to its vehicles in the source.
     """
     lots = _vehicles_by_year(records).withColumn("lot", F.unhex(F.md5(F.col("record_id").cast("string"))))
+    weight = F.col("group_size") / quota(one_in)
     return (
         with_rank(lots, ["lot", "record_id"], groups=["registration_year"])
         .where(F.col("rank") <= quota(one_in))
-        .select("record_id", "kenteken", "registration_year", (F.col("group_size") / quota(one_in)).alias("sample_weight"))
+        .select("record_id", "kenteken", "registration_year", weight.alias("sample_weight"))
     )
 
 

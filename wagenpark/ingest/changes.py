@@ -65,10 +65,11 @@ def missed_changes(records: DataFrame, raw_vehicles: DataFrame) -> DataFrame:
         .select("record_id", *map(staged, columns), cause.alias("cause"))
     )
     landed = stage_vehicles(raw_vehicles).select("licence_plate", state.alias("known"))
+    finding = F.when(known.isNull(), "new").otherwise("changed")
     return (
         join_large(skipped, landed, "licence_plate")
         .where(~known.eqNullSafe(state))
-        .select("licence_plate", "record_id", F.when(known.isNull(), "new").otherwise("changed").alias("finding"), "cause")
+        .select("licence_plate", "record_id", finding.alias("finding"), "cause")
     )
 
 
@@ -81,6 +82,7 @@ def full_extract_diff(raw_vehicles: DataFrame, full_extracts: Sequence[datetime]
     compared = [name for name in RAW_FIELDS["vehicles"] if name != "kenteken"]
     extracted_at, compared_at = F.col("_extracted_at"), F.col("compared_at")
     before, after = F.col("before"), F.col("after")
+    in_both = before.isNotNull() & after.isNotNull()
 
     def last_row(is_on_side: Column) -> Column:
         return F.max_by("content", F.when(is_on_side, F.col("row_id")))
@@ -99,7 +101,7 @@ def full_extract_diff(raw_vehicles: DataFrame, full_extracts: Sequence[datetime]
             last_before(compared_at, full_extracts).alias("previous_at"),
             "kenteken",
             F.when(before.isNull(), "added").when(after.isNull(), "removed").otherwise("changed").alias("change_type"),
-            F.when(before.isNotNull() & after.isNotNull(), differing_fields(before, after, compared)).alias("changed_columns"),
+            F.when(in_both, differing_fields(before, after, compared)).alias("changed_columns"),
         )
     )
 

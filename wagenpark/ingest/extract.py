@@ -103,7 +103,7 @@ def backfill_satellites(records: DataFrame, raw: RawZone, extracted_at: datetime
 
 
 def _not_landed(vehicles: DataFrame, landed: DataFrame) -> DataFrame:
-    """Leave out records that have landed. Rows landed elsewhere are numbered differently, so the plate must agree too."""
+    """Leave out records that have landed. Rows landed elsewhere have other numbers, so the plate must agree too."""
     same_record = (F.col("record_id") == F.col("row_id")) & field("kenteken").eqNullSafe(F.col("kenteken"))
     return vehicles.join(landed.select("row_id", "kenteken"), same_record, "left_anti")
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wagenpark.sources.records import each_field_and_record, held_fields
-from wagenpark.sources.schemas import RAW_FIELDS
+from wagenpark.sources.schemas import RAW_FIELDS, ROW_IDENTITY
 
 # The commonest fields with plain names become columns. Any others are kept, whole, in one map column.
 MAX_FIELD_COLUMNS = 500
@@ -44,7 +44,7 @@ def as_text_table(records: DataFrame, dataset: str, keep: Sequence[str]) -> Text
 
 def text_columns(raw: DataFrame) -> list[str]:
     """Name the columns of a raw table that hold one delivered field each."""
-    return [name for name in raw.columns if name not in ("row_id", "_extracted_at", OTHER_FIELDS)]
+    return [name for name in raw.columns if name not in (*ROW_IDENTITY, OTHER_FIELDS)]
 
 
 def stored_field_count(raw: DataFrame) -> Column:

@@ -10,17 +10,18 @@ from pyspark.sql import DataFrame
 from wagenpark.models.staging import current_entry_rows, current_vehicle_rows
 from wagenpark.operators.incremental import merge_into
 from wagenpark.parallel import run_together
+from wagenpark.sources.schemas import ROW_IDENTITY
 from wagenpark.storage.table import Table
 
 
 def merge_vehicles(rows: DataFrame, current: Table, without_plate: Table) -> None:
     """Upsert the raw vehicle rows of one or more extracts by plate, and set those without a plate aside."""
-    unkeyed = rows.where("kenteken IS NULL").dropDuplicates(["row_id"])
+    unkeyed = rows.where("kenteken IS NULL").dropDuplicates(list(ROW_IDENTITY))
     run_together(
         rows.sparkSession,
         [
             partial(merge_into, current, rows, ["kenteken"], current_vehicle_rows),
-            partial(without_plate.upsert, unkeyed, ["row_id"]),
+            partial(without_plate.upsert, unkeyed, ROW_IDENTITY),
         ],
     )
 

@@ -25,7 +25,8 @@ def with_rejection_reason(records: DataFrame) -> DataFrame:
     parsed = parse_records(records, ["kenteken", *SEQUENCE_FIELDS.values()])
     key_columns = field("kenteken").alias("plate"), sequence_text().alias("entry")
     with materialized(parsed.select("record_id", "dataset", *key_columns, defect.alias("defect"))) as keys:
-        last = keys.where("defect IS NULL").groupBy("dataset", "plate", "entry").agg(F.max("record_id").alias("record_id"))
+        sound = keys.where("defect IS NULL")
+        last = sound.groupBy("dataset", "plate", "entry").agg(F.max("record_id").alias("record_id"))
         rejected = keys.join(last, "record_id", "left_anti")
         reasons = materialize(rejected.select("record_id", F.coalesce("defect", F.lit("superseded")).alias("reason")))
     return records.join(reasons, "record_id", "left")

@@ -5,7 +5,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wagenpark.ingest import capped, changes, discovery, extract, merge, paging, quarantine
+from wagenpark.ingest import capped, changes, discovery, extract, merge, paging, quarantine, retries
 from wagenpark.ingest.landing import stored_field_count, text_columns
 from wagenpark.ingest.raw_zone import RawZone
 from wagenpark.models.fleet import Fleet
@@ -34,6 +34,11 @@ def pagination_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return paging.pagination_audit(read_table(spark, data_dir, "source_pages"))
 
 
+def page_fetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pages that requests still lack: which to fetch, which to retry and when, and which are beyond that."""
+    return retries.fetch_plan(read_table(spark, data_dir, "source_pages"))
+
+
 def quarantine_source_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen the feed, and give the records that were set aside with their reason."""
     return quarantine.screen_records(read_table(spark, data_dir, "source_records"), scratch_folder(spark))
@@ -139,7 +144,8 @@ def full_extract_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _follow_up(spark: SparkSession, data_dir: str, *, inclusive: bool) -> DataFrame:
     raw = RawZone(spark, scratch_folder(spark)).adopt(data_dir, ["vehicles"])
-    report = extract.run_extract(read_table(spark, data_dir, "source_records"), raw, REPORTING_TIME, inclusive=inclusive)
+    records = read_table(spark, data_dir, "source_records")
+    report = extract.run_extract(records, raw, REPORTING_TIME, inclusive=inclusive)
     return _landed_records(raw, F.lit(report.watermark).cast("string").alias("watermark"))
 
 

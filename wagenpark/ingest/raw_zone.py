@@ -88,7 +88,7 @@ class RawZone:
     def stage(self, dataset: str, records: DataFrame, extracted_at: datetime) -> StagedRows | None:
         """Write a dataset's parsed records as stamped text rows, ready to land; `None` if there are none.
 
-        A record's id becomes its `row_id`.
+        A record's id becomes its `row_id`, which therefore identifies a row only together with its extract.
         """
         with cached(records.select(F.col("record_id").alias("row_id"), "fields")) as parsed:
             text = as_text_table(parsed, dataset, keep=["row_id"])

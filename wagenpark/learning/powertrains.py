@@ -42,16 +42,18 @@ class PowertrainModel:
     def predict(self, inputs: DataFrame) -> DataFrame:
         """Add `predicted_class` to rows that have the column `powertrain_tokens()`."""
         predicted = F.lit(self.classes)[F.col("prediction").cast("int")]
-        return self.classifier.transform(_with_features(inputs)).select(*inputs.columns, predicted.alias("predicted_class"))
+        scored = self.classifier.transform(_with_features(inputs))
+        return scored.select(*inputs.columns, predicted.alias("predicted_class"))
 
 
 def powertrain_tokens() -> Column:
     """Give the model's input for a staged vehicle: a token per attribute and per word of the trade name."""
     has_displacement, has_cylinders = (F.zeroifnull(name) > 0 for name in ("engine_displacement_cc", "cylinder_count"))
+    engine_for_weight = log_size("engine_displacement_cc") - log_size("kerb_weight_kg")
     attributes = F.array(
         token("year", F.year("first_admission_date")),
         token("engine", F.struct(has_displacement, has_cylinders)),
-        token("engine_for_weight", F.floor(_RATIO_STEPS * (log_size("engine_displacement_cc") - log_size("kerb_weight_kg")))),
+        token("engine_for_weight", F.floor(_RATIO_STEPS * engine_for_weight)),
     )
     words = F.regexp_extract_all(F.upper(F.coalesce("trade_name", F.lit(""))), F.lit(r"\p{L}+"), 0)
     return F.concat(attributes, words).alias("tokens")
@@ -83,7 +85,8 @@ def predict_unknown_powertrain(vehicles: DataFrame, store: ModelStore) -> DataFr
         return wanted.drop("tokens").withColumn("predicted_class", F.lit(None).cast("string"))
 
     predictions = model.predict(wanted).drop("tokens")
-    report = predictions.where(role == HOLDOUT).groupBy("actual_class", "predicted_class").agg(F.count("*").alias("vehicles"))
+    held_out = predictions.where(role == HOLDOUT)
+    report = held_out.groupBy("actual_class", "predicted_class").agg(F.count("*").alias("vehicles"))
     run_together(vehicles.sparkSession, [partial(model.save, store), partial(store.report.replace, report)])
     return predictions
 

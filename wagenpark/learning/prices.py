@@ -76,8 +76,8 @@ def fit_prices(training: DataFrame) -> PriceModel | None:
     lowest, median, highest = training.agg(F.min(price), F.percentile_approx(price, 0.5), F.max(price)).collect()[0]
     if median is None:
         return None
-    regression = LinearRegression(solver="normal", regParam=1e-3)
-    return PriceModel(regression.fit(_with_features(training).withColumn("label", F.ln(price))), lowest, median, highest)
+    labelled = _with_features(training).withColumn("label", F.ln(price))
+    return PriceModel(LinearRegression(solver="normal", regParam=1e-3).fit(labelled), lowest, median, highest)
 
 
 def estimate_missing_prices(vehicles: DataFrame, store: ModelStore) -> DataFrame:

@@ -67,7 +67,8 @@ def fit_segments(measured: DataFrame, count: int = SEGMENT_COUNT, seed: int = 1)
         .drop("cell")
     )
     points = materialize(cells).withColumn("features", array_to_vector("centroid"))
-    centres = KMeans(k=count, weightCol="vehicles", tol=0.01, seed=seed).fit(points).clusterCenters()
+    # The block solver, which is the default, fails where there are fewer cells than segments.
+    centres = KMeans(k=count, weightCol="vehicles", tol=0.01, seed=seed, solver="row").fit(points).clusterCenters()
     return replace(scaling, centres=sorted((centre.tolist() for centre in centres), key=sum))
 
 

@@ -74,7 +74,8 @@ BODY_COLUMNS = {
 DATASET_COLUMNS = {"vehicles": VEHICLE_COLUMNS, "fuel": FUEL_COLUMNS, "body": BODY_COLUMNS}
 
 # The plate is the key that links the tables, so it stays exactly as delivered.
-_ALL_COLUMNS = {"licence_plate": Staged("kenteken", lambda plate: plate)} | VEHICLE_COLUMNS | FUEL_COLUMNS | BODY_COLUMNS
+_PLATE_COLUMN = {"licence_plate": Staged("kenteken", lambda plate: plate)}
+_ALL_COLUMNS = _PLATE_COLUMN | VEHICLE_COLUMNS | FUEL_COLUMNS | BODY_COLUMNS
 
 
 def raw_field(column: str) -> str:
@@ -117,7 +118,8 @@ def registered_plates(raw_vehicles: DataFrame) -> DataFrame:
 def first_sightings(raw: Mapping[str, DataFrame]) -> DataFrame:
     """List every plate of the three raw tables, with the time of its first extract in each dataset, or null."""
     sightings = (
-        with_plate(raw[f"raw_{dataset}"]).select("kenteken", F.col("_extracted_at").alias(dataset)) for dataset in DATASETS
+        with_plate(raw[f"raw_{dataset}"]).select("kenteken", F.col("_extracted_at").alias(dataset))
+        for dataset in DATASETS
     )
     together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), sightings)
     return together.groupBy("kenteken").agg(*(F.min(dataset).alias(dataset) for dataset in DATASETS))

@@ -12,8 +12,8 @@ from wagenpark.storage.table import Table
 
 
 def high_water_mark(table: Table, column: str) -> Any:
-    """Give the greatest stored value of a column; `None` if there is none, or no table yet."""
-    return table.read().agg(F.max(column)).first()[0] if table.exists() else None
+    """Give the greatest stored value of a column that no upsert lowers; `None` if there is none, or no table yet."""
+    return table.read_with_replaced().agg(F.max(column)).collect()[0][0] if table.exists() else None
 
 
 def above(value: Column, mark: Any, inclusive: bool = False) -> Column:

@@ -23,7 +23,9 @@ def rake(cells: DataFrame, first: str, second: str, sample: str, population: str
     )
 
     def with_second_factor(first_factors: Column) -> DataFrame:
-        weighted = F.aggregate("_cells", F.lit(0.0), lambda so_far, cell: so_far + first_factors[cell[first]] * cell[sample])
+        weighted = F.aggregate(
+            "_cells", F.lit(0.0), lambda so_far, cell: so_far + first_factors[cell[first]] * cell[sample]
+        )
         return lists.withColumn("_second", F.col("_population") / weighted).select("_second", F.inline("_cells"))
 
     first_factor, scaled = F.lit(1.0), lists.select(F.lit(1.0).alias("_second"), F.inline("_cells"))

@@ -34,8 +34,8 @@ def with_rank(rows: DataFrame, order: Sequence[str], groups: Sequence[str] = ())
             F.sum(size).over(group).alias("group_size"),
         )
     )
-    rank = F.col("_serial") + F.col("_shift")
-    return numbered.join(materialize(shifts), ["_group", "_range"]).select(*rows.columns, rank.alias("rank"), "group_size")
+    rank = (F.col("_serial") + F.col("_shift")).alias("rank")
+    return numbered.join(materialize(shifts), ["_group", "_range"]).select(*rows.columns, rank, "group_size")
 
 
 def quota(one_in: int) -> Column:

@@ -74,7 +74,7 @@ class Versioning:
 
     def change_log(self, history: DataFrame) -> DataFrame:
         """List each tracked value that differs between adjoining versions, old and new, as text."""
-        earlier = F.col("_earlier")
+        earlier, timeline = F.col("_earlier"), self._timeline("valid_from")
         values = (
             F.struct(
                 F.lit(name).alias("column_name"),
@@ -84,7 +84,7 @@ class Versioning:
             for name in self.tracked
         )
         return (
-            history.withColumn("_earlier", F.lag(F.struct("valid_to", *self.tracked)).over(self._timeline("valid_from")))
+            history.withColumn("_earlier", F.lag(F.struct("valid_to", *self.tracked)).over(timeline))
             .where("_earlier.valid_to = valid_from")
             .select(self.key, F.col("valid_from").alias("changed_at"), F.inline(F.array(*values)))
             .where("old_value IS DISTINCT FROM new_value")

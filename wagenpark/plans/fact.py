@@ -54,9 +54,10 @@ def staleness_audit(stored_fact: DataFrame, fresh_fact: DataFrame) -> DataFrame:
     """List the stored fact rows that a full refresh would delete ('obsolete') or replace ('stale')."""
     compared = [name for name in FACT_COLUMNS if name not in ("vehicle_sk", "licence_plate")]
     values, stored, fresh = F.struct(*compared), F.col("stored"), F.col("fresh")
-    sides = stored_fact.select("licence_plate", values.alias("stored")), fresh_fact.select("licence_plate", values.alias("fresh"))
+    stored_rows = stored_fact.select("licence_plate", values.alias("stored"))
+    fresh_rows = fresh_fact.select("licence_plate", values.alias("fresh"))
     return (
-        join_large(*sides, "licence_plate")
+        join_large(stored_rows, fresh_rows, "licence_plate")
         .where(~stored.eqNullSafe(fresh))
         .select(
             "licence_plate",

@@ -21,6 +21,7 @@ LAYERS = {
     "build_tests": "reports",
     "test_report": "reports",
     "freshness": "reports",
+    "fact_staleness": "reports",
 }
 
 # The tables that people read directly are stored in order: each sort column, and whether it ascends.

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wagenpark.functions.cleaning import parse_integer, unpadded, upper_text
+from wagenpark.functions.measures import percent
 from wagenpark.functions.times import hours_between
 from wagenpark.models.powertrain import KNOWN_FUELS
 from wagenpark.models.staging import (
@@ -26,7 +27,7 @@ from wagenpark.quality.suite import (
     VEHICLE_IS_DATED,
     YEAR_IS_PLAUSIBLE,
 )
-from wagenpark.sources.schemas import DATASETS, SATELLITES, SEQUENCE_FIELDS
+from wagenpark.sources.schemas import DATASETS, ROW_IDENTITY, SATELLITES, SEQUENCE_FIELDS
 
 _VALUE_CLASSES = {"missing": 0, "blank": 1, "parsed": 2, "lost": 3}
 
@@ -142,7 +143,7 @@ def cast_losses(raw: DataFrame, dataset: str) -> DataFrame:
         return F.struct(F.lit(field).alias("column_name"), F.count("*").alias("row_count"), *counts)
 
     return (
-        raw.select("row_id", *map(value_class, parsed))
+        raw.select(*ROW_IDENTITY, *map(value_class, parsed))
         .distinct()
         .agg(F.array(*map(tally, parsed)).alias("tallies"))
         .select(F.lit(f"raw_{dataset}").alias("source_table"), F.inline("tallies"))
@@ -190,3 +191,36 @@ def satellite_delay(raw: Mapping[str, DataFrame]) -> DataFrame:
             F.max(F.when(followed > arrived, hours_between(arrived, followed))).alias("max_delay_hours"),
         )
     )
+
+
+def extract_summary(raw: Mapping[str, DataFrame]) -> DataFrame:
+    """Give the key numbers of each extract: its rows per table, its fuel fan-out and its coverage gaps.
+
+    `multi_fuel_pct` is the share of the plates with fuel rows in the extract that have several. A gap is the share
+    of its vehicles for which no fuel or body row had landed by then, since only some extracts bring those again.
+    """
+    sightings = (
+        raw[f"raw_{dataset}"].select("kenteken", "_extracted_at", F.lit(dataset).alias("dataset"))
+        for dataset in DATASETS
+    )
+    so_far = Window.partitionBy("kenteken").orderBy("_extracted_at")
+    per_plate = (
+        reduce(DataFrame.union, sightings)
+        .groupBy("kenteken", "_extracted_at")
+        .agg(*(F.count_if(F.col("dataset") == dataset).alias(dataset) for dataset in DATASETS))
+        .withColumns({f"lacks_{dataset}": F.sum(dataset).over(so_far) == 0 for dataset in SATELLITES})
+    )
+
+    def plates(condition: Column) -> Column:
+        return F.count_if(F.isnotnull("kenteken") & condition)
+
+    is_vehicle, fuel_rows = F.col("vehicles") > 0, F.col("fuel")
+    return per_plate.groupBy("_extracted_at").agg(
+        F.sum("vehicles").alias("vehicle_rows"),
+        F.sum("fuel").alias("fuel_rows"),
+        F.sum("body").alias("body_rows"),
+        plates(is_vehicle).alias("plates"),
+        percent(plates(fuel_rows > 1), plates(fuel_rows > 0)).alias("multi_fuel_pct"),
+        percent(plates(is_vehicle & F.col("lacks_fuel")), plates(is_vehicle)).alias("fuel_gap_pct"),
+        percent(plates(is_vehicle & F.col("lacks_body")), plates(is_vehicle)).alias("body_gap_pct"),
+    )

@@ -105,6 +105,11 @@ def key_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     return landed.key_integrity(raw_vehicles, extract_runs)
 
 
+def extract_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The key numbers of each extract: rows per table, fuel fan-out, and vehicles still without fuel or body."""
+    return landed.extract_summary(read_raw_tables(spark, data_dir))
+
+
 def plate_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Padded and lower-case plates, the tables that hold them and whether their clean spelling is a vehicle too."""
     return landed.plate_variants(read_raw_tables(spark, data_dir))

@@ -1,9 +1,15 @@
+-- Each table gets one row without a row_id, which is not counted, so that an empty table still lists its columns.
 WITH cells AS (
-    SELECT 'raw_vehicles' AS source_table, column_name, text FROM (SELECT DISTINCT * FROM raw_vehicles)
-        UNPIVOT INCLUDE NULLS (text FOR column_name IN (COLUMNS('datum|prijs|massa|zitplaatsen|cilinder')))
-    UNION ALL SELECT 'raw_fuel', column_name, text FROM (SELECT DISTINCT * FROM raw_fuel)
-        UNPIVOT INCLUDE NULLS (text FOR column_name IN (COLUMNS('volgnummer|co2|vermogen|actieradius|snelheid')))
-    UNION ALL SELECT 'raw_body', 'carrosserie_volgnummer', carrosserie_volgnummer FROM (SELECT DISTINCT * FROM raw_body)
+    SELECT 'raw_vehicles' AS source_table, row_id, column_name, text
+    FROM (FROM raw_vehicles UNION BY NAME SELECT NULL::BIGINT AS row_id)
+    UNPIVOT INCLUDE NULLS (text FOR column_name IN (COLUMNS('datum|prijs|massa|zitplaatsen|cilinder')))
+    UNION ALL
+    SELECT 'raw_fuel', row_id, column_name, text
+    FROM (FROM raw_fuel UNION BY NAME SELECT NULL::BIGINT AS row_id)
+    UNPIVOT INCLUDE NULLS (text FOR column_name IN (COLUMNS('volgnummer|co2|vermogen|actieradius|snelheid')))
+    UNION ALL
+    SELECT 'raw_body', row_id, 'carrosserie_volgnummer', carrosserie_volgnummer
+    FROM (FROM raw_body UNION BY NAME SELECT NULL::BIGINT AS row_id)
 ), judged AS (
     SELECT *, trim(text, ' ' || chr(160)) AS bare,
         regexp_extract(text, '^\s*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)\s*$', 1) AS digits,
@@ -16,7 +22,7 @@ WITH cells AS (
         END AS readable
     FROM cells
 )
-SELECT source_table, column_name, count(*) AS row_count, count(*) - count(text) AS missing,
+SELECT source_table, column_name, count(row_id) AS row_count, count(row_id) - count(text) AS missing,
     count(*) FILTER (bare = '') AS blank, count(*) FILTER (readable) AS parsed,
     count(*) FILTER (bare <> '' AND NOT readable) AS lost
 FROM judged

@@ -1,5 +1,15 @@
--- uses: stage_fuel, brand_dimension, vehicle_state_snapshot, check_unique_plates, check_accepted_fuels, check_share_sums
-WITH keys(model, subject, value) AS (
+-- uses: stage_fuel, brand_dimension, vehicle_state_snapshot
+-- uses: check_unique_plates, check_accepted_fuels, check_share_sums
+WITH key_columns(model, subject) AS (
+    VALUES ('stage_vehicles', 'licence_plate'), ('fuel_by_vehicle', 'licence_plate'),
+        ('vehicle_enriched', 'licence_plate'), ('registration_fact', 'licence_plate'),
+        ('registration_fact', 'vehicle_sk'), ('brand_dimension', 'brand_sk'), ('brand_dimension', 'brand')
+), range_columns(model, subject) AS (
+    VALUES ('brand_dimension', 'bev_share_pct'), ('electrification_mart', 'share_of_year_pct'),
+        ('registration_fact', 'nl_registration_year')
+), classified(model) AS (
+    VALUES ('fuel_by_vehicle'), ('vehicle_enriched'), ('registration_fact')
+), keys(model, subject, value) AS (
     SELECT 'stage_vehicles', 'licence_plate', licence_plate FROM stage_vehicles
     UNION ALL SELECT 'fuel_by_vehicle', 'licence_plate', licence_plate FROM fuel_by_vehicle
     UNION ALL SELECT 'vehicle_enriched', 'licence_plate', licence_plate FROM vehicle_enriched
@@ -19,12 +29,16 @@ WITH keys(model, subject, value) AS (
     UNION SELECT 'registration_fact', powertrain_class FROM registration_fact
 ), results(model, test, subject, failures) AS (
     SELECT model, 'unique', subject, count(value) FILTER (copies > 1)
-    FROM (SELECT *, count(*) AS copies FROM keys GROUP BY ALL) GROUP BY ALL
-    UNION ALL SELECT model, 'not_null', subject, count(*) - count(value) FROM keys GROUP BY ALL
-    UNION ALL SELECT model, 'not_null', subject, count(*) - count(inside) FROM ranges GROUP BY ALL
-    UNION ALL SELECT model, 'accepted_range', subject, count(*) FILTER (NOT inside) FROM ranges GROUP BY ALL
+    FROM key_columns NATURAL LEFT JOIN (SELECT *, count(*) AS copies FROM keys GROUP BY ALL) GROUP BY ALL
+    UNION ALL SELECT model, 'not_null', subject, count(keys.model) - count(value)
+    FROM key_columns NATURAL LEFT JOIN keys GROUP BY ALL
+    UNION ALL SELECT model, 'not_null', subject, count(ranges.model) - count(inside)
+    FROM range_columns NATURAL LEFT JOIN ranges GROUP BY ALL
+    UNION ALL SELECT model, 'accepted_range', subject, count(*) FILTER (NOT inside)
+    FROM range_columns NATURAL LEFT JOIN ranges GROUP BY ALL
     UNION ALL SELECT model, 'accepted_values', 'powertrain_class',
-        count(*) FILTER (value NOT IN ('BEV', 'Hybrid / PHEV', 'FCEV', 'ICE', 'Unknown')) FROM classes GROUP BY ALL
+        count(*) FILTER (value NOT IN ('BEV', 'Hybrid / PHEV', 'FCEV', 'ICE', 'Unknown'))
+    FROM classified NATURAL LEFT JOIN classes GROUP BY ALL
     UNION ALL SELECT 'raw_vehicles', 'unique', 'kenteken', count(*) FROM check_unique_plates
     UNION ALL SELECT 'raw_vehicles', 'not_null', 'kenteken', count(*) - count(kenteken) FROM raw_vehicles
     UNION ALL SELECT 'stage_vehicles', 'not_null', 'first_nl_registration_date',

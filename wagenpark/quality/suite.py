@@ -96,7 +96,8 @@ def check_model(model: str, rows: DataFrame, failures_dir: str | None = None) ->
         if count and failures_dir:
             path = f"{failures_dir}/{model}/{check.kind}_{check.subject}"
             Table(rows.sparkSession, path).replace(check.failing_rows(rows))
-        return CheckResult(model, check.kind, check.subject, check.severity, count, check.status(count), row_count, path)
+        status = check.status(count)
+        return CheckResult(model, check.kind, check.subject, check.severity, count, status, row_count, path)
 
     return run_together(rows.sparkSession, [partial(result, check) for check in failures])
 

@@ -47,6 +47,9 @@ RAW_FIELDS = {
 SEQUENCE_FIELDS = {"fuel": "brandstof_volgnummer", "body": "carrosserie_volgnummer"}
 SATELLITES = tuple(SEQUENCE_FIELDS)
 
+# Landed rows that agree in these columns are copies of each other.
+ROW_IDENTITY = ("row_id", "_extracted_at")
+
 
 def _raw_schema(fields: Iterable[str]) -> str:
     return ", ".join(["row_id bigint", *(f"{name} string" for name in fields), "_extracted_at timestamp_ltz"])

@@ -32,4 +32,5 @@ def with_json(rows: DataFrame, name: str, text: Column, data_type: DataType) ->
     items = F.col("_items")
     whole = F.col("_closed") & F.isnull("_damaged") & (F.size(items) == 2) & F.isnull(F.get(items, 1))
     # A generator of one row keeps Spark from copying the parse into every filter that reads its result.
-    return rows.select("*", F.inline(F.array(parsed))).withColumn(name, F.when(whole, F.get(items, 0))).drop(*schema.names)
+    opened = rows.select("*", F.inline(F.array(parsed)))
+    return opened.withColumn(name, F.when(whole, F.get(items, 0))).drop(*schema.names)

@@ -82,10 +82,12 @@ class Table:
 
     def read(self) -> DataFrame:
         """Read the table as it is now. Later writes do not affect the result."""
-        version, contents = self._load()
-        if not version:
-            raise FileNotFoundError(f"no table at {self.path}")
-        return self._resolve(contents)
+        return self._resolve(self._committed())
+
+    def read_with_replaced(self) -> DataFrame:
+        """Read the table without the join that leaves out replaced rows, for questions that those cannot affect."""
+        contents = self._committed()
+        return self._scan(contents.parts, contents.columns)
 
     def stage(self, rows: DataFrame, audit: Audit | None = None, folders: Mapping[str, Column] | None = None) -> Part:
         """Write rows beside the table without making them count.
@@ -128,14 +130,16 @@ class Table:
         """Replace all stored rows of the keys in `rows`, and add the rows of new keys.
 
         Only the batch is written; readers leave out the rows that it replaces. Columns that the batch
-        or the stored rows lack read as null. An empty batch without new notes changes nothing.
+        or the stored rows lack read as null. An empty batch without new columns or notes changes nothing.
         """
         version, stored = self._load()
         part = self._staged(rows, audit)
         if not version or not self.read_part(part).isEmpty():
             self._commit(self._compacted(self._keyed(stored, key).including(part)), notes, version)
-        elif notes and stored.notes | notes != stored.notes:
-            self._commit(stored, notes, version)
+            return
+        annotated = replace(stored.including(part), parts=stored.parts, notes=stored.notes | (notes or {}))
+        if annotated != stored:
+            self._commit(annotated, None, version)
 
     def unused_parts(self) -> list[str]:
         """List the folders of superseded and abandoned writes, for a retention policy to deal with."""
@@ -147,6 +151,12 @@ class Table:
         version, entry = self._journal.latest()
         return version, _Contents(**entry)
 
+    def _committed(self) -> _Contents:
+        version, contents = self._load()
+        if not version:
+            raise FileNotFoundError(f"no table at {self.path}")
+        return contents
+
     def _commit(self, contents: _Contents, notes: Notes | None, after: int) -> None:
         self._journal.add(asdict(replace(contents, notes=contents.notes | (notes or {}))), after)
 

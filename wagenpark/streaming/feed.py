@@ -139,5 +139,8 @@ def _vehicle_side(records: DataFrame) -> DataFrame:
 
 def _fuel_side(records: DataFrame) -> DataFrame:
     return records.where("dataset = 'fuel'").select(
-        F.col("record_id").alias("fuel_record_id"), F.col("published_at").alias("fuel_published_at"), "fuel_type", *_MATCH_KEY
+        F.col("record_id").alias("fuel_record_id"),
+        F.col("published_at").alias("fuel_published_at"),
+        "fuel_type",
+        *_MATCH_KEY,
     )
