@@ -20,6 +20,7 @@ AS_IF_LARGE = {
     "spark.sql.shuffle.partitions": PARTITIONS,
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.adaptive.coalescePartitions.enabled": False,
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",

@@ -56,6 +56,16 @@ def test_the_audit_of_a_stored_fact_finds_the_rows_that_have_aged(spark, run, tm
     assert rows_of(findings, "licence_plate", "stale_columns") == [(plate, "vehicle_age_years") for plate in "AB"]
 
 
+def test_a_download_can_be_landed_and_queried_in_sql(run, tmp_path, capsys):
+    (tmp_path / "download/vehicles").mkdir(parents=True)
+    (tmp_path / "download/vehicles/1.jsonl").write_text(car_record("A", merk=" alfara")["payload"])
+    assert run(f"load-json --source {tmp_path}/download --target {tmp_path}/data") == 0
+    assert run(f"extract --source {tmp_path}/data --target {{out}}") == run("snapshot --target {out}") == 0
+    statement = "SELECT brand || '!' FROM stage_vehicles JOIN vehicle_state_snapshot USING (licence_plate, brand)"
+    assert cli.main(["sql", statement, "--target", f"{tmp_path}/out"]) == 0
+    assert "ALFARA!" in capsys.readouterr().out
+
+
 def test_the_named_queries_are_listed_with_their_purpose(capsys):
     assert cli.main(["queries"]) == 0
     assert "bev_share_by_year: The headline series" in capsys.readouterr().out

@@ -13,7 +13,7 @@ from tests.support.compare import in_order, rows_of
 from tests.support.rows import day, frame
 from wagenpark.operators import joins
 from wagenpark.operators.components import connected_components
-from wagenpark.operators.incremental import key_filter, upserted
+from wagenpark.operators.incremental import key_filter
 from wagenpark.operators.median import exact_median
 from wagenpark.operators.ranking import with_rank
 from wagenpark.operators.versions import Versioning, rewind, valid_at
@@ -117,7 +117,7 @@ def test_history_built_at_once_or_resumed_equals_a_load_by_load_replay(spark, se
     earlier = rewind(history, cut)
     assert rows_of(earlier) == replayed(seen, loads[:4], full)
     later = VERSIONING.advance(earlier, observations.where(observations.seen_at >= cut), [t for t in full if t >= cut])
-    assert rows_of(upserted(earlier, later, ["key", "valid_from"])) == rows_of(history)
+    assert rows_of(joins.upserted(earlier, later, ["key", "valid_from"])) == rows_of(history)
 
 
 def test_a_version_is_valid_from_its_start_until_just_before_its_end(spark):

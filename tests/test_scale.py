@@ -7,11 +7,14 @@ from multiprocessing import get_context
 import pytest
 
 from tests.conftest import LOCAL_SETTINGS
+from tests.support.compare import rows_of
 from tests.support.skew import observe_queries, write_hot_tables
 from wagenpark.catalog import named_queries
 from wagenpark.models.fleet import Fleet
+from wagenpark.operators.incremental import key_filter
 from wagenpark.sources import tables
 from wagenpark.sources.records import read_vehicle_records
+from wagenpark.storage.table import Table
 
 NAMES = sorted(named_queries())
 
@@ -66,6 +69,17 @@ def test_a_report_reads_only_the_tables_and_columns_that_it_needs(spark, small_d
     ]
 
 
+def test_looking_up_keys_filters_each_part_of_a_table_before_its_upserts_are_settled(spark, tmp_path, capsys):
+    table = Table(spark, str(tmp_path))
+    for step in range(3):
+        table.upsert(spark.range(step, 100).selectExpr("id", f"{step} AS step"), ["id"])
+    with key_filter(spark.range(4), "id") as of_batch:
+        rows = table.read(of_batch)
+        plan = plan_of(rows, capsys)
+        assert plan.count("Join type: LeftSemi") == plan.count(f"{table.path}/parts/") > 0
+        assert rows_of(rows) == [(0, 0), (1, 1), (2, 2), (3, 2)]
+
+
 def test_only_a_modest_feed_is_shuffled_for_parsing_and_its_filter_still_reaches_the_scan(
     spark, data_dir, capsys, monkeypatch
 ):

@@ -1,5 +1,6 @@
 """Reading the feed and the saved pages. The damaged JSON here is made up for the tests."""
 
+import gzip
 import json
 import random
 from datetime import timedelta
@@ -10,6 +11,7 @@ from tests.support.compare import rows_of
 from tests.support.rows import day, frame, page, record
 from wagenpark.ingest.paging import pagination_audit, unpack_pages
 from wagenpark.ingest.retries import fetch_plan
+from wagenpark.sources.exports import read_json_exports
 from wagenpark.sources.records import parse_records, read_vehicle_records
 from wagenpark.sources.schemas import VEHICLE_FIELDS
 from wagenpark.storage.table import Table
@@ -61,6 +63,27 @@ def test_vehicle_records_have_all_declared_columns_and_unreadable_ones_are_count
     assert observation.get == {"records": 5, "unreadable": 3}
 
 
+def test_downloaded_records_are_numbered_in_file_order_and_damaged_ones_are_kept(many_partitions, tmp_path):
+    many_partitions.conf.set("spark.sql.files.maxPartitionBytes", "200")
+    lines = [f'{{"kenteken":"{999 - n}"}}' for n in range(60)]
+    files = {
+        "fuel/1.json": json.dumps([B, A], indent=1).encode(),
+        "fuel/2.json": b'[{"kent',
+        "fuel/notes.txt": b"not a record",
+        "vehicles/1.jsonl": "\n".join([*lines, "", '{"kent']).encode(),
+        "vehicles/2.jsonl.gz": gzip.compress(b"{}\r\n"),
+    }
+    for name, content in files.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(content)
+
+    expected = [("fuel", text) for text in ('{"kenteken":"B"}', '{"kenteken":"A"}', '[{"kent')]
+    expected += [("vehicles", text) for text in (*lines, '{"kent', "{}")]
+    assert rows_of(read_json_exports(many_partitions, str(tmp_path), day(1))) == [
+        (number, dataset, day(1), text) for number, (dataset, text) in enumerate(expected, 1)
+    ]
+
+
 def test_pages_are_unpacked_from_their_last_usable_response_with_the_union_of_their_fields(spark, tmp_path):
     pages = [
         page(1, 0, [C, C]),

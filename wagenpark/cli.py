@@ -17,6 +17,8 @@ from wagenpark.streaming.jobs import STREAMS
 
 log = logging.getLogger("wagenpark")
 
+_POSITIONAL = ("name", "job", "model", "statement")
+
 
 def instant(text: str) -> datetime:
     """Read an ISO time; without an offset it is UTC."""
@@ -25,11 +27,12 @@ def instant(text: str) -> datetime:
 
 
 def _arguments(now: datetime) -> dict[str, dict[str, Any]]:
-    """Describe every argument that a command can take. Those with a list of choices are positional."""
+    """Describe every argument that a command can take."""
     return {
         "name": {"choices": sorted(named_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
         "job": {"choices": list(STREAMS)},
         "model": {"choices": list(commands.LEARNERS)},
+        "statement": {"help": "SQL that names the tables as they are stored, such as registration_fact"},
         "source": {"help": "data folder with the input tables; where optional, the default is the target's raw zone"},
         "target": {"help": "the warehouse, or the folder that the job writes to"},
         "table": {"help": "folder of a stored table"},
@@ -66,7 +69,7 @@ def build_parser() -> argparse.ArgumentParser:
                 settings["default"] = parameter.default
             elif parameter.name in ("source", "target", "table"):
                 settings["required"] = True
-            flag = parameter.name if "choices" in settings else f"--{parameter.name.replace('_', '-')}"
+            flag = parameter.name if parameter.name in _POSITIONAL else f"--{parameter.name.replace('_', '-')}"
             subcommand.add_argument(flag, **settings)
     return parser
 

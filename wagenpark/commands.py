@@ -30,9 +30,10 @@ from wagenpark.plans.warehouse import Warehouse
 from wagenpark.quality.freshness import source_freshness
 from wagenpark.quality.gate import run_gate
 from wagenpark.quality.suite import check_models, results_table, share_sums
+from wagenpark.sources.exports import read_json_exports
 from wagenpark.sources.records import read_vehicle_records
 from wagenpark.sources.schemas import SATELLITES
-from wagenpark.sources.tables import read_raw_tables, read_table
+from wagenpark.sources.tables import read_raw_tables, read_table, table_path
 from wagenpark.storage.table import Table
 from wagenpark.streaming.jobs import start_job
 
@@ -131,6 +132,11 @@ def freshness(spark: SparkSession, target: str, at: datetime, source: str | None
     _conclude(warehouse, ["freshness"])
 
 
+def load_json(spark: SparkSession, source: str, target: str, at: datetime) -> None:
+    """Turn a download, with a folder of JSON files per dataset, into the record feed of a new data folder."""
+    read_json_exports(spark, source, at).write.parquet(table_path(target, "source_records"))
+
+
 def decode(spark: SparkSession, source: str, target: str) -> None:
     """Store the feed's vehicle records as the declared text columns, and count the unreadable ones."""
     counts = Observation()
@@ -199,6 +205,13 @@ def query(spark: SparkSession, name: str, source: str, target: str | None = None
     _show(Table(spark, target).replace(rows) if target else rows)
 
 
+def sql(spark: SparkSession, statement: str, target: str, source: str | None = None) -> None:
+    """Run a Spark SQL statement over the tables of a warehouse, and show its first rows."""
+    warehouse = Warehouse(spark, target)
+    warehouse.create_views(_raw(warehouse, source))
+    _show(spark.sql(statement))
+
+
 def queries() -> None:
     """List the named queries with their purpose."""
     for name, function in named_queries().items():

@@ -10,7 +10,14 @@ from wagenpark.functions.measures import percent
 from wagenpark.functions.times import utc_date
 from wagenpark.models.staging import VEHICLE_COLUMNS, raw_field
 from wagenpark.operators.latest import top_per_key
-from wagenpark.sources.records import each_field_and_record, field, is_passenger_car, parse_records, readable_records
+from wagenpark.sources.records import (
+    field,
+    is_passenger_car,
+    parse_records,
+    per_held_field,
+    readable_records,
+    record_shape,
+)
 from wagenpark.sources.tables import small_table
 from wagenpark.storage.scratch import materialize
 from wagenpark.storage.table import Table
@@ -27,23 +34,19 @@ def discover_fields(records: DataFrame, sample_size: int = SAMPLE_SIZE) -> DataF
 
     The last column tells whether a look at the first `sample_size` records would have found the field.
     """
-
-    def considered(names: Sequence[str] | None) -> DataFrame:
-        counts = F.when(F.col("dataset") == "vehicles", is_passenger_car()).otherwise(F.isnotnull("fields"))
-        return parse_records(records, names).where(counts)
-
+    # Records are counted per shape, and also in a few random lots whose first ids show where the sample must end.
     census = materialize(
-        considered(None)
-        .select("dataset", "record_id", each_field_and_record())
-        .groupBy("dataset", "field")
+        _considered(records)
+        .withColumns({"shape": record_shape(), "lot": F.pmod(F.xxhash64("record_id"), F.lit(4 * sample_size))})
+        .groupingSets([["dataset", "shape"], ["dataset", "lot"]], "dataset", "shape", "lot")
         .agg(F.count("*").alias("records"), F.min("record_id").alias("record_id"))
+        .withColumn("field", F.explode_outer(F.array_distinct("shape")))
+        .groupBy("dataset", "field", "lot")
+        .agg(F.sum("records").alias("records"), F.min("record_id").alias("record_id"))
     )
-    sizes = census.where("field IS NULL").select("dataset", F.col("records").alias("dataset_records"))
-    sample_ends = (
-        top_per_key(considered(["voertuigsoort"]), ["dataset"], ["record_id"], sample_size, "rank")
-        .groupBy("dataset")
-        .agg(F.max("record_id").alias("sample_end"))
-    )
+    lots = census.where("lot IS NOT NULL")
+    sizes = lots.groupBy("dataset").agg(F.sum("records").alias("dataset_records"))
+    sample_ends = _sample_ends(records, lots, sample_size)
     # Examples are fetched afterwards from the few records concerned, so no value has to be shuffled.
     first_holders = census.where("field IS NOT NULL").join(records.select("record_id", "payload"), "record_id")
     return (
@@ -61,6 +64,24 @@ def discover_fields(records: DataFrame, sample_size: int = SAMPLE_SIZE) -> DataF
     )
 
 
+def _considered(records: DataFrame) -> DataFrame:
+    counts = F.when(F.col("dataset") == "vehicles", is_passenger_car()).otherwise(F.isnotnull("fields"))
+    return parse_records(records).where(counts)
+
+
+def _sample_ends(records: DataFrame, known: DataFrame, sample_size: int) -> DataFrame:
+    """Find the id of the last record in each dataset's sample, given the ids of a few `known` records.
+
+    The sample cannot reach beyond that many of the known ids, so later records need not be parsed again.
+    """
+    bound = F.get(F.sort_array(F.collect_list("record_id")), sample_size - 1)
+    bounds = known.groupBy("dataset").agg(bound.alias("bound"))
+    bound_of = bounds.agg(F.map_from_entries(F.collect_list(F.struct("dataset", "bound")))).scalar()
+    early = records.where(F.coalesce(F.col("record_id") <= bound_of[F.col("dataset")], F.lit(True)))
+    sample = top_per_key(_considered(early), ["dataset"], ["record_id"], sample_size, "rank")
+    return sample.groupBy("dataset").agg(F.max("record_id").alias("sample_end"))
+
+
 def store_discovery_report(fields: DataFrame, report: Table) -> DataFrame:
     """Store discovered fields for reading: a folder per dataset, with its `field_count` and its fields by name."""
     counted = fields.withColumn("field_count", F.count("*").over(Window.partitionBy("dataset")))
@@ -70,13 +91,14 @@ def store_discovery_report(fields: DataFrame, report: Table) -> DataFrame:
 
 def schema_drift(records: DataFrame, declared: Mapping[str, Sequence[str]]) -> DataFrame:
     """Compare the delivered fields with those `declared` per dataset, and count the UTC days each came on."""
+    day = utc_date(F.col("published_at")).alias("day")
+    span = F.min("published_at").alias("first"), F.max("published_at").alias("last")
     census = materialize(
-        readable_records(records, list(declared))
-        .select("dataset", "published_at", utc_date(F.col("published_at")).alias("day"), each_field_and_record())
+        per_held_field(readable_records(records, list(declared)), ["dataset", day], *span)
         .groupBy("dataset", "field")
         .agg(
-            F.min("published_at").alias("first_published_at"),
-            F.max("published_at").alias("last_published_at"),
+            F.min("first").alias("first_published_at"),
+            F.max("last").alias("last_published_at"),
             F.count_distinct("day").alias("days"),
         )
     )
@@ -106,12 +128,11 @@ def schema_drift(records: DataFrame, declared: Mapping[str, Sequence[str]]) -> D
 def fuel_field_coverage(records: DataFrame) -> DataFrame:
     """Show how well each field is filled for each fuel, including the fields that a fuel never has."""
     census = materialize(
-        readable_records(records, ["fuel"])
-        .withColumn("fuel_type", sentence_text(field(raw_field("fuel_type"))))
+        per_held_field(readable_records(records, ["fuel"]), [field(raw_field("fuel_type")).alias("description")])
+        .withColumn("fuel_type", sentence_text(F.col("description")))
         .where("fuel_type IS NOT NULL")
-        .select("fuel_type", each_field_and_record())
         .groupBy("fuel_type", "field")
-        .agg(F.count("*").alias("filled"))
+        .agg(F.sum("records").alias("filled"))
     )
     all_fields = census.agg(F.collect_set("field")).scalar()
     return (

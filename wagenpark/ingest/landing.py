@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wagenpark.sources.records import each_field_and_record, held_fields
+from wagenpark.sources.records import held_fields, per_held_field
 from wagenpark.sources.schemas import RAW_FIELDS, ROW_IDENTITY
 
 # The commonest fields with plain names become columns. Any others are kept, whole, in one map column.
@@ -29,8 +29,8 @@ def as_text_table(records: DataFrame, dataset: str, keep: Sequence[str]) -> Text
     The rows have the `keep` columns, the declared fields and every other field that a record holds.
     `records` is read twice, so it should be cached or materialized.
     """
-    census = records.select(each_field_and_record()).groupBy("field").count()
-    commonest = dict(census.orderBy(F.desc("count"), F.asc_nulls_first("field")).take(MAX_FIELD_COLUMNS + 1))
+    census = per_held_field(records, []).groupBy("field").agg(F.sum("records").alias("records"))
+    commonest = dict(census.orderBy(F.desc("records"), F.asc_nulls_first("field")).take(MAX_FIELD_COLUMNS + 1))
     if not commonest:
         return None
     row_count = commonest.pop(None)

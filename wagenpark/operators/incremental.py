@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wagenpark.storage.scratch import materialized
-from wagenpark.storage.table import Table
+from wagenpark.storage.table import KeyFilter, Table
 
 
 def high_water_mark(table: Table, column: str) -> Any:
@@ -24,7 +24,7 @@ def above(value: Column, mark: Any, inclusive: bool = False) -> Column:
 
 
 @contextmanager
-def key_filter(batch: DataFrame, *key: Column | str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def key_filter(batch: DataFrame, *key: Column | str) -> Iterator[KeyFilter]:
     """Give a function that keeps the rows of a large table whose key occurs in a batch, for use inside the block.
 
     The distinct keys are written out, so that Spark can check their size. If they are few, it broadcasts them
@@ -34,12 +34,6 @@ def key_filter(batch: DataFrame, *key: Column | str) -> Iterator[Callable[[DataF
         yield lambda table: table.join(keys, keys.columns, "left_semi").select(table["*"])
 
 
-def upserted(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Give what a table would hold after an upsert of `batch`, without writing it."""
-    kept = stored.join(batch.select(*key), list(key), "left_anti").select(*stored.columns)
-    return kept.unionByName(batch, allowMissingColumns=True)
-
-
 def merge_into(table: Table, batch: DataFrame, key: Sequence[str], resolve: Callable[[DataFrame], DataFrame]) -> None:
     """Merge a batch that may be older than what is stored, or a repeat of it.
 
@@ -49,4 +43,4 @@ def merge_into(table: Table, batch: DataFrame, key: Sequence[str], resolve: Call
         table.upsert(resolve(batch), key)
         return
     with key_filter(batch, *key) as of_batch:
-        table.upsert(resolve(of_batch(table.read()).unionByName(batch, allowMissingColumns=True)), key)
+        table.upsert(resolve(table.read(of_batch).unionByName(batch, allowMissingColumns=True)), key)

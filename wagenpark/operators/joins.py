@@ -31,6 +31,13 @@ def join_as_of(rows: DataFrame, timeline: DataFrame, key: str, time: str) -> Dat
     return join_large(rows, intervals, within).drop("_key", "_from", "_until")
 
 
+def upserted(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Replace the stored rows of the batch's keys, nulls alike, by the batch. A column that a side lacks is null."""
+    replaced = batch.select(*(F.col(name).alias(f"_replaced_{name}") for name in key))
+    same_key = [F.col(name).eqNullSafe(F.col(f"_replaced_{name}")) for name in key]
+    return stored.join(replaced, same_key, "left_anti").unionByName(batch, allowMissingColumns=True)
+
+
 def hot_keys(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
     """List the keys with too many rows for one task, and into how many salts each side has to be cut.
 

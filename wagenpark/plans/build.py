@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from wagenpark.models import marts, powertrain, staging, vehicles
 from wagenpark.operators.checks import ERROR, PASS, worst_status
-from wagenpark.operators.incremental import upserted
+from wagenpark.operators.joins import upserted
 from wagenpark.parallel import job_pool, run_together
 from wagenpark.plans.fact import FACT_KEY, newer_than_stored, upsert_newer
 from wagenpark.plans.warehouse import LAYERS, Warehouse

@@ -12,11 +12,12 @@ from wagenpark.models.extracts import Extract, full_extract_times, landed_extrac
 from wagenpark.models.history import VEHICLE_STATE, state_observations, vehicle_history, with_version_id
 from wagenpark.models.staging import staged
 from wagenpark.operators.checks import enforce
-from wagenpark.operators.incremental import key_filter, upserted
+from wagenpark.operators.incremental import key_filter
+from wagenpark.operators.joins import upserted
 from wagenpark.operators.versions import rewind
 from wagenpark.quality.suite import MODEL_CHECKS
 from wagenpark.storage.scratch import materialize
-from wagenpark.storage.table import Table
+from wagenpark.storage.table import Table, all_keys
 
 _VERSION_KEY = ["version_id"]
 _audit = partial(enforce, checks=MODEL_CHECKS["vehicle_state_snapshot"])
@@ -45,14 +46,14 @@ def advance_snapshot(raw_vehicles: DataFrame, extract_runs: DataFrame, history:
         raise ValueError(f"replaying from {start} needs the raw rows of the extracts {sorted(missing)}")
 
     rows, full_extracts = raw_vehicles.where(F.col("_extracted_at") >= start), full_extract_times(pending)
-    before = rewind(history.read(), start) if redone else history.read()
     notes = {"applied": applied | _ledger(pending)}
     # Increments close nothing by absence, so then only the versions of their own plates are shuffled.
-    affected = nullcontext(lambda versions: versions) if full_extracts else key_filter(rows, staged("licence_plate"))
-    with affected as select:
-        changed = with_version_id(VEHICLE_STATE.advance(select(before), state_observations(rows), full_extracts))
+    affected = nullcontext(all_keys) if full_extracts else key_filter(rows, staged("licence_plate"))
+    with affected as of_plates:
+        before = rewind(history.read(of_plates), start)
+        changed = with_version_id(VEHICLE_STATE.advance(before, state_observations(rows), full_extracts))
         if redone:
-            history.replace(upserted(before, materialize(changed), _VERSION_KEY), notes, _audit)
+            history.replace(upserted(rewind(history.read(), start), materialize(changed), _VERSION_KEY), notes, _audit)
         else:
             history.upsert(changed, _VERSION_KEY, notes, _audit)
     return pending

@@ -55,6 +55,13 @@ class Warehouse:
             **{name: table.read() for name, table in stored.items() if table.exists()},
         }
 
+    def create_views(self, raw: Mapping[str, DataFrame]) -> None:
+        """Let the session's SQL see the raw tables, staging and everything stored so far, each under its name."""
+        reports = {name: self.table(name) for name, layer in LAYERS.items() if layer == "reports"}
+        stored = {name: table.read() for name, table in reports.items() if table.exists()}
+        for name, rows in (dict(raw) | self.models(raw) | stored).items():
+            rows.createOrReplaceTempView(name)
+
     def publish(self, name: str, rows: DataFrame, *checks: Check) -> DataFrame:
         """Replace a table and return it as stored. If the written rows fail a check, the previous table stays."""
         if order := _SORT_ORDERS.get(name):

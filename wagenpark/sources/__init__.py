@@ -1 +1 @@
-"""Readers for the register's record feed, its saved pages and the landed tables."""
+"""Readers for the register's record feed, its downloads, its saved pages and the landed tables."""

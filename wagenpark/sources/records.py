@@ -41,12 +41,21 @@ def sequence_text() -> Column:
 
 def held_fields() -> Column:
     """List the names that have a value, where all fields were parsed. A name that comes twice counts once."""
-    return F.array_distinct(F.map_keys(F.map_filter("fields", lambda _, value: value.isNotNull())))
+    return F.array_distinct(record_shape())
 
 
-def each_field_and_record() -> Column:
-    """Generate a row per held `field` and one with a null name, so that one aggregation also counts records."""
-    return F.explode(F.array_append(held_fields(), F.lit(None).cast("string"))).alias("field")
+def record_shape() -> Column:
+    """List the names that have a value, as delivered. Most records share their shape with many others."""
+    return F.map_keys(F.map_filter("fields", lambda _, value: value.isNotNull()))
+
+
+def per_held_field(parsed: DataFrame, groups: Sequence[Column | str], *measures: Column) -> DataFrame:
+    """Count the `records` of each shape, with further measures, and repeat that row for each `field` of the shape.
+
+    One more repeat has a null name, so that a single aggregation by field also covers all records of a group.
+    """
+    shapes = parsed.groupBy(*groups, record_shape().alias("field")).agg(F.count("*").alias("records"), *measures)
+    return shapes.withColumn("field", F.explode(F.array_append(F.array_distinct("field"), F.lit(None).cast("string"))))
 
 
 def parse_records(records: DataFrame, names: Iterable[str] | None = None) -> DataFrame:

@@ -23,6 +23,10 @@ class Location:
         self._path = self._to_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def exists(self) -> bool:
+        """Tell whether there is a file or folder at the path."""
+        return self._files.exists(self._path)
+
     def is_file(self) -> bool:
         """Tell whether the path is a single file."""
         return self._files.isFile(self._path)

@@ -6,19 +6,19 @@ counts once an entry in `_journal/` lists it. A table has one writer at a time.
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from functools import reduce
-from operator import and_
+from functools import partial, reduce
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wagenpark.operators.joins import upserted
 from wagenpark.storage.files import Journal, Location, glob_escaped
 
 type Notes = dict[str, Any]
 type Audit = Callable[[DataFrame], None]
+type KeyFilter = Callable[[DataFrame], DataFrame]
 
 # Beyond this many parts the newest are merged, taking in each earlier one that is at most so many times larger.
 MAX_PARTS = 8
@@ -57,6 +57,11 @@ def column_types(schema: StructType) -> dict[str, str]:
     return {column.name: column.dataType.simpleString() for column in schema}
 
 
+def all_keys(rows: DataFrame) -> DataFrame:
+    """The key filter that keeps everything."""
+    return rows
+
+
 class Table:
     """A stored table that can be replaced, appended to or upserted into.
 
@@ -80,9 +85,13 @@ class Table:
         """Give the notes as of the last write."""
         return self._load()[1].notes
 
-    def read(self) -> DataFrame:
-        """Read the table as it is now. Later writes do not affect the result."""
-        return self._resolve(self._committed())
+    def read(self, of_keys: KeyFilter = all_keys) -> DataFrame:
+        """Read the table as it is now. Later writes do not affect the result.
+
+        `of_keys` keeps all rows of some keys. It is applied before the join that leaves out replaced rows, so
+        looking up a batch's keys never shuffles the rest of the table.
+        """
+        return self._resolve(self._committed(), of_keys)
 
     def read_with_replaced(self) -> DataFrame:
         """Read the table without the join that leaves out replaced rows, for questions that those cannot affect."""
@@ -175,19 +184,12 @@ class Table:
             scans.insert(0, self.spark.read.schema(schema).parquet(*own, recursiveFileLookup=True))
         return reduce(DataFrame.unionByName, scans)
 
-    def _resolve(self, contents: _Contents) -> DataFrame:
+    def _resolve(self, contents: _Contents, of_keys: KeyFilter = all_keys) -> DataFrame:
         """Read all parts, less the rows whose key recurs in a later one."""
-        if not contents.key or len(contents.parts) == 1:
-            return self._scan(contents.parts, contents.columns)
-        layers = [
-            self._scan([part], contents.columns).withColumn("_layer", F.lit(number))
-            for number, part in enumerate(contents.parts)
-        ]
-        later = reduce(DataFrame.union, layers[1:]).groupBy(*contents.key).agg(F.max("_layer").alias("_layer"))
-        same_key = (F.col("stored." + name).eqNullSafe(F.col("later." + name)) for name in contents.key)
-        replaced = reduce(and_, same_key, F.col("stored._layer") < F.col("later._layer"))
-        stored = reduce(DataFrame.union, layers).alias("stored")
-        return stored.join(later.alias("later"), replaced, "left_anti").drop("_layer")
+        if not contents.key:
+            return of_keys(self._scan(contents.parts, contents.columns))
+        batches = (of_keys(self._scan([part], contents.columns)) for part in contents.parts)
+        return reduce(partial(upserted, key=contents.key), batches)
 
     def _keyed(self, contents: _Contents, key: Sequence[str]) -> _Contents:
         """Switch between appending and upserting, which needs the parts so far to be settled as one."""

@@ -2,9 +2,11 @@
 
 from functools import partial
 
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from wagenpark.models.fleet import Fleet
+from wagenpark.models.vehicles import FACT_COLUMNS
 from wagenpark.parallel import run_together
 from wagenpark.sources.tables import stream_table
 from wagenpark.storage.scratch import materialize
@@ -25,7 +27,12 @@ def start_job(name: str, fleet: Fleet, target: str, every: str | None = None) ->
     """Start the job that keeps `<target>/<name>` current, or resume it from its checkpoint."""
     watched, start = STREAMS[name]
     if start is landed.upsert_fact:
-        lookups = [partial(materialize, rows) for rows in (fleet.fuel_by_vehicle, fleet.primary_body)]
+        lookups = [partial(_stored_for_fact, rows) for rows in (fleet.fuel_by_vehicle, fleet.primary_body)]
         fuels, bodies = run_together(fleet.spark, lookups)
         start = partial(start, fuels=fuels, bodies=bodies, as_of=fleet.as_of)
     return start(stream_table(fleet.spark, fleet.data_dir, watched), target=target, every=every)
+
+
+def _stored_for_fact(per_plate: DataFrame) -> DataFrame:
+    """Compute the columns that the fact takes from a model once, rather than again for every batch."""
+    return materialize(per_plate.select([name for name in per_plate.columns if name in FACT_COLUMNS]))

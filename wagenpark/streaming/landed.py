@@ -52,7 +52,7 @@ def upsert_fact(
             fact.upsert(fact_rows(batch.rows, fuels, bodies), ["licence_plate"], batch.notes)
         elif batch.is_new_to(fact):
             with key_filter(batch.rows, staged("licence_plate")) as of_batch:
-                rivals = of_batch(fact.read()).unionByName(fact_rows(batch.rows, of_batch(fuels), of_batch(bodies)))
+                rivals = fact.read(of_batch).unionByName(fact_rows(batch.rows, of_batch(fuels), of_batch(bodies)))
                 fact.upsert(first_per_key(rivals, ["licence_plate"], newest_first()), ["licence_plate"], batch.notes)
 
     return start_batches(dated, target, upsert, every)
@@ -114,7 +114,7 @@ def _stored_rows_of(batch: Batch, state: Table) -> Iterator[DataFrame]:
     if not state.exists():
         yield batch.rows.limit(0)
         return
-    with key_filter(batch.rows, "kenteken") as of_batch, materialized(of_batch(state.read())) as rows:
+    with key_filter(batch.rows, "kenteken") as of_batch, materialized(state.read(of_batch)) as rows:
         yield rows
 
 
