@@ -1,10 +1,14 @@
 """The command line, from arguments to stored tables and exit status."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from tests.support.compare import rows_of
 from tests.support.rows import car_record, frame, page, record, write_tables
-from wagenpark import cli
+from wagenpark import cli, commands
+from wagenpark.catalog import named_queries, public_functions
 from wagenpark.plans.warehouse import Warehouse
 from wagenpark.storage.table import Table
 
@@ -85,6 +89,7 @@ def test_a_stored_mart_whose_shares_are_off_fails_its_check(spark, run, tmp_path
     ("command", "table", "row_count", "printed"),
     [
         ("decode", "", 2, "'unreadable': 1"),
+        ("discover", "", 9, "brandstof_omschrijving"),
         ("screen", "quarantine", 1, "unreadable"),
         ("unpack", "vehicles", 1, "vehicles"),
         ("paginate --cap 1 --page-size 1", "", 1, "record_position"),
@@ -99,8 +104,23 @@ def test_a_job_on_the_feed_stores_its_table(spark, run, tmp_path, capsys, comman
 
 
 @pytest.mark.parametrize(
-    ("command", "table"), [("gate", "verdicts"), ("merge", "body"), ("sketch", ""), ("learn segments", "predictions")]
+    ("command", "table"),
+    [("gate", "verdicts"), ("merge", "body"), ("diff", ""), ("sketch", ""), ("learn segments", "predictions")],
 )
 def test_a_job_on_raw_tables_stores_a_table_that_can_be_shown(spark, run, small_dir, tmp_path, command, table):
     assert run(f"{command} --source {small_dir} --target {{out}}") == run(f"show --table {{out}}/{table}") == 0
     assert not Table(spark, f"{tmp_path}/out/{table}").read().isEmpty()
+
+
+def test_a_stored_model_gives_the_same_outcome_without_another_fit(spark, run, small_dir, tmp_path):
+    assert run(f"learn segments --source {small_dir} --target {{out}}") == 0
+    assert run(f"predict segments --source {small_dir} --target {{out}} --table {{out}}/again") == 0
+    first, again = (rows_of(Table(spark, f"{tmp_path}/out/{name}").read()) for name in ("predictions", "again"))
+    assert first == again != []
+
+
+def test_the_documents_name_every_command_and_query():
+    root = Path(__file__).parents[1]
+    readme, catalogue = ((root / name).read_text(encoding="utf-8") for name in ("README.md", "docs/queries.md"))
+    assert [name for name in public_functions(commands) if f"`{name.replace('_', '-')}`" not in readme] == []
+    assert re.findall(r"^- `(\w+)`", catalogue, re.MULTILINE) == list(named_queries())

@@ -4,14 +4,16 @@ import pytest
 
 from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_matches_sql, rows_of
-from tests.support.rows import car_record, day, frame, record, write_tables
+from tests.support.rows import car_record, day, frame, record, vehicle, write_tables
 from wagenpark.catalog import expected_sql
 from wagenpark.ingest import landing
 from wagenpark.ingest.capped import bounded_extract
+from wagenpark.ingest.changes import store_change_sets
 from wagenpark.ingest.extract import backfill_satellites, run_extract, run_full_extract
-from wagenpark.ingest.merge import merge_entries, merge_vehicles
+from wagenpark.ingest.merge import merge_entries, merge_new_extracts, merge_vehicles
 from wagenpark.ingest.quarantine import screen_records
 from wagenpark.ingest.raw_zone import RawZone
+from wagenpark.models.extracts import landed_extracts
 from wagenpark.sources.schemas import DATASETS
 from wagenpark.sources.tables import read_table
 from wagenpark.storage.table import Table
@@ -79,6 +81,12 @@ def test_a_cold_start_that_sets_no_watermark_is_still_not_landed_twice(raw, feed
     assert [run_extract(records, raw, day(1)).landed["vehicles"] for _ in range(2)] == [1, 0]
 
 
+def test_a_watermark_from_a_mistyped_future_date_is_warned_about(raw, feed, caplog):
+    run_extract(feed(car_record("TYPO", "29260101")), raw, day(1))
+    assert run_extract(feed(car_record("A", "20260102")), raw, day(2)).landed == NOTHING
+    assert "'29260101' lies ahead" in caplog.text
+
+
 def test_an_inclusive_watermark_catches_its_own_day_without_landing_a_record_twice(raw, feed):
     first = car_record("A", "20260105")
     run_extract(feed(first), raw, day(5))
@@ -143,6 +151,26 @@ def test_merging_in_any_order_with_repeats_and_empty_batches_gives_the_current_r
     assert_matches_sql(aside.read(), "SELECT DISTINCT * FROM raw_vehicles WHERE kenteken IS NULL", folder)
 
 
+def test_only_new_extracts_and_those_with_late_pages_are_merged_again(spark, tmp_path):
+    def merge(*rows):
+        return [e.extracted_at for e in merge_new_extracts(frame(spark, "raw_vehicles", rows), "vehicles", tmp_path)]
+
+    rows = [vehicle("A"), vehicle("B", on=2)]
+    assert (merge(*rows), merge(*rows)) == ([day(1), day(2)], [])
+    assert merge(*rows, vehicle("B"), vehicle("A", on=3)) == [day(1), day(3)]
+    current = Table(spark, f"{tmp_path}/vehicles").read()
+    assert rows_of(current, "kenteken", "_extracted_at") == [("A", day(3)), ("B", day(2))]
+
+
+def test_change_sets_are_added_run_by_run_and_redone_after_late_pages(spark, awkward_dir, tmp_path):
+    raw, runs = (read_table(spark, awkward_dir, name) for name in ("raw_vehicles", "extract_runs"))
+    early, changes = raw.where(raw["_extracted_at"] <= day(50)), Table(spark, str(tmp_path))
+    for rows in (early.where("kenteken < 'P3'"), early, raw, raw):
+        store_change_sets(rows, landed_extracts(rows, runs), changes)
+    assert (changes.version(), len(changes.unused_parts())) == (3, 1)
+    assert_matches_sql(changes.read(), expected_sql("full_extract_diff"), awkward_dir)
+
+
 def test_accepted_and_rejected_records_add_up_to_the_feed(spark, awkward_dir, tmp_path):
     records = read_table(spark, awkward_dir, "source_records")
     outputs = [screen_records(records, str(tmp_path))]

@@ -112,6 +112,8 @@ def test_estimated_prices_halve_the_error_of_guessing_the_median(vehicles, store
 
     reloaded = prices.PriceModel.load(store).estimate(vehicles.select("licence_plate", *prices.price_inputs()))
     assert {(row[0], row[3]) for row in rows} <= set(rows_of(reloaded))
+    missing = [(plate, estimate) for plate, role, _, estimate in rows if role == "missing"]
+    assert rows_of(prices.apply_stored_prices(vehicles, store)) == missing
 
 
 def test_odd_vehicles_get_a_positive_price_that_held_out_prices_do_not_affect(odd_vehicles, store):
@@ -149,6 +151,8 @@ def test_predicted_classes_beat_guessing_the_commonest(vehicles, store):
     inputs = vehicles.select("licence_plate", powertrains.powertrain_tokens())
     reloaded = powertrains.PowertrainModel.load(store).predict(inputs)
     assert {(row[0], row[3]) for row in rows} <= set(rows_of(reloaded, "licence_plate", "predicted_class"))
+    unknown = [(plate, predicted) for plate, role, _, predicted in rows if role == "unknown"]
+    assert rows_of(powertrains.apply_stored_powertrains(vehicles, store)) == unknown
 
 
 def test_odd_vehicles_get_a_class_from_training_that_held_out_classes_do_not_affect(odd_vehicles, store):

@@ -12,6 +12,7 @@ from tests.support.rows import car_record, day, fuel, record, vehicle, write_tab
 from wagenpark.catalog import expected_sql
 from wagenpark.models.fleet import Fleet
 from wagenpark.storage.table import Table
+from wagenpark.streaming.batches import Batch
 from wagenpark.streaming.jobs import STREAMS, start_job
 
 # Each job's statement, and the table that its batches commit to last.
@@ -70,6 +71,13 @@ def test_a_stream_with_late_rows_stops_and_replays_gives_the_batch_result(
     assert_matches_sql(arrive(job, rows[400:]).drop("row_id"), expected_sql(statement), folder)
 
 
+def test_a_stream_that_starts_again_from_its_first_batch_does_not_skip_it_silently(spark, tmp_path):
+    first, later = (Batch(spark.range(1), number, str(tmp_path)) for number in (0, 5))
+    later.table("rows").append(later.rows, later.notes)
+    with pytest.raises(RuntimeError, match="checkpoint"):
+        first.is_new_to(first.table("rows"))
+
+
 def test_a_late_row_splits_the_version_that_it_falls_in(arrive):
     assert arrive("history", [vehicle("A", on, wam_verzekerd="Ja") for on in (1, 3, 4)]).count() == 1
     history = arrive("history", [vehicle("A", on=2, wam_verzekerd="Nee")])

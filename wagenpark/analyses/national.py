@@ -36,7 +36,7 @@ def national_validation(reported: DataFrame, national_figures: DataFrame) -> Dat
 
 
 def trend_agreement(validation: DataFrame) -> DataFrame:
-    """Judge the raw and the scope-matched series of `national_validation` by their shape rather than their level.
+    """Score the raw and the scope-matched series of `national_validation` by their shape rather than their level.
 
     An uneven sample can miss the published level and still follow its trend. `slope` is the points by which a
     series moves for each published point, and a step is the change between two adjacent years.

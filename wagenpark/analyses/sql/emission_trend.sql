@@ -8,5 +8,6 @@ WITH means AS (
     WHERE nl_registration_year BETWEEN 2010 AND 2026
     GROUP BY ALL
 )
-SELECT *, lag(avg_preferred_gkm) OVER (PARTITION BY powertrain_class ORDER BY registration_year) AS previous_preferred_gkm
+SELECT *,
+    lag(avg_preferred_gkm) OVER (PARTITION BY powertrain_class ORDER BY registration_year) AS previous_preferred_gkm
 FROM means

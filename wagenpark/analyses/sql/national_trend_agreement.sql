@@ -1,6 +1,7 @@
 -- uses: national_validation
 WITH both_series AS (
-    SELECT 'raw' AS series, registration_year, raw_bev_pct AS own, published_bev_pct AS published FROM national_validation
+    SELECT 'raw' AS series, registration_year, raw_bev_pct AS own, published_bev_pct AS published
+    FROM national_validation
     UNION ALL
     SELECT 'matched', registration_year, matched_bev_pct, published_bev_pct FROM national_validation
 ), steps AS (

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from wagenpark.analyses.sketches import distinct_plate_trend, update_plate_sketches
 from wagenpark.catalog import named_queries
 from wagenpark.ingest import capped
+from wagenpark.ingest.changes import store_change_sets
+from wagenpark.ingest.discovery import discover_fields, store_discovery_report
 from wagenpark.ingest.extract import backfill_satellites, run_extract
-from wagenpark.ingest.merge import merge_entries, merge_vehicles
+from wagenpark.ingest.merge import merge_new_extracts
 from wagenpark.ingest.paging import unpack_pages
 from wagenpark.ingest.quarantine import screen_records
 from wagenpark.learning import powertrains, prices, segments
@@ -32,7 +34,7 @@ from wagenpark.quality.gate import run_gate
 from wagenpark.quality.suite import check_models, results_table, share_sums
 from wagenpark.sources.exports import read_json_exports
 from wagenpark.sources.records import read_vehicle_records
-from wagenpark.sources.schemas import SATELLITES
+from wagenpark.sources.schemas import DATASETS
 from wagenpark.sources.tables import read_raw_tables, read_table, table_path
 from wagenpark.storage.table import Table
 from wagenpark.streaming.jobs import start_job
@@ -42,14 +44,22 @@ LEARNERS = {
     "powertrains": powertrains.predict_unknown_powertrain,
     "segments": segments.vehicle_segments,
 }
+PREDICTORS = {
+    "prices": prices.apply_stored_prices,
+    "powertrains": powertrains.apply_stored_powertrains,
+    "segments": segments.apply_stored_segments,
+}
 
 _SHOWN_ROWS, _SHOWN_WIDTH = 100, 44
 
 
-def refresh(spark: SparkSession, source: str, target: str, at: datetime, full: bool) -> None:
+def refresh(
+    spark: SparkSession, source: str, target: str, at: datetime, min_admission_year: int, full: bool, inclusive: bool
+) -> None:
     """Do the scheduled run: extract, snapshot, build with tests, and freshness check."""
     warehouse = Warehouse(spark, target)
-    print(refreshes.run_refresh(_feed(spark, source), warehouse, at, full=full).extract)
+    run = refreshes.run_refresh(_feed(spark, source), warehouse, at, min_admission_year, full=full, inclusive=inclusive)
+    print(run.extract)
     _conclude(warehouse, ["build_status", "freshness"])
 
 
@@ -137,6 +147,11 @@ def load_json(spark: SparkSession, source: str, target: str, at: datetime) -> No
     read_json_exports(spark, source, at).write.parquet(table_path(target, "source_records"))
 
 
+def discover(spark: SparkSession, source: str, target: str) -> None:
+    """Store a report per dataset of the fields that the feed holds, each with a count and an example."""
+    _show(store_discovery_report(discover_fields(_feed(spark, source)), Table(spark, target)))
+
+
 def decode(spark: SparkSession, source: str, target: str) -> None:
     """Store the feed's vehicle records as the declared text columns, and count the unreadable ones."""
     counts = Observation()
@@ -174,11 +189,17 @@ def gate(spark: SparkSession, source: str, target: str) -> None:
 
 
 def merge(spark: SparkSession, source: str, target: str) -> None:
-    """Merge the extracts of a data folder into raw tables of each plate's current rows."""
-    current, without_plate = Table(spark, f"{target}/vehicles"), Table(spark, f"{target}/without_plate")
-    merge_vehicles(read_table(spark, source, "raw_vehicles"), current, without_plate)
-    for dataset in SATELLITES:
-        merge_entries(read_table(spark, source, f"raw_{dataset}"), Table(spark, f"{target}/{dataset}"), dataset)
+    """Merge the new extracts of a data folder into raw tables of each plate's current rows."""
+    for dataset in DATASETS:
+        merged = merge_new_extracts(read_table(spark, source, f"raw_{dataset}"), dataset, target)
+        print(f"{dataset}: merged {len(merged)} extracts")
+
+
+def diff(spark: SparkSession, source: str, target: str) -> None:
+    """Store the vehicles added, removed and changed by each full extract that has not been compared yet."""
+    fleet = Fleet(spark, source)
+    changes = store_change_sets(fleet.raw_vehicles, fleet.extracts, Table(spark, target))
+    _show(changes.groupBy("_extracted_at", "change_type").count().orderBy("_extracted_at", "change_type"))
 
 
 def sketch(spark: SparkSession, source: str, target: str, full_refresh: bool) -> None:
@@ -199,6 +220,12 @@ def learn(spark: SparkSession, model: str, source: str, target: str) -> None:
     _show(Table(spark, f"{target}/predictions").replace(predictions))
 
 
+def predict(spark: SparkSession, model: str, source: str, target: str, table: str) -> None:
+    """Apply the model that `learn` stored in the target to a data folder, and store the outcome as a table."""
+    predictions = PREDICTORS[model](Fleet(spark, source).classified, ModelStore(spark, target))
+    _show(Table(spark, table).replace(predictions))
+
+
 def query(spark: SparkSession, name: str, source: str, target: str | None = None) -> None:
     """Run a named query and show its first rows; with a target, store all of them as a table."""
     rows = named_queries()[name](spark, source)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from wagenpark.functions.keys import differing_fields
 from wagenpark.functions.times import first_after, last_before
 from wagenpark.ingest.extract import WATERMARK_FIELD, registration_watermark
+from wagenpark.models.extracts import Extract, applied_extracts, as_applied, full_extract_times
 from wagenpark.models.history import VEHICLE_STATE
 from wagenpark.models.staging import raw_field, stage_vehicles, staged, with_plate
 from wagenpark.operators.incremental import above
@@ -17,7 +18,7 @@ from wagenpark.operators.latest import first_per_key
 from wagenpark.sources.records import has_plate, vehicles_in_scope
 from wagenpark.sources.schemas import RAW_FIELDS
 from wagenpark.storage.scratch import materialize
-from wagenpark.storage.table import Table
+from wagenpark.storage.table import Part, Table
 
 
 def watermark_trace(raw_vehicles: DataFrame) -> DataFrame:
@@ -106,7 +107,19 @@ def full_extract_diff(raw_vehicles: DataFrame, full_extracts: Sequence[datetime]
     )
 
 
-def store_change_sets(raw_vehicles: DataFrame, full_extracts: Sequence[datetime], table: Table) -> DataFrame:
-    """Store the differences between consecutive full extracts, in a folder per extract, and return them."""
-    extract = F.date_format("_extracted_at", "yyyyMMdd'T'HHmmssZ")
-    return table.replace(table.stage(full_extract_diff(raw_vehicles, full_extracts), folders={"extract": extract}))
+def store_change_sets(raw_vehicles: DataFrame, extracts: Sequence[Extract], table: Table) -> DataFrame:
+    """Store the differences between consecutive full extracts, in a folder per extract, and return them all.
+
+    Only the full extracts after those already compared are added, unless late pages have changed one of those.
+    """
+
+    def compared(some: Sequence[Extract]) -> Part:
+        folder = F.date_format("_extracted_at", "yyyyMMdd'T'HHmmssZ")
+        return table.stage(full_extract_diff(raw_vehicles, full_extract_times(some)), folders={"extract": folder})
+
+    full, done = [extract for extract in extracts if extract.is_full], applied_extracts(table)
+    if not done or done != full[: len(done)]:
+        return table.replace(compared(full), as_applied(full))
+    if done != full:
+        table.attach(compared(full[len(done) - 1 :]), as_applied(full))
+    return table.read()

@@ -1,8 +1,8 @@
 """Extracts: choose vehicles from the record feed, look up their fuel and body records and land them."""
 
+import logging
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,11 +11,13 @@ from wagenpark.ingest.raw_zone import RawZone, StagedRows
 from wagenpark.models.staging import first_sightings
 from wagenpark.operators.incremental import above, key_filter
 from wagenpark.operators.ranking import with_rank
-from wagenpark.parallel import run_together
+from wagenpark.parallel import for_each
 from wagenpark.settings import FIRST_YEAR
 from wagenpark.sources.records import field, readable_records, vehicles_in_scope
 from wagenpark.sources.schemas import DATASETS, SATELLITES
-from wagenpark.storage.scratch import materialized
+from wagenpark.storage.scratch import materialize
+
+log = logging.getLogger(__name__)
 
 WATERMARK_FIELD = "datum_tenaamstelling"
 
@@ -61,6 +63,8 @@ def run_extract(
     if watermark is None and raw.just_landed_vehicles(extracted_at):
         # Vehicles without a date set no watermark, so only the time of the run shows that it is a repeat.
         return ExtractReport(None, dict.fromkeys(DATASETS, 0))
+    if watermark is not None and watermark > f"{extracted_at:%Y%m%d}":
+        log.warning("watermark %r lies ahead of the run, so only a full extract will find new vehicles", watermark)
 
     vehicles = vehicles_in_scope(records, None, min_admission_year)
     vehicles = vehicles.where(above(field(WATERMARK_FIELD), watermark, inclusive))
@@ -87,19 +91,21 @@ def run_full_extract(
 
 def backfill_satellites(records: DataFrame, raw: RawZone, extracted_at: datetime) -> BackfillReport:
     """Land fuel and body records for the landed plates that have none, as a stopped extract leaves them."""
-
-    def fill(dataset: str, gaps: DataFrame) -> tuple[StagedRows | None, int]:
-        lacking = gaps.where(F.isnull(dataset)).select("kenteken")
-        found = raw.stage(dataset, _satellite_records(records, dataset).join(lacking, "kenteken", "semi"), extracted_at)
-        filled = found.rows.select("kenteken").distinct().count() if found else 0
-        return found, lacking.count() - filled
-
     raw.finish_landing()
     plates = first_sightings(raw.read_all()).where("kenteken != '' AND vehicles IS NOT NULL")
-    with materialized(plates.where("fuel IS NULL OR body IS NULL")) as gaps:
-        found, lacking = zip(*run_together(raw.spark, [partial(fill, name, gaps) for name in SATELLITES]), strict=True)
-    landed = raw.land(dict(zip(SATELLITES, found, strict=True)), extracted_at)
-    return BackfillReport(landed, dict(zip(SATELLITES, lacking, strict=True)))
+    gaps = materialize(plates.where("fuel IS NULL OR body IS NULL"))
+    lacking = {dataset: gaps.where(F.isnull(dataset)).select("kenteken") for dataset in SATELLITES}
+
+    def look_up(dataset: str) -> StagedRows | None:
+        theirs = _satellite_records(records, dataset).join(lacking[dataset], "kenteken", "left_semi")
+        return raw.stage(dataset, theirs, extracted_at)
+
+    def count_unfilled(dataset: str) -> int:
+        filled = found[dataset].rows.select("kenteken").distinct().count() if found[dataset] else 0
+        return lacking[dataset].count() - filled
+
+    found = for_each(raw.spark, look_up, SATELLITES)
+    return BackfillReport(raw.land(found, extracted_at), for_each(raw.spark, count_unfilled, SATELLITES))
 
 
 def _not_landed(vehicles: DataFrame, landed: DataFrame) -> DataFrame:
@@ -119,13 +125,13 @@ def _earliest_days(vehicles: DataFrame, cap: int) -> DataFrame:
 def _land_with_satellites(
     vehicles: DataFrame, records: DataFrame, raw: RawZone, extracted_at: datetime, *, is_full: bool = False
 ) -> dict[str, int]:
-    batch = dict.fromkeys(DATASETS) | {"vehicles": raw.stage("vehicles", vehicles, extracted_at)}
-    if batch["vehicles"]:
-        with key_filter(batch["vehicles"].rows.where("kenteken != ''"), "kenteken") as of_vehicles:
-            lookups = (of_vehicles(_satellite_records(records, dataset)) for dataset in SATELLITES)
-            stagings = [partial(raw.stage, *lookup, extracted_at) for lookup in zip(SATELLITES, lookups, strict=True)]
-            batch |= zip(SATELLITES, run_together(raw.spark, stagings), strict=True)
-    return raw.land(batch, extracted_at, is_full=is_full)
+    staged = raw.stage("vehicles", vehicles, extracted_at)
+    if staged is None:
+        return dict.fromkeys(DATASETS, 0)
+    with key_filter(staged.rows.where("kenteken != ''"), "kenteken") as of_vehicles:
+        theirs = {dataset: of_vehicles(_satellite_records(records, dataset)) for dataset in SATELLITES}
+        satellites = for_each(raw.spark, lambda dataset: raw.stage(dataset, theirs[dataset], extracted_at), SATELLITES)
+    return raw.land({"vehicles": staged, **satellites}, extracted_at, is_full=is_full)
 
 
 def _satellite_records(records: DataFrame, dataset: str) -> DataFrame:

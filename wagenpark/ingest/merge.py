@@ -7,6 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from wagenpark.models.extracts import Extract, as_applied, landed_extracts, rows_of_extracts, unapplied
 from wagenpark.models.staging import current_entry_rows, current_vehicle_rows
 from wagenpark.operators.incremental import merge_into
 from wagenpark.parallel import run_together
@@ -29,3 +30,19 @@ def merge_vehicles(rows: DataFrame, current: Table, without_plate: Table) -> Non
 def merge_entries(rows: DataFrame, current: Table, dataset: str) -> None:
     """Merge raw fuel or body rows. A plate's rows are replaced together, so a removed entry disappears."""
     merge_into(current, rows, ["kenteken"], partial(current_entry_rows, dataset=dataset))
+
+
+def merge_new_extracts(raw: DataFrame, dataset: str, target: str) -> list[Extract]:
+    """Merge the extracts of a growing raw table that are new to `<target>/<dataset>` or have grown, and list them.
+
+    They are recorded only after the merge. A stop in between repeats it, which changes nothing.
+    """
+    current, extracts = Table(raw.sparkSession, f"{target}/{dataset}"), landed_extracts(raw)
+    if pending := unapplied(extracts, current):
+        rows = rows_of_extracts(raw, pending)
+        if dataset == "vehicles":
+            merge_vehicles(rows, current, Table(raw.sparkSession, f"{target}/without_plate"))
+        else:
+            merge_entries(rows, current, dataset)
+        current.annotate(as_applied(extracts))
+    return pending

@@ -1,13 +1,11 @@
 """Saved page responses: turning them into tables, and checking that paging lost nothing."""
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wagenpark.functions.measures import sum_or_zero
 from wagenpark.ingest.landing import as_text_table
-from wagenpark.parallel import run_together
+from wagenpark.parallel import for_each
 from wagenpark.sources.pages import page_records, parse_pages
 from wagenpark.sources.schemas import DATASETS
 from wagenpark.storage.scratch import materialize
@@ -26,7 +24,7 @@ def unpack_pages(pages: DataFrame, target: str) -> DataFrame:
         if text := as_text_table(of_dataset, dataset, keep=["page_id", "request_id", "record_position"]):
             Table(pages.sparkSession, f"{target}/{dataset}").replace(text.rows)
 
-    run_together(pages.sparkSession, [partial(write, dataset) for dataset in DATASETS])
+    for_each(pages.sparkSession, write, DATASETS)
     return records
 
 

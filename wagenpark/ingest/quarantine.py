@@ -1,11 +1,9 @@
 """Screening incoming records against their dataset's key, before any of them is trusted."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wagenpark.parallel import run_together
+from wagenpark.parallel import for_each
 from wagenpark.sources.records import field, has_plate, parse_records, sequence_text
 from wagenpark.sources.schemas import DATASETS, SEQUENCE_FIELDS
 from wagenpark.storage.scratch import materialize, materialized
@@ -41,5 +39,5 @@ def screen_records(records: DataFrame, target: str) -> DataFrame:
         "quarantine": judged.where("reason IS NOT NULL").select("record_id", "dataset", "reason", "payload"),
         **{f"accepted/{dataset}": accepted.where(F.col("dataset") == dataset) for dataset in DATASETS},
     }
-    writes = [partial(Table(spark, f"{target}/{name}").replace, rows) for name, rows in outputs.items()]
-    return run_together(spark, writes)[0]
+    stored = for_each(spark, lambda name: Table(spark, f"{target}/{name}").replace(outputs[name]), outputs)
+    return stored["quarantine"]

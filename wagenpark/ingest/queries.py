@@ -1,6 +1,6 @@
 """Named queries over the source and the landed tables. Those that run a job let it write to scratch space."""
 
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from wagenpark.ingest import capped, changes, discovery, extract, merge, paging,
 from wagenpark.ingest.landing import stored_field_count, text_columns
 from wagenpark.ingest.raw_zone import RawZone
 from wagenpark.models.fleet import Fleet
-from wagenpark.parallel import run_together
+from wagenpark.parallel import for_each
 from wagenpark.settings import REPORTING_TIME
 from wagenpark.sources.records import field, held_fields, read_vehicle_records
 from wagenpark.sources.schemas import DATASETS, SATELLITES, SEQUENCE_FIELDS
@@ -110,8 +110,11 @@ def schema_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered fields against the columns of the landed tables: new, gone and intermittent ones."""
-    reads = [partial(spark.read.parquet, table_path(data_dir, f"raw_{dataset}")) for dataset in DATASETS]
-    declared = dict(zip(DATASETS, map(text_columns, run_together(spark, reads)), strict=True))
+
+    def landed_fields(dataset: str) -> list[str]:
+        return text_columns(spark.read.parquet(table_path(data_dir, f"raw_{dataset}")))
+
+    declared = for_each(spark, landed_fields, DATASETS)
     return discovery.schema_drift(read_table(spark, data_dir, "source_records"), declared)
 
 
@@ -139,7 +142,7 @@ def watermark_missed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def full_extract_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the inserts, updates and deletions between consecutive full extracts."""
     fleet = Fleet(spark, data_dir)
-    return changes.store_change_sets(fleet.raw_vehicles, fleet.full_extracts, Table(spark, scratch_folder(spark)))
+    return changes.store_change_sets(fleet.raw_vehicles, fleet.extracts, Table(spark, scratch_folder(spark)))
 
 
 def _follow_up(spark: SparkSession, data_dir: str, *, inclusive: bool) -> DataFrame:

@@ -3,7 +3,6 @@
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict
 from datetime import UTC, datetime
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wagenpark.ingest.landing import as_text_table
-from wagenpark.parallel import run_together
+from wagenpark.parallel import for_each
 from wagenpark.sources.schemas import DATASETS, SCHEMAS
 from wagenpark.sources.tables import empty_table, small_table, table_path
 from wagenpark.storage.files import Journal
@@ -82,7 +81,7 @@ class RawZone:
             found, declared = self.spark.read.parquet(path).schema, StructType.fromDDL(SCHEMAS[f"raw_{dataset}"])
             self.tables[dataset].attach(Part(path, column_types(found) | column_types(declared)))
 
-        run_together(self.spark, [partial(adopt_table, dataset) for dataset in datasets])
+        for_each(self.spark, adopt_table, datasets)
         return self
 
     def stage(self, dataset: str, records: DataFrame, extracted_at: datetime) -> StagedRows | None:

@@ -3,7 +3,8 @@ WITH texts AS (
     SELECT field, trim(fields ->> field, ' ' || chr(160)) AS compact, left(fields ->> (field || '_dt'), 10) AS dashed
     FROM (
         SELECT fields, unnest([
-            'datum_eerste_toelating', 'datum_eerste_tenaamstelling_in_nederland', 'datum_tenaamstelling', 'vervaldatum_apk'
+            'datum_eerste_toelating', 'datum_eerste_tenaamstelling_in_nederland',
+            'datum_tenaamstelling', 'vervaldatum_apk'
         ]) AS field
         FROM readable_records WHERE dataset = 'vehicles'
     )

@@ -9,7 +9,8 @@ WITH steps AS (
 ), compared AS (
     SELECT extracted_at, previous_at, kenteken, earlier, later,
         list_filter(json_keys(later),
-            lambda c: c NOT IN ('row_id', '_extracted_at') AND (earlier ->> c) IS DISTINCT FROM (later ->> c)) AS differing
+            lambda c: c NOT IN ('row_id', '_extracted_at') AND (earlier ->> c) IS DISTINCT FROM (later ->> c)
+        ) AS differing
     FROM (SELECT steps.*, kenteken, content AS earlier FROM steps JOIN contents ON stamp = previous_at)
     FULL JOIN (SELECT steps.*, kenteken, content AS later FROM steps JOIN contents ON stamp = extracted_at)
         USING (extracted_at, previous_at, kenteken)

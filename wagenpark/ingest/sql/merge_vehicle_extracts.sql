@@ -1 +1,3 @@
-SELECT DISTINCT ON (kenteken) * FROM raw_vehicles WHERE kenteken IS NOT NULL ORDER BY kenteken, _extracted_at DESC, row_id DESC
+SELECT DISTINCT ON (kenteken) * FROM raw_vehicles
+WHERE kenteken IS NOT NULL
+ORDER BY kenteken, _extracted_at DESC, row_id DESC

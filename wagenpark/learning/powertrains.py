@@ -91,5 +91,11 @@ def predict_unknown_powertrain(vehicles: DataFrame, store: ModelStore) -> DataFr
     return predictions
 
 
+def apply_stored_powertrains(vehicles: DataFrame, store: ModelStore) -> DataFrame:
+    """Predict the class of the vehicles without one from the latest stored fit."""
+    unknown = vehicles.where(F.col("powertrain_class") == UNKNOWN)
+    return PowertrainModel.load(store).predict(unknown.select("licence_plate", powertrain_tokens())).drop("tokens")
+
+
 def _with_features(inputs: DataFrame) -> DataFrame:
     return HashingTF(inputCol="tokens", outputCol="features", numFeatures=_TOKEN_SLOTS, binary=True).transform(inputs)

@@ -98,6 +98,12 @@ def estimate_missing_prices(vehicles: DataFrame, store: ModelStore) -> DataFrame
     return estimates
 
 
+def apply_stored_prices(vehicles: DataFrame, store: ModelStore) -> DataFrame:
+    """Estimate the prices of the vehicles without one from the latest stored fit."""
+    unpriced = vehicles.where("(catalogue_price_eur > 0) IS NOT TRUE")
+    return PriceModel.load(store).estimate(unpriced.select("licence_plate", *price_inputs()))
+
+
 def _with_features(inputs: DataFrame) -> DataFrame:
     """Assemble the inputs. A missing measure counts as an ordinary one, beside a flag that says so."""
     flags = {f"no_{name}": F.isnull(name) for name in _MEASURES}

@@ -74,10 +74,19 @@ def fit_segments(measured: DataFrame, count: int = SEGMENT_COUNT, seed: int = 1)
 
 def vehicle_segments(vehicles: DataFrame, store: ModelStore) -> DataFrame:
     """Fit and store the segments, and give the segment of each vehicle with a weight, a power and a price."""
-    sized = vehicles.where("kerb_weight_kg > 0 AND net_max_power_kw > 0 AND catalogue_price_eur > 0")
-    measured = materialize(sized.select("licence_plate", "powertrain_class", *SIZE_COLUMNS))
+    measured = materialize(_measured(vehicles))
     model = fit_segments(measured)
     if model is not None:
         model.save(store)
     segment = F.lit(None).cast("int") if model is None else model.segment()
-    return measured.select("licence_plate", "powertrain_class", segment.alias("segment"))
+    return measured.withColumn("segment", segment).drop(*SIZE_COLUMNS)
+
+
+def apply_stored_segments(vehicles: DataFrame, store: ModelStore) -> DataFrame:
+    """Place vehicles in the segments of the latest stored fit, so that their numbers keep their meaning."""
+    return _measured(vehicles).withColumn("segment", SegmentModel.load(store).segment()).drop(*SIZE_COLUMNS)
+
+
+def _measured(vehicles: DataFrame) -> DataFrame:
+    sized = vehicles.where("kerb_weight_kg > 0 AND net_max_power_kw > 0 AND catalogue_price_eur > 0")
+    return sized.select("licence_plate", "powertrain_class", *SIZE_COLUMNS)

@@ -7,13 +7,15 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wagenpark.storage.table import Notes, Table
+
 
 class Extract(NamedTuple):
     """An extract that landed rows. A full one holds every vehicle in scope, any other only an increment."""
 
     extracted_at: datetime
     row_count: int
-    is_full: bool
+    is_full: bool = False
 
 
 def landed_extracts(raw: DataFrame, extract_runs: DataFrame | None = None) -> list[Extract]:
@@ -28,3 +30,23 @@ def landed_extracts(raw: DataFrame, extract_runs: DataFrame | None = None) -> li
 def full_extract_times(extracts: Iterable[Extract]) -> list[datetime]:
     """Give the times of the full extracts."""
     return [extract.extracted_at for extract in extracts if extract.is_full]
+
+
+def rows_of_extracts(raw: DataFrame, extracts: Iterable[Extract]) -> DataFrame:
+    """Keep the rows of some extracts. The filter reaches the scan, which can skip the files of all others."""
+    return raw.where(F.col("_extracted_at").isin([extract.extracted_at for extract in extracts]))
+
+
+def as_applied(extracts: Iterable[Extract]) -> Notes:
+    """Give the notes with which a table records the extracts that it reflects."""
+    return {"extracts": [[at.isoformat(), row_count, is_full] for at, row_count, is_full in sorted(extracts)]}
+
+
+def applied_extracts(table: Table) -> list[Extract]:
+    """List the extracts that a table reflects, oldest first and as large as they were then."""
+    return [Extract(datetime.fromisoformat(at), *details) for at, *details in table.notes().get("extracts", ())]
+
+
+def unapplied(extracts: Iterable[Extract], table: Table) -> list[Extract]:
+    """List the extracts that are new to a table, or that have gained late pages since it took them, oldest first."""
+    return sorted(set(extracts) - set(applied_extracts(table)))

@@ -7,7 +7,8 @@ WITH absences AS (
     WHERE is_full AND extracted_at IN (SELECT _extracted_at FROM raw_vehicles)
     EXCEPT SELECT licence_plate, _extracted_at FROM vehicles_per_extract
 ), steps AS (
-    SELECT *, to_json(row(current_registration_date, apk_expiry_date, insured_indicator, export_indicator))::VARCHAR AS state
+    SELECT *,
+        to_json(row(current_registration_date, apk_expiry_date, insured_indicator, export_indicator))::VARCHAR AS state
     FROM vehicles_per_extract
     UNION ALL BY NAME
     SELECT * FROM absences

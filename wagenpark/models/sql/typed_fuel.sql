@@ -2,8 +2,8 @@
 WITH checked AS (
     SELECT row_id, kenteken, _extracted_at,
         nullif(trim(COLUMNS('omschrijving|niveau|klasse'), ' ' || chr(160)), ''),
-        try_cast(regexp_extract(COLUMNS('volgnummer|co2|actieradius'), '^\s*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)\s*$', 1)
-            AS INT),
+        try_cast(regexp_extract(COLUMNS('volgnummer|co2|actieradius'),
+            '^\s*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)\s*$', 1) AS INT),
         try_cast(regexp_extract(COLUMNS('vermogen|snelheid'), '^\s*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)\s*$', 1)
             AS DECIMAL(10, 2))
     FROM raw_fuel

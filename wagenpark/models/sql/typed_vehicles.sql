@@ -5,7 +5,8 @@ WITH checked AS (
         CASE WHEN regexp_full_match(trim(COLUMNS('datum'), ' ' || chr(160)), '[0-9]{8}')
                 AND trim(COLUMNS('datum'), ' ' || chr(160)) >= '0001'
             THEN try_strptime(trim(COLUMNS('datum'), ' ' || chr(160)), '%Y%m%d')::DATE END,
-        regexp_extract(COLUMNS('prijs|massa|zitplaatsen|cilinder'), '^\s*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)\s*$', 1)
+        regexp_extract(COLUMNS('prijs|massa|zitplaatsen|cilinder'),
+            '^\s*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)\s*$', 1)
     FROM raw_vehicles
 )
 SELECT row_id, kenteken AS licence_plate, voertuigsoort AS vehicle_type, upper(merk) AS brand,

@@ -26,6 +26,7 @@ IMPORT_LAG_DAYS = 60
 # The register's yes and no, as staging spells them.
 YES, NO = "JA", "NEE"
 
+# The columns of the two published tables, in their order.
 ENRICHED_COLUMNS = (
     "licence_plate",
     "vehicle_type",

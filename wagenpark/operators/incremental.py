@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +14,9 @@ from wagenpark.storage.table import KeyFilter, Table
 
 def high_water_mark(table: Table, column: str) -> Any:
     """Give the greatest stored value of a column that no upsert lowers; `None` if there is none, or no table yet."""
-    return table.read_with_replaced().agg(F.max(column)).collect()[0][0] if table.exists() else None
+    mark = table.read_with_replaced().agg(F.max(column)).collect()[0][0] if table.exists() else None
+    # Spark hands over instants in local time, which is ambiguous in the hour when clocks go back.
+    return mark.astimezone(UTC) if isinstance(mark, datetime) else mark
 
 
 def above(value: Column, mark: Any, inclusive: bool = False) -> Column:

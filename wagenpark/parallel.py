@@ -1,8 +1,9 @@
 """Submitting independent Spark jobs side by side, so that the last tasks of one leave no executor idle."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -25,3 +26,8 @@ def run_together[T](spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> lis
     with job_pool(spark) as submit:
         running = [submit(job) for job in jobs]
     return [job.result() for job in running]
+
+
+def for_each[K, T](spark: SparkSession, job: Callable[[K], T], names: Collection[K]) -> dict[K, T]:
+    """Run the same job for a few tables or datasets at once, and give its results by name."""
+    return dict(zip(names, run_together(spark, [partial(job, name) for name in names]), strict=True))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from wagenpark.models import marts, powertrain, staging, vehicles
 from wagenpark.operators.checks import ERROR, PASS, worst_status
 from wagenpark.operators.joins import upserted
-from wagenpark.parallel import job_pool, run_together
+from wagenpark.parallel import for_each, job_pool
 from wagenpark.plans.fact import FACT_KEY, newer_than_stored, upsert_newer
 from wagenpark.plans.warehouse import LAYERS, Warehouse
 from wagenpark.quality.suite import CheckResult, check_model, results_table
@@ -94,7 +94,7 @@ class Build:
             "build_tests": results_table(spark, results),
             "build_status": small_table(spark, _STATUS_SCHEMA, self.statuses.values()),
         }
-        run_together(spark, [partial(self._warehouse.publish, name, rows) for name, rows in reports.items()])
+        for_each(spark, lambda name: self._warehouse.publish(name, reports[name]), reports)
         return self
 
     def model(self, name: str) -> DataFrame:

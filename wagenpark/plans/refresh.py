@@ -19,6 +19,7 @@ from wagenpark.plans.fact import refresh_fact
 from wagenpark.plans.snapshot import advance_snapshot
 from wagenpark.plans.warehouse import Warehouse
 from wagenpark.quality.freshness import source_freshness
+from wagenpark.settings import FIRST_YEAR
 from wagenpark.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -54,9 +55,20 @@ def take_over(data_dir: str, warehouse: Warehouse, as_of: date) -> None:
     run_together(warehouse.spark, [load for table, load in first_loads if not table.exists()])
 
 
-def run_refresh(records: DataFrame, warehouse: Warehouse, run_at: datetime, *, full: bool = False) -> Refresh:
+def run_refresh(
+    records: DataFrame,
+    warehouse: Warehouse,
+    run_at: datetime,
+    min_admission_year: int = FIRST_YEAR,
+    *,
+    full: bool = False,
+    inclusive: bool = False,
+) -> Refresh:
     """Land the feed's new records at `run_at`, or with `full` all of them, and bring every table up to date."""
-    extract = (run_full_extract if full else run_extract)(records, warehouse.raw, run_at)
+    if full:
+        extract = run_full_extract(records, warehouse.raw, run_at, min_admission_year)
+    else:
+        extract = run_extract(records, warehouse.raw, run_at, min_admission_year, inclusive=inclusive)
     log.info("extract from watermark %s landed %s", extract.watermark, extract.landed)
     raw = warehouse.raw.read_all()
 

@@ -1,14 +1,19 @@
 """Advancing the stored vehicle history by the extracts that it has not seen yet."""
 
-from collections.abc import Iterable
 from contextlib import nullcontext
-from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from wagenpark.models.extracts import Extract, full_extract_times, landed_extracts
+from wagenpark.models.extracts import (
+    Extract,
+    applied_extracts,
+    as_applied,
+    full_extract_times,
+    landed_extracts,
+    rows_of_extracts,
+    unapplied,
+)
 from wagenpark.models.history import VEHICLE_STATE, state_observations, vehicle_history, with_version_id
 from wagenpark.models.staging import staged
 from wagenpark.operators.checks import enforce
@@ -31,22 +36,20 @@ def advance_snapshot(raw_vehicles: DataFrame, extract_runs: DataFrame, history:
     """
     extracts = landed_extracts(raw_vehicles, extract_runs)
     if not history.exists():
-        versions = vehicle_history(raw_vehicles, full_extract_times(extracts))
-        history.replace(versions, {"applied": _ledger(extracts)}, _audit)
+        history.replace(vehicle_history(raw_vehicles, full_extract_times(extracts)), as_applied(extracts), _audit)
         return extracts
-
-    applied = history.notes()["applied"]
-    unseen = [at for at, entry in _ledger(extracts).items() if applied.get(at) != entry]
-    if not unseen:
+    if not (unseen := unapplied(extracts, history)):
         return []
-    start = datetime.fromisoformat(unseen[0])
+
+    start, applied = unseen[0].extracted_at, applied_extracts(history)
     pending = [extract for extract in extracts if extract.extracted_at >= start]
-    redone = {at for at in applied if datetime.fromisoformat(at) >= start}
-    if missing := redone - _ledger(pending).keys():
-        raise ValueError(f"replaying from {start} needs the raw rows of the extracts {sorted(missing)}")
+    settled = [extract for extract in applied if extract.extracted_at < start]
+    redone = {extract.extracted_at for extract in applied if extract.extracted_at >= start}
+    if missing := redone - {extract.extracted_at for extract in pending}:
+        raise ValueError(f"replaying from {start} needs the raw rows of the extract of {min(missing)}")
 
-    rows, full_extracts = raw_vehicles.where(F.col("_extracted_at") >= start), full_extract_times(pending)
-    notes = {"applied": applied | _ledger(pending)}
+    rows, full_extracts = rows_of_extracts(raw_vehicles, pending), full_extract_times(pending)
+    notes = as_applied(settled + pending)
     # Increments close nothing by absence, so then only the versions of their own plates are shuffled.
     affected = nullcontext(all_keys) if full_extracts else key_filter(rows, staged("licence_plate"))
     with affected as of_plates:
@@ -57,7 +60,3 @@ def advance_snapshot(raw_vehicles: DataFrame, extract_runs: DataFrame, history:
         else:
             history.upsert(changed, _VERSION_KEY, notes, _audit)
     return pending
-
-
-def _ledger(extracts: Iterable[Extract]) -> dict[str, dict[str, int | bool]]:
-    return {e.extracted_at.isoformat(): {"row_count": e.row_count, "is_full": e.is_full} for e in extracts}

@@ -1,13 +1,13 @@
 """A gate between landing and use: an extract is published or held back as a whole, on its own rows."""
 
-from collections.abc import Iterable
-from datetime import UTC, datetime
+from datetime import UTC
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wagenpark.functions.measures import sum_or_zero
+from wagenpark.models.extracts import Extract, applied_extracts, as_applied, landed_extracts, rows_of_extracts
 from wagenpark.models.powertrain import KNOWN_FUELS
 from wagenpark.models.staging import is_dated, names_a_fuel, staged
 from wagenpark.operators.checks import ERROR, PASS, WARN
@@ -45,10 +45,10 @@ def extract_verdicts(raw_vehicles: DataFrame, raw_fuel: DataFrame) -> DataFrame:
 def run_gate(raw_vehicles: DataFrame, raw_fuel: DataFrame, target: str) -> DataFrame:
     """Route each extract to `<target>/published` or `<target>/quarantine`, and return the stored verdicts."""
     spark = raw_vehicles.sparkSession
-    verdicts = Table(spark, f"{target}/verdicts").replace(extract_verdicts(raw_vehicles, raw_fuel))
-    destinations = {"published": {}, "quarantine": {}}
+    verdicts = _updated_verdicts(raw_vehicles, raw_fuel, Table(spark, f"{target}/verdicts"))
+    destinations = {"published": set(), "quarantine": set()}
     for at, size, status in verdicts.select("_extracted_at", "landed_rows", "status").collect():
-        destinations["quarantine" if status == ERROR else "published"][at.astimezone(UTC).isoformat()] = size
+        destinations["quarantine" if status == ERROR else "published"].add(Extract(at.astimezone(UTC), size))
     run_together(
         spark,
         [
@@ -60,17 +60,28 @@ def run_gate(raw_vehicles: DataFrame, raw_fuel: DataFrame, target: str) -> DataF
     return verdicts
 
 
-def _hold_extracts(table: Table, raw: DataFrame, extracts: dict[str, int]) -> None:
-    """Make a table hold exactly the given extracts, each given by its time and size.
+def _updated_verdicts(raw_vehicles: DataFrame, raw_fuel: DataFrame, verdicts: Table) -> DataFrame:
+    """Store a verdict per extract. One that was given before stands, unless late pages have changed its extract."""
+    if not verdicts.exists():
+        return verdicts.replace(extract_verdicts(raw_vehicles, raw_fuel))
+    stored = verdicts.read()
+    tested = {Extract(at.astimezone(UTC), size) for at, size in stored.select("_extracted_at", "landed_rows").collect()}
+    landed = landed_extracts(raw_vehicles.select("_extracted_at").union(raw_fuel.select("_extracted_at")))
+    if not (pending := set(landed) - tested):
+        return stored
+    fresh = extract_verdicts(rows_of_extracts(raw_vehicles, pending), rows_of_extracts(raw_fuel, pending))
+    verdicts.upsert(fresh, ["_extracted_at"])
+    return verdicts.read()
 
-    Usually that only appends the new ones. The table is rewritten if late pages changed one that it holds.
-    """
 
-    def rows_of(times: Iterable[str]) -> DataFrame:
-        return raw.where(F.col("_extracted_at").isin(*map(datetime.fromisoformat, sorted(times))))
+def _hold_extracts(table: Table, raw: DataFrame, extracts: set[Extract]) -> None:
+    """Make a table hold exactly the given extracts.
 
-    held = table.notes().get("extracts", {})
-    if held.items() < extracts.items():
-        table.append(rows_of(extracts.keys() - held.keys()), {"extracts": extracts})
+    Usually that only adds the new ones. The table is rewritten if late pages changed one that it holds.
+    """
+    held = set(applied_extracts(table))
+    if held < extracts:
+        table.attach(table.stage(rows_of_extracts(raw, extracts - held)), as_applied(extracts))
     elif held != extracts:
-        table.replace(rows_of(extracts), {"extracts": extracts})
+        kept, new = rows_of_extracts(table.read(), held & extracts), rows_of_extracts(raw, extracts - held)
+        table.replace(kept.unionByName(new, allowMissingColumns=True), as_applied(extracts))

@@ -1,48 +1,25 @@
 """Named queries that test and profile a data folder. Those that run a job let it write to scratch space."""
 
-from collections.abc import Callable
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wagenpark.models import marts, vehicles
+from wagenpark.models import marts
 from wagenpark.models.fleet import Fleet
 from wagenpark.models.history import VEHICLE_STATE
 from wagenpark.operators.checks import verified
-from wagenpark.parallel import job_pool
 from wagenpark.quality import freshness, gate, landed, profiles, suite
 from wagenpark.settings import REPORTING_TIME
 from wagenpark.sources.schemas import DATASETS
 from wagenpark.sources.tables import read_raw_tables, read_table
-from wagenpark.storage.scratch import materialize, scratch_folder
+from wagenpark.storage.scratch import scratch_folder
 from wagenpark.storage.table import Table
 
 
 def data_test_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute all models, run every declared test on them and report the failures by severity."""
-    fleet, target = Fleet(spark, data_dir), scratch_folder(spark)
-    failures_dir = f"{target}/failing_rows"
-
-    def check(model: str, build: Callable[[], DataFrame]) -> list[suite.CheckResult]:
-        return suite.check_model(model, build(), failures_dir)
-
-    with job_pool(spark) as submit:
-        # Four models come from the enriched vehicles, so those are computed once. The others need not wait for that.
-        enriched = submit(materialize, fleet.vehicle_enriched).result
-        models = {
-            "raw_vehicles": lambda: fleet.raw_vehicles,
-            "stage_vehicles": lambda: fleet.stage_vehicles,
-            "stage_fuel": lambda: fleet.stage_fuel,
-            "stage_body": lambda: fleet.stage_body,
-            "fuel_by_vehicle": lambda: fleet.fuel_by_vehicle,
-            "vehicle_state_snapshot": lambda: fleet.vehicle_state_snapshot,
-            "vehicle_enriched": enriched,
-            "brand_dimension": lambda: marts.brand_dimension(enriched()),
-            "registration_fact": lambda: vehicles.registration_fact(enriched(), fleet.as_of),
-            "electrification_mart": lambda: marts.electrification_mart(enriched(), fleet.as_of),
-        }
-        running = [submit(check, model, build) for model, build in models.items()]
-    results = suite.results_table(spark, (result for model in running for result in model.result()))
+    target = scratch_folder(spark)
+    results = suite.results_table(spark, suite.check_fleet(Fleet(spark, data_dir), f"{target}/failing_rows"))
     return Table(spark, f"{target}/report").replace(results).drop("row_count", "failing_rows")
 
 

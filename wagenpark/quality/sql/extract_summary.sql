@@ -4,7 +4,8 @@ WITH plates AS (
         NOT EXISTS (FROM raw_body b WHERE b.kenteken = v.kenteken AND b._extracted_at <= v._extracted_at) AS no_body
     FROM (SELECT DISTINCT _extracted_at, kenteken FROM raw_vehicles WHERE kenteken IS NOT NULL) v
 ), fuelled AS (
-    SELECT _extracted_at, count(*) > 1 AS several FROM raw_fuel WHERE kenteken IS NOT NULL GROUP BY _extracted_at, kenteken
+    SELECT _extracted_at, count(*) > 1 AS several
+    FROM raw_fuel WHERE kenteken IS NOT NULL GROUP BY _extracted_at, kenteken
 ), extracts AS (
     SELECT _extracted_at AS stamp FROM raw_vehicles
     UNION SELECT _extracted_at FROM raw_fuel

@@ -7,8 +7,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wagenpark.models.marts import BRAND_TIERS, YEAR_AND_CLASS
+from wagenpark.models.fleet import Fleet
+from wagenpark.models.marts import BRAND_TIERS, YEAR_AND_CLASS, brand_dimension, electrification_mart
 from wagenpark.models.powertrain import KNOWN_FUELS, POWERTRAIN_CLASSES
+from wagenpark.models.vehicles import registration_fact
 from wagenpark.operators.checks import (
     Check,
     accepted_range,
@@ -21,8 +23,9 @@ from wagenpark.operators.checks import (
     unique,
     unique_combination,
 )
-from wagenpark.parallel import run_together
+from wagenpark.parallel import for_each, job_pool
 from wagenpark.sources.tables import small_table
+from wagenpark.storage.scratch import materialize
 from wagenpark.storage.table import Table
 
 PLAUSIBLE_YEARS = (1900, 2100)
@@ -99,13 +102,33 @@ def check_model(model: str, rows: DataFrame, failures_dir: str | None = None) ->
         status = check.status(count)
         return CheckResult(model, check.kind, check.subject, check.severity, count, status, row_count, path)
 
-    return run_together(rows.sparkSession, [partial(result, check) for check in failures])
+    return list(for_each(rows.sparkSession, result, failures).values())
 
 
 def check_models(spark: SparkSession, models: Mapping[str, DataFrame], failures_dir: str) -> list[CheckResult]:
     """Test several models side by side, storing what fails. None is skipped because another has errors."""
-    per_model = run_together(spark, [partial(check_model, model, rows, failures_dir) for model, rows in models.items()])
-    return [result for results in per_model for result in results]
+    per_model = for_each(spark, lambda model: check_model(model, models[model], failures_dir), models)
+    return [result for results in per_model.values() for result in results]
+
+
+def check_fleet(fleet: Fleet, failures_dir: str) -> list[CheckResult]:
+    """Run every declared test on the models of a data folder, without a stored warehouse."""
+    # These four come from the enriched vehicles, which are computed once. The others need not wait for that.
+    from_enriched = {
+        "vehicle_enriched": lambda rows: rows,
+        "brand_dimension": brand_dimension,
+        "registration_fact": partial(registration_fact, as_of=fleet.as_of),
+        "electrification_mart": partial(electrification_mart, as_of=fleet.as_of),
+    }
+
+    def check(model: str) -> list[CheckResult]:
+        rows = from_enriched[model](enriched.result()) if model in from_enriched else getattr(fleet, model)
+        return check_model(model, rows, failures_dir)
+
+    with job_pool(fleet.spark) as submit:
+        enriched = submit(materialize, fleet.vehicle_enriched)
+        running = [submit(check, model) for model in MODEL_CHECKS]
+    return [result for model in running for result in model.result()]
 
 
 def results_table(spark: SparkSession, results: Iterable[CheckResult]) -> DataFrame:

@@ -35,12 +35,11 @@ def read_raw_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Read the files of a table as they arrive, with its declared schema."""
-    path = table_path(data_dir, name)
-    if Location(spark, path).is_file():
-        # A file stream watches a folder or a pattern, so a single file is given as a pattern of one.
-        path = table_path(data_dir, f"{{{name}}}")
-    rows = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
-    return _spread_for_parsing(rows, data_dir, name)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    if not Location(spark, table_path(data_dir, name)).is_file():
+        return reader.parquet(table_path(data_dir, name))
+    # A file stream watches a folder or a pattern, so a single file is given as a pattern of one.
+    return _spread_for_parsing(reader.parquet(table_path(data_dir, f"{{{name}}}")), data_dir, name)
 
 
 def small_table(spark: SparkSession, schema: str, rows: Iterable[Sequence] = ()) -> DataFrame:

@@ -127,11 +127,11 @@ class Table:
         version, stored = self._load()
         self._commit(self._compacted(self._keyed(stored, []).including(self._staged(rows))), notes, version)
 
-    def attach(self, part: Part) -> None:
+    def attach(self, part: Part, notes: Notes | None = None) -> None:
         """Append a part, or Parquet files elsewhere, without ever merging them. Attaching it again does nothing."""
         version, stored = self._load()
         if part.path not in stored.parts:
-            self._commit(self._keyed(stored, []).including(part), None, version)
+            self._commit(self._keyed(stored, []).including(part), notes, version)
 
     def upsert(
         self, rows: DataFrame | Part, key: Sequence[str], notes: Notes | None = None, audit: Audit | None = None
@@ -150,6 +150,11 @@ class Table:
         if annotated != stored:
             self._commit(annotated, None, version)
 
+    def annotate(self, notes: Notes) -> None:
+        """Commit notes without changing any rows."""
+        version, stored = self._load()
+        self._commit(stored, notes, version)
+
     def unused_parts(self) -> list[str]:
         """List the folders of superseded and abandoned writes, for a retention policy to deal with."""
         used = set(self._load()[1].parts)

@@ -28,7 +28,10 @@ class Batch:
 
     def is_new_to(self, table: Table) -> bool:
         """Tell whether the batch still has to be written to a table."""
-        return table.notes().get("batch", -1) < self.number
+        applied = table.notes().get("batch", -1)
+        if applied > self.number:
+            raise RuntimeError(f"{table.path} is ahead of its stream, whose checkpoint must have been lost")
+        return applied < self.number
 
 
 def start_batches(
