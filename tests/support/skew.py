@@ -10,9 +10,11 @@ from pathlib import Path
 import pyarrow.parquet as pq
 
 from tests.support.compare import run_sql
+from tests.support.resumed import RESUMED_JOBS
 from wagenpark.catalog import named_queries
 from wagenpark.session import session_builder
 
+QUERIES = named_queries() | RESUMED_JOBS
 PARTITIONS = 12
 
 # With these settings a little data is planned as a lot would be: nothing is broadcast or merged for being small.
@@ -68,15 +70,15 @@ def write_hot_tables(data_dir, folder):
 
 
 def observe_queries(names, data_dir, log_dir, settings):
-    """Run named queries in a session of their own, for which this needs a process of its own, and give their work."""
+    """Run some `QUERIES` in a session of their own, which takes a process of its own, and give their work."""
     logging = {"enabled": True, "dir": log_dir, "compress": False, "rolling.enabled": False}
     settings = settings | AS_IF_LARGE | {f"spark.eventLog.{name}": value for name, value in logging.items()}
-    spark, queries = session_builder("wagenpark-skew").config(map=settings).getOrCreate(), named_queries()
+    spark = session_builder("wagenpark-skew").config(map=settings).getOrCreate()
     spark.sparkContext.setLogLevel("OFF")
 
     def run(name):
         spark.sparkContext.setLocalProperty("query", name)
-        queries[name](spark, data_dir).write.format("noop").mode("append").save()
+        QUERIES[name](spark, data_dir).write.format("noop").mode("append").save()
 
     with spark, ThreadPoolExecutor(4) as pool:
         list(pool.map(run, names))

@@ -35,6 +35,10 @@ def test_a_refresh_builds_a_warehouse_that_the_checks_accept_until_it_is_stale(s
     mart = Warehouse(spark, f"{tmp_path}/out").table("electrification_mart").read()
     assert rows_of(mart, "powertrain_class", "share_of_year_pct") == [("BEV", 50.0), ("Unknown", 50.0)]
 
+    for as_of, years in (("2019-12-31", []), ("2020-01-01", [(2020,)])):
+        assert run(f"query bev_share_by_year --source {{out}} --as-of {as_of} --target {tmp_path}/series") == 0
+        assert rows_of(Table(spark, f"{tmp_path}/series").read(), "registration_year") == years
+
     assert run("check --target {out}") == 0
     assert Warehouse(spark, f"{tmp_path}/out").table("test_report").read().count() == 36
     assert run("check-shares --table {out}/marts/electrification_mart") == 0

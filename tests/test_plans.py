@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_matches_sql, rows_of
+from tests.support.resumed import until
 from tests.support.rows import body, car_record, day, frame, fuel, record, vehicle, write_tables
-from wagenpark.catalog import expected_sql
+from wagenpark.catalog import expected_sql, named_queries
+from wagenpark.folders import open_fleet
 from wagenpark.models.fleet import Fleet
 from wagenpark.plans.build import Build
 from wagenpark.plans.fact import refresh_fact, upsert_newer
@@ -37,10 +39,6 @@ def clean_dir(spark, tmp_path):
     )
 
 
-def until(rows, last_day):
-    return rows.where(F.col("_extracted_at") <= day(last_day))
-
-
 def stored_in_order(table):
     return table.orderBy("_metadata.file_name", "_metadata.row_index").collect()
 
@@ -124,6 +122,22 @@ def test_a_model_that_an_error_held_back_can_still_be_computed(spark, clean_dir,
     assert rows_of(mart, "powertrain_class", "vehicles") == [("Hybrid / PHEV", 1), ("ICE", 2)]
 
 
+def test_reports_on_a_warehouse_read_its_stored_models_and_agree_with_the_raw_tables(spark, awkward_dir, warehouse):
+    warehouse.raw.adopt(awkward_dir)
+    unbuilt = named_queries()["import_profile"](spark, warehouse.root)
+    assert_matches_sql(unbuilt, expected_sql("import_profile"), awkward_dir)
+
+    take_over(awkward_dir, warehouse, AS_OF)
+    long_ago = Fleet(spark, awkward_dir, date(2020, 1, 1))
+    for name in ("fuel_by_vehicle", "vehicle_enriched"):
+        warehouse.publish(name, getattr(long_ago, name))
+    for name in ("inspection_expiry_by_age", "monthly_fleet_stock", "register_exit_rates"):
+        report = named_queries()[name](spark, warehouse.root)
+        assert all(warehouse.root in file for file in report.inputFiles())
+        assert_matches_sql(report, expected_sql(name), awkward_dir)
+    assert open_fleet(spark, warehouse.root).extracts == long_ago.extracts
+
+
 def test_the_marts_are_stored_in_reading_order(spark, small_dir, warehouse):
     fleet = Fleet(spark, small_dir)
     sizes = [row.total_vehicles for row in stored_in_order(warehouse.publish("brand_dimension", fleet.brand_dimension))]

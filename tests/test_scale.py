@@ -8,15 +8,14 @@ import pytest
 
 from tests.conftest import LOCAL_SETTINGS
 from tests.support.compare import rows_of
-from tests.support.skew import observe_queries, write_hot_tables
-from wagenpark.catalog import named_queries
+from tests.support.skew import QUERIES, observe_queries, write_hot_tables
 from wagenpark.models.fleet import Fleet
 from wagenpark.operators.incremental import key_filter
 from wagenpark.sources import tables
 from wagenpark.sources.records import read_vehicle_records
 from wagenpark.storage.table import Table
 
-NAMES = sorted(named_queries())
+NAMES = sorted(QUERIES)
 
 # A task that is sent a whole hot key reads a third of its stage's rows. Stages of a few summary rows do not count.
 MAX_TASK_SHARE = 0.3
@@ -62,7 +61,7 @@ def test_the_joins_of_the_enriched_vehicles_reuse_the_shuffles_of_staging(spark,
 
 
 def test_a_report_reads_only_the_tables_and_columns_that_it_needs(spark, small_dir, capsys):
-    plan = plan_of(named_queries()["bev_share_by_year"](spark, small_dir), capsys)
+    plan = plan_of(QUERIES["bev_share_by_year"](spark, small_dir), capsys)
     assert [re.findall(r"(\w+):", columns) for columns in re.findall(r"ReadSchema: struct<(.*)>", plan)] == [
         ["row_id", "kenteken", "datum_eerste_tenaamstelling_in_nederland", "_extracted_at"],
         ["row_id", "kenteken", "brandstof_volgnummer", "brandstof_omschrijving", "_extracted_at"],

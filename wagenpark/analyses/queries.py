@@ -1,11 +1,14 @@
-"""Named queries that compute a report straight from the raw tables of a data folder."""
+"""Named queries that compute a report from a data folder or a warehouse."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wagenpark.analyses import adoption, brands, composition, national, sampling, sketches
+from wagenpark.folders import open_fleet
 from wagenpark.models import marts
 from wagenpark.models.extracts import landed_extracts
-from wagenpark.models.fleet import Fleet
+from wagenpark.settings import REPORTING_DATE
 from wagenpark.sources.tables import read_table
 from wagenpark.storage.scratch import scratch_folder
 from wagenpark.storage.table import Table
@@ -13,124 +16,124 @@ from wagenpark.storage.table import Table
 STOCK_MONTHS = 6
 
 
-def bev_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def bev_share_by_year(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """The headline series: the battery-electric share of first registrations per year, and its change."""
-    fleet = Fleet(spark, data_dir)
+    fleet = open_fleet(spark, data_dir, as_of)
     return adoption.bev_share_by_year(marts.yearly_shares(fleet.classified, fleet.as_of))
 
 
-def scope_matched_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+def scope_matched_shares(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """The yearly powertrain shares with and without used imports."""
-    return adoption.scope_matched_shares(Fleet(spark, data_dir).reported)
+    return adoption.scope_matched_shares(open_fleet(spark, data_dir, as_of).reported)
 
 
-def monthly_bev_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_bev_trend(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """Monthly first registrations, the trailing twelve-month battery-electric share and a running total."""
-    fleet = Fleet(spark, data_dir)
+    fleet = open_fleet(spark, data_dir, as_of)
     return adoption.monthly_bev_trend(fleet.registrations, fleet.as_of)
 
 
-def bev_share_by_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+def bev_share_by_extract(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """The headline share as it was known after each extract, which shows how later data restated it."""
-    fleet = Fleet(spark, data_dir)
+    fleet = open_fleet(spark, data_dir, as_of)
     times = [extract.extracted_at for extract in landed_extracts(fleet.raw_vehicles)]
     return adoption.bev_share_by_extract(fleet.raw_vehicles, fleet.raw_fuel, times, fleet.as_of)
 
 
-def national_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def national_validation(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """The headline share against published national figures: raw, without imports, and the remaining gap."""
     figures = read_table(spark, data_dir, "national_figures")
-    return national.national_validation(Fleet(spark, data_dir).reported, figures)
+    return national.national_validation(open_fleet(spark, data_dir, as_of).reported, figures)
 
 
-def national_trend_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+def national_trend_agreement(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """How closely the raw and the scope-matched share follow the shape of the published trend."""
-    return national.trend_agreement(national_validation(spark, data_dir))
+    return national.trend_agreement(national_validation(spark, data_dir, as_of))
 
 
-def national_gap_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def national_gap_attribution(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """The gap to the published share, split into register exits, capped extraction and a remainder."""
-    fleet, figures = Fleet(spark, data_dir), read_table(spark, data_dir, "national_figures")
+    fleet, figures = open_fleet(spark, data_dir, as_of), read_table(spark, data_dir, "national_figures")
     return national.gap_attribution(fleet.reported, fleet.raw_vehicles, fleet.extracts, figures)
 
 
-def register_exit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def register_exit_rates(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """Whether powertrains leave the register at different rates, and how that shifts each year's shares."""
-    fleet = Fleet(spark, data_dir)
+    fleet = open_fleet(spark, data_dir, as_of)
     return national.register_exit_rates(fleet.reported, fleet.extracts)
 
 
-def emission_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def emission_trend(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """The yearly CO2 trend per powertrain, under both the combined and the weighted figure."""
-    return composition.emission_trend(Fleet(spark, data_dir).reported)
+    return composition.emission_trend(open_fleet(spark, data_dir, as_of).reported)
 
 
 def import_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Imported against domestic vehicles: powertrain mix, delay before registration and emissions."""
-    return composition.import_profile(Fleet(spark, data_dir).classified)
+    return composition.import_profile(open_fleet(spark, data_dir).classified)
 
 
-def inspection_expiry_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
+def inspection_expiry_by_age(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """The rate of expired inspections by vehicle age and powertrain."""
-    return composition.inspection_expiry_by_age(Fleet(spark, data_dir).registrations)
+    return composition.inspection_expiry_by_age(open_fleet(spark, data_dir, as_of).registrations)
 
 
-def monthly_fleet_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_fleet_stock(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """The fleet at the start of each of the last months, with its uninsured, exported and overdue vehicles."""
-    fleet = Fleet(spark, data_dir)
+    fleet = open_fleet(spark, data_dir, as_of)
     starts = composition.month_starts(fleet.as_of, STOCK_MONTHS)
     return composition.monthly_fleet_stock(fleet.vehicle_state_snapshot, fleet.fuel_by_vehicle, starts)
 
 
-def tier_electrification(spark: SparkSession, data_dir: str) -> DataFrame:
+def tier_electrification(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """Battery-electric adoption and pricing by brand tier and year."""
-    fleet = Fleet(spark, data_dir)
+    fleet = open_fleet(spark, data_dir, as_of)
     return brands.tier_electrification(fleet.classified, fleet.as_of)
 
 
 def top_models_per_brand(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three most registered models of each brand."""
-    return brands.top_models_per_brand(Fleet(spark, data_dir).registrations)
+    return brands.top_models_per_brand(open_fleet(spark, data_dir).registrations)
 
 
 def brand_spelling_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Misspelt brands grouped under their most common spelling."""
-    return brands.spelling_clusters(Fleet(spark, data_dir).stage_vehicles)
+    return brands.spelling_clusters(open_fleet(spark, data_dir).stage_vehicles)
 
 
 def yearly_volume_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each registration year's count against the typical year and its neighbours."""
-    return sampling.yearly_volume_balance(Fleet(spark, data_dir).stage_vehicles)
+    return sampling.yearly_volume_balance(open_fleet(spark, data_dir).stage_vehicles)
 
 
 def stratified_year_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable sample of a tenth of each registration year, with weights."""
-    return sampling.stratified_year_sample(Fleet(spark, data_dir).stage_vehicles)
+    return sampling.stratified_year_sample(open_fleet(spark, data_dir).stage_vehicles)
 
 
-def capped_extract_reweighting(spark: SparkSession, data_dir: str) -> DataFrame:
+def capped_extract_reweighting(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """Weights that bring the uneven first extract in line with the fleet's year and brand totals."""
-    fleet = Fleet(spark, data_dir)
+    fleet = open_fleet(spark, data_dir, as_of)
     return sampling.capped_extract_reweighting(fleet.stage_vehicles, fleet.raw_vehicles, fleet.as_of)
 
 
 def approx_brand_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cheap brand statistics: estimated model counts and median prices."""
-    return sketches.approx_brand_dimension(Fleet(spark, data_dir).stage_vehicles)
+    return sketches.approx_brand_dimension(open_fleet(spark, data_dir).stage_vehicles)
 
 
-def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_price_quantiles(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """The estimated price distribution per registration year and powertrain."""
-    return sketches.approx_price_quantiles(Fleet(spark, data_dir).reported)
+    return sketches.approx_price_quantiles(open_fleet(spark, data_dir, as_of).reported)
 
 
 def approx_distinct_plates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated distinct plates of each extract and of all so far, from a stored sketch per extract."""
     stored = Table(spark, scratch_folder(spark))
-    sketches.update_plate_sketches(read_table(spark, data_dir, "raw_vehicles"), stored)
+    sketches.update_plate_sketches(open_fleet(spark, data_dir).raw_vehicles, stored)
     return sketches.distinct_plate_trend(stored.read())
 
 
 def approx_frequent_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most common pairs of brand and model amid a long tail of free-typed names."""
-    return sketches.approx_frequent_models(Fleet(spark, data_dir).stage_vehicles)
+    return sketches.approx_frequent_models(open_fleet(spark, data_dir).stage_vehicles)

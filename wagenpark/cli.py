@@ -13,6 +13,7 @@ from wagenpark.ingest.capped import DEFAULT_PAGE_SIZE
 from wagenpark.operators.checks import DataTestError
 from wagenpark.session import session_builder
 from wagenpark.settings import FIRST_YEAR
+from wagenpark.sources.tables import FILES_PER_BATCH
 from wagenpark.streaming.jobs import STREAMS
 
 log = logging.getLogger("wagenpark")
@@ -37,7 +38,7 @@ def _arguments(now: datetime) -> dict[str, dict[str, Any]]:
         "target": {"help": "the warehouse, or the folder that the job writes to"},
         "table": {"help": "folder of a stored table"},
         "at": {"type": instant, "default": now, "help": "time of the run (default: now)"},
-        "as_of": {"type": date.fromisoformat, "default": now.date(), "help": "day for ages (default: today)"},
+        "as_of": {"type": date.fromisoformat, "default": now.date(), "help": "day of the report (default: today)"},
         "min_admission_year": {"type": int, "default": FIRST_YEAR, "help": "oldest admission year to take"},
         "cap": {"type": int, "help": "number of vehicles to take"},
         "page_size": {"type": int, "default": DEFAULT_PAGE_SIZE, "help": "vehicles per page"},
@@ -45,6 +46,7 @@ def _arguments(now: datetime) -> dict[str, dict[str, Any]]:
         "full": {"action": "store_true", "help": "extract every vehicle, so that those which left are closed"},
         "incremental": {"action": "store_true", "help": "upsert the stored fact instead of replacing it"},
         "full_refresh": {"action": "store_true", "help": "start again from all raw rows"},
+        "files_per_batch": {"type": int, "default": FILES_PER_BATCH, "help": "most input files in one micro-batch"},
         "every": {"help": "keep running at this interval, such as '5 minutes' (default: stop when caught up)"},
     }
 

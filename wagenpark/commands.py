@@ -5,12 +5,14 @@ A command raises `DataTestError` if the data breaks a test of error severity; wa
 
 from collections.abc import Iterable
 from datetime import date, datetime
+from inspect import signature
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wagenpark.analyses.sketches import distinct_plate_trend, update_plate_sketches
 from wagenpark.catalog import named_queries
+from wagenpark.folders import open_fleet
 from wagenpark.ingest import capped
 from wagenpark.ingest.changes import store_change_sets
 from wagenpark.ingest.discovery import discover_fields, store_discovery_report
@@ -184,20 +186,21 @@ def paginate(
 
 def gate(spark: SparkSession, source: str, target: str) -> None:
     """Publish the landed extracts that have at most warnings, and hold back those with errors."""
-    fleet = Fleet(spark, source)
+    fleet = open_fleet(spark, source)
     _show(run_gate(fleet.raw_vehicles, fleet.raw_fuel, target))
 
 
 def merge(spark: SparkSession, source: str, target: str) -> None:
     """Merge the new extracts of a data folder into raw tables of each plate's current rows."""
+    raw = open_fleet(spark, source).raw
     for dataset in DATASETS:
-        merged = merge_new_extracts(read_table(spark, source, f"raw_{dataset}"), dataset, target)
+        merged = merge_new_extracts(raw[f"raw_{dataset}"], dataset, target)
         print(f"{dataset}: merged {len(merged)} extracts")
 
 
 def diff(spark: SparkSession, source: str, target: str) -> None:
     """Store the vehicles added, removed and changed by each full extract that has not been compared yet."""
-    fleet = Fleet(spark, source)
+    fleet = open_fleet(spark, source)
     changes = store_change_sets(fleet.raw_vehicles, fleet.extracts, Table(spark, target))
     _show(changes.groupBy("_extracted_at", "change_type").count().orderBy("_extracted_at", "change_type"))
 
@@ -205,30 +208,33 @@ def diff(spark: SparkSession, source: str, target: str) -> None:
 def sketch(spark: SparkSession, source: str, target: str, full_refresh: bool) -> None:
     """Keep a sketch of each extract's plates, and estimate from those how many plates were ever landed."""
     sketches = Table(spark, target)
-    update_plate_sketches(read_table(spark, source, "raw_vehicles"), sketches, full_refresh=full_refresh)
+    update_plate_sketches(open_fleet(spark, source).raw_vehicles, sketches, full_refresh=full_refresh)
     _show(distinct_plate_trend(sketches.read()))
 
 
-def stream(spark: SparkSession, job: str, source: str, target: str, as_of: date, every: str | None) -> None:
+def stream(
+    spark: SparkSession, job: str, source: str, target: str, as_of: date, every: str | None, files_per_batch: int
+) -> None:
     """Run a streaming job over the files that arrive in a data folder."""
-    start_job(job, Fleet(spark, source, as_of), target, every).awaitTermination()
+    start_job(job, Fleet(spark, source, as_of), target, every, files_per_batch).awaitTermination()
 
 
 def learn(spark: SparkSession, model: str, source: str, target: str) -> None:
     """Fit a model, and store it with its holdout report and its predictions."""
-    predictions = LEARNERS[model](Fleet(spark, source).classified, ModelStore(spark, target))
+    predictions = LEARNERS[model](open_fleet(spark, source).classified, ModelStore(spark, target))
     _show(Table(spark, f"{target}/predictions").replace(predictions))
 
 
 def predict(spark: SparkSession, model: str, source: str, target: str, table: str) -> None:
     """Apply the model that `learn` stored in the target to a data folder, and store the outcome as a table."""
-    predictions = PREDICTORS[model](Fleet(spark, source).classified, ModelStore(spark, target))
+    predictions = PREDICTORS[model](open_fleet(spark, source).classified, ModelStore(spark, target))
     _show(Table(spark, table).replace(predictions))
 
 
-def query(spark: SparkSession, name: str, source: str, target: str | None = None) -> None:
+def query(spark: SparkSession, name: str, source: str, as_of: date, target: str | None = None) -> None:
     """Run a named query and show its first rows; with a target, store all of them as a table."""
-    rows = named_queries()[name](spark, source)
+    function = named_queries()[name]
+    rows = function(spark, source, as_of) if "as_of" in signature(function).parameters else function(spark, source)
     _show(Table(spark, target).replace(rows) if target else rows)
 
 

@@ -1,33 +1,36 @@
-"""Named queries that fit a model to a data folder, keep it in scratch space and apply it."""
+"""Named queries that fit a model to a data folder or a warehouse, keep it in scratch space and apply it."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wagenpark.folders import open_fleet
 from wagenpark.learning import adoption_curve, powertrains, prices, segments
 from wagenpark.learning.store import ModelStore
-from wagenpark.models.fleet import Fleet
 from wagenpark.models.marts import reporting_years
+from wagenpark.settings import REPORTING_DATE
 from wagenpark.storage.scratch import scratch_folder
 
 
-def bev_adoption_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def bev_adoption_curve(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """Each brand's S-shaped battery-electric adoption curve, and the share it projects for 2030."""
-    fleet = Fleet(spark, data_dir)
+    fleet = open_fleet(spark, data_dir, as_of)
     return adoption_curve.bev_adoption_curve(fleet.reported, reporting_years(fleet.as_of))
 
 
 def estimate_missing_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated catalogue prices for the vehicles without one, and for a holdout that shows their error."""
-    return prices.estimate_missing_prices(Fleet(spark, data_dir).classified, _new_store(spark))
+    return prices.estimate_missing_prices(open_fleet(spark, data_dir).classified, _new_store(spark))
 
 
 def predict_unknown_powertrain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted classes for the vehicles without usable fuel rows, and for a holdout that shows their accuracy."""
-    return powertrains.predict_unknown_powertrain(Fleet(spark, data_dir).classified, _new_store(spark))
+    return powertrains.predict_unknown_powertrain(open_fleet(spark, data_dir).classified, _new_store(spark))
 
 
 def vehicle_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vehicle's learned market segment, so that electrification can be compared within segments."""
-    return segments.vehicle_segments(Fleet(spark, data_dir).classified, _new_store(spark))
+    return segments.vehicle_segments(open_fleet(spark, data_dir).classified, _new_store(spark))
 
 
 def _new_store(spark: SparkSession) -> ModelStore:

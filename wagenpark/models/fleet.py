@@ -26,17 +26,22 @@ class Fleet:
     @cached_property
     def raw_vehicles(self) -> DataFrame:
         """The landed vehicle rows of all extracts."""
-        return read_table(self.spark, self.data_dir, "raw_vehicles")
+        return self._raw_table("vehicles")
 
     @cached_property
     def raw_fuel(self) -> DataFrame:
         """The landed fuel rows of all extracts."""
-        return read_table(self.spark, self.data_dir, "raw_fuel")
+        return self._raw_table("fuel")
 
     @cached_property
     def raw_body(self) -> DataFrame:
         """The landed body rows of all extracts."""
-        return read_table(self.spark, self.data_dir, "raw_body")
+        return self._raw_table("body")
+
+    @cached_property
+    def raw(self) -> dict[str, DataFrame]:
+        """The three raw tables, by name."""
+        return {"raw_vehicles": self.raw_vehicles, "raw_fuel": self.raw_fuel, "raw_body": self.raw_body}
 
     @cached_property
     def extract_runs(self) -> DataFrame:
@@ -128,3 +133,6 @@ class Fleet:
     def vehicle_state_snapshot(self) -> DataFrame:
         """One row per version of a vehicle's state."""
         return history.vehicle_history(self.raw_vehicles, self.full_extracts)
+
+    def _raw_table(self, dataset: str) -> DataFrame:
+        return read_table(self.spark, self.data_dir, f"raw_{dataset}")

@@ -1,59 +1,59 @@
-"""Named queries that read a model from a data folder and store nothing."""
+"""Named queries that read a model from a data folder or a warehouse, and store nothing."""
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wagenpark.folders import open_fleet
 from wagenpark.models import history, powertrain
-from wagenpark.models.fleet import Fleet
 from wagenpark.operators.versions import valid_at
-from wagenpark.settings import REPORTING_TIME
-
-PREVIOUS_QUARTER_START = datetime(2026, 4, 1, tzinfo=UTC)
+from wagenpark.settings import REPORTING_DATE
 
 
 def stage_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each plate's latest raw row, typed, cleaned and renamed."""
-    return Fleet(spark, data_dir).stage_vehicles
+    return open_fleet(spark, data_dir).stage_vehicles
 
 
 def stage_fuel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each plate's current fuel entries, typed, cleaned and renamed."""
-    return Fleet(spark, data_dir).stage_fuel
+    return open_fleet(spark, data_dir).stage_fuel
 
 
 def stage_body(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each plate's current body entries, typed, cleaned and renamed."""
-    return Fleet(spark, data_dir).stage_body
+    return open_fleet(spark, data_dir).stage_body
 
 
 def powertrain_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vehicle's class: fuel-cell, battery-electric, hybrid, combustion or unknown."""
-    return Fleet(spark, data_dir).powertrains.select("licence_plate", "powertrain_class")
+    return open_fleet(spark, data_dir).powertrains.select("licence_plate", "powertrain_class")
 
 
 def primary_body(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each plate's current body entry with the lowest sequence number."""
-    return Fleet(spark, data_dir).primary_body
+    return open_fleet(spark, data_dir).primary_body
 
 
 def powertrain_reclassifications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vehicles whose fuels changed between extracts, with the class before and after."""
-    return powertrain.reclassifications(Fleet(spark, data_dir).raw_fuel)
+    return powertrain.reclassifications(open_fleet(spark, data_dir).raw_fuel)
 
 
-def state_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The state of all vehicles at the start of the previous quarter and at the reporting time."""
-    versions = Fleet(spark, data_dir).vehicle_state_snapshot
-    return valid_at(versions, [PREVIOUS_QUARTER_START, REPORTING_TIME]).drop("valid_to", "version_id")
+def state_as_of(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
+    """The state of all vehicles at the start of the as-of day, and of the last quarter that began before it."""
+    eve = as_of - timedelta(days=1)
+    quarter_start = datetime(eve.year, eve.month - (eve.month - 1) % 3, 1, tzinfo=UTC)
+    versions = open_fleet(spark, data_dir).vehicle_state_snapshot
+    return valid_at(versions, [quarter_start, datetime.combine(as_of, time(), UTC)]).drop("valid_to", "version_id")
 
 
 def snapshot_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per extract, the vehicles that were new, returned, changed, unchanged and removed."""
-    fleet = Fleet(spark, data_dir)
+    fleet = open_fleet(spark, data_dir)
     return history.run_summary(fleet.raw_vehicles, fleet.extracts)
 
 
 def state_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every change of a tracked column, with its old and new value."""
-    return history.VEHICLE_STATE.change_log(Fleet(spark, data_dir).vehicle_state_snapshot)
+    return history.VEHICLE_STATE.change_log(open_fleet(spark, data_dir).vehicle_state_snapshot)

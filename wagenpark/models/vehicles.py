@@ -95,6 +95,11 @@ def registration_lag_days() -> Column:
     return F.datediff("first_nl_registration_date", "first_admission_date")
 
 
+def inspection_expired(as_of: date) -> Column:
+    """Test whether a vehicle's inspection ran out before a day. On the day of expiry itself it is still valid."""
+    return F.col("apk_expiry_date") < as_of
+
+
 def body_entries(raw_body: DataFrame) -> DataFrame:
     """Type the body rows of all extracts. Picking a primary entry from these takes a shuffle less than staging."""
     return typed_rows(with_plate(raw_body), "body")
@@ -118,7 +123,7 @@ def with_years_and_flags(vehicles: DataFrame, as_of: date) -> DataFrame:
             "nl_registration_year": F.year("first_nl_registration_date"),
             "admission_year": F.year("first_admission_date"),
             "is_import": registration_lag_days() > IMPORT_LAG_DAYS,
-            "apk_expired": F.col("apk_expiry_date") < as_of,
+            "apk_expired": inspection_expired(as_of),
             "is_exported": F.col("export_indicator") == YES,
         }
     )

@@ -3,11 +3,13 @@
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wagenpark.operators.joins import having_keys
 from wagenpark.storage.scratch import materialized
 from wagenpark.storage.table import KeyFilter, Table
 
@@ -31,10 +33,10 @@ def key_filter(batch: DataFrame, *key: Column | str) -> Iterator[KeyFilter]:
     """Give a function that keeps the rows of a large table whose key occurs in a batch, for use inside the block.
 
     The distinct keys are written out, so that Spark can check their size. If they are few, it broadcasts them
-    and the large table is not shuffled; otherwise it is an ordinary semi-join.
+    and the large table is not shuffled; otherwise it is shuffled, with any hot key split up.
     """
-    with materialized(batch.select(*key).distinct()) as keys:
-        yield lambda table: table.join(keys, keys.columns, "left_semi").select(table["*"])
+    with materialized(batch.select(*key).dropna().distinct()) as keys:
+        yield partial(having_keys, keys=keys)
 
 
 def merge_into(table: Table, batch: DataFrame, key: Sequence[str], resolve: Callable[[DataFrame], DataFrame]) -> None:

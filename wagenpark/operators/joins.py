@@ -33,9 +33,19 @@ def join_as_of(rows: DataFrame, timeline: DataFrame, key: str, time: str) -> Dat
 
 def upserted(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """Replace the stored rows of the batch's keys, nulls alike, by the batch. A column that a side lacks is null."""
-    replaced = batch.select(*(F.col(name).alias(f"_replaced_{name}") for name in key))
-    same_key = [F.col(name).eqNullSafe(F.col(f"_replaced_{name}")) for name in key]
-    return stored.join(replaced, same_key, "left_anti").unionByName(batch, allowMissingColumns=True)
+    return _match_keys(stored, batch.select(*key), "left_anti").unionByName(batch, allowMissingColumns=True)
+
+
+def having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Keep the rows that agree with some row of `keys` in all of its columns, nulls alike."""
+    return _match_keys(rows, keys, "left_semi")
+
+
+def _match_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """Join null-safely. No later step can reuse such a partitioning, which leaves Spark free to split a hot key."""
+    others = {name: f"_other_{name}" for name in keys.columns}
+    same_key = [F.col(name).eqNullSafe(F.col(other)) for name, other in others.items()]
+    return rows.join(keys.withColumnsRenamed(others), same_key, how)
 
 
 def hot_keys(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:

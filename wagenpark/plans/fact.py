@@ -6,14 +6,17 @@ registration date and the passing of time do not touch it; a full refresh does.
 
 from collections.abc import Mapping
 from datetime import UTC, date, datetime
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wagenpark.functions.keys import differing_fields
+from wagenpark.models.staging import is_dated, with_plate
 from wagenpark.models.vehicles import FACT_COLUMNS, current_facts, facts_as_landed
 from wagenpark.operators.incremental import above, high_water_mark, key_filter
-from wagenpark.operators.joins import join_large
+from wagenpark.operators.joins import having_keys, join_large
+from wagenpark.storage.scratch import materialize
 from wagenpark.storage.table import Table
 
 FACT_KEY = ["vehicle_sk"]
@@ -67,3 +70,24 @@ def staleness_audit(stored_fact: DataFrame, fresh_fact: DataFrame) -> DataFrame:
             fresh["powertrain_class"].alias("fresh_class"),
         )
     )
+
+
+def staleness_as_landed(raw: Mapping[str, DataFrame], as_of: date) -> DataFrame:
+    """Audit the fact that upserting every extract in turn would leave, without having to store that fact.
+
+    The two facts are built from the same rows unless a plate's last extract has an undated row, or its fuel or
+    body rows came later. One narrow pass finds those plates, and only their rows are staged and compared.
+    """
+    extracted_at = F.col("_extracted_at")
+    undated_at = F.when(~is_dated(), extracted_at).alias("undated_at")
+    sightings = [raw["raw_vehicles"].select("kenteken", extracted_at.alias("vehicle_at"), undated_at)]
+    sightings += [raw[name].select("kenteken", extracted_at.alias("entry_at")) for name in ("raw_fuel", "raw_body")]
+    suspects = materialize(
+        with_plate(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), sightings))
+        .groupBy("kenteken")
+        .agg(*(F.max(name).alias(name) for name in ("vehicle_at", "undated_at", "entry_at")))
+        .where("undated_at = vehicle_at OR entry_at > vehicle_at")
+        .select("kenteken")
+    )
+    theirs = {name: having_keys(rows, suspects) for name, rows in raw.items()}
+    return staleness_audit(facts_as_landed(**theirs, as_of=as_of), current_facts(**theirs, as_of=as_of))

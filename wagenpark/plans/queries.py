@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wagenpark.models.fleet import Fleet
-from wagenpark.models.vehicles import current_facts, facts_as_landed
 from wagenpark.operators.checks import primary_key
 from wagenpark.plans.build import Build
-from wagenpark.plans.fact import refresh_fact, staleness_audit
+from wagenpark.plans.fact import refresh_fact, staleness_as_landed
 from wagenpark.plans.refresh import run_refresh, take_over
 from wagenpark.plans.snapshot import advance_snapshot
 from wagenpark.plans.warehouse import Warehouse
@@ -59,8 +58,7 @@ def registration_fact_incremental(spark: SparkSession, data_dir: str) -> DataFra
 
 def fact_staleness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows in which the incrementally kept fact differs from a full refresh."""
-    raw = read_raw_tables(spark, data_dir)
-    return staleness_audit(facts_as_landed(**raw, as_of=REPORTING_DATE), current_facts(**raw, as_of=REPORTING_DATE))
+    return staleness_as_landed(read_raw_tables(spark, data_dir), REPORTING_DATE)
 
 
 def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:

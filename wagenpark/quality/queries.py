@@ -1,17 +1,17 @@
-"""Named queries that test and profile a data folder. Those that run a job let it write to scratch space."""
+"""Named queries that test and profile a data folder or a warehouse. Any job among them writes to scratch space."""
 
+from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wagenpark.folders import open_fleet
 from wagenpark.models import marts
-from wagenpark.models.fleet import Fleet
 from wagenpark.models.history import VEHICLE_STATE
 from wagenpark.operators.checks import verified
 from wagenpark.quality import freshness, gate, landed, profiles, suite
-from wagenpark.settings import REPORTING_TIME
+from wagenpark.settings import REPORTING_DATE, REPORTING_TIME
 from wagenpark.sources.schemas import DATASETS
-from wagenpark.sources.tables import read_raw_tables, read_table
 from wagenpark.storage.scratch import scratch_folder
 from wagenpark.storage.table import Table
 
@@ -19,120 +19,121 @@ from wagenpark.storage.table import Table
 def data_test_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute all models, run every declared test on them and report the failures by severity."""
     target = scratch_folder(spark)
-    results = suite.results_table(spark, suite.check_fleet(Fleet(spark, data_dir), f"{target}/failing_rows"))
+    results = suite.results_table(spark, suite.check_fleet(open_fleet(spark, data_dir), f"{target}/failing_rows"))
     return Table(spark, f"{target}/report").replace(results).drop("row_count", "failing_rows")
 
 
 def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The age of each raw table's newest row at the reporting time, against the thresholds."""
-    return freshness.source_freshness(read_raw_tables(spark, data_dir), REPORTING_TIME)
+    return freshness.source_freshness(open_fleet(spark, data_dir).raw, REPORTING_TIME)
 
 
 def extract_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the extracts with at most warnings, hold back those with errors, and give the verdicts."""
-    fleet = Fleet(spark, data_dir)
+    fleet = open_fleet(spark, data_dir)
     return gate.run_gate(fleet.raw_vehicles, fleet.raw_fuel, scratch_folder(spark)).drop("landed_rows")
 
 
 def check_unique_plates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plates that come more than once within an extract, and whether their rows conflict."""
-    return landed.repeated_plates(read_table(spark, data_dir, "raw_vehicles"))
+    return landed.repeated_plates(open_fleet(spark, data_dir).raw_vehicles)
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that fail the two null tests which register noise can break."""
-    return landed.null_failures(read_table(spark, data_dir, "raw_vehicles"))
+    return landed.null_failures(open_fleet(spark, data_dir).raw_vehicles)
 
 
 def check_accepted_fuels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged fuel types outside the known list."""
-    return landed.unlisted_fuels(Fleet(spark, data_dir).stage_fuel)
+    return landed.unlisted_fuels(open_fleet(spark, data_dir).stage_fuel)
 
 
 def check_year_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed rows whose first registration year is implausible."""
-    return landed.implausible_years(read_table(spark, data_dir, "raw_vehicles"))
+    return landed.implausible_years(open_fleet(spark, data_dir).raw_vehicles)
 
 
 def check_unique_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of plate and sequence number that repeat within an extract of the fuel or body table."""
-    return landed.repeated_sequences({name: read_table(spark, data_dir, name) for name in ("raw_fuel", "raw_body")})
+    fleet = open_fleet(spark, data_dir)
+    return landed.repeated_sequences({"raw_fuel": fleet.raw_fuel, "raw_body": fleet.raw_body})
 
 
-def check_share_sums(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_share_sums(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """What each year's powertrain shares add up to. It raises if a year is too far from 100."""
-    fleet = Fleet(spark, data_dir)
+    fleet = open_fleet(spark, data_dir, as_of)
     return verified(suite.share_sums(marts.yearly_shares(fleet.classified, fleet.as_of)), "passed")
 
 
 def snapshot_interval_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each vehicle's versions meet. It raises if any overlap, or more than one is open."""
-    return verified(VEHICLE_STATE.interval_audit(Fleet(spark, data_dir).vehicle_state_snapshot), "sound")
+    return verified(VEHICLE_STATE.interval_audit(open_fleet(spark, data_dir).vehicle_state_snapshot), "sound")
 
 
 def cast_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per date and number field, how many raw values typing silently turns into null."""
-    audits = (landed.cast_losses(read_table(spark, data_dir, f"raw_{name}"), name) for name in DATASETS)
-    return reduce(DataFrame.union, audits)
+    raw = open_fleet(spark, data_dir).raw
+    return reduce(DataFrame.union, (landed.cast_losses(raw[f"raw_{dataset}"], dataset) for dataset in DATASETS))
 
 
 def key_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per extract, whether its row count equals its distinct plate count."""
-    raw_vehicles, extract_runs = (read_table(spark, data_dir, name) for name in ("raw_vehicles", "extract_runs"))
-    return landed.key_integrity(raw_vehicles, extract_runs)
+    fleet = open_fleet(spark, data_dir)
+    return landed.key_integrity(fleet.raw_vehicles, fleet.extract_runs)
 
 
 def extract_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key numbers of each extract: rows per table, fuel fan-out, and vehicles still without fuel or body."""
-    return landed.extract_summary(read_raw_tables(spark, data_dir))
+    return landed.extract_summary(open_fleet(spark, data_dir).raw)
 
 
 def plate_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Padded and lower-case plates, the tables that hold them and whether their clean spelling is a vehicle too."""
-    return landed.plate_variants(read_raw_tables(spark, data_dir))
+    return landed.plate_variants(open_fleet(spark, data_dir).raw)
 
 
 def satellite_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per extract, the new plates whose fuel and body rows came on time, late or never."""
-    return landed.satellite_delay(read_raw_tables(spark, data_dir))
+    return landed.satellite_delay(open_fleet(spark, data_dir).raw)
 
 
 def count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The classified vehicles against independent counts of hydrogen and electric fuel rows."""
-    fleet = Fleet(spark, data_dir)
+    fleet = open_fleet(spark, data_dir)
     return profiles.count_reconciliation(fleet.plates, fleet.stage_fuel)
 
 
 def hybrid_class_crosscheck(spark: SparkSession, data_dir: str) -> DataFrame:
     """The derived powertrain class against the register's own hybrid class."""
-    return profiles.hybrid_class_crosscheck(Fleet(spark, data_dir).powertrains)
+    return profiles.hybrid_class_crosscheck(open_fleet(spark, data_dir).powertrains)
 
 
 def fanout_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many fuel and body rows a plate has."""
-    fleet = Fleet(spark, data_dir)
+    fleet = open_fleet(spark, data_dir)
     return profiles.fanout_profile(fleet.stage_fuel, "fuel").union(profiles.fanout_profile(fleet.stage_body, "body"))
 
 
 def satellite_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vehicles without fuel or body rows, and such rows without a vehicle."""
-    fleet = Fleet(spark, data_dir)
+    fleet = open_fleet(spark, data_dir)
     coverage = partial(profiles.satellite_coverage, fleet.plates)
     return coverage(fleet.stage_fuel, "fuel").union(coverage(fleet.stage_body, "body"))
 
 
 def category_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distributions of fuel types, fuel combinations and powertrain classes."""
-    fleet = Fleet(spark, data_dir)
+    fleet = open_fleet(spark, data_dir)
     per_vehicle = profiles.category_distribution(fleet.powertrains, ["fuel_combination", "powertrain_class"])
     return profiles.category_distribution(fleet.stage_fuel, ["fuel_type"]).union(per_vehicle)
 
 
 def naive_join_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How joining vehicles directly to fuel rows would inflate counts and distort shares."""
-    return profiles.naive_join_inflation(Fleet(spark, data_dir).powertrains)
+    return profiles.naive_join_inflation(open_fleet(spark, data_dir).powertrains)
 
 
-def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def column_profile(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """The fill rate and the extremes of every attribute of the enriched vehicles, for the data dictionary."""
-    return profiles.column_profile(Fleet(spark, data_dir).vehicle_enriched.drop("_extracted_at"))
+    return profiles.column_profile(open_fleet(spark, data_dir, as_of).vehicle_enriched.drop("_extracted_at"))

@@ -2,7 +2,7 @@
 
 from datetime import UTC, datetime
 
-# The instant at which the named queries are evaluated, so that their results are reproducible.
+# The instant at which the named queries are evaluated by default, so that their results are reproducible.
 REPORTING_TIME = datetime(2026, 7, 1, tzinfo=UTC)
 REPORTING_DATE = REPORTING_TIME.date()
 

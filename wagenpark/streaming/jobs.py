@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wagenpark.models.fleet import Fleet
 from wagenpark.models.vehicles import FACT_COLUMNS
 from wagenpark.parallel import run_together
-from wagenpark.sources.tables import stream_table
+from wagenpark.sources.tables import FILES_PER_BATCH, stream_table
 from wagenpark.storage.scratch import materialize
 from wagenpark.streaming import feed, landed
 
@@ -23,14 +23,16 @@ STREAMS = {
 }
 
 
-def start_job(name: str, fleet: Fleet, target: str, every: str | None = None) -> StreamingQuery:
+def start_job(
+    name: str, fleet: Fleet, target: str, every: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> StreamingQuery:
     """Start the job that keeps `<target>/<name>` current, or resume it from its checkpoint."""
     watched, start = STREAMS[name]
     if start is landed.upsert_fact:
         lookups = [partial(_stored_for_fact, rows) for rows in (fleet.fuel_by_vehicle, fleet.primary_body)]
         fuels, bodies = run_together(fleet.spark, lookups)
         start = partial(start, fuels=fuels, bodies=bodies, as_of=fleet.as_of)
-    return start(stream_table(fleet.spark, fleet.data_dir, watched), target=target, every=every)
+    return start(stream_table(fleet.spark, fleet.data_dir, watched, files_per_batch), target=target, every=every)
 
 
 def _stored_for_fact(per_plate: DataFrame) -> DataFrame:
