@@ -1,6 +1,7 @@
 """Streams must give the batch result whatever the arrival order, the batch boundaries and the restarts."""
 
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -105,3 +106,26 @@ def test_unreadable_vehicle_payloads_go_to_the_quarantine(spark, tmp_path, arriv
     landed = arrive("vehicles", [car_record("A"), record("vehicles", '{"kent'), record("fuel", '{"brand')])
     assert rows_of(landed, "kenteken") == [("A",)]
     assert rows_of(Table(spark, f"{tmp_path}/out/quarantine").read(), "payload") == [('{"kent',)]
+
+
+def test_a_running_monitor_counts_late_records_in_their_own_hour_with_few_state_stores(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "500")
+    folder = write_tables(tmp_path / "data", source_records=[car_record("A", at=day(1)), car_record("B", at=day(90))])
+    stream = start_job("hourly", Fleet(session, folder), f"{tmp_path}/out", every="100 milliseconds")
+    try:
+        stream.processAllAvailable()
+        late = Path(write_tables(tmp_path / "late", source_records=[car_record("", at=day(1))]))
+        (file,) = late.glob("*/*.parquet")
+        # A file has to appear whole, or the running stream could read half of it.
+        Path(folder, file.relative_to(late)).hardlink_to(file)
+        # The first wait can end on a look at the folder that began just before the file came.
+        for _ in range(2):
+            stream.processAllAvailable()
+    finally:
+        stream.stop()
+
+    hourly = Table(spark, f"{tmp_path}/out/hourly").read()
+    assert rows_of(hourly, "hour_start", "records", "missing_plate") == [(day(1), 2, 1), (day(90), 1, 0)]
+    assert stream.recentProgress[0].stateOperators[0].numShufflePartitions == 8
+    assert session.conf.get("spark.sql.shuffle.partitions") == "500"

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from wagenpark.functions.cleaning import parse_integer, unpadded, upper_text
 from wagenpark.functions.measures import percent
 from wagenpark.functions.times import hours_between
+from wagenpark.ingest.landing import text_columns
 from wagenpark.models.powertrain import KNOWN_FUELS
 from wagenpark.models.staging import (
     DATASET_COLUMNS,
@@ -16,10 +17,12 @@ from wagenpark.models.staging import (
     current_vehicle_rows,
     first_sightings,
     raw_field,
+    stage_fuel,
     staged,
     with_plate,
 )
 from wagenpark.operators.checks import Check, unique_combination
+from wagenpark.operators.joins import having_keys
 from wagenpark.quality.suite import (
     FUEL_IS_KNOWN,
     PLAUSIBLE_YEARS,
@@ -28,6 +31,7 @@ from wagenpark.quality.suite import (
     YEAR_IS_PLAUSIBLE,
 )
 from wagenpark.sources.schemas import DATASETS, ROW_IDENTITY, SATELLITES, SEQUENCE_FIELDS
+from wagenpark.storage.scratch import materialize
 
 _VALUE_CLASSES = {"missing": 0, "blank": 1, "parsed": 2, "lost": 3}
 
@@ -35,19 +39,19 @@ _VALUE_CLASSES = {"missing": 0, "blank": 1, "parsed": 2, "lost": 3}
 def repeated_plates(raw_vehicles: DataFrame) -> DataFrame:
     """List the plates that come more than once within an extract, and whether their rows conflict.
 
-    Rows are compared by a 64-bit fingerprint of their values and null pattern, so their text is not shuffled.
+    The repeats are found from the keys alone, and only their rows are compared.
     """
-    content = [F.col(name) for name in raw_vehicles.columns if name != "row_id"]
+    key = ("_extracted_at", "kenteken")
+    repeated = materialize(unique_combination(*key).failing_rows(with_plate(raw_vehicles)).select(*key))
+    content = F.struct(*text_columns(raw_vehicles))
     return (
-        with_plate(raw_vehicles)
-        .withColumn("fingerprint", F.xxhash64(*content, *map(F.isnull, content)))
-        .groupBy("_extracted_at", "kenteken")
+        having_keys(raw_vehicles, repeated)
+        .groupBy(*key)
         .agg(
             F.count("*").alias("row_count"),
             F.count_distinct("row_id").alias("distinct_row_ids"),
-            (F.min("fingerprint") != F.max("fingerprint")).alias("conflicting"),
+            (F.min(content) != F.max(content)).alias("conflicting"),
         )
-        .where("row_count > 1")
     )
 
 
@@ -84,10 +88,15 @@ def null_failures(raw_vehicles: DataFrame) -> DataFrame:
     return failures("raw_vehicles", RAW_ROW_HAS_PLATE, raw_vehicles, "kenteken").distinct().union(undated)
 
 
-def unlisted_fuels(staged_fuel: DataFrame) -> DataFrame:
-    """List the fuel types outside the known list, which the powertrain rules would silently ignore."""
+def unlisted_fuels(raw_fuel: DataFrame) -> DataFrame:
+    """List the staged fuel types outside the known list, which the powertrain rules would silently ignore.
+
+    Only the plates that ever had such a fuel are staged.
+    """
+    suspects = materialize(raw_fuel.where(~staged("fuel_type").isin(*KNOWN_FUELS)).select("kenteken").distinct())
     return (
-        staged_fuel.where(~F.col("fuel_type").isin(*KNOWN_FUELS))
+        stage_fuel(having_keys(raw_fuel, suspects))
+        .where(~F.col("fuel_type").isin(*KNOWN_FUELS))
         .groupBy("fuel_type")
         .agg(
             F.count("*").alias("row_count"),

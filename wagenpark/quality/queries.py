@@ -46,7 +46,7 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_accepted_fuels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged fuel types outside the known list."""
-    return landed.unlisted_fuels(open_fleet(spark, data_dir).stage_fuel)
+    return landed.unlisted_fuels(open_fleet(spark, data_dir).raw_fuel)
 
 
 def check_year_range(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,16 @@
 """Exactly-once writes from a stream to stored tables."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wagenpark.storage.table import Notes, Table
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -45,3 +48,17 @@ def start_batches(
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{target}/_checkpoint")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.foreachBatch(lambda rows, number: job(Batch(rows, number, target))).start()
+
+
+@contextmanager
+def few_state_stores(spark: SparkSession, most: int) -> Iterator[None]:
+    """Limit the state stores of a stream started in the block. Each batch commits one per shuffle partition."""
+    usual = spark.conf.get(_SHUFFLE_PARTITIONS)
+    if int(usual) <= most:
+        yield
+        return
+    spark.conf.set(_SHUFFLE_PARTITIONS, most)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, usual)

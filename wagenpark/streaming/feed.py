@@ -15,10 +15,11 @@ from wagenpark.settings import FIRST_YEAR
 from wagenpark.sources.records import field, has_plate, in_scope, parse_records, readable_records
 from wagenpark.sources.schemas import VEHICLE_FIELDS
 from wagenpark.storage.scratch import cached, materialized
-from wagenpark.streaming.batches import Batch, start_batches
+from wagenpark.streaming.batches import Batch, few_state_stores, start_batches
 
 MATCH_WINDOW = timedelta(hours=48)
 
+_MONITOR_STATE_STORES = 8
 _MATCH_KEY = ("licence_plate", "period")
 _PAIR_COLUMNS = (
     "vehicle_record_id",
@@ -74,7 +75,8 @@ def monitor_feed(records: DataFrame, target: str, every: str | None = None) -> S
         # A repeated batch is upserted again: that is harmless, and Spark commits its state only if it is read.
         batch.table("hourly").upsert(batch.rows.hint("rebalance"), ["dataset", "hour_start"], batch.notes)
 
-    return start_batches(hourly, target, publish, every, output_mode="update")
+    with few_state_stores(records.sparkSession, _MONITOR_STATE_STORES):
+        return start_batches(hourly, target, publish, every, output_mode="update")
 
 
 def match_vehicles_to_fuel(
