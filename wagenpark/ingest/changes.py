@@ -13,7 +13,7 @@ from wagenpark.models.extracts import Extract, applied_extracts, as_applied, ful
 from wagenpark.models.history import VEHICLE_STATE
 from wagenpark.models.staging import raw_field, stage_vehicles, staged, with_plate
 from wagenpark.operators.incremental import above
-from wagenpark.operators.joins import join_large
+from wagenpark.operators.joins import join_large, lookup
 from wagenpark.operators.latest import first_per_key
 from wagenpark.sources.records import has_plate, vehicles_in_scope
 from wagenpark.sources.schemas import RAW_FIELDS
@@ -25,24 +25,18 @@ def watermark_trace(raw_vehicles: DataFrame) -> DataFrame:
     """Follow the watermark through the extracts, and count the rows that came above, on and behind it."""
     day, mark = F.col(WATERMARK_FIELD), F.col("watermark_before")
     per_day = materialize(raw_vehicles.groupBy("_extracted_at", day).agg(F.count_distinct("row_id").alias("rows")))
-    by_extract = Window.orderBy("_extracted_at")
-    marks = (
-        per_day.groupBy("_extracted_at")
-        .agg(F.max(day).alias("newest"))
-        .select(
-            "_extracted_at",
-            F.max("newest").over(by_extract.rowsBetween(Window.unboundedPreceding, -1)).alias("watermark_before"),
-            F.max("newest").over(by_extract).alias("watermark_after"),
-        )
-    )
+    earlier = Window.orderBy("_extracted_at").rowsBetween(Window.unboundedPreceding, -1)
+    newest = per_day.groupBy("_extracted_at").agg(F.max(day).alias("newest"))
+    marks = newest.select("_extracted_at", F.max("newest").over(earlier).alias("mark"))
 
     def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("rows")).otherwise(0))
 
     return (
-        per_day.join(marks, "_extracted_at")
-        .groupBy(*marks.columns)
+        per_day.withColumn("watermark_before", lookup(marks, F.col("_extracted_at")))
+        .groupBy("_extracted_at", mark)
         .agg(
+            F.greatest(mark, F.max(day)).alias("watermark_after"),
             F.sum("rows").alias("landed_rows"),
             rows_where(F.coalesce(day > mark, day.isNotNull())).alias("rows_above"),
             rows_where(day == mark).alias("rows_at"),

@@ -9,6 +9,7 @@ from wagenpark.functions.cleaning import parse_date, parse_iso_date, sentence_te
 from wagenpark.functions.measures import percent
 from wagenpark.functions.times import utc_date
 from wagenpark.models.staging import VEHICLE_COLUMNS, raw_field
+from wagenpark.operators.joins import lookup
 from wagenpark.operators.latest import top_per_key
 from wagenpark.sources.records import (
     field,
@@ -76,8 +77,7 @@ def _sample_ends(records: DataFrame, known: DataFrame, sample_size: int) -> Data
     """
     bound = F.get(F.sort_array(F.collect_list("record_id")), sample_size - 1)
     bounds = known.groupBy("dataset").agg(bound.alias("bound"))
-    bound_of = bounds.agg(F.map_from_entries(F.collect_list(F.struct("dataset", "bound")))).scalar()
-    early = records.where(F.coalesce(F.col("record_id") <= bound_of[F.col("dataset")], F.lit(True)))
+    early = records.where(F.coalesce(F.col("record_id") <= lookup(bounds, F.col("dataset")), F.lit(True)))
     sample = top_per_key(_considered(early), ["dataset"], ["record_id"], sample_size, "rank")
     return sample.groupBy("dataset").agg(F.max("record_id").alias("sample_end"))
 

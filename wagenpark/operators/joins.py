@@ -1,4 +1,4 @@
-"""Joins between tables that both grow with the data."""
+"""Joins that hold up when their tables grow, or when one key has much of their rows."""
 
 from collections.abc import Sequence
 
@@ -31,6 +31,14 @@ def join_as_of(rows: DataFrame, timeline: DataFrame, key: str, time: str) -> Dat
     return join_large(rows, intervals, within).drop("_key", "_from", "_until")
 
 
+def lookup(pairs: DataFrame, key: Column) -> Column:
+    """Look a key up in a two-column table of a few rows, such as one per extract.
+
+    A join on so few keys would leave each with a large share of the rows; this needs no shuffle at all.
+    """
+    return pairs.agg(F.map_from_entries(F.collect_list(F.struct(*pairs.columns)))).scalar()[key]
+
+
 def upserted(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """Replace the stored rows of the batch's keys, nulls alike, by the batch. A column that a side lacks is null."""
     return _match_keys(stored, batch.select(*key), "left_anti").unionByName(batch, allowMissingColumns=True)
