@@ -10,11 +10,9 @@ from pathlib import Path
 import pyarrow.parquet as pq
 
 from tests.support.compare import run_sql
-from tests.support.resumed import RESUMED_JOBS
-from wagenpark.catalog import named_queries
 from wagenpark.session import session_builder
+from wagenpark.sources.tables import read_table
 
-QUERIES = named_queries() | RESUMED_JOBS
 PARTITIONS = 12
 
 # With these settings a little data is planned as a lot would be: nothing is broadcast or merged for being small.
@@ -69,8 +67,13 @@ def write_hot_tables(data_dir, folder):
     return str(folder)
 
 
-def observe_queries(names, data_dir, log_dir, settings):
-    """Run some `QUERIES` in a session of their own, which takes a process of its own, and give their work."""
+def gather_each_plate(spark, data_dir):
+    """A query that is unfit for a hot plate on purpose: it brings all rows of a plate to one task."""
+    return read_table(spark, data_dir, "raw_fuel").selectExpr("count(*) OVER (PARTITION BY kenteken)")
+
+
+def observe_queries(queries, data_dir, log_dir, settings):
+    """Run some queries in a session of their own, which takes a process of its own, and give their work by name."""
     logging = {"enabled": True, "dir": log_dir, "compress": False, "rolling.enabled": False}
     settings = settings | AS_IF_LARGE | {f"spark.eventLog.{name}": value for name, value in logging.items()}
     spark = session_builder("wagenpark-skew").config(map=settings).getOrCreate()
@@ -78,10 +81,10 @@ def observe_queries(names, data_dir, log_dir, settings):
 
     def run(name):
         spark.sparkContext.setLocalProperty("query", name)
-        QUERIES[name](spark, data_dir).write.format("noop").mode("append").save()
+        queries[name](spark, data_dir).write.format("noop").mode("append").save()
 
     with spark, ThreadPoolExecutor(4) as pool:
-        list(pool.map(run, names))
+        list(pool.map(run, queries))
     return _work_by_query(next(Path(log_dir).glob("local-*")))
 
 

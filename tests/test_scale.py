@@ -8,13 +8,16 @@ import pytest
 
 from tests.conftest import LOCAL_SETTINGS
 from tests.support.compare import rows_of
-from tests.support.skew import QUERIES, observe_queries, write_hot_tables
+from tests.support.resumed import RESUMED_JOBS
+from tests.support.skew import gather_each_plate, observe_queries, write_hot_tables
+from wagenpark.catalog import named_queries
 from wagenpark.models.fleet import Fleet
 from wagenpark.operators.incremental import key_filter
 from wagenpark.sources import tables
 from wagenpark.sources.records import read_vehicle_records
 from wagenpark.storage.table import Table
 
+QUERIES = named_queries() | RESUMED_JOBS
 NAMES = sorted(QUERIES)
 
 # A task that is sent a whole hot key reads a third of its stage's rows. Stages of a few summary rows do not count.
@@ -27,11 +30,17 @@ UNFIT_OPERATORS = {"CartesianProduct", "BroadcastNestedLoopJoin", "BroadcastExch
 @pytest.fixture(scope="module")
 def work(request, data_dir, tmp_path_factory):
     """The work of the selected queries on tables with hot keys."""
-    names = sorted({item.callspec.params["name"] for item in request.session.items if "work" in item.fixturenames})
+    names = [item.callspec.params["name"] for item in request.session.items if {"work", "name"} <= {*item.fixturenames}]
+    queries = {name: QUERIES[name] for name in names} | {"unfit": gather_each_plate}
     hot_dir = write_hot_tables(data_dir, tmp_path_factory.mktemp("hot"))
     log_dir = str(tmp_path_factory.mktemp("events"))
     with ProcessPoolExecutor(1, get_context("spawn")) as process:
-        return process.submit(observe_queries, names, hot_dir, log_dir, LOCAL_SETTINGS).result()
+        return process.submit(observe_queries, queries, hot_dir, log_dir, LOCAL_SETTINGS).result()
+
+
+def lopsided_stages(query_work):
+    stages = query_work.rows_per_task.values()
+    return [rows for rows in stages if max(rows) > max(FEW_ROWS, MAX_TASK_SHARE * sum(rows))]
 
 
 def plan_of(rows, capsys):
@@ -45,9 +54,12 @@ def shuffles_in(plan):
 
 @pytest.mark.parametrize("name", NAMES)
 def test_no_task_is_sent_a_hot_key_or_a_whole_table(work, name):
-    stages = work[name].rows_per_task.values()
-    assert stages
-    assert [rows for rows in stages if max(rows) > max(FEW_ROWS, MAX_TASK_SHARE * sum(rows))] == []
+    assert work[name].rows_per_task
+    assert lopsided_stages(work[name]) == []
+
+
+def test_a_query_that_gathers_a_hot_key_is_noticed(work):
+    assert len(lopsided_stages(work["unfit"])) == 1
 
 
 @pytest.mark.parametrize("name", NAMES)
