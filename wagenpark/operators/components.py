@@ -5,6 +5,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wagenpark.operators.joins import join_splittable
 from wagenpark.storage.scratch import materialize
 
 
@@ -22,16 +23,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if links.isEmpty():
             break
         merges.append(_lowest_neighbours(links, seed))
-        edges = (
-            links.join(merges[-1].toDF("a", "merged_a"), "a")
-            .join(merges[-1].toDF("b", "merged_b"), "b")
-            .select("merged_a", "merged_b")
-            .toDF("a", "b")
-        )
+        for end in ("a", "b"):
+            links = join_splittable(links, merges[-1].toDF(end, f"merged_{end}"), [end])
+        edges = links.select("merged_a", "merged_b").toDF("a", "b")
 
     labels = links.toDF("node", "component")
     for merge in reversed(merges):
-        merged = merge.join(labels.toDF("target", "component"), "target", "left")
+        merged = join_splittable(merge, labels.toDF("target", "component"), ["target"], "left")
         labels = merged.select("node", F.coalesce("component", "target").alias("component"))
     return labels
 

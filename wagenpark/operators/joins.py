@@ -39,21 +39,25 @@ def lookup(pairs: DataFrame, key: Column) -> Column:
     return pairs.agg(F.map_from_entries(F.collect_list(F.struct(*pairs.columns)))).scalar()[key]
 
 
+def join_splittable(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on `key`, nulls alike, so that Spark can split a hot key of the left side over several tasks.
+
+    It does so only where both sides are shuffled for the join alone. A plain join would reuse the partitioning of a
+    side that was just aggregated by the key, or hand its own on to the next step; a null-safe one can do neither.
+    """
+    others = {name: f"_other_{name}" for name in key}
+    same_key = [F.col(name).eqNullSafe(F.col(other)) for name, other in others.items()]
+    return left.join(right.withColumnsRenamed(others), same_key, how).drop(*others.values())
+
+
 def upserted(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """Replace the stored rows of the batch's keys, nulls alike, by the batch. A column that a side lacks is null."""
-    return _match_keys(stored, batch.select(*key), "left_anti").unionByName(batch, allowMissingColumns=True)
+    return join_splittable(stored, batch.select(*key), key, "left_anti").unionByName(batch, allowMissingColumns=True)
 
 
 def having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Keep the rows that agree with some row of `keys` in all of its columns, nulls alike."""
-    return _match_keys(rows, keys, "left_semi")
-
-
-def _match_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    """Join null-safely. No later step can reuse such a partitioning, which leaves Spark free to split a hot key."""
-    others = {name: f"_other_{name}" for name in keys.columns}
-    same_key = [F.col(name).eqNullSafe(F.col(other)) for name, other in others.items()]
-    return rows.join(keys.withColumnsRenamed(others), same_key, how)
+    return join_splittable(rows, keys, keys.columns, "left_semi")
 
 
 def hot_keys(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
