@@ -80,6 +80,7 @@ class _Element:
     names_article: bool = False
     holds_main: bool = False
     in_article: bool = False
+    has_prose: bool = False
     length: int = 0
     link_length: int = 0
     points: float = 0
@@ -114,7 +115,7 @@ def article_blocks(html: str) -> list[str]:
     _add_points(page.elements, blocks)
     kept = _best_with_siblings(page.elements)
     for element in page.elements:
-        is_menu = element.tag not in PARAGRAPHS and element.link_density() > MENU_LINK_DENSITY
+        is_menu = element.tag not in PARAGRAPHS and element.link_density() > MENU_LINK_DENSITY and not element.has_prose
         if element.parent in kept and not is_menu:
             kept.add(element)
     return [block.text for block in blocks if block.element in kept]
@@ -135,11 +136,14 @@ def _add_points(elements: list[_Element], blocks: list[_Block]) -> None:
     for element, text, link_length in blocks:
         element.length += len(text)
         element.link_length += link_length
-        points = min(len(text) / 25, 1) + min(len(text) / 100, 3) + text.count(",")
+        unlinked = max(0, 1 - link_length / len(text))
+        points = (min(len(text) / 25, 1) + min(len(text) / 100, 3) + text.count(",")) * unlinked
+        element.has_prose |= len(text) >= PROSE_LENGTH and 1 - unlinked < PROSE_LINK_DENSITY
         containers = (each for each in islice(element.lineage(), 4 * len(ANCESTOR_SHARES)) if each.tag in SECTIONS)
         for container, share in zip(containers, ANCESTOR_SHARES, strict=False):
             container.points += points * share
     for element in reversed(elements[1:]):
+        element.parent.has_prose |= element.has_prose
         element.parent.length += element.length
         element.parent.link_length += element.link_length
 
