@@ -117,12 +117,13 @@ class LineIndex:
             if runs:
                 earlier = reduce(DataFrame.union, [stack.enter_context(self._opened(run)) for run in runs])
                 hashes = new.select("line_hash").distinct().repartition(self._state["buckets"], "line_hash")
-                met = join_large(earlier, hashes, "line_hash", "left_semi")
+                met = _current(join_large(earlier, hashes, "line_hash", "left_semi"))
                 holders = new.union(stack.enter_context(materialized(met)))
 
             is_common = F.bool_or("common") | (F.count("*") >= self._state["min_documents"])
             keepers = holders.groupBy("line_hash").agg(F.max("doc_id").alias("keeper"), is_common.alias("common"))
-            keepers = stack.enter_context(materialized(keepers.where("common"))).toDF("kept_hash", "keeper", "is_common")
+            keepers = keepers.where("common").toDF("kept_hash", "keeper", "is_common")
+            keepers = stack.enter_context(materialized(keepers))
             outranked = F.expr("line_hash = kept_hash AND doc_id != keeper")
             losses = f"losses/{uuid4().hex}"
             join_large(holders, keepers, outranked, "left_semi").drop("common").write.parquet(f"{self._path}/{losses}")
@@ -130,14 +131,12 @@ class LineIndex:
             return losses, self._write_run(still_rare.union(keepers))
 
     def _compacted(self, levels: list[list[str]]) -> list[list[str]]:
-        """Merge each full level into one run of the next, in which a common line has only its keeper's row."""
+        """Merge each full level into one run of the next."""
         if len(levels[0]) < self._runs_per_level:
             return levels
-        line = Window.partitionBy("line_hash").orderBy(F.desc("common"), F.desc("doc_id"))
-        is_current = ~F.first("common").over(line) | (F.row_number().over(line) == 1)
         with ExitStack() as stack:
             rows = reduce(DataFrame.union, [stack.enter_context(self._opened(run)) for run in levels[0]])
-            merged = self._write_run(rows.withColumn("is_current", is_current).where("is_current").drop("is_current"))
+            merged = self._write_run(_current(rows))
         following, *higher = levels[1:] or [[]]
         return [[], *self._compacted([[*following, merged], *higher])]
 
@@ -154,7 +153,8 @@ class LineIndex:
         location = f"{self._path}/{run}".replace("\\", "\\\\").replace("'", "\\'")
         with self._table_name() as name:
             self._spark.sql(f"CREATE TABLE {name} ({_RUN_COLUMNS}) USING parquet {layout} LOCATION '{location}'")
-            yield self._spark.table(name)
+            # The filter drops nothing. Without it Spark 4.1 unites runs as column batches, which loses their buckets.
+            yield self._spark.table(name).where("doc_id IS NOT NULL")
 
     @contextmanager
     def _table_name(self) -> Iterator[str]:
@@ -166,6 +166,13 @@ class LineIndex:
             self._spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
+def _current(rows: DataFrame) -> DataFrame:
+    """Leave out the rows of several runs that are out of date: of a common line, all but its latest keeper's."""
+    line = Window.partitionBy("line_hash").orderBy(F.desc("common"), F.desc("doc_id"))
+    is_current = ~F.first("common").over(line) | (F.row_number().over(line) == 1)
+    return rows.withColumn("is_current", is_current).where("is_current").drop("is_current")
+
+
 def _lines() -> Column:
     return F.split(text_or_empty(), "\n")
 
