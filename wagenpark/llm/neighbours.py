@@ -65,14 +65,17 @@ def nearest_neighbours(
         indexed = vectors.select("*", _own(shards).alias("shard"), _every(blocks).alias("block"))
         visiting = asking.select("*", _every(shards).alias("shard"), _own(blocks).alias("block"))
         cell = "shard", "block", "dimensions"
-        found = indexed.groupBy(*cell).cogroup(visiting.groupBy(*cell))
-        found = found.applyInArrow(search, "query_id long, vec_id long, score double")
+        both = indexed.groupBy(*cell).cogroup(visiting.groupBy(*cell))
+        return both.applyInArrow(search, "query_id long, vec_id long, score double")
+
+    def nearest(found: DataFrame) -> DataFrame:
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
         return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
-    descended = visit(queries.withColumn("floor", F.lit(-1.0)), recall=0.0)
+    descended = materialize(nearest(visit(queries.withColumn("floor", F.lit(-1.0)), recall=0.0)))
     floors = descended.where(F.col("rank") == k).select("query_id", "score").toDF("vec_id", "floor")
-    return visit(queries.join(materialize(floors), "vec_id", "left").fillna(-1.0, "floor"), settings.recall)
+    ascended = visit(queries.join(floors, "vec_id", "left").fillna(-1.0, "floor"), settings.recall)
+    return nearest(ascended.union(descended.drop("rank")).dropDuplicates(["query_id", "vec_id"]))
 
 
 def _usable(rows: DataFrame) -> DataFrame:
