@@ -5,10 +5,11 @@ from zlib import crc32
 import numpy as np
 import pytest
 
+from tests.conftest import sample_folder
 from tests.llm.corpus import prose, stored_rows, table, with_clashing_columns
-from wagenpark.llm.quality import drop_low_quality, fit_quality_model, score_quality
+from wagenpark.llm.quality import THRESHOLD, drop_low_quality, fit_quality_model, score_quality
 from wagenpark.llm.queries import quality_scores
-from wagenpark.llm.recipe import training_labels
+from wagenpark.llm.recipe import read_corpus_table, training_labels
 
 LABELS = "doc_id long, quality int"
 
@@ -25,7 +26,7 @@ def model(spark):
     return fit_quality_model(docs, labelled, sample_documents=150, sample_pieces=100)
 
 
-def test_held_out_sample_documents_are_classified_and_calibrated(spark, data_dir):
+def test_every_sample_document_is_scored_and_the_held_out_ones_are_calibrated(spark, data_dir):
     scored = {row.doc_id: row for row in quality_scores(spark, data_dir).collect()}
     assert scored.keys() == {doc_id for (doc_id,) in stored_rows(data_dir, "documents", "doc_id")}
     assert all(row.held_out == (crc32(str(row.doc_id).encode()) % 5 == 0) for row in scored.values())
@@ -33,10 +34,17 @@ def test_held_out_sample_documents_are_classified_and_calibrated(spark, data_dir
     assert not any(scored[row.doc_id].held_out for row in training_labels(spark, data_dir).collect())
 
     labels = stored_rows(data_dir, "labels", "doc_id", "quality")
-    held_out = [(scored[doc_id], label) for doc_id, label in labels if scored[doc_id].held_out]
-    for wanted in (0, 1):
-        assert np.mean([row.predicted == label for row, label in held_out if label == wanted]) >= 0.85
-    assert np.mean([(row.score - label) ** 2 for row, label in held_out]) < 0.03
+    assert np.mean([(scored[doc_id].score - label) ** 2 for doc_id, label in labels if scored[doc_id].held_out]) < 0.03
+
+
+def test_a_few_hundred_labels_suffice_to_recognise_both_classes_in_unseen_texts(spark, data_dir):
+    # The sample that is learned from holds out only a dozen bad texts, too few for a rate, so a larger one is scored.
+    learned = read_corpus_table(spark, data_dir, "documents")
+    docs, labels = (read_corpus_table(spark, sample_folder("sf0.1"), name) for name in ("documents", "labels"))
+    unseen = docs.join(labels, "doc_id").join(learned, "text", "left_anti")
+    scored = score_quality(unseen, fit_quality_model(learned, training_labels(spark, data_dir)))
+    scores, quality = np.array(scored.select("score", "quality").collect()).T
+    assert np.mean(scores[quality == 0] < THRESHOLD) >= 0.85 and np.mean(scores[quality == 1] >= THRESHOLD) >= 0.99
 
 
 def test_a_score_takes_the_whole_text_and_nothing_else(spark, model):
@@ -50,6 +58,11 @@ def test_a_score_takes_the_whole_text_and_nothing_else(spark, model):
     assert score_quality(table(spark, []), model).collect() == []
 
 
+def test_a_text_is_compressed_once_however_often_its_score_is_used(spark, model, capsys):
+    score_quality(table(spark, [(1, "a")]), model).selectExpr("score", "score > 0.3").explain()
+    assert capsys.readouterr().out.count("compressed_shares(") == 1
+
+
 @pytest.mark.parametrize(("labels", "expected"), [([], 0.5), ([(1, 1), (2, 1)], 0.75), ([(1, 0), (2, 0)], 0.25)])
 def test_without_both_classes_every_text_gets_the_share_of_good_labels(spark, labels, expected):
     docs = table(spark, [(1, prose(1, 50)), (2, junk(2, 50)), (3, None)])

@@ -1,6 +1,7 @@
 """A quality classifier that asks whether a text compresses better with a dictionary of good text or of bad text."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from math import tanh
 from typing import NamedTuple
 
 import numpy as np
@@ -20,23 +21,35 @@ THRESHOLD = 0.3
 # A text is compressed piece by piece, or in a long one its own past would take the place of the dictionary.
 PIECE_BYTES = 1 << 10
 
+_CLEAR_SAVING = 0.1
+_HALF_CONFIDENCE_BYTES = 256
 _LEVEL = 3
 _FOLDS = 4
 _FEWEST_BYTES_TO_TRAIN = 1 << 14
 _NEWTON_STEPS = 100
+_SHARES = pa.struct([("saved", pa.float64()), ("left", pa.float64())])
 
 
 class QualityModel(NamedTuple):
-    """Two zstandard dictionaries, and the logistic curve from the bytes that the good one saves to a probability."""
+    """Two zstandard dictionaries, and the logistic curve from the share of bytes that the good one saves to a score.
+
+    The curve allows for two things that blunt that share. A text that repeats itself leaves the dictionaries little
+    to differ on, so the share of bytes left after compression counts too. And a few bytes prove little, so both
+    count by the text's length, and the shortest texts fall back on `prior`.
+    """
 
     good: bytes
     bad: bytes
-    slope: float
+    per_saved: float
+    per_left: float
     intercept: float
+    prior: float
 
     def score(self) -> Column:
-        """Give the probability that the whole `text` is good. A null or empty text saves no bytes either way."""
-        return 1 / (1 + F.exp(-(self.slope * _saving(self.good, self.bad)(text_bytes()) + self.intercept)))
+        """Give the probability that the whole `text` is good. A null or empty text has the prior alone."""
+        shares = _compressed_shares(self.good, self.bad)
+        evidence = self.per_saved * shares["saved"] + self.per_left * shares["left"] + self.intercept
+        return 1 / (1 + F.exp(-(self.prior + _confidence() * evidence)))
 
 
 def fit_quality_model(
@@ -64,10 +77,13 @@ def fit_quality_model(
 
         measured = []
         for fold in range(_FOLDS):
+            shares = _compressed_shares(*dictionaries(fold))
             unseen = sample.where(F.col("fold") == fold)
-            measured += unseen.select(_saving(*dictionaries(fold))("text"), "quality").collect()
-    savings, is_good = np.array(measured, float).reshape(-1, 2).T
-    return QualityModel(*dictionaries(), *_logistic_curve(savings, is_good))
+            measured += unseen.select(shares["saved"], shares["left"], _confidence(), "quality").collect()
+    saved, left, confidence, is_good = np.array(sorted(measured), float).reshape(-1, 4).T
+    weight = confidence * bool(good and bad)
+    inputs = np.column_stack([weight * saved, weight * left, weight, np.ones(len(measured))])
+    return QualityModel(*dictionaries(), *_logistic_curve(inputs, is_good))
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -84,24 +100,34 @@ def drop_low_quality(docs: DataFrame, model: QualityModel, threshold: float = TH
     return docs.where(model.score() >= threshold)
 
 
-def _saving(good: bytes, bad: bytes) -> Callable[[Column | str], Column]:
-    """Make the function that tells by what share of its bytes a text comes out smaller with the good dictionary."""
+def _compressed_shares(good: bytes, bad: bytes) -> Column:
+    """Give the shares of the text's bytes that the good dictionary has `saved` over the bad one, and has `left`.
+
+    The first is bent into the range from -1 to 1, or the clearest junk would flatten the curve for all other texts.
+    """
 
-    @F.arrow_udf("double")
-    def saving(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        with_good, with_bad = (
-            zstandard.ZstdCompressor(_LEVEL, zstandard.ZstdCompressionDict(content), write_dict_id=False).compress
+    @F.arrow_udf("saved double, left double")
+    def compressed_shares(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        compressors = [
+            zstandard.ZstdCompressor(_LEVEL, zstandard.ZstdCompressionDict(content), write_dict_id=False)
             for content in (good, bad)
-        )
+        ]
 
-        def share_saved(text: bytes) -> float:
-            pieces = (text[start : start + PIECE_BYTES] for start in range(0, len(text), PIECE_BYTES))
-            return sum(len(with_bad(piece)) - len(with_good(piece)) for piece in pieces) / max(len(text), 1)
+        def shares(text: bytes) -> tuple[float, float]:
+            pieces = [text[start : start + PIECE_BYTES] for start in range(0, len(text), PIECE_BYTES)]
+            with_good, with_bad = (sum(len(each.compress(piece)) for piece in pieces) for each in compressors)
+            length = max(len(text), 1)
+            return tanh((with_bad - with_good) / length / _CLEAR_SAVING), with_good / length
 
         for texts in batches:
-            yield pa.array([share_saved(text.as_py()) for text in texts], pa.float64())
+            yield pa.array([shares(text.as_py()) for text in texts], _SHARES)
+
+    return compressed_shares(text_bytes())
+
 
-    return saving
+def _confidence() -> Column:
+    length = F.length(text_bytes()).cast("long")
+    return length / (length + _HALF_CONFIDENCE_BYTES)
 
 
 def _sampled_pieces(sample: DataFrame, limit: int) -> list[tuple[int, bytes]]:
@@ -118,16 +144,15 @@ def _dictionaries(good: list[bytes], bad: list[bytes]) -> tuple[bytes, bytes]:
     if available < _FEWEST_BYTES_TO_TRAIN:
         return b"".join(good)[:available], b"".join(bad)[:available]
     size = min(DICTIONARY_BYTES, available // 4)
-    good_one, bad_one = (zstandard.train_dictionary(size, pieces, k=200, d=6, level=_LEVEL) for pieces in (good, bad))
+    # Segments of a few words, rather than the usual hundreds of bytes, fit more kinds of text into a dictionary.
+    good_one, bad_one = (zstandard.train_dictionary(size, pieces, k=32, d=6, level=_LEVEL) for pieces in (good, bad))
     return good_one.as_bytes(), bad_one.as_bytes()
 
 
-def _logistic_curve(savings: np.ndarray, is_good: np.ndarray) -> tuple[float, float]:
-    """Give the slope and intercept of Platt's scaling, whose smoothed targets keep both finite."""
-    order = np.lexsort((is_good, savings))
+def _logistic_curve(inputs: np.ndarray, is_good: np.ndarray) -> list[float]:
+    """Give the coefficients of Platt's scaling, whose smoothed targets keep them finite."""
     goods, bads = is_good.sum(), (1 - is_good).sum()
-    targets = np.where(is_good[order] == 1, (goods + 1) / (goods + 2), 1 / (bads + 2))
-    inputs, curve = np.column_stack([savings[order], np.ones(len(savings))]), np.zeros(2)
+    targets, curve = np.where(is_good == 1, (goods + 1) / (goods + 2), 1 / (bads + 2)), np.zeros(inputs.shape[1])
 
     def loss(candidate: np.ndarray) -> float:
         return np.sum(np.logaddexp(0, inputs @ candidate) - targets * (inputs @ candidate))
@@ -138,6 +163,6 @@ def _logistic_curve(savings: np.ndarray, is_good: np.ndarray) -> tuple[float, fl
         while loss(curve + step) > loss(curve):
             step /= 2
         if loss(curve) - loss(curve + step) < 1e-10:
-            return float(curve[0]), float(curve[1])
+            return curve.tolist()
         curve += step
     raise ArithmeticError("the calibration did not converge")
