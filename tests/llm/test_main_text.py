@@ -14,6 +14,7 @@ from wagenpark.llm.queries import page_articles
 PAGES = "page_id long, html string"
 STORY = [f"{prose(seed, 15)}, {prose(-seed, 20)}, {prose(seed + 50, 9)}." for seed in range(1, 7)]
 OTHER = f"<p>{prose(90, 30)}, {prose(91, 30)}, {prose(92, 30)}</p>"
+SOUP = "<p> </p> <a> <li> <td> </div> <div> <nav> <main> <article> <h1> <svg> <b hidden> <![ <!-- &# < x".split()
 LINKS = "".join(f'<li><a href="/{seed}">{prose(seed, 8)}, {prose(seed, 8)}</a>' for seed in range(30))
 
 
@@ -28,16 +29,24 @@ LAYOUTS = {
         <p>By someone</p></header>{BODY}<footer>Tags</footer></article></main><aside>{OTHER}</aside><footer>{OTHER}""",
     "named": f"""<div id="cookie-notice">{OTHER}</div><div class="page has-sidebar"><div class="post"><h1>Title</h1>
         {paragraphs(STORY[:3])}<div class="adSlot">Buy now</div>{paragraphs(STORY[3:])}</div>
-        <div class="sidebar">{OTHER}</div></div><section id="comments">{f"<article>{OTHER}</article>" * 20}</section>""",
+        <div class="sidebar">{OTHER}</div></div>
+        <section id="comments">{f"<article>{OTHER}</article>" * 20}</section>""",
     "nameless": f"""<div><ul>{LINKS}</ul></div><div><div><h1>Title</h1>{BODY}<ul>{LINKS[:400]}</ul></div></div>
         <div><p>Short note.</p></div>""",
     "split": f"""<div><h1>Title</h1><div>{paragraphs(STORY[:3])}</div><div><ul>{LINKS}</ul></div>
         <div>{paragraphs(STORY[3:5])}</div><p>{STORY[5]}</p><p>Print</p></div>""",
     "table": f"<table><tr><td><ul>{LINKS}</ul><td><h1>Title</h1><p>{'<p>'.join(STORY)}<tr><td>Imprint</table>",
-    "sections": f"<article><h1>Title</h1>{''.join(f'<section><div>{text}</div></section>' for text in STORY)}</article>",
+    "sections": f"""<article><h1>Title</h1>
+        {"".join(f"<section><div>{text}</div></section>" for text in STORY)}</article>""",
+    "wrapped in furniture names": f"""<form id="page"><div class="content-sidebar-wrap"><div class="post tag-social">
+        <div class="post-header"><h1>Title</h1><p>By someone</p></div><div>{BODY}</div></div>
+        <div class="sidebar">{OTHER}</div></div></form>""",
+    "meaningless names": f"""<div class="q1"><ul>{LINKS}</ul></div><div class="q2"><h1>Title</h1>{BODY}</div>
+        <div class="q3">{f'<div class="q4">{OTHER}</div>' * 4}</div>""",
     "wrapped in a form": f"<form><main><h1>Title</h1>{BODY}<form><p>Your name</p><input></form></main></form>",
     "hidden": f"""<title>Tab</title><div><h1>Title</h1><script>"</p><p>code"</script><style>p {{}}</style>{BODY}
-        <p hidden>One</p><div style="display: none">{OTHER}</div><!-- <p>Two</p> --><noscript>{OTHER}</noscript></div>""",
+        <p hidden>One</p><div style="display: none">{OTHER}</div><!-- <p>Two</p> -->
+        <noscript>{OTHER}</noscript></div>""",
 }
 
 
@@ -53,7 +62,7 @@ def test_blocks_are_decoded_and_their_white_space_folded():
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from("<p> </p> <a> <li> <td> </div> <div> <nav> <main> <svg> <b hidden> <![ <!-- &# < x".split())))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_any_tag_soup_is_read(pieces):
     assert all(block and block == block.strip() for block in article_blocks(" ".join(pieces)))
 

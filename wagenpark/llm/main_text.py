@@ -43,7 +43,8 @@ ARTICLE_WORDS = frozenset("article content entry main post story".split())
 
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 ARTICLE_BONUS = 25
-SIBLING_SHARE = 0.2
+LIKE_SIBLING_SHARE = 0.2
+OTHER_SIBLING_SHARE = 0.6
 PROSE_LENGTH = 80
 PROSE_LINK_DENSITY = 0.25
 MENU_LINK_DENSITY = 0.5
@@ -79,6 +80,8 @@ class _Element:
     furniture: bool = False
     names_article: bool = False
     holds_main: bool = False
+    style_class: str | None = None
+    holds_headline: bool = False
     in_article: bool = False
     has_prose: bool = False
     length: int = 0
@@ -122,12 +125,21 @@ def article_blocks(html: str) -> list[str]:
 
 
 def _outside_furniture(page: "_Page") -> list[_Block]:
-    """Leave out the furniture, but not a wrapper around the main content, nor the headline in an article's header."""
+    """Leave out the furniture, but neither the headline in an article's header nor a mere wrapper.
+
+    A wrapper holds the main element, or a headline together with most of the page's text.
+    """
+    held = Counter()
+    for block in page.blocks:
+        held[block.element] += len(block.text) - block.link_length
     for element in reversed(page.elements[1:]):
         element.parent.holds_main |= element.holds_main
+        element.parent.holds_headline |= element.holds_headline or element.tag == "h1"
+        held[element.parent] += held[element]
     for element in page.elements[1:]:
-        element.furniture = element.parent.furniture or (element.furniture and not element.holds_main)
-        element.in_article = element.parent.in_article or (element.tag in ("article", "main") and not element.furniture)
+        holds_most = element.holds_headline and element.tag != "header" and 2 * held[element] > held[page.elements[0]]
+        element.furniture = element.parent.furniture or (element.furniture and not (element.holds_main or holds_most))
+        element.in_article = element.parent.in_article or (element.names_article and not element.furniture)
         element.furniture &= not (element.tag == "h1" and element.in_article)
     return [block for block in page.blocks if not block.element.furniture]
 
@@ -150,7 +162,7 @@ def _add_points(elements: list[_Element], blocks: list[_Block]) -> None:
 
 def _best_with_siblings(elements: list[_Element]) -> set[_Element]:
     best = max((element for element in elements if element.length), key=_Element.score)
-    least_score = SIBLING_SHARE * best.score()
+    best_points = best.points
     # A part of an article stands for all of it, and an element for the wrappers that hold nothing else.
     if article := next((each for each in best.lineage() if each.tag == "article"), None):
         best = article
@@ -160,9 +172,13 @@ def _best_with_siblings(elements: list[_Element]) -> set[_Element]:
     def belongs(sibling: _Element) -> bool:
         if sibling.link_density() >= PROSE_LINK_DENSITY:
             return False
+        if sibling.tag == "h1" or (sibling.holds_headline and sibling.in_article):
+            return not best.holds_headline
         if sibling.tag in PARAGRAPHS:
-            return sibling.tag == "h1" or (not article and sibling.length >= PROSE_LENGTH)
-        return sibling.points >= least_score and (not article or sibling.tag == "article")
+            return not article and sibling.length >= PROSE_LENGTH
+        is_alike = (sibling.tag, sibling.style_class) == (best.tag, best.style_class) or sibling.names_article
+        share = LIKE_SIBLING_SHARE if is_alike else OTHER_SIBLING_SHARE
+        return sibling.points >= share * best_points and (not article or sibling.tag == "article")
 
     return {best} | {each for each in elements if each.parent is best.parent and belongs(each)}
 
@@ -225,8 +241,9 @@ class _Page(HTMLParser):
             return parent
         words.add(tag)
         names_article, holds_main = not words.isdisjoint(ARTICLE_WORDS), "main" in (tag, attributes.get("role"))
-        self.elements.append(_Element(tag, parent, False, furniture, names_article, holds_main))
-        return self.elements[-1]
+        element = _Element(tag, parent, False, furniture, names_article, holds_main, attributes.get("class"))
+        self.elements.append(element)
+        return element
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
