@@ -12,8 +12,8 @@ from pyspark.sql.types import StructType
 SYLLABLES = "ba de fi go hu ja ke li mo nu pa re si to vu wa ze é ñ ü".split()
 
 # Names that the operators use for columns of their own.
-CLASHING_NAMES = """size score key row bundle digest part lot position weights lines lost kept line_hash secrets shard slot
-    _range _group quality fold label floor rank dimensions item_id words""".split()
+CLASHING_NAMES = """size score key row bundle digest part lot position weights lines lost kept line_hash secrets
+    shard slot _range _group quality fold label floor rank dimensions item_id words""".split()
 
 
 def prose(seed, words):

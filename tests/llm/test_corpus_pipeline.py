@@ -32,8 +32,8 @@ def test_all_stages_but_the_last_give_the_documents_as_they_are(kept):
 
 
 def test_good_documents_stay_and_bad_ones_go(kept, data_dir):
-    staying = set(ids(kept["quality"]))
-    fates = Counter((label, doc_id in staying) for doc_id, label in stored_rows(data_dir, "labels", "doc_id", "quality"))
+    staying, labels = set(ids(kept["quality"])), stored_rows(data_dir, "labels", "doc_id", "quality")
+    fates = Counter((label, doc_id in staying) for doc_id, label in labels)
     assert fates[1, False] <= 0.02 * fates[1, True] and fates[0, True] <= 0.15 * fates[0, False]
 
 

@@ -59,8 +59,8 @@ def test_training_order_follows_the_integral_of_each_schedule(many_partitions):
     plan = curriculum(docs, table(many_partitions, schedules, SCHEDULES), budget=1.125)
     copies = sorted((at, row.source, row.doc_id) for row in plan.collect() for at in row.positions)
     for moment in (0.1, 0.3, 0.5, 0.75, 1.0):
-        demand = {"early": 1 - (1 - moment) ** 2, "late": max(0, 2 * moment - 1) ** 2, "steady": moment, "unscheduled": 0}
-        for source, share in demand.items():
+        demand = {"early": 1 - (1 - moment) ** 2, "late": max(0, 2 * moment - 1) ** 2, "steady": moment}
+        for source, share in (*demand.items(), ("unscheduled", 0)):
             assert sum(at <= moment and own == source for at, own, _ in copies) == pytest.approx(600 * share, abs=1)
 
     ordered = training_order(docs, plan)

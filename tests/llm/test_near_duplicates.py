@@ -1,7 +1,6 @@
 """The Jaccard join against comparing all pairs."""
 
 import random
-from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -36,7 +35,7 @@ def test_sets_just_at_the_threshold_share_a_signature_that_reaches_their_overlap
     apart = common * 100 // percent - common
     shingles = np.array([draw.getrandbits(64) for _ in range(common + apart)], np.uint64)
     lowest = draw.choice([2, 5, 9])
-    frequencies = np.array([draw.randint(lowest, 12 if place < common else lowest + 1) for place in range(len(shingles))])
+    frequencies = np.array([draw.randint(lowest, highest) for highest in [12] * common + [lowest + 1] * apart])
     split = common + draw.randint(0, apart)
     ours, theirs = (
         prefix_signatures(shingles[held], frequencies[held], len(held), Fraction(percent, 100), FrequencyClasses(5, 9))
@@ -47,8 +46,8 @@ def test_sets_just_at_the_threshold_share_a_signature_that_reaches_their_overlap
 
 def test_frequent_shingles_sign_only_in_combination():
     shingles = np.random.default_rng(0).integers(0, 2**64, 100, np.uint64)
-    singles = set((shingles >> 1).tolist())
-    rare, frequent = (prefix_signatures(shingles, np.full(100, n), 100, Fraction(4, 5), FrequencyClasses()) for n in (2, 99))
+    singles, classes = set((shingles >> 1).tolist()), FrequencyClasses()
+    rare, frequent = (prefix_signatures(shingles, np.full(100, n), 100, Fraction(4, 5), classes) for n in (2, 99))
     assert len(rare) == 21 and rare.keys() <= singles
     assert frequent and singles.isdisjoint(frequent)
 
@@ -67,7 +66,8 @@ def test_tangled_groups_and_odd_rows_come_out_exactly(spark, monkeypatch, size,
     texts += [" ".join(prose(2, 600).split()[start : start + 100]) for start in range(0, 500, 9)]
     texts += [" ".join(prose(3, 200).split()[:length]) for length in (1, 2, 4, 5, 8, 9, 11, 30, 36, 60, 74, 92, 200)]
     texts += [" ".join(draw.sample(vocabulary, draw.randint(1, 22))) for _ in range(200)]
-    texts += [None, None, "", " \n", "Two Words", "two\twords", "É", "é", prose(4, 30_000), edited(prose(4, 30_000), 1, 300)]
+    texts += [None, None, "", " \n", "Two Words", "two\twords", "É", "é"]
+    texts += [prose(4, 30_000), edited(prose(4, 30_000), 1, 300)]
     draw.shuffle(texts)
     rows = [*enumerate(texts, -5), (-5, texts[0]), (None, prose(1, 120))]
     docs = with_clashing_columns(table(spark, rows))

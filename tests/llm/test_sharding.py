@@ -20,7 +20,8 @@ def plain_manifest(rows_in_order, shards):
 
 
 def test_the_sample_documents_fill_forty_shards_of_nearly_equal_bytes(many_partitions, data_dir):
-    rows = sorted(stored_rows(data_dir, "documents", "doc_id", "text"), key=lambda row: (crc32(row[1].encode()), row[0]))
+    rows = stored_rows(data_dir, "documents", "doc_id", "text")
+    rows.sort(key=lambda row: (crc32(row[1].encode()), row[0]))
     result = balanced_shards(many_partitions, data_dir)
     manifest, sizes = result.drop("law", "grown_shard").collect(), Counter()
     assert in_order(manifest) == in_order(plain_manifest(rows, 40))

@@ -28,7 +28,7 @@ def test_words_have_equal_hashes_exactly_if_they_are_equal(texts):
 @settings(deadline=None)
 @given(TEXTS, st.integers(1, 5))
 def test_ngrams_never_reach_into_the_text_before(texts, size):
-    grams = [tuple(words[max(0, end - size + 1) : end + 1]) for words in map(words_of, texts) for end in range(len(words))]
+    grams = [tuple(words[: end + 1][-size:]) for words in map(words_of, texts) for end in range(len(words))]
     assert_one_to_one(grams, split_words([text.encode() for text in texts]).ngrams(size).tolist())
 
 
