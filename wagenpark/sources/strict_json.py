@@ -1,19 +1,28 @@
-"""All-or-nothing JSON parsing with Spark's own parser.
+"""All-or-nothing, verbatim JSON parsing with Spark's own parser.
 
-`from_json` alone is too forgiving for a landing zone: it ignores whatever follows the first value and
-keeps the readable half of a damaged record. The text is therefore parsed inside an envelope that closes
-properly only around exactly one valid value.
+`from_json` alone is unfit for a landing zone in two ways. It ignores whatever follows the first value and keeps the
+readable half of a damaged record, so the text is parsed inside an envelope that closes properly only around exactly
+one valid value. And it respells fractions and nested values that are read as text, so in the few texts that have
+any, these are first turned into JSON strings of their own spelling.
 """
 
+import json
 from collections.abc import Iterable
+from functools import cache
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
-_OPENING, _CLOSING = '{"_items":[', ',null],"_closed":true}'
+# The envelope's key and closing item. No text can know it, so none can close the envelope itself or open another.
+_SEAL = f"_seal_{uuid4().hex}"
 _OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_damaged"}
 
+_MAY_BE_RESPELLED = r'"\s*+:\s*+(?:[\[{]|-0|-?\d++[.eE])'
+# A bracket, a number, or everything up to the next of these, strings included.
+_PIECE = r'[\[\]{}]|[-\d][-+.\deE]*+|(?:"(?:[^"\\]++|\\.)*+"|[^"\[\]{}\d-]++)++'
+
 
 def object_type(fields: Iterable[str] | None) -> DataType:
     """Give the type of a JSON object read as text: the named fields, or a map of all for `None`.
@@ -27,10 +36,60 @@ def object_type(fields: Iterable[str] | None) -> DataType:
 
 def with_json(rows: DataFrame, name: str, text: Column, data_type: DataType) -> DataFrame:
     """Add column `name`: `text` parsed as `data_type`, or null unless it is one valid value of that type."""
-    schema = StructType().add("_items", ArrayType(data_type)).add("_closed", BooleanType()).add("_damaged", "string")
-    parsed = F.from_json(F.concat(F.lit(_OPENING), text, F.lit(_CLOSING)), schema, _OPTIONS)
-    items = F.col("_items")
-    whole = F.col("_closed") & F.isnull("_damaged") & (F.size(items) == 2) & F.isnull(F.get(items, 1))
+    envelope, content = _envelope_and_content(data_type)
     # A generator of one row keeps Spark from copying the parse into every filter that reads its result.
-    opened = rows.select("*", F.inline(F.array(parsed)))
-    return opened.withColumn(name, F.when(whole, F.get(items, 0))).drop(*schema.names)
+    opened = rows.withColumn("_text", text).withColumn("_envelope", F.explode(F.array(envelope)))
+    return opened.withColumn(name, F.explode(F.array(content))).drop("_text", "_envelope")
+
+
+@cache
+def _envelope_and_content(data_type: DataType) -> tuple[Column, Column]:
+    """Give the parse of column `_text` in its envelope, and the value that follows from that as column `_envelope`."""
+    schema = StructType().add(_SEAL, ArrayType(data_type)).add("_damaged", "string")
+    closing_item, path = _sealed_value(data_type)
+
+    def parsed(text: Column) -> Column:
+        opening, closing = F.lit(f'{{"{_SEAL}":['), F.lit(f",{json.dumps(closing_item)}]}}")
+        return F.from_json(F.concat(opening, text, closing), schema, _OPTIONS)
+
+    text, items = F.col("_text"), F.col("_envelope")[_SEAL]
+    seal = items
+    for step in (1, *path):
+        seal = F.get(seal, step) if isinstance(step, int) else seal[step]
+    whole = F.isnull("_envelope._damaged") & (F.size(items) == 2) & (seal == _SEAL)
+    verbatim = F.when(text.rlike(_MAY_BE_RESPELLED), parsed(_values_quoted(text, len(path)))[_SEAL]).otherwise(items)
+    return parsed(text), F.when(whole, F.get(verbatim, 0))
+
+
+def _sealed_value(data_type: DataType) -> tuple[object, tuple[int | str, ...]]:
+    """Give a value of a type that holds nothing but the seal, and the steps that lead to it."""
+    if isinstance(data_type, StringType):
+        return _SEAL, ()
+    if isinstance(data_type, ArrayType):
+        element, path = _sealed_value(data_type.elementType)
+        return [element], (0, *path)
+    key = data_type.names[0] if isinstance(data_type, StructType) else ""
+    return {key: _SEAL}, (key,)
+
+
+def _values_quoted(text: Column, depth: int) -> Column:
+    """Rewrite valid JSON so that each number, array and object inside `depth` brackets is a string of its own text."""
+
+    def quote_if(condition: Column) -> Column:
+        return F.when(condition, '"').otherwise("")
+
+    def extended(done: Column, piece: Column) -> Column:
+        opens, closes = piece.isin("[", "{"), piece.isin("]", "}")
+        level = done["level"] + opens.cast("int")
+        is_number = (level == depth) & piece.rlike(r"^[-\d]")
+        as_string = F.to_json(F.array(piece))
+        rewritten = F.concat(
+            done["text"],
+            quote_if(is_number | (opens & (level == depth + 1))),
+            F.when(level > depth, F.substring(as_string, 3, F.length(as_string) - 4)).otherwise(piece),
+            quote_if(is_number | (closes & (level == depth + 1))),
+        )
+        return F.struct(rewritten.alias("text"), (level - closes.cast("int")).alias("level"))
+
+    start = F.struct(F.lit("").alias("text"), F.lit(0).alias("level"))
+    return F.aggregate(F.regexp_extract_all(text, F.lit(_PIECE), 0), start, extended)["text"]
