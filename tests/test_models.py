@@ -102,3 +102,9 @@ def test_the_yearly_change_is_between_rounded_shares_and_skips_missing_years(fle
         ("ICE", 2021, 100.0, 33.33),
         ("ICE", 2022, 33.33, -66.67),
     ]
+
+
+def test_a_plate_with_a_hundred_thousand_distinct_fuels_is_collapsed(fleet):
+    names = [f"Fuel {number:06d}" for number in range(100_000)]
+    collapsed = fleet(fuels=[fuel("0000000", name, str(number)) for number, name in enumerate(names)]).fuel_by_vehicle
+    assert rows_of(collapsed, "distinct_fuel_count", "fuel_combination") == [(len(names), "+".join(names))]

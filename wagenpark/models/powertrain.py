@@ -55,22 +55,16 @@ def powertrain_class() -> Column:
 
 
 def fuel_by_vehicle(staged_fuel: DataFrame, *also_by: str) -> DataFrame:
-    """Collapse staged fuel rows to one per plate, and classify the powertrain.
-
-    Staging leaves the rows sorted by plate. A window gathers the set of fuels in that order, whereas the same
-    set among the aggregates would make Spark sort the rows twice more.
-    """
-    keys = ("licence_plate", *also_by)
-    fuels = F.sort_array(F.collect_set("fuel_type").over(Window.partitionBy(*keys)))
-    return staged_fuel.withColumn("_fuels", fuels).groupBy(*keys).agg(*_collapsed_columns())
+    """Collapse staged fuel rows to one per plate, and classify the powertrain. Each task collapses its rows first."""
+    return staged_fuel.groupBy("licence_plate", *also_by).agg(*_collapsed_columns())
 
 
 @cache
 def _collapsed_columns() -> tuple[Column, ...]:
-    fuels = F.col("_fuels")
+    fuels = F.collect_set("fuel_type")
     return (
-        F.nullif(F.max(F.array_join(fuels, "+")), F.lit("")).alias("fuel_combination"),
-        F.nullifzero(F.max(F.size(fuels))).cast("bigint").alias("distinct_fuel_count"),
+        F.nullif(F.array_join(F.sort_array(fuels), "+"), F.lit("")).alias("fuel_combination"),
+        F.nullifzero(F.size(fuels)).cast("bigint").alias("distinct_fuel_count"),
         F.count("*").alias("fuel_row_count"),
         *(F.max(column).alias(column) for column in _GREATEST),
         runs_on(ELECTRICITY).alias("has_electric"),
@@ -90,8 +84,7 @@ def fuel_timeline(raw_fuel: DataFrame) -> DataFrame:
     entries = rows_per_extract(raw_fuel, SEQUENCE_FIELDS["fuel"]).select(
         staged("licence_plate"), "_extracted_at", staged("fuel_type"), *values
     )
-    # One shuffle by plate serves this aggregation as well as the windows and joins that follow it.
-    return fuel_by_vehicle(entries.repartition("licence_plate"), "_extracted_at").drop("fuel_row_count")
+    return fuel_by_vehicle(entries, "_extracted_at").drop("fuel_row_count")
 
 
 def with_fuels(vehicles: DataFrame, fuels: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wagenpark.operators.joins import having_keys
+
 type Order = Sequence[Column | str]
 
 
@@ -25,12 +27,7 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Order) -> DataFram
 def latest_delivery(rows: DataFrame, key: str, entry: str, delivered_at: str, serial: str) -> DataFrame:
     """Keep each key's entries of its latest delivery; of a repeated entry the highest `serial` counts.
 
-    Repeats are removed per entry first. However many rows a key has, the task that picks its delivery
-    then sees only one per distinct entry.
+    The latest delivery is aggregated and joined back, so no task needs all entries of a key, however many.
     """
-    return (
-        first_per_key(rows, [key, entry], [F.desc(delivered_at), F.desc(serial)])
-        .withColumn("_latest", F.max(delivered_at).over(Window.partitionBy(key)))
-        .where(F.col(delivered_at) == F.col("_latest"))
-        .drop("_latest")
-    )
+    latest = rows.groupBy(key).agg(F.max(delivered_at).alias(delivered_at))
+    return having_keys(first_per_key(rows, [key, entry], [F.desc(delivered_at), F.desc(serial)]), latest.hint("merge"))
