@@ -93,6 +93,15 @@ def test_the_running_estimate_needs_no_raw_rows_of_earlier_extracts(spark, tmp_p
     assert rows_of(sketches.distinct_plate_trend(stored.read())) == [(day(1), 3, 2, 2), (day(2), 2, 2, 3)]
 
 
+def test_a_late_page_of_the_oldest_extract_corrects_its_sketch_and_count(spark, tmp_path):
+    stored, landed = Table(spark, str(tmp_path)), [vehicle("A"), vehicle("A", on=2), vehicle("B", on=3)]
+    for rows in (landed, *[[*landed, vehicle("C"), vehicle("D")]] * 2):
+        sketches.update_plate_sketches(frame(spark, "raw_vehicles", rows), stored)
+    trend = sketches.distinct_plate_trend(stored.read())
+    assert rows_of(trend) == [(day(1), 3, 3, 3), (day(2), 1, 1, 3), (day(3), 1, 1, 4)]
+    assert stored.version() == 2
+
+
 def assert_frequent_pairs(estimates, counts):
     total, reported = counts.total(), {(brand, name): size for brand, name, size, _ in estimates}
     assert {row[3] for row in estimates} == {total}

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from tests.support.compare import rows_of
@@ -77,6 +78,12 @@ def test_adoption_curves_of_the_register_have_the_greatest_likelihood(spark, dat
     assert_greatest_likelihood(curves, counts)
 
 
+def test_a_curve_that_has_not_converged_is_not_returned(spark, small_dir, monkeypatch):
+    monkeypatch.setattr("wagenpark.learning.adoption_curve._MAX_STEPS", 2)
+    with pytest.raises(PythonException, match="not converged"):
+        queries.bev_adoption_curve(spark, small_dir).collect()
+
+
 def test_only_brands_with_a_finite_best_curve_are_fitted_however_steep_it_is(spark):
     counts = Counter(
         {

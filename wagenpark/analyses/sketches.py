@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wagenpark.models.extracts import as_applied, landed_extracts, rows_of_extracts, unapplied
 from wagenpark.models.marts import YEAR_AND_CLASS
-from wagenpark.operators.incremental import above, high_water_mark
 from wagenpark.storage.table import Table
 
 # 2**14 HyperLogLog buckets give distinct counts a standard error of 0.8%.
@@ -47,18 +47,18 @@ def approx_price_quantiles(reported: DataFrame, pct_levels: Sequence[int] = (10,
 def update_plate_sketches(raw_vehicles: DataFrame, sketches: Table, *, full_refresh: bool = False) -> None:
     """Store a row count and a sketch of the plates per extract.
 
-    Only the last stored extract, which may have gained late pages, and later ones are read. `full_refresh`
-    redoes every extract in `raw_vehicles`.
+    Only the plates of extracts that are new, or have gained late pages, are read. `full_refresh` redoes every
+    extract in `raw_vehicles`.
     """
-    mark = None if full_refresh else high_water_mark(sketches, "_extracted_at")
+    extracts = landed_extracts(raw_vehicles)
     # The sketch skips empty text, and the prefix makes the empty plate count like any other.
     plates = F.hll_sketch_agg(F.concat(F.lit("#"), "kenteken"), HLL_BITS)
     summaries = (
-        raw_vehicles.where(above(F.col("_extracted_at"), mark, inclusive=True))
+        rows_of_extracts(raw_vehicles, extracts if full_refresh else unapplied(extracts, sketches))
         .groupBy("_extracted_at")
         .agg(F.count("*").alias("row_count"), plates.alias("plates"))
     )
-    sketches.upsert(summaries, ["_extracted_at"])
+    sketches.upsert(summaries, ["_extracted_at"], as_applied(extracts))
 
 
 def distinct_plate_trend(sketches: DataFrame) -> DataFrame:

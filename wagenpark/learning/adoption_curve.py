@@ -80,7 +80,7 @@ def _logistic_fit(years: range) -> Callable[[Column, Column], Column]:
             moved = np.abs(steps @ design.T).max(axis=1, where=trials > 0, initial=_TOLERANCE, keepdims=True)
             lines += steps * np.log1p(moved) / moved
             if moved.max() <= _TOLERANCE:
-                break
-        return pd.DataFrame(lines, columns=["intercept", "slope"])
+                return pd.DataFrame(lines, columns=["intercept", "slope"])
+        raise ArithmeticError(f"an adoption curve has not converged after {_MAX_STEPS} steps")
 
     return fit
