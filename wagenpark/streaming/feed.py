@@ -1,25 +1,27 @@
 """Streams over the register's record feed."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import timedelta
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wagenpark.functions.cleaning import sentence_text
 from wagenpark.models.staging import raw_field
-from wagenpark.operators.joins import hot_keys, join_salted
+from wagenpark.operators.joins import having_keys, hot_keys, join_salted
 from wagenpark.parallel import run_together
 from wagenpark.settings import FIRST_YEAR
 from wagenpark.sources.records import field, has_plate, in_scope, parse_records, readable_records
 from wagenpark.sources.schemas import VEHICLE_FIELDS
 from wagenpark.storage.scratch import cached, materialized
-from wagenpark.streaming.batches import Batch, few_state_stores, start_batches
+from wagenpark.storage.table import Notes, Table
+from wagenpark.streaming.batches import Batch, start_batches
 
 MATCH_WINDOW = timedelta(hours=48)
 
-_MONITOR_STATE_STORES = 8
 _MATCH_KEY = ("licence_plate", "period")
 _PAIR_COLUMNS = (
     "vehicle_record_id",
@@ -75,8 +77,7 @@ def monitor_feed(records: DataFrame, target: str, every: str | None = None) -> S
         # A repeated batch is upserted again: that is harmless, and Spark commits its state only if it is read.
         batch.table("hourly").upsert(batch.rows.hint("rebalance"), ["dataset", "hour_start"], batch.notes)
 
-    with few_state_stores(records.sparkSession, _MONITOR_STATE_STORES):
-        return start_batches(hourly, target, publish, every, output_mode="update")
+    return start_batches(hourly, target, publish, every, output_mode="update")
 
 
 def match_vehicles_to_fuel(
@@ -86,7 +87,8 @@ def match_vehicles_to_fuel(
 
     Records wait in `<target>/waiting` for partners, however late those come. Time is cut into periods one
     window long, and a record meets only those of its own and the adjacent periods. That lets a batch skip
-    the waiting files of all other periods. A plate that is hot even within a period is salted.
+    the waiting files of all other periods, and only the waiting records of its own plates and periods are joined.
+    A plate that is hot even within a period is salted.
     """
     micros, fuel_field = window // timedelta(microseconds=1), raw_field("fuel_type")
     arrivals = (
@@ -103,6 +105,15 @@ def match_vehicles_to_fuel(
     )
     within_window = F.abs(F.unix_micros("vehicle_published_at") - F.unix_micros("fuel_published_at")) <= micros
 
+    def append_pairs(new: DataFrame, earlier: DataFrame, pairs: Table, notes: Notes) -> None:
+        both = new.union(earlier)
+        with materialized(hot_keys(_vehicle_side(both), _fuel_side(both), _MATCH_KEY)) as hot:
+            meetings = (
+                join_salted(_vehicle_side(vehicles), _fuel_side(fuels), _MATCH_KEY, hot)
+                for vehicles, fuels in ((new, both), (earlier, new))
+            )
+            pairs.append(reduce(DataFrame.union, meetings).where(within_window).select(*_PAIR_COLUMNS), notes)
+
     def match(batch: Batch) -> None:
         pairs, waiting = batch.table("pairs"), batch.table("waiting")
         if not batch.is_new_to(waiting):
@@ -110,32 +121,39 @@ def match_vehicles_to_fuel(
         part = waiting.stage(batch.rows)
         # The batch joins the waiting records last, so a repeat still finds them as they were before it.
         if batch.is_new_to(pairs):
-            new = waiting.read_part(part)
-            earlier = _near_in_time(waiting.read(), new) if waiting.exists() else new.limit(0)
-            both = new.union(earlier)
-            with materialized(hot_keys(_vehicle_side(both), _fuel_side(both), _MATCH_KEY)) as hot:
-                meetings = (
-                    join_salted(_vehicle_side(vehicles), _fuel_side(fuels), _MATCH_KEY, hot)
-                    for vehicles, fuels in ((new, both), (earlier, new))
-                )
-                pairs.append(reduce(DataFrame.union, meetings).where(within_window).select(*_PAIR_COLUMNS), batch.notes)
+            with possible_partners(waiting, new := waiting.read_part(part)) as earlier:
+                append_pairs(new, earlier, pairs, batch.notes)
         waiting.append(part, batch.notes)
 
     return start_batches(arrivals, target, match, every)
 
 
-def _near_in_time(waiting: DataFrame, new: DataFrame) -> DataFrame:
-    first, last = new.agg(F.min("period"), F.max("period")).first()
-    return waiting.limit(0) if first is None else waiting.where(F.col("period").between(first - 1, last + 1))
+@contextmanager
+def possible_partners(waiting: Table, new: DataFrame) -> Iterator[DataFrame]:
+    """Give the waiting records that have the plate of a new one, in its period or an adjacent one."""
+    first, last = new.agg(F.min("period"), F.max("period")).first() if waiting.exists() else (None, None)
+    if first is None:
+        yield new.limit(0)
+        return
+    near_in_time = waiting.read().where(F.col("period").between(first - 1, last + 1))
+    with (
+        materialized(new.select("licence_plate", _adjacent_periods()).distinct()) as keys,
+        materialized(having_keys(near_in_time, keys)) as partners,
+    ):
+        yield partners
 
 
-def _vehicle_side(records: DataFrame) -> DataFrame:
+def _adjacent_periods() -> Column:
     period = F.col("period")
+    return F.explode(F.array(period - 1, period, period + 1)).alias("period")
+
+
+def _vehicle_side(records: DataFrame) -> DataFrame:
     return records.where("dataset = 'vehicles'").select(
         F.col("record_id").alias("vehicle_record_id"),
         F.col("published_at").alias("vehicle_published_at"),
         "licence_plate",
-        F.explode(F.array(period - 1, period, period + 1)).alias("period"),
+        _adjacent_periods(),
     )
 
 
