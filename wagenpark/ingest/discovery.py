@@ -9,7 +9,7 @@ from wagenpark.functions.cleaning import parse_date, parse_iso_date, sentence_te
 from wagenpark.functions.measures import percent
 from wagenpark.functions.times import utc_date
 from wagenpark.models.staging import VEHICLE_COLUMNS, raw_field
-from wagenpark.operators.joins import lookup
+from wagenpark.operators.joins import join_splittable
 from wagenpark.operators.latest import top_per_key
 from wagenpark.sources.records import (
     field,
@@ -27,6 +27,8 @@ from wagenpark.storage.table import Table
 SAMPLE_SIZE = 50
 EXAMPLE_WIDTH = 44
 
+_FIELD_LOTS = 256
+
 DATE_FIELDS = tuple(name for name, convert in VEHICLE_COLUMNS.values() if convert is parse_date)
 
 
@@ -76,8 +78,8 @@ def _sample_ends(records: DataFrame, known: DataFrame, sample_size: int) -> Data
     The sample cannot reach beyond that many of the known ids, so later records need not be parsed again.
     """
     bound = F.get(F.sort_array(F.collect_list("record_id")), sample_size - 1)
-    bounds = known.groupBy("dataset").agg(bound.alias("bound"))
-    early = records.where(F.coalesce(F.col("record_id") <= lookup(bounds, F.col("dataset")), F.lit(True)))
+    bounds = materialize(known.groupBy("dataset").agg(bound.alias("bound")))
+    early = join_splittable(records, bounds, ["dataset"]).where("bound IS NULL OR record_id <= bound")
     sample = top_per_key(_considered(early), ["dataset"], ["record_id"], sample_size, "rank")
     return sample.groupBy("dataset").agg(F.max("record_id").alias("sample_end"))
 
@@ -134,11 +136,14 @@ def fuel_field_coverage(records: DataFrame) -> DataFrame:
         .groupBy("fuel_type", "field")
         .agg(F.sum("records").alias("filled"))
     )
-    all_fields = census.agg(F.collect_set("field")).scalar()
+    # Each fuel meets the field names lot by lot, so that no task needs them all.
+    own_lot, every_lot = F.pmod(F.hash("field"), F.lit(_FIELD_LOTS)), F.sequence(F.lit(0), F.lit(_FIELD_LOTS - 1))
+    names = census.select("field").dropna().distinct().withColumn("lot", own_lot)
     return (
         census.where("field IS NULL")
-        .select("fuel_type", F.col("filled").alias("records"), all_fields.alias("names"))
-        .select("fuel_type", F.explode("names").alias("field"), "records")
+        .select("fuel_type", F.col("filled").alias("records"), F.explode(every_lot).alias("lot"))
+        .join(names, "lot")
+        .drop("lot")
         .join(census, ["fuel_type", "field"], "left")
         .fillna({"filled": 0})
         .withColumn("fill_pct", percent(F.col("filled"), F.col("records")))
