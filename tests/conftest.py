@@ -22,6 +22,12 @@ LOCAL_SETTINGS = {
 }
 
 
+def sample_folder(name):
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = session_builder("wagenpark-tests").config(map=LOCAL_SETTINGS).getOrCreate()
@@ -32,13 +38,13 @@ def spark():
 @pytest.fixture(scope="session")
 def small_dir():
     """A data folder with about a thousand vehicles."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def data_dir():
     """A data folder with about ten thousand vehicles."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -56,6 +56,8 @@ def awkward_tables(seed):
         "raw_body": _landed(chance, "body", SATELLITE_DAYS, 200),
         "source_records": [_record(chance) for _ in range(600)],
         "source_pages": [saved for request in range(60) for saved in _request(chance, request)],
+        "followup_pages": [saved for request in range(150) for saved in _request(chance, request)],
+        "extract_caps": [(day(number), cap) for number, cap in zip(RUNS, (10, None, 10**6, 0), strict=False)],
         "extract_runs": [(day(number), is_full) for number, is_full in RUNS.items()],
         "national_figures": figures,
     }
@@ -93,6 +95,8 @@ def _delivered(chance, dataset):
 def _record(chance):
     dataset = chance.choice(DATASETS)
     payload = chance.choice(_BAD_PAYLOADS) if chance.random() < 0.1 else _delivered(chance, dataset)
+    # The SQL cannot give a nested value as it was spelled, only without its spaces.
+    payload = json.dumps(payload, separators=(",", ":")) if isinstance(payload, dict) else payload
     published_at = day(152) + timedelta(hours=12 * chance.randrange(40), microseconds=chance.choice([0, 0, -1, 1]))
     return record(dataset if chance.random() < 0.95 else "axles", payload, published_at)
 

@@ -44,6 +44,8 @@ def _columns(table):
 def _comparable(data_type):
     if pa.types.is_timestamp(data_type):
         return pa.timestamp("us", "UTC")
+    if pa.types.is_list(data_type):
+        return pa.list_(_comparable(data_type.value_type))
     return pa.string() if "string" in str(data_type) and not pa.types.is_nested(data_type) else data_type
 
 

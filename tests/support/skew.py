@@ -28,7 +28,11 @@ AS_IF_LARGE = {
 
 _FILES_PER_TABLE = 4
 _HOT_PLATE = "if(hash(row_id) % 3 = 0, '0000000', kenteken) AS kenteken"
-# A third of the rows get one plate or request, and half of the vehicles one brand, model, price and date.
+_ONE_EXTRACT = "if(hash(row_id) % 3 = 0, max(_extracted_at) OVER (), _extracted_at) AS _extracted_at"
+_HOT_REQUEST = """if(hash(page_id) % 3 = 0, 0, request_id) AS request_id,
+    if(hash(page_id) % 3 = 0, (page_id % 100000)::INT, page_offset) AS page_offset"""
+# A third of the rows get one plate or request, and half of the vehicles one brand, model, price and date. That plate's
+# fuel and body rows are distinct entries of one extract, so that no step can shrink them as repeats.
 _HOT_COLUMNS = {
     "raw_vehicles": f"""{_HOT_PLATE},
         if(hash(kenteken) % 2 = 0, 'ALFARA', merk) AS merk,
@@ -36,21 +40,26 @@ _HOT_COLUMNS = {
         if(hash(kenteken) % 2 = 0, '30000', catalogusprijs) AS catalogusprijs,
         if(hash(kenteken) % 2 = 0, '20200601', datum_eerste_tenaamstelling_in_nederland)
             AS datum_eerste_tenaamstelling_in_nederland""",
-    "raw_fuel": _HOT_PLATE,
-    "raw_body": _HOT_PLATE,
+    "raw_fuel": f"""{_HOT_PLATE},
+        if(hash(row_id) % 3 = 0, row_id::VARCHAR, brandstof_volgnummer) AS brandstof_volgnummer,
+        if(hash(row_id) % 3 = 0, 'Fuel ' || row_id, brandstof_omschrijving) AS brandstof_omschrijving,
+        {_ONE_EXTRACT}""",
+    "raw_body": f"""{_HOT_PLATE},
+        if(hash(row_id) % 3 = 0, row_id::VARCHAR, carrosserie_volgnummer) AS carrosserie_volgnummer,
+        {_ONE_EXTRACT}""",
     "source_records": """
         if(hash(record_id) % 3 = 0, regexp_replace(payload, '"kenteken": ?"\\w*"', '"kenteken":"0000000"'), payload)
             AS payload""",
-    "source_pages": """
-        if(hash(page_id) % 3 = 0, 0, request_id) AS request_id,
-        if(hash(page_id) % 3 = 0, (page_id % 100000)::INT, page_offset) AS page_offset""",
+    "source_pages": _HOT_REQUEST,
+    "followup_pages": _HOT_REQUEST,
 }
 
 
 @dataclass
 class Work:
-    """What a query did: the operators in its plans, and per stage the shuffled rows that each task read."""
+    """What a query did: its plans, their operators, and per stage the shuffled rows that each task read."""
 
+    plans: list[dict] = field(default_factory=list)
     operators: set[str] = field(default_factory=set)
     rows_per_task: dict[int, list[int]] = field(default_factory=dict)
 
@@ -62,7 +71,7 @@ def write_hot_tables(data_dir, folder):
         table.mkdir(parents=True)
         for part in range(_FILES_PER_TABLE):
             pq.write_table(rows[part::_FILES_PER_TABLE], table / f"{part}.parquet")
-    for name in ("extract_runs", "national_figures"):
+    for name in ("extract_runs", "extract_caps", "national_figures"):
         shutil.copyfile(Path(data_dir, f"{name}.parquet"), Path(folder, f"{name}.parquet"))
     return str(folder)
 
@@ -99,11 +108,13 @@ def _work_by_query(event_log):
                 rows = event["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"]
                 work[query_of_stage[event["Stage ID"]]].rows_per_task.setdefault(event["Stage ID"], []).append(rows)
             elif "sparkPlanInfo" in event:
-                plans[str(event["executionId"])] = _operators(event["sparkPlanInfo"])
+                plans[str(event["executionId"])] = event["sparkPlanInfo"]
     for plan, query in query_of_plan.items():
-        work[query].operators |= plans.get(plan, set())
+        if plan in plans:
+            work[query].plans.append(plans[plan])
+            work[query].operators |= {node["nodeName"] for node in nodes_of(plans[plan])}
     return dict(work)
 
 
-def _operators(plan):
-    return {plan["nodeName"]}.union(*map(_operators, plan["children"]))
+def nodes_of(plan):
+    return [plan, *(node for child in plan["children"] for node in nodes_of(child))]

@@ -6,14 +6,16 @@ from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_matches_sql, rows_of
 from tests.support.rows import car_record, day, frame, record, vehicle, write_tables
 from wagenpark.catalog import expected_sql
-from wagenpark.ingest import landing
+from wagenpark.ingest import capped, landing
 from wagenpark.ingest.capped import bounded_extract
 from wagenpark.ingest.changes import store_change_sets
-from wagenpark.ingest.extract import backfill_satellites, run_extract, run_full_extract
+from wagenpark.ingest.extract import backfill_satellites, run_extract, run_full_extract, run_stratified_extract
+from wagenpark.ingest.lookups import request_plan
 from wagenpark.ingest.merge import merge_entries, merge_new_extracts, merge_vehicles
 from wagenpark.ingest.quarantine import screen_records
 from wagenpark.ingest.raw_zone import RawZone
 from wagenpark.models.extracts import landed_extracts
+from wagenpark.quality.landed import repeated_plates
 from wagenpark.sources.schemas import DATASETS
 from wagenpark.sources.tables import read_table
 from wagenpark.storage.table import Table
@@ -55,9 +57,8 @@ def test_a_cold_start_lands_cars_in_scope_and_only_their_satellites(raw, feed):
     assert not raw.tables["body"].exists()
 
 
-def test_every_delivered_field_lands_even_if_it_cannot_be_a_column(raw, feed, monkeypatch):
-    monkeypatch.setattr(landing, "MAX_FIELD_COLUMNS", 6)
-    odd = {"Kenteken": "x", "row_id": "y", "zeldzaam": "z"}
+def test_every_delivered_field_lands_even_if_it_cannot_be_a_column(raw, feed):
+    odd = {"Kenteken": "x", "row_id": "y", "_other_fields": "z", "lengte\n": "w"}
     run_extract(feed(car_record("A", lengte=" 412", **odd), car_record("B", lengte=5)), raw, day(1))
     assert rows_of(raw.read("vehicles"), "kenteken", "lengte", landing.OTHER_FIELDS) == [
         ("A", " 412", list(odd.items())),
@@ -65,6 +66,31 @@ def test_every_delivered_field_lands_even_if_it_cannot_be_a_column(raw, feed, mo
     ]
 
 
+def test_rows_that_differ_only_in_a_field_without_a_column_conflict(raw, feed):
+    run_extract(feed(*(car_record(plate, Kleur=colour) for plate, colour in ("Ax", "Ay", "Bx", "Bx"))), raw, day(1))
+    assert rows_of(repeated_plates(raw.read("vehicles")), "kenteken", "conflicting") == [("A", True), ("B", False)]
+
+
+def test_a_plain_field_keeps_its_column_among_six_hundred_commoner_ones(raw, feed):
+    many = {f"veld_{number}": str(number) for number in range(600)}
+    run_extract(feed(car_record("A", "20260101", zuinig="Ja")), raw, day(1))
+    later = [car_record("B", "20260102", zuinig="Nee"), *(car_record(plate, "20260102", **many) for plate in "CD")]
+    run_extract(feed(*later), raw, day(2))
+    landed = raw.read("vehicles")
+    assert many.keys() < set(landed.columns) and landing.OTHER_FIELDS not in landed.columns
+    assert rows_of(landed, "zuinig", "veld_599") == [(None, "599"), (None, "599"), ("Ja", None), ("Nee", None)]
+
+
+def test_landing_keeps_nothing_on_the_executors_and_records_its_extracts(raw, feed, monkeypatch):
+    records = feed(car_record("A", "20260105"), car_record("B", "20260103"), entry("fuel", "A"))
+    monkeypatch.setattr(type(records), "persist", None)
+    run_extract(records, raw, day(6))
+    run_full_extract(records, raw, day(7))
+    assert raw.watermark() == "20260105"
+    assert raw.extracts("vehicles") == [(day(6), 2, False), (day(7), 2, True)]
+    assert raw.extracts("fuel") == landed_extracts(raw.read("fuel"), raw.extract_runs())
+
+
 def test_an_increment_adds_later_cars_and_new_columns_and_its_rerun_nothing(raw, feed):
     first = [car_record("A", "20260105"), entry("fuel", "A")]
     run_extract(feed(*first), raw, day(6))
@@ -96,6 +122,44 @@ def test_an_inclusive_watermark_catches_its_own_day_without_landing_a_record_twi
         assert plates(raw) == ["A", "SAME DAY"]
 
 
+def test_an_inclusive_extract_on_adopted_tables_lands_only_new_and_changed_cars_of_that_day(raw, feed, tmp_path):
+    alike = {"voertuigsoort": "Personenauto", "datum_eerste_toelating": "20200101", "datum_tenaamstelling": "20260105"}
+    landed = [vehicle(plate, first_registered=None, **alike) for plate in ("SAME", "CHANGED", None)]
+    raw.adopt(write_tables(tmp_path / "data", raw_vehicles=landed), ["vehicles"])
+    delivered = [car_record(plate, "20260105") for plate in ("SAME", "NEW", None)]
+    run_extract(feed(*delivered, car_record("CHANGED", "20260105", merk="")), raw, day(6), inclusive=True)
+    assert rows_of(raw.last_landed("vehicles"), "kenteken") == [("CHANGED",), ("NEW",)]
+
+
+def test_a_stratified_extract_lands_a_share_of_each_year_with_its_satellites_once(raw, feed):
+    years = {f"{year}-{number}": f"{year}0601" for year, size in ((2019, 4), (2020, 5)) for number in range(size)}
+    cars = [car_record(plate, datum_eerste_tenaamstelling_in_nederland=first) for plate, first in years.items()]
+    records = feed(*cars, *(entry("fuel", plate) for plate in years))
+    assert [run_stratified_extract(records, raw, day(1), one_in=2).landed["vehicles"] for _ in range(2)] == [5, 0]
+    assert [plate[:4] for plate in plates(raw)] == ["2019"] * 2 + ["2020"] * 3
+    assert plates(raw, "fuel") == plates(raw)
+
+
+def test_a_bounded_extract_ranks_little_more_than_its_cap(feed, monkeypatch):
+    ranked, with_rank = [], capped.with_rank
+    monkeypatch.setattr(capped, "with_rank", lambda rows, order: ranked.append(rows.count()) or with_rank(rows, order))
+    ids = [-(2**63), *range(-50, 950), 2**63 - 1]
+    records = feed(*(car_record("A") | {"record_id": number} for number in ids))
+    assert rows_of(bounded_extract(records, cap=100), "record_id") == [(number,) for number in ids[:100]]
+    assert 100 <= ranked[0] <= 112
+    assert [bounded_extract(records, cap).count() for cap in (0, 5000)] == [0, len(ids)]
+
+
+def test_lookups_are_planned_per_extract_from_its_distinct_verbatim_plates(spark):
+    rows = [vehicle(plate) for plate in ("b", "B", "B", " B", "é", "A", "", None)] + [vehicle("A", 2), vehicle("", 3)]
+    assert rows_of(request_plan(frame(spark, "raw_vehicles", rows), plates_per_request=2)) == [
+        (day(1), 0, 2, [" B", "A"]),
+        (day(1), 1, 2, ["B", "b"]),
+        (day(1), 2, 1, ["é"]),
+        (day(2), 0, 1, ["A"]),
+    ]
+
+
 def test_capped_runs_complete_their_last_day_so_that_none_is_skipped(raw, feed):
     days = {"E": "20260104", "A": "20260101", "C": "20260102", "B": "20260102", "D": "20260103", "UNDATED": None}
     records = feed(*(car_record(plate, registered) for plate, registered in days.items()))

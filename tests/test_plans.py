@@ -1,6 +1,6 @@
 """The jobs that keep a stored warehouse current: resuming, rerunning, stopping and blocking."""
 
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from wagenpark.plans.refresh import run_refresh, take_over
 from wagenpark.plans.snapshot import advance_snapshot
 from wagenpark.plans.warehouse import LAYERS, Warehouse
 from wagenpark.sources.tables import read_raw_tables, read_table
+from wagenpark.storage.table import Table
 
 AS_OF = date(2026, 7, 1)
 
@@ -173,3 +174,33 @@ def test_a_full_refresh_closes_the_versions_of_vehicles_that_left(spark, clean_d
     run_refresh(frame(spark, "source_records", [car_record("A")]), warehouse, day(3), full=True)
     history = warehouse.table("vehicle_state_snapshot").read()
     assert rows_of(history, "licence_plate", "valid_to") == [("A", None), ("B", day(3)), ("C", day(3))]
+
+
+def test_a_second_run_on_the_same_day_adds_no_version_and_one_on_the_next_rebuilds(spark, clean_dir, warehouse):
+    def versions_after(run_at):
+        build = run_refresh(frame(spark, "source_records", [car_record("NEW", "20260102")]), warehouse, run_at).build
+        assert build.statuses["vehicle_enriched"].row_count == build.model("vehicle_enriched").count() == 4
+        return {name: warehouse.table(name).version() for name in LAYERS if name != "freshness"}
+
+    take_over(clean_dir, warehouse, AS_OF)
+    first = versions_after(day(3))
+    assert versions_after(day(3)) == first
+    assert versions_after(day(4))["vehicle_enriched"] == first["vehicle_enriched"] + 1
+
+
+def test_a_refresh_reports_the_source_tests_of_its_own_extract_once(spark, clean_dir, warehouse, stop_at_commit):
+    plates = [None, None, "", "", "", "A", "a", "N", "N"]
+    records = frame(spark, "source_records", [car_record(plate, "20260102") for plate in plates])
+    take_over(clean_dir, warehouse, AS_OF)
+    stop_at_commit("reports/source_tests")
+    with pytest.raises(InterruptedError):
+        run_refresh(records, warehouse, day(2))
+    for _ in range(2):
+        assert not run_refresh(records, warehouse, day(2) + timedelta(hours=1)).failed
+
+    assert rows_of(warehouse.table("source_tests").read()) == [
+        ("raw_vehicles", "not_null", "kenteken", "error", 9, 2, 2, "error", day(2)),
+        ("raw_vehicles", "unique", "kenteken", "error", 9, 2, 5, "error", day(2)),
+    ]
+    repeats = Table(spark, f"{warehouse.failures_dir}/source_tests/unique").read()
+    assert [plate for (plate,) in rows_of(repeats, "kenteken")] == ["", "", "", "N", "N"]

@@ -9,7 +9,7 @@ import pytest
 from tests.conftest import LOCAL_SETTINGS
 from tests.support.compare import rows_of
 from tests.support.resumed import RESUMED_JOBS
-from tests.support.skew import gather_each_plate, observe_queries, write_hot_tables
+from tests.support.skew import gather_each_plate, nodes_of, observe_queries, write_hot_tables
 from wagenpark.catalog import named_queries
 from wagenpark.models.fleet import Fleet
 from wagenpark.operators.incremental import key_filter
@@ -68,8 +68,18 @@ def test_no_plan_needs_a_cross_join_a_broadcast_or_python_per_row(work, name):
     assert work[name].operators & UNFIT_OPERATORS == set()
 
 
-def test_the_joins_of_the_enriched_vehicles_reuse_the_shuffles_of_staging(spark, small_dir, capsys):
-    assert shuffles_in(plan_of(Fleet(spark, small_dir).vehicle_enriched, capsys)) == 4
+@pytest.mark.parametrize("name", ["warehouse_build", "data_test_suite"])
+def test_each_raw_table_is_staged_once(work, name):
+    scans = [node["simpleString"] for plan in work[name].plans for node in nodes_of(plan) if not node["children"]]
+    for field_that_only_staging_reads in ("handelsbenaming", "brandstof_omschrijving", "carrosserie_volgnummer"):
+        assert sum(field_that_only_staging_reads in scan for scan in scans) == 1
+
+
+def test_the_joins_of_the_enriched_vehicles_reuse_the_shuffles_of_their_inputs(spark, small_dir, capsys):
+    fleet = Fleet(spark, small_dir)
+    models = fleet.vehicle_enriched, fleet.stage_vehicles, fleet.fuel_by_vehicle, fleet.primary_body
+    joined, *inputs = (shuffles_in(plan_of(rows, capsys)) for rows in models)
+    assert joined == sum(inputs) == 7
 
 
 def test_a_report_reads_only_the_tables_and_columns_that_it_needs(spark, small_dir, capsys):
@@ -77,6 +87,7 @@ def test_a_report_reads_only_the_tables_and_columns_that_it_needs(spark, small_d
     assert [re.findall(r"(\w+):", columns) for columns in re.findall(r"ReadSchema: struct<(.*)>", plan)] == [
         ["row_id", "kenteken", "datum_eerste_tenaamstelling_in_nederland", "_extracted_at"],
         ["row_id", "kenteken", "brandstof_volgnummer", "brandstof_omschrijving", "_extracted_at"],
+        ["kenteken", "_extracted_at"],
     ]
 
 
@@ -88,15 +99,23 @@ def test_looking_up_keys_filters_each_part_of_a_table_before_its_upserts_are_set
         rows = table.read(of_batch)
         plan = plan_of(rows, capsys)
         assert plan.count("Join type: LeftSemi") == plan.count(f"{table.path}/parts/") > 0
+        assert plan.count("LessThanOrEqual(id,3)") >= plan.count(f"{table.path}/parts/")
         assert rows_of(rows) == [(0, 0), (1, 1), (2, 2), (3, 2)]
 
 
-def test_only_a_modest_feed_is_shuffled_for_parsing_and_its_filter_still_reaches_the_scan(
-    spark, data_dir, capsys, monkeypatch
-):
-    monkeypatch.setattr(tables, "MIN_JSON_BYTES_PER_TASK", 1)
-    for limit, shuffles in ((10**9, 1), (1, 0)):
-        monkeypatch.setattr(tables, "MAX_JSON_BYTES_PER_TASK", limit)
-        plan = plan_of(read_vehicle_records(tables.read_table(spark, data_dir, "source_records")), capsys)
-        assert shuffles_in(plan) == shuffles
-        assert "EqualTo(dataset,vehicles)" in plan
+def test_a_table_of_eight_parts_is_read_with_one_anti_join_and_one_scan_of_its_base(many_partitions, tmp_path, capsys):
+    table = Table(many_partitions, str(tmp_path))
+    base = table.stage(many_partitions.range(10).selectExpr("id", "0 AS step"))
+    table.upsert(base, ["id"])
+    for step in range(1, 8):
+        table.upsert(many_partitions.range(step, 9).selectExpr("id", f"{step} AS step"), ["id"])
+    many_partitions.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    plan = plan_of(table.read(), capsys)
+    assert (plan.count("Join type: "), plan.count(base.path[1:])) == (1, 1)
+    assert rows_of(table.read()) == [*((key, key) for key in range(8)), (8, 7), (9, 0)]
+
+
+def test_the_feed_is_parsed_without_a_shuffle_and_its_filter_reaches_the_scan(spark, data_dir, capsys):
+    plan = plan_of(read_vehicle_records(tables.read_table(spark, data_dir, "source_records")), capsys)
+    assert shuffles_in(plan) == 0 and "Python" not in plan
+    assert "EqualTo(dataset,vehicles)" in plan

@@ -5,13 +5,16 @@ import json
 import random
 from datetime import timedelta
 
+import pytest
 from pyspark.sql import Observation
 
 from tests.support.compare import rows_of
 from tests.support.rows import day, frame, page, record
+from wagenpark.ingest.landing import dataset_folder
 from wagenpark.ingest.paging import pagination_audit, unpack_pages
 from wagenpark.ingest.retries import fetch_plan
 from wagenpark.sources.exports import read_json_exports
+from wagenpark.sources.pages import parse_pages
 from wagenpark.sources.records import parse_records, read_vehicle_records
 from wagenpark.sources.schemas import VEHICLE_FIELDS
 from wagenpark.storage.table import Table
@@ -47,6 +50,39 @@ def test_readability_agrees_with_a_strict_parser_on_damaged_payloads(spark):
         assert {text for (text,) in readable} == set(filter(is_json_object, texts))
 
 
+@pytest.mark.parametrize("names", [None, ["kenteken", "merk"]])
+def test_bare_values_keep_their_own_spelling_in_records_and_pages(spark, names):
+    values = ["1.50", "12345678.50", "-0", "1e400", "12E34", "5", "1" * 30, "true"]
+    values += ["[]", '[1.50, {"a\\"" :\n"]\\\\é"}]']
+    tricky = 'x": 1.50, [{'
+    objects = [f'{{"merk": {json.dumps(tricky)}, "skipped": [0], "kenteken" :\t{value} }}' for value in values]
+    objects += [f'{{"kenteken":{value},"merk":"plain"}}' for value in values]
+    expected = sorted((value, brand) for value in values for brand in (tricky, "plain"))
+
+    records = parse_records(frame(spark, "payload string", [(text,) for text in objects]), names)
+    pages = parse_pages(frame(spark, "source_pages", [page(1, 0, f"[{{}}, {text}]") for text in objects]), names)
+    for parsed in (records, pages.selectExpr("records[1] AS fields")):
+        assert rows_of(parsed.selectExpr("fields['kenteken']", "fields['merk']")) == expected
+
+
+@pytest.mark.parametrize("names", [None, ["kenteken"]])
+def test_no_text_can_close_the_envelope_itself(spark, names):
+    endings = [',null],"x":[1', ',null],"_closed":true} junk', ',{}],"x":[1', ",[{}]]} ", '],"_items":[{}']
+    records = frame(spark, "payload string", [(f'{{"kenteken":"A"}}{ending}',) for ending in endings])
+    pages = frame(spark, "source_pages", [page(1, 0, f'[{{"kenteken":"A"}}]{ending}') for ending in endings])
+    assert parse_records(records, names).where("fields IS NOT NULL").count() == 0
+    assert parse_pages(pages, names).where("usable").count() == 0
+
+
+def test_the_pages_of_any_dataset_are_stored(spark, tmp_path):
+    datasets = ["axles", "../Axles", ""]
+    pages = [page(number, 0, [{"as": name}], dataset=name) for number, name in enumerate(datasets)]
+    unpack_pages(frame(spark, "source_pages", pages), str(tmp_path))
+    for name in datasets:
+        assert rows_of(Table(spark, f"{tmp_path}/{dataset_folder(name)}").read(), "as") == [(name,)]
+    assert len(list(tmp_path.iterdir())) == 3
+
+
 def test_vehicle_records_have_all_declared_columns_and_unreadable_ones_are_counted(spark):
     payloads = [
         {"kenteken": " a\n", "merk": "", "aantal_zitplaatsen": 5, "Merk": "other", "extra": "x"},

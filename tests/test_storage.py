@@ -63,10 +63,8 @@ def test_rows_that_fail_validation_are_not_published(spark, tmp_path, pairs):
     assert rows_of(warehouse.table("fuel_by_vehicle").read()) == [("a", 1)]
 
 
-@pytest.mark.parametrize("merge_ratio", [0, 1000])
-def test_upserts_replace_all_rows_of_their_keys_across_compactions(table, pairs, monkeypatch, merge_ratio):
-    monkeypatch.setattr(table_module, "MAX_PARTS", 3)
-    monkeypatch.setattr(table_module, "MERGE_RATIO", merge_ratio)
+def test_upserts_replace_all_rows_of_their_keys_across_foldings(table, pairs, monkeypatch):
+    monkeypatch.setattr(table_module, "UPSERTS_PER_FOLD", 3)
     chance, expected = random.Random(2), []
     for step in range(7):
         batch = [(chance.choice([*"abcdefgh", None]), step) for _ in range(4)]
@@ -76,14 +74,14 @@ def test_upserts_replace_all_rows_of_their_keys_across_compactions(table, pairs,
         assert len({Path(file).parent for file in table.read().inputFiles()}) <= 3
 
 
-def test_many_small_appends_are_merged_without_rewriting_a_large_part(spark, table, pairs, monkeypatch):
-    monkeypatch.setattr(table_module, "MAX_PARTS", 3)
-    large = table.replace(spark.range(20_000).selectExpr("md5(string(id)) AS key", "0 AS value")).inputFiles()
-    for step in range(1, 6):
-        table.append(pairs(("a", step)))
-    assert rows_of(table.read().where("value > 0")) == [("a", step) for step in range(1, 6)]
-    assert set(large) < set(table.read().inputFiles())
-    assert len({Path(file).parent for file in table.read().inputFiles()}) <= 3
+def test_appends_rewrite_nothing_until_the_table_is_folded(table, pairs):
+    first = table.replace(pairs(("a", 0))).inputFiles()
+    for step in range(1, 4):
+        table.append(pairs(("a", step)), {"batch": step})
+    assert set(first) < set(table.read().inputFiles())
+    table.fold()
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 1
+    assert (rows_of(table.read()), table.notes()) == ([("a", step) for step in range(4)], {"batch": 3})
 
 
 def test_rows_split_into_folders_read_back_as_one_table(table, pairs):

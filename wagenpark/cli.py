@@ -37,6 +37,8 @@ def _arguments(now: datetime) -> dict[str, dict[str, Any]]:
         "source": {"help": "data folder with the input tables; where optional, the default is the target's raw zone"},
         "target": {"help": "the warehouse, or the folder that the job writes to"},
         "table": {"help": "folder of a stored table"},
+        "pages": {"help": "Parquet file or folder of saved page responses"},
+        "one_in": {"type": int, "default": 5, "help": "take one in so many vehicles"},
         "at": {"type": instant, "default": now, "help": "time of the run (default: now)"},
         "as_of": {"type": date.fromisoformat, "default": now.date(), "help": "day of the report (default: today)"},
         "min_admission_year": {"type": int, "default": FIRST_YEAR, "help": "oldest admission year to take"},
@@ -69,7 +71,7 @@ def build_parser() -> argparse.ArgumentParser:
             settings = dict(arguments[parameter.name])
             if parameter.default is not parameter.empty:
                 settings["default"] = parameter.default
-            elif parameter.name in ("source", "target", "table"):
+            elif parameter.name in ("source", "target", "table", "pages"):
                 settings["required"] = True
             flag = parameter.name if parameter.name in _POSITIONAL else f"--{parameter.name.replace('_', '-')}"
             subcommand.add_argument(flag, **settings)

@@ -16,7 +16,7 @@ from wagenpark.folders import open_fleet
 from wagenpark.ingest import capped
 from wagenpark.ingest.changes import store_change_sets
 from wagenpark.ingest.discovery import discover_fields, store_discovery_report
-from wagenpark.ingest.extract import backfill_satellites, run_extract
+from wagenpark.ingest.extract import backfill_satellites, run_extract, run_stratified_extract
 from wagenpark.ingest.merge import merge_new_extracts
 from wagenpark.ingest.paging import unpack_pages
 from wagenpark.ingest.quarantine import screen_records
@@ -36,7 +36,7 @@ from wagenpark.quality.gate import run_gate
 from wagenpark.quality.suite import check_models, results_table, share_sums
 from wagenpark.sources.exports import read_json_exports
 from wagenpark.sources.records import read_vehicle_records
-from wagenpark.sources.schemas import DATASETS
+from wagenpark.sources.schemas import DATASETS, SCHEMAS
 from wagenpark.sources.tables import read_raw_tables, read_table, table_path
 from wagenpark.storage.table import Table
 from wagenpark.streaming.jobs import start_job
@@ -62,6 +62,7 @@ def refresh(
     warehouse = Warehouse(spark, target)
     run = refreshes.run_refresh(_feed(spark, source), warehouse, at, min_admission_year, full=full, inclusive=inclusive)
     print(run.extract)
+    _show(warehouse.table("source_tests").read().orderBy(F.desc("_extracted_at"), "test"))
     _conclude(warehouse, ["build_status", "freshness"])
 
 
@@ -84,6 +85,19 @@ def extract(
     print(run_extract(_feed(spark, source), raw, at, min_admission_year, inclusive=inclusive, cap=cap))
 
 
+def extract_sample(spark: SparkSession, source: str, target: str, at: datetime, one_in: int) -> None:
+    """Land the same share of each registration year's cars, with their fuel and body records."""
+    print(run_stratified_extract(_feed(spark, source), Warehouse(spark, target).raw, at, one_in))
+
+
+def land_pages(spark: SparkSession, pages: str, target: str, at: datetime) -> None:
+    """Land the complete requests of saved pages, rebuild the fact and the mart, and show the requests held back."""
+    saved = spark.read.schema(SCHEMAS["source_pages"]).parquet(pages)
+    landing = refreshes.refresh_from_pages(saved, Warehouse(spark, target), at)
+    print(f"landed {landing.landed}")
+    _show(landing.held_back)
+
+
 def backfill(spark: SparkSession, source: str, target: str, at: datetime) -> None:
     """Land fuel and body records for the landed plates that have none."""
     print(backfill_satellites(_feed(spark, source), Warehouse(spark, target).raw, at))
@@ -259,6 +273,11 @@ def show(spark: SparkSession, table: str) -> None:
         print(f"unused: {folder}")
 
 
+def fold(spark: SparkSession, table: str) -> None:
+    """Rewrite a stored table that many batches have added to as one part."""
+    Table(spark, table).fold()
+
+
 def _feed(spark: SparkSession, source: str) -> DataFrame:
     return read_table(spark, source, "source_records")
 

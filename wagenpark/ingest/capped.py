@@ -1,6 +1,6 @@
 """Choosing the vehicles of an extract that may only take part of the register."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wagenpark.models.staging import raw_field, staged
@@ -24,9 +24,10 @@ def bounded_extract(
     if cap < 0 or page_size < 1:
         raise ValueError("the cap cannot be negative, and a page holds at least one record")
     vehicles = vehicles_in_scope(records, ["kenteken"], min_admission_year)
+    early = vehicles.where(F.col("record_id") <= _id_bound(vehicles, cap))
     position = F.col("rank") - 1
     return (
-        with_rank(vehicles.select("record_id", field("kenteken").alias("kenteken")), ["record_id"])
+        with_rank(early.select("record_id", field("kenteken").alias("kenteken")), ["record_id"])
         .where(position < cap)
         .select(
             "record_id",
@@ -63,6 +64,18 @@ def stratified_extract(records: DataFrame, one_in: int = 5) -> DataFrame:
     )
 
 
+def _id_bound(records: DataFrame, count: int) -> int | None:
+    """Find an id up to which lie the first `count` records and at most an eighth more, without sorting any.
+
+    Ids are unique, so a range of them holds no more records than it is wide, and only `count` ranges can matter.
+    """
+    bits = max(0, count.bit_length() - 4)
+    sizes = records.groupBy(F.shiftright("record_id", bits).alias("range")).count().orderBy("range").limit(count)
+    before = F.sum("count").over(Window.orderBy("range")) - F.col("count")
+    last = sizes.withColumn("before", before).where(F.col("before") < count).agg(F.max("range")).first()[0]
+    return None if last is None else ((last + 1) << bits) - 1
+
+
 def _vehicles_by_year(records: DataFrame) -> DataFrame:
     vehicles = vehicles_in_scope(records, ["kenteken", raw_field("first_nl_registration_date")])
     year = F.year(staged("first_nl_registration_date"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wagenpark.functions.keys import differing_fields
 from wagenpark.functions.times import first_after, last_before
-from wagenpark.ingest.extract import WATERMARK_FIELD, registration_watermark
+from wagenpark.ingest.extract import registration_watermark
 from wagenpark.models.extracts import Extract, applied_extracts, as_applied, full_extract_times
 from wagenpark.models.history import VEHICLE_STATE
 from wagenpark.models.staging import raw_field, stage_vehicles, staged, with_plate
@@ -16,7 +16,7 @@ from wagenpark.operators.incremental import above
 from wagenpark.operators.joins import join_large, lookup
 from wagenpark.operators.latest import first_per_key
 from wagenpark.sources.records import has_plate, vehicles_in_scope
-from wagenpark.sources.schemas import RAW_FIELDS
+from wagenpark.sources.schemas import RAW_FIELDS, WATERMARK_FIELD
 from wagenpark.storage.scratch import materialize
 from wagenpark.storage.table import Part, Table
 
@@ -115,5 +115,5 @@ def store_change_sets(raw_vehicles: DataFrame, extracts: Sequence[Extract], tabl
     if not done or done != full[: len(done)]:
         return table.replace(compared(full), as_applied(full))
     if done != full:
-        table.attach(compared(full[len(done) - 1 :]), as_applied(full))
+        table.append(compared(full[len(done) - 1 :]), as_applied(full))
     return table.read()

@@ -7,6 +7,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wagenpark.ingest.capped import stratified_extract
 from wagenpark.ingest.raw_zone import RawZone, StagedRows
 from wagenpark.models.staging import first_sightings
 from wagenpark.operators.incremental import above, key_filter
@@ -14,13 +15,11 @@ from wagenpark.operators.ranking import with_rank
 from wagenpark.parallel import for_each
 from wagenpark.settings import FIRST_YEAR
 from wagenpark.sources.records import field, readable_records, vehicles_in_scope
-from wagenpark.sources.schemas import DATASETS, SATELLITES
+from wagenpark.sources.schemas import DATASETS, SATELLITES, VEHICLE_FIELDS, WATERMARK_FIELD
 from wagenpark.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-WATERMARK_FIELD = "datum_tenaamstelling"
-
 
 @dataclass(frozen=True)
 class ExtractReport:
@@ -55,12 +54,12 @@ def run_extract(
     """Land the passenger cars registered after the watermark, or all of them on a cold start.
 
     A strict watermark misses cars registered later on its own day. `inclusive` also takes that day's
-    records that have not landed yet. `cap` bounds the run to the vehicles registered earliest, and then
+    cars that are new or changed. `cap` bounds the run to the vehicles registered earliest, and then
     completes the last day it touches, so that the next run goes on without a gap.
     """
     raw.finish_landing()
-    watermark = registration_watermark(raw.read("vehicles")) if raw.tables["vehicles"].exists() else None
-    if watermark is None and raw.just_landed_vehicles(extracted_at):
+    watermark = raw.watermark()
+    if watermark is None and raw.last_vehicles_at() == extracted_at.astimezone(UTC):
         # Vehicles without a date set no watermark, so only the time of the run shows that it is a repeat.
         return ExtractReport(None, dict.fromkeys(DATASETS, 0))
     if watermark is not None and watermark > f"{extracted_at:%Y%m%d}":
@@ -89,6 +88,20 @@ def run_full_extract(
     return ExtractReport(None, _land_with_satellites(vehicles, records, raw, extracted_at, is_full=True))
 
 
+def run_stratified_extract(records: DataFrame, raw: RawZone, extracted_at: datetime, one_in: int = 5) -> ExtractReport:
+    """Land `one_in` of each registration year's cars in scope, a sample that keeps the years in proportion.
+
+    It is identified by its time: running it again for the same `extracted_at` lands nothing. Later increments go on
+    from its newest car, so only a full extract brings the cars that it left out.
+    """
+    raw.finish_landing()
+    if any(extract.extracted_at == extracted_at.astimezone(UTC) for extract in raw.extracts("vehicles")):
+        return ExtractReport(None, dict.fromkeys(DATASETS, 0))
+    with key_filter(stratified_extract(records, one_in), "record_id") as chosen:
+        vehicles = vehicles_in_scope(chosen(records))
+        return ExtractReport(None, _land_with_satellites(vehicles, records, raw, extracted_at))
+
+
 def backfill_satellites(records: DataFrame, raw: RawZone, extracted_at: datetime) -> BackfillReport:
     """Land fuel and body records for the landed plates that have none, as a stopped extract leaves them."""
     raw.finish_landing()
@@ -109,9 +122,9 @@ def backfill_satellites(records: DataFrame, raw: RawZone, extracted_at: datetime
 
 
 def _not_landed(vehicles: DataFrame, landed: DataFrame) -> DataFrame:
-    """Leave out records that have landed. Rows landed elsewhere have other numbers, so the plate must agree too."""
-    same_record = (F.col("record_id") == F.col("row_id")) & field("kenteken").eqNullSafe(F.col("kenteken"))
-    return vehicles.join(landed.select("row_id", "kenteken"), same_record, "left_anti")
+    """Leave out the cars that equal a landed row in all declared fields. Row ids from elsewhere prove nothing."""
+    same_values = [field(name).eqNullSafe(F.col(name)) for name in VEHICLE_FIELDS]
+    return vehicles.join(materialize(landed.select(*VEHICLE_FIELDS).distinct()), same_values, "left_anti")
 
 
 def _earliest_days(vehicles: DataFrame, cap: int) -> DataFrame:

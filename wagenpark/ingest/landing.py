@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 from wagenpark.sources.records import held_fields, per_held_field
 from wagenpark.sources.schemas import RAW_FIELDS, ROW_IDENTITY
 
-# The commonest fields with plain names become columns. Any others are kept, whole, in one map column.
-MAX_FIELD_COLUMNS = 500
+# A field with a plain name is always a column. Any other, which could clash with a column, is kept in this map.
 OTHER_FIELDS = "_other_fields"
-_PLAIN_NAME = re.compile("[a-z][a-z0-9_]*")
+_PLAIN_NAME = "[a-z][a-z0-9_]*"
 
 
 class TextTable(NamedTuple):
@@ -27,26 +26,38 @@ def as_text_table(records: DataFrame, dataset: str, keep: Sequence[str]) -> Text
     """Lay out one dataset's parsed records; `None` if there are none.
 
     The rows have the `keep` columns, the declared fields and every other field that a record holds.
-    `records` is read twice, so it should be cached or materialized.
+    `records` is read twice, so it should be materialized. Only the names of the columns reach the driver.
     """
-    census = per_held_field(records, []).groupBy("field").agg(F.sum("records").alias("records"))
-    commonest = dict(census.orderBy(F.desc("records"), F.asc_nulls_first("field")).take(MAX_FIELD_COLUMNS + 1))
-    if not commonest:
+    name = F.col("field")
+    is_column = name.isNull() | (name.rlike(rf"\A{_PLAIN_NAME}\z") & ~name.isin(*keep))
+    census = per_held_field(records, []).groupBy(F.when(is_column, name).otherwise(OTHER_FIELDS))
+    held = dict(census.agg(F.sum("records")).collect())
+    if not held:
         return None
-    row_count = commonest.pop(None)
-    plain = sorted(name for name in commonest if _PLAIN_NAME.fullmatch(name) and name not in keep)
-    names, fields = list(dict.fromkeys([*RAW_FIELDS[dataset], *plain])), F.col("fields")
-    columns = [fields[name].alias(name) for name in names]
-    if len(plain) < len(commonest) or len(commonest) == MAX_FIELD_COLUMNS:
+    row_count = held.pop(None)
+    names = list(dict.fromkeys([*RAW_FIELDS.get(dataset, ["kenteken"]), *sorted(held.keys() - {OTHER_FIELDS})]))
+    columns = [F.expr(f"fields['{name}'] AS `{name}`") for name in names]
+    if OTHER_FIELDS in held:
         columns.append(_fields_except(names).alias(OTHER_FIELDS))
     return TextTable(records.select(*keep, *columns), row_count)
 
 
+def dataset_folder(dataset: str) -> str:
+    """Name the folder of a dataset's table. A name that is not plain is spelled in hexadecimal, so any is safe."""
+    return dataset if re.fullmatch(_PLAIN_NAME, dataset) else f"hex-{dataset.encode().hex()}"
+
+
 def text_columns(raw: DataFrame) -> list[str]:
     """Name the columns of a raw table that hold one delivered field each."""
     return [name for name in raw.columns if name not in (*ROW_IDENTITY, OTHER_FIELDS)]
 
 
+def delivered_values(raw: DataFrame) -> Column:
+    """Give all that a raw row was delivered with as one value, by which rows can be compared."""
+    others = [F.array_sort(F.map_entries(OTHER_FIELDS))] if OTHER_FIELDS in raw.columns else []
+    return F.struct(*text_columns(raw), *others)
+
+
 def stored_field_count(raw: DataFrame) -> Column:
     """Count the fields that a raw row was landed with."""
     in_columns = F.size(F.array_compact(F.array(*text_columns(raw))))

@@ -3,6 +3,7 @@
 An increment never wipes the plates it lacks, and a repeated or older extract never overwrites newer rows.
 """
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -32,12 +33,16 @@ def merge_entries(rows: DataFrame, current: Table, dataset: str) -> None:
     merge_into(current, rows, ["kenteken"], partial(current_entry_rows, dataset=dataset))
 
 
-def merge_new_extracts(raw: DataFrame, dataset: str, target: str) -> list[Extract]:
+def merge_new_extracts(
+    raw: DataFrame, dataset: str, target: str, extracts: Sequence[Extract] | None = None
+) -> list[Extract]:
     """Merge the extracts of a growing raw table that are new to `<target>/<dataset>` or have grown, and list them.
 
-    They are recorded only after the merge. A stop in between repeats it, which changes nothing.
+    They are recorded only after the merge. A stop in between repeats it, which changes nothing. Where the
+    table's `extracts` are known, giving them spares a scan of it.
     """
-    current, extracts = Table(raw.sparkSession, f"{target}/{dataset}"), landed_extracts(raw)
+    current = Table(raw.sparkSession, f"{target}/{dataset}")
+    extracts = landed_extracts(raw) if extracts is None else extracts
     if pending := unapplied(extracts, current):
         rows = rows_of_extracts(raw, pending)
         if dataset == "vehicles":

@@ -4,10 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wagenpark.functions.measures import sum_or_zero
-from wagenpark.ingest.landing import as_text_table
+from wagenpark.ingest.landing import as_text_table, dataset_folder
 from wagenpark.parallel import for_each
 from wagenpark.sources.pages import page_records, parse_pages
-from wagenpark.sources.schemas import DATASETS
 from wagenpark.storage.scratch import materialize
 from wagenpark.storage.table import Table
 
@@ -15,19 +14,24 @@ from wagenpark.storage.table import Table
 def unpack_pages(pages: DataFrame, target: str) -> DataFrame:
     """Write the records of the kept pages to `<target>/<dataset>` as text columns, and return them parsed.
 
-    The table of a dataset without records is left as it is.
+    Every dataset that occurs is written, declared or not. The table of one without records is left as it is.
     """
     records = materialize(page_records(pages))
 
     def write(dataset: str) -> None:
         of_dataset = records.where(F.col("dataset") == dataset)
         if text := as_text_table(of_dataset, dataset, keep=["page_id", "request_id", "record_position"]):
-            Table(pages.sparkSession, f"{target}/{dataset}").replace(text.rows)
+            Table(pages.sparkSession, f"{target}/{dataset_folder(dataset)}").replace(text.rows)
 
-    for_each(pages.sparkSession, write, DATASETS)
+    for_each(pages.sparkSession, write, datasets_of(records))
     return records
 
 
+def datasets_of(records: DataFrame) -> list[str]:
+    """List the datasets that occur among some records, each of which has a table of its own."""
+    return sorted(dataset for (dataset,) in records.select("dataset").distinct().collect())
+
+
 def pagination_audit(pages: DataFrame) -> DataFrame:
     """Count each request's responses, pages, records and plates, and tell whether it is `complete`.
 

@@ -5,13 +5,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wagenpark.ingest import capped, changes, discovery, extract, merge, paging, quarantine, retries
+from wagenpark.ingest import capped, changes, discovery, extract, lookups, merge, paging, quarantine, retries
 from wagenpark.ingest.landing import stored_field_count, text_columns
 from wagenpark.ingest.raw_zone import RawZone
 from wagenpark.models.fleet import Fleet
 from wagenpark.parallel import for_each
 from wagenpark.settings import REPORTING_TIME
-from wagenpark.sources.records import field, held_fields, read_vehicle_records
+from wagenpark.sources.pages import listed_records
+from wagenpark.sources.records import read_vehicle_records
 from wagenpark.sources.schemas import DATASETS, SATELLITES, SEQUENCE_FIELDS
 from wagenpark.sources.tables import read_table, table_path
 from wagenpark.storage.scratch import scratch_folder
@@ -25,8 +26,7 @@ def read_source_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_source_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records in the saved pages, without failed attempts and pages fetched twice."""
-    records = paging.unpack_pages(read_table(spark, data_dir, "source_pages"), scratch_folder(spark))
-    return records.withColumns({"kenteken": field("kenteken"), "field_count": F.size(held_fields())}).drop("fields")
+    return listed_records(paging.unpack_pages(read_table(spark, data_dir, "source_pages"), scratch_folder(spark)))
 
 
 def pagination_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,6 +87,18 @@ def stratified_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return capped.stratified_extract(read_table(spark, data_dir, "source_records"))
 
 
+def land_stratified_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land a fifth of each registration year's cars with their fuel and body records, and list what was landed."""
+    raw = RawZone(spark, scratch_folder(spark))
+    extract.run_stratified_extract(read_table(spark, data_dir, "source_records"), raw, REPORTING_TIME)
+    return _landed_records(raw)
+
+
+def satellite_request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each extract's distinct plates, sorted and cut into the batches of its fuel and body requests."""
+    return lookups.request_plan(read_table(spark, data_dir, "raw_vehicles"))
+
+
 def merge_vehicle_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all vehicle extracts into a table of each plate's current raw row."""
     target = scratch_folder(spark)

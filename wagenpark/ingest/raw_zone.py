@@ -1,45 +1,55 @@
-"""The three raw tables, to which each extract is appended as a whole."""
+"""The raw tables, to which each extract is appended as a whole."""
 
+from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict
 from datetime import UTC, datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wagenpark.ingest.landing import as_text_table
+from wagenpark.ingest.landing import as_text_table, dataset_folder
+from wagenpark.models.extracts import Extract
 from wagenpark.parallel import for_each
-from wagenpark.sources.schemas import DATASETS, SCHEMAS
+from wagenpark.sources.schemas import DATASETS, SCHEMAS, WATERMARK_FIELD
 from wagenpark.sources.tables import empty_table, small_table, table_path
 from wagenpark.storage.files import Journal
-from wagenpark.storage.scratch import cached
+from wagenpark.storage.scratch import materialized
 from wagenpark.storage.table import Part, Table, column_types
 
 
 class StagedRows(NamedTuple):
-    """One dataset's rows of an extract, written but not landed yet."""
+    """One dataset's rows of an extract, written but not landed yet, and the newest registration date among them."""
 
     part: Part
     rows: DataFrame
     row_count: int
+    watermark: str | None
 
 
 class RawZone:
-    """The raw vehicle, fuel and body tables under one folder, and the record of which extracts were full.
+    """A raw table per dataset under one folder, and the record of what has landed in them.
 
     A batch's files are all staged first, then one journal entry commits to it, and then its parts are
     attached, vehicles last. A stop before that entry leaves no trace in the tables; after it,
     `finish_landing` completes the batch. Either way each record lands once.
+
+    Each part is attached with a note of its extracts and its watermark, so no run scans the tables for these.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.spark = spark
-        self.tables = {dataset: Table(spark, f"{path}/{dataset}") for dataset in DATASETS}
+        self.spark, self.path = spark, path
+        self.tables = {dataset: self.table(dataset) for dataset in DATASETS}
+        self.receipts = Table(spark, f"{path}/landed-pages")
         self._batches = Journal(spark, f"{path}/_batches")
         self._full_extracts = Journal(spark, f"{path}/_full_extracts")
 
+    def table(self, dataset: str) -> Table:
+        """Give the raw table of a dataset, whatever its name, and whether or not anything has landed in it."""
+        return Table(self.spark, f"{self.path}/{dataset_folder(dataset)}")
+
     def read(self, dataset: str) -> DataFrame:
         """Read a raw table; one that nothing has landed in yet is empty."""
         table = self.tables[dataset]
@@ -49,15 +59,31 @@ class RawZone:
         """Read `raw_vehicles`, `raw_fuel` and `raw_body`, by name."""
         return {f"raw_{dataset}": self.read(dataset) for dataset in DATASETS}
 
+    def versions(self) -> dict[str, int]:
+        """Give a number for each of `read_all` that changes whenever its rows do."""
+        return {f"raw_{dataset}": table.version() for dataset, table in self.tables.items()}
+
+    def watermark(self) -> str | None:
+        """Give the newest registration date landed, as delivered text; `None` means that there is none yet."""
+        return max(filter(None, (part["watermark"] for part in self.tables["vehicles"].notes().values())), default=None)
+
+    def extracts(self, dataset: str) -> list[Extract]:
+        """List the extracts that landed rows in a raw table, oldest first."""
+        sizes, full = Counter(), self.full_extracts()
+        for part in self.tables[dataset].notes().values():
+            sizes.update({datetime.fromisoformat(at): row_count for at, row_count in part["extracts"].items()})
+        return sorted(Extract(at, row_count, at in full) for at, row_count in sizes.items())
+
     def last_landed(self, dataset: str) -> DataFrame:
         """Read the rows that the latest batch added to a raw table."""
-        part = self._last_batch().get(dataset)
-        return self.tables[dataset].read_part(Part(**part)) if part else empty_table(self.spark, f"raw_{dataset}")
+        if landed := self._last_batch()["datasets"].get(dataset):
+            return self.tables[dataset].read_part(Part(**landed["part"]))
+        return empty_table(self.spark, f"raw_{dataset}")
 
-    def just_landed_vehicles(self, extracted_at: datetime) -> bool:
-        """Tell whether the latest batch holds vehicles and has the given time."""
+    def last_vehicles_at(self) -> datetime | None:
+        """Give the time of the latest batch, if it holds vehicles."""
         batch = self._last_batch()
-        return "vehicles" in batch and datetime.fromisoformat(batch["extracted_at"]) == extracted_at.astimezone(UTC)
+        return datetime.fromisoformat(batch["extracted_at"]) if "vehicles" in batch["datasets"] else None
 
     def full_extracts(self) -> set[datetime]:
         """Give the times of the extracts that asked for every vehicle. Any other is an increment."""
@@ -74,12 +100,18 @@ class RawZone:
             self._full_extracts.add({"times": [at.isoformat() for at in sorted(known | new)]})
 
     def adopt(self, data_dir: str, datasets: Sequence[str] = DATASETS) -> "RawZone":
-        """Count the raw tables of a data folder as earlier extracts. They are neither copied nor changed."""
+        """Count the raw tables of a data folder as earlier extracts. They are neither copied nor changed.
+
+        If more rows are landed in them elsewhere, adopt them again.
+        """
 
         def adopt_table(dataset: str) -> None:
-            path = table_path(data_dir, f"raw_{dataset}")
+            table, path = self.tables[dataset], table_path(data_dir, f"raw_{dataset}")
             found, declared = self.spark.read.parquet(path).schema, StructType.fromDDL(SCHEMAS[f"raw_{dataset}"])
-            self.tables[dataset].attach(Part(path, column_types(found) | column_types(declared)))
+            part = Part(path, column_types(found) | column_types(declared))
+            extracts = table.read_part(part).groupBy("_extracted_at").agg(F.count("*"), _watermark(dataset)).collect()
+            watermark = max(filter(None, (extract.watermark for extract in extracts)), default=None)
+            _attach(table, part, _summary({at: row_count for at, row_count, _ in extracts}, watermark))
 
         for_each(self.spark, adopt_table, datasets)
         return self
@@ -89,20 +121,36 @@ class RawZone:
 
         A record's id becomes its `row_id`, which therefore identifies a row only together with its extract.
         """
-        with cached(records.select(F.col("record_id").alias("row_id"), "fields")) as parsed:
+        table, written = self.table(dataset), Observation()
+        with materialized(records.select(F.col("record_id").alias("row_id"), "fields")) as parsed:
             text = as_text_table(parsed, dataset, keep=["row_id"])
             if text is None:
                 return None
-            part = self.tables[dataset].stage(text.rows.withColumn("_extracted_at", F.lit(extracted_at)))
-        return StagedRows(part, self.tables[dataset].read_part(part), text.row_count)
+            stamped = text.rows.withColumn("_extracted_at", F.lit(extracted_at))
+            part = table.stage(stamped.observe(written, _watermark(dataset)))
+        return StagedRows(part, table.read_part(part), text.row_count, written.get["watermark"])
 
     def land(
-        self, batch: Mapping[str, StagedRows | None], extracted_at: datetime, *, is_full: bool = False
+        self,
+        batch: Mapping[str, StagedRows | None],
+        extracted_at: datetime,
+        *,
+        is_full: bool = False,
+        receipt: Part | None = None,
     ) -> dict[str, int]:
-        """Append staged rows as one extract, and count them per dataset. One without rows keeps its table as it is."""
-        if parts := {dataset: asdict(staged.part) for dataset, staged in batch.items() if staged}:
+        """Append staged rows as one extract, and count them per dataset. One without rows keeps its table as it is.
+
+        A `receipt`, staged in `receipts`, says where the rows came from and takes effect together with them.
+        """
+        datasets = {
+            dataset: {"part": asdict(staged.part), "note": _summary({extracted_at: staged.row_count}, staged.watermark)}
+            for dataset, staged in batch.items()
+            if staged
+        }
+        if datasets:
             self.finish_landing()
-            self._batches.add(parts | {"extracted_at": extracted_at.astimezone(UTC).isoformat(), "is_full": is_full})
+            details = {"extracted_at": extracted_at.astimezone(UTC).isoformat(), "is_full": is_full}
+            self._batches.add({"datasets": datasets, "receipt": receipt and asdict(receipt)} | details)
             self.finish_landing()
         return {dataset: staged.row_count if staged else 0 for dataset, staged in batch.items()}
 
@@ -111,10 +159,28 @@ class RawZone:
         batch = self._last_batch()
         if batch.get("is_full"):
             self.mark_full([datetime.fromisoformat(batch["extracted_at"])])
+        if batch.get("receipt"):
+            self.receipts.append(Part(**batch["receipt"]))
         # The vehicles set the watermark, so they must not be seen before their fuel and body rows.
-        for dataset in reversed(DATASETS):
-            if dataset in batch:
-                self.tables[dataset].attach(Part(**batch[dataset]))
+        for dataset, landed in sorted(batch["datasets"].items(), key=lambda item: item[0] == "vehicles"):
+            _attach(self.table(dataset), Part(**landed["part"]), landed["note"])
 
     def _last_batch(self) -> dict:
-        return self._batches.latest()[1]
+        return {"datasets": {}} | self._batches.latest()[1]
+
+
+def _attach(table: Table, part: Part, summary: dict) -> None:
+    """Append a part once. Its note outlasts a folding of the table, so that is what tells whether it is there."""
+    if part.path in table.notes():
+        table.annotate({part.path: summary})
+    else:
+        table.append(part, {part.path: summary})
+
+
+def _watermark(dataset: str) -> Column:
+    return F.max(WATERMARK_FIELD if dataset == "vehicles" else F.lit("")).alias("watermark")
+
+
+def _summary(row_counts: Mapping[datetime, int], watermark: str | None) -> dict:
+    extracts = {at.astimezone(UTC).isoformat(): row_count for at, row_count in row_counts.items()}
+    return {"extracts": extracts, "watermark": watermark or None}

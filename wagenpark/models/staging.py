@@ -148,17 +148,23 @@ def rows_per_extract(raw: DataFrame, *entry: str) -> DataFrame:
 
 def stage_vehicles(raw_vehicles: DataFrame) -> DataFrame:
     """Give one typed row per plate. A bad value becomes null and never drops its row."""
-    return typed_rows(current_vehicle_rows(raw_vehicles), "vehicles").drop("row_id")
+    return stage_current_rows(current_vehicle_rows(raw_vehicles), "vehicles")
 
 
 def stage_fuel(raw_fuel: DataFrame) -> DataFrame:
     """Give one typed row per plate and current fuel entry; entries without a description are left out."""
-    return typed_rows(current_entry_rows(raw_fuel, "fuel").where(names_a_fuel()), "fuel")
+    return stage_current_rows(current_entry_rows(raw_fuel, "fuel"), "fuel")
 
 
 def stage_body(raw_body: DataFrame) -> DataFrame:
     """Give one typed row per plate and current body entry."""
-    return typed_rows(current_entry_rows(raw_body, "body"), "body")
+    return stage_current_rows(current_entry_rows(raw_body, "body"), "body")
+
+
+def stage_current_rows(current: DataFrame, dataset: str) -> DataFrame:
+    """Stage raw rows that are known to be each plate's current ones, which takes no shuffle."""
+    typed = typed_rows(current.where(names_a_fuel()) if dataset == "fuel" else current, dataset)
+    return typed.drop("row_id") if dataset == "vehicles" else typed
 
 
 def typed_rows(raw: DataFrame, dataset: str) -> DataFrame:

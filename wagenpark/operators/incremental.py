@@ -3,10 +3,9 @@
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
-from functools import partial
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from wagenpark.operators.joins import having_keys
@@ -33,10 +32,14 @@ def key_filter(batch: DataFrame, *key: Column | str) -> Iterator[KeyFilter]:
     """Give a function that keeps the rows of a large table whose key occurs in a batch, for use inside the block.
 
     The distinct keys are written out, so that Spark can check their size. If they are few, it broadcasts them
-    and the large table is not shuffled; otherwise it is shuffled, with any hot key split up.
+    and the large table is not shuffled; otherwise it is shuffled, with any hot key split up. The range of the
+    first key column reaches the scan, which can skip the other files of a table that is sorted by it.
     """
-    with materialized(batch.select(*key).dropna().distinct()) as keys:
-        yield partial(having_keys, keys=keys)
+    distinct, span = batch.select(*key).dropna().distinct(), Observation()
+    first = F.col(distinct.columns[0])
+    with materialized(distinct.observe(span, F.min(first).alias("low"), F.max(first).alias("high"))) as keys:
+        in_range = first.between(F.lit(span.get["low"]), F.lit(span.get["high"]))
+        yield lambda rows: having_keys(rows.where(in_range), keys)
 
 
 def merge_into(table: Table, batch: DataFrame, key: Sequence[str], resolve: Callable[[DataFrame], DataFrame]) -> None:

@@ -16,6 +16,8 @@ from wagenpark.plans.fact import FACT_KEY, newer_than_stored, upsert_newer
 from wagenpark.plans.warehouse import LAYERS, Warehouse
 from wagenpark.quality.suite import CheckResult, check_model, results_table
 from wagenpark.sources.tables import small_table
+from wagenpark.storage.scratch import materialize
+from wagenpark.storage.table import Notes
 
 SKIPPED = "skipped"
 
@@ -39,16 +41,20 @@ class ModelStatus(NamedTuple):
     tests_failed: int | None = None
 
 
-def warehouse_models(as_of: date) -> dict[str, Model]:
-    """List the models, each after those that it reads."""
+def warehouse_models(as_of: date, *, merged: bool = False) -> dict[str, Model]:
+    """List the models, each after those that it reads. `merged` raw tables hold only each plate's current rows."""
+
+    def staged(dataset: str, from_all_extracts: Callable[[DataFrame], DataFrame]) -> Model:
+        from_current_rows = partial(staging.stage_current_rows, dataset=dataset)
+        return Model((f"raw_{dataset}",), from_current_rows if merged else from_all_extracts)
 
     def enrich(staged: DataFrame, fuels: DataFrame, body: DataFrame) -> DataFrame:
         return vehicles.vehicle_enriched(staged, fuels, vehicles.primary_body(body), as_of)
 
     return {
-        "stage_vehicles": Model(("raw_vehicles",), staging.stage_vehicles),
-        "stage_fuel": Model(("raw_fuel",), staging.stage_fuel),
-        "stage_body": Model(("raw_body",), staging.stage_body),
+        "stage_vehicles": staged("vehicles", staging.stage_vehicles),
+        "stage_fuel": staged("fuel", staging.stage_fuel),
+        "stage_body": staged("body", staging.stage_body),
         "fuel_by_vehicle": Model(("stage_fuel",), powertrain.fuel_by_vehicle),
         "vehicle_enriched": Model(("stage_vehicles", "fuel_by_vehicle", "stage_body"), enrich),
         "brand_dimension": Model(("vehicle_enriched",), marts.brand_dimension),
@@ -60,18 +66,25 @@ def warehouse_models(as_of: date) -> dict[str, Model]:
 class Build:
     """One build of a warehouse from its three raw tables.
 
-    Staging models become temporary views and the others stored tables. A model with a failed test of error
-    severity is itself stored, so that it can be inspected, but everything downstream of it is skipped and
-    keeps its previous table. With `incremental`, a stored fact is upserted instead of replaced.
+    Staging models are computed once, into scratch space, and become temporary views; the others are stored tables.
+    A model with a failed test of error severity is itself stored, so that it can be inspected, but everything
+    downstream of it is skipped and keeps its previous table. With `incremental`, a stored fact is upserted instead
+    of replaced. With `merged`, the raw tables hold only each plate's current rows.
     """
 
     def __init__(
-        self, raw: Mapping[str, DataFrame], warehouse: Warehouse, as_of: date, *, incremental: bool = False
+        self,
+        raw: Mapping[str, DataFrame],
+        warehouse: Warehouse,
+        as_of: date,
+        *,
+        incremental: bool = False,
+        merged: bool = False,
     ) -> None:
         self.statuses: dict[str, ModelStatus] = {}
         self._results: dict[str, list[CheckResult]] = {}
-        self._warehouse = warehouse
-        self._models = warehouse_models(as_of)
+        self._warehouse, self._as_of = warehouse, as_of
+        self._models = warehouse_models(as_of, merged=merged)
         self._built = dict(raw)
         self._upserted = {"registration_fact"} if incremental and warehouse.table("registration_fact").exists() else ()
 
@@ -80,9 +93,19 @@ class Build:
         """Whether any model broke a test of error severity."""
         return any(model.status == ERROR for model in self.statuses.values())
 
-    def run(self) -> "Build":
-        """Build and test each model as soon as its inputs have passed, and store the statuses and test results."""
+    def run(self, raw_versions: Mapping[str, int] | None = None) -> "Build":
+        """Build and test each model as soon as its inputs have passed, and store the statuses and test results.
+
+        If the last build ended on the same day with the same `raw_versions`, its tables and outcome stand.
+        """
         spark, running = self._warehouse.spark, {}
+        status_table, tests_table = map(self._warehouse.table, ("build_status", "build_tests"))
+        if raw_versions and status_table.notes() == tests_table.notes() == self._state(raw_versions):
+            self.statuses = {row.model: ModelStatus(*row) for row in status_table.read().collect()}
+            stored = (name for name, model in self.statuses.items() if name in LAYERS and model.status != SKIPPED)
+            self._built |= {name: self._warehouse.table(name).read() for name in stored}
+            return self
+
         with job_pool(spark) as submit:
             for name, model in self._models.items():
                 upstream = [running[source] for source in model.inputs if source in running]
@@ -91,10 +114,11 @@ class Build:
 
         results = (result for name in self._models for result in self._results.get(name, ()))
         reports = {
-            "build_tests": results_table(spark, results),
-            "build_status": small_table(spark, _STATUS_SCHEMA, self.statuses.values()),
+            tests_table: results_table(spark, results),
+            status_table: small_table(spark, _STATUS_SCHEMA, self.statuses.values()),
         }
-        for_each(spark, lambda name: self._warehouse.publish(name, reports[name]), reports)
+        state = self._state(raw_versions)
+        for_each(spark, lambda table: table.replace(reports[table], state), reports)
         return self
 
     def model(self, name: str) -> DataFrame:
@@ -125,5 +149,11 @@ class Build:
             return upsert_newer(rows, self._warehouse.table(name))
         if name in LAYERS:
             return self._warehouse.publish(name, rows)
-        rows.createOrReplaceTempView(name)
-        return rows
+        staged = materialize(rows)
+        staged.createOrReplaceTempView(name)
+        return staged
+
+    def _state(self, raw_versions: Mapping[str, int] | None) -> Notes:
+        """Describe all that a build depends on, the stored models too, since other jobs may write to them."""
+        stored = {name: self._warehouse.table(name).version() for name in self._models if name in LAYERS}
+        return {"raw": raw_versions, "stored": stored, "as_of": self._as_of.isoformat()}

@@ -1,15 +1,18 @@
 """Named queries that run a warehouse job on a data folder, in scratch space, and read its table back."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wagenpark.ingest.extract import run_extract
 from wagenpark.models.fleet import Fleet
 from wagenpark.operators.checks import primary_key
 from wagenpark.plans.build import Build
 from wagenpark.plans.fact import refresh_fact, staleness_as_landed
-from wagenpark.plans.refresh import run_refresh, take_over
+from wagenpark.plans.refresh import check_new_extract, refresh_from_pages, run_refresh, take_over
 from wagenpark.plans.snapshot import advance_snapshot
 from wagenpark.plans.warehouse import Warehouse
 from wagenpark.settings import REPORTING_DATE, REPORTING_TIME
+from wagenpark.sources.pages import listed_records
 from wagenpark.sources.tables import read_raw_tables, read_table
 from wagenpark.storage.scratch import scratch_folder
 
@@ -76,5 +79,25 @@ def scheduled_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.build.model("electrification_mart")
 
 
+def refresh_source_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Do the extract of a scheduled run, and report its null and repeated plates."""
+    warehouse = _new_warehouse(spark)
+    records = read_table(spark, data_dir, "source_records")
+    run_extract(records, warehouse.raw.adopt(data_dir, ["vehicles"]), REPORTING_TIME)
+    check_new_extract(warehouse, REPORTING_TIME)
+    return warehouse.table("source_tests").read()
+
+
+def land_saved_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the complete requests of the follow-up pages, and show where each record's plate ends up in the fact."""
+    warehouse = _new_warehouse(spark)
+    warehouse.raw.adopt(data_dir)
+    landing = refresh_from_pages(read_table(spark, data_dir, "followup_pages"), warehouse, REPORTING_TIME)
+    fact = warehouse.table("registration_fact").read()
+    outcomes = fact.select("licence_plate", "nl_registration_year", "powertrain_class")
+    followed = listed_records(landing.records).join(outcomes, F.col("kenteken") == F.col("licence_plate"), "left")
+    return followed.drop("licence_plate").withColumn("_extracted_at", F.lit(REPORTING_TIME))
+
+
 def _new_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, scratch_folder(spark))

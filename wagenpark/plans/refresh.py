@@ -1,7 +1,8 @@
 """The scheduled run: extract, snapshot, build with tests, and freshness check.
 
-Each stage works out what is left to do from the stored tables. A run that stopped anywhere is therefore
-completed by running it again, and a run without new records changes no data.
+Each stage works out what is left to do from the stored tables' notes. A run that stopped anywhere is therefore
+completed by running it again, a run reads no raw rows but those of its own extract, and a second run on the same
+day without new records writes nothing but its freshness report.
 """
 
 import logging
@@ -10,24 +11,31 @@ from datetime import UTC, date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wagenpark.ingest.extract import ExtractReport, run_extract, run_full_extract
+from wagenpark.ingest.merge import merge_new_extracts
+from wagenpark.ingest.saved_pages import PageLanding, land_pages
+from wagenpark.models.marts import electrification_mart
 from wagenpark.operators.checks import ERROR, worst_status
-from wagenpark.parallel import run_together
+from wagenpark.parallel import for_each, job_pool, run_together
 from wagenpark.plans.build import Build
 from wagenpark.plans.fact import refresh_fact
-from wagenpark.plans.snapshot import advance_snapshot
+from wagenpark.plans.snapshot import apply_extracts
 from wagenpark.plans.warehouse import Warehouse
 from wagenpark.quality.freshness import source_freshness
+from wagenpark.quality.source_tests import source_test_results
 from wagenpark.settings import FIRST_YEAR
-from wagenpark.sources.tables import read_table
+from wagenpark.sources.schemas import DATASETS
+from wagenpark.sources.tables import read_table, small_table
+from wagenpark.storage.table import Table
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Refresh:
-    """The outcome of a scheduled run."""
+    """The outcome of a scheduled run. Its source tests are in the warehouse's `source_tests`, and block nothing."""
 
     extract: ExtractReport
     build: Build
@@ -50,7 +58,7 @@ def take_over(data_dir: str, warehouse: Warehouse, as_of: date) -> None:
     fact, history = warehouse.table("registration_fact"), warehouse.table("vehicle_state_snapshot")
     first_loads = [
         (fact, partial(refresh_fact, raw, fact, as_of, full_refresh=True)),
-        (history, partial(advance_snapshot, raw["raw_vehicles"], extract_runs, history)),
+        (history, partial(_advance_history, warehouse)),
     ]
     run_together(warehouse.spark, [load for table, load in first_loads if not table.exists()])
 
@@ -70,14 +78,65 @@ def run_refresh(
     else:
         extract = run_extract(records, warehouse.raw, run_at, min_admission_year, inclusive=inclusive)
     log.info("extract from watermark %s landed %s", extract.watermark, extract.landed)
-    raw = warehouse.raw.read_all()
 
+    with job_pool(warehouse.spark) as submit:
+        tested, advanced = submit(check_new_extract, warehouse, run_at), submit(_advance_history, warehouse)
+        current = for_each(warehouse.spark, partial(_current_rows, warehouse), DATASETS)
+        advanced.result()
+        raw = {f"raw_{dataset}": rows for dataset, rows in current.items()}
+        build = Build(raw, warehouse, run_at.astimezone(UTC).date(), incremental=True, merged=True)
+        build.run(raw_versions=warehouse.raw.versions())
+        tested.result()
+    log.info("build ended with %s", {name: model.status for name, model in build.statuses.items()})
+
+    ages = warehouse.publish("freshness", source_freshness(_extract_times(warehouse), run_at))
+    return Refresh(extract, build, worst_status(table.status for table in ages.collect()))
+
+
+def check_new_extract(warehouse: Warehouse, run_at: datetime) -> None:
+    """Report the source tests of the vehicles just landed, also if a stopped run landed them; else of no rows."""
+    raw, report = warehouse.raw, warehouse.table("source_tests")
+    notes = {"version": raw.tables["vehicles"].version(), "run": run_at.astimezone(UTC).isoformat()}
+    if (done := report.notes()) == notes:
+        return
+    landed_at = raw.last_vehicles_at() if done.get("version") != notes["version"] else None
+    vehicles = raw.last_landed("vehicles").where(F.lit(landed_at is not None))
+    results = source_test_results(vehicles, landed_at or run_at, warehouse.failures_dir)
+    report.upsert(results, ["_extracted_at"], notes)
+
+
+def refresh_from_pages(pages: DataFrame, warehouse: Warehouse, run_at: datetime) -> PageLanding:
+    """Land the complete requests of saved pages, report the others in `held_requests`, and rebuild fact and mart.
+
+    These two are left alone if they already reflect the raw tables on the day of the run.
+    """
+    landing = land_pages(pages, warehouse.raw, run_at)
+    log.info("saved pages landed %s", landing.landed)
+    warehouse.publish("held_requests", landing.held_back)
+    as_of = run_at.astimezone(UTC).date()
+    inputs = warehouse.raw.versions() | {"as_of": as_of.isoformat()}
+    if warehouse.table("electrification_mart").notes() != inputs:
+        fact = warehouse.table("registration_fact")
+        refresh_fact(warehouse.raw.read_all(), fact, as_of, full_refresh=True)
+        warehouse.publish("electrification_mart", electrification_mart(fact.read(), as_of), notes=inputs)
+    return landing
+
+
+def _advance_history(warehouse: Warehouse) -> None:
     history = warehouse.table("vehicle_state_snapshot")
-    applied = advance_snapshot(raw["raw_vehicles"], warehouse.raw.extract_runs(), history)
+    applied = apply_extracts(warehouse.raw.read("vehicles"), warehouse.raw.extracts("vehicles"), history)
     log.info("snapshot applied %d extracts", len(applied))
 
-    build = Build(raw, warehouse, run_at.astimezone(UTC).date(), incremental=True).run()
-    log.info("build ended with %s", {name: model.status for name, model in build.statuses.items()})
 
-    ages = warehouse.publish("freshness", source_freshness(raw, run_at))
-    return Refresh(extract, build, worst_status(table.status for table in ages.collect()))
+def _current_rows(warehouse: Warehouse, dataset: str) -> DataFrame:
+    """Merge a raw table's new extracts into the stored rows that are current for each plate, and give those."""
+    raw = warehouse.raw.read(dataset)
+    merge_new_extracts(raw, dataset, warehouse.current_dir, warehouse.raw.extracts(dataset))
+    current = Table(warehouse.spark, f"{warehouse.current_dir}/{dataset}")
+    return current.read() if current.exists() else raw
+
+
+def _extract_times(warehouse: Warehouse) -> dict[str, DataFrame]:
+    times = {dataset: [extract[:1] for extract in warehouse.raw.extracts(dataset)] for dataset in DATASETS}
+    schema = "_extracted_at timestamp_ltz"
+    return {f"raw_{dataset}": small_table(warehouse.spark, schema, rows) for dataset, rows in times.items()}

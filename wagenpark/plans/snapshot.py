@@ -29,12 +29,16 @@ _audit = partial(enforce, checks=MODEL_CHECKS["vehicle_state_snapshot"])
 
 
 def advance_snapshot(raw_vehicles: DataFrame, extract_runs: DataFrame, history: Table) -> list[Extract]:
+    """Find the extracts of a raw table by scanning it, and `apply_extracts`."""
+    return apply_extracts(raw_vehicles, landed_extracts(raw_vehicles, extract_runs), history)
+
+
+def apply_extracts(raw_vehicles: DataFrame, extracts: list[Extract], history: Table) -> list[Extract]:
     """Apply the extracts not yet applied, and list them. Without any, the table is left as it is.
 
     The table's notes record the extracts that it reflects. Later ones only write the versions they open
     or close. If rows of an earlier one land late, the history is wound back to it and replayed from there.
     """
-    extracts = landed_extracts(raw_vehicles, extract_runs)
     if not history.exists():
         history.replace(vehicle_history(raw_vehicles, full_extract_times(extracts)), as_applied(extracts), _audit)
         return extracts

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wagenpark.ingest.raw_zone import RawZone
 from wagenpark.models.staging import stage_body, stage_fuel, stage_vehicles
 from wagenpark.operators.checks import Check, enforce
-from wagenpark.storage.table import Table
+from wagenpark.storage.table import Notes, Table
 
 LAYERS = {
     "vehicle_state_snapshot": "snapshots",
@@ -19,6 +19,8 @@ LAYERS = {
     "electrification_mart": "marts",
     "build_status": "reports",
     "build_tests": "reports",
+    "source_tests": "reports",
+    "held_requests": "reports",
     "test_report": "reports",
     "freshness": "reports",
     "fact_staleness": "reports",
@@ -38,6 +40,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.raw = RawZone(spark, f"{self.root}/raw")
+        self.current_dir = f"{self.root}/current"
         self.failures_dir = f"{self.root}/failing_rows"
 
     def table(self, name: str) -> Table:
@@ -62,8 +65,8 @@ class Warehouse:
         for name, rows in (dict(raw) | self.models(raw) | stored).items():
             rows.createOrReplaceTempView(name)
 
-    def publish(self, name: str, rows: DataFrame, *checks: Check) -> DataFrame:
+    def publish(self, name: str, rows: DataFrame, *checks: Check, notes: Notes | None = None) -> DataFrame:
         """Replace a table and return it as stored. If the written rows fail a check, the previous table stays."""
         if order := _SORT_ORDERS.get(name):
             rows = rows.orderBy(list(order), ascending=list(order.values()))
-        return self.table(name).replace(rows, audit=partial(enforce, checks=checks) if checks else None)
+        return self.table(name).replace(rows, notes, partial(enforce, checks=checks) if checks else None)

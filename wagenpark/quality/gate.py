@@ -81,7 +81,7 @@ def _hold_extracts(table: Table, raw: DataFrame, extracts: set[Extract]) -> None
     """
     held = set(applied_extracts(table))
     if held < extracts:
-        table.attach(table.stage(rows_of_extracts(raw, extracts - held)), as_applied(extracts))
+        table.append(rows_of_extracts(raw, extracts - held), as_applied(extracts))
     elif held != extracts:
         kept, new = rows_of_extracts(table.read(), held & extracts), rows_of_extracts(raw, extracts - held)
         table.replace(kept.unionByName(new, allowMissingColumns=True), as_applied(extracts))

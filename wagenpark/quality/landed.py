@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wagenpark.functions.cleaning import parse_integer, unpadded, upper_text
 from wagenpark.functions.measures import percent
 from wagenpark.functions.times import hours_between
-from wagenpark.ingest.landing import text_columns
+from wagenpark.ingest.landing import delivered_values
 from wagenpark.models.powertrain import KNOWN_FUELS
 from wagenpark.models.staging import (
     DATASET_COLUMNS,
@@ -43,7 +43,7 @@ def repeated_plates(raw_vehicles: DataFrame) -> DataFrame:
     """
     key = ("_extracted_at", "kenteken")
     repeated = materialize(unique_combination(*key).failing_rows(with_plate(raw_vehicles)).select(*key))
-    content = F.struct(*text_columns(raw_vehicles))
+    content = delivered_values(raw_vehicles)
     return (
         having_keys(raw_vehicles, repeated)
         .groupBy(*key)
@@ -55,6 +55,21 @@ def repeated_plates(raw_vehicles: DataFrame) -> DataFrame:
     )
 
 
+def cap_audit(raw_vehicles: DataFrame, extract_runs: DataFrame, extract_caps: DataFrame) -> DataFrame:
+    """Tell for each run whether it landed as many vehicle rows as its cap allowed; null if its cap is not on record.
+
+    Such a run was cut short. If it was declared full, the history has closed vehicles that it merely never reached.
+    """
+    sizes = raw_vehicles.groupBy("_extracted_at").agg(F.count_distinct("row_id")).toDF("extracted_at", "n")
+    caps, rows = extract_caps.withColumn("is_listed", F.lit(True)), F.zeroifnull("n")
+    reached = F.when(F.col("is_listed"), F.coalesce(rows >= F.col("row_cap"), F.lit(False))).alias("reached_cap")
+    return (
+        extract_runs.join(caps, "extracted_at", "left")
+        .join(sizes, "extracted_at", "left")
+        .select(F.col("extracted_at").alias("_extracted_at"), "is_full", "row_cap", rows.alias("vehicle_rows"), reached)
+    )
+
+
 def repeated_sequences(raw: Mapping[str, DataFrame]) -> DataFrame:
     """List the pairs of plate and typed sequence number that repeat within an extract of a raw satellite."""
     entries = (

@@ -12,6 +12,7 @@ from wagenpark.operators.checks import verified
 from wagenpark.quality import freshness, gate, landed, profiles, suite
 from wagenpark.settings import REPORTING_DATE, REPORTING_TIME
 from wagenpark.sources.schemas import DATASETS
+from wagenpark.sources.tables import read_table
 from wagenpark.storage.scratch import scratch_folder
 from wagenpark.storage.table import Table
 
@@ -88,6 +89,12 @@ def extract_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return landed.extract_summary(open_fleet(spark, data_dir).raw)
 
 
+def extract_cap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs that stopped at their row cap, and so did not land all that they asked for."""
+    fleet = open_fleet(spark, data_dir)
+    return landed.cap_audit(fleet.raw_vehicles, fleet.extract_runs, read_table(spark, data_dir, "extract_caps"))
+
+
 def plate_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Padded and lower-case plates, the tables that hold them and whether their clean spelling is a vehicle too."""
     return landed.plate_variants(open_fleet(spark, data_dir).raw)

@@ -1,7 +1,6 @@
 """The data tests of every model. Expected register noise warns; a broken grain or invariant is an error."""
 
 from collections.abc import Iterable, Mapping
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,8 +8,8 @@ from pyspark.sql import functions as F
 
 from wagenpark.models.fleet import Fleet
 from wagenpark.models.marts import BRAND_TIERS, YEAR_AND_CLASS, brand_dimension, electrification_mart
-from wagenpark.models.powertrain import KNOWN_FUELS, POWERTRAIN_CLASSES
-from wagenpark.models.vehicles import registration_fact
+from wagenpark.models.powertrain import KNOWN_FUELS, POWERTRAIN_CLASSES, fuel_by_vehicle
+from wagenpark.models.vehicles import primary_body, registration_fact, vehicle_enriched
 from wagenpark.operators.checks import (
     Check,
     accepted_range,
@@ -31,6 +30,7 @@ from wagenpark.storage.table import Table
 PLAUSIBLE_YEARS = (1900, 2100)
 
 RAW_ROW_HAS_PLATE = not_null("kenteken")
+RAW_PLATE_COMES_ONCE = unique("kenteken", within=["_extracted_at"])
 VEHICLE_IS_DATED = not_null("first_nl_registration_date").as_warning()
 FUEL_IS_KNOWN = accepted_values("fuel_type", KNOWN_FUELS).as_warning()
 CLASS_IS_KNOWN = accepted_values("powertrain_class", POWERTRAIN_CLASSES)
@@ -38,7 +38,7 @@ YEAR_IS_PLAUSIBLE = accepted_range("nl_registration_year", *PLAUSIBLE_YEARS)
 SHARES_ADD_UP = share_sum("share_of_year_pct", per="registration_year", tolerance=0.1)
 
 MODEL_CHECKS = {
-    "raw_vehicles": (unique("kenteken", within=["_extracted_at"]), RAW_ROW_HAS_PLATE),
+    "raw_vehicles": (RAW_PLATE_COMES_ONCE, RAW_ROW_HAS_PLATE),
     "stage_vehicles": (*primary_key("licence_plate"), VEHICLE_IS_DATED),
     "stage_fuel": (unique_combination("licence_plate", "fuel_sequence"), not_null("licence_plate"), FUEL_IS_KNOWN),
     "stage_body": (not_null("licence_plate"),),
@@ -112,21 +112,40 @@ def check_models(spark: SparkSession, models: Mapping[str, DataFrame], failures_
 
 
 def check_fleet(fleet: Fleet, failures_dir: str) -> list[CheckResult]:
-    """Run every declared test on the models of a data folder, without a stored warehouse."""
-    # These four come from the enriched vehicles, which are computed once. The others need not wait for that.
-    from_enriched = {
-        "vehicle_enriched": lambda rows: rows,
-        "brand_dimension": brand_dimension,
-        "registration_fact": partial(registration_fact, as_of=fleet.as_of),
-        "electrification_mart": partial(electrification_mart, as_of=fleet.as_of),
+    """Run every declared test on the models of a data folder, without a stored warehouse.
+
+    A model that others are made from is computed once, into scratch space, for its tests and for them.
+    """
+
+    def computed(model: str) -> DataFrame:
+        return written[model].result()
+
+    def enriched() -> DataFrame:
+        bodies = primary_body(computed("stage_body"))
+        return vehicle_enriched(computed("stage_vehicles"), computed("fuel_by_vehicle"), bodies, fleet.as_of)
+
+    shared = {
+        "stage_fuel": lambda: fleet.stage_fuel,
+        "stage_vehicles": lambda: fleet.stage_vehicles,
+        "stage_body": lambda: fleet.stage_body,
+        "fuel_by_vehicle": lambda: fuel_by_vehicle(computed("stage_fuel")),
+        "vehicle_enriched": enriched,
+    }
+    final = {
+        "raw_vehicles": lambda: fleet.raw_vehicles,
+        "vehicle_state_snapshot": lambda: fleet.vehicle_state_snapshot,
+        "brand_dimension": lambda: brand_dimension(computed("vehicle_enriched")),
+        "registration_fact": lambda: registration_fact(computed("vehicle_enriched"), fleet.as_of),
+        "electrification_mart": lambda: electrification_mart(computed("vehicle_enriched"), fleet.as_of),
     }
 
     def check(model: str) -> list[CheckResult]:
-        rows = from_enriched[model](enriched.result()) if model in from_enriched else getattr(fleet, model)
-        return check_model(model, rows, failures_dir)
+        return check_model(model, computed(model) if model in shared else final[model](), failures_dir)
 
+    written = {}
     with job_pool(fleet.spark) as submit:
-        enriched = submit(materialize, fleet.vehicle_enriched)
+        for model, rows in shared.items():
+            written[model] = submit(lambda make: materialize(make()), rows)
         running = [submit(check, model) for model in MODEL_CHECKS]
     return [result for model in running for result in model.result()]
 

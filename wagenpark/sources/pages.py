@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from wagenpark.operators.latest import first_per_key
+from wagenpark.sources.records import field, held_fields
 from wagenpark.sources.strict_json import object_type, with_json
 
 
@@ -25,3 +26,9 @@ def page_records(pages: DataFrame) -> DataFrame:
     return kept.select("*", F.posexplode("records").alias("place", "fields")).select(
         "page_id", "request_id", "dataset", position.alias("record_position"), "fields"
     )
+
+
+def listed_records(records: DataFrame) -> DataFrame:
+    """Show each of `page_records` by its place, its plate and the number of fields that it holds."""
+    summary = field("kenteken").alias("kenteken"), F.size(held_fields()).alias("field_count")
+    return records.select("page_id", "request_id", "dataset", "record_position", *summary)

@@ -43,6 +43,9 @@ RAW_FIELDS = {
     "body": ("kenteken", "carrosserie_volgnummer", "carrosserietype", "type_carrosserie_europese_omschrijving"),
 }
 
+# An increment takes the vehicles whose date of registration lies beyond the newest one landed.
+WATERMARK_FIELD = "datum_tenaamstelling"
+
 # Satellites hold several entries per plate, told apart by these sequence fields.
 SEQUENCE_FIELDS = {"fuel": "brandstof_volgnummer", "body": "carrosserie_volgnummer"}
 SATELLITES = tuple(SEQUENCE_FIELDS)
@@ -55,13 +58,17 @@ def _raw_schema(fields: Iterable[str]) -> str:
     return ", ".join(["row_id bigint", *(f"{name} string" for name in fields), "_extracted_at timestamp_ltz"])
 
 
+_PAGES_SCHEMA = (
+    "page_id bigint, request_id bigint, dataset string, page_offset int, page_limit int, "
+    "attempt int, http_status int, fetched_at timestamp_ltz, response string"
+)
+
 SCHEMAS = {
     **{f"raw_{dataset}": _raw_schema(fields) for dataset, fields in RAW_FIELDS.items()},
     "source_records": "record_id bigint, dataset string, published_at timestamp_ltz, payload string",
-    "source_pages": (
-        "page_id bigint, request_id bigint, dataset string, page_offset int, page_limit int, "
-        "attempt int, http_status int, fetched_at timestamp_ltz, response string"
-    ),
+    "source_pages": _PAGES_SCHEMA,
+    "followup_pages": _PAGES_SCHEMA,
     "extract_runs": "extracted_at timestamp_ltz, is_full boolean",
+    "extract_caps": "extracted_at timestamp_ltz, row_cap bigint",
     "national_figures": "registration_year bigint, new_cars bigint, published_bev_pct decimal(5, 2)",
 }

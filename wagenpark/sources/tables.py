@@ -11,11 +11,6 @@ from wagenpark.storage.files import Location
 
 FILES_PER_BATCH = 1000
 
-# The tables that hold JSON, each with its id column, and the bytes on disk that make a fair task of parsing it.
-_JSON_TABLES = {"source_records": "record_id", "source_pages": "page_id"}
-MIN_JSON_BYTES_PER_TASK = 512 * 1024
-MAX_JSON_BYTES_PER_TASK = 16 * 1024 * 1024
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Give the place of a table in a data folder."""
@@ -24,8 +19,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema; a column that the files lack reads as null."""
-    rows = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
-    return _spread_for_parsing(rows, data_dir, name)
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def read_raw_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -39,7 +33,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     if not Location(spark, table_path(data_dir, name)).is_file():
         return reader.parquet(table_path(data_dir, name))
     # A file stream watches a folder or a pattern, so a single file is given as a pattern of one.
-    return _spread_for_parsing(reader.parquet(table_path(data_dir, f"{{{name}}}")), data_dir, name)
+    return reader.parquet(table_path(data_dir, f"{{{name}}}"))
 
 
 def small_table(spark: SparkSession, schema: str, rows: Iterable[Sequence] = ()) -> DataFrame:
@@ -52,18 +46,3 @@ def small_table(spark: SparkSession, schema: str, rows: Iterable[Sequence] = ())
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
     """Give a table's declared columns without rows."""
     return small_table(spark, SCHEMAS[name])
-
-
-def _spread_for_parsing(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
-    """Deal a modest table of JSON out over the cores. A large one has splits enough, and is never shuffled.
-
-    JSON compresses so well that one Parquet row group, which Spark cannot split, holds seconds of parsing.
-    """
-    if name not in _JSON_TABLES:
-        return rows
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = Location(rows.sparkSession, table_path(data_dir, name)).size()
-    tasks = min(cores, size // MIN_JSON_BYTES_PER_TASK)
-    if tasks < 2 or size > cores * MAX_JSON_BYTES_PER_TASK:
-        return rows
-    return rows.repartition(tasks, _JSON_TABLES[name])

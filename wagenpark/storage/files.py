@@ -31,10 +31,6 @@ class Location:
         """Tell whether the path is a single file."""
         return self._files.isFile(self._path)
 
-    def size(self) -> int:
-        """Count the bytes stored under the path."""
-        return self._files.getContentSummary(self._path).getLength()
-
     def matching_names(self) -> list[str]:
         """List the names that the path matches as a wildcard pattern, in order."""
         return [match.getPath().getName() for match in self._files.globStatus(self._path) or ()]

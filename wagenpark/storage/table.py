@@ -6,23 +6,22 @@ counts once an entry in `_journal/` lists it. A table has one writer at a time.
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from functools import partial, reduce
+from functools import reduce
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wagenpark.operators.joins import upserted
 from wagenpark.storage.files import Journal, Location, glob_escaped
 
 type Notes = dict[str, Any]
 type Audit = Callable[[DataFrame], None]
 type KeyFilter = Callable[[DataFrame], DataFrame]
 
-# Beyond this many parts the newest are merged, taking in each earlier one that is at most so many times larger.
-MAX_PARTS = 8
-MERGE_RATIO = 4
+# A reader scans each upserted batch on its own, so after this many they are folded into the rows before them.
+UPSERTS_PER_FOLD = 16
 
 _OWN_PARTS = "./parts/"
 
@@ -123,15 +122,11 @@ class Table:
         return self._resolve(contents)
 
     def append(self, rows: DataFrame | Part, notes: Notes | None = None) -> None:
-        """Add rows, keeping the stored ones."""
+        """Add rows, keeping the stored ones. A part may be Parquet files elsewhere, and is never added twice."""
         version, stored = self._load()
-        self._commit(self._compacted(self._keyed(stored, []).including(self._staged(rows))), notes, version)
-
-    def attach(self, part: Part, notes: Notes | None = None) -> None:
-        """Append a part, or Parquet files elsewhere, without ever merging them. Attaching it again does nothing."""
-        version, stored = self._load()
-        if part.path not in stored.parts:
-            self._commit(self._keyed(stored, []).including(part), notes, version)
+        part = self._staged(rows)
+        grown = self._keyed(stored, []).including(part)
+        self._commit(replace(grown, parts=list(dict.fromkeys(grown.parts))), notes, version, stored)
 
     def upsert(
         self, rows: DataFrame | Part, key: Sequence[str], notes: Notes | None = None, audit: Audit | None = None
@@ -143,17 +138,22 @@ class Table:
         """
         version, stored = self._load()
         part = self._staged(rows, audit)
-        if not version or not self.read_part(part).isEmpty():
-            self._commit(self._compacted(self._keyed(stored, key).including(part)), notes, version)
-            return
-        annotated = replace(stored.including(part), parts=stored.parts, notes=stored.notes | (notes or {}))
-        if annotated != stored:
-            self._commit(annotated, None, version)
+        if version and self.read_part(part).isEmpty():
+            contents = replace(stored.including(part), parts=stored.parts)
+        else:
+            contents = self._keyed(stored, key).including(part)
+            contents = self._folded(contents) if len(contents.parts) > UPSERTS_PER_FOLD else contents
+        self._commit(contents, notes, version, stored)
 
     def annotate(self, notes: Notes) -> None:
         """Commit notes without changing any rows."""
         version, stored = self._load()
-        self._commit(stored, notes, version)
+        self._commit(stored, notes, version, stored)
+
+    def fold(self) -> None:
+        """Rewrite the table as one part. An upserted table is sorted by its key, so that lookups can skip files."""
+        version, stored = self.version(), self._committed()
+        self._commit(self._folded(stored), None, version, stored)
 
     def unused_parts(self) -> list[str]:
         """List the folders of superseded and abandoned writes, for a retention policy to deal with."""
@@ -171,8 +171,11 @@ class Table:
             raise FileNotFoundError(f"no table at {self.path}")
         return contents
 
-    def _commit(self, contents: _Contents, notes: Notes | None, after: int) -> None:
-        self._journal.add(asdict(replace(contents, notes=contents.notes | (notes or {}))), after)
+    def _commit(self, contents: _Contents, notes: Notes | None, version: int, stored: _Contents) -> None:
+        """Commit new contents and notes on top of the version that was read, unless they are the stored ones."""
+        contents = replace(contents, notes=contents.notes | (notes or {}))
+        if contents != stored:
+            self._journal.add(asdict(contents), after=version)
 
     def _staged(self, rows: DataFrame | Part, audit: Audit | None = None) -> Part:
         return rows if isinstance(rows, Part) else self.stage(rows, audit)
@@ -190,28 +193,26 @@ class Table:
         return reduce(DataFrame.unionByName, scans)
 
     def _resolve(self, contents: _Contents, of_keys: KeyFilter = all_keys) -> DataFrame:
-        """Read all parts, less the rows whose key recurs in a later one."""
-        if not contents.key:
+        """Read all parts, less the rows whose key recurs in a later one. That is one join, however many parts."""
+        if not contents.key or len(contents.parts) == 1:
             return of_keys(self._scan(contents.parts, contents.columns))
-        batches = (of_keys(self._scan([part], contents.columns)) for part in contents.parts)
-        return reduce(partial(upserted, key=contents.key), batches)
+        base, *batches = (
+            self._scan([part], contents.columns).withColumn("_part", F.lit(number))
+            for number, part in enumerate(contents.parts)
+        )
+        changes = reduce(DataFrame.union, batches)
+        changed = [F.col(name).alias(f"_changed_{name}") for name in contents.key]
+        latest = of_keys(changes).groupBy(*changed).agg(F.max("_part").alias("_latest"))
+        same_key = [F.col(name).eqNullSafe(F.col(f"_changed_{name}")) for name in contents.key]
+        replaced = [*same_key, F.col("_part") < F.col("_latest")]
+        return of_keys(base.union(changes)).join(latest, replaced, "left_anti").drop("_part")
 
     def _keyed(self, contents: _Contents, key: Sequence[str]) -> _Contents:
         """Switch between appending and upserting, which needs the parts so far to be settled as one."""
         if len(contents.parts) > 1 and contents.key != list(key):
-            contents = self._merged(contents, keep=0)
+            contents = self._folded(contents)
         return replace(contents, key=list(key))
 
-    def _compacted(self, contents: _Contents) -> _Contents:
-        if len(contents.parts) <= MAX_PARTS:
-            return contents
-        sizes = [Location(self.spark, self._located(part)).size() for part in contents.parts]
-        keep = len(sizes) - 2
-        while keep and sizes[keep - 1] <= MERGE_RATIO * sum(sizes[keep:]):
-            keep -= 1
-        return self._merged(contents, keep)
-
-    def _merged(self, contents: _Contents, keep: int) -> _Contents:
-        """Rewrite all parts after the first `keep` as one."""
-        merged = self.stage(self._resolve(replace(contents, parts=contents.parts[keep:])))
-        return replace(contents, parts=[*contents.parts[:keep], merged.path])
+    def _folded(self, contents: _Contents) -> _Contents:
+        rows = self._resolve(contents)
+        return replace(contents, parts=[self.stage(rows.orderBy(contents.key) if contents.key else rows).path])
