@@ -3,6 +3,7 @@
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial, reduce
+from math import log1p
 from typing import NamedTuple
 
 import numpy as np
@@ -124,8 +125,10 @@ class _ItemIndex:
 
     def __init__(self, items: pa.Table, repeated: pa.Table, item_count: int, matching: Matching) -> None:
         self.ids, self._matching = items["item_id"].to_pylist(), matching
-        self._words = [row.values.to_numpy().view(np.uint64) for row in items["words"]]
-        self._rare_weight = np.log1p(item_count) ** 2
+        self._words, self._shingles = (
+            [row.values.to_numpy().view(np.uint64) for row in items[name]] for name in ("words", "shingles")
+        )
+        self._rare_weight = log1p(item_count) ** 2
         weights = np.log1p(item_count / repeated["count"].to_numpy()) ** 2
         shingles = repeated["shingle"].to_numpy().view(np.uint64)
         self._weights = dict(zip(shingles.tolist(), weights.tolist(), strict=True))
@@ -141,17 +144,18 @@ class _ItemIndex:
 
     def passages(self, words: Words) -> Iterator[tuple[int, int, int, int, float]]:
         """Give the text, item, first word, length and similarity of each text's best passage for an item."""
-        best = {}
+        best, grams = {}, words.ngrams(self._matching.shingle_words)
         for text, item, start in self._candidates(words):
-            so_far = best.get((text, item), (0.0, 0, 0))
             first = max(start, words.bounds[text])
             end = min(start + len(self._words[item]), words.bounds[text + 1])
-            if so_far < (1.0, -first):
-                similarity = self._similarity(words.hashes[first:end], self._words[item])
-                best[text, item] = max(so_far, (similarity, -first, end))
+            shingles = grams[first + self._matching.shingle_words - 1 : end]
+            if not len(shingles):
+                [shingles] = Words(words.hashes[first:end], np.array([0, end - first])).shingle_sets(end - first)
+            passage = self._similarity(set(shingles.tolist()), set(self._shingles[item].tolist())), -first, end
+            if passage[0] >= self._matching.threshold:
+                best[text, item] = max(passage, best.get((text, item), passage))
         for (text, item), (similarity, minus_first, end) in best.items():
-            if similarity >= self._matching.threshold:
-                yield text, item, -minus_first - words.bounds[text], end + minus_first, similarity
+            yield text, item, -minus_first - words.bounds[text], end + minus_first, similarity
 
     def _candidates(self, words: Words) -> Iterator[tuple[int, int, int]]:
         """Give the text, the item and the word at which the item would begin, for the windows within the radius."""
@@ -166,14 +170,12 @@ class _ItemIndex:
                 found.update(map(tuple, candidates[starts + size <= words.bounds[texts + 1]].tolist()))
             yield from sorted(found)
 
-    def _similarity(self, window: np.ndarray, item: np.ndarray) -> float:
-        pair = Words(np.concatenate([window, item]), np.array([0, len(window), len(window) + len(item)]))
-        ours, theirs = (set(shingles.tolist()) for shingles in pair.shingle_sets(self._matching.shingle_words))
-
+    def _similarity(self, ours: set[int], theirs: set[int]) -> float:
         def squared_length(shingles: set[int]) -> float:
             return sum(self._weights.get(shingle, self._rare_weight) for shingle in shingles)
 
-        return round(squared_length(ours & theirs) / (squared_length(ours) * squared_length(theirs)) ** 0.5, 12)
+        shared = squared_length(ours & theirs)
+        return round(shared / (squared_length(ours) * squared_length(theirs)) ** 0.5, 12) if shared else 0.0
 
 
 def _window_size(item_words: int) -> int:

@@ -1,11 +1,12 @@
 """SimHash fingerprints of sliding windows (Charikar, STOC 2002) and their search by Hamming distance."""
 
 from collections.abc import Collection, Iterator
+from functools import cached_property
 from itertools import combinations
 
 import numpy as np
 
-from wagenpark.llm.arrays import ranges
+from wagenpark.llm.arrays import bounds_of, ranges
 
 _BLOCKS = 4
 _BLOCK_BITS = 16
@@ -34,28 +35,32 @@ class HammingIndex:
     """
 
     def __init__(self, fingerprints: np.ndarray, radius: int) -> None:
-        flipped = (bits for count in range(radius // _BLOCKS + 1) for bits in combinations(range(_BLOCK_BITS), count))
-        flips = np.array([sum(1 << bit for bit in bits) for bits in flipped], np.uint16)
-        self._fingerprints, self._radius, self._tables = fingerprints, radius, []
-        for block in _blocks_of(fingerprints):
-            values = (block[:, None] ^ flips).ravel()
-            order = np.argsort(values, kind="stable")
-            is_listed = np.zeros(1 << _BLOCK_BITS, bool)
-            is_listed[values] = True
-            self._tables.append((is_listed, values[order], (order // len(flips)).astype(np.int32)))
+        self._fingerprints, self._radius = fingerprints, radius
 
     def search(self, probes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Give the places of the probe and of the indexed fingerprint, once for each pair within the radius."""
         pairs = []
-        for (is_listed, values, owners), block in zip(self._tables, _blocks_of(probes), strict=True):
+        for (is_listed, bounds, owners), block in zip(self._tables, _blocks_of(probes), strict=True):
             hits = np.flatnonzero(is_listed.take(block))
-            starts = np.searchsorted(values, block[hits])
-            counts = np.searchsorted(values, block[hits], side="right") - starts
-            probe, found = np.repeat(hits, counts), owners[ranges(starts, counts)]
+            values = block[hits].astype(np.intp)
+            counts = bounds[values + 1] - bounds[values]
+            probe, found = np.repeat(hits, counts), owners[ranges(bounds[values], counts)]
             near = np.bitwise_count(probes[probe] ^ self._fingerprints[found]) <= self._radius
             pairs.append(probe[near] * len(self._fingerprints) + found[near])
         return np.divmod(np.unique(np.concatenate(pairs)), len(self._fingerprints))
 
+    @cached_property
+    def _tables(self) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Build each block's table where it is first searched, since the fingerprints are far smaller to send."""
+        counts = range(self._radius // _BLOCKS + 1)
+        flipped = (bits for count in counts for bits in combinations(range(_BLOCK_BITS), count))
+        flips, tables = np.array([sum(1 << bit for bit in bits) for bits in flipped], np.uint16), []
+        for block in _blocks_of(self._fingerprints):
+            values = (block[:, None] ^ flips).ravel()
+            listed, owners = np.bincount(values, minlength=1 << _BLOCK_BITS), np.argsort(values) // len(flips)
+            tables.append((listed > 0, bounds_of(listed).astype(np.int32), owners.astype(np.int32)))
+        return tables
+
 
 def _blocks_of(fingerprints: np.ndarray) -> np.ndarray:
     return fingerprints.view(np.uint16).reshape(-1, _BLOCKS).T
