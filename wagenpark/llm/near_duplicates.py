@@ -23,7 +23,7 @@ from wagenpark.llm.documents import text_digest, without_ids
 from wagenpark.llm.overlaps import verified_links
 from wagenpark.llm.signatures import LOWEST_THRESHOLD, FrequencyClasses, prefix_signatures
 from wagenpark.operators.components import connected_components
-from wagenpark.operators.joins import join_large
+from wagenpark.operators.joins import join_large, join_splittable
 from wagenpark.storage.scratch import materialize
 
 SHINGLES_PER_BLOCK = 200_000
@@ -115,10 +115,10 @@ def _groups(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
     labelling_others = members.join(members.select(F.col("label").alias("doc_id")).distinct(), "doc_id", "left_semi")
     components = connected_components(between_families.union(labelling_others.select("doc_id", "label")))
-    placed = join_large(members, components.toDF("label", "component"), "label")
+    placed = join_splittable(members, components.toDF("label", "component"), ["label"], "left")
     placed = materialize(placed.select("doc_id", F.coalesce("component", "label").alias("component")))
     smallest = placed.groupBy("component").agg(F.min("doc_id").alias("group"))
-    return join_large(placed, smallest, "component").select("doc_id", "group")
+    return join_splittable(placed, smallest, ["component"]).select("doc_id", "group")
 
 
 def _largest_partner(threshold: Fraction) -> Column:
@@ -131,7 +131,7 @@ def _leaders(prefixes: DataFrame, threshold: Fraction) -> DataFrame:
     candidate = F.struct("typicality", "doc_id", "size", _largest_partner(threshold).alias("largest_partner"))
     best = prefixes.groupBy("signature").agg(F.max(candidate).alias("best"))
     return (
-        join_large(prefixes, best, "signature", "inner")
+        join_splittable(prefixes, best, ["signature"])
         .where((F.col("best.size") <= _largest_partner(threshold)) & (F.col("size") <= F.col("best.largest_partner")))
         .groupBy("doc_id")
         .agg(F.max("best")["doc_id"].alias("leader"))
@@ -153,7 +153,7 @@ def _families(sets: DataFrame, leaders: DataFrame, followed: DataFrame) -> DataF
     placed = materialize(placed.select("doc_id", "size", label.alias("label"), family.alias("family")))
     blocks = placed.groupBy("family").agg(F.ceil(F.sum("size") / SHINGLES_PER_BLOCK).alias("blocks"))
     block = F.xxhash64("family", F.pmod(F.xxhash64("doc_id"), "blocks"))
-    return join_large(placed, blocks, "family").select("doc_id", "label", "family", block.alias("block"))
+    return join_splittable(placed, blocks, ["family"]).select("doc_id", "label", "family", block.alias("block"))
 
 
 def _visits(prefixes: DataFrame, threshold: Fraction) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wagenpark.llm.arrays import bounds_of
-from wagenpark.operators.joins import join_large
+from wagenpark.operators.joins import join_large, join_splittable
 
 VISITORS_PER_LANE = 256
 
@@ -41,8 +41,8 @@ def verified_links(sets: DataFrame, hosts: DataFrame, visitors: DataFrame, thres
     lanes = visitors.groupBy("block").agg(F.ceil(F.count("*") / VISITORS_PER_LANE).alias("lanes"))
     in_every_lane = {"lane": F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)), "visits": F.lit(False)}
     in_one_lane = {"lane": F.pmod(F.xxhash64("doc_id"), "lanes"), "visits": F.lit(True)}
-    placed = join_large(hosts, lanes, "block", "inner").withColumns(in_every_lane)
-    placed = placed.unionByName(join_large(visitors, lanes, "block", "inner").withColumns(in_one_lane))
+    placed = join_splittable(hosts, lanes, ["block"]).withColumns(in_every_lane)
+    placed = placed.unionByName(join_splittable(visitors, lanes, ["block"]).withColumns(in_one_lane))
     return (
         join_large(placed, sets, "doc_id", "inner")
         .select(*_Set._fields)
