@@ -28,7 +28,8 @@ def text_bytes() -> Column:
 
 def text_digest() -> Column:
     """Name a document's text by 128 bits, which all its copies share. Null is the empty text."""
-    return F.unhex(F.substring(F.sha2(text_bytes(), 256), 1, 32)).alias("digest")
+    halves = (F.lpad(F.hex(F.xxhash64(F.lit(seed), text_or_empty())), 16, "0") for seed in (1, 2))
+    return F.unhex(F.concat(*halves)).alias("digest")
 
 
 def word_count() -> Column:
