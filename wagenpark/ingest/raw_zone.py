@@ -6,7 +6,7 @@ from dataclasses import asdict
 from datetime import UTC, datetime
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -121,14 +121,15 @@ class RawZone:
 
         A record's id becomes its `row_id`, which therefore identifies a row only together with its extract.
         """
-        table, written = self.table(dataset), Observation()
+        table = self.table(dataset)
         with materialized(records.select(F.col("record_id").alias("row_id"), "fields")) as parsed:
             text = as_text_table(parsed, dataset, keep=["row_id"])
             if text is None:
                 return None
-            stamped = text.rows.withColumn("_extracted_at", F.lit(extracted_at))
-            part = table.stage(stamped.observe(written, _watermark(dataset)))
-        return StagedRows(part, table.read_part(part), text.row_count, written.get["watermark"])
+            part = table.stage(text.rows.withColumn("_extracted_at", F.lit(extracted_at)))
+        rows = table.read_part(part)
+        watermark = rows.agg(_watermark(dataset)).collect()[0][0] if dataset == "vehicles" else None
+        return StagedRows(part, rows, text.row_count, watermark)
 
     def land(
         self,

@@ -5,7 +5,7 @@ from contextlib import contextmanager
 from datetime import UTC, datetime
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wagenpark.operators.joins import having_keys
@@ -35,10 +35,9 @@ def key_filter(batch: DataFrame, *key: Column | str) -> Iterator[KeyFilter]:
     and the large table is not shuffled; otherwise it is shuffled, with any hot key split up. The range of the
     first key column reaches the scan, which can skip the other files of a table that is sorted by it.
     """
-    distinct, span = batch.select(*key).dropna().distinct(), Observation()
-    first = F.col(distinct.columns[0])
-    with materialized(distinct.observe(span, F.min(first).alias("low"), F.max(first).alias("high"))) as keys:
-        in_range = first.between(F.lit(span.get["low"]), F.lit(span.get["high"]))
+    with materialized(batch.select(*key).dropna().distinct()) as keys:
+        first = F.col(keys.columns[0])
+        in_range = first.between(*keys.agg(F.min(first), F.max(first)).collect()[0])
         yield lambda rows: having_keys(rows.where(in_range), keys)
 
 
@@ -50,5 +49,5 @@ def merge_into(table: Table, batch: DataFrame, key: Sequence[str], resolve: Call
     if not table.exists():
         table.upsert(resolve(batch), key)
         return
-    with key_filter(batch, *key) as of_batch:
-        table.upsert(resolve(table.read(of_batch).unionByName(batch, allowMissingColumns=True)), key)
+    with key_filter(batch, *key) as of_batch, materialized(table.read(of_batch)) as stored:
+        table.upsert(resolve(stored.unionByName(batch, allowMissingColumns=True)), key)

@@ -16,6 +16,7 @@ from wagenpark.models.staging import is_dated, with_plate
 from wagenpark.models.vehicles import FACT_COLUMNS, current_facts, facts_as_landed
 from wagenpark.operators.incremental import above, high_water_mark, key_filter
 from wagenpark.operators.joins import having_keys, join_large
+from wagenpark.parallel import for_each
 from wagenpark.storage.scratch import materialize
 from wagenpark.storage.table import Table
 
@@ -89,5 +90,5 @@ def staleness_as_landed(raw: Mapping[str, DataFrame], as_of: date) -> DataFrame:
         .where("undated_at = vehicle_at OR entry_at > vehicle_at")
         .select("kenteken")
     )
-    theirs = {name: having_keys(rows, suspects) for name, rows in raw.items()}
+    theirs = for_each(suspects.sparkSession, lambda name: materialize(having_keys(raw[name], suspects)), raw)
     return staleness_audit(facts_as_landed(**theirs, as_of=as_of), current_facts(**theirs, as_of=as_of))

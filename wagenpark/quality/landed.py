@@ -110,7 +110,7 @@ def unlisted_fuels(raw_fuel: DataFrame) -> DataFrame:
     """
     suspects = materialize(raw_fuel.where(~staged("fuel_type").isin(*KNOWN_FUELS)).select("kenteken").distinct())
     return (
-        stage_fuel(having_keys(raw_fuel, suspects))
+        stage_fuel(materialize(having_keys(raw_fuel, suspects)))
         .where(~F.col("fuel_type").isin(*KNOWN_FUELS))
         .groupBy("fuel_type")
         .agg(

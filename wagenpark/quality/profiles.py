@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from wagenpark.functions.measures import percent, sum_or_zero
 from wagenpark.models.powertrain import BEV, ELECTRICITY, FCEV, HYBRID, HYDROGEN, powertrain_class
-from wagenpark.operators.joins import join_large
+from wagenpark.operators.joins import join_large, lookup
 from wagenpark.operators.shares import share_of, total_over
+from wagenpark.storage.scratch import materialize
 
 # Each reconciliation: a fuel, and the classes whose vehicles should have exactly one row of it.
 _RECONCILED = {"hydrogen": (HYDROGEN, [FCEV]), "electric": (ELECTRICITY, [BEV, HYBRID, FCEV])}
@@ -92,12 +93,10 @@ def hybrid_class_crosscheck(vehicles: DataFrame) -> DataFrame:
 
 def category_distribution(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count the values of some categorical text columns in one pass; null is a category of its own."""
-    return (
-        rows.unpivot([], list(columns), "column_name", "category")
-        .groupBy("column_name", "category")
-        .agg(F.count("*").alias("row_count"))
-        .withColumn("share_pct", share_of(F.col("row_count"), ["column_name"]))
-    )
+    values = rows.unpivot([], list(columns), "column_name", "category")
+    counts = materialize(values.groupBy("column_name", "category").agg(F.count("*").alias("row_count")))
+    total = lookup(counts.groupBy("column_name").agg(F.sum("row_count").alias("total")), F.col("column_name"))
+    return counts.withColumn("share_pct", percent(F.col("row_count"), total))
 
 
 def column_profile(rows: DataFrame) -> DataFrame:

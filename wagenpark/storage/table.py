@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wagenpark.operators.joins import join_splittable
 from wagenpark.storage.files import Journal, Location, glob_escaped
 
 type Notes = dict[str, Any]
@@ -193,19 +194,18 @@ class Table:
         return reduce(DataFrame.unionByName, scans)
 
     def _resolve(self, contents: _Contents, of_keys: KeyFilter = all_keys) -> DataFrame:
-        """Read all parts, less the rows whose key recurs in a later one. That is one join, however many parts."""
+        """Read all parts, less the rows whose key recurs in a later one.
+
+        The upserted batches are settled among themselves first, so the large first part is joined only once.
+        """
         if not contents.key or len(contents.parts) == 1:
             return of_keys(self._scan(contents.parts, contents.columns))
-        base, *batches = (
-            self._scan([part], contents.columns).withColumn("_part", F.lit(number))
-            for number, part in enumerate(contents.parts)
-        )
-        changes = reduce(DataFrame.union, batches)
-        changed = [F.col(name).alias(f"_changed_{name}") for name in contents.key]
-        latest = of_keys(changes).groupBy(*changed).agg(F.max("_part").alias("_latest"))
-        same_key = [F.col(name).eqNullSafe(F.col(f"_changed_{name}")) for name in contents.key]
-        replaced = [*same_key, F.col("_part") < F.col("_latest")]
-        return of_keys(base.union(changes)).join(latest, replaced, "left_anti").drop("_part")
+        base, *batches = (self._scan([part], contents.columns) for part in contents.parts)
+        numbered = (batch.withColumn("_part", F.lit(number)) for number, batch in enumerate(batches))
+        changes = of_keys(reduce(DataFrame.union, numbered))
+        latest = changes.groupBy(contents.key).agg(F.max("_part").alias("_part"))
+        current = join_splittable(changes, latest, latest.columns) if len(batches) > 1 else changes
+        return join_splittable(of_keys(base), latest, contents.key, "left_anti").unionByName(current.drop("_part"))
 
     def _keyed(self, contents: _Contents, key: Sequence[str]) -> _Contents:
         """Switch between appending and upserting, which needs the parts so far to be settled as one."""
