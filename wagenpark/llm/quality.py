@@ -134,8 +134,9 @@ def _sampled_pieces(sample: DataFrame, limit: int) -> list[tuple[int, bytes]]:
     """Draw distinct pieces from all over the texts, each with its fold."""
     starts = F.sequence(F.lit(1), F.length("text"), F.lit(PIECE_BYTES))
     pieces = F.explode(F.transform(starts, lambda start: F.substring("text", start, PIECE_BYTES))).alias("piece")
-    drawn = sample.where(F.length("text") > 0).select("fold", pieces).distinct()
-    return [(fold, bytes(piece)) for fold, piece in drawn.orderBy(F.xxhash64("piece"), "fold").limit(limit).collect()]
+    distinct = sample.where(F.length("text") > 0).select("fold", pieces).distinct()
+    drawn = distinct.orderBy(F.xxhash64("piece"), "fold").limit(limit).toArrow()
+    return list(zip(drawn["fold"].to_pylist(), drawn["piece"].to_pylist(), strict=True))
 
 
 def _dictionaries(good: list[bytes], bad: list[bytes]) -> tuple[bytes, bytes]:
