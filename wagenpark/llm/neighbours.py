@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wagenpark.llm.arrays import ranges
+from wagenpark.llm.arrays import ranges, run_starts
 from wagenpark.storage.scratch import materialize
 
 VALUES_PER_SHARD = 1 << 21
@@ -99,11 +99,14 @@ def _every(pieces: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(pieces - 1)))
 
 
-def _matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Give the vectors and their lengths. Scaling by powers of two is exact, and keeps the squares within range."""
+def _matrices(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Give the vectors for exact scores, and their directions in single precision for hashing and screening.
+
+    Scaling by powers of two is exact, and keeps the squares within range.
+    """
     vectors = rows["embedding"].combine_chunks().flatten().to_numpy().astype(np.float64).reshape(len(rows), -1)
     vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
-    return vectors, np.sqrt((vectors * vectors).sum(axis=1))
+    return vectors, (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
 
 
 class _Forest:
@@ -111,50 +114,65 @@ class _Forest:
 
     def __init__(self, shard: pa.Table, settings: ForestSettings) -> None:
         self._ids, self._trees = shard["vec_id"].to_numpy(), settings.trees
-        self._vectors, self._lengths = _matrix(shard)
-        shape = settings.trees, self._vectors.shape[1], _HASH_BITS
+        self._vectors, self._units = _matrices(shard)
+        shape = settings.trees, self._units.shape[1], _HASH_BITS
         self._planes = np.random.default_rng(settings.seed).standard_normal(shape, np.float32)
-        strings = self._hash_strings(self._vectors).ravel()
+        strings = self._hash_strings(self._units).ravel()
         order = np.argsort(strings)
-        self._strings, self._rows = strings[order], (order // settings.trees).astype(np.int32)
+        self._strings, self._rows = strings[order], order // settings.trees
 
     def search(self, block: pa.Table, k: int, recall: float) -> pa.Table:
         """Give up to `k` neighbours of each query, whose `floor` is a score that `k` vectors are known to reach."""
-        vectors, lengths = _matrix(block)
-        queries = block["vec_id"].to_pylist(), block["floor"].to_pylist(), vectors, lengths, self._hash_strings(vectors)
-        found = []
-        for query_id, floor, vector, length, strings in zip(*queries, strict=True):
-            best, scores, met = np.empty(0, np.int64), np.empty(0), self._ids == query_id
+        vectors, units = _matrices(block)
+        queries = block["vec_id"].to_pylist(), block["floor"].to_pylist(), vectors, units, self._hash_strings(units)
+        rounding, found = (units.shape[1] + 2) * float(np.finfo(np.float32).eps), []
+        for query_id, floor, vector, unit, strings in zip(*queries, strict=True):
+            best, met = [], self._ids == query_id
             for depth, rows in self._ascent(strings):
-                rows = np.unique(rows[~met[rows]])
+                rows = rows[~met[rows]]
                 met[rows] = True
-                cosines = (self._vectors[rows] * vector).sum(axis=1) / (self._lengths[rows] * length)
-                near = cosines >= floor - 1e-9
-                best, scores = np.append(best, self._ids[rows[near]]), np.append(scores, cosines[near])
-                top = np.lexsort((best, -scores))[:k]
-                best, scores = best[top], scores[top]
-                floor = max(floor, scores[-1]) if len(best) == k else floor
+                near = rows[self._units.take(rows, axis=0) @ unit >= floor - rounding]
+                if len(near):
+                    best = sorted([*best, *self._best_of(np.unique(near), vector, k)])[:k]
+                    floor = max(floor, -best[-1][0]) if len(best) == k else floor
                 if floor > -1 and self._chance_to_meet(floor, depth) >= recall:
                     break
-            found += zip([query_id] * len(best), best.tolist(), scores.tolist(), strict=True)
+            found += [(query_id, vec_id, -distance) for distance, vec_id in best]
         return pa.table(list(zip(*found, strict=True)), schema=_FOUND) if found else _FOUND.empty_table()
 
-    def _hash_strings(self, vectors: np.ndarray) -> np.ndarray:
-        vectors, strings = vectors.astype(np.float32), np.zeros((len(vectors), self._trees, 8), np.uint8)
+    def _best_of(self, rows: np.ndarray, vector: np.ndarray, k: int) -> Iterator[tuple[float, int]]:
+        """Give the negated exact cosine and the id of the `k` nearest of some rows."""
+        others = self._vectors[rows]
+        lengths = np.sqrt((others * others).sum(axis=1)) * np.sqrt((vector * vector).sum())
+        distances, ids = -(others * vector).sum(axis=1) / lengths, self._ids[rows]
+        top = np.lexsort((ids, distances))[:k]
+        return zip(distances[top].tolist(), ids[top].tolist(), strict=True)
+
+    def _hash_strings(self, units: np.ndarray) -> np.ndarray:
+        strings = np.zeros((len(units), self._trees, 8), np.uint8)
         for tree, planes in enumerate(self._planes):
-            strings[:, tree, : _HASH_BITS // 8] = np.packbits(vectors @ planes > 0, axis=1)
+            strings[:, tree, : _HASH_BITS // 8] = np.packbits(units @ planes > 0).reshape(len(units), -1)
         return strings.view("<i8")[:, :, 0] | np.arange(self._trees) << _HASH_BITS
 
     def _ascent(self, strings: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """From the longest prefix that any tree matches up to the roots, give each depth and the rows that it adds."""
+        """Climb from the longest prefix that any tree matches to the roots, skipping the depths that add nothing.
+
+        Each step gives the least depth that is now covered in all trees, and the rows that it has added.
+        """
+
+        def bits_to_next_string() -> int:
+            outside = self._strings.take([starts - 1, ends], mode="clip")
+            return min(int((outside ^ strings).min()).bit_length(), _HASH_BITS + 1)
+
         starts = ends = np.searchsorted(self._strings, strings)
-        least_difference = (self._strings.take([starts - 1, starts], mode="clip") ^ strings).min()
-        for free_bits in range(int(least_difference).bit_length(), _HASH_BITS + 1):
+        free_bits = bits_to_next_string()
+        while free_bits <= _HASH_BITS:
             lowest = strings >> free_bits << free_bits
             wider_starts, wider_ends = np.searchsorted(self._strings, [lowest, lowest + (1 << free_bits)])
             added = ranges(np.append(wider_starts, ends), np.append(starts - wider_starts, wider_ends - ends))
-            yield _HASH_BITS - free_bits, self._rows[added]
             starts, ends = wider_starts, wider_ends
+            free_bits = max(free_bits + 1, bits_to_next_string())
+            yield _HASH_BITS + 1 - free_bits, self._rows[added]
 
     def _chance_to_meet(self, cosine: float, depth: int) -> float:
         same_bit = 1 - acos(min(cosine, 1.0)) / pi
