@@ -69,7 +69,7 @@ class Build:
     Staging models are computed once, into scratch space, and become temporary views; the others are stored tables.
     A model with a failed test of error severity is itself stored, so that it can be inspected, but everything
     downstream of it is skipped and keeps its previous table. With `incremental`, a stored fact is upserted instead
-    of replaced. With `merged`, the raw tables hold only each plate's current rows.
+    of replaced. With `merged`, the raw tables already hold each plate's current rows, and the views only type these.
     """
 
     def __init__(
@@ -83,7 +83,7 @@ class Build:
     ) -> None:
         self.statuses: dict[str, ModelStatus] = {}
         self._results: dict[str, list[CheckResult]] = {}
-        self._warehouse, self._as_of = warehouse, as_of
+        self._warehouse, self._as_of, self._merged = warehouse, as_of, merged
         self._models = warehouse_models(as_of, merged=merged)
         self._built = dict(raw)
         self._upserted = {"registration_fact"} if incremental and warehouse.table("registration_fact").exists() else ()
@@ -149,7 +149,7 @@ class Build:
             return upsert_newer(rows, self._warehouse.table(name))
         if name in LAYERS:
             return self._warehouse.publish(name, rows)
-        staged = materialize(rows)
+        staged = rows if self._merged else materialize(rows)
         staged.createOrReplaceTempView(name)
         return staged
 
