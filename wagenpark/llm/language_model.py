@@ -60,11 +60,15 @@ def _summed_scores(discount: float, leave_own_out: bool, bundle: Bundle, counts:
     own_copies = bundle.texts["copies"].to_numpy() * leave_own_out
 
     def seen_elsewhere(size: int) -> np.ndarray:
-        whole, seen = places >= size - 1, np.zeros(len(places))
-        within_text = bundle.words.ngrams(size)[whole] + owners[whole].astype(np.uint64) * GOLDEN_RATIO
+        seen = np.zeros(len(places))
+        seen[places >= size - 1] = counts[size]
+        # Most n-grams occur once, and then only in their own text. The others may recur in it.
+        recurring = np.flatnonzero(seen > own_copies[owners])
+        texts, elsewhere = owners[recurring], np.zeros(len(places))
+        within_text = bundle.words.ngrams(size)[recurring] + texts.astype(np.uint64) * GOLDEN_RATIO
         _, which, repeats = np.unique(within_text, return_inverse=True, return_counts=True)
-        seen[whole] = counts[size] - repeats[which] * own_copies[owners[whole]]
-        return seen
+        elsewhere[recurring] = seen[recurring] - repeats[which] * own_copies[texts]
+        return elsewhere
 
     seen = seen_elsewhere(1)
     unseen, backoffs = seen == 0, np.zeros(len(places), np.int32)
