@@ -1,12 +1,14 @@
 """The five stages from end to end."""
 
+import shutil
 from collections import Counter
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpus import stored_rows, words_of
+from tests.llm.corpus import CLASHING_NAMES, stored_rows, words_of
 from tests.llm.test_near_duplicates import groups_from_all_pairs
 
 
@@ -59,6 +61,23 @@ def test_the_shards_hold_the_mix_in_training_order(kept):
     assert {row["shard"] for row in kept["sharding"]} == set(range(40))
 
 
+def test_odd_rows_and_clashing_columns_pass_through_all_stages(spark, kept, data_dir, tmp_path):
+    clean = kept["decontamination"]
+    very_long = clean[0] | {"doc_id": -1, "source": None, "text": " ".join(row["text"] for row in clean[:100])}
+    odd = [very_long, very_long, clean[1] | {"doc_id": None, "source": "one"}]
+    odd += [{"doc_id": -2}, {"doc_id": -3, "text": ""}]
+    rows = [dict.fromkeys(CLASHING_NAMES, "extra") | row for row in (*kept["input"], *odd)]
+    pq.write_table(pa.Table.from_pylist(rows), tmp_path / "documents.parquet")
+    for name in ("labels.parquet", "benchmark.parquet"):
+        shutil.copyfile(f"{data_dir}/{name}", tmp_path / name)
+
+    shards = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    copies = Counter(ids(shards))
+    assert copies[-1] in (1, 2) and (copies[None], copies[-2], copies[-3]) == (2, 0, 0)
+    assert len({(row.shard, row.slot) for row in shards}) == len(shards)
+    assert {row[name] for row in shards for name in set(CLASHING_NAMES) - {"shard", "slot"}} == {"extra"}
+
+
 def test_a_corpus_without_documents_gives_no_shards(spark, small_dir, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         pq.write_table(pq.read_table(f"{small_dir}/{name}.parquet").slice(0, 0), tmp_path / f"{name}.parquet")

@@ -110,6 +110,7 @@ class _Block(NamedTuple):
 def article_blocks(html: str) -> list[str]:
     """Give the blocks of a page's article, in page order."""
     page = _Page()
+    # Browsers take a marked section for a comment, whereas the parser may refuse it.
     page.feed(html.replace("<![", "<!_["))
     page.close()
     blocks = _outside_furniture(page)

@@ -58,7 +58,7 @@ def fit_quality_model(
     """Fit a model to the documents whose `quality` in `labels` is 1 (good) or 0 (bad).
 
     The fit sees a sample, drawn by hash, of at most `sample_documents` labels. Each dictionary is built from at most
-    `sample_pieces` pieces of these texts, which is all the text that reaches the driver. The curve is fitted to
+    `sample_pieces` pieces of these texts, which is all the text that is collected. The curve is fitted to
     savings measured with dictionaries that have not seen the text or its copies.
 
     Labels that are null, have another value or match no document are ignored, and so are other columns. Repeated
