@@ -1,7 +1,8 @@
 """From raw documents to training shards: filter, deduplicate, decontaminate, mix and shard.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder with `labels` and
-`benchmark`. All but the last return the columns of the documents.
+`benchmark`. All but the last return the columns of the documents, extra ones included, whatever their names. Every
+stage reads whole texts, and gives no rows for none.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,27 +17,43 @@ from wagenpark.storage.scratch import materialize
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a compression classifier, fitted to their labels, rejects."""
+    """Drop the documents that a compression classifier, fitted to their labels, rejects.
+
+    Each row is judged by its text alone. A null or empty one gets the prior, and a score at the threshold stays.
+    """
     return drop_low_quality(docs, fit_quality_model(docs, training_labels(spark, sf_dir)))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Rows with a null id or without words are in no group and stay, as do repeated rows of a kept id.
+    """
     return drop_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the benchmark."""
+    """Drop the documents that hold an item of the benchmark.
+
+    Rows with a null id or without words stay, and rows with one id go or stay together.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document as often as the curriculum takes it, sorted into training order."""
+    """Give each document as often as the curriculum takes it, sorted into training order.
+
+    Repeated rows are one document, null is a source and an id like any other, and a text without words is never taken.
+    Ties in position go by a hash of the document.
+    """
     return training_order(docs, curriculum(docs, source_schedules(docs)))
 
 
 def cut_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add `shard` and `slot`, which cut the documents, in the order in which they are stored, into equal bytes."""
+    """Add `shard` and `slot`, which cut the documents, in the order in which they are stored, into equal bytes.
+
+    Every row takes a slot, repeated or with a null id or text too. Columns that already have these names are replaced.
+    """
     return sharded_documents(docs, shard_manifest(docs, SHARDS, stored_order()))
 
 
