@@ -26,7 +26,7 @@ def as_text_table(records: DataFrame, dataset: str, keep: Sequence[str]) -> Text
     """Lay out one dataset's parsed records; `None` if there are none.
 
     The rows have the `keep` columns, the declared fields and every other field that a record holds.
-    `records` is read twice, so it should be materialized. Only the names of the columns reach the driver.
+    `records` is read twice, so it should be materialized. Only the names of the columns are collected.
     """
     name = F.col("field")
     is_column = name.isNull() | (name.rlike(rf"\A{_PLAIN_NAME}\z") & ~name.isin(*keep))
