@@ -9,7 +9,7 @@ import pytest
 
 from tests.llm.corpus import in_order, prose, stored_rows, table, with_clashing_columns
 from wagenpark.llm.queries import repeated_lines
-from wagenpark.llm.repeated_lines import LineIndex, line_hashes, remove_repeated_lines
+from wagenpark.llm.repeated_lines import LineIndex, line_hashes, remove_repeated_lines, without_lines
 
 NOTICE = "All rights are reserved here."
 
@@ -52,6 +52,13 @@ def test_odd_rows_are_cleaned_alike_in_any_number_of_batches(spark, min_document
     assert in_order(cleaned.collect()) == in_order(plainly_cleaned(rows, min_documents))
 
 
+def test_a_very_long_text_loses_most_of_its_lines(spark):
+    lines = [f"line number {number} of a very long text" for number in range(150_000)]
+    losses = line_hashes(table(spark, [(1, "\n".join(lines[1::3] + lines[2::3]))]))
+    cleaned = without_lines(table(spark, [(1, "\n".join(lines))]), losses)
+    assert cleaned.collect() == [(1, "\n".join(lines[::3]), 150_000, 100_000)]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeated_lines(table(spark, []), batches=2).count() == 0
 

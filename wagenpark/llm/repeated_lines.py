@@ -52,8 +52,8 @@ def line_hashes(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
 
 def without_lines(docs: DataFrame, losses: DataFrame) -> DataFrame:
     """Rewrite each text without the lines that `losses` names for its id, as `remove_repeated_lines` describes."""
-    lost = losses.groupBy("doc_id").agg(F.collect_set("line_hash").alias("lost"))
-    spared = F.filter("lines", lambda line: ~F.array_contains("lost", _hashed(_trimmed(line))))
+    lost = losses.groupBy("doc_id").agg(F.sort_array(F.collect_list("line_hash")).alias("lost"))
+    spared = F.filter("lines", lambda line: ~_is_among(_hashed(_trimmed(line)), F.col("lost")))
     return (
         join_large(docs.select("doc_id", "text"), lost, "doc_id")
         .withColumn("lines", _lines())
@@ -173,6 +173,21 @@ def _current(rows: DataFrame) -> DataFrame:
     return rows.withColumn("is_current", is_current).where("is_current").drop("is_current")
 
 
+def _is_among(value: Column, ascending: Column) -> Column:
+    """Search a sorted array by halving, since a scan for each line would be quadratic in a text's length."""
+    bits = F.sequence(F.log2(F.size(ascending)).cast("int"), F.lit(0))
+    strides = F.transform(bits, lambda bit: F.pow(2, bit).cast("int"))
+
+    def is_found(wanted: Column) -> Column:
+        def advanced(place: Column, stride: Column) -> Column:
+            return F.when(F.get(ascending, place + stride) <= wanted, place + stride).otherwise(place)
+
+        return F.get(ascending, F.aggregate(strides, F.lit(0), advanced)) == wanted
+
+    # As the argument of a lambda the value is computed once, not at every step.
+    return F.exists(F.array(value), is_found)
+
+
 def _lines() -> Column:
     return F.split(text_or_empty(), "\n")
 
