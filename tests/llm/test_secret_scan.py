@@ -65,6 +65,12 @@ def test_overlapping_spans_are_masked_once(spark):
     assert [text for (text,) in masked] == ["😀 token=* and * end", "clean", None, "*"]
 
 
+def test_a_very_long_list_of_secrets_is_masked(spark):
+    # The passwords are made up for the test.
+    dump = table(spark, [(1, "".join(f"é token=madeup{number}\n" for number in range(100_000)))])
+    assert find_secrets(dump).select(redacted_text("*")).first()[0] == "é token=*\n" * 100_000
+
+
 def test_the_sample_documents_have_the_spans_of_the_plain_patterns(spark, data_dir):
     assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     patterns = [("assign", assign, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]

@@ -93,15 +93,20 @@ def find_secrets(
 def redacted_text(mask: str = "[SECRET]") -> Column:
     """Give the `text` of a row of `find_secrets` with each stretch of overlapping spans replaced by `mask`."""
 
-    def masked(done: Column, span: Column) -> Column:
-        between = F.substring("text", (done["end"] + 1).cast("int"), (span["start"] - done["end"]).cast("int"))
-        text = F.when(span["start"] < done["end"], done["text"]).otherwise(F.concat(done["text"], between, F.lit(mask)))
-        return F.struct(text.alias("text"), F.greatest(done["end"], span["end"]).alias("end"))
-
-    def with_rest(done: Column) -> Column:
-        return F.concat(done["text"], F.substr("text", (done["end"] + 1).cast("int")))
-
-    return F.aggregate("secrets", F.expr("named_struct('text', '', 'end', 0L)"), masked, with_rest)
+    def pieces(text: str, spans: list[dict]) -> Iterator[str]:
+        done = 0
+        for span in spans:
+            if span["start"] >= done:
+                yield text[done : span["start"]] + mask
+            done = max(done, span["end"])
+        yield text[done:]
+
+    @F.arrow_udf("string")
+    def redacted(texts: pa.Array, secrets: pa.Array) -> pa.Array:
+        rows = zip(texts.to_pylist(), secrets.to_pylist(), strict=True)
+        return pa.array([text and "".join(pieces(text, spans)) for text, spans in rows], pa.string())
+
+    return redacted(F.make_valid_utf8("text"), "secrets")
 
 
 def window_entropies(run: str, window: int) -> Iterator[float]:
