@@ -22,6 +22,11 @@ def paragraphs(texts):
     return "".join(f"<p>{text}</p>" for text in texts)
 
 
+def thread(posts, tag="div", byline='<a href="/reader">reader {}</a>'):
+    """Make up reader comments whose markup does not say what they are."""
+    return "".join(f'<{tag} class="q">{byline.format(post)}{OTHER}</{tag}>' for post in range(posts))
+
+
 BODY = paragraphs(STORY)
 
 LAYOUTS = {
@@ -47,6 +52,20 @@ LAYOUTS = {
     "hidden": f"""<title>Tab</title><div><h1>Title</h1><script>"</p><p>code"</script><style>p {{}}</style>{BODY}
         <p hidden>One</p><div style="display: none">{OTHER}</div><!-- <p>Two</p> -->
         <noscript>{OTHER}</noscript></div>""",
+    "custom and fallback elements": f"""<article><h1>Title</h1>{BODY}<cookie-banner>We use cookies.</cookie-banner>
+        <video>No video.</video></article>""",
+    "lesser headline": f'<div><h2>Title</h2><div class="q1">{BODY}</div></div>',
+    "lesser headline in a form": f"<form><ul>{LINKS}</ul><div><h2>Title</h2>{BODY}</div><div>Imprint</div></form>",
+    "lesser headline in a wrapper": f"""<div class="content-sidebar-wrap"><article><h2>Title</h2>{BODY}</article>
+        <aside>{OTHER}</aside></div><div>Imprint</div>""",
+    "topics as classes": f'<article class="category-social tag-cookies"><h2>Title</h2>{BODY}</article>{OTHER}',
+    "wrapper beside longer comments": f"""<div class="layout-sidebar"><article><h1>Title</h1>{BODY}</article></div>
+        <div id="comments">{thread(30)}</div>""",
+    "long signed thread": f"<div><h1>Title</h1>{BODY}</div><div><h3>Have your say</h3>{thread(30)}</div>",
+    "long unsigned thread": f"<div><h1>Title</h1>{BODY}</div><div>{thread(30, byline='')}</div>",
+    "thread as a list": f"<div><h1>Title</h1>{BODY}</div><div><ol>{thread(30, 'li', '<b>reader {}</b>')}</ol></div>",
+    "thread of articles": f"<main><article><h1>Title</h1>{BODY}</article>{thread(3, 'article')}</main>",
+    "thread in the article": f"<article><h1>Title</h1>{BODY}<h2>1 Comment</h2>{thread(1, byline='')}</article>",
 }
 
 
@@ -55,6 +74,31 @@ def test_only_the_article_is_kept(layout):
     assert article_blocks(f"<!DOCTYPE html><html><body>{LAYOUTS[layout]}</body></html>") == ["Title", *STORY]
 
 
+def test_short_parts_of_an_article_are_kept():
+    page = f"""<div><h1>Title</h1><p>Lead.</p><section><h2>One</h2>{BODY}</section><ul><li>item</ul>
+        <div class="ad">Buy.</div><section><h2>Two</h2><p>The end.</p></section><p>Print</p></div><p>Imprint.</p>"""
+    assert article_blocks(page) == ["Title", "Lead.", "One", *STORY, "item", "Two", "The end."]
+
+
+@pytest.mark.parametrize(
+    "series",
+    [
+        "<ul><li><b>a</b><p>{0}</p><li><b>b</b><p>{1}</p></ul>",
+        "<div><div><b>a</b><p>{0}</p></div><div><b>b</b><p>{1}</p></div></div>",
+        "<div><section><h2>a</h2><p>{0}</p></section><section><h2>b</h2><p>{1}</p></section></div>",
+    ],
+)
+def test_a_series_among_the_paragraphs_is_no_thread(series):
+    page = f"<div><h1>Title</h1>{paragraphs(STORY[:3])}{series.format(*STORY[3:5])}<p>{STORY[5]}</p></div>"
+    assert article_blocks(page) == ["Title", *STORY[:3], "a", STORY[3], "b", *STORY[4:]]
+
+
+def test_a_page_of_furniture_has_no_article():
+    page = f"""<nav><ul>{LINKS}</ul></nav><div class="sidebar"><h3>About</h3>{BODY}</div>
+        <form><h2>Sign up</h2>{OTHER}</form><div class="post-comments"><h3>Talk</h3>{thread(3)}</div>"""
+    assert article_blocks(page) == []
+
+
 def test_blocks_are_decoded_and_their_white_space_folded():
     page = """<article><p> Fish &amp; <b>ch</b>ips&#33;\n\t&lt;p&gt; <a href="/">and</a> more<br>peas <p><i>caf&eacute;
         <ul><li>one<li>two</ul>tail</article>"""

@@ -2,15 +2,17 @@
 
 Every paragraph earns points for its length and its commas, and passes them up to its ancestors, fewer at each level.
 An element's score is discounted by the share of its text that lies in links. The best container is kept, with those
-of its siblings that score well or read like prose. Elements that declare themselves furniture take no part.
+of its siblings that score well or read like prose. Elements that declare themselves furniture take no part, nor do
+threads of reader comments, which are also known by their shape.
 """
 
 import re
-from collections import Counter
+import sys
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
-from itertools import islice
+from itertools import compress, islice
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -26,18 +28,22 @@ GROUPINGS = frozenset("blockquote details dl figure hgroup ol table tbody tfoot
 SECTIONS = frozenset("article aside body center div fieldset footer form header html main nav section td th".split())
 BLOCKS = PARAGRAPHS | GROUPINGS | SECTIONS
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNREAD = frozenset("button canvas iframe label noscript object script select style svg template textarea title".split())
+UNREAD = frozenset(
+    "audio button canvas iframe label noscript object script select style svg template textarea title video".split()
+)
+POSTS = frozenset("article div li section".split())
 FURNITURE = frozenset("aside dialog footer form header menu nav".split())
 
 # The open elements that a start tag ends, where their end tag is optional.
 ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr"}}
 
-# Words in a class, id or role that mark an element as furniture, or as likely to hold the article.
-FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement adverts alert alertdialog banner breadcrumb breadcrumbs comment comments
+# Words in a tag, class, id or role that mark an element as comments, as furniture, or as likely to hold the article.
+THREAD_WORDS = frozenset("comment comments replies reply responses".split())
+FURNITURE_WORDS = THREAD_WORDS | frozenset(
+    """ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog banner breadcrumb breadcrumbs
     complementary consent contentinfo cookie cookies dialog footer gdpr header masthead menu modal nav navbar navigation
-    newsletter notice pager pagination popup promo recommended related replies reply share sharing sidebar signup
-    social sponsor sponsored subscribe toolbar widget""".split()
+    newsletter notice pager pagination popup promo recommended related share sharing sidebar signup social sponsor
+    sponsored subscribe toolbar topbar widget""".split()
 )
 ARTICLE_WORDS = frozenset("article content entry main post story".split())
 
@@ -45,11 +51,14 @@ ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 ARTICLE_BONUS = 25
 LIKE_SIBLING_SHARE = 0.2
 OTHER_SIBLING_SHARE = 0.6
+BYLINE_LENGTH = 60
 PROSE_LENGTH = 80
 PROSE_LINK_DENSITY = 0.25
 MENU_LINK_DENSITY = 0.5
 
-_NAME_WORDS = re.compile(r"(?<!has-)(?<!with-)(?<!no-)(?<![A-Za-z])[a-z]+|[A-Z][a-z]+|[A-Z]+(?![a-z])")
+_NAME_WORDS = re.compile(r"(?<![A-Za-z])[a-z]+|[A-Z][a-z]+|[A-Z]+(?![a-z])")
+_QUALIFIERS = re.compile(r"\b(has|with|no|tag|category)-\S*")
+_THREAD_HEADING = re.compile(rf"[\W\d]*(readers?'? )?({'|'.join(sorted(THREAD_WORDS))})[\W\d]*", re.IGNORECASE)
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -79,6 +88,7 @@ class _Element:
     unread: bool = False
     furniture: bool = False
     names_article: bool = False
+    names_thread: bool = False
     holds_main: bool = False
     style_class: str | None = None
     holds_headline: bool = False
@@ -87,6 +97,8 @@ class _Element:
     length: int = 0
     link_length: int = 0
     points: float = 0
+    first_block: int = sys.maxsize
+    last_block: int = -1
 
     def lineage(self) -> Iterator["_Element"]:
         element = self
@@ -94,6 +106,16 @@ class _Element:
             yield element
             element = element.parent
 
+    def sections(self) -> Iterator["_Element"]:
+        """Give the nearest sections from here upwards, in a bounded number of steps."""
+        return (each for each in islice(self.lineage(), 4 * len(ANCESTOR_SHARES)) if each.tag in SECTIONS)
+
+    def markup(self) -> tuple[str, str | None]:
+        return self.tag, self.style_class
+
+    def span_blocks(self, first: int, last: int) -> None:
+        self.first_block, self.last_block = min(self.first_block, first), max(self.last_block, last)
+
     def link_density(self) -> float:
         return self.link_length / max(self.length, 1)
 
@@ -106,6 +128,21 @@ class _Block(NamedTuple):
     text: str
     link_length: int
 
+    def is_prose(self) -> bool:
+        return len(self.text) >= PROSE_LENGTH and self.link_length < PROSE_LINK_DENSITY * len(self.text)
+
+    def is_sentence(self) -> bool:
+        return self.text.endswith((".", "!", "?"))
+
+    def is_heading(self) -> bool:
+        return self.element.tag in HEADINGS and not self.link_length
+
+    def signs(self, body: "_Block") -> bool:
+        """Tell whether this reads like the name or date that goes with a post's text."""
+        stands_out = self.link_length > 0 or self.element.markup() != body.element.markup()
+        is_label = len(self.text) <= BYLINE_LENGTH and not self.is_sentence() and self.element.tag not in HEADINGS
+        return stands_out and is_label
+
 
 def article_blocks(html: str) -> list[str]:
     """Give the blocks of a page's article, in page order."""
@@ -113,11 +150,11 @@ def article_blocks(html: str) -> list[str]:
     # Browsers take a marked section for a comment, whereas the parser may refuse it.
     page.feed(html.replace("<![", "<!_["))
     page.close()
-    blocks = _outside_furniture(page)
+    blocks = _outside_threads(page.elements, _outside_furniture(page))
     if not blocks:
         return []
     _add_points(page.elements, blocks)
-    kept = _best_with_siblings(page.elements)
+    kept = _best_with_siblings(page.elements, blocks)
     for element in page.elements:
         is_menu = element.tag not in PARAGRAPHS and element.link_density() > MENU_LINK_DENSITY and not element.has_prose
         if element.parent in kept and not is_menu:
@@ -128,32 +165,76 @@ def article_blocks(html: str) -> list[str]:
 def _outside_furniture(page: "_Page") -> list[_Block]:
     """Leave out the furniture, but neither the headline in an article's header nor a mere wrapper.
 
-    A wrapper holds the main element, or a headline together with most of the page's text.
+    A wrapper holds the main element, or most of the text outside the comments. The latter needs a headline too, or on
+    a page with no prose elsewhere a heading and either an article's name or a form's tag.
     """
-    held = Counter()
+    held, headed = Counter(), {block.element for block in page.blocks if block.is_heading()}
     for block in page.blocks:
         held[block.element] += len(block.text) - block.link_length
     for element in reversed(page.elements[1:]):
         element.parent.holds_main |= element.holds_main
         element.parent.holds_headline |= element.holds_headline or element.tag == "h1"
-        held[element.parent] += held[element]
+        held[element.parent] += 0 if element.names_thread and not element.holds_headline else held[element]
+        if element in headed:
+            headed.add(element.parent)
     for element in page.elements[1:]:
-        holds_most = element.holds_headline and element.tag != "header" and 2 * held[element] > held[page.elements[0]]
-        element.furniture = element.parent.furniture or (element.furniture and not (element.holds_main or holds_most))
+        elsewhere = held[page.elements[0]] - held[element]
+        holds_most = element.holds_headline and element.tag != "header" and held[element] > elsewhere
+        may_wrap = element in headed and not element.names_thread and (element.names_article or element.tag == "form")
+        wraps = element.holds_main or holds_most or (may_wrap and elsewhere < PROSE_LENGTH < held[element] / 3)
+        element.furniture = element.parent.furniture or (element.furniture and not wraps)
         element.in_article = element.parent.in_article or (element.names_article and not element.furniture)
         element.furniture &= not (element.tag == "h1" and element.in_article)
     return [block for block in page.blocks if not block.element.furniture]
 
 
+def _outside_threads(elements: list[_Element], blocks: list[_Block]) -> list[_Block]:
+    """Leave out the series of like siblings that are reader comments, with the heading above them.
+
+    A thread follows the story's first prose. Either its heading announces it, or it stands apart from the story's
+    paragraphs and has a byline on every post, or it is a long series without headings after the story has ended.
+    """
+    prose, series, stays = defaultdict(list), defaultdict(list), bytearray([True] * len(blocks))
+    for place, block in enumerate(blocks):
+        block.element.span_blocks(place, place)
+        if block.is_prose() and not block.is_heading():
+            prose[next(block.element.sections(), elements[0])].append(place)
+    for element in reversed(elements[1:]):
+        element.parent.span_blocks(element.first_block, element.last_block)
+        if element.tag in POSTS and element.last_block >= 0 and not element.holds_headline:
+            series[element.parent, element.markup()].append(element)
+    story = next((section for section in prose if section.holds_headline), next(iter(prose), None))
+
+    def is_thread(posts: list[_Element], first: int, last: int) -> bool:
+        if blocks[first - 1].is_heading() and _THREAD_HEADING.fullmatch(blocks[first - 1].text):
+            return True
+        own, outer = ([prose.get(each) for each in islice(posts[0].parent.sections(), 2)] + [None, None])[:2]
+        if posts[0].tag != "article" and ((own and own[0] < first) or (outer and outer[0] < first <= outer[-1])):
+            return False
+        ends = [(blocks[post.first_block], blocks[post.last_block]) for post in posts]
+        if len(posts) > 1 and (all(a.signs(b) for a, b in ends) or all(b.link_length and b.signs(a) for a, b in ends)):
+            return True
+        story_is_over = story.holds_headline and len(prose[story]) > 1 and story.last_block < first
+        is_apart = posts[0].parent is not story.parent and not posts[0].in_article
+        return len(posts) > 2 and story_is_over and is_apart and not any(top.is_heading() for top, _ in ends)
+
+    for posts in series.values():
+        first, last = posts[-1].first_block, posts[0].last_block
+        if story and prose[story][0] < first and is_thread(posts, first, last):
+            first -= blocks[first - 1].is_heading()
+            stays[first : last + 1] = bytes(last + 1 - first)
+    return list(compress(blocks, stays))
+
+
 def _add_points(elements: list[_Element], blocks: list[_Block]) -> None:
-    for element, text, link_length in blocks:
+    for block in blocks:
+        element, text, link_length = block
         element.length += len(text)
         element.link_length += link_length
+        element.has_prose |= block.is_prose()
         unlinked = max(0, 1 - link_length / len(text))
         points = (min(len(text) / 25, 1) + min(len(text) / 100, 3) + text.count(",")) * unlinked
-        element.has_prose |= len(text) >= PROSE_LENGTH and 1 - unlinked < PROSE_LINK_DENSITY
-        containers = (each for each in islice(element.lineage(), 4 * len(ANCESTOR_SHARES)) if each.tag in SECTIONS)
-        for container, share in zip(containers, ANCESTOR_SHARES, strict=False):
+        for container, share in zip(element.sections(), ANCESTOR_SHARES, strict=False):
             container.points += points * share
     for element in reversed(elements[1:]):
         element.parent.has_prose |= element.has_prose
@@ -161,7 +242,8 @@ def _add_points(elements: list[_Element], blocks: list[_Block]) -> None:
         element.parent.link_length += element.link_length
 
 
-def _best_with_siblings(elements: list[_Element]) -> set[_Element]:
+def _best_with_siblings(elements: list[_Element], blocks: list[_Block]) -> set[_Element]:
+    """Give the best container, the siblings that go on with it, and the headings, lists and quotes among them."""
     best = max((element for element in elements if element.length), key=_Element.score)
     best_points = best.points
     # A part of an article stands for all of it, and an element for the wrappers that hold nothing else.
@@ -170,18 +252,29 @@ def _best_with_siblings(elements: list[_Element]) -> set[_Element]:
     while best.parent and best.parent.length == best.length:
         best = best.parent
 
+    # Where a headline stands beside the container, their parent frames the article and even short parts belong.
+    siblings = [each for each in elements if each.parent is best.parent and each.length]
+    is_framed = not article and any(each.tag == "h1" for each in siblings) and best.parent.tag not in ("body", "html")
+    sentences = {each for block in blocks if block.is_sentence() for each in islice(block.element.lineage(), 3)}
+
     def belongs(sibling: _Element) -> bool:
         if sibling.link_density() >= PROSE_LINK_DENSITY:
             return False
         if sibling.tag == "h1" or (sibling.holds_headline and sibling.in_article):
             return not best.holds_headline
         if sibling.tag in PARAGRAPHS:
-            return not article and sibling.length >= PROSE_LENGTH
-        is_alike = (sibling.tag, sibling.style_class) == (best.tag, best.style_class) or sibling.names_article
-        share = LIKE_SIBLING_SHARE if is_alike else OTHER_SIBLING_SHARE
+            return not article and (sibling.length >= PROSE_LENGTH or (is_framed and sibling in sentences))
+        is_alike = sibling.markup() == best.markup()
+        if is_alike and (best.style_class or best.tag == "section") and is_framed and sibling in sentences:
+            return True
+        share = LIKE_SIBLING_SHARE if is_alike or sibling.names_article else OTHER_SIBLING_SHARE
         return sibling.points >= share * best_points and (not article or sibling.tag == "article")
 
-    return {best} | {each for each in elements if each.parent is best.parent and belongs(each)}
+    places = [place for place, sibling in enumerate(siblings) if sibling is best or belongs(sibling)]
+    is_titled = any(siblings[place].holds_headline or siblings[place].tag == "h1" for place in places)
+    start = places[0] - (places[0] > 0 and not is_titled and siblings[places[0] - 1].tag in HEADINGS)
+    among = (each for each in siblings[start : places[-1]] if each.tag not in SECTIONS)
+    return {siblings[place] for place in places} | {each for each in among if each.link_density() < MENU_LINK_DENSITY}
 
 
 class _Page(HTMLParser):
@@ -232,7 +325,7 @@ class _Page(HTMLParser):
         """Give the element to which text inside a tag belongs, which for plain inline markup is the enclosing one."""
         parent = self._open[-1][1]
         names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role", "itemprop") if attributes)
-        words = {word.lower() for word in _NAME_WORDS.findall(names)}
+        words = {word.lower() for word in _NAME_WORDS.findall(_QUALIFIERS.sub("", names))}.union(tag.split("-"))
         furniture = tag in FURNITURE or (tag not in ("html", "body") and not words.isdisjoint(FURNITURE_WORDS))
         hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
         inline_furniture = furniture and tag not in BLOCKS and not self._open_tags["pre"]
@@ -240,9 +333,15 @@ class _Page(HTMLParser):
             return _Element(tag, parent, unread=True)
         if tag not in BLOCKS:
             return parent
-        words.add(tag)
-        names_article, holds_main = not words.isdisjoint(ARTICLE_WORDS), "main" in (tag, attributes.get("role"))
-        element = _Element(tag, parent, False, furniture, names_article, holds_main, attributes.get("class"))
+        element = _Element(
+            tag,
+            parent,
+            furniture=furniture,
+            names_article=not words.isdisjoint(ARTICLE_WORDS),
+            names_thread=furniture and not words.isdisjoint(THREAD_WORDS),
+            holds_main="main" in (tag, attributes.get("role")),
+            style_class=attributes.get("class"),
+        )
         self.elements.append(element)
         return element
 
