@@ -58,6 +58,13 @@ def test_items_of_any_length_are_found_anywhere_also_in_several_passes(spark):
         assert in_order(found.collect()) == [(*passage, 1.0) for passage in expected]
 
 
+def test_every_sample_item_is_found_in_capitals(spark, data_dir):
+    items = [*stored_rows(data_dir, "benchmark", "item_id", "text"), (-1, "ο δρόμος προς τη große Straße")]
+    docs = table(spark, [(item_id, f"{prose(1, 9)} {text.upper()} end") for item_id, text in items])
+    found = leaked_passages(docs, table(spark, items, ITEMS)).select("doc_id", "item_id", "similarity")
+    assert in_order(found.collect()) == in_order((item_id, item_id, 1.0) for item_id, _ in items)
+
+
 def test_most_lightly_edited_items_are_found(spark):
     items = [(number, prose(number, 45)) for number in range(100)]
     rows = [(number, f"{prose(-number - 1000, 40)} {edited(text, number, 1)} end") for number, text in items]

@@ -27,6 +27,9 @@ _WINDOWS_AT_ONCE = 1 << 14
 # Spaces, quotation marks, dashes and other punctuation beyond ASCII.
 _OTHER_PUNCTUATION = r"[\x{A0}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{3003}]"
 
+# Small letters that come back as others from a text in capitals.
+_CASE_FOLDS = {"ß": "ss", "ς": "σ"}
+
 _PASSAGES = "doc_id long, item_id long, first_word long, n_words long, similarity double"
 
 
@@ -43,7 +46,7 @@ def leaked_passages(
 ) -> DataFrame:
     """Give each document's best passage for each item of `benchmark` (`item_id`, `text`) that it holds.
 
-    Words are lower-cased and separated by white space or punctuation. A window of about each item's length slides
+    Words are case-folded and separated by white space or punctuation. A window of about each item's length slides
     over the whole text, a word at a time, and every window whose SimHash is within the radius of the item's is a
     candidate. It counts if the cosine between its shingles and the item's reaches the threshold, where a shingle
     weighs less the more items hold it. A verbatim copy is always found; an edited one if it stays within the radius.
@@ -101,6 +104,8 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching
 
 def _words_of(texts: pa.Array) -> Words:
     plain = pc.replace_substring_regex(pc.utf8_lower(texts), _OTHER_PUNCTUATION, " ")
+    for letter, folded in _CASE_FOLDS.items():
+        plain = pc.replace_substring_regex(plain, letter, folded)
     return split_words(plain.cast(pa.large_binary()).to_pylist(), SPLIT_AT_PUNCTUATION)
 
 
