@@ -74,6 +74,40 @@ def test_only_the_article_is_kept(layout):
     assert article_blocks(f"<!DOCTYPE html><html><body>{LAYOUTS[layout]}</body></html>") == ["Title", *STORY]
 
 
+ARTICLES = [
+    f"<article><h1>Title</h1>{BODY}</article>",
+    f"<div><h1>Title</h1>{BODY}</div>",
+    f'<div class="q1"><h1>Title</h1><div class="q2">{BODY}</div></div>',
+    f'<div class="q1"><div class="q2"><h1>Title</h1></div><div class="q3">{BODY}</div></div>',
+    f"<div><h1>Title</h1><section>{paragraphs(STORY[:2])}</section><section>{paragraphs(STORY[2:])}</section></div>",
+    f"<div><h1>Title</h1>{''.join(f'<div>{text}</div>' for text in STORY)}</div>",
+    f"<table><tr><td><h1>Title</h1>{BODY}</table>",
+]
+SURROUNDINGS = [
+    '<div><a href="/">Home</a></div>',
+    f"<div><h3>More</h3><ul>{LINKS}</ul></div>",
+    f'<div class="q8"><p>{prose(70, 16)}.</p></div>',
+    '<div class="q9">Imprint</div>',
+    f"<aside>{OTHER}</aside>",
+    f'<div class="advert">{OTHER}</div>',
+    "<header><h1>Site</h1></header>",
+]
+THREADS = ["", f"<div>{thread(2)}</div>", f"<ul>{thread(9, 'li')}</ul>", f'<div id="comments">{thread(9)}</div>']
+
+
+@settings(deadline=None, max_examples=500, derandomize=True)
+@given(
+    st.sampled_from(ARTICLES),
+    st.lists(st.sampled_from(SURROUNDINGS), unique=True),
+    st.integers(0, len(SURROUNDINGS)),
+    st.sampled_from(THREADS),
+    st.sampled_from(["{}", "<div>{}</div>"]),
+)
+def test_any_article_is_found_in_any_surroundings(article, surroundings, place, comments, wrapper):
+    page = wrapper.format("".join([*surroundings[:place], article, comments, *surroundings[place:]]))
+    assert article_blocks(f"<body>{page}</body>") == ["Title", *STORY]
+
+
 def test_short_parts_of_an_article_are_kept():
     page = f"""<div><h1>Title</h1><p>Lead.</p><section><h2>One</h2>{BODY}</section><ul><li>item</ul>
         <div class="ad">Buy.</div><section><h2>Two</h2><p>The end.</p></section><p>Print</p></div><p>Imprint.</p>"""

@@ -38,7 +38,7 @@ FURNITURE = frozenset("aside dialog footer form header menu nav".split())
 ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr"}}
 
 # Words in a tag, class, id or role that mark an element as comments, as furniture, or as likely to hold the article.
-THREAD_WORDS = frozenset("comment comments replies reply responses".split())
+THREAD_WORDS = frozenset("comment comments replies reply".split())
 FURNITURE_WORDS = THREAD_WORDS | frozenset(
     """ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog banner breadcrumb breadcrumbs
     complementary consent contentinfo cookie cookies dialog footer gdpr header masthead menu modal nav navbar navigation
@@ -141,7 +141,7 @@ class _Block(NamedTuple):
         """Tell whether this reads like the name or date that goes with a post's text."""
         stands_out = self.link_length > 0 or self.element.markup() != body.element.markup()
         is_label = len(self.text) <= BYLINE_LENGTH and not self.is_sentence() and self.element.tag not in HEADINGS
-        return stands_out and is_label
+        return stands_out and is_label and self is not body
 
 
 def article_blocks(html: str) -> list[str]:
@@ -191,21 +191,22 @@ def _outside_furniture(page: "_Page") -> list[_Block]:
 def _outside_threads(elements: list[_Element], blocks: list[_Block]) -> list[_Block]:
     """Leave out the series of like siblings that are reader comments, with the heading above them.
 
-    A thread follows the story's first prose. Either its heading announces it, or it stands apart from the story's
-    paragraphs and has a byline on every post, or it is a long series without headings after the story has ended.
+    A thread follows the first prose under the headline. Either its heading announces it, or it stands apart from the
+    story's paragraphs and has a byline on every post, or it is a series without headings after the story has ended.
     """
     prose, series, stays = defaultdict(list), defaultdict(list), bytearray([True] * len(blocks))
+    headline = next((place for place, block in enumerate(blocks) if block.element.tag == "h1"), -1)
     for place, block in enumerate(blocks):
         block.element.span_blocks(place, place)
-        if block.is_prose() and not block.is_heading():
+        if place > headline and block.is_prose() and not block.is_heading():
             prose[next(block.element.sections(), elements[0])].append(place)
     for element in reversed(elements[1:]):
         element.parent.span_blocks(element.first_block, element.last_block)
         if element.tag in POSTS and element.last_block >= 0 and not element.holds_headline:
             series[element.parent, element.markup()].append(element)
-    story = next((section for section in prose if section.holds_headline), next(iter(prose), None))
+    story = next(iter(prose), None)
 
-    def is_thread(posts: list[_Element], first: int, last: int) -> bool:
+    def is_thread(posts: list[_Element], first: int) -> bool:
         if blocks[first - 1].is_heading() and _THREAD_HEADING.fullmatch(blocks[first - 1].text):
             return True
         own, outer = ([prose.get(each) for each in islice(posts[0].parent.sections(), 2)] + [None, None])[:2]
@@ -219,10 +220,11 @@ def _outside_threads(elements: list[_Element], blocks: list[_Block]) -> list[_Bl
         return len(posts) > 2 and story_is_over and is_apart and not any(top.is_heading() for top, _ in ends)
 
     for posts in series.values():
-        first, last = posts[-1].first_block, posts[0].last_block
-        if story and prose[story][0] < first and is_thread(posts, first, last):
-            first -= blocks[first - 1].is_heading()
-            stays[first : last + 1] = bytes(last + 1 - first)
+        first = posts[-1].first_block
+        if story and prose[story][0] < first and is_thread(posts, first):
+            stays[first - 1] &= not blocks[first - 1].is_heading()
+            for post in posts:
+                stays[post.first_block : post.last_block + 1] = bytes(post.last_block + 1 - post.first_block)
     return list(compress(blocks, stays))
 
 
@@ -260,7 +262,8 @@ def _best_with_siblings(elements: list[_Element], blocks: list[_Block]) -> set[_
     def belongs(sibling: _Element) -> bool:
         if sibling.link_density() >= PROSE_LINK_DENSITY:
             return False
-        if sibling.tag == "h1" or (sibling.holds_headline and sibling.in_article):
+        is_title_box = sibling.first_block == sibling.last_block == best.first_block - 1
+        if sibling.tag == "h1" or (sibling.holds_headline and (sibling.in_article or is_title_box)):
             return not best.holds_headline
         if sibling.tag in PARAGRAPHS:
             return not article and (sibling.length >= PROSE_LENGTH or (is_framed and sibling in sentences))
