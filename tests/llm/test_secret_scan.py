@@ -77,7 +77,7 @@ def test_the_sample_documents_have_the_spans_of_the_plain_patterns(spark, data_d
     found = {row.doc_id: row for row in secret_spans(spark, data_dir).collect()}
     for doc_id, text in stored_rows(data_dir, "documents", "doc_id", "text"):
         spans = [
-            (kind, *match.span(group))
+            (kind, *match.span())
             for kind, pattern, group, length in patterns
             for match in re.finditer(pattern, text)
             if len(match[group]) >= length
@@ -90,5 +90,14 @@ def test_the_sample_documents_have_the_spans_of_the_plain_patterns(spark, data_d
     assert not found
 
 
+def test_an_assignment_is_reported_from_its_name_but_judged_by_its_value(spark, tmp_path):
+    texts = ["😀 PassWD' : \"hunter22\"", "password=short", f"token={'a' * 24}"]
+    table(spark, list(enumerate(texts))).write.parquet(f"{tmp_path}/documents.parquet")
+    found = secret_spans(spark, str(tmp_path)).orderBy("doc_id").collect()
+    expected = ["assign:2:21", "", "assign:0:30,hex:6:30"]
+    assert [row.spans for row in found] == expected
+    assert [row.base_sha256 for row in found] == [sha256(spans.encode()).hexdigest() for spans in expected]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert find_secrets(table(spark, [])).collect() == []

@@ -71,17 +71,20 @@ def find_secrets(
     shapes: Sequence[Shape] = SHAPES,
     classes: Sequence[CharacterClass] = CHARACTER_CLASSES,
     allow_list: AllowList = ALLOW_LIST,
+    *,
+    whole_matches: bool = False,
 ) -> DataFrame:
     """Add `secrets`, the spans of the whole `text` that look like credentials, as `kind`, `start` and `end`.
 
     Each shape is matched on its own, leftmost and without overlap, and its spans are never suppressed. A run of high
     entropy is reported whole, once, under the first class that finds it, unless the allow-list clears it. Offsets count
     code points and ends are exclusive. Spans are ordered by start, then shapes and classes as listed, and may overlap.
+    A shape's span is its secret alone or, with `whole_matches`, all that its pattern matched, such as `token=` too.
 
     All rows and columns stay, but for a `secrets` column, which is replaced. A null or empty text has no spans. Each
     row is scanned on its own, without a shuffle, so null ids, repeated rows and empty tables need nothing special.
     """
-    scanner = _Scanner(shapes, classes, allow_list)
+    scanner = _Scanner(shapes, classes, allow_list, whole_matches)
 
     @F.arrow_udf("array<struct<kind: string, start: long, end: long>>")
     def secret_spans(texts: pa.Array) -> pa.Array:
@@ -127,7 +130,10 @@ def window_entropies(run: str, window: int) -> Iterator[float]:
 
 
 class _Scanner:
-    def __init__(self, shapes: Sequence[Shape], classes: Sequence[CharacterClass], allow_list: AllowList) -> None:
+    def __init__(
+        self, shapes: Sequence[Shape], classes: Sequence[CharacterClass], allow_list: AllowList, whole_matches: bool
+    ) -> None:
+        self._whole_matches = whole_matches
         self._shapes = [(shape, re.compile(shape.pattern, re.ASCII)) for shape in shapes]
         self._classes = [(each, re.compile(f"[{each.characters}]{{{each.window},}}")) for each in classes]
         self._tokens = [re.compile(pattern) for pattern in allow_list.tokens]
@@ -140,8 +146,10 @@ class _Scanner:
 
     def _by_shape(self, text: str) -> Iterator[tuple[str, int, int]]:
         for shape, pattern in self._shapes:
-            spans = (match.span(pattern.groups) for match in pattern.finditer(text))
-            yield from ((shape.kind, start, end) for start, end in spans if end - start >= shape.min_length)
+            reported = 0 if self._whole_matches else pattern.groups
+            for match in pattern.finditer(text):
+                if match.end(pattern.groups) - match.start(pattern.groups) >= shape.min_length:
+                    yield shape.kind, *match.span(reported)
 
     def _by_entropy(self, text: str) -> Iterator[tuple[str, int, int]]:
         for token in self._candidate.finditer(text):
