@@ -53,3 +53,9 @@ def test_buckets_grow_in_number_with_the_rows_and_refuse_a_hot_key(spark, monkey
     assert even_buckets([even], "id") == Buckets("id", 500)
     assert even_buckets([even, hot], "id") is None
     assert Buckets("id", 500).can_take(spark.range(100)) and not Buckets("id", 500).can_take(hot)
+
+
+@pytest.mark.parametrize("name", ["data_test_suite"])
+def test_staged_models_are_joined_and_tested_without_shuffling_their_plates_again(plans, name):
+    keys = [shuffle["simpleString"] for shuffle in shuffles_in(plans[name])]
+    assert keys and [key for key in keys if "licence_plate" in key] == []
