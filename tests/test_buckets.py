@@ -59,3 +59,10 @@ def test_buckets_grow_in_number_with_the_rows_and_refuse_a_hot_key(spark, monkey
 def test_staged_models_are_joined_and_tested_without_shuffling_their_plates_again(plans, name):
     keys = [shuffle["simpleString"] for shuffle in shuffles_in(plans[name])]
     assert keys and [key for key in keys if "licence_plate" in key] == []
+
+
+@pytest.mark.parametrize("name", ["warehouse_build"])
+def test_no_task_sorts_all_the_raw_rows_that_it_scans(plans, name):
+    shuffles = [shuffle for shuffle in shuffles_in(plans[name]) if "kenteken" in shuffle["simpleString"]]
+    assert sum(node["nodeName"] == "Sort" for shuffle in shuffles for node in nodes_of(shuffle)) == 0
+    assert len(shuffles) == 3

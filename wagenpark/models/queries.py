@@ -12,7 +12,7 @@ from wagenpark.settings import REPORTING_DATE
 
 def stage_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each plate's latest raw row, typed, cleaned and renamed."""
-    return open_fleet(spark, data_dir).stage_vehicles
+    return open_fleet(spark, data_dir).bucketed("raw_vehicles").stage_vehicles
 
 
 def stage_fuel(spark: SparkSession, data_dir: str) -> DataFrame:
